@@ -18,7 +18,7 @@ from landsieve.operators.grid import Layer
 from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import fragments
 from landsieve.plans.mask import Mask, grounds, of_year
-from landsieve.runtime import materialize_all, spread
+from landsieve.runtime import materialize, materialize_all, spread
 
 
 def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
@@ -29,6 +29,12 @@ def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
     return joins.split_by_union(*mask.align(fragments(alerts, *columns)))
 
 
+def split_candidates(alerts: DataFrame, mask: Mask) -> tuple[DataFrame, DataFrame]:
+    """The alerts that overlap the mask and those that do not, both with all their columns."""
+    overlapping = materialize(exposure(alerts, mask, "object_id").where("inside_m2 > 0").select("object_id"))
+    return tuple(alerts.join(overlapping, "object_id", how) for how in ("left_semi", "left_anti"))
+
+
 def depths(alerts: DataFrame, mask: Mask, tolerances: Sequence[float]) -> DataFrame:
     """For each alert that overlaps the mask, the largest tolerance at which it still does, or 0.
 

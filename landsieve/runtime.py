@@ -14,8 +14,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.files import Location, TemporaryFolder
 
@@ -73,9 +72,9 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize rows and count them in the same pass."""
-    seen = Observation()
-    return materialize(rows.observe(seen, F.expr("count(*) AS n"))), seen.get["n"]
+    """Materialize rows and count them."""
+    rows = materialize(rows)
+    return rows, rows.count()
 
 
 @contextmanager
