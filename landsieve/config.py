@@ -80,12 +80,19 @@ class Setting(Enum):
     GRID_LEVEL = ("spark.landsieve.grid.level", 5)
     # The coarser grid for large zones such as counties.
     ZONE_LEVEL = ("spark.landsieve.grid.zoneLevel", 2)
-    CELL_FRAGMENTS = ("spark.landsieve.cell.maxFragments", 256)
+    # A cell is crowded beyond this many fragments of one table, or with a fragment of more vertices.
+    CELL_FRAGMENTS = ("spark.landsieve.cell.maxFragments", 512)
     FRAGMENT_VERTICES = ("spark.landsieve.fragment.maxVertices", 4096)
+    # A dissolved piece with more vertices is stored as several rows.
     ROW_VERTICES = ("spark.landsieve.row.maxVertices", 4_000_000)
-    KEY_ROWS = ("spark.landsieve.key.maxRows", 5_000)
-    TASK_LINKS = ("spark.landsieve.task.maxLinks", 2_000_000)
+    # A join key with more rows is salted, unless one task could take its whole table.
+    KEY_ROWS = ("spark.landsieve.key.maxRows", 50_000)
+    TASK_BYTES = ("spark.landsieve.task.maxBytes", 16 * 2**20)
+    TASK_LINKS = ("spark.landsieve.task.maxLinks", 1_000_000)
+    # Nothing larger is broadcast: counted in rows for lists of keys, else in stored bytes.
     BROADCAST_ROWS = ("spark.landsieve.broadcast.maxRows", 500_000)
+    BROADCAST_BYTES = ("spark.landsieve.broadcast.maxBytes", 10 * 2**20)
+    # An export that is larger goes on in further archives.
     ARCHIVE_BYTES = ("spark.landsieve.archive.maxBytes", 256 * 2**20)
 
     def __init__(self, key: str, default: int) -> None:

@@ -15,20 +15,26 @@ from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landsieve.functions.shapes import BOX, SHAPE
 from landsieve.kernels import probes, rings
+from landsieve.kernels.areas import area_deg2, area_m2, scan_lines, scanned_area, split_m2
 from landsieve.kernels.arrow import (
-    in_slices, nest, read_outlines, read_shapes, struct, unnest, write_outlines, write_shapes,
+    in_slices, nest, read_outlines, struct, unnest, write_outlines, write_shapes, write_text,
 )
-from landsieve.kernels.edges import NOISE, Edges, area_deg2, area_m2, bounds, changes, merge, present, total
-from landsieve.kernels.overlay import both, cut_to_cells, either, first_only, odd, overlay, second_only, unite
+from landsieve.kernels.edges import NOISE, Edges, bounds, changes, merge, total
+from landsieve.kernels.overlay import both, cut_to_cells, either, first_only, overlay, touches
+from landsieve.kernels.regions import faults, of_shapes, of_stacks, overlap_leaders
 
 FRAGMENT = f"box:{BOX},area_m2:double,vertices:bigint,outline:binary"
 SEAM = "struct<vertical:boolean,line:double,begin:double,end:double>"
 
+# Scan lines per outline: for the share of a single one, and for a total in which errors cancel.
+SHARE_LINES, TOTAL_LINES = 14, 6
+
 
 class Contact(IntEnum):
     """How two regions meet, from weakest to strongest."""
@@ -48,21 +54,28 @@ def _column_function(returns: str) -> Callable[[Callable[..., pa.Array]], Callab
     def decorate(kernel):
         @functools.wraps(kernel)
         def apply(*columns: Column | str, **options) -> Column:
-            def run(*arrays: pa.Array) -> pa.Array:
-                return in_slices(functools.partial(kernel, **options), *arrays)
-
-            run.__name__ = kernel.__name__
-            return F.arrow_udf(run, returns)(*columns)
+            return _udf(SparkContext._active_spark_context, kernel, returns, **options)(*columns)
 
         return apply
 
     return decorate
 
 
+@functools.lru_cache(maxsize=128)
+def _udf(context: SparkContext, kernel: Callable[..., pa.Array], returns: str, **options) -> Callable[..., Column]:
+    """A kernel as a Spark function. It is bound to a context, and serialized once for it."""
+
+    def run(*arrays: pa.Array) -> pa.Array:
+        return in_slices(functools.partial(kernel, **options), *arrays)
+
+    run.__name__ = kernel.__name__
+    return F.arrow_udf(run, returns)
+
+
 @_column_function("struct<area_m2:double,planar_deg2:double>")
 def measure(shapes, sliver_m2=None):
     """The area of a shape's region on the ellipsoid and in the plane; 0 if it is null or empty."""
-    region = _region(shapes, sliver_m2)
+    region = of_shapes(shapes, sliver_m2)
     return struct(area_m2=area_m2(region, len(shapes)), planar_deg2=area_deg2(region, len(shapes)))
 
 
@@ -71,16 +84,28 @@ def area_ha(shape: Column | str, sliver_m2: float | None = None) -> Column:
 
 
 @_column_function("string")
-def fault(shapes):
-    """Why a shape is no valid simple-feature multipolygon; null if it is valid, empty or null."""
-    return pa.array(rings.FAULTS).take(_faults(shapes))
+def wkt(shapes, single_as_polygon=False):
+    """A shape in well-known text, with every digit that its coordinates need."""
+    return write_text(shapes, single_as_polygon)
+
+
+@_column_function("struct<fault:string,repaired_m2:double>")
+def inspect(shapes, sliver_m2=None):
+    """Why a shape is no valid simple-feature multipolygon, and then the area of its region.
+
+    The fault is null for a valid, empty or null shape.
+    """
+    fault, area = faults(shapes), np.zeros(len(shapes))
+    invalid = fault != rings.VALID
+    area[invalid] = area_m2(of_shapes(shapes.filter(invalid), sliver_m2), invalid.sum())
+    return struct(fault=pa.array(rings.FAULTS).take(fault), repaired_m2=area)
 
 
 @_column_function(SHAPE)
 def repair(shapes):
     """A valid multipolygon of an invalid shape's region; null for a shape that needs no repair."""
-    invalid = _faults(shapes) != rings.VALID
-    repaired = write_shapes(_region(shapes.filter(invalid)), invalid.sum())
+    invalid = faults(shapes) != rings.VALID
+    repaired = write_shapes(of_shapes(shapes.filter(invalid)), invalid.sum())
     return repaired.take(pa.array(np.cumsum(invalid) - 1, mask=~invalid))
 
 
@@ -92,7 +117,7 @@ def made_valid(shape: Column | str) -> Column:
 @_column_function(f"struct<signature:struct<high:bigint,low:bigint>,{FRAGMENT}>")
 def describe(shapes):
     """A shape's whole region, with a signature that ignores how the shape is written."""
-    region = _region(shapes)
+    region = of_shapes(shapes)
     high, low = probes.signature(region, len(shapes)).view(np.int64).T
     return struct(signature=struct(high=high, low=low), **_fragment_fields(region, len(shapes)))
 
@@ -100,7 +125,7 @@ def describe(shapes):
 @_column_function(f"array<struct<is_first:boolean,{FRAGMENT}>>")
 def cut_shape(shapes, level, sliver_m2=None):
     """The parts of a shape's region in the cells of a grid."""
-    edges, row = cut_to_cells(_region(shapes, sliver_m2), np.full(len(shapes), 0.5**level))
+    edges, row = cut_to_cells(of_shapes(shapes, sliver_m2), np.full(len(shapes), 0.5**level))
     return nest(struct(is_first=changes(row), **_fragment_fields(edges, len(row))), row, len(shapes))
 
 
@@ -119,84 +144,100 @@ def fills_cell(outlines, levels):
 
 @_column_function("struct<inside_m2:double,outside_m2:double>")
 def split_area(outlines, covers):
-    """The area of an outline inside and outside another, or a list of others.
+    """The area of an outline inside and outside another, or a list of others that do not overlap.
 
     Either is exactly 0 where nothing thicker than the noise lies on that side.
     """
-    laid, n = overlay(read_outlines(outlines), read_outlines(covers)), len(outlines)
-    return struct(inside_m2=area_m2(laid.boundary(both), n), outside_m2=area_m2(laid.boundary(first_only), n))
+    inside, outside = split_m2(read_outlines(outlines), read_outlines(covers), len(outlines))
+    return struct(inside_m2=inside, outside_m2=outside)
+
+
+@_column_function("struct<inside_m2:double,outside_m2:double>")
+def split_by_stack(outlines, stacks):
+    """As ``split_area``, for a list of covers that may overlap each other."""
+    inside, outside = split_m2(read_outlines(outlines), of_stacks(stacks), len(outlines))
+    return struct(inside_m2=inside, outside_m2=outside)
 
 
 @_column_function("struct<both_m2:double,first_m2:double,second_m2:double>")
 def compare(outlines, others):
     """The area in both of two outlines, in the first only and in the second only."""
-    laid = overlay(read_outlines(outlines), read_outlines(others))
-    parts = {"both_m2": both, "first_m2": first_only, "second_m2": second_only}
-    return struct(**{name: area_m2(laid.boundary(inside), len(outlines)) for name, inside in parts.items()})
+    a, b, n = read_outlines(outlines), read_outlines(others), len(outlines)
+    (shared, first), (_, second) = split_m2(a, b, n), split_m2(b, a, n)
+    return struct(both_m2=shared, first_m2=first, second_m2=second)
 
 
 @_column_function("struct<inside_m2:double,clipped:binary>")
 def clip(outlines, covers, outside=False):
-    """The area of an outline inside its covers, and the outline of its part inside or outside."""
-    laid, n = overlay(read_outlines(outlines), read_outlines(covers)), len(outlines)
-    inside = laid.boundary(both)
-    return struct(
-        inside_m2=area_m2(inside, n), clipped=write_outlines(laid.boundary(first_only) if outside else inside, n)
-    )
+    """The area of an outline inside its disjoint covers, and the outline of its part inside or outside."""
+    subject, cover, n = read_outlines(outlines), read_outlines(covers), len(outlines)
+    areas = split_m2(subject, cover, n)
+    wanted, unwanted = (areas[::-1] if outside else areas) > 0
+    parted = overlay(subject.of(wanted & unwanted), cover.of(wanted & unwanted))
+    clipped = merge(subject.of(wanted & ~unwanted), parted.boundary(first_only if outside else both))
+    return struct(inside_m2=areas[0], clipped=write_outlines(clipped, n))
 
 
 @_column_function("struct<contact:int>")
 def contact(outlines, others):
     """The strongest ``Contact`` between two outlines."""
-    laid, n = overlay(read_outlines(outlines), read_outlines(others)), len(outlines)
-    stretch, point = laid.contact(n)
-    overlap = present(laid.boundary(both).owner, n)
+    a, b, n = read_outlines(outlines), read_outlines(others), len(outlines)
+    overlap = split_m2(a, b, n)[0] > 0
+    stretch, point = touches(a.of(~overlap), b.of(~overlap), n)
     strongest = np.select([overlap, stretch, point], [Contact.OVERLAP, Contact.EDGE, Contact.POINT], Contact.NONE)
     return struct(contact=strongest.astype(np.int32))
 
 
+@_column_function("array<bigint>")
+def leaders(ids, stacks):
+    """For each outline of a list, the id of the first that a chain of overlaps ties it to."""
+    members, row = unnest(stacks)
+    return nest(ids.flatten().take(overlap_leaders(members, row)), row, len(stacks))
+
+
 @_column_function(f"struct<{FRAGMENT}>")
 def union(stacks):
     """The union of a list of outlines."""
-    return struct(**_fragment_fields(_union(stacks), len(stacks)))
-
+    return struct(**_fragment_fields(of_stacks(stacks), len(stacks)))
 
-@_column_function(f"array<struct<{FRAGMENT},seams:array<{SEAM}>>>")
-def union_patches(stacks, levels):
-    """The connected parts of the union of one cell's outlines.
 
-    The seams of a part are its edges on the border of the cell, where it may go on next door.
-    """
-    edges, _, patch = rings.trace(_union(stacks))
-    row = edges.owner[changes(patch)]
-    seams, on_border = _seams(edges, 0.5 ** levels.to_numpy()[edges.owner])
-    patches = struct(
-        **_fragment_fields(edges._replace(owner=patch), len(row)), seams=nest(seams, patch[on_border], len(row))
-    )
-    return nest(patches, row, len(stacks))
+@_column_function(f"array<struct<box:{BOX},outline:binary>>")
+def patches(stacks):
+    """The connected parts of the union of a list of outlines."""
+    edges, row = _patches(stacks)
+    return nest(struct(box=_box(edges, len(row)), outline=write_outlines(edges, len(row))), row, len(stacks))
 
 
-@_column_function(f"struct<shape:{SHAPE},area_m2:double>")
-def to_shape(parts):
-    """One valid multipolygon, with its area, from a list of outlines that do not overlap."""
-    region = overlay(read_outlines(parts)).boundary(either)
-    return struct(shape=write_shapes(region, len(parts)), area_m2=area_m2(region, len(parts)))
+@_column_function(f"array<struct<{FRAGMENT},seams:array<{SEAM}>>>")
+def seamed_patches(stacks, levels):
+    """The patches of one cell, with their seams: the edges on its border, where they may go on next door."""
+    edges, row = _patches(stacks)
+    seams, on_border = _seams(edges, (0.5 ** levels.to_numpy())[row][edges.owner])
+    seamed = struct(**_fragment_fields(edges, len(row)), seams=nest(seams, edges.owner[on_border], len(row)))
+    return nest(seamed, row, len(stacks))
 
 
 @_column_function("array<double>")
-def piece_areas(parts):
-    """The area of each connected piece of a list of outlines that do not overlap."""
-    edges, _, piece = rings.trace(overlay(read_outlines(parts)).boundary(either))
-    row = edges.owner[changes(piece)]
-    return nest(pa.array(area_m2(edges._replace(owner=piece), len(row))), row, len(parts))
+def patch_areas(stacks):
+    """The area of each connected part of the union of a list of outlines."""
+    edges, row = _patches(stacks)
+    return nest(pa.array(area_m2(edges, len(row))), row, len(stacks))
+
+
+@_column_function(f"struct<shape:{SHAPE},area_m2:double>")
+def to_shape(stacks):
+    """The union of a list of outlines as one valid multipolygon, with its area."""
+    region = of_stacks(stacks)
+    return struct(shape=write_shapes(region, len(stacks)), area_m2=area_m2(region, len(stacks)))
 
 
 @_column_function("struct<inside_share:double>")
-def estimate_inside(outlines, covers):
-    """The share of an outline that lies under its covers, estimated from scan lines."""
+def estimate_inside(outlines, stacks):
+    """The share of an outline that lies under any of its covers, estimated from scan lines."""
     subject, n = read_outlines(outlines), len(outlines)
-    lines = probes.scan_lines(np.arange(n), bounds(subject, n))
-    inside, outside = probes.scanned_area(merge(subject, read_outlines(covers, tag=1)), lines, n, both, first_only)
+    owner = subject.owner[changes(subject.owner)]
+    lines = scan_lines(owner, bounds(subject, n)[:, owner], SHARE_LINES)
+    inside, outside = scanned_area(merge(subject, read_outlines(stacks, tag=1)), lines, n, both, first_only)
     return struct(inside_share=np.divide(inside, inside + outside, out=np.zeros(n), where=inside > 0))
 
 
@@ -205,44 +246,32 @@ def estimate_union_m2(stacks):
     """The summed area of some outlines, times the share of it that scan lines find distinct."""
     (members, row), n = unnest(stacks), len(stacks)
     edges = read_outlines(members)
-    lines = probes.scan_lines(row, bounds(edges, len(row)))
+    lines = scan_lines(row, bounds(edges, len(row)), TOTAL_LINES)
     summed = total(row, area_m2(edges, len(row)), n)
-    once, stacked = probes.scanned_area(edges._replace(owner=row[edges.owner]), lines, n, either, np.add)
+    once, stacked = scanned_area(edges._replace(owner=row[edges.owner]), lines, n, either, np.add)
     return pa.array(summed * np.divide(once, stacked, out=np.ones(n), where=stacked > 0))
 
 
 @_column_function("double")
 def depth_reached(outlines, shapes, depths):
     """The largest of ``depths`` (degrees) to which an outline inside a shape reaches into it, or 0."""
-    return pa.array(probes.depth_reached(read_outlines(outlines), _region(shapes), len(shapes), np.sort(depths)))
+    return pa.array(probes.depth_reached(read_outlines(outlines), of_shapes(shapes), len(shapes), np.sort(depths)))
 
 
-def _region(shapes: pa.Array, sliver_m2: float | None = None) -> Edges:
-    edges, ring_polygon, polygon_row = read_shapes(shapes)
-    if sliver_m2 is None:
-        return overlay(edges).boundary(odd)
-    polygons = overlay(edges._replace(owner=ring_polygon[edges.tag])).boundary(odd)
-    large = area_m2(polygons, len(polygon_row)) > sliver_m2
-    alone = total(polygon_row, large, len(shapes))[polygon_row] == 1
-    single = polygons.take((large & alone)[polygons.owner])
-    several = polygons.take((large & ~alone)[polygons.owner])
-    return merge(single._replace(owner=polygon_row[single.owner]), unite(several, polygon_row))
+def _patches(stacks: pa.Array) -> tuple[Edges, np.ndarray]:
+    """The edges of each list's union, owned by connected part, and the row of each part."""
+    edges, _, patch = rings.trace(of_stacks(stacks))
+    return edges._replace(owner=patch), edges.owner[changes(patch)]
 
 
-def _union(stacks: pa.Array) -> Edges:
-    members, row = unnest(stacks)
-    return unite(read_outlines(members), row)
-
-
-def _faults(shapes: pa.Array) -> np.ndarray:
-    edges, ring_polygon, polygon_row = read_shapes(shapes)
-    return rings.faults(edges, polygon_row[ring_polygon], np.searchsorted(ring_polygon, ring_polygon), len(shapes))
+def _box(edges: Edges, n: int) -> pa.Array:
+    xmin, ymin, xmax, ymax = bounds(edges, n)
+    return struct(xmin=xmin, ymin=ymin, xmax=xmax, ymax=ymax)
 
 
 def _fragment_fields(edges: Edges, n: int) -> dict:
-    xmin, ymin, xmax, ymax = bounds(edges, n)
     return {
-        "box": struct(xmin=xmin, ymin=ymin, xmax=xmax, ymax=ymax),
+        "box": _box(edges, n),
         "area_m2": area_m2(edges, n),
         "vertices": np.bincount(edges.owner, minlength=n),
         "outline": write_outlines(edges, n),

@@ -43,27 +43,3 @@ def digest(shape: str) -> Column:
     """128 bits that are equal for shapes that are stored alike, vertex for vertex."""
     layout = f"transform({shape}, polygon -> array_size(polygon))"
     return F.expr(f"struct(xxhash64({layout}, {shape}) AS high, xxhash64({shape}, {layout}) AS low)")
-
-
-def multipolygon_wkt(shape: str) -> Column:
-    """The shape in well-known text, with every digit that its coordinates need."""
-    return F.expr(_multipolygon_text(shape))
-
-
-def polygon_wkt(shape: str) -> Column:
-    """As ``multipolygon_wkt``, but a shape of one polygon is written as a POLYGON."""
-    single = f"concat('POLYGON ', {_polygon_text(f'{shape}[0]')})"
-    return F.expr(f"if(array_size({shape}) = 1, {single}, {_multipolygon_text(shape)})")
-
-
-def _multipolygon_text(shape: str) -> str:
-    polygons = _bracketed(shape, "polygon", _polygon_text("polygon"))
-    return f"concat('MULTIPOLYGON ', if(array_size({shape}) = 0, 'EMPTY', {polygons}))"
-
-
-def _polygon_text(polygon: str) -> str:
-    return _bracketed(polygon, "ring", _bracketed("ring", "v", "concat(string(v.x), ' ', string(v.y))"))
-
-
-def _bracketed(array: str, element: str, text: str) -> str:
-    return f"concat('(', array_join(transform({array}, {element} -> {text}), ', '), ')')"

@@ -17,8 +17,8 @@ from landsieve.kernels.edges import Edges, changes, expand
 from landsieve.kernels.rings import corners, trace
 
 POINT = np.dtype("<c16")
-# Batches are worked off in slices of about this many vertices, which fit the processor's cache.
-VERTICES_PER_SLICE = 24_000
+# Batches are worked off in slices of about this many vertices, which bounds a task's memory.
+VERTICES_PER_SLICE = 100_000
 
 
 def in_slices(kernel: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
@@ -62,7 +62,7 @@ def read_shapes(shapes: pa.Array) -> tuple[Edges, np.ndarray, np.ndarray]:
 
 
 def write_shapes(region: Edges, n: int) -> pa.Array:
-    """Valid multipolygons from the boundary of an overlay; shells run counterclockwise."""
+    """Valid multipolygons from the boundaries of regions; shells run counterclockwise."""
     edges, ring, polygon = trace(region)
     ring_polygon, polygon_row = polygon[changes(ring)], edges.owner[changes(polygon)]
     keep = corners(edges, ring)
@@ -74,6 +74,23 @@ def write_shapes(region: Edges, n: int) -> pa.Array:
     return nest(nest(rings, ring_polygon, len(polygon_row)), polygon_row, n)
 
 
+def write_text(shapes: pa.Array, single_as_polygon: bool) -> pa.Array:
+    """Well-known text. Arrow prints doubles several times faster than Spark's cast does."""
+
+    def bracketed(values: pa.Array) -> pa.Array:
+        if pa.types.is_struct(values.type):
+            return pc.binary_join_element_wise(*(pc.struct_field(values, name).cast(pa.string()) for name in "xy"), " ")
+        elements, row = unnest(values)
+        return pc.binary_join_element_wise("(", pc.binary_join(nest(bracketed(elements), row, len(values)), ", "), ")", "")
+
+    polygons, count = bracketed(shapes), pc.list_value_length(shapes)
+    text = pc.binary_join_element_wise("MULTIPOLYGON", pc.if_else(pc.equal(count, 0), "EMPTY", polygons), " ")
+    if not single_as_polygon:
+        return text
+    single = pc.binary_join_element_wise("POLYGON", pc.utf8_slice_codeunits(polygons, 1, -1), " ")
+    return pc.if_else(pc.equal(count, 1), single, text)
+
+
 def shapes_of(rings: list[np.ndarray], ring_polygon: np.ndarray, polygon_row: np.ndarray, n: int) -> pa.Array:
     """A shape column of n rows from decoded rings, exactly as they are."""
     point = np.concatenate([np.empty(0, complex), *rings])

@@ -13,10 +13,6 @@ import numpy as np
 # Slivers and gaps thinner than this many degrees are rounding noise.
 NOISE = 1e-9
 
-# The GRS80 ellipsoid of EPSG:4674: semi-major axis in metres and squared eccentricity.
-SEMI_MAJOR = 6378137.0
-ECCENTRICITY_SQUARED = 0.00669438002290
-
 
 class Edges(NamedTuple):
     """Directed edges, sorted by the batch row (``owner``) that they belong to.
@@ -44,6 +40,10 @@ class Edges(NamedTuple):
             index = np.flatnonzero(index)
         return Edges(*(None if column is None else column[index] for column in self))
 
+    def of(self, owners: np.ndarray) -> Edges:
+        """The edges of the owners that a boolean mask selects."""
+        return self.take(owners[self.owner])
+
     def boxes(self) -> np.ndarray:
         """The rows xmin, ymin, xmax and ymax, with one column per edge."""
         x, y = (self.start.real, self.end.real), (self.start.imag, self.end.imag)
@@ -52,19 +52,26 @@ class Edges(NamedTuple):
 
 def merge(*parts: Edges) -> Edges:
     """Put several sets of edges together, sorted by owner and otherwise in their given order."""
+    parts = [part for part in parts if part.size] or parts[:1]
+    if len(parts) == 1:
+        return parts[0]
     edges = Edges(*(
         None if any(column is None for column in columns) else np.concatenate(columns)
         for columns in zip(*parts)
     ))
-    if (edges.owner[1:] >= edges.owner[:-1]).all():
-        return edges
-    return edges.take(np.argsort(edges.owner, kind="stable"))
+    return regroup(edges, edges.owner)
+
+
+def regroup(edges: Edges, owner: np.ndarray) -> Edges:
+    """Give each edge a new owner, and sort the edges by it."""
+    edges = edges._replace(owner=owner)
+    return edges if (owner[1:] >= owner[:-1]).all() else edges.take(np.argsort(owner, kind="stable"))
 
 
-def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Repeat position i ``counts[i]`` times, and number each position's repeats from 0."""
+def expand(counts: np.ndarray, first: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Repeat position i ``counts[i]`` times, and number each position's repeats from ``first``."""
     parent = np.repeat(np.arange(len(counts)), counts)
-    return parent, np.arange(len(parent)) - (np.cumsum(counts) - counts)[parent]
+    return parent, np.arange(len(parent)) - (np.cumsum(counts) - counts - first)[parent]
 
 
 def changes(values: np.ndarray) -> np.ndarray:
@@ -126,8 +133,8 @@ def meeting_boxes(owner: np.ndarray, box: np.ndarray, margin: float) -> tuple[np
     order = np.argsort(key, kind="stable")
     item, begins_here = item[order], step[order] == 0
     stop = np.searchsorted(key[order], strip[order] + 1j * east[item], side="right")
-    i, ahead = expand(stop - np.arange(len(item)) - 1)
-    j = i + ahead + 1
+    following = np.arange(1, len(item) + 1)
+    i, j = expand(stop - following, following)
     south, north = south[item], north[item]
     keep = np.flatnonzero((south[i] <= north[j]) & (south[j] <= north[i]) & (begins_here[i] | begins_here[j]))
     return item[i[keep]], item[j[keep]]
@@ -143,8 +150,8 @@ def crossings(edges: Edges, owner: np.ndarray, y: np.ndarray) -> tuple[np.ndarra
     key = key[order]
     low = np.searchsorted(key, edges.owner + 1j * np.minimum(edges.start.imag, edges.end.imag))
     high = np.searchsorted(key, edges.owner + 1j * np.maximum(edges.start.imag, edges.end.imag))
-    edge, step = expand(high - low)
-    line = order[low[edge] + step]
+    edge, position = expand(high - low, low)
+    line = order[position]
     return edge, line, longitude_at(edges.start[edge], edges.end[edge], y[line])
 
 
@@ -152,42 +159,13 @@ def longitude_at(start: np.ndarray, end: np.ndarray, y: np.ndarray) -> np.ndarra
     return start.real + (y - start.imag) / (end.imag - start.imag) * (end.real - start.real)
 
 
-def square_metres_per_square_degree(latitude: np.ndarray) -> np.ndarray:
-    cosine = np.cos(np.radians(latitude))
-    scale = np.radians(SEMI_MAJOR) ** 2 * (1 - ECCENTRICITY_SQUARED)
-    return scale * cosine / (1 - ECCENTRICITY_SQUARED * (1 - cosine**2)) ** 2
-
-
-def area_deg2(edges: Edges, n: int) -> np.ndarray:
-    """The plane area to the left of each owner's edges."""
-    step = edges.end - edges.start
-    return total(edges.owner, (_local_x(edges) + step.real / 2) * step.imag, n)
-
-
-def area_m2(edges: Edges, n: int) -> np.ndarray:
-    """The ellipsoid area to the left of each owner's edges, which are straight in degrees.
-
-    Green's theorem turns the area into an integral along the edges. Two Gauss points give it to
-    full precision on an edge of up to a kilometre; longer edges get twelve.
-    """
-    x, y, step = _local_x(edges), edges.start.imag, edges.end - edges.start
-
-    def integral(which, points):
-        nodes, weights = np.polynomial.legendre.leggauss(points)
-        dx, dy = step.real[which], step.imag[which]
-        return dy * sum(
-            weight * (x[which] + t * dx) * square_metres_per_square_degree(y[which] + t * dy)
-            for t, weight in zip((nodes + 1) / 2, weights / 2)
-        )
-
-    swept = integral(slice(None), 2)
-    long = np.flatnonzero(np.abs(step.imag) > 0.01)
-    if len(long):
-        swept[long] = integral(long, 12)
-    return total(edges.owner, swept, n)
-
-
-def _local_x(edges: Edges) -> np.ndarray:
-    """Longitudes counted from each owner's first vertex, which keeps area sums well conditioned."""
-    first = np.flatnonzero(changes(edges.owner))
-    return edges.start.real - np.repeat(edges.start.real[first], np.diff(first, append=edges.size))
+def connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n nodes the smallest that the links from ``a`` to ``b`` connect it with."""
+    root = np.arange(n)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from landsieve.kernels.edges import (
-    NOISE, Edges, bounds, changes, crossings, expand, meeting_boxes, merge, present, split, total,
+    NOISE, Edges, bounds, changes, connected, crossings, expand, meeting_boxes, merge, present, regroup, split, total,
 )
 
 RAYS_PER_PASS = 16384
@@ -37,12 +37,6 @@ class Overlay(NamedTuple):
         keep = inside(*self.left) != on_right
         return _turn_round(self.edges.take(keep), on_right[keep])
 
-    def contact(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each owner's two boundaries share a stretch, and whether they share a point."""
-        of_a, of_b = self.left != self.right
-        owner, tail = self.edges.owner, self.edges.tail
-        return present(owner[of_a & of_b], n), present(owner[of_b & np.isin(tail, tail[of_a])], n)
-
 
 def odd(a, b):
     return a % 2 == 1
@@ -66,9 +60,7 @@ def second_only(a, b):
 
 def overlay(a: Edges, b: Edges | None = None) -> Overlay:
     """Lay the closed rings of one or two operands over each other, owner by owner."""
-    operands = [a] if b is None else [a, b]
-    tagged = (part._replace(tag=np.full(part.size, k, np.int8)) for k, part in enumerate(operands))
-    edges = _node(merge(*tagged))
+    edges = _node(a) if b is None else _node(a, b)
 
     # Edges between the same two nodes become one, which carries the sum of their directions.
     key = undirected_key(edges)
@@ -111,25 +103,74 @@ def depths(edges: Edges, rise: np.ndarray) -> Overlay:
     return Overlay(edges, left, left - rise)
 
 
+def enclosed(rings: Edges, n: int) -> Edges:
+    """The boundary of the ground inside an odd number of each owner's rings."""
+    rings = rings.take(rings.start != rings.end)
+    turn = plain_turn(rings, n)
+    plain = rings.of(turn != 0)
+    return merge(_turn_round(plain, turn[plain.owner] < 0), overlay(rings.of(turn == 0)).boundary(odd))
+
+
+def plain_turn(rings: Edges, n: int) -> np.ndarray:
+    """1 for an owner whose edges circle its centre once without turning back, -1 if clockwise, else 0.
+
+    Such a ring is simple and nowhere as thin as the noise. Most shapes are one, and need no overlay.
+    """
+    first = np.flatnonzero(changes(rings.owner))
+    count = np.diff(first, append=rings.size)
+    centre = np.repeat(np.add.reduceat(rings.start, first) / count, count)
+    start, end = rings.start - centre, rings.end - centre
+    swept = start.real * end.imag - start.imag * end.real
+    margin = 2 * NOISE * np.maximum.reduceat(np.abs(start.real) + np.abs(start.imag), first)
+    turn = np.zeros(n, int)
+    turn[rings.owner[first]] += np.minimum.reduceat(swept, first) > margin
+    turn[rings.owner[first]] -= np.maximum.reduceat(swept, first) < -margin
+    laps = np.bincount(rings.owner[(start.imag < 0) & (end.imag >= 0)], minlength=n)
+    return turn * (laps == 1)
+
+
 def unite(members: Edges, row: np.ndarray) -> Edges:
     """The union of each row's regions, where region k belongs to ``row[k]``.
 
-    The edges of n regions piled on one spot cross about n² times, so piles are first united in
-    small steps, each of which drops the edges that it buries.
+    Only regions whose boxes form a chain are overlaid. The edges of n regions piled on one spot
+    cross about n² times, so piles are first united in small steps, each of which buries most edges.
     """
+    first = changes(members.owner)
+    members, row = members._replace(owner=np.cumsum(first) - 1), row[members.owner[first]]
     while True:
-        i, j = meeting_boxes(row, bounds(members, len(row)), 0.0)
-        piled = np.bincount(np.concatenate([i, j]), minlength=len(row)) > PILE_NEIGHBOURS
+        i, j = meeting_boxes(row, bounds(members, len(row)), NOISE)
+        neighbours = np.bincount(np.concatenate([i, j]), minlength=len(row))
+        piled = neighbours > PILE_NEIGHBOURS
         pile = np.flatnonzero(piled)
         rank = expand(np.bincount(row[pile]))[1]
         if not (rank >= PILE_STEP).any():
-            return overlay(members._replace(owner=row[members.owner])).boundary(either)
+            break
         leader = np.arange(len(row))
         leader[pile] = pile[np.arange(len(pile)) - rank % PILE_STEP]
         kept, number = np.unique(leader, return_inverse=True)
-        in_pile = piled[members.owner]
-        members, row = members._replace(owner=number[members.owner]), row[kept]
-        members = merge(members.take(~in_pile), overlay(members.take(in_pile)).boundary(either))
+        members, row = _unite_some(members, piled, number), row[kept]
+    united = _unite_some(members, neighbours > 0, connected(len(row), i, j))
+    return united._replace(owner=row[united.owner])
+
+
+def _unite_some(members: Edges, which: np.ndarray, group: np.ndarray) -> Edges:
+    """Make groups the owners. The regions that ``which`` leaves out are alone in their groups."""
+    alone, together = (regroup(part, group[part.owner]) for part in (members.of(~which), members.of(which)))
+    return Edges(*merge(alone, overlay(together).boundary(either))[:4])
+
+
+def touches(a: Edges, b: Edges, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each owner's two boundaries share a stretch, and whether they share a point."""
+
+    def near(edges: Edges, other: Edges) -> Edges:
+        own, box = edges.boxes(), bounds(other, n)[:, edges.owner]
+        return edges.take(((own[:2] <= box[2:] + NOISE) & (box[:2] <= own[2:] + NOISE)).all(axis=0))
+
+    edges = _node(near(a, b), near(b, a))
+    a, b = edges.take(edges.tag == 0), edges.take(edges.tag == 1)
+    stretch = np.isin(undirected_key(a), undirected_key(b))
+    point = np.isin([a.tail, a.head], [b.tail, b.head]).any(axis=0)
+    return present(a.owner[stretch], n), present(a.owner[point], n)
 
 
 def cut_to_cells(edges: Edges, side: np.ndarray) -> tuple[Edges, np.ndarray]:
@@ -145,13 +186,13 @@ def cut_to_cells(edges: Edges, side: np.ndarray) -> tuple[Edges, np.ndarray]:
         low, high = np.floor(box[:2] / side[source]), np.ceil(box[2:] / side[source])
         solid = (box[2:] - box[:2] >= NOISE).all(axis=0)
         fits = (high - low <= 1).all(axis=0)
-        done = edges.take((solid & fits)[edges.owner])
+        done = edges.of(solid & fits)
         number = sum(map(len, sources)) + np.cumsum(solid & fits) - 1
         fragments.append(done._replace(owner=number[done.owner]))
         sources.append(source[solid & fits])
 
         rest = solid & ~fits
-        edges = edges.take(rest[edges.owner])
+        edges = edges.of(rest)
         axis = np.argmax(high - low, axis=0)[rest]
         line = ((low + high) // 2)[axis, np.flatnonzero(rest)] * side[source[rest]]
         edges = _halve(edges._replace(owner=(np.cumsum(rest) - 1)[edges.owner]), axis, line)
@@ -223,18 +264,18 @@ def meetings(edges: Edges, tolerance: float) -> tuple[np.ndarray, np.ndarray, np
     index, points, offsets = [], [], []
     clear = np.ones(len(i), bool)
     for edge, other in ((i, j), (j, i)):
-        start, end, frame = edges.start[edge], edges.end[edge], step[edge].conj()
-        reach = tolerance * length[edge]
-        for vertex in (edges.start[other], edges.end[other]):
+        start, frame, reach = edges.start[edge], step[edge].conj(), tolerance * length[edge]
+        tail, head = edges.tail[edge], edges.head[edge]
+        for vertex, node in ((edges.start[other], edges.tail[other]), (edges.end[other], edges.head[other])):
             offset = ((vertex - start) * frame).imag
-            shared = (vertex == start) | (vertex == end)
-            near = np.flatnonzero((np.abs(offset) <= reach) & ~shared)
-            farthest = np.maximum(np.abs(vertex[near] - start[near]), np.abs(vertex[near] - end[near]))
+            apart = (node != tail) & (node != head)
+            near = np.flatnonzero((np.abs(offset) <= reach) & apart)
+            farthest = np.maximum(np.abs(vertex[near] - start[near]), np.abs(vertex[near] - edges.end[edge[near]]))
             near = near[farthest < length[edge[near]]]
             index.append(edge[near])
             points.append(vertex[near])
             offsets.append(offset)
-            clear &= ~shared
+            clear &= apart
             clear[near] = False
 
     cross = np.flatnonzero(clear & (offsets[0] * offsets[1] < 0) & (offsets[2] * offsets[3] < 0))
@@ -248,12 +289,13 @@ def undirected_key(edges: Edges) -> np.ndarray:
     return (np.minimum(edges.tail, edges.head) << 32) + np.maximum(edges.tail, edges.head)
 
 
-def _node(edges: Edges) -> Edges:
-    """Snap and split until edges meet only at their ends.
+def _node(*operands: Edges) -> Edges:
+    """Tag edges by operand, then snap and split them until they meet only at their ends.
 
     Moving a vertex can cause new contacts, so an owner is finished only after a pass that finds
     none. One that does not come to rest goes on with a coarser tolerance.
     """
+    edges = merge(*(part._replace(tag=np.full(part.size, k, np.int8)) for k, part in enumerate(operands)))
     finished, nodes = [], 0
     for passes in itertools.count():
         tolerance = NOISE * 2 ** (passes // PASSES_PER_TOLERANCE)
@@ -275,10 +317,7 @@ def _turn_round(edges: Edges, which: np.ndarray) -> Edges:
     first = np.flatnonzero(changes(2 * edges.owner + which))
     count = np.diff(first, append=edges.size)
     here = np.arange(edges.size)
-    owner, start, end, tag, tail, head = edges.take(
-        np.where(which, np.repeat(2 * first + count - 1, count) - here, here)
-    )
-    return Edges(
-        owner, np.where(which, end, start), np.where(which, start, end),
-        tag, np.where(which, head, tail), np.where(which, tail, head),
-    )
+    edges = edges.take(np.where(which, np.repeat(2 * first + count - 1, count) - here, here))
+    start, end = np.where(which, edges.end, edges.start), np.where(which, edges.start, edges.end)
+    nodes = () if edges.tail is None else np.where(which, [edges.head, edges.tail], [edges.tail, edges.head])
+    return Edges(edges.owner, start, end, edges.tag, *nodes)

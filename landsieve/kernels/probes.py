@@ -1,45 +1,16 @@
-"""Measurements of regions that need no overlay: scan-line estimates, depth and signatures."""
+"""Measurements of regions that need no overlay: how deep one reaches into another, and signatures."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from landsieve.kernels.edges import (
-    Edges, changes, crossings, expand, longitude_at, square_metres_per_square_degree, total,
-)
+from landsieve.kernels.edges import Edges, crossings, expand, longitude_at
 
-SCAN_LINES = 32
 # A point counts as lying at a given depth if it falls short of it by no more than this share.
 DEPTH_SLACK = 0.01
 DISTANCES_PER_PASS = 200_000
 
 
-def scan_lines(owner: np.ndarray, box: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lines through at least SCAN_LINES bands of every box: owner, latitude and m² per degree."""
-    borders = np.linspace(box[1], box[3], SCAN_LINES + 1, axis=1)
-    key = np.sort((owner[:, None] + 1j * borders).ravel(), kind="stable")
-    band = np.flatnonzero(key.real[1:] == key.real[:-1])
-    south, north = key.imag[band], key.imag[band + 1]
-    y = (south + north) / 2
-    return key.real[band].astype(int), y, (north - south) * square_metres_per_square_degree(y)
-
-
-def scanned_area(edges: Edges, lines: tuple, n: int, *weights) -> list[np.ndarray]:
-    """Estimate areas from scan lines, once for each weight.
-
-    A weight is a function of the depths of the regions tagged 0 and 1 along a stretch of a line.
-    """
-    owner, y, scale = lines
-    edge, line, x = crossings(edges, owner, y)
-    order = np.argsort(line + 1j * x, kind="stable")
-    edge, line, x = edge[order], line[order], x[order]
-    # Every line leaves each region that it enters, so one running sum serves all lines.
-    rise = np.where(edges.end.imag < edges.start.imag, 1, -1)
-    depths = [np.cumsum((rise * (edges.tag == k))[edge]) for k in (0, 1)]
-    area = np.diff(x, append=0.0) * scale[line]
-    return [total(owner[line], area * weight(*depths), n) for weight in weights]
-
-
 def depth_reached(ground: Edges, border: Edges, n: int, depths: np.ndarray) -> np.ndarray:
     """The largest of the ascending ``depths`` by which some point of ``ground`` clears ``border``.
 
@@ -50,20 +21,22 @@ def depth_reached(ground: Edges, border: Edges, n: int, depths: np.ndarray) -> n
     first = np.cumsum(count) - count
     goals = np.append(depths, np.inf)
     reached = np.zeros(n, int)
-    owner, quads = _trapezoids(ground)
-    while len(owner):
-        now = np.searchsorted(np.cumsum(count[owner]), DISTANCES_PER_PASS) + 1
-        mine, corner = owner[:now], quads[:now]
-        quad, position = expand(count[mine])
-        edge = first[mine][quad] + position
-        distance = _distance(corner[quad], border.start[edge, None], border.end[edge, None])
-        starts = np.flatnonzero(position == 0)
-        at_least = np.minimum.reduceat(distance, starts).max(axis=1)
-        at_most = np.minimum.reduceat(distance.max(axis=1), starts)
-        np.maximum.at(reached, mine, np.searchsorted(depths * (1 - DEPTH_SLACK), at_least, side="right"))
-        undecided = at_most >= goals[reached[mine]]
-        owner = np.concatenate([np.tile(mine[undecided], 2), owner[now:]])
-        quads = np.concatenate([_halves(corner[undecided]), quads[now:]])
+    waiting = [_trapezoids(ground)]
+    while waiting:
+        owner, quads = waiting.pop()
+        unfinished = reached[owner] < len(depths)
+        owner, quads = owner[unfinished], quads[unfinished]
+        if len(owner) > 1 and count[owner].sum() > DISTANCES_PER_PASS:
+            waiting += [(owner[half::2], quads[half::2]) for half in (0, 1)]
+        elif len(owner):
+            quad, edge = expand(count[owner], first[owner])
+            distance = _distance(quads.T[:, quad], border.start[edge], border.end[edge])
+            starts = np.cumsum(count[owner]) - count[owner]
+            at_least = np.minimum.reduceat(distance, starts, axis=1).max(axis=0)
+            at_most = np.minimum.reduceat(distance.max(axis=0), starts)
+            np.maximum.at(reached, owner, np.searchsorted(depths * (1 - DEPTH_SLACK), at_least, side="right"))
+            undecided = at_most >= goals[reached[owner]]
+            waiting.append((np.tile(owner[undecided], 2), _halves(quads[undecided])))
     return np.append(0.0, depths)[reached]
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from landsieve.kernels.edges import Edges, area_deg2, changes, crossings, split
-from landsieve.kernels.overlay import depths, meetings, odd, snap, undirected_key
+from landsieve.kernels.areas import area_deg2
+from landsieve.kernels.edges import Edges, changes, crossings, expand, split
+from landsieve.kernels.overlay import depths, meetings, odd, plain_turn, snap, undirected_key
 
 # A vertex this close, in degrees, to the line through its neighbours is no corner.
 STRAIGHT = 1e-13
@@ -24,30 +25,24 @@ VALID, FLAT, CROSSING, RETRACED, SELF_TOUCHING, MISPLACED = range(len(FAULTS))
 
 
 def trace(edges: Edges) -> tuple[Edges, np.ndarray, np.ndarray]:
-    """Sort the boundary of an overlay by polygon, ring (shell first) and position in the ring.
+    """Sort the boundary of a region by polygon, ring (shell first) and position in the ring.
 
     Returns the sorted edges with the ring and the polygon of each, numbered through the batch.
     Ground that meets only at a point goes to separate polygons, and no ring touches itself.
     """
-    # Turning inwards at forks keeps a walk on one polygon; turning outwards then parts its rings.
-    walk, _ = _cycles(_successors(edges, edges.tail, edges.head, turn=-1))
-    visits = np.concatenate([edges.tail, edges.head]) + (np.tile(walk, 2) << 32)
-    tail, head = np.unique(visits, return_inverse=True)[1].reshape(2, -1)
-    leader, remaining = _cycles(_successors(edges, tail, head, turn=1))
-    order = np.argsort((leader << 32) - remaining)
-    edges, first = edges.take(order), changes(leader[order])
-    ring = np.cumsum(first) - 1
+    edges = snap(edges, 0.0) if edges.tail is None else edges
+    begins = np.bincount(edges.tail)[edges.tail] > 1
+    begins[1:] |= edges.tail[1:] != edges.head[:-1]
+    begins[:1] = True
+    first = np.flatnonzero(begins)
+    length = np.diff(first, append=edges.size)
+    step, last = edges.end - edges.start, first + length - 1
+    order, ring = _rings(edges.tail[first], edges.head[last], step[first], step[last])
+    path, position = expand(length[order], first[order])
+    edges, ring = edges.take(position), ring[path]
 
     area = area_deg2(edges._replace(owner=ring), 0)
-    holes = np.flatnonzero(area < 0)
-    shell = np.arange(len(area))
-    if len(holes):
-        probe = np.flatnonzero(first)[holes]
-        middle = (edges.start[probe] + edges.end[probe]) / 2
-        hole, around = enclosing(edges._replace(tag=ring).take(area[ring] > 0), edges.owner[probe], middle)
-        by_size = np.lexsort((area[around], hole))
-        smallest = by_size[changes(hole[by_size])]
-        shell[holes[hole[smallest]]] = around[smallest]
+    shell = _shells(edges._replace(tag=ring), area)
     order = np.argsort((2 * shell + (area < 0))[ring], kind="stable")
     ring = ring[order]
     return edges.take(order), np.cumsum(changes(ring)) - 1, np.cumsum(changes(shell[ring])) - 1
@@ -86,8 +81,9 @@ def faults(edges: Edges, ring_owner: np.ndarray, ring_shell: np.ndarray, n: int)
         order = np.argsort(key)
         return edges.owner[order[~changes(key[order])]]
 
-    edges = snap(edges, 0.0)
+    edges = edges.take(edges.start != edges.end)
     report(ring_owner[np.bincount(edges.tag, minlength=len(ring_owner)) < 3], FLAT)
+    edges = snap(edges.of(plain_turn(edges, n) == 0), 0.0)
     index, point, crossed = meetings(edges, EXACT)
     report(crossed, CROSSING)
     touches = fault[edges.owner[index]] == VALID
@@ -104,21 +100,41 @@ def faults(edges: Edges, ring_owner: np.ndarray, ring_shell: np.ndarray, n: int)
     return fault
 
 
-def _successors(edges: Edges, tail: np.ndarray, head: np.ndarray, turn: int) -> np.ndarray:
-    """The edge that follows each edge; at a fork, the next one counterclockwise times ``turn``."""
-    exits = np.bincount(tail)
-    leaving = np.empty(len(exits), int)
-    leaving[tail] = np.arange(edges.size)
-    successor = leaving[head]
+def _rings(tail: np.ndarray, head: np.ndarray, leaving: np.ndarray, arriving: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join unbranched paths, given by their end nodes and directions there: their order, and their rings."""
+    # Turning inwards at forks keeps a walk on one polygon; turning outwards then parts its rings.
+    walk, _ = _cycles(_successors(tail, head, leaving, arriving, turn=-1))
+    visits = np.concatenate([tail, head]) + (np.tile(walk, 2) << 32)
+    tail, head = np.unique(visits, return_inverse=True)[1].reshape(2, -1)
+    leader, remaining = _cycles(_successors(tail, head, leaving, arriving, turn=1))
+    order = np.argsort((leader << 32) - remaining)
+    return order, np.cumsum(changes(leader[order])) - 1
+
+
+def _shells(rings: Edges, area: np.ndarray) -> np.ndarray:
+    """For each hole the smallest shell around it, and for each shell itself."""
+    first = np.flatnonzero(changes(rings.tag))
+    owner, shells, shell = rings.owner[first], np.flatnonzero(area > 0), np.arange(len(area))
+    low, high = (np.searchsorted(owner[shells], owner, side=side) for side in ("left", "right"))
+    plain, holes = (area < 0) & (high - low == 1), np.flatnonzero((area < 0) & (high - low > 1))
+    shell[plain] = shells[low[plain]]
+    if len(holes):
+        middle = (rings.start[first[holes]] + rings.end[first[holes]]) / 2
+        hole, around = enclosing(rings.take(((area > 0) & np.isin(owner, owner[holes]))[rings.tag]), owner[holes], middle)
+        by_size = np.lexsort((area[around], hole))
+        smallest = by_size[changes(hole[by_size])]
+        shell[holes[hole[smallest]]] = around[smallest]
+    return shell
 
-    out, into = np.flatnonzero(exits[tail] > 1), np.flatnonzero(exits[head] > 1)
-    step = edges.end - edges.start
-    node = np.concatenate([tail[out], head[into]])
-    order = np.lexsort((np.angle(np.concatenate([step[out], -step[into]])), node))
-    node, spoke = node[order], np.concatenate([out, into])[order]
-    arriving = np.flatnonzero(order >= len(out))
-    first = np.searchsorted(node, node[arriving])
-    successor[spoke[arriving]] = spoke[first + (arriving - first + turn) % (2 * exits[node[arriving]])]
+
+def _successors(tail: np.ndarray, head: np.ndarray, leaving: np.ndarray, arriving: np.ndarray, turn: int) -> np.ndarray:
+    """The path that follows each path: at its end, the next one counterclockwise times ``turn``."""
+    node = np.concatenate([tail, head])
+    spoke = np.lexsort((np.angle(np.concatenate([leaving, -arriving])), node))
+    node, inward = node[spoke], np.flatnonzero(spoke >= len(tail))
+    first, after = (np.searchsorted(node, node[inward], side=side) for side in ("left", "right"))
+    successor = np.empty(len(tail), int)
+    successor[spoke[inward] - len(tail)] = spoke[first + (inward - first + turn) % (after - first)]
     return successor
 
 

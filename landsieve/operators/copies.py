@@ -6,21 +6,53 @@ pairs work on the distinct shapes, and hand the outcome back to the copies at th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.functions.shapes import digest
+from landsieve.operators import grid
+from landsieve.operators.grid import CELL, FRAGMENT, Layer
+from landsieve.operators.skew import lookup
+from landsieve.runtime import materialize_all
+
+
+@dataclass(frozen=True)
+class Distinct:
+    """A layer whose rows each stand for ``n`` copies, and carry the smallest of their attributes.
+
+    The first attribute is the key. ``originals`` are the fragments from before copies were merged.
+    """
+
+    layer: Layer
+    originals: DataFrame | None = None
+
+    def for_all_copies(self, results: DataFrame) -> DataFrame:
+        """Repeat the results of a key for every row that it stands for."""
+        if self.originals is None:
+            return results
+        key = self.layer.attributes[0]
+        stand_ins, copies = (rows.where("is_first").select(key, "digest") for rows in (self.layer.rows, self.originals))
+        return lookup(copies, results.join(stand_ins, key).drop(key), ["digest"], "inner").select(*results.columns)
+
+
+def marked(rows: DataFrame, shape: str, *alike: str) -> DataFrame:
+    """Add a ``digest`` that rows share if their shapes are stored alike and the columns ``alike`` agree."""
+    return rows.select("*", F.struct(digest(shape), *alike).alias("digest"), F.expr("1L AS n"))
 
 
-def distinct_shapes(rows: DataFrame, shape: str, *aggregates: str) -> DataFrame:
-    """One row per stored shape, with its ``digest`` and aggregates over its copies."""
-    return (
-        rows.where(f"array_size({shape}) > 0")
-        .groupBy(digest(shape).alias("digest"))
-        .agg(F.expr(f"first({shape}) AS {shape}"), *map(F.expr, aggregates))
-    )
+def align(*fragments: DataFrame) -> list[Distinct]:
+    """As ``grid.align``, but if some cell is crowded, the copies among ``marked`` rows are merged first."""
+    fragments = materialize_all(*fragments)
+    if not grid.is_crowded(*fragments):
+        return [Distinct(Layer(rows)) for rows in fragments]
+    layers = grid.align(*(_merged(rows) if "digest" in rows.columns else rows for rows in fragments))
+    return list(map(Distinct, layers, fragments))
 
 
-def copies(rows: DataFrame, shape: str, *columns: Column | str) -> DataFrame:
-    """The given columns of every row, with the ``digest`` that leads to its distinct shape."""
-    return rows.select(*columns, digest(shape).alias("digest"))
+def _merged(fragments: DataFrame) -> DataFrame:
+    place = [*CELL, "digest"]
+    how = {"n": F.sum, **dict.fromkeys(FRAGMENT, F.first)}
+    values = (how.get(name, F.min)(name).alias(name) for name in fragments.columns if name not in place)
+    return fragments.groupBy(*place).agg(*values).select(*fragments.columns)

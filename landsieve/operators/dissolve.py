@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from landsieve.kernels.edges import NOISE
 from landsieve.operators.graph import components
 from landsieve.operators.grid import CELL, Layer
 from landsieve.operators.skew import HotKeys, join_null_safe
-from landsieve.runtime import materialize
+from landsieve.runtime import materialize, stored_bytes
 
 # Partial unions of a pile are merged this many at a time.
 UNIONS_PER_MERGE = 16
@@ -22,27 +24,32 @@ UNIONS_PER_MERGE = 16
 DISTINCT_OUTLINES = "sort_array(collect_set(outline)) AS outlines"
 
 
-def stacks(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and cell, with a bounded list of ``outlines`` that cover its ground.
+def without_piles(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
+    """A bounded number of rows with ``box`` and ``outline`` per group and cell, which cover its ground.
 
     A pile is never collected whole: it is salted, each salt is united, and the partial unions are
     merged in a tree until few are left.
     """
     keys = [*CELL, *by]
-    rows = layer.rows.select(*keys, "outline")
-    if layer.piles:
-        rows = layer.piles.scatter(rows, ["outline"])
-        pile, salts = _unite_salts(rows.where("is_hot"), keys), layer.piles.most
-        while salts > UNIONS_PER_MERGE:
-            pile = _unite_salts(pile.withColumn("salt", F.expr(f"salt div {UNIONS_PER_MERGE}")), keys)
-            salts /= UNIONS_PER_MERGE
-        rows = rows.where("NOT is_hot").drop("is_hot").unionByName(pile)
-    return rows.groupBy(*keys).agg(F.expr(DISTINCT_OUTLINES))
+    rows = layer.rows.select(*keys, "box", "outline")
+    if not layer.piles:
+        return rows
+    rows = layer.piles.scatter(rows, ["outline"])
+    pile, salts = _unite_salts(rows.where("is_hot"), keys), layer.piles.most
+    while salts > UNIONS_PER_MERGE:
+        pile = _unite_salts(pile.withColumn("salt", F.expr(f"salt div {UNIONS_PER_MERGE}")), keys)
+        salts = math.ceil(salts / UNIONS_PER_MERGE)
+    return rows.where("NOT is_hot").drop("is_hot").unionByName(pile).drop("salt")
+
+
+def stacks(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and cell, with a bounded list of ``outlines`` that cover its ground."""
+    return without_piles(layer, by).groupBy(*CELL, *by).agg(F.expr(DISTINCT_OUTLINES))
 
 
 def union(layer: Layer, by: Sequence[str] = ()) -> Layer:
     """One fragment per group and cell, holding all of the group's ground there."""
-    return Layer(stacks(layer, by).select(*by, *CELL, regions.fields(regions.union("outlines"))), layer.piles)
+    return Layer(stacks(layer, by).select(*by, *CELL, regions.fields(regions.union("outlines"))))
 
 
 def union_area(layer: Layer, by: Sequence[str]) -> DataFrame:
@@ -50,30 +57,37 @@ def union_area(layer: Layer, by: Sequence[str]) -> DataFrame:
     return union(layer, by).rows.groupBy(*by).agg(F.expr("sum(area_m2) AS union_m2"))
 
 
-def pieces(layer: Layer, by: Sequence[str] = ()) -> Layer:
-    """The union of each group as disjoint patches, numbered by the connected ``piece`` they form.
+def patches(layer: Layer, by: Sequence[str] = ()) -> tuple[Layer, DataFrame]:
+    """The connected parts of each group's union within each cell, numbered as ``node``, and their links.
 
-    Patches connect where they share a stretch of a cell border. Contact at a point does not.
+    Patches are linked where they share a stretch of a cell border. Contact at a point is no link.
     """
-    patches = materialize(
+    numbered = materialize(
         stacks(layer, by)
-        .select(*by, *CELL, F.inline(regions.union_patches("outlines", "cell_level")))
+        .select(*by, *CELL, F.inline(regions.seamed_patches("outlines", "cell_level")))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
-    connected = components(_seam_links(patches, by))
-    numbered = patches.join(connected, "node", "left").withColumn("piece", F.expr("coalesce(component, node)"))
-    return Layer(numbered.drop("node", "component", "seams"), layer.piles)
+    return Layer(numbered.drop("seams")), _seam_links(numbered, by)
+
+
+def pieces(layer: Layer, by: Sequence[str] = ()) -> Layer:
+    """The union of each group as disjoint patches, numbered by the connected ``piece`` they form."""
+    parts, links = patches(layer, by)
+    numbered = parts.rows.join(components(links), "node", "left").withColumn("piece", F.coalesce("component", "node"))
+    return Layer(numbered.drop("node", "component"))
 
 
-def piece_polygons(patches: Layer) -> DataFrame:
+def piece_polygons(parts: Layer) -> DataFrame:
     """One valid polygon per piece, as ``shape`` and ``area_m2`` beside the layer's attributes.
 
     A piece with more vertices than one row may hold is given as several rows, which are cut at
     cell borders and share its number.
     """
-    limit = Setting.ROW_VERTICES.of(patches.rows.sparkSession)
-    vast = HotKeys.find(patches.rows, ["piece"], limit, weight="vertices")
-    return assemble(vast.scatter(patches.rows, CELL), [*patches.attributes, "salt"]).drop("salt")
+    limit, vast = Setting.ROW_VERTICES.of(parts.rows.sparkSession), HotKeys(["piece"])
+    # No vertex is stored in less than a byte.
+    if stored_bytes(parts.rows) > limit:
+        vast = HotKeys.find(parts.rows, ["piece"], limit, weight="vertices")
+    return assemble(vast.scatter(parts.rows, CELL), [*parts.attributes, "salt"]).drop("salt")
 
 
 def assemble(fragments: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
@@ -82,15 +96,38 @@ def assemble(fragments: DataFrame, by: Sequence[str], *aggregates: str) -> DataF
     return grouped.select("*", regions.fields(regions.to_shape("outlines"))).drop("outlines")
 
 
+def overlap_links(layer: Layer) -> DataFrame:
+    """Links that connect the same values of ``node`` as all overlapping pairs would, about one per fragment.
+
+    Within a cell, each fragment is linked to the leader of those that it overlaps through any
+    others. A pile does this salt by salt, and each group then goes on as one fragment, its union.
+    """
+    rows, salts = layer.piles.scatter(layer.rows, ["node"]), layer.piles.most
+    place, levels = [*CELL, "is_hot"], []
+    while True:
+        stacked = rows.groupBy(*place, "salt").agg(F.expr("sort_array(collect_list(struct(node, outline))) AS member"))
+        led = (
+            stacked.withColumn("leader", regions.leaders("member.node", "member.outline"))
+            .selectExpr(*place, "salt", "inline(arrays_zip(member, leader))")
+            .selectExpr(*place, "salt", "member.node AS a", "leader AS b", "if(is_hot, member.outline, NULL) AS outline")
+        )
+        if salts == 1:
+            return reduce(DataFrame.union, [*levels, led]).select("a", "b")
+        levels.append(materialize(led))
+        groups = _unite_salts(levels[-1].where("is_hot").withColumnRenamed("b", "node"), [*place, "node"])
+        rows = groups.withColumn("salt", F.expr(f"salt div {UNIONS_PER_MERGE}"))
+        salts = math.ceil(salts / UNIONS_PER_MERGE)
+
+
 def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     grouped = rows.groupBy(*keys, "salt").agg(F.expr(DISTINCT_OUTLINES))
-    return grouped.select(*keys, "salt", regions.union("outlines")["outline"].alias("outline"))
+    return grouped.select(*keys, "salt", regions.fields(regions.union("outlines"))).drop("area_m2", "vertices")
 
 
-def _seam_links(patches: DataFrame, by: Sequence[str]) -> DataFrame:
+def _seam_links(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pairs of patches that face each other over a cell border, where their edges run opposite ways."""
-    level = Setting.GRID_LEVEL.of(patches.sparkSession)
-    seams = patches.selectExpr(*by, "node", "inline(seams)")
+    level = Setting.GRID_LEVEL.of(numbered.sparkSession)
+    seams = numbered.selectExpr(*by, "node", "inline(seams)")
     place = [*by, "vertical", "line", f"floor((begin + end) / 2 * pow(2, {level})) AS stretch"]
     rising = seams.where("begin < end").selectExpr(*place, "node AS a", "begin AS low_a", "end AS high_a")
     falling = seams.where("begin > end").selectExpr(*place, "node AS b", "end AS low_b", "begin AS high_b")

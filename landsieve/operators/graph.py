@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
-from landsieve.kernels.edges import expand
+from landsieve.kernels.edges import connected, expand
 from landsieve.operators.skew import lookup
-from landsieve.runtime import materialize, materialize_counted
+from landsieve.runtime import materialize
 
 
 def components(links: DataFrame, seed: int = 0) -> DataFrame:
@@ -23,8 +23,8 @@ def components(links: DataFrame, seed: int = 0) -> DataFrame:
     neighbour with the smallest hash. That shrinks any graph by a constant factor, long chains
     included. Once the counted links fit the bound for one task, that task finishes them.
     """
-    links, count = materialize_counted(links.select("a", "b").where("a != b"))
-    if count <= Setting.TASK_LINKS.of(links.sparkSession):
+    links = materialize(links.select("a", "b").where("a != b"))
+    if links.count() <= Setting.TASK_LINKS.of(links.sparkSession):
         return materialize(links.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint"))
 
     merges = materialize(
@@ -49,8 +49,8 @@ def shortest_chains(links: DataFrame, sources: DataFrame, near: Sequence[str]) -
     size. A pass follows chains to their end within each block, so the number of passes depends on
     how often a chain changes blocks and not on its length.
     """
-    links, count = materialize_counted(links)
-    n_blocks = max(1, math.ceil(count / Setting.TASK_LINKS.of(links.sparkSession)))
+    links = materialize(links)
+    n_blocks = max(1, math.ceil(links.count() / Setting.TASK_LINKS.of(links.sparkSession)))
     if n_blocks > 1:
         ordered = links.repartitionByRange(n_blocks, *near, "a", "b")
         links = materialize(ordered.selectExpr("spark_partition_id() AS block", "a", "b"))
@@ -58,7 +58,7 @@ def shortest_chains(links: DataFrame, sources: DataFrame, near: Sequence[str]) -
         links = links.selectExpr("0 AS block", "a", "b")
     members = links.selectExpr("block AS reached_block", "explode(array(a, b)) AS node").distinct()
 
-    best = frontier = materialize(sources.selectExpr("node", "1 AS hops", "node AS origin"))
+    best = frontier = materialize(sources).selectExpr("node", "1 AS hops", "node AS origin")
     while True:
         starts = lookup(members, frontier, ["node"], "inner") if n_blocks > 1 else members.join(frontier, "node")
         found = (
@@ -94,14 +94,7 @@ def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     if not batches:
         return
     nodes, a, b = _numbered(pa.Table.from_batches(batches))
-    root = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[connected(len(nodes), a, b)]})
 
 
 def _follow_chains(links: pa.Table, starts: pa.Table) -> pa.Table:
@@ -118,8 +111,8 @@ def _follow_chains(links: pa.Table, starts: pa.Table) -> pa.Table:
     frontier = np.searchsorted(nodes, starts["node"].to_numpy())
     label[frontier] = starts["hops"].to_numpy().astype(np.int64) * one_hop + rank
     while len(frontier):
-        sender, step = expand(degree[frontier])
-        target, offer = neighbour[first[frontier][sender] + step], label[frontier][sender] + one_hop
+        sender, position = expand(degree[frontier], first[frontier])
+        target, offer = neighbour[position], label[frontier][sender] + one_hop
         better = offer < label[target]
         np.minimum.at(label, target[better], offer[better])
         frontier = np.unique(target[better])

@@ -40,7 +40,7 @@ class Layer:
     """
 
     rows: DataFrame
-    piles: HotKeys
+    piles: HotKeys = HotKeys(CELL)
     replicated: bool = False
 
     @property
@@ -77,24 +77,33 @@ def align_stored(*fragments: DataFrame) -> list[Layer]:
     return _balance(fragments, _cut_finer)
 
 
+def is_crowded(*fragments: DataFrame) -> bool:
+    """Whether aligning materialized fragments would have to split a cell or find a pile."""
+    return not _crowded_cells(fragments).isEmpty()
+
+
 def in_cells_of(many: DataFrame, few: DataFrame) -> DataFrame:
     """The fragments of a large table that share a cell with those of a small one."""
     return many.join(few.select(*CELL).distinct(), CELL, "left_semi")
 
 
-def align_boxes(*boxed: DataFrame, margin: float = 0.0) -> list[Layer]:
+def level_for_boxes(*boxed: DataFrame) -> int:
+    """The usual grid level, or a coarser one if some ``box`` would span too many of its cells."""
+    boxes = reduce(DataFrame.union, (rows.select("box") for rows in boxed))
+    widest = boxes.selectExpr("max(greatest(box.xmax - box.xmin, box.ymax - box.ymin))").first()[0]
+    level = Setting.GRID_LEVEL.of(boxes.sparkSession)
+    return min(level, math.floor(math.log2(CELLS_PER_BOX / widest))) if widest else level
+
+
+def align_boxes(*boxed: DataFrame, margin: float = 0.0, level: int | None = None) -> list[Layer]:
     """Make replicated layers of materialized rows with a ``box``, first widened by ``margin``.
 
     These find neighbours on both sides of a cell border, which cut fragments cannot.
     """
+    level = Setting.GRID_LEVEL.of(boxed[0].sparkSession) if level is None else level
     widened = F.expr(f"""struct(box.xmin - {margin}D AS xmin, box.ymin - {margin}D AS ymin,
                                 box.xmax + {margin}D AS xmax, box.ymax + {margin}D AS ymax)""")
-    boxed = [rows.where("box IS NOT NULL").withColumn("box", widened).drop(*CELL) for rows in boxed]
-    all_boxes = reduce(DataFrame.union, (rows.select("box") for rows in boxed))
-    widest = all_boxes.selectExpr("max(greatest(box.xmax - box.xmin, box.ymax - box.ymin))").first()[0]
-    level = Setting.GRID_LEVEL.of(all_boxes.sparkSession)
-    if widest:
-        level = min(level, math.floor(math.log2(CELLS_PER_BOX / widest)))
+    boxed = [rows.where("box IS NOT NULL").withColumn("box", widened).drop(*CELL, "vertices") for rows in boxed]
     placed = [
         rows.selectExpr("*", f"{level} AS cell_level")
         .selectExpr("*", f"explode(sequence({cell_of('box.xmin')}, {cell_of('box.xmax')})) AS cell_x")
@@ -129,7 +138,7 @@ def _balance(frames: Sequence[DataFrame], split: Callable[[DataFrame], DataFrame
         splits = broadcast_if_few(splits, count)
         for parts, frame in zip(settled, frames):
             parts.append(frame.join(splits, CELL, "left_anti"))
-        frames = materialize_all(*(split(spread(frame.join(splits, CELL))) for frame in frames))
+        frames = materialize_all(*(split(frame.join(splits, CELL)) for frame in frames))
 
     def piles_of(k: int) -> HotKeys:
         if not piles:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.kernels.edges import NOISE
-from landsieve.operators.dissolve import stacks
+from landsieve.operators.dissolve import stacks, without_piles
 from landsieve.operators.grid import CELL, Layer, align_boxes, cell_of, cut, enclosing_tile
 from landsieve.operators.skew import lookup
-from landsieve.runtime import materialize_all
+from landsieve.runtime import materialize
 
 Measure = Callable[..., Column]
 
@@ -64,7 +64,7 @@ def overlaps(left: Layer, right: Layer) -> DataFrame:
 
 def align_for_contact(*fragments: DataFrame) -> list[Layer]:
     """Layers in which fragments also meet those that they only touch across a cell border."""
-    return align_boxes(*(rows.drop("vertices") for rows in fragments), margin=NOISE)
+    return align_boxes(*fragments, margin=NOISE)
 
 
 def contacts(left: Layer, right: Layer) -> DataFrame:
@@ -81,20 +81,16 @@ def against_union(subject: Layer, cover: Layer, measure: Measure, on: Sequence[s
     """Measure every fragment of ``subject`` against the union of ``cover``, or of its group ``on``.
 
     The cover is dissolved once per cell, so the join has one partner per fragment however many
-    features lie there. A fragment that no part of it comes near is not sent to Python, and its
-    measure is that of an empty outline.
+    features lie there. The measure gets the disjoint patches of it that the fragment's box meets.
     """
-    keys = [*CELL, *on]
-    patches = stacks(cover, on).select(*keys, regions.union_patches("outlines", "cell_level").alias("patches"))
-    rows = subject.rows
-    if subject.piles:
-        rows, patches = subject.piles.scatter(rows, subject.attributes), subject.piles.replicate(patches)
-        keys.append("salt")
-    near = """filter(patches, p -> p.box.xmin < box.xmax AND box.xmin < p.box.xmax
-                               AND p.box.ymin < box.ymax AND box.ymin < p.box.ymax).outline AS near"""
-    rows = rows.join(patches, keys, "left").selectExpr(*subject.rows.columns, near)
-    measured = measure(F.expr("if(array_size(near) > 0, outline, NULL)"), "near")
-    return rows.select(*subject.rows.columns, regions.fields(measured))
+    patches = stacks(cover, on).select(*CELL, *on, regions.patches("outlines").alias("covers"))
+    return _against(subject, patches, measure)
+
+
+def against_stack(subject: Layer, cover: Layer, measure: Measure) -> DataFrame:
+    """As ``against_union`` without the dissolving, for a measure whose covers may overlap."""
+    covers = without_piles(cover).groupBy(*CELL).agg(F.expr("sort_array(collect_set(struct(box, outline))) AS covers"))
+    return _against(subject, covers, measure)
 
 
 def split_by_union(subject: Layer, cover: Layer, on: Sequence[str] = ()) -> DataFrame:
@@ -120,8 +116,7 @@ def share_out(fragments: DataFrame, zones: DataFrame, shape: str) -> DataFrame:
         regions.fills_cell("outline", "cell_level").alias("filled"),
     )
     placed = fragments.selectExpr("*", *enclosing_tile(level)).withColumnRenamed("box", "box_a")
-    tiles, placed = materialize_all(tiles, placed)
-    met = lookup(placed, tiles, ["tile_x", "tile_y"], "inner").where(BOXES_MEET)
+    met = lookup(placed, materialize(tiles), ["tile_x", "tile_y"], "inner").where(BOXES_MEET)
     overlaid = regions.split_area(F.expr("if(filled, NULL, outline)"), F.expr("if(filled, NULL, zone)"))
     return (
         met.select("*", regions.fields(overlaid))
@@ -130,6 +125,19 @@ def share_out(fragments: DataFrame, zones: DataFrame, shape: str) -> DataFrame:
     )
 
 
+def _against(subject: Layer, covers: DataFrame, measure: Measure) -> DataFrame:
+    """A fragment that no cover comes near is not sent to Python, and measures as an empty outline."""
+    rows, keys = subject.rows, covers.columns[:-1]
+    if subject.piles:
+        rows, covers = subject.piles.scatter(rows, subject.attributes), subject.piles.replicate(covers)
+        keys = [*keys, "salt"]
+    near = """filter(covers, c -> c.box.xmin < box.xmax AND box.xmin < c.box.xmax
+                              AND c.box.ymin < box.ymax AND box.ymin < c.box.ymax).outline AS near"""
+    rows = rows.join(covers, keys, "left").selectExpr(*subject.rows.columns, near)
+    measured = measure(F.expr("if(array_size(near) > 0, outline, NULL)"), "near")
+    return rows.select(*subject.rows.columns, regions.fields(measured))
+
+
 def _side(layer: Layer, name: str) -> DataFrame:
     return layer.rows.selectExpr(*CELL, *layer.attributes, *_geometry(layer, name))
 
@@ -146,7 +154,9 @@ def _blocks(layer: Layer, other: Layer, name: str, other_name: str) -> DataFrame
     blocks = rows.where("NOT is_hot").select(*place, F.expr(f"array({attributes}) AS copies_{name}"))
     if layer.piles:
         blocks = blocks.union(rows.where("is_hot").groupBy(*place).agg(F.expr(f"collect_set({attributes})")))
-    return other.piles.replicate(blocks, f"salt_{other_name}")
+    # Blocks are few bytes and much work, so Spark must not merge their partitions by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return other.piles.replicate(blocks, f"salt_{other_name}").repartition(tasks, *CELL, "salt_a", "salt_b")
 
 
 def _geometry(layer: Layer, name: str) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
-from landsieve.runtime import materialize
+from landsieve.runtime import materialize, stored_bytes
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,11 +73,18 @@ class HotKeys:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, in which any key may be frequent, to a table with few rows per key."""
-    hot = HotKeys.find(rows, keys, Setting.KEY_ROWS.of(rows.sparkSession))
+    """Join rows, in which any key may be frequent, to a table with few rows per key.
+
+    The table must be no larger than the files that it comes from, and is broadcast if these are
+    small. Otherwise the frequent keys of large inputs are counted first, and salted.
+    """
+    spark = rows.sparkSession
+    if stored_bytes(table) <= Setting.BROADCAST_BYTES.of(spark):
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = stored_bytes(rows) > Setting.TASK_BYTES.of(spark) and HotKeys.find(rows, keys, Setting.KEY_ROWS.of(spark))
     if not hot:
         return rows.join(table, list(keys), how)
     # The input partition tells apart rows that are equal in every column.
-    plain = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind]
+    plain = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind and kind != "double"]
     scattered = hot.scatter(rows.selectExpr("*", "spark_partition_id() AS _partition"), [*plain, "_partition"])
     return scattered.join(hot.replicate(table), [*keys, "salt"], how).drop("salt", "is_hot", "_partition")

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Rules
-from landsieve.functions.attributes import is_of_year, season
-from landsieve.operators import grid, joins
-from landsieve.operators.copies import copies, distinct_shapes
-from landsieve.operators.skew import lookup
+from landsieve.functions.attributes import alert_date, is_of_year, season
+from landsieve.operators import copies, grid, joins
 from landsieve.plans.alerts import fragments
-from landsieve.plans.mask import grounds, of_year
+from landsieve.plans.mask import Mask, grounds
 
 
 def against_own_season(
@@ -46,17 +44,14 @@ def confirmation(alerts: DataFrame, features: DataFrame, rules: Rules, seasons:
 
 def omission(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """Per feature of the year with ground: how much of it the season's alerts had found, and when first."""
-    features = of_year(features, rules)
-    reports = distinct_shapes(
-        alerts.where(season() == rules.year), "ogr_geometry",
-        "min(object_id) AS alert", "count(*) AS n", "min(date(data_img)) AS day",
+    alerts = copies.marked(alerts.where(season() == rules.year), "ogr_geometry")
+    mapped, reported = copies.align(
+        Mask.of_year(copies.marked(features, "geom"), rules, "gid", "digest").fragments,
+        fragments(alerts, "object_id", "digest", "n", alert_date().alias("day")),
     )
-    mapped, alerted = grid.align(
-        grounds(distinct_shapes(features, "geom"), rules, "digest"), fragments(reports, "alert", "n", "day")
-    )
-    found = joins.overlaps(mapped, alerted).groupBy("digest").agg(F.expr("sum(n) AS n"), F.expr("min(day) AS day"))
-    measured = joins.split_by_union(mapped, alerted).join(found, "digest", "left")
-    return lookup(copies(features, "geom", "gid"), measured, ["digest"], "inner").selectExpr(
+    layers = mapped.layer.select("gid"), reported.layer.select("object_id", "n", "day")
+    found = joins.overlaps(*layers).groupBy("gid").agg(F.expr("sum(n) AS n"), F.expr("min(day) AS day"))
+    return mapped.for_all_copies(joins.split_by_union(*layers).join(found, "gid", "left")).selectExpr(
         "gid", "own_m2 / 1e4 AS area_ha", "inside_m2 / 1e4 AS alerted_ha", "coalesce(n, 0) AS n_alerts",
         "day AS first_alert_date",
     )

@@ -13,7 +13,7 @@ from landsieve.functions.attributes import is_of_year
 from landsieve.functions.shapes import bounding_box
 from landsieve.operators import dissolve, grid, joins
 from landsieve.operators.grid import CELL, Layer
-from landsieve.runtime import materialize, materialize_all, spread
+from landsieve.runtime import materialize, materialize_all, spread, stored_bytes
 from landsieve.sources.archives import Unpacked
 from landsieve.sources.warehouse import Table, Warehouse
 
@@ -21,13 +21,15 @@ from landsieve.sources.warehouse import Table, Warehouse
 TILE_LEVEL = 4
 BLOCK_BITS = 8
 
+# A mask this many times larger than the alerts is first narrowed down to their cells.
+MUCH_LARGER = 8
+
 
 @dataclass(frozen=True)
 class Mask:
     """The ground of a mask as grid fragments, ready to be laid over alerts."""
 
     fragments: DataFrame
-    is_stored: bool = False
 
     @classmethod
     def of_year(cls, features: DataFrame, rules: Rules, *columns: Column | str) -> Mask:
@@ -41,14 +43,14 @@ class Mask:
 
     def stored(self) -> Mask:
         """Cut the mask once, for use against many small batches of alerts."""
-        return self if self.is_stored else Mask(materialize(self.fragments), is_stored=True)
+        return Mask(materialize(self.fragments))
 
     def align(self, subject: DataFrame) -> list[Layer]:
         """The layers of some other fragments and of the mask, on common cells."""
-        if not self.is_stored:
-            return grid.align(subject, self.fragments)
-        subject = materialize(subject)
-        return grid.align_stored(subject, grid.in_cells_of(self.fragments, subject))
+        subject, fragments = materialize_all(subject, self.fragments)
+        if stored_bytes(fragments) > MUCH_LARGER * stored_bytes(subject):
+            fragments = grid.in_cells_of(fragments, subject)
+        return grid.align(subject, fragments)
 
 
 def write_import(warehouse: Warehouse, unpacked: Unpacked, names: Tables) -> DataFrame:
@@ -119,23 +121,20 @@ def piece_totals(prepared: DataFrame) -> DataFrame:
     )
 
 
-def merge_into(table: Table, features: DataFrame, rules: Rules) -> DataFrame:
-    """Dissolve more features into a prepared mask table, and return the table afterwards.
+def merge_into(table: Table, addition: Mask) -> DataFrame:
+    """Dissolve more ground, which carries ``class_name``, into a prepared mask table; returns the table.
 
     Only the stored pieces that a new polygon of their class overlaps or abuts are replaced.
     """
     stored, key = table.read(), ["edition", "piece"]
-    new, old = materialize_all(
-        Mask.of_year(features, rules, "class_name").fragments,
-        grid.cut(stored.select(*key, "class_name", "geom"), "geom"),
-    )
+    new, old = materialize_all(addition.fragments, grid.cut(stored.select(*key, "class_name", "geom"), "geom"))
     old_layer, new_layer = joins.align_for_contact(old, new.withColumnRenamed("class_name", "new_class"))
     reached = materialize(
         joins.contacts(old_layer, new_layer)
         .where(f"class_name <=> new_class AND contact >= {regions.Contact.EDGE}")
         .select(*key)
     )
-    (affected,) = grid.align(old.join(reached, key, "left_semi").drop(*key).unionByName(new))
+    (affected,) = grid.align_stored(old.join(reached, key, "left_semi").drop(*key).unionByName(new))
     merged = as_prepared(dissolve.pieces(affected, ["class_name"]), edition=table.version() + 1)
     return table.update(reached, merged.to(stored.schema))
 

@@ -9,7 +9,6 @@ from landsieve.config import Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import mask_year
 from landsieve.operators import dissolve, grid, joins
-from landsieve.operators.copies import copies, distinct_shapes
 from landsieve.operators.graph import components
 from landsieve.operators.grid import CELL, Layer
 from landsieve.operators.skew import join_null_safe, lookup
@@ -47,7 +46,7 @@ def yearly_increment(features: DataFrame, rules: Rules) -> DataFrame:
         PARTITION BY {', '.join(CELL)} ORDER BY mask_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
     return (
         dissolve.union(layer, ["mask_year"]).rows.withColumn("earlier", earlier)
-        .select("mask_year", "area_m2", regions.fields(regions.split_area("outline", "earlier")))
+        .select("mask_year", "area_m2", regions.fields(regions.split_by_stack("outline", "earlier")))
         .groupBy("mask_year")
         .agg(F.expr("sum(area_m2) / 1e4 AS mapped_ha"), F.expr(f"sum({joins.OUTSIDE_M2}) / 1e4 AS new_ha"))
         .selectExpr("*", "sum(new_ha) OVER (ORDER BY mask_year) AS cumulative_ha")
@@ -86,20 +85,17 @@ def complexes(features: DataFrame, rules: Rules) -> DataFrame:
     """Each feature with ground, with the smallest id and the size of its complex.
 
     Features belong together if they overlap or share a stretch of boundary, through any number of
-    others.
+    others. That is so if they lie in connected patches of the dissolved mask, so no pairs of
+    features are ever formed.
     """
-    shapes = distinct_shapes(features, "geom", "min(gid) AS node", "count(*) AS n_copies")
-    fragments = materialize(grounds(shapes, rules, "digest", "node", "n_copies"))
-    (layer,) = joins.align_for_contact(fragments)
-    links = joins.contacts(layer.select("node AS a"), layer.select("node AS b"))
-    grouped = materialize(
-        fragments.where("is_first")
-        .join(components(links.where(f"a < b AND contact >= {regions.Contact.EDGE}")), "node", "left")
-        .selectExpr("digest", "n_copies", "coalesce(component, node) AS complex_id")
-    )
-    sizes = grouped.groupBy("complex_id").agg(F.expr("sum(n_copies) AS n_features"))
-    sized = lookup(grouped, sizes, ["complex_id"])
-    return lookup(copies(features, "geom", "gid"), sized, ["digest"], "inner").select("gid", "complex_id", "n_features")
+    (layer,) = grid.align(grounds(features, rules, "gid"))
+    patches, seam_links = dissolve.patches(layer)
+    lying_in = joins.pairs(layer, patches, regions.split_area).where("inside_m2 > 0")
+    members = materialize(lying_in.groupBy("gid").agg(F.expr("min(node) AS node"), F.expr("collect_set(node) AS nodes")))
+    links = seam_links.union(members.selectExpr("node", "explode(nodes)"))
+    grouped = members.join(components(links), "node", "left").selectExpr("gid", "coalesce(component, node) AS complex")
+    totals = grouped.groupBy("complex").agg(F.expr("min(gid) AS complex_id"), F.expr("count(*) AS n_features"))
+    return lookup(grouped, totals, ["complex"]).select("gid", "complex_id", "n_features")
 
 
 def _polygon_layer(features: DataFrame, rules: Rules) -> Layer:

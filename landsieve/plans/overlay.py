@@ -12,12 +12,9 @@ from landsieve.config import Rules
 from landsieve.functions import regions
 from landsieve.functions.regions import Contact
 from landsieve.functions.shapes import bounding_box
-from landsieve.operators import dissolve, grid, joins
-from landsieve.operators.copies import copies, distinct_shapes
-from landsieve.operators.grid import Layer
-from landsieve.operators.skew import lookup
+from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.plans.alerts import fragments
-from landsieve.plans.mask import Mask, grounds, of_year
+from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize, materialize_all, spread
 
 
@@ -44,7 +41,7 @@ def depths(alerts: DataFrame, mask: Mask, tolerances: Sequence[float]) -> DataFr
     inside = clipped.where("inside_m2 > 0").select("object_id", "clipped")
     return (
         spread(alerts.select("object_id", "ogr_geometry")).join(inside, "object_id")
-        .select("object_id", regions.depth_reached("clipped", "ogr_geometry", depths=list(tolerances)).alias("depth"))
+        .select("object_id", regions.depth_reached("clipped", "ogr_geometry", depths=tuple(tolerances)).alias("depth"))
         .groupBy("object_id")
         .agg(F.expr("max(depth) AS depth"))
     )
@@ -56,7 +53,7 @@ def box_pairs(alerts: DataFrame, features: DataFrame) -> DataFrame:
         alerts.select("object_id", bounding_box("ogr_geometry").alias("box")),
         features.select("gid", bounding_box("geom").alias("box")),
     )
-    return joins.pairs(*grid.align_boxes(*boxes)).select("object_id", "gid")
+    return joins.pairs(*grid.align_boxes(*boxes, level=grid.level_for_boxes(*boxes))).select("object_id", "gid")
 
 
 def overlap_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
@@ -77,15 +74,14 @@ def touching_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> Data
 
 def busiest_features(alerts: DataFrame, features: DataFrame, rules: Rules, places: int) -> DataFrame:
     """The features of the year that overlap the most alerts, ties going to the smaller id."""
-    features = of_year(features, rules)
-    layers = grid.align(
-        fragments(distinct_shapes(alerts, "ogr_geometry", "min(object_id) AS alert", "count(*) AS n"), "alert", "n"),
-        grounds(distinct_shapes(features, "geom"), rules, "digest"),
+    reported, mapped = copies.align(
+        fragments(copies.marked(alerts, "ogr_geometry"), "object_id", "digest", "n"),
+        Mask.of_year(copies.marked(features, "geom"), rules, "gid", "digest").fragments,
     )
-    totals = joins.overlaps(*layers).groupBy("digest").agg(
+    totals = joins.overlaps(reported.layer.select("object_id", "n"), mapped.layer.select("gid")).groupBy("gid").agg(
         F.expr("sum(n) AS n_alerts"), F.expr("sum(n * shared_m2) / 1e4 AS overlap_ha")
     )
-    ranked = lookup(copies(features, "geom", "gid"), totals, ["digest"], "inner").orderBy(F.desc("n_alerts"), "gid")
+    ranked = mapped.for_all_copies(totals).orderBy(F.desc("n_alerts"), "gid")
     return ranked.limit(places).selectExpr(
         "row_number() OVER (ORDER BY n_alerts DESC, gid) AS place", "gid", "n_alerts", "overlap_ha"
     )
@@ -110,8 +106,8 @@ def inside(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
 
 def outside(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The alerts that overlap the mask, each with what is left of it as its shape, which may be empty."""
-    parts = _outside_parts(*mask.align(fragments(alerts, "object_id")))
-    shapes = dissolve.assemble(parts.rows, ["object_id"], "sum(area_m2) AS own_m2", "bool_or(overlaps) AS overlaps")
+    parts = _outside_parts(alerts, mask)
+    shapes = dissolve.assemble(parts, ["object_id"], "sum(area_m2) AS own_m2", "bool_or(overlaps) AS overlaps")
     return _with_shapes(alerts, shapes.where("overlaps").selectExpr(
         "object_id", "shape", "own_m2 / 1e4 AS own_ha", "area_m2 / 1e4 AS outside_ha"
     ))
@@ -119,12 +115,12 @@ def outside(alerts: DataFrame, mask: Mask) -> DataFrame:
 
 def outside_fractions(alerts: DataFrame, mask: Mask) -> DataFrame:
     """Per alert that overlaps the mask: the connected parts of it that lie outside, if there are any."""
-    parts = _outside_parts(*mask.align(fragments(alerts, "object_id"))).rows
     return (
-        parts.groupBy("object_id")
+        _outside_parts(alerts, mask)
+        .groupBy("object_id")
         .agg(F.expr(dissolve.DISTINCT_OUTLINES), F.expr("bool_or(overlaps) AS overlaps"))
         .where("overlaps")
-        .select("object_id", F.explode(regions.piece_areas("outlines")).alias("area_m2"))
+        .select("object_id", F.explode(regions.patch_areas("outlines")).alias("area_m2"))
         .groupBy("object_id")
         .agg(
             F.expr("count(*) AS n_fractions"),
@@ -158,17 +154,16 @@ def covered(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
 
 def estimated_outside_share(alerts: DataFrame, mask: Mask) -> DataFrame:
     """A scan-line estimate of the share of each non-empty alert that lies outside the mask."""
-    estimates = joins.against_union(*mask.align(fragments(alerts, "object_id")), regions.estimate_inside)
+    estimates = joins.against_stack(*mask.align(fragments(alerts, "object_id")), regions.estimate_inside)
     share = "round(1 - coalesce(try_divide(sum(area_m2 * inside_share), sum(area_m2)), 0), 4)"
     return estimates.groupBy("object_id").agg(F.expr(f"greatest(0D, least(1D, {share})) AS outside_share"))
 
 
-def _outside_parts(subject: Layer, mask: Layer) -> Layer:
+def _outside_parts(alerts: DataFrame, mask: Mask) -> DataFrame:
     """Every fragment with its own area, whether it ``overlaps`` the mask, and the outline that is left."""
-    clipped = joins.against_union(subject, mask, partial(regions.clip, outside=True))
-    return Layer(
-        clipped.selectExpr("object_id", "area_m2", "inside_m2 > 0 AS overlaps", "if(inside_m2 > 0, clipped, outline) AS outline"),
-        subject.piles,
+    clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), partial(regions.clip, outside=True))
+    return clipped.selectExpr(
+        "object_id", "area_m2", "inside_m2 > 0 AS overlaps", "if(inside_m2 > 0, clipped, outline) AS outline"
     )
 
 

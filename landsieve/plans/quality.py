@@ -41,12 +41,11 @@ def invalid_shapes(rows: DataFrame, key: str, shape: str, by_polygon: bool = Fal
 
     ``by_polygon`` repairs each polygon alone and unites them, as the mask does.
     """
-    checked = spread(rows.select(key, shape)).select("*", F.explode(F.array(regions.fault(shape))).alias("reason"))
-    return checked.where("reason IS NOT NULL").select(
-        F.col(key).alias("feature_id"),
-        vertex_count(shape).alias("n_vertices"),
-        regions.area_ha(shape, sliver_m2=0.0 if by_polygon else None).alias("repaired_ha"),
-        "reason",
+    inspected = regions.fields(regions.inspect(shape, sliver_m2=0.0 if by_polygon else None))
+    return (
+        spread(rows.select(key, shape)).select(key, vertex_count(shape).alias("n_vertices"), inspected)
+        .where("fault IS NOT NULL")
+        .selectExpr(f"{key} AS feature_id", "n_vertices", "repaired_m2 / 1e4 AS repaired_ha", "fault AS reason")
     )
 
 

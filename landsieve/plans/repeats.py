@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import alert_date, is_clearing, season
-from landsieve.operators import dissolve, grid, joins
-from landsieve.operators.copies import copies, distinct_shapes
+from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.graph import components, shortest_chains
-from landsieve.operators.grid import Layer
-from landsieve.operators.skew import lookup
+from landsieve.operators.grid import CELL, Layer
 from landsieve.plans.alerts import fragments
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize, materialize_all
 
-SHAPE = "ogr_geometry"
-
 
 def self_overlaps(alerts: DataFrame) -> DataFrame:
     """Each pair of overlapping alerts, with the area they share and the days between them."""
@@ -53,71 +49,51 @@ def clusters(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns each alert's ``cluster_id``, which is the smallest id in its cluster, and one row per
     cluster with its size, its time span and the area of its union.
     """
-    shapes = distinct_shapes(
-        alerts, SHAPE, "min(object_id) AS node", "count(*) AS n",
-        "min(date(data_img)) AS first_date", "max(date(data_img)) AS last_date",
-    )
-    (layer,) = grid.align(grid.cut(shapes, SHAPE))
-    grouped = layer.rows.join(components(_links(layer)), "node", "left")
-    grouped = grouped.withColumn("cluster_id", F.expr("coalesce(component, node)"))
-    whole = grouped.where("is_first")
-    members = lookup(copies(alerts, SHAPE, "object_id"), whole.select("digest", "cluster_id"), ["digest"], "inner")
-    spans = whole.groupBy("cluster_id").agg(
-        F.expr("sum(n) AS n_alerts"), F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date")
+    (layer,) = grid.align(fragments(alerts, F.expr("object_id AS node"), alert_date().alias("day")))
+    grouped = layer.rows.join(components(dissolve.overlap_links(layer)), "node", "left")
+    grouped = grouped.withColumn("cluster_id", F.coalesce("component", "node"))
+    members = grouped.where("is_first")
+    spans = members.groupBy("cluster_id").agg(
+        F.expr("count(*) AS n_alerts"), F.expr("min(day) AS first_date"), F.expr("max(day) AS last_date")
     )
     areas = dissolve.union_area(Layer(grouped, layer.piles), ["cluster_id"])
     events = spans.join(areas.selectExpr("cluster_id", "union_m2 / 1e4 AS net_ha"), "cluster_id")
-    return members.select("object_id", "cluster_id"), events
+    return members.selectExpr("node AS object_id", "cluster_id"), events
 
 
 def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The alerts that a chain of overlaps ties to the mask: the chain's length and its first alert."""
-    layer, cover = mask.align(grid.cut(distinct_shapes(alerts, SHAPE, "min(object_id) AS node"), SHAPE))
-    on_mask = joins.split_by_union(layer.select("node"), cover).where("inside_m2 > 0")
-    chains = shortest_chains(_links(layer), on_mask, near=["cell_level", "cell_x", "cell_y"])
-    reached = layer.rows.where("is_first").select("digest", "node").join(chains, "node")
-    return lookup(copies(alerts, SHAPE, "object_id"), reached, ["digest"], "inner").selectExpr(
-        "object_id", "hops", "if(hops = 1, object_id, origin) AS origin_id"
+    marked = copies.marked(alerts, "ogr_geometry")
+    shapes, cover = copies.align(fragments(marked, F.expr("object_id AS node"), "digest"), mask.fragments)
+    nodes = shapes.layer.select("node")
+    met = joins.pairs(nodes.select("node AS a"), nodes.select("node AS b"), regions.split_area)
+    links, on_mask = materialize_all(
+        met.where("a < b AND inside_m2 > 0").select(*CELL, "a", "b"),
+        joins.split_by_union(nodes, cover.layer).where("inside_m2 > 0").select("node"),
     )
+    chains = shortest_chains(links, on_mask, near=["cell_level", "cell_x", "cell_y"])
+    return shapes.for_all_copies(chains).selectExpr("node AS object_id", "hops", "if(hops = 1, node, origin) AS origin_id")
 
 
 def degradation_then_clearing(alerts: DataFrame, rules: Rules) -> DataFrame:
-    """The degradation alerts whose ground a clearing alert of a later day reports again.
-
-    Each pair of distinct shapes is overlaid once. The days on which a shape was reported are kept
-    beside it, at most one entry per calendar day.
-    """
-    alerts = alerts.where("data_img IS NOT NULL").withColumn("day", alert_date())
-    degraded, cleared = alerts.where(~is_clearing(rules)), alerts.where(is_clearing(rules))
-    degradations, clearing_days = materialize_all(
-        copies(degraded, SHAPE, "object_id", "day"),
-        copies(cleared, SHAPE, "day").groupBy("digest", "day").count().groupBy(F.expr("digest AS clearing"))
-        .agg(F.expr("collect_list(struct(day, count)) AS reports")),
-    )
-    earlier, later = grid.align(
-        grid.cut(distinct_shapes(degraded, SHAPE, "collect_set(day) AS days"), SHAPE),
-        grid.cut(distinct_shapes(cleared, SHAPE, "max(day) AS last_day").withColumnRenamed("digest", "clearing"), SHAPE),
+    """The degradation alerts whose ground a clearing alert of a later day reports again."""
+    alerts = copies.marked(alerts.where("data_img IS NOT NULL").withColumn("day", alert_date()), "ogr_geometry", "day")
+    degraded, cleared = copies.align(*(
+        fragments(alerts.where(is_clearing(rules) == clearing), "object_id", "digest", "n", "day")
+        for clearing in (False, True)
+    ))
+    earlier = degraded.layer.select("object_id", "day", "outline AS own")
+    later = cleared.layer.select("object_id AS clearing", "day AS later_day", "n", "struct(box, outline) AS cover")
+    met = materialize(joins.pairs(earlier, later, regions.split_area).where("day < later_day AND inside_m2 > 0"))
+
+    counts = met.select("object_id", "day", "clearing", "later_day", "n").distinct().groupBy("object_id").agg(
+        F.expr("sum(n) AS n_clearings"), F.expr("min(datediff(later_day, day)) AS days_to_first")
     )
-    shared = materialize(
-        joins.pairs(earlier, later, regions.clip)
-        .where("array_min(days) < last_day AND inside_m2 > 0")
-        .selectExpr(*grid.CELL, "digest", "explode(filter(days, d -> d < last_day)) AS day", "clearing", "clipped AS outline")
+    covers = dissolve.stacks(Layer(met.select("*", "cover.*"), later.piles), ["object_id", "own"])
+    areas = (
+        covers.select("object_id", regions.fields(regions.split_by_stack("own", "outlines")))
+        .unionByName(earlier.rows.select("object_id", "area_m2"), allowMissingColumns=True)
+        .groupBy("object_id")
+        .agg(F.expr("sum(area_m2) / 1e4 AS own_ha"), F.expr("least(sum(inside_m2), sum(area_m2)) / 1e4 AS cleared_ha"))
     )
-    report = ["digest", "day"]
-    counted = (
-        lookup(shared.select(*report, "clearing").distinct(), clearing_days, ["clearing"])
-        .selectExpr(*report, "inline(filter(reports, r -> r.day > day)) AS (later_day, n)")
-        .groupBy(*report)
-        .agg(F.expr("sum(n) AS n_clearings"), F.expr("datediff(min(later_day), day) AS days_to_first"))
-        .join(dissolve.union_area(Layer(shared, later.piles), report), report)
-        .join(earlier.rows.groupBy("digest").agg(F.expr("sum(area_m2) AS own_m2")), "digest")
-    )
-    return lookup(degradations, counted, report, "inner").selectExpr(
-        "object_id", "n_clearings", "days_to_first", "own_m2 / 1e4 AS own_ha", "least(union_m2, own_m2) / 1e4 AS cleared_ha"
-    )
-
-
-def _links(layer: Layer) -> DataFrame:
-    """The pairs of nodes whose regions overlap, once for each cell in which they do."""
-    met = joins.pairs(layer.select("node AS a"), layer.select("node AS b"), regions.split_area)
-    return met.where("a < b AND inside_m2 > 0").select(*grid.CELL, "a", "b")
+    return degraded.for_all_copies(counts.join(areas, "object_id"))

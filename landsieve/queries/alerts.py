@@ -25,7 +25,7 @@ def alerts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         "repaired",
         shapes.polygon_count("ogr_geometry").alias("n_polygons"),
         F.when(F.expr("ogr_geometry IS NOT NULL"), regions.area_ha("ogr_geometry")).alias("area_ha"),
-        shapes.multipolygon_wkt("ogr_geometry").alias("geom_wkt"),
+        regions.wkt("ogr_geometry").alias("geom_wkt"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landsieve.functions import shapes
+from landsieve.functions import regions, shapes
 from landsieve.operators.skew import join_null_safe
 from landsieve.plans import mask, mask_analysis
 from landsieve.plans.mask import Mask
@@ -53,20 +53,22 @@ def mask_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Write the year's mask dissolved by class into valid polygons, and list them with their sources."""
     prepared = mask.prepare_with_sources(_features(spark, folder), RULES)
     return Warehouse.fresh(spark, "mask")[TABLES.prepared_mask].replace(prepared).select(
-        "class_name", "first_gid", "n_features", "area_ha", shapes.polygon_wkt("geom").alias("geom_wkt")
+        "class_name", "first_gid", "n_features", "area_ha", regions.wkt("geom", single_as_polygon=True).alias("geom_wkt")
     )
 
 
 def mask_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all readable deliveries into the prepared mask, and total its classes before and after."""
     table = Warehouse.fresh(spark, "mask")[TABLES.prepared_mask]
+
+    def delivered_ground() -> Mask:
+        return Mask.of_year(archives.unpack(read(spark, folder, "mask_archives")).features, RULES, "class_name").stored()
+
     prepared, delivered = together(
-        spark,
-        lambda: table.replace(mask.prepare(_features(spark, folder), RULES)),
-        lambda: archives.unpack(read(spark, folder, "mask_archives")).features,
+        spark, lambda: table.replace(mask.prepare(_features(spark, folder), RULES)), delivered_ground
     )
     before = mask.piece_totals(prepared).toDF("class_name", "n_before", "before_ha")
-    after = mask.piece_totals(mask.merge_into(table, delivered, RULES)).toDF("class_name", "n_after", "after_ha")
+    after = mask.piece_totals(mask.merge_into(table, delivered)).toDF("class_name", "n_after", "after_ha")
     both = join_null_safe(after, before, ["class_name"], "left").fillna(0, ["n_before", "before_ha"])
     return both.select("class_name", "n_before", "before_ha", "n_after", "after_ha")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landsieve.functions.shapes import multipolygon_wkt
+from landsieve.functions import regions
 from landsieve.plans import accuracy, overlay
 from landsieve.plans.alerts import later
 from landsieve.plans.mask import Mask, of_year
@@ -48,7 +48,7 @@ def overlay_inside(spark: SparkSession, folder: str) -> DataFrame:
     """Write each candidate clipped to the mask, and list the clipped shapes with their areas."""
     clipped = overlay.inside(*_later_and_features(spark, folder), RULES)
     return Warehouse.fresh(spark, "overlay")["inside_mask"].replace(clipped).select(
-        "object_id", "n_mask_polygons", "collected_ha", "inside_ha", multipolygon_wkt("ogr_geometry").alias("geom_wkt")
+        "object_id", "n_mask_polygons", "collected_ha", "inside_ha", regions.wkt("ogr_geometry").alias("geom_wkt")
     )
 
 
@@ -56,7 +56,7 @@ def overlay_outside(spark: SparkSession, folder: str) -> DataFrame:
     """Write each candidate with the mask taken out of it, and list what is left with its area."""
     left = overlay.outside(*_later_and_mask(spark, folder))
     return Warehouse.fresh(spark, "overlay")["outside_mask"].replace(left).select(
-        "object_id", "own_ha", "outside_ha", multipolygon_wkt("ogr_geometry").alias("geom_wkt")
+        "object_id", "own_ha", "outside_ha", regions.wkt("ogr_geometry").alias("geom_wkt")
     )
 
 

@@ -7,7 +7,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.functions import regions
-from landsieve.functions.shapes import polygon_wkt
 from landsieve.operators.reconcile import KeepList
 from landsieve.plans import publishing, reports, routing
 from landsieve.plans.alerts import alphabetical, stacked, with_valid_shapes
@@ -105,7 +104,7 @@ def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
     added = routing.sent_to(routing.route(read(spark, folder, "alerts"), mask, RULES), RESULT_MASK)
     table = Warehouse.fresh(spark, "next-season")[f"season_mask_{RULES.year + 1}"]
     return table.replace(publishing.combined_mask(mask, added)).select(
-        "first_gid", "first_object_id", "n_alerts", "area_ha", polygon_wkt("geom").alias("geom_wkt")
+        "first_gid", "first_object_id", "n_alerts", "area_ha", regions.wkt("geom", single_as_polygon=True).alias("geom_wkt")
     )
 
 

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import atexit
 import contextvars
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
-from itertools import accumulate
 from typing import Any
-from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.files import Location, TemporaryFolder
 
 ROW_GROUP_BYTES = 128 * 2**20
+# Less input than this is not worth a task of its own.
+BYTES_PER_TASK = 2**19
 
-_intermediates: contextvars.ContextVar[list[TemporaryFolder]] = contextvars.ContextVar("intermediates")
+# Outlines hardly repeat, and small row groups let any number of tasks share a file.
+INTERMEDIATE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
+
+_until_exit: list[TemporaryFolder] = []
+_intermediates = contextvars.ContextVar("intermediates", default=_until_exit)
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -57,13 +65,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute rows once into the shared folder, and read them from there.
 
     The result outlives any executor, has no lineage, tells the planner its true size, and lets a
-    later pass read just the columns that it needs.
+    later pass read just the columns that it needs. It is removed when the program ends, or earlier
+    by ``discarding_intermediates``.
     """
+    if rows in _materialized:
+        return rows
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark))
-    _intermediates.get([]).append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    _intermediates.get().append(folder)
+    rows.write.options(**INTERMEDIATE_OPTIONS).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized.add(stored)
+    return stored
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -71,15 +84,9 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize rows and count them."""
-    rows = materialize(rows)
-    return rows, rows.count()
-
-
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
-    """Remove what the block materialized when it ends. Its results must be written by then."""
+    """Remove what a block or function materialized when it ends. Its results must be written by then."""
     folders: list[TemporaryFolder] = []
     token = _intermediates.set(folders)
     try:
@@ -102,12 +109,23 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are computed from, without a job. Other sources count as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(k).stats().sizeInBytes()) for k in range(sources.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too few and too small to occupy them."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    sizes = accumulate(Location(spark, unquote(file)).size() for file in files)
-    if len(files) >= cores or any(size >= cores * ROW_GROUP_BYTES for size in sizes):
+    """Deal rows out to more cores if their files are too few and too small to occupy them."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
+    tasks = min(cores, size // BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES or len(rows._jdf.inputFiles()) >= tasks:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(tasks)
+
+
+@atexit.register
+def _discard_remaining() -> None:
+    with suppress(Py4JError, OSError):
+        for folder in _until_exit:
+            folder.discard()

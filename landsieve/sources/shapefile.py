@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 from landsieve.kernels import arrow
-from landsieve.kernels.edges import NOISE, area_deg2, changes, expand
+from landsieve.kernels.areas import area_deg2
+from landsieve.kernels.edges import NOISE, changes, expand
 from landsieve.kernels.rings import enclosing
 
 # Fixed values of the .shp and .dbf formats.
