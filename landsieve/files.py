@@ -7,8 +7,9 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
-
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self.exists():
@@ -64,8 +62,12 @@ class Location:
             stream.write(json.dumps(content, indent=2).encode())
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. Never overwrites."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
 
 
 class TemporaryFolder(Location):
@@ -76,3 +78,9 @@ class TemporaryFolder(Location):
 
     def discard(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
+
+
+def file_names(rows: DataFrame) -> list[str]:
+    """The names of ``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
+    joined = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\r\n", rows._jdf.inputFiles())
+    return [unquote(uri.rpartition("/")[2]) for uri in joined.split("\r\n") if uri]

@@ -25,7 +25,7 @@ from landsieve.kernels.areas import area_deg2, area_m2, scan_lines, scanned_area
 from landsieve.kernels.arrow import (
     in_slices, nest, read_outlines, struct, unnest, write_outlines, write_shapes, write_text,
 )
-from landsieve.kernels.edges import NOISE, Edges, bounds, changes, merge, total
+from landsieve.kernels.edges import NOISE, Edges, bounds, changes, merge, present, total
 from landsieve.kernels.overlay import both, cut_to_cells, either, first_only, overlay, touches
 from landsieve.kernels.regions import faults, of_shapes, of_stacks, overlap_leaders
 
@@ -114,12 +114,19 @@ def made_valid(shape: Column | str) -> Column:
     return F.coalesce(repair(shape), shape)
 
 
-@_column_function(f"struct<signature:struct<high:bigint,low:bigint>,{FRAGMENT}>")
+@_column_function(f"struct<signature:struct<high:bigint,low:bigint>,box:{BOX}>")
 def describe(shapes):
-    """A shape's whole region, with a signature that ignores how the shape is written."""
+    """The box of a shape's region, all 0 if it is empty, and a signature that ignores how it is written."""
     region = of_shapes(shapes)
     high, low = probes.signature(region, len(shapes)).view(np.int64).T
-    return struct(signature=struct(high=high, low=low), **_fragment_fields(region, len(shapes)))
+    return struct(signature=struct(high=high, low=low), box=_box(region, len(shapes)))
+
+
+@_column_function("boolean")
+def same_region(shapes, others):
+    """Whether two shapes' regions differ by nothing thicker than the noise."""
+    differences = overlay(of_shapes(shapes), of_shapes(others)).boundary(np.not_equal)
+    return pa.array(~present(differences.owner, len(shapes)))
 
 
 @_column_function(f"array<struct<is_first:boolean,{FRAGMENT}>>")

@@ -53,9 +53,7 @@ class Edges(NamedTuple):
 def merge(*parts: Edges) -> Edges:
     """Put several sets of edges together, sorted by owner and otherwise in their given order."""
     parts = [part for part in parts if part.size] or parts[:1]
-    if len(parts) == 1:
-        return parts[0]
-    edges = Edges(*(
+    edges = parts[0] if len(parts) == 1 else Edges(*(
         None if any(column is None for column in columns) else np.concatenate(columns)
         for columns in zip(*parts)
     ))

@@ -299,14 +299,14 @@ def _node(*operands: Edges) -> Edges:
     finished, nodes = [], 0
     for passes in itertools.count():
         tolerance = NOISE * 2 ** (passes // PASSES_PER_TOLERANCE)
-        edges = snap(edges, tolerance)
+        count, edges = edges.size, snap(edges, tolerance)
         index, point, _ = meetings(edges, tolerance)
         busy = np.isin(edges.owner, edges.owner[index])
         done = edges.take(~busy)
         finished.append(done._replace(tail=done.tail + nodes, head=done.head + nodes))
         if not len(index):
             return merge(*finished)
-        nodes += edges.tail.max() + 1
+        nodes += 2 * count
         edges = split(edges.take(busy), (np.cumsum(busy) - 1)[index], point)
 
 

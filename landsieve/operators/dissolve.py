@@ -15,12 +15,12 @@ from landsieve.kernels.edges import NOISE
 from landsieve.operators.graph import components
 from landsieve.operators.grid import CELL, Layer
 from landsieve.operators.skew import HotKeys, join_null_safe
-from landsieve.runtime import materialize, stored_bytes
+from landsieve.runtime import grouped, materialize, stored_bytes
 
 # Partial unions of a pile are merged this many at a time.
 UNIONS_PER_MERGE = 16
 
-# Copies drop out before the shuffle, and the order makes results repeat to the last bit.
+# Copies drop out, and the order makes results repeat to the last bit.
 DISTINCT_OUTLINES = "sort_array(collect_set(outline)) AS outlines"
 
 
@@ -44,7 +44,7 @@ def without_piles(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
 
 def stacks(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and cell, with a bounded list of ``outlines`` that cover its ground."""
-    return without_piles(layer, by).groupBy(*CELL, *by).agg(F.expr(DISTINCT_OUTLINES))
+    return grouped(without_piles(layer, by), *CELL, *by).agg(F.expr(DISTINCT_OUTLINES))
 
 
 def union(layer: Layer, by: Sequence[str] = ()) -> Layer:
@@ -92,8 +92,8 @@ def piece_polygons(parts: Layer) -> DataFrame:
 
 def assemble(fragments: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     """Join each group's disjoint fragments into one valid ``shape`` with its ``area_m2``."""
-    grouped = fragments.groupBy(*by).agg(*map(F.expr, [DISTINCT_OUTLINES, *aggregates]))
-    return grouped.select("*", regions.fields(regions.to_shape("outlines"))).drop("outlines")
+    stacked = grouped(fragments, *by).agg(*map(F.expr, [DISTINCT_OUTLINES, *aggregates]))
+    return stacked.select("*", regions.fields(regions.to_shape("outlines"))).drop("outlines")
 
 
 def overlap_links(layer: Layer) -> DataFrame:
@@ -105,7 +105,7 @@ def overlap_links(layer: Layer) -> DataFrame:
     rows, salts = layer.piles.scatter(layer.rows, ["node"]), layer.piles.most
     place, levels = [*CELL, "is_hot"], []
     while True:
-        stacked = rows.groupBy(*place, "salt").agg(F.expr("sort_array(collect_list(struct(node, outline))) AS member"))
+        stacked = grouped(rows, *place, "salt").agg(F.expr("sort_array(collect_list(struct(node, outline))) AS member"))
         led = (
             stacked.withColumn("leader", regions.leaders("member.node", "member.outline"))
             .selectExpr(*place, "salt", "inline(arrays_zip(member, leader))")
@@ -120,8 +120,9 @@ def overlap_links(layer: Layer) -> DataFrame:
 
 
 def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    grouped = rows.groupBy(*keys, "salt").agg(F.expr(DISTINCT_OUTLINES))
-    return grouped.select(*keys, "salt", regions.fields(regions.union("outlines"))).drop("area_m2", "vertices")
+    """Copies of an outline may fill a salt, so they are dropped before the shuffle."""
+    stacked = rows.groupBy(*keys, "salt").agg(F.expr(DISTINCT_OUTLINES))
+    return stacked.select(*keys, "salt", regions.fields(regions.union("outlines"))).drop("area_m2", "vertices")
 
 
 def _seam_links(numbered: DataFrame, by: Sequence[str]) -> DataFrame:

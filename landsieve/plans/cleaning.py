@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property, partial
@@ -20,7 +20,7 @@ from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
 from landsieve.plans.screening import ANY_TYPE, Profile, mask_features, require_columns
 from landsieve.plans.stages import Journal, Stage
-from landsieve.runtime import discarding_intermediates, materialize
+from landsieve.runtime import discarding_intermediates, materialize, together
 from landsieve.sources import archives
 from landsieve.sources.warehouse import Table, Warehouse
 
@@ -82,28 +82,33 @@ def clean_year(spark: SparkSession, job: Job, dry_run: bool = False, stop_after:
     review the removables before production is touched. A dry run changes no table.
     """
     cleaning = _Cleaning(spark, job)
-    stages, journal = cleaning.stages(), cleaning.journal
-    names = [stage.name for stage in stages]
+    phases, journal = cleaning.phases(), cleaning.journal
+    names = [stage.name for phase in phases for stage in phase]
     if stop_after not in (None, *names):
         raise ValueError(f"stop_after must be one of {', '.join(names)}")
-    settings = _settings(job)
-    journal.check_settings(settings)
     finished = journal.finished()
-    due = [stage for stage in stages[: names.index(stop_after or names[-1]) + 1] if stage.name not in finished]
+    pending = [name for name in names if name not in finished]
+    due = [name for name in pending if stop_after is None or names.index(name) <= names.index(stop_after)]
+    phases = [[stage for stage in phase if stage.name in due] for phase in phases]
 
     if dry_run:
         cleaning.check_inputs()
-        plan_file, preview = journal.write_plan(due), cleaning.preview()
-        return Outcome([], [name for name in names if name not in finished], cleaning.elapsed(), plan_file, preview)
+        plan_file, preview = journal.write_plan([stage for phase in phases for stage in phase]), cleaning.preview()
+        return Outcome([], pending, cleaning.elapsed(), plan_file, preview)
 
     with discarding_intermediates():
         if due and finished:
             cleaning.check_resumable(finished)
-        for stage in due:
-            journal.run(stage, settings)
-    ran = [stage.name for stage in due]
-    log.info("ran %d of %d stages in %s", len(ran), len(stages), cleaning.elapsed())
-    return Outcome(ran, [name for name in names if name not in finished and name not in ran], cleaning.elapsed())
+        for phase in phases:
+            together(spark, *(partial(journal.run, stage) for stage in phase))
+    log.info("ran %d of %d stages in %s", len(due), len(names), cleaning.elapsed())
+    return Outcome(due, pending[len(due) :], cleaning.elapsed())
+
+
+def journal_of(spark: SparkSession, job: Job) -> Journal:
+    """The record of a job's run, which lies in its warehouse."""
+    folder = Warehouse(spark, job.warehouse).root / "_runs" / job.run_name.format(year=job.rules.year)
+    return Journal(folder, _settings(job))
 
 
 class _Cleaning:
@@ -114,30 +119,32 @@ class _Cleaning:
         self.spark, self.job, self.rules = spark, job, job.rules
         self.warehouse = Warehouse(spark, job.warehouse)
         self.names = job.tables.of(job.rules.year)
-        self.journal = Journal(self.warehouse.root / "_runs" / job.run_name.format(year=job.rules.year))
+        self.shrinking = [*job.production, *([job.alerts] if job.in_place else [])]
+        self.journal = journal_of(spark, job)
         # Each alert's rule stays with the run's record, to explain it later and to resume from.
         self.decisions = Table(self.journal.folder / "decisions")
 
-    def stages(self) -> list[Stage]:
+    def phases(self) -> list[list[Stage]]:
+        """The stages in order. Those of one phase run side by side; each that deletes rows runs alone."""
         job, names = self.job, self.names
-        destroyed = [*job.production, *([job.alerts] if job.in_place else [])]
-        stages = [Stage("check_inputs", self.check_inputs)]
-        if job.production:
-            stages.append(Stage("copy_production", self.copy_production, list(job.production)))
-        if job.backup and destroyed:
-            stages.append(Stage("backup", partial(backup.create, self.warehouse, destroyed)))
-        if job.archives:
-            stages.append(Stage("import_mask", self.import_mask, [names.imported_mask, names.rejected_archives]))
-        stages.append(Stage("prepare_mask", self.prepare_mask, [names.prepared_mask]))
-        stages.append(Stage("route_alerts", self.route_alerts, [names.audit]))
-        if job.quarantine:
-            stages.append(Stage("write_quarantine", self.write_quarantine, [names.quarantine]))
-        stages.append(Stage("write_removables", self.write_removables, [names.removables]))
-        stages.append(Stage("write_result_mask", self.write_result_mask, [names.result_mask]))
-        stages += [Stage(f"delete_from_{name}", partial(self.delete_from, name), [name]) for name in job.production]
-        if job.in_place:
-            stages.append(Stage("leave_kept_alerts", self.leave_kept_alerts, [job.alerts]))
-        return stages
+
+        def stage(action: Callable[[], None], *targets: str, when: object = True) -> list[Stage]:
+            return [Stage(action.__name__, action, targets)] if when else []
+
+        return [
+            stage(self.check_inputs),
+            stage(self.import_mask, names.imported_mask, names.rejected_archives, when=job.archives),
+            stage(self.copy_production, *job.production, when=job.production)
+            + stage(self.prepare_mask, names.prepared_mask)
+            + stage(self.route_alerts),
+            stage(self.audit, names.audit)
+            + stage(self.write_quarantine, names.quarantine, when=job.quarantine)
+            + stage(self.write_removables, names.removables)
+            + stage(self.write_result_mask, names.result_mask)
+            + stage(self.back_up, when=job.backup and self.shrinking),
+            *([Stage(f"delete_from_{name}", partial(self.delete_from, name), [name])] for name in job.production),
+            stage(self.leave_kept_alerts, job.alerts, when=job.in_place),
+        ]
 
     def check_inputs(self) -> None:
         for name in self.job.production:
@@ -165,16 +172,18 @@ class _Cleaning:
         mask.write_import(self.warehouse, self.unpacked, self.names)
 
     def prepare_mask(self) -> None:
-        features = self.warehouse[self.names.imported_mask].read() if self.job.archives else self.features()
-        self.warehouse[self.names.prepared_mask].replace(mask.prepare(features, self.rules))
+        self.warehouse[self.names.prepared_mask].replace(mask.prepare(self.features(), self.rules))
 
     def route_alerts(self) -> None:
-        alerts = self.profile.accepted()
-        routed = routing.route(alerts, Mask.prepared(self.warehouse[self.names.prepared_mask].read()), self.rules)
-        decisions = self.decisions.replace(routed.select("object_id", "uuid", "rule", "destination"))
-        counts = {"alerts_read": alerts.count(), **reports.routing_counts(decisions)}
+        self.decisions.replace(self.routed(self.features()).select("object_id", "uuid", "rule", "destination"))
+
+    def audit(self) -> None:
+        counts = {"alerts_read": self.profile.accepted().count(), **reports.routing_counts(self.decisions.read())}
         reports.audit(self.warehouse[self.names.audit], counts, self.elapsed().total_seconds())
 
+    def back_up(self) -> None:
+        backup.create(self.warehouse, self.shrinking)
+
     def write_quarantine(self) -> None:
         self.warehouse[self.names.quarantine].replace(self.profile.quarantined())
 
@@ -183,7 +192,8 @@ class _Cleaning:
         self.warehouse[self.names.removables].replace(self.profile.repaired(removed))
 
     def write_result_mask(self) -> None:
-        self.warehouse[self.names.result_mask].replace(alphabetical(self.profile.repaired(self.later_sent_to(RESULT_MASK))))
+        repaired = self.profile.repaired(self.later_sent_to(RESULT_MASK))
+        self.warehouse[self.names.result_mask].replace(alphabetical(repaired))
 
     def delete_from(self, name: str) -> None:
         table = self.warehouse[name]
@@ -193,8 +203,8 @@ class _Cleaning:
         self.warehouse[self.job.alerts].replace(self.later_sent_to(KEPT).select("_row.*"))
 
     def preview(self) -> DataFrame:
-        routed = routing.route(self.profile.accepted(), Mask.of_year(self.features(), self.rules), self.rules)
-        routed = materialize(routed.select("uuid", "class_name", "destination"))
+        features = self.unpacked.current_features() if self.job.archives else self.features()
+        routed = materialize(self.routed(features).select("uuid", "class_name", "destination"))
         moved = {"removables": routing.sent_to(routed, REMOVED), "result_mask": routing.sent_to(routed, RESULT_MASK)}
         keep_list = self.keep_list_of(routed)
         affected = {name: keep_list.split(self.production(name)).deleted for name in self.job.production}
@@ -210,9 +220,12 @@ class _Cleaning:
         decided = self.decisions.read().where(f"destination = '{target}' AND rule != 'by_date'")
         return later(self.profile.accepted(), self.rules).join(decided, "object_id", "left_semi")
 
+    def routed(self, features: DataFrame) -> DataFrame:
+        return routing.route(self.profile.accepted(), Mask.of_year(features, self.rules), self.rules)
+
     def features(self) -> DataFrame:
         if self.job.archives:
-            return self.unpacked.current_features()
+            return self.warehouse[self.names.imported_mask].read()
         return mask_features(self.source(self.job.mask), self.job.columns)
 
     def production(self, name: str) -> DataFrame:

@@ -83,15 +83,15 @@ def clean_polygons(features: DataFrame, rules: Rules) -> DataFrame:
     return measured.where(F.col("area_m2") > rules.sliver_m2)
 
 
-def class_pieces(features: DataFrame, rules: Rules) -> Layer:
-    """The year's ground, dissolved by exact class and numbered by connected piece."""
-    (layer,) = grid.align(Mask.of_year(features, rules, "class_name").fragments)
+def class_pieces(mask: Mask) -> Layer:
+    """Ground that carries ``class_name``, dissolved by exact class and numbered by connected piece."""
+    (layer,) = grid.align(mask.fragments)
     return dissolve.pieces(layer, ["class_name"])
 
 
 def prepare(features: DataFrame, rules: Rules) -> DataFrame:
     """The prepared mask: one valid polygon for each connected piece of each class's union."""
-    return as_prepared(class_pieces(features, rules))
+    return as_prepared(class_pieces(Mask.of_year(features, rules, "class_name")))
 
 
 def prepare_with_sources(features: DataFrame, rules: Rules) -> DataFrame:
@@ -142,7 +142,7 @@ def merge_into(table: Table, addition: Mask) -> DataFrame:
 def write_tiles(table: Table, mask: Mask) -> DataFrame:
     """Store the dissolved mask as shapes that each lie within one tile, clustered by tile."""
     (layer,) = grid.align(mask.fragments)
-    cells = dissolve.union(layer).rows.select(*CELL, regions.fields(regions.to_shape(F.array("outline"))))
+    cells = dissolve.stacks(layer).select(*CELL, regions.fields(regions.to_shape("outlines")))
     tiles = cells.selectExpr(*grid.enclosing_tile(TILE_LEVEL), "area_m2 / 1e4 AS area_ha", "shape AS geom")
     blocks = [f"shiftright(tile_{axis}, {BLOCK_BITS}) AS block_{axis}" for axis in "xy"]
     order = ["block_x", "block_y", "tile_x", "tile_y"]

@@ -1,27 +1,27 @@
-"""Logistic models that score alerts from their shape, their image and their place."""
+"""Logistic models that score alerts from their shape, their image and the time of year."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Rules
 from landsieve.functions import regions, shapes
-from landsieve.functions.attributes import is_clearing
+from landsieve.functions.attributes import alert_date, is_clearing, season
 from landsieve.plans.accuracy import against_own_season
-from landsieve.runtime import materialize, spread
+from landsieve.runtime import materialize, spread, together
 
-# Each is of a size near 1, and is taken as 0 where it is undefined.
+# Each is taken as 0 where it is undefined.
 NUMBERS = {
     "log_area": "ln(area_m2 / 4e4)",
-    "log_area_squared": "pow(ln(area_m2 / 4e4), 2) / 4",
+    "log_area_squared": "pow(ln(area_m2 / 4e4), 2)",
     "log_vertices": "ln(least(n_vertices, 64) / 12)",
-    "raggedness": "ln(try_divide(pow(perimeter, 2), 16 * planar_deg2))",
+    "box_filling": "try_divide(planar_deg2, (box.xmax - box.xmin) * (box.ymax - box.ymin))",
     "has_several_polygons": "n_polygons > 1",
     "has_holes": "n_rings > n_polygons",
     "is_empty": "area_m2 = 0",
@@ -29,52 +29,62 @@ NUMBERS = {
     "year_sine": "sin(2 * pi() * dayofyear(date(data_img)) / 365.25)",
     "year_cosine": "cos(2 * pi() * dayofyear(date(data_img)) / 365.25)",
 }
-CATEGORIES = ("satellite", "sensor", "county_id")
-# Categories are hashed, so unseen values need no special case and the model's size is fixed.
-HASH_BUCKETS = 1024
+CATEGORIES = ("satellite", "sensor")
+# Only the most frequent category values get a weight. Rare and unseen ones share the baseline.
+WEIGHTED_VALUES = 64
 REGULARIZATION = 0.01
-# The optimizer adds up floats in the order in which tasks finish; rounding hides that from the scores.
-SCORE_DIGITS = 5
+# The optimizer adds up floats in the order in which tasks finish; rounding keeps that from the scores.
+WEIGHT_DIGITS = 5
 
 
-def impute_class(alerts: DataFrame, rules: Rules, train_before: str) -> DataFrame:
+def impute_class(alerts: DataFrame, rules: Rules, train_before: date) -> DataFrame:
     """Learn clearing from the labelled alerts before a date, and score all other alerts."""
-    examples = materialize(_describe(alerts).select(
-        "object_id", *NUMBERS, *CATEGORIES, is_clearing(rules).alias("label"),
-        F.expr(f"(class_name IS NOT NULL AND date(data_img) < DATE '{train_before}') IS TRUE AS is_training"),
-    ))
-    return _fit_and_score(examples, CATEGORIES).toDF("object_id", "is_clearing", "p_clearing")
+    is_training = F.isnotnull("class_name") & (alert_date() < train_before).eqNullSafe(True)
+    examples = _describe(alerts, CATEGORIES, is_clearing(rules).alias("label"), is_training.alias("is_training"))
+    return _fit_and_score(examples).toDF("object_id", "is_clearing", "p_clearing")
 
 
 def forecast_confirmation(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """Learn which alerts the year's mask confirmed, and score the alerts of the following season."""
-    outcomes = against_own_season(alerts, features, rules, [rules.year, rules.year + 1])
+    seasons = [rules.year, rules.year + 1]
+    outcomes, described = together(
+        alerts.sparkSession,
+        lambda: against_own_season(alerts, features, rules, seasons),
+        lambda: _describe(alerts.where(season().isin(seasons)), [*CATEGORIES, "class_name"]),
+    )
     labels = outcomes.selectExpr("object_id", "confirmed AS label", f"season = {rules.year} AS is_training")
-    categories = [*CATEGORIES, "class_name"]
-    examples = _describe(alerts.join(labels, "object_id")).select(*labels.columns, *NUMBERS, *categories)
-    return _fit_and_score(materialize(examples), categories).toDF("object_id", "confirmed", "p_confirmed")
+    return _fit_and_score(materialize(described.join(labels, "object_id"))).toDF("object_id", "confirmed", "p_confirmed")
 
 
-def _describe(alerts: DataFrame) -> DataFrame:
+def _describe(alerts: DataFrame, categories: Sequence[str], *columns: Column) -> DataFrame:
+    """Each alert's id, its ``numbers``, its category values as ``tags``, and some more columns."""
     shape = "ogr_geometry"
     measured = spread(alerts).select(
         "*",
         regions.fields(regions.measure(shape)),
-        shapes.perimeter_deg(shape).alias("perimeter"),
+        shapes.bounding_box(shape).alias("box"),
         shapes.polygon_count(shape).alias("n_polygons"),
         shapes.ring_count(shape).alias("n_rings"),
         shapes.vertex_count(shape).alias("n_vertices"),
     )
-    return measured.selectExpr("*", *(f"coalesce(double({value}), 0) AS {name}" for name, value in NUMBERS.items()))
+    numbers = ", ".join(f"coalesce(double({value}), 0)" for value in NUMBERS.values())
+    tags = ", ".join(f"concat_ws('=', '{name}', {name})" for name in categories)
+    return materialize(
+        measured.select("object_id", F.expr(f"array({numbers}) AS numbers"), F.expr(f"array({tags}) AS tags"), *columns)
+    )
 
 
-def _fit_and_score(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
+def _fit_and_score(examples: DataFrame) -> DataFrame:
     """Fit on the rows marked ``is_training``; give the id, label and probability of all others."""
-    if examples.where("is_training").isEmpty():
-        return examples.selectExpr("object_id", "label", "0.5D")
-    hasher = FeatureHasher(numFeatures=HASH_BUCKETS, inputCols=categories, categoricalCols=categories, outputCol="hashed")
-    vectors = VectorAssembler(inputCols=[*NUMBERS, "hashed"], outputCol="features").transform(hasher.transform(examples))
-    learner = LogisticRegression(regParam=REGULARIZATION, standardization=False, maxIter=20, tol=1e-4)
-    model = learner.fit(vectors.where("is_training").selectExpr("features", "double(label) AS label"))
-    probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
-    return model.transform(vectors.where("NOT is_training")).select("object_id", "label", probability)
+    training, others = examples.where("is_training"), examples.where("NOT is_training")
+    counted = training.selectExpr("explode(tags) AS tag").groupBy("tag").count()
+    frequent = [row.tag for row in counted.orderBy(F.desc("count"), "tag").take(WEIGHTED_VALUES)]
+    if not frequent:
+        return others.selectExpr("object_id", "label", "0.5D")
+
+    inputs = F.concat("numbers", F.transform(F.lit(frequent), lambda tag: F.array_contains("tags", tag).cast("double")))
+    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=20, tol=1e-4)
+    model = learner.fit(training.select(array_to_vector(inputs).alias("features"), F.expr("double(label) AS label")))
+    intercept, *weights = (round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    margin = F.aggregate(F.zip_with(inputs, F.lit(weights), lambda x, w: x * w), F.lit(intercept), lambda a, b: a + b)
+    return others.select("object_id", "label", 1 / (1 + F.exp(-margin)))

@@ -15,7 +15,7 @@ from landsieve.functions.shapes import bounding_box
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.plans.alerts import fragments
 from landsieve.plans.mask import Mask
-from landsieve.runtime import materialize, materialize_all, spread
+from landsieve.runtime import grouped, materialize_all, spread
 
 
 def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
@@ -26,12 +26,6 @@ def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
     return joins.split_by_union(*mask.align(fragments(alerts, *columns)))
 
 
-def split_candidates(alerts: DataFrame, mask: Mask) -> tuple[DataFrame, DataFrame]:
-    """The alerts that overlap the mask and those that do not, both with all their columns."""
-    overlapping = materialize(exposure(alerts, mask, "object_id").where("inside_m2 > 0").select("object_id"))
-    return tuple(alerts.join(overlapping, "object_id", how) for how in ("left_semi", "left_anti"))
-
-
 def depths(alerts: DataFrame, mask: Mask, tolerances: Sequence[float]) -> DataFrame:
     """For each alert that overlaps the mask, the largest tolerance at which it still does, or 0.
 
@@ -116,8 +110,7 @@ def outside(alerts: DataFrame, mask: Mask) -> DataFrame:
 def outside_fractions(alerts: DataFrame, mask: Mask) -> DataFrame:
     """Per alert that overlaps the mask: the connected parts of it that lie outside, if there are any."""
     return (
-        _outside_parts(alerts, mask)
-        .groupBy("object_id")
+        grouped(_outside_parts(alerts, mask), "object_id")
         .agg(F.expr(dissolve.DISTINCT_OUTLINES), F.expr("bool_or(overlaps) AS overlaps"))
         .where("overlaps")
         .select("object_id", F.explode(regions.patch_areas("outlines")).alias("area_m2"))

@@ -12,6 +12,7 @@ from landsieve.operators import dissolve, grid, joins
 from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import fragments, with_valid_shapes
 from landsieve.plans.mask import Mask
+from landsieve.runtime import materialize_all
 from landsieve.sources import archives
 from landsieve.sources.inputs import SCHEMAS
 from landsieve.sources.warehouse import Table
@@ -27,8 +28,8 @@ def combined_mask(mask: Mask, result_mask: DataFrame) -> DataFrame:
     Gives one polygon per piece with what went into it. Its class is null, so the cleaning of any
     year accepts the rows as a ready mask.
     """
-    ground = mask.fragments.unionByName(fragments(result_mask, "object_id"), allowMissingColumns=True)
-    (layer,) = grid.align(ground)
+    mapped, added = materialize_all(mask.fragments, fragments(result_mask, "object_id"))
+    (layer,) = grid.align_stored(mapped.unionByName(added, allowMissingColumns=True))
     pieces = dissolve.pieces(layer)
     sources = joins.overlaps(layer, pieces).groupBy("piece").agg(
         F.expr("min(gid) AS first_gid"),

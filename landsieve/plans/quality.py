@@ -13,11 +13,12 @@ from landsieve.functions.attributes import alert_date
 from landsieve.functions.rows import row_digest
 from landsieve.functions.shapes import vertex_count
 from landsieve.kernels.edges import NOISE
-from landsieve.operators import grid, joins
-from landsieve.operators.graph import components
 from landsieve.operators.skew import lookup
 from landsieve.runtime import materialize, spread
 
+# Boxes are sorted into buckets of this many degrees by the mean of their four sides.
+BOX_BUCKET = 1e-7
+
 
 def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """The null and the repeated values of key columns, with how many rows and distinct rows have each."""
@@ -66,18 +67,23 @@ def area_findings(alerts: DataFrame, low: float = 0.95, high: float = 1.05) -> D
 def duplicates(alerts: DataFrame) -> DataFrame:
     """The alerts that share date, class and non-empty region with another, however it is written.
 
-    Alerts are first grouped by a signature of their corners. Rounding noise can give one region two
-    signatures, so groups that start at the same corner are then compared by overlay.
+    Alerts are grouped by a signature of their corners. Rounding noise can give one region two
+    signatures, so the few groups with the same box are then compared by overlay.
     """
     kind = F.struct(alert_date().alias("day"), "class_name").alias("kind")
-    described = spread(alerts).select("object_id", kind, regions.fields(regions.describe("ogr_geometry")))
-    described = materialize(described.where("vertices > 0"))
-    entries = described.groupBy("signature", "kind").agg(F.expr("min(object_id) AS first"), F.expr("count(*) AS n"))
-    entries = materialize(lookup(entries, _same_regions(described), ["signature"]))
-    groups = entries.groupBy("region", "kind").agg(F.expr("min(first) AS first_object_id"), F.expr("sum(n) AS n_copies"))
-    repeated = entries.join(groups.where("n_copies > 1"), ["region", "kind"])
-    found = lookup(described.select("object_id", "signature", "kind"), repeated, ["signature", "kind"], "inner")
-    return found.select("object_id", "first_object_id", "n_copies")
+    described = materialize(
+        spread(alerts).select("object_id", kind, regions.fields(regions.describe("ogr_geometry")))
+        .where("box.xmin < box.xmax")
+        .selectExpr("object_id", "kind", "signature", "(box.xmin + box.ymin + box.xmax + box.ymax) / 4 AS place")
+    )
+    key = ["kind", "signature"]
+    groups = materialize(described.groupBy(*key).agg(
+        F.expr("min(object_id) AS first"), F.expr("count(*) AS n"), F.expr("min(place) AS place")
+    ))
+    merged = groups.select(*key, "first", "n").union(_twins(groups, alerts)).groupBy(*key).agg(
+        F.expr("min(first) AS first_object_id"), F.expr("sum(n) AS n_copies")
+    )
+    return lookup(described, merged.where("n_copies > 1"), key, "inner").select("object_id", "first_object_id", "n_copies")
 
 
 def column_filling(rows: DataFrame, by: str) -> DataFrame:
@@ -89,14 +95,17 @@ def column_filling(rows: DataFrame, by: str) -> DataFrame:
     return rows.groupBy(by).agg(F.expr(f"array({filled}) AS filled")).selectExpr(by, "inline(filled)")
 
 
-def _same_regions(described: DataFrame) -> DataFrame:
-    """For each signature a ``region`` number, which is shared by those that differ only by noise."""
-    signatures = materialize(described.groupBy("signature").agg(
-        F.expr("min(object_id) AS node"),
-        F.expr("first(outline) AS outline"),
-        F.expr("struct(min(box.xmin) AS xmin, min(box.ymin) AS ymin, min(box.xmin) AS xmax, min(box.ymin) AS ymax) AS box"),
-    ))
-    (corners,) = grid.align_boxes(signatures, margin=NOISE)
-    links = joins.pairs(corners.select("node AS a"), corners.select("node AS b"), regions.compare)
-    same = components(links.where("a < b AND first_m2 = 0 AND second_m2 = 0"))
-    return signatures.join(same, "node", "left").selectExpr("signature", "coalesce(component, node) AS region")
+def _twins(groups: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each group's key with the first id and the size of every other group of its kind and region."""
+    buckets = f"explode(sequence(floor((place - {NOISE}) / {BOX_BUCKET}), floor((place + {NOISE}) / {BOX_BUCKET})))"
+    others = groups.selectExpr("kind", f"{buckets} AS bucket", "first AS other", "n")
+    suspects = materialize(
+        groups.selectExpr("kind", "signature", "first", f"floor(place / {BOX_BUCKET}) AS bucket")
+        .join(others, ["kind", "bucket"])
+        .where("first != other")
+    )
+    if not suspects.isEmpty():
+        for end in ("first", "other"):
+            suspects = suspects.join(alerts.selectExpr(f"object_id AS {end}", f"ogr_geometry AS {end}_shape"), end)
+        suspects = materialize(suspects).where(regions.same_region("first_shape", "other_shape"))
+    return suspects.select("kind", "signature", "other", "n")

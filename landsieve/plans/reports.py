@@ -13,7 +13,7 @@ from landsieve.functions.attributes import is_of_year
 from landsieve.kernels.edges import NOISE
 from landsieve.plans import overlay, routing
 from landsieve.plans.alerts import later
-from landsieve.plans.mask import Mask, class_pieces, clean_polygons
+from landsieve.plans.mask import Mask, class_pieces, single_polygons
 from landsieve.plans.routing import DESTINATIONS
 from landsieve.runtime import materialize, together
 from landsieve.sources.warehouse import Table
@@ -55,8 +55,8 @@ def threshold_sweep(
     settings = ", ".join(f"({keep}, {remove})" for keep, remove in product(keep_pcts, remove_pcts))
     each_setting = f"inline(array({settings})) AS (keep_pct, remove_pct)"
     decided = (
-        routing.route(alerts, mask, rules).where("inside_m2 > 0").selectExpr("*", each_setting)
-        .withColumn("rule", routing.candidate_rule(rules, "keep_pct / 100", "remove_pct / 100"))
+        routing.candidates(alerts, mask, rules, "class_name").selectExpr("*", each_setting)
+        .withColumn("rule", routing.candidate_rule(rules, ("keep_pct / 100", "remove_pct / 100")))
         .select("keep_pct", "remove_pct", routing.destination().alias("destination"))
     )
     # A row without destination keeps each setting in the result even if there are no candidates.
@@ -82,7 +82,7 @@ def share_quantiles(alerts: DataFrame, mask: Mask, rules: Rules, percents: Seque
     """Per class: percentiles of the outside share of the alerts that overlap the mask, from a sketch."""
     fractions = [percent / 100 for percent in percents]
     return (
-        routing.route(alerts, mask, rules).where("inside_m2 > 0")
+        routing.candidates(alerts, mask, rules, "class_name")
         .groupBy("class_name")
         .agg(
             F.expr("count(*) AS n_candidates"),
@@ -106,13 +106,13 @@ def review_draw(routed: DataFrame, per_rule: int) -> DataFrame:
 
 def stage_counts(alerts: DataFrame, features: DataFrame, rules: Rules) -> dict[str, int]:
     """How many rows enter and leave each stage of a cleaning."""
-    mask = Mask.of_year(features, rules)
+    mask = Mask.of_year(single_polygons(features), rules, "class_name").stored()
     read = features.agg(F.expr("count(*) AS mask_read"), F.count_if(is_of_year(rules.year)).alias("mask_of_year"))
     counts = together(
         alerts.sparkSession,
         lambda: read.first().asDict(),
-        lambda: {"mask_polygons": clean_polygons(features, rules).count()},
-        lambda: {"mask_prepared": class_pieces(features, rules).rows.select("piece").distinct().count()},
+        lambda: {"mask_polygons": mask.fragments.where("is_first").count()},
+        lambda: {"mask_prepared": class_pieces(mask).rows.select("piece").distinct().count()},
         lambda: {"alerts_read": alerts.count()},
         lambda: routing_counts(routing.route(alerts, mask, rules)),
     )

@@ -6,52 +6,61 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Rules, Tables
 from landsieve.operators.changes import last_changes
 from landsieve.plans import routing
-from landsieve.plans.alerts import alphabetical, edited, later, stacked, with_valid_shapes
+from landsieve.plans.alerts import edited, later, stacked, with_valid_shapes
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
 from landsieve.runtime import materialize, together
 from landsieve.sources.warehouse import Warehouse
 
 
-def backfill(
-    warehouse: Warehouse, alerts: DataFrame, features: DataFrame, rules: Rules, years: Sequence[int]
-) -> DataFrame:
+def backfill(warehouse: Warehouse, alerts: DataFrame, features: DataFrame, rules: Rules, years: Sequence[int]) -> None:
     """Clean several years in order, each on what the year before kept, and write every year's tables.
 
-    Returns each alert's destination and ``exit_year``. No alert's fate depends on another's, so the
-    years are routed side by side and the first that does not keep an alert decides.
+    No alert's fate depends on another's, so the years are routed side by side, and the first that
+    does not keep an alert decides.
     """
     years = sorted(years)
 
-    def exits(year: int, before: int | None) -> DataFrame:
+    def exits(year: int) -> DataFrame:
         yearly = replace(rules, year=year)
-        left = alerts if before is None else later(alerts, replace(rules, year=before))
-        routed = routing.route(left, Mask.of_year(features, yearly), yearly).where(f"destination != '{KEPT}'")
-        return routed.selectExpr("object_id", f"struct({year} AS exit_year, destination) AS exit")
-
-    all_exits = together(warehouse.spark, *map(partial(partial, exits), years, [None, *years]))
-    first_exits = reduce(DataFrame.union, all_exits).groupBy("object_id").agg(F.expr("min(exit) AS exit"))
-    fates = materialize(with_valid_shapes(alerts).join(first_exits, "object_id", "left").selectExpr(
-        *alerts.columns, f"coalesce(exit.destination, '{KEPT}') AS destination", "exit.exit_year"
-    ))
-    tables = {Tables().of(years[-1]).kept: fates.where("exit_year IS NULL").select(*alerts.columns)}
+        routed = routing.route(alerts, Mask.of_year(features, yearly), yearly).where(f"destination != '{KEPT}'")
+        return routed.select("object_id", F.lit(year).alias("exit_year"), "destination", _table_name(yearly))
+
+    first_exits = materialize(
+        reduce(DataFrame.union, together(warehouse.spark, *(partial(exits, year) for year in years)))
+        .groupBy("object_id")
+        .agg(F.expr("min(struct(exit_year, destination, table_name)) AS exit"))
+    )
+    kept = Tables().of(years[-1]).kept
+    columns = {kept: alerts.columns}
+    for names in map(Tables().of, years):
+        columns |= {names.removables: alerts.columns, names.result_mask: sorted(alerts.columns)}
+    fates = with_valid_shapes(alerts).join(first_exits, "object_id", "left")
+    warehouse.distribute(fates, F.coalesce("exit.table_name", F.lit(kept)), columns)
+
+
+def backfilled(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
+    """Each alert in the tables of a backfill, with its destination and the ``exit_year`` that took it out."""
+    places = [(Tables().of(max(years)).kept, KEPT, "NULL")]
     for year in years:
-        names, left = Tables().of(year), fates.where(f"exit_year = {year}").drop("exit_year")
-        tables[names.removables] = routing.sent_to(left, REMOVED)
-        tables[names.result_mask] = alphabetical(routing.sent_to(left, RESULT_MASK))
-    warehouse.replace(tables)
-    return fates.select("object_id", "destination", "exit_year")
+        places += [(Tables().of(year).removables, REMOVED, year), (Tables().of(year).result_mask, RESULT_MASK, year)]
+    return reduce(DataFrame.union, (
+        warehouse[name].read().selectExpr("object_id", f"'{target}' AS destination", f"int({year}) AS exit_year")
+        for name, target, year in places
+    ))
 
 
 def write_destinations(warehouse: Warehouse, alerts: DataFrame, mask: Mask, rules: Rules) -> None:
     """Route all alerts and write the year's kept, removables and result mask tables."""
-    warehouse.replace(_by_table(materialize(with_valid_shapes(routing.route(alerts, mask, rules))), rules))
+    decisions = routing.route(alerts, mask, rules).select("object_id", "destination")
+    routed = with_valid_shapes(alerts).join(materialize(decisions), "object_id")
+    warehouse.distribute(routed, _table_name(rules), _table_columns(alerts, rules))
 
 
 def reclean(warehouse: Warehouse, changes: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
@@ -62,13 +71,18 @@ def reclean(warehouse: Warehouse, changes: DataFrame, mask: Mask, rules: Rules)
     stored = stacked({target: warehouse[name].read() for target, name in _table_names(rules).items()}, "destination")
     last = materialize(last_changes(changes))
     changed = last.select("object_id")
-    before = materialize(stored.join(changed, "object_id", "left_semi"))
-    after = materialize(with_valid_shapes(
-        edited(before.drop("destination"), last).join(
-            routing.route(last.where("change_kind != 'delete'"), mask, rules).select("object_id", "destination"), "object_id"
-        )
-    ))
-    warehouse.update(changed, _by_table(after, rules))
+    written = last.where("change_kind != 'delete'")
+    before, after = together(
+        warehouse.spark,
+        lambda: materialize(stored.join(changed, "object_id", "left_semi")),
+        lambda: materialize(routing.route(written, mask, rules).select("object_id", "destination")),
+    )
+    alerts = edited(before.drop("destination"), last)
+    routed = materialize(with_valid_shapes(alerts).join(after, "object_id"))
+    warehouse.update(changed, {
+        name: routed.where(_table_name(rules) == name).select(*columns)
+        for name, columns in _table_columns(alerts, rules).items()
+    })
     return (
         changed.join(before.selectExpr("object_id", "destination AS old_destination"), "object_id", "left")
         .join(after.selectExpr("object_id", "destination AS new_destination"), "object_id", "left")
@@ -92,7 +106,12 @@ def _table_names(rules: Rules) -> dict[str, str]:
     return {KEPT: names.kept, REMOVED: names.removables, RESULT_MASK: names.result_mask}
 
 
-def _by_table(routed: DataFrame, rules: Rules) -> dict[str, DataFrame]:
-    tables = {target: routing.sent_to(routed, target) for target in routing.DESTINATIONS}
-    tables[RESULT_MASK] = alphabetical(tables[RESULT_MASK])
-    return {name: tables[target] for target, name in _table_names(rules).items()}
+def _table_name(rules: Rules) -> Column:
+    """The table that a row's destination stands for."""
+    names = _table_names(rules)
+    return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col("destination")].alias("table_name")
+
+
+def _table_columns(alerts: DataFrame, rules: Rules) -> dict[str, list[str]]:
+    names = _table_names(rules)
+    return {name: sorted(alerts.columns) if target == RESULT_MASK else alerts.columns for target, name in names.items()}

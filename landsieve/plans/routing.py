@@ -16,7 +16,8 @@ from landsieve.kernels.edges import NOISE
 from landsieve.plans import overlay
 from landsieve.plans.alerts import later, past
 from landsieve.plans.mask import Mask
-from landsieve.runtime import spread
+from landsieve.runtime import materialize, spread
+from landsieve.sources.warehouse import Warehouse
 
 KEPT, REMOVED, RESULT_MASK = DESTINATIONS = ("kept", "removed", "result_mask")
 AREAS = ("own_m2", "inside_m2", "outside_m2")
@@ -39,28 +40,44 @@ def route(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
 
     The areas are null for empty regions and for alerts removed by date, whose shapes are not read.
     """
-    remaining = later(alerts, rules)
-    rule = F.when(F.expr("inside_m2 > 0"), candidate_rule(rules, f"{rules.keep_share}D", f"{rules.remove_share}D"))
-    decided = remaining.join(_measure(remaining, mask, rules), "object_id", "left").select(
-        *alerts.columns, *AREAS, rule.otherwise("no_overlap").alias("rule")
-    )
-    by_date = past(alerts, rules).selectExpr("*", *(f"double(NULL) AS {area}" for area in AREAS), "'by_date' AS rule")
-    return decided.unionByName(by_date).withColumn("destination", destination())
+    areas = (f"double(NULL) AS {area}" for area in AREAS)
+    by_date = past(alerts, rules).selectExpr("*", *areas, "'by_date' AS rule")
+    return _route_later(alerts, mask, rules).union(by_date).withColumn("destination", destination())
 
 
 def route_with_areas(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
     """As ``route`` but without the shapes, and with ``area_ha`` for every alert."""
-    routed = route(alerts, mask, rules)
-    by_date = spread(past(alerts, rules)).select(
-        "*", F.lit("by_date").alias("rule"), F.lit(REMOVED).alias("destination"),
-        regions.area_ha("ogr_geometry").alias("area_ha"),
-    )
-    others = routed.where("rule != 'by_date'").selectExpr("*", "coalesce(own_m2, 0) / 1e4 AS area_ha")
-    return others.unionByName(by_date, allowMissingColumns=True).drop("ogr_geometry")
+    area = regions.area_ha("ogr_geometry").alias("area_ha")
+    by_date = spread(past(alerts, rules)).select("*", F.expr("'by_date' AS rule"), area)
+    others = _route_later(alerts, mask, rules).selectExpr("*", "coalesce(own_m2, 0) / 1e4 AS area_ha")
+    routed = others.unionByName(by_date, allowMissingColumns=True)
+    return routed.withColumn("destination", destination()).drop("ogr_geometry")
+
+
+def candidates(alerts: DataFrame, mask: Mask, rules: Rules, *columns: str) -> DataFrame:
+    """The id, the three areas and some columns of the later alerts that overlap the mask."""
+    return _measure(later(alerts, rules), mask, rules, *columns).where("inside_m2 > 0")
+
 
+def split_candidates(warehouse: Warehouse, alerts: DataFrame, mask: Mask, rules: Rules) -> list[DataFrame]:
+    """Write the later alerts that overlap the mask and those that do not as two tables, and return both."""
+    overlapping = materialize(candidates(alerts, mask, rules).selectExpr("object_id", "true AS is_candidate"))
+    flagged = spread(later(alerts, rules)).join(overlapping, "object_id", "left")
+    target = F.expr("if(is_candidate, 'candidates', 'other_alerts')")
+    written = warehouse.distribute(flagged, target, dict.fromkeys(["candidates", "other_alerts"], alerts.columns))
+    return list(written.values())
 
-def candidate_rule(rules: Rules, keep_share: str, remove_share: str) -> Column:
-    """The rule of an alert that overlaps the mask, for thresholds given as SQL."""
+
+def result_mask(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+    """The alerts that go to the result mask. Only clearings can, so no other alert is measured."""
+    clearings = later(alerts, rules).where(is_clearing(rules))
+    chosen = candidates(clearings, mask, rules, "class_name").where(candidate_rule(rules) == "clearing")
+    return clearings.join(chosen, "object_id", "left_semi").select(*alerts.columns)
+
+
+def candidate_rule(rules: Rules, shares: tuple[str, str] | None = None) -> Column:
+    """The rule of an alert that overlaps the mask. ``shares`` replaces the two thresholds by SQL."""
+    keep_share, remove_share = shares or (f"{rules.keep_share}D", f"{rules.remove_share}D")
     return (
         F.when(F.expr("outside_m2 = 0"), "covered")
         .when(F.expr(f"outside_m2 >= own_m2 * ({keep_share})"), "mostly_outside")
@@ -88,14 +105,21 @@ def removables(routed: DataFrame) -> DataFrame:
     return sent_to(routed.selectExpr("*", reason), REMOVED)
 
 
-def _measure(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+def _route_later(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+    remaining = later(alerts, rules)
+    rule = F.when(F.expr("inside_m2 > 0"), candidate_rule(rules)).otherwise("no_overlap").alias("rule")
+    return remaining.join(_measure(remaining, mask, rules), "object_id", "left").select(*alerts.columns, *AREAS, rule)
+
+
+def _measure(alerts: DataFrame, mask: Mask, rules: Rules, *columns: str) -> DataFrame:
     """The areas of the non-empty alerts. An overlap that is not as deep as the tolerance is none."""
     if rules.tolerance <= NOISE:
-        return overlay.exposure(alerts, mask, "object_id")
+        return overlay.exposure(alerts, mask, "object_id", *columns)
     mask = mask.stored()
     reached = overlay.depths(alerts, mask, [rules.tolerance])
-    return overlay.exposure(alerts, mask, "object_id").join(reached, "object_id", "left").selectExpr(
+    return overlay.exposure(alerts, mask, "object_id", *columns).join(reached, "object_id", "left").selectExpr(
         "object_id",
+        *columns,
         "own_m2",
         "if(depth > 0, inside_m2, 0) AS inside_m2",
         "if(depth > 0, outside_m2, own_m2) AS outside_m2",

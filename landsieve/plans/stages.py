@@ -1,4 +1,4 @@
-"""Run the stages of a job in order, with a record that lets a stopped job go on where it was."""
+"""Run the stages of a job, with a record that lets a stopped job go on where it was."""
 
 from __future__ import annotations
 
@@ -26,38 +26,38 @@ class Stage:
 class Journal:
     """The outcome of every stage of one run, as one small file each."""
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, settings: dict) -> None:
         self.folder = folder
+        self.settings = json.loads(json.dumps(settings))
         self._log = folder / "log"
 
     def entries(self) -> list[dict]:
+        """What happened, oldest first."""
         return [(self._log / name).read_json() for name in self._log.names()]
 
     def finished(self) -> set[str]:
-        return {entry["stage"] for entry in self.entries() if entry["outcome"] == "OK"}
-
-    def check_settings(self, settings: dict) -> None:
-        """Refuse to finish with one set of settings what was begun with another."""
-        used = [entry["settings"] for entry in self.entries() if entry["outcome"] == "OK"]
-        if used and used[0] != json.loads(json.dumps(settings)):
+        """The stages that are done. Refuses to go on with a run that was begun with other settings."""
+        done = [entry for entry in self.entries() if entry["outcome"] == "OK"]
+        if any(entry["settings"] != self.settings for entry in done):
             raise ValueError(f"{self.folder.path} records a run with other settings; give this run another name")
+        return {entry["stage"] for entry in done}
 
-    def run(self, stage: Stage, settings: dict) -> None:
+    def run(self, stage: Stage) -> None:
         """Run a stage and record it as OK, or as FAIL before passing its error on."""
         started = time.monotonic()
 
-        def record(outcome: str, **details: object) -> None:
-            seconds = round(time.monotonic() - started, 3)
-            log.log(logging.INFO if outcome == "OK" else logging.ERROR, "%s: %s (%.1f s)", stage.name, outcome, seconds)
-            entry = {"stage": stage.name, "outcome": outcome, "at": timestamp(), "seconds": seconds, **details}
-            (self._log / f"{len(self._log.names()) + 1:06d}.json").publish_json(entry)
+        def record(outcome: str, level: int, **details: object) -> None:
+            seconds, at = round(time.monotonic() - started, 3), timestamp()
+            log.log(level, "%s: %s (%.1f s)", stage.name, outcome, seconds)
+            entry = {"stage": stage.name, "outcome": outcome, "at": at, "seconds": seconds, **details}
+            (self._log / f"{at}-{stage.name}.json").publish_json(entry)
 
         try:
             stage.action()
         except Exception as error:
-            record("FAIL", error=str(error))
+            record("FAIL", logging.ERROR, error=str(error))
             raise
-        record("OK", settings=settings)
+        record("OK", logging.INFO, settings=self.settings)
 
     def write_plan(self, stages: Sequence[Stage]) -> str:
         """List stages and their target tables in a new file, and return its path."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from landsieve.functions.attributes import alert_date
 from landsieve.plans import alerts, models, quality, repeats
 from landsieve.plans.mask import Mask
 from landsieve.queries import RULES, SAVANNA_COLUMNS, TABLES
-from landsieve.runtime import materialize
-from landsieve.sources.inputs import read
+from landsieve.runtime import discarding_intermediates, materialize
+from landsieve.sources.inputs import read, writable_copies
 from landsieve.sources.warehouse import Warehouse
 
-TRAIN_BEFORE = "2024-01-01"
+TRAIN_BEFORE = date(2024, 1, 1)
 
 
 def alerts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,10 +40,10 @@ def date_split(spark: SparkSession, folder: str) -> DataFrame:
     return sides.select("object_id", alert_date().alias("image_date"), "side")
 
 
+@discarding_intermediates()
 def alert_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed of edits to a copy of the alert table, and list the alerts afterwards."""
-    table = Warehouse.fresh(spark, "merge")["alerts"]
-    table.replace(read(spark, folder, "alerts"))
+    table = writable_copies(spark, folder, "alerts")["alerts"]
     return alerts.merge_changes(table, read(spark, folder, "alert_changes")).select(
         "object_id", "uuid", "class_name", "data_img", "county_id", "satellite",
         shapes.vertex_count("ogr_geometry").alias("n_vertices"),

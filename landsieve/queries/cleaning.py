@@ -9,9 +9,9 @@ from landsieve.plans.alerts import stacked
 from landsieve.plans.cleaning import Job, clean_year
 from landsieve.plans.mask import Mask
 from landsieve.queries import RULES, SAVANNA_COLUMNS, TABLES
-from landsieve.runtime import new_folder
+from landsieve.runtime import discarding_intermediates, new_folder
 from landsieve.sources import archives
-from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many
+from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writable_copies
 from landsieve.sources.warehouse import Warehouse
 
 BACKFILL_YEARS = (2022, 2023, 2024)
@@ -35,9 +35,8 @@ def yearly_clean_from_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_clean_second_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the savanna export in place, and tell where each of its distinct rows went."""
-    warehouse, name = Warehouse.fresh(spark, "savanna"), "savanna_alerts"
-    warehouse[name].replace(read(spark, folder, name))
-    mask = read(spark, folder, "mask_features")
+    name = "savanna_alerts"
+    warehouse, mask = writable_copies(spark, folder, name), read(spark, folder, "mask_features")
     clean_year(spark, Job(warehouse.root.path, name, mask, in_place=True, quarantine=True, columns=SAVANNA_COLUMNS))
     tables = {"kept": name, "removed": TABLES.removables, "result_mask": TABLES.result_mask, "quarantined": TABLES.quarantine}
     rows = {destination: warehouse[table].read().select("object_id", "uuid") for destination, table in tables.items()}
@@ -56,15 +55,17 @@ def yearly_clean_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_clean_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """Count by table and class the rows that the cleaning would insert or delete, without running it."""
-    production = read_many(spark, folder, *PRODUCTION_TABLES)
-    job = Job(new_folder(spark, "dry-run"), read(spark, folder, "alerts"), read(spark, folder, "mask_features"), production=production)
+    _, job = _production_job(spark, folder, mask=read(spark, folder, "mask_features"))
     return clean_year(spark, job, dry_run=True).preview
 
 
+@discarding_intermediates()
 def yearly_clean_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Clean three years in order, and tell for each alert which year took it out, if any."""
     alerts, features = read(spark, folder, "alerts"), read(spark, folder, "mask_features")
-    return revisions.backfill(Warehouse.fresh(spark, "backfill"), alerts, features, RULES, BACKFILL_YEARS)
+    warehouse = Warehouse.fresh(spark, "backfill")
+    revisions.backfill(warehouse, alerts, features, RULES, BACKFILL_YEARS)
+    return revisions.backfilled(warehouse, BACKFILL_YEARS)
 
 
 def production_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def production_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
     def row_counts() -> DataFrame:
         return stacked({name: warehouse[name].read().selectExpr("count(*) AS n_rows") for name in job.production}, "table_name")
 
-    clean_year(spark, job, stop_after="backup")
+    clean_year(spark, job, stop_after="back_up")
     phases = {"before": row_counts()}
     clean_year(spark, job)
     phases["cleaned"] = row_counts()

@@ -9,7 +9,7 @@ from landsieve.operators.skew import join_null_safe
 from landsieve.plans import mask, mask_analysis
 from landsieve.plans.mask import Mask
 from landsieve.queries import RULES, TABLES
-from landsieve.runtime import new_folder, together
+from landsieve.runtime import discarding_intermediates, new_folder, together
 from landsieve.sources import archives
 from landsieve.sources.inputs import read
 from landsieve.sources.warehouse import Warehouse
@@ -21,6 +21,7 @@ def mask_archive_check(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("archive_id", "file_name", "status", "n_records", "is_current")
 
 
+@discarding_intermediates()
 def mask_import(spark: SparkSession, folder: str) -> DataFrame:
     """Import a folder of zipped shapefiles as a raw mask table, and describe each of its features."""
     deliveries = new_folder(spark, "deliveries")
@@ -49,6 +50,7 @@ def mask_parts_clean(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def mask_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Write the year's mask dissolved by class into valid polygons, and list them with their sources."""
     prepared = mask.prepare_with_sources(_features(spark, folder), RULES)
@@ -57,6 +59,7 @@ def mask_prepare(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def mask_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all readable deliveries into the prepared mask, and total its classes before and after."""
     table = Warehouse.fresh(spark, "mask")[TABLES.prepared_mask]
@@ -73,6 +76,7 @@ def mask_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("class_name", "n_before", "before_ha", "n_after", "after_ha")
 
 
+@discarding_intermediates()
 def mask_tile_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store the year's mask by tile, and total the masked hectares of each tile."""
     table = Warehouse.fresh(spark, "tiles")[f"mask_tiles_{RULES.year}"]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.functions import regions
-from landsieve.plans import accuracy, overlay
+from landsieve.plans import accuracy, overlay, routing
 from landsieve.plans.alerts import later
 from landsieve.plans.mask import Mask, of_year
 from landsieve.queries import RULES
+from landsieve.runtime import discarding_intermediates
 from landsieve.sources.inputs import read
 from landsieve.sources.warehouse import Warehouse
 
@@ -36,14 +37,14 @@ def top_mask_features(spark: SparkSession, folder: str) -> DataFrame:
     return overlay.busiest_features(*_later_and_features(spark, folder), RULES, TOP_PLACES)
 
 
+@discarding_intermediates()
 def candidate_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the later alerts that overlap the mask and those that do not as two tables."""
-    candidates, others = overlay.split_candidates(*_later_and_mask(spark, folder))
-    written = Warehouse.fresh(spark, "candidates").replace({"candidates": candidates, "other_alerts": others})
-    flagged = written["candidates"].selectExpr("object_id", "true AS is_candidate")
-    return flagged.union(written["other_alerts"].selectExpr("object_id", "false"))
+    candidates, others = routing.split_candidates(Warehouse.fresh(spark, "split"), *_later_and_mask(spark, folder), RULES)
+    return candidates.selectExpr("object_id", "true AS is_candidate").union(others.selectExpr("object_id", "false"))
 
 
+@discarding_intermediates()
 def overlay_inside(spark: SparkSession, folder: str) -> DataFrame:
     """Write each candidate clipped to the mask, and list the clipped shapes with their areas."""
     clipped = overlay.inside(*_later_and_features(spark, folder), RULES)
@@ -52,6 +53,7 @@ def overlay_inside(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def overlay_outside(spark: SparkSession, folder: str) -> DataFrame:
     """Write each candidate with the mask taken out of it, and list what is left with its area."""
     left = overlay.outside(*_later_and_mask(spark, folder))

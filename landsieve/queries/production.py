@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.plans import production
 from landsieve.queries import RULES
-from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many
-from landsieve.sources.warehouse import Warehouse
+from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writable_copies
 
 PREFLIGHT_YEARS = (2021, 2022, 2023, 2024)
 
@@ -29,14 +28,12 @@ def alert_view_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def production_trigger_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feed of edits to copies of the production tables, and show which write rules each set off."""
-    warehouse = Warehouse.fresh(spark, "production")
-    warehouse.replace(read_many(spark, folder, *PRODUCTION_TABLES))
+    warehouse = writable_copies(spark, folder, *PRODUCTION_TABLES)
     return production.apply_write_rules(warehouse, read(spark, folder, "alert_changes"), RULES)
 
 
 def history_move(spark: SparkSession, folder: str) -> DataFrame:
     """Retire the alerts up to the date limit from a copy of the alerts to a copy of the history."""
-    warehouse = Warehouse.fresh(spark, "history")
-    warehouse.replace(read_many(spark, folder, "alerts", "alert_history"))
-    history = production.move_to_history(warehouse["alerts"], warehouse["alert_history"], read(spark, folder, "counties"), RULES)
+    warehouse, counties = writable_copies(spark, folder, "alerts", "alert_history"), read(spark, folder, "counties")
+    history = production.move_to_history(warehouse["alerts"], warehouse["alert_history"], counties, RULES)
     return history.select("gid", "classname", "view_date", "publish_month", "areatotalkm", "county", "uf", "satellite")

@@ -11,10 +11,10 @@ from landsieve.operators.reconcile import KeepList
 from landsieve.plans import publishing, reports, routing
 from landsieve.plans.alerts import alphabetical, stacked, with_valid_shapes
 from landsieve.plans.mask import Mask
-from landsieve.plans.routing import KEPT, RESULT_MASK
+from landsieve.plans.routing import KEPT
 from landsieve.queries import RULES, TABLES
-from landsieve.runtime import materialize
-from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many
+from landsieve.runtime import discarding_intermediates, materialize
+from landsieve.sources.inputs import PRODUCTION_TABLES, read, writable_copies
 from landsieve.sources.warehouse import Warehouse
 
 KEEP_PCTS, REMOVE_PCTS = (90, 95, 99), (10, 20, 30, 40, 50)
@@ -62,6 +62,7 @@ def approx_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.share_quantiles(*_inputs(spark, folder), RULES, PERCENTILES)
 
 
+@discarding_intermediates()
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Write a repeatable sample of whole alerts from each rule for analysts, and list it."""
     drawn = materialize(reports.review_draw(_routed(spark, folder), REVIEWED_PER_RULE))
@@ -69,6 +70,7 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.fresh(spark, "review")[f"review_sample_{RULES.year}"].replace(sample).select(*drawn.columns)
 
 
+@discarding_intermediates()
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows at each stage of a cleaning into an audit table, and check that they add up."""
     started = time.monotonic()
@@ -77,6 +79,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audited.select("stage", "n_rows")
 
 
+@discarding_intermediates()
 def removables_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the removed alerts with repaired shapes, and list each with its area and reason."""
     removed = with_valid_shapes(routing.removables(_routed(spark, folder)))
@@ -84,9 +87,10 @@ def removables_table(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("object_id", "uuid", "class_name", regions.area_ha("ogr_geometry").alias("area_ha"), "reason")
 
 
+@discarding_intermediates()
 def result_mask_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clearing alerts that serve as mask from now on, and list each with its area."""
-    rows = alphabetical(with_valid_shapes(routing.sent_to(_routed(spark, folder), RESULT_MASK)))
+    rows = alphabetical(with_valid_shapes(routing.result_mask(*_inputs(spark, folder), RULES)))
     written = Warehouse.fresh(spark, "result-mask")[TABLES.result_mask].replace(rows)
     return written.select("object_id", "uuid", "class_name", "data_img", regions.area_ha("ogr_geometry").alias("area_ha"))
 
@@ -94,14 +98,15 @@ def result_mask_table(spark: SparkSession, folder: str) -> DataFrame:
 def result_mask_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the result mask as zipped shapefiles by state, and total what they hold when read back."""
     table = Warehouse.fresh(spark, "export")[f"{TABLES.result_mask}_shapefiles"]
-    publishing.export_by_state(table, routing.sent_to(_routed(spark, folder), RESULT_MASK), read(spark, folder, "counties"))
+    publishing.export_by_state(table, routing.result_mask(*_inputs(spark, folder), RULES), read(spark, folder, "counties"))
     return publishing.exported_totals(table)
 
 
+@discarding_intermediates()
 def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Write the year's mask and the result mask dissolved into one, and list its pieces."""
     mask = Mask.of_year(read(spark, folder, "mask_features"), RULES, "gid").stored()
-    added = routing.sent_to(routing.route(read(spark, folder, "alerts"), mask, RULES), RESULT_MASK)
+    added = routing.result_mask(read(spark, folder, "alerts"), mask, RULES)
     table = Warehouse.fresh(spark, "next-season")[f"season_mask_{RULES.year + 1}"]
     return table.replace(publishing.combined_mask(mask, added)).select(
         "first_gid", "first_object_id", "n_alerts", "area_ha", regions.wkt("geom", single_as_polygon=True).alias("geom_wkt")
@@ -110,10 +115,9 @@ def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
 
 def production_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Delete from copies of the production tables what no kept alert protects, and list the deleted rows."""
-    warehouse = Warehouse.fresh(spark, "reconcile")
-    production = warehouse.replace(read_many(spark, folder, *PRODUCTION_TABLES))
+    warehouse = writable_copies(spark, folder, *PRODUCTION_TABLES)
     keep_list = KeepList.of(materialize(routing.sent_to(_routed(spark, folder), KEPT).select("uuid")))
-    splits = {name: keep_list.split(rows) for name, rows in production.items()}
+    splits = {name: keep_list.split(warehouse[name].read()) for name in PRODUCTION_TABLES}
     warehouse.replace({name: split.surviving for name, split in splits.items()})
     deleted = stacked({name: split.deleted for name, split in splits.items()}, "table_name")
     return deleted.select("table_name", "object_id", "uuid")

@@ -15,7 +15,7 @@ from typing import Any
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from landsieve.files import Location, TemporaryFolder
 
@@ -124,6 +124,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that are to be collected for a kernel.
+
+    Collecting before the shuffle would save nothing. And a kernel has much work per byte, so a
+    small input gets more tasks than Spark would leave it.
+    """
+    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // BYTES_PER_TASK + 1
+    shuffled = rows.repartition(*keys) if tasks > 8 * cores else rows.repartition(min(tasks, cores), *keys)
+    return shuffled.groupBy(*keys)
+
+
 @atexit.register
 def _discard_remaining() -> None:
     with suppress(Py4JError, OSError):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.functions.shapes import SHAPE
+from landsieve.sources.warehouse import Warehouse
 
 PRODUCTION = """object_id bigint, uuid string, class_name string, data_img timestamp_ntz, date_audit date,
     county_id bigint, area double"""
@@ -41,6 +42,14 @@ def read_many(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataF
     return {table: read(spark, folder, table) for table in tables}
 
 
+def writable_copies(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
+    """A new warehouse with clones of some tables. Changing these leaves the folder as it is."""
+    warehouse = Warehouse.fresh(spark, "copies")
+    for table in tables:
+        warehouse[table].clone(f"{folder}/{table}.parquet", read(spark, folder, table).schema)
+    return warehouse
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A table as a stream of its files, including those that are added later."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)

@@ -2,8 +2,8 @@
 
 Spark's overwrite mode deletes a folder before it writes, so readers can see half a table and a
 failed job loses it. Here every write goes to a new folder, and a small numbered manifest then says
-which folders make up the table. Nothing is ever deleted or overwritten. A table has one writer at
-a time.
+which folders make up the table. No version is ever deleted or overwritten. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landsieve.files import Location
+from landsieve.files import Location, TemporaryFolder
+from landsieve.functions.shapes import SHAPE
 from landsieve.runtime import new_folder, together
 
 # After this many keyed updates a table is written anew, which keeps reading it cheap.
@@ -45,6 +47,23 @@ class Warehouse:
         written = together(self.spark, *(partial(self[name].replace, rows) for name, rows in tables.items()))
         return dict(zip(tables, written))
 
+    def distribute(self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """Replace several tables in one pass over ``rows``, each of which goes to the table ``target``.
+
+        ``columns`` lists the tables with their columns. A table that gets no rows is written empty.
+        """
+        needed = {f"`{name}`": None for names in columns.values() for name in names}
+        numbered = rows.select(*needed, F.array_position(F.lit(list(columns)), target).alias("table_no"))
+        staging = TemporaryFolder(self.root)
+        try:
+            _writer(numbered).partitionBy("table_no").parquet(staging.path)
+            return {
+                name: self[name]._take_over(staging / f"table_no={number}", StructType([rows.schema[c] for c in names]))
+                for number, (name, names) in enumerate(columns.items(), 1)
+            }
+        finally:
+            staging.discard()
+
     def update(self, keys: DataFrame, tables: Mapping[str, DataFrame]) -> None:
         """Delete the same keys from several tables side by side, and add each table's new rows."""
         together(self.spark, *(partial(self[name].update, keys, rows) for name, rows in tables.items()))
@@ -77,14 +96,19 @@ class Table:
         """The folders that hold the current version's rows or files."""
         return [self._path(name) for layer in self._manifest()["layers"] for name in layer["rows"]]
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = (), **options: str
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table."""
         if self._has(label):
             return self.read()
-        name = self._store(rows.write.partitionBy(*partition_by).options(**options).parquet)
-        return self._rows(self._commit(rows.schema.toNullable().jsonValue(), [{"rows": [name]}], label))
+        return self._start(rows.schema, [self._store(_writer(rows).partitionBy(*partition_by).parquet)], label)
+
+    def clone(self, path: str, schema: StructType) -> DataFrame:
+        """Make the table a writable copy of some Parquet data, without rewriting it.
+
+        The copy reads the source's files for the rows that it has not changed, and never writes to
+        them. They must stay in place until the table is next replaced.
+        """
+        return self._start(schema, [Location(self.spark, path).qualified()])
 
     def replace_files(self, write: Callable[[str], None]) -> str:
         """Make the files that ``write`` puts in a new folder the current version; returns the folder."""
@@ -97,7 +121,7 @@ class Table:
         if not self.exists() or self._has(label):
             return self.replace(rows, label)
         manifest = self._manifest()
-        manifest["layers"][-1]["rows"].append(self._store(_conform(rows, manifest).write.parquet))
+        manifest["layers"][-1]["rows"].append(self._store(_writer(_conform(rows, manifest)).parquet))
         return self._rows(self._commit(manifest["schema"], manifest["layers"], label))
 
     def update(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -105,13 +129,23 @@ class Table:
         if not self.exists() or self._has(label):
             return self.replace(rows, label)
         manifest = self._manifest()
-        writers = (frame.write.parquet for frame in (keys, _conform(rows, manifest)))
+        writers = (_writer(frame).parquet for frame in (keys, _conform(rows, manifest)))
         deleted, added = together(self.spark, *(partial(self._store, write) for write in writers))
         manifest["layers"].append({"deleted": deleted, "key": keys.schema.jsonValue(), "rows": [added]})
         if len(manifest["layers"]) > UPDATES_PER_REWRITE:
             return self.replace(self._rows(manifest), label)
         return self._rows(self._commit(manifest["schema"], manifest["layers"], label))
 
+    def _take_over(self, written: Location, schema: StructType) -> DataFrame:
+        """Make a newly written Parquet folder the whole table, which is empty if there is no such folder."""
+        self.folder.make_folder()
+        if not written.exists():
+            return self._start(schema, [])
+        return self._start(schema, [self._store(lambda path: written.move_to(Location(self.spark, path)))])
+
+    def _start(self, schema: StructType, folders: list[str], label: str | None = None) -> DataFrame:
+        return self._rows(self._commit(schema.toNullable().jsonValue(), [{"rows": folders}], label))
+
     def _rows(self, manifest: dict) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
         first, *updates = manifest["layers"]
@@ -130,7 +164,7 @@ class Table:
         return name
 
     def _path(self, name: str) -> str:
-        return (self.folder / name).path
+        return name if "/" in name else (self.folder / name).path
 
     def _has(self, label: str | None) -> bool:
         return label is not None and self.exists() and self._manifest()["label"] == label
@@ -150,6 +184,12 @@ class Table:
         return self.folder / "_versions" / f"{version:010d}.json"
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Coordinates hardly repeat, so Parquet is spared the attempt to build dictionaries of them."""
+    vertices = (name + 3 * ".list.element" for name, kind in rows.dtypes if kind == SHAPE)
+    return rows.write.options(**{f"parquet.enable.dictionary#{path}.{axis}": "false" for path in vertices for axis in "xy"})
+
+
 def _conform(rows: DataFrame, manifest: dict) -> DataFrame:
     schema = StructType.fromJson(manifest["schema"])
     if sorted(rows.columns) != sorted(schema.names):
