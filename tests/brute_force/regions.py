@@ -38,8 +38,8 @@ class Region:
         stored = cls(polygons or [])
         if stored.is_valid:
             return stored
-        polygonizer = jts("operation.polygonize.Polygonizer")()
-        polygonizer.add(stored.geometry.getBoundary().union())
+        polygonizer, lines = jts("operation.polygonize.Polygonizer")(), stored.geometry.getBoundary()
+        polygonizer.add(_overlay(lines, lines, UNION))
         faces = []
         for face in polygonizer.getPolygons().toArray():
             point = face.getInteriorPoint()
