@@ -44,6 +44,13 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def row_groups(self) -> int:
+        """How many tasks can share this file: its row groups if it is Parquet, else 1."""
+        if not self.path.endswith(".parquet"):
+            return 1
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._file_system.getConf(), self._hadoop_path).getBlocks().size()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -80,7 +87,7 @@ class TemporaryFolder(Location):
         self._file_system.delete(self._hadoop_path, True)
 
 
-def file_names(rows: DataFrame) -> list[str]:
-    """The names of ``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
+def input_paths(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()`` as plain paths, fetched from the JVM in one call instead of one per file."""
     joined = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\r\n", rows._jdf.inputFiles())
-    return [unquote(uri.rpartition("/")[2]) for uri in joined.split("\r\n") if uri]
+    return [unquote(uri) for uri in joined.split("\r\n") if uri]

@@ -9,9 +9,10 @@ Callers pass columns or column names; the bodies receive them as Arrow arrays.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable
+from dataclasses import dataclass
 from enum import IntEnum
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,12 @@ from landsieve.kernels.arrow import (
     in_slices, nest, read_outlines, struct, unnest, write_outlines, write_shapes, write_text,
 )
 from landsieve.kernels.edges import NOISE, Edges, bounds, changes, merge, present, total
-from landsieve.kernels.overlay import both, cut_to_cells, either, first_only, overlay, touches
-from landsieve.kernels.regions import faults, of_shapes, of_stacks, overlap_leaders
+from landsieve.kernels.overlay import both, cut_to_cells, either, first_only, overlay, overlay_on, touches
+from landsieve.kernels.regions import faults, of_shapes, of_stacks, overlap_leaders, patches_of, with_covers
 
 FRAGMENT = f"box:{BOX},area_m2:double,vertices:bigint,outline:binary"
+PLACED_FRAGMENT = f"{FRAGMENT},cell_x:int,cell_y:int,cell_level:int"
+SPLIT = "struct<inside_m2:double,outside_m2:double>"
 SEAM = "struct<vertical:boolean,line:double,begin:double,end:double>"
 
 # Scan lines per outline: for the share of a single one, and for a total in which errors cancel.
@@ -50,26 +53,41 @@ def fields(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
-def _column_function(returns: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
-    def decorate(kernel):
-        @functools.wraps(kernel)
-        def apply(*columns: Column | str, **options) -> Column:
-            return _udf(SparkContext._active_spark_context, kernel, returns, **options)(*columns)
+@dataclass(frozen=True)
+class ColumnFunction:
+    """A kernel over Arrow arrays, with the Spark type that it ``returns``. Calling it gives a column."""
 
-        return apply
+    returns: str
+    kernel: Callable[..., pa.Array]
 
-    return decorate
+    def __call__(self, *columns: Column | str, **options) -> Column:
+        return _udf(SparkContext._active_spark_context, self, **options)(*columns)
 
+    def per_cell(self, subjects: str, stack: str, dissolve: bool = True, **options) -> Column:
+        """For a function of an outline and its covers: its results for a list of outlines under one stack."""
+        cell_function = ColumnFunction(f"array<{self.returns}>", _per_cell)
+        return cell_function(subjects, stack, measure=self.kernel, dissolve=dissolve, **options)
 
-@functools.lru_cache(maxsize=128)
-def _udf(context: SparkContext, kernel: Callable[..., pa.Array], returns: str, **options) -> Callable[..., Column]:
-    """A kernel as a Spark function. It is bound to a context, and serialized once for it."""
+
+def _column_function(returns: str) -> Callable[[Callable[..., pa.Array]], ColumnFunction]:
+    return partial(ColumnFunction, returns)
+
+
+@lru_cache(maxsize=128)
+def _udf(context: SparkContext, function: ColumnFunction, **options) -> Callable[..., Column]:
+    """A Spark function is bound to a context, and is serialized once for it."""
+    kernel = partial(function.kernel, **options)
 
     def run(*arrays: pa.Array) -> pa.Array:
-        return in_slices(functools.partial(kernel, **options), *arrays)
+        return in_slices(kernel, *arrays)
+
+    run.__name__ = options.get("measure", function.kernel).__name__
+    return F.arrow_udf(run, function.returns)
+
 
-    run.__name__ = kernel.__name__
-    return F.arrow_udf(run, returns)
+def _per_cell(subjects, stacks, measure, dissolve, **options):
+    measured = in_slices(partial(measure, **options), *with_covers(subjects, stacks, dissolve))
+    return nest(measured, unnest(subjects)[1], len(subjects))
 
 
 @_column_function("struct<area_m2:double,planar_deg2:double>")
@@ -129,18 +147,18 @@ def same_region(shapes, others):
     return pa.array(~present(differences.owner, len(shapes)))
 
 
-@_column_function(f"array<struct<is_first:boolean,{FRAGMENT}>>")
+@_column_function(f"array<struct<is_first:boolean,{PLACED_FRAGMENT}>>")
 def cut_shape(shapes, level, sliver_m2=None):
     """The parts of a shape's region in the cells of a grid."""
-    edges, row = cut_to_cells(of_shapes(shapes, sliver_m2), np.full(len(shapes), 0.5**level))
-    return nest(struct(is_first=changes(row), **_fragment_fields(edges, len(row))), row, len(shapes))
+    parts, row = _cut(of_shapes(shapes, sliver_m2), np.full(len(shapes), level))
+    return nest(struct(is_first=changes(row), **parts), row, len(shapes))
 
 
-@_column_function(f"array<struct<{FRAGMENT}>>")
+@_column_function(f"array<struct<{PLACED_FRAGMENT}>>")
 def cut_outline(outlines, levels):
     """The parts of an outline in the cells of a finer grid."""
-    edges, row = cut_to_cells(read_outlines(outlines), 0.5 ** levels.to_numpy())
-    return nest(struct(**_fragment_fields(edges, len(row))), row, len(outlines))
+    parts, row = _cut(read_outlines(outlines), levels.to_numpy())
+    return nest(struct(**parts), row, len(outlines))
 
 
 @_column_function("boolean")
@@ -149,7 +167,7 @@ def fills_cell(outlines, levels):
     return pa.array(area_deg2(read_outlines(outlines), len(outlines)) >= 0.25 ** levels.to_numpy())
 
 
-@_column_function("struct<inside_m2:double,outside_m2:double>")
+@_column_function(SPLIT)
 def split_area(outlines, covers):
     """The area of an outline inside and outside another, or a list of others that do not overlap.
 
@@ -159,7 +177,7 @@ def split_area(outlines, covers):
     return struct(inside_m2=inside, outside_m2=outside)
 
 
-@_column_function("struct<inside_m2:double,outside_m2:double>")
+@_column_function(SPLIT)
 def split_by_stack(outlines, stacks):
     """As ``split_area``, for a list of covers that may overlap each other."""
     inside, outside = split_m2(read_outlines(outlines), of_stacks(stacks), len(outlines))
@@ -180,7 +198,7 @@ def clip(outlines, covers, outside=False):
     subject, cover, n = read_outlines(outlines), read_outlines(covers), len(outlines)
     areas = split_m2(subject, cover, n)
     wanted, unwanted = (areas[::-1] if outside else areas) > 0
-    parted = overlay(subject.of(wanted & unwanted), cover.of(wanted & unwanted))
+    parted = overlay_on(subject.of(wanted & unwanted), cover.of(wanted & unwanted), n)
     clipped = merge(subject.of(wanted & ~unwanted), parted.boundary(first_only if outside else both))
     return struct(inside_m2=areas[0], clipped=write_outlines(clipped, n))
 
@@ -208,17 +226,13 @@ def union(stacks):
     return struct(**_fragment_fields(of_stacks(stacks), len(stacks)))
 
 
-@_column_function(f"array<struct<box:{BOX},outline:binary>>")
-def patches(stacks):
-    """The connected parts of the union of a list of outlines."""
-    edges, row = _patches(stacks)
-    return nest(struct(box=_box(edges, len(row)), outline=write_outlines(edges, len(row))), row, len(stacks))
-
-
 @_column_function(f"array<struct<{FRAGMENT},seams:array<{SEAM}>>>")
-def seamed_patches(stacks, levels):
-    """The patches of one cell, with their seams: the edges on its border, where they may go on next door."""
-    edges, row = _patches(stacks)
+def patches(stacks, levels):
+    """The connected parts of the union of one cell's outlines.
+
+    The seams of a part are its edges on the border of the cell, where it may go on next door.
+    """
+    edges, row = patches_of(stacks)
     seams, on_border = _seams(edges, (0.5 ** levels.to_numpy())[row][edges.owner])
     seamed = struct(**_fragment_fields(edges, len(row)), seams=nest(seams, edges.owner[on_border], len(row)))
     return nest(seamed, row, len(stacks))
@@ -227,7 +241,7 @@ def seamed_patches(stacks, levels):
 @_column_function("array<double>")
 def patch_areas(stacks):
     """The area of each connected part of the union of a list of outlines."""
-    edges, row = _patches(stacks)
+    edges, row = patches_of(stacks)
     return nest(pa.array(area_m2(edges, len(row))), row, len(stacks))
 
 
@@ -265,10 +279,13 @@ def depth_reached(outlines, shapes, depths):
     return pa.array(probes.depth_reached(read_outlines(outlines), of_shapes(shapes), len(shapes), np.sort(depths)))
 
 
-def _patches(stacks: pa.Array) -> tuple[Edges, np.ndarray]:
-    """The edges of each list's union, owned by connected part, and the row of each part."""
-    edges, _, patch = rings.trace(of_stacks(stacks))
-    return edges._replace(owner=patch), edges.owner[changes(patch)]
+def _cut(region: Edges, levels: np.ndarray) -> tuple[dict, np.ndarray]:
+    """The fields of the fragments of some regions, their cells included, and the row of each."""
+    edges, row = cut_to_cells(region, 0.5**levels)
+    parts = _fragment_fields(edges, len(row))
+    x, y = (np.floor(parts["box"].field(side).to_numpy() * 2.0 ** levels[row]) for side in ("xmin", "ymin"))
+    cell_x, cell_y, cell_level = np.array([x, y, levels[row]], np.int32)
+    return dict(parts, cell_x=cell_x, cell_y=cell_y, cell_level=cell_level), row
 
 
 def _box(edges: Edges, n: int) -> pa.Array:

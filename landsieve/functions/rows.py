@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landsieve.functions.shapes import SHAPE, digest
+from landsieve.functions.shapes import SHAPE
 
-# JSON would otherwise round times to milliseconds.
-EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
-
-def row_digest(rows: DataFrame) -> Column:
-    """128 bits that are equal for rows that are equal in every column, null being equal to null."""
-    columns = (digest(f"`{name}`").alias(name) if kind == SHAPE else f"`{name}`" for name, kind in rows.dtypes)
-    return F.unhex(F.md5(F.to_json(F.struct(*columns), EXACT_TIMES)))
+def digest(rows: DataFrame, *columns: str) -> Column:
+    """128 bits that are equal for rows that agree in some columns, by default in all. Null equals null."""
+    kinds, values = dict(rows.dtypes), []
+    for name in columns or rows.columns:
+        # Spark's hash passes over nulls and over the borders between nested arrays. Reversing a
+        # shape's polygons and its rings makes the order of the vertices tell where those lie.
+        parts = [f"reverse(`{name}`)", f"reverse(flatten(`{name}`))"] if kinds[name] == SHAPE else []
+        values += [f"isnull(`{name}`)", *(f"array_size({part})" for part in parts), *(parts or [f"`{name}`"])]
+    return F.expr(f"struct(xxhash64(0, {', '.join(values)}) AS high, xxhash64(1, {', '.join(values)}) AS low)")

@@ -23,23 +23,6 @@ def vertex_count(shape: str) -> Column:
 
 
 def bounding_box(shape: str) -> Column:
-    """The box around all stored vertices; null for a null or empty shape."""
+    """The box around all stored vertices. Its sides are null for a null or empty shape."""
     x, y = (f"flatten(flatten({shape})).{axis}" for axis in "xy")
-    return F.expr(f"""
-        if(array_size({shape}) > 0,
-           struct(array_min({x}) AS xmin, array_min({y}) AS ymin, array_max({x}) AS xmax, array_max({y}) AS ymax),
-           NULL)""")
-
-
-def perimeter_deg(shape: str) -> Column:
-    """The plane length of all stored rings."""
-    return F.expr(f"""
-        aggregate(flatten({shape}), 0D, (before, ring) -> before + aggregate(
-            transform(ring, (v, i) -> hypot(v.x - ring[greatest(i - 1, 0)].x, v.y - ring[greatest(i - 1, 0)].y)),
-            0D, (length, step) -> length + step))""")
-
-
-def digest(shape: str) -> Column:
-    """128 bits that are equal for shapes that are stored alike, vertex for vertex."""
-    layout = f"transform({shape}, polygon -> array_size(polygon))"
-    return F.expr(f"struct(xxhash64({layout}, {shape}) AS high, xxhash64({shape}, {layout}) AS low)")
+    return F.expr(f"struct(array_min({x}) AS xmin, array_min({y}) AS ymin, array_max({x}) AS xmax, array_max({y}) AS ymax)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from landsieve.kernels.edges import NOISE, Edges, bounds, changes, crossings, expand, total
-from landsieve.kernels.overlay import both, first_only, overlay
+from landsieve.kernels.overlay import both, first_only, overlay_on
 
 # The GRS80 ellipsoid of EPSG:4674: semi-major axis in metres and squared eccentricity.
 SEMI_MAJOR = 6378137.0
@@ -53,7 +53,7 @@ def split_m2(a: Edges, b: Edges, n: int) -> np.ndarray:
     perimeter = sum(total(edges.owner, np.abs(edges.end - edges.start), n) for edges in (a, b))
     unsure = ~((sides == 0) | (sides > NOISE * perimeter * m2_per_deg2(0))).all(axis=0)
     if unsure.any():
-        laid = overlay(a.of(unsure), b.of(unsure))
+        laid = overlay_on(a.of(unsure), b.of(unsure), n)
         sides[:, unsure] = [area_m2(laid.boundary(side), n)[unsure] for side in (both, first_only)]
     return sides
 

@@ -19,6 +19,8 @@ from landsieve.kernels.edges import (
 
 RAYS_PER_PASS = 16384
 PASSES_PER_TOLERANCE = 8
+# No snapping moves a vertex as far as this many degrees.
+NEAR = 1e-6
 # A region with more neighbours than this is in a pile, and piles are united a few at a time.
 PILE_NEIGHBOURS = 10
 PILE_STEP = 4
@@ -54,10 +56,6 @@ def first_only(a, b):
     return (a > 0) & (b <= 0)
 
 
-def second_only(a, b):
-    return (a <= 0) & (b > 0)
-
-
 def overlay(a: Edges, b: Edges | None = None) -> Overlay:
     """Lay the closed rings of one or two operands over each other, owner by owner."""
     edges = _node(a) if b is None else _node(a, b)
@@ -74,6 +72,12 @@ def overlay(a: Edges, b: Edges | None = None) -> Overlay:
     return depths(edges.take(keep), rise[:, keep])
 
 
+def overlay_on(a: Edges, b: Edges, n: int) -> Overlay:
+    """An overlay that only tells about the ground of ``a``, and so needs only the edges west of it."""
+    own, box = b.boxes(), bounds(a, n)[:, b.owner]
+    return overlay(a, b.take((own[:2] <= box[2:] + NEAR).all(axis=0) & (own[3] >= box[1] - NEAR)))
+
+
 def depths(edges: Edges, rise: np.ndarray) -> Overlay:
     """Find the winding numbers beside the edges of a plane graph.
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 
 from landsieve.kernels import rings
 from landsieve.kernels.areas import area_m2, split_m2
-from landsieve.kernels.arrow import in_slices, read_outlines, read_shapes, unnest
-from landsieve.kernels.edges import Edges, bounds, connected, expand, meeting_boxes
+from landsieve.kernels.arrow import in_slices, nest, read_outlines, read_shapes, unnest, write_outlines
+from landsieve.kernels.edges import Edges, bounds, changes, connected, expand, meeting_boxes, present
 from landsieve.kernels.overlay import enclosed, unite
 
 
@@ -30,6 +30,29 @@ def of_stacks(stacks: pa.Array) -> Edges:
     return unite(read_outlines(members), row)
 
 
+def patches_of(stacks: pa.Array) -> tuple[Edges, np.ndarray]:
+    """The edges of each list's union, owned by connected part, and the row of each part."""
+    edges, _, patch = rings.trace(of_stacks(stacks))
+    return edges._replace(owner=patch), edges.owner[changes(patch)]
+
+
+def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> tuple[pa.Array, pa.Array]:
+    """The outlines of all lists of subjects, and for each the covers from its row that its box meets.
+
+    An outline without covers comes as null. With ``dissolve``, covers are the patches of their union.
+    """
+    (outlines, row), (covers, cover_row) = unnest(subjects), unnest(stacks)
+    box = bounds(read_outlines(outlines), len(row))
+    subject, cover = _meeting(row, box, cover_row, bounds(read_outlines(covers), len(cover_row)))
+    if dissolve:
+        needed = present(cover, len(cover_row))
+        edges, cover_row = patches_of(nest(covers.filter(needed), cover_row[needed], len(stacks)))
+        covers = write_outlines(edges, len(cover_row))
+        subject, cover = _meeting(row, box, cover_row, bounds(edges, len(cover_row)))
+    covered = pa.array(np.arange(len(row)), mask=~present(subject, len(row)))
+    return outlines.take(covered), nest(covers.cast(pa.large_binary()).take(cover), subject, len(row))
+
+
 def faults(shapes: pa.Array) -> np.ndarray:
     """Each shape's position in ``rings.FAULTS``."""
     edges, ring_polygon, polygon_row = read_shapes(shapes)
@@ -54,3 +77,13 @@ def overlap_leaders(members: pa.Array, row: np.ndarray) -> np.ndarray:
         leader = connected(len(row), *leader[pairs[:, due][:, hit]])[leader]
         pairs, tries = pairs[:, ~due & (leader[pairs[0]] != leader[pairs[1]])], min(2 * tries, 32)
     return leader
+
+
+def _meeting(row: np.ndarray, box: np.ndarray, other_row: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pair each box with the other boxes of its row that it overlaps."""
+    first = np.searchsorted(other_row, row)
+    i, j = expand(np.searchsorted(other_row, row, side="right") - first, first)
+    for axis in (0, 1):
+        meet = np.flatnonzero((box[axis][i] < other[axis + 2][j]) & (other[axis][j] < box[axis + 2][i]))
+        i, j = i[meet], j[meet]
+    return i, j

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landsieve.functions.shapes import digest
+from landsieve.functions.rows import digest
 from landsieve.operators import grid
 from landsieve.operators.grid import CELL, FRAGMENT, Layer
 from landsieve.operators.skew import lookup
@@ -39,7 +39,7 @@ class Distinct:
 
 def marked(rows: DataFrame, shape: str, *alike: str) -> DataFrame:
     """Add a ``digest`` that rows share if their shapes are stored alike and the columns ``alike`` agree."""
-    return rows.select("*", F.struct(digest(shape), *alike).alias("digest"), F.expr("1L AS n"))
+    return rows.select("*", digest(rows, shape, *alike).alias("digest"), F.expr("1L AS n"))
 
 
 def align(*fragments: DataFrame) -> list[Distinct]:

@@ -64,7 +64,7 @@ def patches(layer: Layer, by: Sequence[str] = ()) -> tuple[Layer, DataFrame]:
     """
     numbered = materialize(
         stacks(layer, by)
-        .select(*by, *CELL, F.inline(regions.seamed_patches("outlines", "cell_level")))
+        .select(*by, *CELL, F.inline(regions.patches("outlines", "cell_level")))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
     return Layer(numbered.drop("seams")), _seam_links(numbered, by)

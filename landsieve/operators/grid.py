@@ -64,7 +64,7 @@ def cut(rows: DataFrame, shape: str, sliver_m2: float | None = None, level: int
     level = Setting.GRID_LEVEL.of(rows.sparkSession) if level is None else level
     fragments = F.inline(regions.cut_shape(shape, level=level, sliver_m2=sliver_m2))
     others = [name for name in rows.columns if name != shape]
-    return _with_cells(spread(rows).select(*others, fragments, F.expr(f"{level} AS cell_level")))
+    return spread(rows).select(*others, fragments)
 
 
 def align(*fragments: DataFrame) -> list[Layer]:
@@ -103,7 +103,7 @@ def align_boxes(*boxed: DataFrame, margin: float = 0.0, level: int | None = None
     level = Setting.GRID_LEVEL.of(boxed[0].sparkSession) if level is None else level
     widened = F.expr(f"""struct(box.xmin - {margin}D AS xmin, box.ymin - {margin}D AS ymin,
                                 box.xmax + {margin}D AS xmax, box.ymax + {margin}D AS ymax)""")
-    boxed = [rows.where("box IS NOT NULL").withColumn("box", widened).drop(*CELL, "vertices") for rows in boxed]
+    boxed = [rows.where("box.xmin IS NOT NULL").withColumn("box", widened).drop(*CELL, "vertices") for rows in boxed]
     placed = [
         rows.selectExpr("*", f"{level} AS cell_level")
         .selectExpr("*", f"explode(sequence({cell_of('box.xmin')}, {cell_of('box.xmax')})) AS cell_x")
@@ -179,10 +179,8 @@ def _crowded_cells(frames: Sequence[DataFrame]) -> DataFrame:
 
 def _cut_finer(fragments: DataFrame) -> DataFrame:
     others = [name for name in fragments.columns if name not in [*CELL, *FRAGMENT, "finer"]]
-    level = F.expr("cell_level + finer")
-    parts = F.posexplode(regions.cut_outline("outline", level)).alias("_no", "_part")
-    fragments = fragments.select(*others, "is_first", level.alias("cell_level"), parts)
-    return _with_cells(fragments.selectExpr(*others, "is_first AND _no = 0 AS is_first", "cell_level", "_part.*"))
+    parts = F.posexplode(regions.cut_outline("outline", F.expr("cell_level + finer"))).alias("_no", "_part")
+    return fragments.select(*others, "is_first", parts).selectExpr(*others, "is_first AND _no = 0 AS is_first", "_part.*")
 
 
 def _repeat_finer(rows: DataFrame) -> DataFrame:
@@ -192,7 +190,3 @@ def _repeat_finer(rows: DataFrame) -> DataFrame:
         last = f"least({cell_of(f'box.{axis}max')}, shiftleft(cell_{axis} + 1, finer) - 1)"
         rows = rows.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     return rows.drop("finer")
-
-
-def _with_cells(fragments: DataFrame) -> DataFrame:
-    return fragments.selectExpr("*", f"{cell_of('box.xmin')} AS cell_x", f"{cell_of('box.ymin')} AS cell_y")

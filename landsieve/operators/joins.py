@@ -6,20 +6,19 @@ once for each pair of fragments whose boxes meet, and its fields become columns
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
 from landsieve.functions import regions
+from landsieve.functions.regions import ColumnFunction
 from landsieve.kernels.edges import NOISE
-from landsieve.operators.dissolve import stacks, without_piles
+from landsieve.operators.dissolve import without_piles
 from landsieve.operators.grid import CELL, Layer, align_boxes, cell_of, cut, enclosing_tile
 from landsieve.operators.skew import lookup
-from landsieve.runtime import materialize
-
-Measure = Callable[..., Column]
+from landsieve.runtime import grouped, materialize
 
 BOXES_MEET = """box_a.xmin <= box_b.xmax AND box_b.xmin <= box_a.xmax
             AND box_a.ymin <= box_b.ymax AND box_b.ymin <= box_a.ymax"""
@@ -33,7 +32,7 @@ IN_CORNER_CELL = " AND ".join(
 OUTSIDE_M2 = "if(inside_m2 > 0, outside_m2, area_m2)"
 
 
-def pairs(left: Layer, right: Layer, measure: Measure | None = None) -> DataFrame:
+def pairs(left: Layer, right: Layer, measure: ColumnFunction | None = None) -> DataFrame:
     """One row per pair of fragments whose boxes meet: the cell, both sides' attributes, the measure.
 
     Filters on the attributes are applied before the measure. A cell with piles is joined in blocks
@@ -77,20 +76,30 @@ def contacts(left: Layer, right: Layer) -> DataFrame:
     )
 
 
-def against_union(subject: Layer, cover: Layer, measure: Measure, on: Sequence[str] = ()) -> DataFrame:
+def against_union(
+    subject: Layer, cover: Layer, measure: ColumnFunction, on: Sequence[str] = (), **options: object
+) -> DataFrame:
     """Measure every fragment of ``subject`` against the union of ``cover``, or of its group ``on``.
 
-    The cover is dissolved once per cell, so the join has one partner per fragment however many
-    features lie there. The measure gets the disjoint patches of it that the fragment's box meets.
+    Both layers are grouped by cell together. The cover is dissolved once there, and only where some
+    fragment comes near it, so no pairs are formed however many features overlap. A pile of the
+    subject is salted, and each salt gets its own copy of the cell's cover.
     """
-    patches = stacks(cover, on).select(*CELL, *on, regions.patches("outlines").alias("covers"))
-    return _against(subject, patches, measure)
-
-
-def against_stack(subject: Layer, cover: Layer, measure: Measure) -> DataFrame:
-    """As ``against_union`` without the dissolving, for a measure whose covers may overlap."""
-    covers = without_piles(cover).groupBy(*CELL).agg(F.expr("sort_array(collect_set(struct(box, outline))) AS covers"))
-    return _against(subject, covers, measure)
+    keys, rows, covers = [*CELL, *on], subject.rows, without_piles(cover, on)
+    carried = [name for name in [*subject.attributes, "area_m2", "outline"] if name not in on]
+    if subject.piles:
+        rows, covers = subject.piles.scatter(rows, subject.attributes), subject.piles.replicate(covers)
+        keys.append("salt")
+    sides = rows.selectExpr(*keys, f"struct({', '.join(carried)}) AS own", "NULL AS cover").union(
+        covers.selectExpr(*keys, "NULL", "outline")
+    )
+    return (
+        grouped(sides, *keys)
+        .agg(F.expr("collect_list(own) AS own"), F.expr("sort_array(collect_set(cover)) AS covers"))
+        .select(*keys, "own", measure.per_cell("own.outline", "covers", **options).alias("measured"))
+        .selectExpr(*CELL, *on, "inline(arrays_zip(own, measured))")
+        .selectExpr(*CELL, *on, "own.*", "measured.*")
+    )
 
 
 def split_by_union(subject: Layer, cover: Layer, on: Sequence[str] = ()) -> DataFrame:
@@ -125,19 +134,6 @@ def share_out(fragments: DataFrame, zones: DataFrame, shape: str) -> DataFrame:
     )
 
 
-def _against(subject: Layer, covers: DataFrame, measure: Measure) -> DataFrame:
-    """A fragment that no cover comes near is not sent to Python, and measures as an empty outline."""
-    rows, keys = subject.rows, covers.columns[:-1]
-    if subject.piles:
-        rows, covers = subject.piles.scatter(rows, subject.attributes), subject.piles.replicate(covers)
-        keys = [*keys, "salt"]
-    near = """filter(covers, c -> c.box.xmin < box.xmax AND box.xmin < c.box.xmax
-                              AND c.box.ymin < box.ymax AND box.ymin < c.box.ymax).outline AS near"""
-    rows = rows.join(covers, keys, "left").selectExpr(*subject.rows.columns, near)
-    measured = measure(F.expr("if(array_size(near) > 0, outline, NULL)"), "near")
-    return rows.select(*subject.rows.columns, regions.fields(measured))
-
-
 def _side(layer: Layer, name: str) -> DataFrame:
     return layer.rows.selectExpr(*CELL, *layer.attributes, *_geometry(layer, name))
 

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landsieve.functions.rows import row_digest
+from landsieve.functions.rows import digest
 from landsieve.plans.stages import timestamp
 from landsieve.runtime import together
 from landsieve.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def restore(warehouse: Warehouse, backup: str | None = None) -> dict[str, DataFr
 def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
     """Each table's schema, row count and a checksum that does not depend on row order."""
     hashes = (
-        rows.select(F.lit(name).alias("name"), F.xxhash64(row_digest(rows)).alias("hash")) for name, rows in tables.items()
+        rows.select(F.lit(name).alias("name"), F.xxhash64(digest(rows)).alias("hash")) for name, rows in tables.items()
     )
     sums = reduce(DataFrame.union, hashes).groupBy("name").agg(
         F.expr("count(*)"), F.expr("string(sum(CAST(hash AS decimal(20, 0))))")

@@ -21,7 +21,6 @@ NUMBERS = {
     "log_area": "ln(area_m2 / 4e4)",
     "log_area_squared": "pow(ln(area_m2 / 4e4), 2)",
     "log_vertices": "ln(least(n_vertices, 64) / 12)",
-    "box_filling": "try_divide(planar_deg2, (box.xmax - box.xmin) * (box.ymax - box.ymin))",
     "has_several_polygons": "n_polygons > 1",
     "has_holes": "n_rings > n_polygons",
     "is_empty": "area_m2 = 0",
@@ -62,7 +61,6 @@ def _describe(alerts: DataFrame, categories: Sequence[str], *columns: Column) ->
     measured = spread(alerts).select(
         "*",
         regions.fields(regions.measure(shape)),
-        shapes.bounding_box(shape).alias("box"),
         shapes.polygon_count(shape).alias("n_polygons"),
         shapes.ring_count(shape).alias("n_rings"),
         shapes.vertex_count(shape).alias("n_vertices"),
@@ -82,9 +80,10 @@ def _fit_and_score(examples: DataFrame) -> DataFrame:
     if not frequent:
         return others.selectExpr("object_id", "label", "0.5D")
 
-    inputs = F.concat("numbers", F.transform(F.lit(frequent), lambda tag: F.array_contains("tags", tag).cast("double")))
-    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=20, tol=1e-4)
-    model = learner.fit(training.select(array_to_vector(inputs).alias("features"), F.expr("double(label) AS label")))
+    inputs = [F.expr(f"numbers[{k}]") for k in range(len(NUMBERS))]
+    inputs += [F.array_contains("tags", tag).cast("double") for tag in frequent]
+    vectors = training.select(array_to_vector(F.array(inputs)).alias("features"), F.expr("double(label) AS label"))
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=20, tol=1e-4).fit(vectors)
     intercept, *weights = (round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
-    margin = F.aggregate(F.zip_with(inputs, F.lit(weights), lambda x, w: x * w), F.lit(intercept), lambda a, b: a + b)
+    margin = sum((value * weight for value, weight in zip(inputs, weights)), intercept)
     return others.select("object_id", "label", 1 / (1 + F.exp(-margin)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,15 +145,16 @@ def covered(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
 
 
 def estimated_outside_share(alerts: DataFrame, mask: Mask) -> DataFrame:
-    """A scan-line estimate of the share of each non-empty alert that lies outside the mask."""
-    estimates = joins.against_stack(*mask.align(fragments(alerts, "object_id")), regions.estimate_inside)
+    """A scan-line estimate of the share of each non-empty alert outside the mask, which is not dissolved."""
+    layers = mask.align(fragments(alerts, "object_id"))
+    estimates = joins.against_union(*layers, regions.estimate_inside, dissolve=False)
     share = "round(1 - coalesce(try_divide(sum(area_m2 * inside_share), sum(area_m2)), 0), 4)"
     return estimates.groupBy("object_id").agg(F.expr(f"greatest(0D, least(1D, {share})) AS outside_share"))
 
 
 def _outside_parts(alerts: DataFrame, mask: Mask) -> DataFrame:
     """Every fragment with its own area, whether it ``overlaps`` the mask, and the outline that is left."""
-    clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), partial(regions.clip, outside=True))
+    clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), regions.clip, outside=True)
     return clipped.selectExpr(
         "object_id", "area_m2", "inside_m2 > 0 AS overlaps", "if(inside_m2 > 0, clipped, outline) AS outline"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landsieve.functions import regions
 from landsieve.functions.attributes import alert_date
-from landsieve.functions.rows import row_digest
+from landsieve.functions.rows import digest
 from landsieve.functions.shapes import vertex_count
 from landsieve.kernels.edges import NOISE
 from landsieve.operators.skew import lookup
@@ -24,16 +24,18 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> Data
     """The null and the repeated values of key columns, with how many rows and distinct rows have each."""
 
     def key_values(name: str, rows: DataFrame) -> DataFrame:
-        values = ", ".join(f"'{key}', string(`{key}`)" for key in keys)
-        digests = rows.select(F.lit(name).alias("table_name"), row_digest(rows).alias("row"), *keys)
-        return digests.selectExpr("table_name", f"explode(map({values})) AS (column_name, key_value)", "row")
-
-    value = ["table_name", "column_name", "key_value"]
+        values = ", ".join(f"'{key}', struct(string(`{key}`) AS value)" for key in keys)
+        digests = rows.select(F.lit(name).alias("table_name"), digest(rows).alias("row"), *keys)
+        return digests.selectExpr("table_name", f"explode(map({values})) AS (column_name, key)", "row")
+
+    value = ["table_name", "column_name", "key"]
+    values = reduce(DataFrame.union, (key_values(name, rows) for name, rows in tables.items()))
+    # Counting reads only the key columns. Whole rows are compared just for the few values that it finds.
+    counted = values.groupBy(*value).agg(F.expr("count(*) AS n_rows")).where("key.value IS NULL OR n_rows > 1")
     return (
-        reduce(DataFrame.union, (key_values(name, rows) for name, rows in tables.items()))
-        .groupBy(*value)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT row) AS n_distinct_rows"))
-        .where("key_value IS NULL OR n_rows > 1")
+        lookup(values, materialize(counted), value, "inner")
+        .groupBy("table_name", "column_name", F.expr("key.value AS key_value"), "n_rows")
+        .agg(F.expr("count(DISTINCT row) AS n_distinct_rows"))
     )
 
 

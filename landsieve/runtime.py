@@ -17,9 +17,10 @@ from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from landsieve.files import Location, TemporaryFolder
+from landsieve.files import Location, TemporaryFolder, input_paths
 
-ROW_GROUP_BYTES = 128 * 2**20
+# Spark reads no less than a split in one task, and cannot divide a row group, which is at most this large.
+SPLIT_BYTES, ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
 # Less input than this is not worth a task of its own.
 BYTES_PER_TASK = 2**19
 
@@ -119,7 +120,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to more cores if their files are too few and too small to occupy them."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
     tasks = min(cores, size // BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * ROW_GROUP_BYTES or len(rows._jdf.inputFiles()) >= tasks:
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES or len(paths := input_paths(rows)) >= tasks:
+        return rows
+    if size >= tasks * SPLIT_BYTES and sum(Location(rows.sparkSession, path).row_groups() for path in paths) >= tasks:
         return rows
     return rows.repartition(tasks)
 

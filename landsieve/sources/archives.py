@@ -20,11 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landsieve.config import Setting
-from landsieve.files import Location, file_names
+from landsieve.files import Location, input_paths
 from landsieve.functions.shapes import SHAPE, vertex_count
 from landsieve.operators.changes import latest
 from landsieve.operators.skew import HotKeys, lookup
-from landsieve.runtime import materialize, spread, stored_bytes
+from landsieve.runtime import ROW_GROUP_BYTES, materialize, spread, stored_bytes
 from landsieve.sources import shapefile
 
 MASK_FIELDS = ("class_name", "path_row", "county")
@@ -89,14 +89,15 @@ def with_currency(deliveries: DataFrame) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as archives; raises FileNotFoundError if there is none."""
     source = spark.read.format("binaryFile").load(folder) if Location(spark, folder).exists() else None
-    listed = file_names(source) if source else []
+    listed = input_paths(source) if source else []
     if not listed:
         raise FileNotFoundError(f"there is no archive in {folder}")
-    files = source.selectExpr("substring_index(path, '/', -1) AS name", "modificationTime", "content")
-    tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(files) // Setting.TASK_BYTES.of(spark))
+    name = "substring_index(path, '/', -1) AS name"
+    files = source.selectExpr(name, "modificationTime", "content")
+    tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(files) // ROW_GROUP_BYTES)
     # Spark's scan skips empty files, but they are failed deliveries and must be reported as such.
-    empty = spark.createDataFrame(pa.table({"name": listed})).join(files.select("name"), "name", "left_anti")
-    files = files.unionByName(empty, allowMissingColumns=True).coalesce(tasks)
+    empty = spark.createDataFrame(pa.table({"path": listed})).selectExpr(name).join(files, "name", "left_anti")
+    files = files.unionByName(empty, allowMissingColumns=True).repartition(tasks, "name")
     time, number, rest = (f"regexp_extract(name, '{DELIVERY_NAME}', {group})" for group in (1, 2, 3))
     return files.selectExpr(
         f"coalesce(try_cast({number} AS bigint), xxhash64(name)) AS archive_id",

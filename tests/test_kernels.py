@@ -21,9 +21,9 @@ LAYOUTS = {"exact": 1, "turned": 1.37 * np.exp(0.61j)}
 
 def kernel(function, *columns, **options) -> list:
     """Run the body of a column function on a batch, and check that no row depends on the others."""
-    results = function.__wrapped__(*columns, **options).to_pylist()
+    results = function.kernel(*columns, **options).to_pylist()
     for k in range(0, len(results), 3):
-        (alone,) = function.__wrapped__(*(column[k : k + 1] for column in columns), **options).to_pylist()
+        (alone,) = function.kernel(*(column[k : k + 1] for column in columns), **options).to_pylist()
         assert numbers(alone) == pytest.approx(numbers(results[k]), rel=1e-12, abs=1e-6)
     return results
 
@@ -192,7 +192,7 @@ def test_batches_without_any_ground(shapes):
     assert kernel(regions.measure, column) == [{"area_m2": 0, "planar_deg2": 0}] * n
     assert kernel(regions.repair, column) == [[] if shape else None for shape in shapes]
     assert kernel(regions.contact, empty, empty) == [{"contact": 0}] * n
-    assert kernel(regions.patches, stacks([[shape] for shape in shapes])) == [[]] * n
+    assert kernel(regions.patch_areas, stacks([[shape] for shape in shapes])) == [[]] * n
 
 
 @pytest.mark.parametrize("points", [frame(0, 0, 1, 1)[:-1], ring((0, 0), (1, 0), (float("nan"), 1))])
