@@ -89,5 +89,5 @@ class TemporaryFolder(Location):
 
 def input_paths(rows: DataFrame) -> list[str]:
     """``rows.inputFiles()`` as plain paths, fetched from the JVM in one call instead of one per file."""
-    joined = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\r\n", rows._jdf.inputFiles())
-    return [unquote(uri) for uri in joined.split("\r\n") if uri]
+    joined = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("  ", rows._jdf.inputFiles())
+    return [unquote(uri) for uri in joined.split("  ") if uri]

@@ -29,5 +29,7 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def newer_than(rows: DataFrame, known: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The rows that come after their key's known version. Both sides have one row per key."""
     version = f"struct({', '.join(order)})"
+    # Narrowing first lets a small batch filter a large table, which then need not be shuffled.
+    known = known.join(rows.select(key), key, "left_semi")
     known = known.selectExpr(f"{key} AS known_key", f"{version} AS known_version")
     return rows.join(known, F.expr(f"{key} = known_key AND {version} <= known_version"), "left_anti")

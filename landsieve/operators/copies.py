@@ -1,40 +1,63 @@
 """Let one row stand in for all copies of a shape.
 
-A shape that is entered n times overlaps itself in n² pairs. Jobs whose result does not list those
-pairs work on the distinct shapes, and hand the outcome back to the copies at the end.
+A shape that is entered n times overlaps itself in n² pairs. So pairs are formed and measured among
+the distinct shapes, and the outcome is handed back to the copies at the very end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landsieve.config import Setting
 from landsieve.functions.rows import digest
 from landsieve.operators import grid
 from landsieve.operators.grid import CELL, FRAGMENT, Layer
-from landsieve.operators.skew import lookup
-from landsieve.runtime import materialize_all
+from landsieve.operators.skew import HotKeys, lookup
+from landsieve.runtime import keep_apart, materialize_all
+
+# The columns that ``marked`` adds, and that fragments must carry for their copies to be merged.
+MARKS = ("digest", "n")
 
 
 @dataclass(frozen=True)
 class Distinct:
     """A layer whose rows each stand for ``n`` copies, and carry the smallest of their attributes.
 
-    The first attribute is the key. ``originals`` are the fragments from before copies were merged.
+    The first attribute is the key. If no copies were merged, ``merged`` and ``originals`` are None.
     """
 
     layer: Layer
+    merged: DataFrame | None = None
     originals: DataFrame | None = None
 
-    def for_all_copies(self, results: DataFrame) -> DataFrame:
-        """Repeat the results of a key for every row that it stands for."""
-        if self.originals is None:
+    def for_all_copies(self, results: DataFrame, suffix: str = "") -> DataFrame:
+        """Repeat each row of results for every copy that its key stands for, with the copy's attributes.
+
+        In ``results``, the names of the key and of any other attributes end in ``suffix``.
+        """
+        if self.merged is None:
             return results
-        key = self.layer.attributes[0]
-        stand_ins, copies = (rows.where("is_first").select(key, "digest") for rows in (self.layer.rows, self.originals))
-        return lookup(copies, results.join(stand_ins, key).drop(key), ["digest"], "inner").select(*results.columns)
+        key, *others = (name for name in self.layer.attributes if name not in MARKS and name + suffix in results.columns)
+        rows = results.withColumnRenamed(key + suffix, "stand_in").drop(*(name + suffix for name in others))
+        copies = lookup(self.originals.where("is_first"), self._stand_ins.select("digest", "stand_in"), ["digest"])
+        copies = copies.selectExpr("stand_in", *(f"{name} AS {name}{suffix}" for name in (key, *others)))
+        place = ["stand_in", "salt"]
+        repeated = keep_apart(self._frequent.replicate(rows), *place)
+        return repeated.join(self._frequent.scatter(copies, [key + suffix]), place).select(*results.columns)
+
+    @property
+    def _stand_ins(self) -> DataFrame:
+        salts = f"ceil(n / {Setting.CELL_FRAGMENTS.of(self.merged.sparkSession)}) AS salts"
+        return self.merged.where("is_first").selectExpr("digest", f"{self.layer.attributes[0]} AS stand_in", salts)
+
+    @cached_property
+    def _frequent(self) -> HotKeys:
+        return HotKeys.listed(self._stand_ins, ["stand_in"])
 
 
 def marked(rows: DataFrame, shape: str, *alike: str) -> DataFrame:
@@ -42,16 +65,16 @@ def marked(rows: DataFrame, shape: str, *alike: str) -> DataFrame:
     return rows.select("*", digest(rows, shape, *alike).alias("digest"), F.expr("1L AS n"))
 
 
-def align(*fragments: DataFrame) -> list[Distinct]:
-    """As ``grid.align``, but if some cell is crowded, the copies among ``marked`` rows are merged first."""
+def align(*fragments: DataFrame, by: Callable[..., list[Layer]] | None = None) -> list[Distinct]:
+    """Align fragments, by default with ``grid.align``. If some cell is crowded, marked copies are merged first."""
     fragments = materialize_all(*fragments)
     if not grid.is_crowded(*fragments):
-        return [Distinct(Layer(rows)) for rows in fragments]
-    layers = grid.align(*(_merged(rows) if "digest" in rows.columns else rows for rows in fragments))
-    return list(map(Distinct, layers, fragments))
+        return list(map(Distinct, by(*fragments) if by else map(Layer, fragments)))
+    merged = materialize_all(*(_merge(rows) if "digest" in rows.columns else rows for rows in fragments))
+    return list(map(Distinct, (by or grid.align)(*merged), merged, fragments))
 
 
-def _merged(fragments: DataFrame) -> DataFrame:
+def _merge(fragments: DataFrame) -> DataFrame:
     place = [*CELL, "digest"]
     how = {"n": F.sum, **dict.fromkeys(FRAGMENT, F.first)}
     values = (how.get(name, F.min)(name).alias(name) for name in fragments.columns if name not in place)

@@ -15,7 +15,7 @@ from landsieve.kernels.edges import NOISE
 from landsieve.operators.graph import components
 from landsieve.operators.grid import CELL, Layer
 from landsieve.operators.skew import HotKeys, join_null_safe
-from landsieve.runtime import grouped, materialize, stored_bytes
+from landsieve.runtime import grouped, keep_apart, materialize, stored_bytes
 
 # Partial unions of a pile are merged this many at a time.
 UNIONS_PER_MERGE = 16
@@ -121,7 +121,7 @@ def overlap_links(layer: Layer) -> DataFrame:
 
 def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copies of an outline may fill a salt, so they are dropped before the shuffle."""
-    stacked = rows.groupBy(*keys, "salt").agg(F.expr(DISTINCT_OUTLINES))
+    stacked = keep_apart(rows.groupBy(*keys, "salt").agg(F.expr(DISTINCT_OUTLINES)), "salt", *keys)
     return stacked.select(*keys, "salt", regions.fields(regions.union("outlines"))).drop("area_m2", "vertices")
 
 

@@ -27,11 +27,13 @@ def components(links: DataFrame, seed: int = 0) -> DataFrame:
     if links.count() <= Setting.TASK_LINKS.of(links.sparkSession):
         return materialize(links.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint"))
 
+    # Links often lead to the smallest node nearby, and the first pass makes use of that.
+    rank_a, rank_b = (f"xxhash64({seed}, {end})" if seed else end for end in "ab")
     merges = materialize(
         _both_ways(links)
         .groupBy("a")
-        .agg(F.expr(f"min(struct(xxhash64({seed}, b) AS rank, b AS node)) AS best"))
-        .selectExpr("a AS node", f"least(best, struct(xxhash64({seed}, a) AS rank, a AS node)).node AS hub")
+        .agg(F.expr(f"if(min({rank_b}) < {rank_a}, min_by(b, {rank_b}), a) AS hub"))
+        .withColumnRenamed("a", "node")
     )
     names = merges.groupBy("hub").agg(F.expr("min(node) AS merged"))
     merges = materialize(lookup(merges, names, ["hub"]).select("node", "merged"))

@@ -126,50 +126,52 @@ def enclosing_tile(level: int) -> list[str]:
 
 def _balance(frames: Sequence[DataFrame], split: Callable[[DataFrame], DataFrame]) -> list[Layer]:
     """Split crowded cells in all frames alike. Each pass rewrites only the rows in such cells."""
+    if not is_crowded(*frames):
+        return list(map(Layer, frames))
+    numbers = range(len(frames))
     settled: list[list[DataFrame]] = [[] for _ in frames]
-    piles: list[DataFrame] = []
-    while not (crowded := _crowded_cells(frames)).isEmpty():
-        crowded = materialize(crowded)
-        piles.append(crowded.where("finer = 0"))
-        splits = crowded.where("finer > 0").select(*CELL, "finer")
-        count = splits.count()
-        if not count:
+    listed, n_listed, most = [], 0, [1 for _ in frames]
+    while True:
+        listed.append(materialize(_crowded_cells(frames)))
+        largest = (f"nvl(max(salts_{k}) FILTER (WHERE finer = 0), 1)" for k in numbers)
+        count, n_splits, *salts = listed[-1].selectExpr("count(*)", "count_if(finer > 0)", *largest).first()
+        n_listed, most = n_listed + count, list(map(max, most, salts))
+        if not n_splits:
             break
-        splits = broadcast_if_few(splits, count)
+        splits = broadcast_if_few(listed[-1].where("finer > 0").select(*CELL, "finer"), n_splits)
         for parts, frame in zip(settled, frames):
             parts.append(frame.join(splits, CELL, "left_anti"))
         frames = materialize_all(*(split(frame.join(splits, CELL)) for frame in frames))
 
     def piles_of(k: int) -> HotKeys:
-        if not piles:
-            return HotKeys(CELL)
-        return HotKeys.listed(reduce(DataFrame.union, piles).withColumnRenamed(f"salts_{k}", "salts"), CELL)
+        piles = reduce(DataFrame.union, listed).where(f"finer = 0 AND salts_{k} > 1").selectExpr(*CELL, f"salts_{k} AS salts")
+        return HotKeys(CELL, broadcast_if_few(piles, n_listed) if most[k] > 1 else None, most[k])
 
-    return [
-        Layer(reduce(DataFrame.unionByName, [*parts, frame]), piles_of(k))
-        for k, (parts, frame) in enumerate(zip(settled, frames))
-    ]
+    return [Layer(reduce(DataFrame.unionByName, [*settled[k], frames[k]]), piles_of(k)) for k in numbers]
 
 
 def _crowded_cells(frames: Sequence[DataFrame]) -> DataFrame:
-    """The overfull cells: by how many levels to go ``finer``, and the salts each frame needs."""
+    """The overfull cells: by how many levels to go ``finer``, and the salts each frame needs.
+
+    ``span`` is the size of a cell's rows and ``scatter`` how far apart they lie, as shares of its side.
+    """
     spark = frames[0].sparkSession
     max_rows, max_vertices = Setting.CELL_FRAGMENTS.of(spark), Setting.FRAGMENT_VERTICES.of(spark)
-    span = f"least(1, greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {CELLS_PER_DEGREE}) AS span"
     loads = reduce(DataFrame.union, (
-        frame.selectExpr(*CELL, f"{k} AS frame", span, "vertices" if "vertices" in frame.columns else "0L AS vertices")
+        frame.selectExpr(*CELL, f"{k} AS frame", "box.*", "vertices" if "vertices" in frame.columns else "0L AS vertices")
         for k, frame in enumerate(frames)
     ))
     salts = [f"salts_{k}" for k in range(len(frames))]
     fullest = f"greatest(1, {', '.join(salts)})"
-    for_rows = f"if({fullest} > 1, least(ceil(log(4, {fullest})) + 1, floor(-log2(2 * span + 1e-9))), 0)"
+    for_rows = f"if({fullest} > 1 AND scatter > span / 2, least(ceil(log(4, {fullest})) + 1, floor(-log2(2 * span))), 0)"
     for_vertices = f"if(vertices > {max_vertices}, ceil(log(4, vertices / {max_vertices})) + 1, 0)"
     finer = f"int(least(greatest({for_rows}, {for_vertices}), {LEVELS_PER_SPLIT}, {FINEST_LEVEL} - cell_level))"
     return (
         loads.groupBy(*CELL)
         .agg(
             *(F.expr(f"ceil(count_if(frame = {k}) / {max_rows}) AS {name}") for k, name in enumerate(salts)),
-            F.expr("avg(span) AS span"),
+            F.expr(f"avg(greatest(xmax - xmin, ymax - ymin)) * {CELLS_PER_DEGREE} AS span"),
+            F.expr(f"sqrt(var_pop(xmin) + var_pop(ymin)) * {CELLS_PER_DEGREE} AS scatter"),
             F.expr("max(vertices) AS vertices"),
         )
         .where(f"{fullest} > 1 OR vertices > {max_vertices}")

@@ -18,7 +18,7 @@ from landsieve.kernels.edges import NOISE
 from landsieve.operators.dissolve import without_piles
 from landsieve.operators.grid import CELL, Layer, align_boxes, cell_of, cut, enclosing_tile
 from landsieve.operators.skew import lookup
-from landsieve.runtime import grouped, materialize
+from landsieve.runtime import grouped, keep_apart, materialize
 
 BOXES_MEET = """box_a.xmin <= box_b.xmax AND box_b.xmin <= box_a.xmax
             AND box_a.ymin <= box_b.ymax AND box_b.ymin <= box_a.ymax"""
@@ -36,19 +36,16 @@ def pairs(left: Layer, right: Layer, measure: ColumnFunction | None = None) -> D
     """One row per pair of fragments whose boxes meet: the cell, both sides' attributes, the measure.
 
     Filters on the attributes are applied before the measure. A cell with piles is joined in blocks
-    of bounded size, and exact copies within a block are measured once.
+    of bounded size: each side is salted by its own piles, and repeated for the other side's.
     """
-    piled = bool(left.piles or right.piles)
-    a = _blocks(left, right, "a", "b") if piled else _side(left, "a")
-    b = _blocks(right, left, "b", "a") if piled else _side(right, "b")
-    met = a.join(b, [*CELL, "salt_a", "salt_b"] if piled else CELL).where(BOXES_MEET)
-    if left.replicated:
-        met = met.where(IN_CORNER_CELL)
+    a, b, keys = _side(left, "a"), _side(right, "b"), CELL
+    if left.piles or right.piles:
+        keys = [*CELL, "salt_a", "salt_b"]
+        a = keep_apart(right.piles.replicate(left.piles.scatter(a, [*left.attributes, "box_a"], "salt_a"), "salt_b"), *keys)
+        b = keep_apart(left.piles.replicate(right.piles.scatter(b, [*right.attributes, "box_b"], "salt_b"), "salt_a"), *keys)
+    met = a.join(b, keys).where(f"{BOXES_MEET} AND {IN_CORNER_CELL}" if left.replicated else BOXES_MEET)
     measured = [regions.fields(measure("outline_a", "outline_b"))] if measure else []
-    if not piled:
-        return met.select(*CELL, *left.attributes, *right.attributes, *measured)
-    met = met.select(*CELL, "copies_a", "copies_b", *measured)
-    return met.selectExpr("*", "inline(copies_a)").selectExpr("*", "inline(copies_b)").drop("copies_a", "copies_b")
+    return met.select(*CELL, *left.attributes, *right.attributes, *measured)
 
 
 def overlaps(left: Layer, right: Layer) -> DataFrame:
@@ -135,25 +132,5 @@ def share_out(fragments: DataFrame, zones: DataFrame, shape: str) -> DataFrame:
 
 
 def _side(layer: Layer, name: str) -> DataFrame:
-    return layer.rows.selectExpr(*CELL, *layer.attributes, *_geometry(layer, name))
-
-
-def _blocks(layer: Layer, other: Layer, name: str, other_name: str) -> DataFrame:
-    """One side of a join in blocks: salted by its own piles, and repeated for the other side's.
-
-    Each row holds the attributes of its ``copies``. Only rows in a pile are grouped to find these,
-    and only within a salt, which bounds the list.
-    """
-    salt, attributes = f"salt_{name}", f"struct({', '.join(layer.attributes)})"
-    rows = layer.piles.scatter(layer.rows, [*layer.attributes, "box"], salt)
-    place = [F.expr(column) for column in (*CELL, salt, *_geometry(layer, name))]
-    blocks = rows.where("NOT is_hot").select(*place, F.expr(f"array({attributes}) AS copies_{name}"))
-    if layer.piles:
-        blocks = blocks.union(rows.where("is_hot").groupBy(*place).agg(F.expr(f"collect_set({attributes})")))
-    # Blocks are few bytes and much work, so Spark must not merge their partitions by size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return other.piles.replicate(blocks, f"salt_{other_name}").repartition(tasks, *CELL, "salt_a", "salt_b")
-
-
-def _geometry(layer: Layer, name: str) -> list[str]:
-    return [f"{column} AS {column}_{name}" for column in ("box", "outline") if column in layer.rows.columns]
+    geometry = (f"{column} AS {column}_{name}" for column in ("box", "outline") if column in layer.rows.columns)
+    return layer.rows.selectExpr(*CELL, *layer.attributes, *geometry)

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
-from landsieve.runtime import materialize, stored_bytes
+from landsieve.runtime import keep_apart, materialize, stored_bytes
+
+# A row that is needed more often than this is repeated in two steps, with a shuffle in between.
+REPEATS_PER_STEP = 4096
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,7 +72,12 @@ class HotKeys:
 
     def replicate(self, rows: DataFrame, salt: str = "salt") -> DataFrame:
         """Repeat each row for every salt of its key."""
-        return self.with_salts(rows).selectExpr("*", f"explode(sequence(0L, salts - 1)) AS {salt}").drop("salts")
+        rows, first, last = self.with_salts(rows), "0L", "salts - 1"
+        if self.most > REPEATS_PER_STEP:
+            rows = rows.selectExpr("*", f"explode(sequence({first}, {last}, {REPEATS_PER_STEP})) AS _first")
+            rows = keep_apart(rows, *self.keys, "_first")
+            first, last = "_first", f"least(_first + {REPEATS_PER_STEP}, salts) - 1"
+        return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {salt}").drop("salts", "_first")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

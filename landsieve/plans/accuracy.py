@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions.attributes import alert_date, is_of_year, season
 from landsieve.operators import copies, grid, joins
-from landsieve.plans.alerts import fragments
-from landsieve.plans.mask import Mask, grounds
+from landsieve.plans.alerts import fragments, marked_fragments
+from landsieve.plans.mask import grounds, marked_grounds
 
 
 def against_own_season(
@@ -44,11 +44,8 @@ def confirmation(alerts: DataFrame, features: DataFrame, rules: Rules, seasons:
 
 def omission(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """Per feature of the year with ground: how much of it the season's alerts had found, and when first."""
-    alerts = copies.marked(alerts.where(season() == rules.year), "ogr_geometry")
-    mapped, reported = copies.align(
-        Mask.of_year(copies.marked(features, "geom"), rules, "gid", "digest").fragments,
-        fragments(alerts, "object_id", "digest", "n", alert_date().alias("day")),
-    )
+    reports = marked_fragments(alerts.where(season() == rules.year), "object_id", alert_date().alias("day"))
+    mapped, reported = copies.align(marked_grounds(features, rules), reports)
     layers = mapped.layer.select("gid"), reported.layer.select("object_id", "n", "day")
     found = joins.overlaps(*layers).groupBy("gid").agg(F.expr("sum(n) AS n"), F.expr("min(day) AS day"))
     return mapped.for_all_copies(joins.split_by_union(*layers).join(found, "gid", "left")).selectExpr(

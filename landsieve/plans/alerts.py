@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Columns, Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import is_past
-from landsieve.operators import grid, joins
+from landsieve.operators import copies, grid, joins
 from landsieve.operators.changes import last_changes
 from landsieve.runtime import materialize, spread
 from landsieve.sources import wkb
@@ -36,6 +36,11 @@ def fragments(alerts: DataFrame, *columns: Column | str) -> DataFrame:
     return grid.cut(alerts.select(*columns, "ogr_geometry"), "ogr_geometry")
 
 
+def marked_fragments(alerts: DataFrame, *columns: Column | str) -> DataFrame:
+    """As ``fragments``, for ``copies.align``. The first column must identify an alert."""
+    return fragments(copies.marked(alerts, "ogr_geometry"), *columns, *copies.MARKS)
+
+
 def with_valid_shapes(alerts: DataFrame) -> DataFrame:
     """The alerts with each invalid shape replaced by a valid multipolygon of its region."""
     return spread(alerts).withColumn("ogr_geometry", regions.made_valid("ogr_geometry"))

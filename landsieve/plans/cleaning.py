@@ -37,7 +37,7 @@ class Job:
     ``archives``, a folder of zipped shapefiles, imports the mask instead of taking it from a source.
     ``production`` maps the warehouse tables that lose the rows of alerts that are not kept to their
     sources. A table that is not in the warehouse yet is first copied from its source.
-    ``in_place`` leaves only the kept rows in ``alerts``, which must then be a warehouse table.
+    ``in_place`` names a warehouse table that is cleaned down to its kept rows; ``alerts`` is its source.
     ``quarantine`` sets rows with a bad key or geometry aside, where they would else stop the run.
     """
 
@@ -46,7 +46,7 @@ class Job:
     mask: Source | None = None
     archives: str | None = None
     production: Mapping[str, Source] = field(default_factory=dict)
-    in_place: bool = False
+    in_place: str | None = None
     quarantine: bool = False
     backup: bool = False
     rules: Rules = Rules()
@@ -57,8 +57,6 @@ class Job:
     def __post_init__(self) -> None:
         if (self.mask is None) == (self.archives is None):
             raise ValueError("give either a mask or a folder of archives")
-        if self.in_place and not isinstance(self.alerts, str):
-            raise ValueError("cleaning in place needs the name of a warehouse table")
 
 
 @dataclass(frozen=True)
@@ -119,7 +117,8 @@ class _Cleaning:
         self.spark, self.job, self.rules = spark, job, job.rules
         self.warehouse = Warehouse(spark, job.warehouse)
         self.names = job.tables.of(job.rules.year)
-        self.shrinking = [*job.production, *([job.alerts] if job.in_place else [])]
+        # The tables that lose rows, with their sources.
+        self.shrinking = {**job.production, **({job.in_place: job.alerts} if job.in_place else {})}
         self.journal = journal_of(spark, job)
         # Each alert's rule stays with the run's record, to explain it later and to resume from.
         self.decisions = Table(self.journal.folder / "decisions")
@@ -134,7 +133,7 @@ class _Cleaning:
         return [
             stage(self.check_inputs),
             stage(self.import_mask, names.imported_mask, names.rejected_archives, when=job.archives),
-            stage(self.copy_production, *job.production, when=job.production)
+            stage(self.copy_tables, *self.shrinking, when=self.shrinking)
             + stage(self.prepare_mask, names.prepared_mask)
             + stage(self.route_alerts),
             stage(self.audit, names.audit)
@@ -143,12 +142,12 @@ class _Cleaning:
             + stage(self.write_result_mask, names.result_mask)
             + stage(self.back_up, when=job.backup and self.shrinking),
             *([Stage(f"delete_from_{name}", partial(self.delete_from, name), [name])] for name in job.production),
-            stage(self.leave_kept_alerts, job.alerts, when=job.in_place),
+            stage(self.leave_kept_alerts, job.in_place, when=job.in_place),
         ]
 
     def check_inputs(self) -> None:
         for name in self.job.production:
-            require_columns(self.production(name), name, {self.job.columns.uuid: ANY_TYPE})
+            require_columns(self.current(name), name, {self.job.columns.uuid: ANY_TYPE})
         if not self.job.archives:
             mask_features(self.source(self.job.mask), self.job.columns)
         elif self.unpacked.deliveries.where("status = 'ok'").isEmpty():
@@ -164,9 +163,9 @@ class _Cleaning:
         elif not self.profile.accepted().join(self.decisions.read(), "object_id", "left_anti").isEmpty():
             raise RuntimeError("alerts were added since this run routed them; start a run under another name")
 
-    def copy_production(self) -> None:
-        missing = [name for name in self.job.production if not self.warehouse[name].exists()]
-        self.warehouse.replace({name: self.production(name) for name in missing})
+    def copy_tables(self) -> None:
+        missing = [name for name in self.shrinking if not self.warehouse[name].exists()]
+        self.warehouse.replace({name: self.current(name) for name in missing})
 
     def import_mask(self) -> None:
         mask.write_import(self.warehouse, self.unpacked, self.names)
@@ -182,7 +181,7 @@ class _Cleaning:
         reports.audit(self.warehouse[self.names.audit], counts, self.elapsed().total_seconds())
 
     def back_up(self) -> None:
-        backup.create(self.warehouse, self.shrinking)
+        backup.create(self.warehouse, list(self.shrinking))
 
     def write_quarantine(self) -> None:
         self.warehouse[self.names.quarantine].replace(self.profile.quarantined())
@@ -200,14 +199,14 @@ class _Cleaning:
         table.replace(self.keep_list.split(table.read()).surviving)
 
     def leave_kept_alerts(self) -> None:
-        self.warehouse[self.job.alerts].replace(self.later_sent_to(KEPT).select("_row.*"))
+        self.warehouse[self.job.in_place].replace(self.later_sent_to(KEPT).select("_row.*"))
 
     def preview(self) -> DataFrame:
         features = self.unpacked.current_features() if self.job.archives else self.features()
         routed = materialize(self.routed(features).select("uuid", "class_name", "destination"))
         moved = {"removables": routing.sent_to(routed, REMOVED), "result_mask": routing.sent_to(routed, RESULT_MASK)}
         keep_list = self.keep_list_of(routed)
-        affected = {name: keep_list.split(self.production(name)).deleted for name in self.job.production}
+        affected = {name: keep_list.split(self.current(name)).deleted for name in self.job.production}
         if self.job.quarantine:
             affected["quarantine"] = self.profile.quarantined()
         own_class = self.job.columns.class_name
@@ -228,8 +227,8 @@ class _Cleaning:
             return self.warehouse[self.names.imported_mask].read()
         return mask_features(self.source(self.job.mask), self.job.columns)
 
-    def production(self, name: str) -> DataFrame:
-        return self.source(name if self.warehouse[name].exists() else self.job.production[name])
+    def current(self, name: str) -> DataFrame:
+        return self.source(name if self.warehouse[name].exists() else self.shrinking[name])
 
     def source(self, table: Source) -> DataFrame:
         if not isinstance(table, str):
@@ -248,7 +247,7 @@ class _Cleaning:
     @cached_property
     def profile(self) -> Profile:
         job = self.job
-        alerts = self.warehouse[job.alerts].read() if job.in_place else self.source(job.alerts)
+        alerts = self.current(job.in_place) if job.in_place else self.source(job.alerts)
         return Profile.of(alerts, job.columns, job.quarantine)
 
     @cached_property

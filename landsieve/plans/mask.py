@@ -11,7 +11,7 @@ from landsieve.config import Rules, Tables
 from landsieve.functions import regions
 from landsieve.functions.attributes import is_of_year
 from landsieve.functions.shapes import bounding_box
-from landsieve.operators import dissolve, grid, joins
+from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import CELL, Layer
 from landsieve.runtime import materialize, materialize_all, spread, stored_bytes
 from landsieve.sources.archives import Unpacked
@@ -69,6 +69,11 @@ def grounds(features: DataFrame, rules: Rules, *columns: Column | str) -> DataFr
     return grid.cut(features.select(*columns, "geom"), "geom", rules.sliver_m2)
 
 
+def marked_grounds(features: DataFrame, rules: Rules) -> DataFrame:
+    """The ground of the year's features with their ``gid``, for ``copies.align``."""
+    return grounds(copies.marked(of_year(features, rules), "geom"), rules, "gid", *copies.MARKS)
+
+
 def single_polygons(features: DataFrame) -> DataFrame:
     """One row per stored polygon, with its ``polygon_no`` counted from 1."""
     others = [name for name in features.columns if name != "geom"]

@@ -37,6 +37,17 @@ def estimated_area(features: DataFrame, rules: Rules) -> DataFrame:
     return join_null_safe(_polygon_totals(layer), estimates, ["class_name"]).drop("summed_ha")
 
 
+def class_overlaps(mask: Mask) -> DataFrame:
+    """The ground that each two classes of a mask both claim, and that its prepared polygons count twice."""
+    (layer,) = grid.align(mask.fragments)
+    classes = Layer(materialize(dissolve.union(layer, ["class_name"]).rows))
+    return (
+        joins.overlaps(classes.select("class_name AS class_a"), classes.select("class_name AS class_b"))
+        .where("class_a < class_b OR (class_a IS NULL AND class_b IS NOT NULL)")
+        .selectExpr("class_a", "class_b", "shared_m2 / 1e4 AS overlap_ha")
+    )
+
+
 def yearly_increment(features: DataFrame, rules: Rules) -> DataFrame:
     """Per year: the ground mapped, the part of it that no earlier year had, and the running total."""
     dated = features.withColumn("mask_year", mask_year()).where("mask_year IS NOT NULL")

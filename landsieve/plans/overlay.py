@@ -12,8 +12,8 @@ from landsieve.functions import regions
 from landsieve.functions.regions import Contact
 from landsieve.functions.shapes import bounding_box
 from landsieve.operators import copies, dissolve, grid, joins
-from landsieve.plans.alerts import fragments
-from landsieve.plans.mask import Mask
+from landsieve.plans.alerts import fragments, marked_fragments
+from landsieve.plans.mask import Mask, marked_grounds
 from landsieve.runtime import grouped, materialize_all, spread
 
 
@@ -51,26 +51,27 @@ def box_pairs(alerts: DataFrame, features: DataFrame) -> DataFrame:
 
 def overlap_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """The alerts and features of the year that overlap, with the area that they share."""
-    layers = Mask.of_year(features, rules, "gid").align(fragments(alerts, "object_id"))
-    return joins.overlaps(*layers).selectExpr("object_id", "gid", "shared_m2 / 1e4 AS overlap_ha")
+    reported, mapped = copies.align(marked_fragments(alerts, "object_id"), marked_grounds(features, rules))
+    pairs = joins.overlaps(reported.layer.select("object_id"), mapped.layer.select("gid"))
+    pairs = pairs.selectExpr("object_id", "gid", "shared_m2 / 1e4 AS overlap_ha")
+    return mapped.for_all_copies(reported.for_all_copies(pairs))
 
 
 def touching_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """The alerts and features of the year that meet along an edge or at a point, but do not overlap."""
-    both = materialize_all(fragments(alerts, "object_id"), Mask.of_year(features, rules, "gid").fragments)
-    return (
-        joins.contacts(*joins.align_for_contact(*both))
+    both = marked_fragments(alerts, "object_id"), marked_grounds(features, rules)
+    reported, mapped = copies.align(*both, by=joins.align_for_contact)
+    pairs = (
+        joins.contacts(reported.layer.select("object_id"), mapped.layer.select("gid"))
         .where(f"contact < {Contact.OVERLAP}")
         .withColumn("contact", F.expr(f"if(contact = {Contact.EDGE}, 'edge', 'point')"))
     )
+    return mapped.for_all_copies(reported.for_all_copies(pairs))
 
 
 def busiest_features(alerts: DataFrame, features: DataFrame, rules: Rules, places: int) -> DataFrame:
     """The features of the year that overlap the most alerts, ties going to the smaller id."""
-    reported, mapped = copies.align(
-        fragments(copies.marked(alerts, "ogr_geometry"), "object_id", "digest", "n"),
-        Mask.of_year(copies.marked(features, "geom"), rules, "gid", "digest").fragments,
-    )
+    reported, mapped = copies.align(marked_fragments(alerts, "object_id"), marked_grounds(features, rules))
     totals = joins.overlaps(reported.layer.select("object_id", "n"), mapped.layer.select("gid")).groupBy("gid").agg(
         F.expr("sum(n) AS n_alerts"), F.expr("sum(n * shared_m2) / 1e4 AS overlap_ha")
     )

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions.attributes import is_clearing, season
 from landsieve.operators.changes import last_changes
+from landsieve.operators.reconcile import KeepList
 from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import later, past, stacked
+from landsieve.plans.routing import KEPT, sent_to
 from landsieve.runtime import materialize, together
 from landsieve.sources.inputs import PRODUCTION_TABLES
 from landsieve.sources.warehouse import Table, Warehouse
@@ -46,6 +48,20 @@ def preflight(alerts: DataFrame, production: Mapping[str, DataFrame], years: Seq
     return per_uuid.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)").selectExpr("*", deleted).drop("n_listed")
 
 
+def explain_deletes(routed: DataFrame, production: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and rule of a row's own alert: how many rows the cleaning deletes and how many stay.
+
+    Deletes go by uuid, so a row can outlast its removed alert or go although that is kept. The rule
+    is null for rows that the view hides.
+    """
+    decisions = materialize(routed.select("object_id", "uuid", "rule", "destination"))
+    split = KeepList.of(sent_to(decisions, KEPT)).split(stacked(production, "table_name"))
+    rows = stacked(split._asdict(), "fate").select("table_name", "object_id", "fate")
+    return lookup(rows, decisions, ["object_id"]).groupBy("table_name", "rule", "destination").agg(
+        F.expr("count_if(fate = 'deleted') AS n_deleted"), F.expr("count_if(fate = 'surviving') AS n_surviving")
+    )
+
+
 def drift(alerts: DataFrame, production: Mapping[str, DataFrame]) -> DataFrame:
     """Where the view and the production tables disagree, as one row per alert id and finding.
 

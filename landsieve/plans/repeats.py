@@ -11,16 +11,17 @@ from landsieve.functions.attributes import alert_date, is_clearing, season
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.graph import components, shortest_chains
 from landsieve.operators.grid import CELL, Layer
-from landsieve.plans.alerts import fragments
+from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize, materialize_all
 
 
 def self_overlaps(alerts: DataFrame) -> DataFrame:
     """Each pair of overlapping alerts, with the area they share and the days between them."""
-    (layer,) = grid.align(fragments(alerts, "object_id", alert_date().alias("day")))
-    a, b = (layer.select(f"object_id AS object_id_{side}", f"day AS day_{side}") for side in "ab")
-    return joins.overlaps(a, b).where("object_id_a < object_id_b").selectExpr(
+    (shapes,) = copies.align(marked_fragments(alerts, "object_id", alert_date().alias("day")))
+    a, b = (shapes.layer.select(*(f"{name} AS {name}_{side}" for name in ("object_id", "day", "n"))) for side in "ab")
+    pairs = joins.overlaps(a, b).where("object_id_a < object_id_b OR n_b > 1").drop("n_a", "n_b")
+    return shapes.for_all_copies(shapes.for_all_copies(pairs, "_a"), "_b").where("object_id_a < object_id_b").selectExpr(
         "object_id_a", "object_id_b", "shared_m2 / 1e4 AS overlap_ha", "abs(datediff(day_a, day_b)) AS days_apart"
     )
 
@@ -63,8 +64,7 @@ def clusters(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The alerts that a chain of overlaps ties to the mask: the chain's length and its first alert."""
-    marked = copies.marked(alerts, "ogr_geometry")
-    shapes, cover = copies.align(fragments(marked, F.expr("object_id AS node"), "digest"), mask.fragments)
+    shapes, cover = copies.align(marked_fragments(alerts, F.expr("object_id AS node")), mask.fragments)
     nodes = shapes.layer.select("node")
     met = joins.pairs(nodes.select("node AS a"), nodes.select("node AS b"), regions.split_area)
     links, on_mask = materialize_all(
@@ -79,7 +79,7 @@ def degradation_then_clearing(alerts: DataFrame, rules: Rules) -> DataFrame:
     """The degradation alerts whose ground a clearing alert of a later day reports again."""
     alerts = copies.marked(alerts.where("data_img IS NOT NULL").withColumn("day", alert_date()), "ogr_geometry", "day")
     degraded, cleared = copies.align(*(
-        fragments(alerts.where(is_clearing(rules) == clearing), "object_id", "digest", "n", "day")
+        fragments(alerts.where(is_clearing(rules) == clearing), "object_id", "day", *copies.MARKS)
         for clearing in (False, True)
     ))
     earlier = degraded.layer.select("object_id", "day", "outline AS own")

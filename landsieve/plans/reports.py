@@ -94,6 +94,18 @@ def share_quantiles(alerts: DataFrame, mask: Mask, rules: Rules, percents: Seque
     )
 
 
+def borderline(alerts: DataFrame, mask: Mask, rules: Rules, margin: float) -> DataFrame:
+    """The alerts that would go elsewhere if their outside share were off by ``margin``, and where."""
+    rows = routing.candidates(alerts, mask, rules, "class_name")
+    for name, shift in (("destination", 0.0), ("if_less", margin), ("if_more", -margin)):
+        shares = f"{rules.keep_share + shift}D", f"{rules.remove_share + shift}D"
+        rows = rows.withColumn("rule", routing.candidate_rule(rules, shares)).withColumn(name, routing.destination())
+    return rows.where("if_less != destination OR if_more != destination").selectExpr(
+        "object_id", "class_name", "outside_m2 / own_m2 AS outside_share", "destination",
+        "if(if_less != destination, if_less, if_more) AS other_destination",
+    )
+
+
 def review_draw(routed: DataFrame, per_rule: int) -> DataFrame:
     """The first alerts of each rule in the order of the SHA-256 of their ids, which repeats across runs."""
     rules = materialize(routed.select("object_id", "rule"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Rules, Tables
+from landsieve.functions.attributes import is_past
 from landsieve.operators.changes import last_changes
 from landsieve.plans import routing
 from landsieve.plans.alerts import edited, later, stacked, with_valid_shapes
@@ -25,24 +26,26 @@ def backfill(warehouse: Warehouse, alerts: DataFrame, features: DataFrame, rules
     No alert's fate depends on another's, so the years are routed side by side, and the first that
     does not keep an alert decides.
     """
-    years = sorted(years)
-
-    def exits(year: int) -> DataFrame:
-        yearly = replace(rules, year=year)
-        routed = routing.route(alerts, Mask.of_year(features, yearly), yearly).where(f"destination != '{KEPT}'")
-        return routed.select("object_id", F.lit(year).alias("exit_year"), "destination", _table_name(yearly))
-
-    first_exits = materialize(
-        reduce(DataFrame.union, together(warehouse.spark, *(partial(exits, year) for year in years)))
-        .groupBy("object_id")
-        .agg(F.expr("min(struct(exit_year, destination, table_name)) AS exit"))
-    )
-    kept = Tables().of(years[-1]).kept
-    columns = {kept: alerts.columns}
-    for names in map(Tables().of, years):
-        columns |= {names.removables: alerts.columns, names.result_mask: sorted(alerts.columns)}
-    fates = with_valid_shapes(alerts).join(first_exits, "object_id", "left")
-    warehouse.distribute(fates, F.coalesce("exit.table_name", F.lit(kept)), columns)
+    yearly = [replace(rules, year=year) for year in sorted(years)]
+
+    def taken_by_mask(rules: Rules) -> DataFrame:
+        return (
+            routing.candidates(alerts, Mask.of_year(features, rules), rules, "class_name")
+            .withColumn("rule", routing.candidate_rule(rules))
+            .withColumn("destination", routing.destination())
+            .where(f"destination != '{KEPT}'")
+            .select("object_id", F.lit(rules.year).alias("year"), _table_name(rules))
+        )
+
+    taken = reduce(DataFrame.union, together(warehouse.spark, *(partial(taken_by_mask, rules) for rules in yearly)))
+    first_taken = materialize(taken.groupBy("object_id").agg(F.expr("min_by(table_name, year) AS table_name")))
+    kept = _table_names(yearly[-1])[KEPT]
+    by_date, columns = [], {kept: alerts.columns}
+    for year_rules, names in zip(yearly, map(_table_names, yearly)):
+        by_date.append(F.when(is_past(year_rules), names[REMOVED]))
+        columns |= {names[REMOVED]: alerts.columns, names[RESULT_MASK]: sorted(alerts.columns)}
+    rows = with_valid_shapes(alerts).join(first_taken, "object_id", "left")
+    warehouse.distribute(rows, F.coalesce("table_name", *by_date, F.lit(kept)), columns)
 
 
 def backfilled(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Columns
+from landsieve.files import input_paths
 from landsieve.functions import regions
 from landsieve.functions.shapes import SHAPE
 from landsieve.operators.skew import lookup
@@ -48,7 +49,7 @@ class Profile:
         else:
             rows = rows.selectExpr("*", "string(NULL) AS _reason", f"`{columns.shape}` AS _shape")
         # Files stay as they were listed, but a database or a view over one can change between reads.
-        if is_binary or quarantine or not alerts.inputFiles():
+        if is_binary or quarantine or not input_paths(alerts):
             rows = materialize(rows.drop("_status"))
         if quarantine:
             shared = rows.groupBy(columns.key).agg(F.expr("count(*) AS _copies")).where("_copies > 1")

@@ -2,7 +2,8 @@
 
 Each is a function of ``(spark, folder)`` that returns a DataFrame. They use the default rules, with
 the mask of 2023. One that writes tables puts them in a new warehouse in the shared folder, and
-never changes its inputs.
+never changes its inputs. Where plain SQL can say what a query returns, it stands beside the query
+in DuckDB's dialect, and the tests compare the two.
 """
 
 from landsieve.config import Columns, Rules, Tables

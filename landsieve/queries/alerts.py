@@ -18,6 +18,26 @@ from landsieve.sources.warehouse import Warehouse
 
 TRAIN_BEFORE = date(2024, 1, 1)
 
+DATE_SPLIT_SQL = """
+    SELECT object_id, CAST(data_img AS date) AS image_date,
+           CASE WHEN image_date <= DATE '2023-07-31' THEN 'removable' ELSE 'remaining' END AS side
+    FROM alerts
+"""
+
+ALERT_CHANGES_MERGE_SQL = """
+    WITH last AS (
+        SELECT * FROM alert_changes
+        QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY changed_at DESC, change_id DESC) = 1
+    ), merged AS (
+        SELECT * FROM alerts ANTI JOIN last USING (object_id)
+        UNION ALL BY NAME
+        SELECT last.*, satellite FROM last LEFT JOIN alerts USING (object_id) WHERE change_kind != 'delete'
+    )
+    SELECT object_id, uuid, class_name, data_img, county_id, satellite,
+           CAST(len(flatten(flatten(ogr_geometry))) AS int) AS n_vertices
+    FROM merged
+"""
+
 
 def alerts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Write the alert view as a working table with valid shapes, and describe each stored shape."""

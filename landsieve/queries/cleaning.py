@@ -37,8 +37,10 @@ def yearly_clean_second_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the savanna export in place, and tell where each of its distinct rows went."""
     name = "savanna_alerts"
     warehouse, mask = writable_copies(spark, folder, name), read(spark, folder, "mask_features")
-    clean_year(spark, Job(warehouse.root.path, name, mask, in_place=True, quarantine=True, columns=SAVANNA_COLUMNS))
-    tables = {"kept": name, "removed": TABLES.removables, "result_mask": TABLES.result_mask, "quarantined": TABLES.quarantine}
+    clean_year(spark, Job(warehouse.root.path, name, mask, in_place=name, quarantine=True, columns=SAVANNA_COLUMNS))
+    tables = {
+        "kept": name, "removed": TABLES.removables, "result_mask": TABLES.result_mask, "quarantined": TABLES.quarantine,
+    }
     rows = {destination: warehouse[table].read().select("object_id", "uuid") for destination, table in tables.items()}
     return stacked(rows, "destination")
 

@@ -14,6 +14,8 @@ from landsieve.sources import archives
 from landsieve.sources.inputs import read
 from landsieve.sources.warehouse import Warehouse
 
+MASK_YEAR_FILTER_SQL = "SELECT gid, class_name FROM mask_features WHERE class_name IS NULL OR class_name LIKE '%2023'"
+
 
 def mask_archive_check(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every delivered archive whether it is readable, and whether it is the one that counts."""
@@ -94,6 +96,11 @@ def approx_mask_area(spark: SparkSession, folder: str) -> DataFrame:
     return mask_analysis.estimated_area(_features(spark, folder), RULES)
 
 
+def mask_class_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure the ground that the year's mask has mapped under two classes at once."""
+    return mask_analysis.class_overlaps(Mask.of_year(_features(spark, folder), RULES, "class_name"))
+
+
 def mask_yearly_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much ground each year's mask adds to those of the years before."""
     return mask_analysis.yearly_increment(_features(spark, folder), RULES)

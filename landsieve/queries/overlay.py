@@ -16,6 +16,21 @@ from landsieve.sources.warehouse import Warehouse
 TOP_PLACES = 100
 SEASONS = (2022, 2023, 2024)
 
+BBOX_PAIRS_SQL = """
+    WITH vertices AS (
+        SELECT object_id, NULL AS gid, unnest(flatten(flatten(ogr_geometry))) AS v FROM alerts
+        UNION ALL
+        SELECT NULL, gid, unnest(flatten(flatten(geom))) FROM mask_features
+        WHERE class_name IS NULL OR class_name LIKE '%2023'
+    ), boxes AS (
+        SELECT object_id, gid, min(v.x) AS west, min(v.y) AS south, max(v.x) AS east, max(v.y) AS north
+        FROM vertices GROUP BY object_id, gid
+    )
+    SELECT a.object_id, b.gid
+    FROM boxes a JOIN boxes b ON a.west <= b.east AND b.west <= a.east AND a.south <= b.north AND b.south <= a.north
+    WHERE a.object_id IS NOT NULL AND b.gid IS NOT NULL
+"""
+
 
 def bbox_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pair all alerts with the year's mask features by bounding box alone."""

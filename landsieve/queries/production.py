@@ -10,6 +10,61 @@ from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writabl
 
 PREFLIGHT_YEARS = (2021, 2022, 2023, 2024)
 
+_PRODUCTION_ROWS = """
+    SELECT *, 'production_alerts' AS table_name FROM production_alerts
+    UNION ALL
+    SELECT *, 'production_mask' FROM production_mask
+"""
+
+RECONCILE_PREFLIGHT_SQL = "UNION ALL".join(
+    f"""(
+    WITH kept AS (SELECT uuid FROM alerts WHERE data_img IS NULL OR CAST(data_img AS date) > DATE '{year}-07-31')
+    SELECT {year} AS mask_year, '{table}' AS table_name, count(*) AS n_rows,
+           (SELECT count(*) - count(uuid) FROM kept) AS n_null_keys,
+           count(uuid) FILTER (uuid NOT IN (FROM kept WHERE uuid IS NOT NULL)) AS n_unmatched,
+           count(*) FILTER (uuid NOT IN (FROM kept)) AS n_deleted
+    FROM {table}
+    )"""
+    for year in PREFLIGHT_YEARS
+    for table in PRODUCTION_TABLES
+)
+
+PRODUCTION_DRIFT_SQL = f"""
+    WITH compared AS (
+        SELECT object_id, count(p.object_id) AS n_production_rows,
+               n_production_rows = 0 AS not_in_production,
+               count(a.object_id) = 0 AS not_in_view,
+               n_production_rows > 1 AS repeated,
+               bool_or(a.object_id = p.object_id AND a.uuid IS DISTINCT FROM p.uuid) AS uuid_differs,
+               bool_or(a.object_id = p.object_id AND a.class_name IS DISTINCT FROM p.class_name) AS class_differs
+        FROM alerts a FULL JOIN ({_PRODUCTION_ROWS}) p USING (object_id)
+        GROUP BY object_id
+    )
+    SELECT object_id, finding, n_production_rows
+    FROM compared
+    UNPIVOT (applies FOR finding IN (not_in_production, not_in_view, repeated, uuid_differs, class_differs))
+    WHERE applies
+"""
+
+ALERT_VIEW_REBUILD_SQL = f"""
+    SELECT object_id, uuid, class_name, data_img, date_audit, county_id, area, table_name AS source_table,
+           count(*) OVER (PARTITION BY object_id) AS n_rows
+    FROM ({_PRODUCTION_ROWS})
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY object_id
+        ORDER BY date_audit DESC, table_name DESC, uuid DESC, class_name DESC, data_img DESC, county_id DESC, area DESC
+    )
+"""
+
+HISTORY_MOVE_SQL = """
+    SELECT gid, classname, view_date, publish_month, areatotalkm, county, uf, satellite FROM alert_history
+    UNION ALL
+    SELECT object_id, class_name, CAST(data_img AS date) AS day, CAST(date_trunc('month', data_img) AS date),
+           area, county, uf, satellite
+    FROM alerts LEFT JOIN counties USING (county_id)
+    WHERE day <= DATE '2023-07-31' AND object_id NOT IN (SELECT gid FROM alert_history)
+"""
+
 
 def reconcile_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """Count for several years what the date limit alone would delete from production."""

@@ -11,6 +11,17 @@ from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many
 KEYED_TABLES = ("alerts", "savanna_alerts", *PRODUCTION_TABLES)
 KEY_COLUMNS = ("object_id", "uuid")
 
+KEY_VIOLATIONS_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS varchar) AS key_value,
+           CAST(sum(copies) AS bigint) AS n_rows, count(*) AS n_distinct_rows
+    FROM (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL)
+    GROUP BY {column} HAVING {column} IS NULL OR n_rows > 1
+    """
+    for table in KEYED_TABLES
+    for column in KEY_COLUMNS
+)
+
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List the null and repeated ids and uuids of the alert and production tables."""

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.functions import regions
 from landsieve.operators.reconcile import KeepList
-from landsieve.plans import publishing, reports, routing
+from landsieve.plans import production, publishing, reports, routing
 from landsieve.plans.alerts import alphabetical, stacked, with_valid_shapes
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT
 from landsieve.queries import RULES, TABLES
 from landsieve.runtime import discarding_intermediates, materialize
-from landsieve.sources.inputs import PRODUCTION_TABLES, read, writable_copies
+from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writable_copies
 from landsieve.sources.warehouse import Warehouse
 
 KEEP_PCTS, REMOVE_PCTS = (90, 95, 99), (10, 20, 30, 40, 50)
 TOLERANCE_EXPONENTS = (9, 6, 5, 4, 3)
 PERCENTILES = (10, 25, 50, 75, 90)
+BORDERLINE_SHARE = 0.01
 REVIEWED_PER_RULE = 50
 
 
@@ -62,6 +63,11 @@ def approx_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.share_quantiles(*_inputs(spark, folder), RULES, PERCENTILES)
 
 
+def borderline_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """List the alerts whose destination hangs on one percent of their area, so that analysts can check them."""
+    return reports.borderline(*_inputs(spark, folder), RULES, BORDERLINE_SHARE)
+
+
 @discarding_intermediates()
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Write a repeatable sample of whole alerts from each rule for analysts, and list it."""
@@ -79,6 +85,14 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audited.select("stage", "n_rows")
 
 
+@discarding_intermediates()
+def kept_alerts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the alerts that outlast the cleaning, and list each with the hectares of it that are not yet mapped."""
+    routed = _routed(spark, folder).selectExpr("*", "coalesce(outside_m2, 0) / 1e4 AS unmapped_ha")
+    written = Warehouse.fresh(spark, "kept")[TABLES.kept].replace(with_valid_shapes(routing.sent_to(routed, KEPT)))
+    return written.select("object_id", "uuid", "class_name", "unmapped_ha")
+
+
 @discarding_intermediates()
 def removables_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the removed alerts with repaired shapes, and list each with its area and reason."""
@@ -123,6 +137,11 @@ def production_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return deleted.select("table_name", "object_id", "uuid")
 
 
+def reconcile_explanation(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the production rows that go and stay by the rule of their own alert, to show where uuids mislead."""
+    return production.explain_deletes(_routed(spark, folder), read_many(spark, folder, *PRODUCTION_TABLES))
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Mask]:
     return read(spark, folder, "alerts"), Mask.of_year(read(spark, folder, "mask_features"), RULES)
 

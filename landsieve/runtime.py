@@ -138,6 +138,13 @@ def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     return shuffled.groupBy(*keys)
 
 
+def keep_apart(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are few bytes and much work, so that Spark does not merge their tasks by size."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 @atexit.register
 def _discard_remaining() -> None:
     with suppress(Py4JError, OSError):

@@ -1,6 +1,6 @@
 """Zipped shapefiles as DataFrames of ``archive_id``, ``file_name``, ``delivered_at`` and ``zip_bytes``.
 
-In a folder, a delivery is named ``<delivered_at>__<archive_id>__<file_name>``, so that the same
+In a folder, a delivery is named ``<yyyymmdd-hhmmss>__<archive_id>__<file_name>``, so that the same
 file can be delivered more than once. Any other file counts as delivered when it was last modified.
 """
 
@@ -31,8 +31,8 @@ MASK_FIELDS = ("class_name", "path_row", "county")
 # Of the readable deliveries of a file, the last in this order counts.
 DELIVERY_ORDER = ("delivered_at", "archive_id")
 DELIVERY = "archive_id bigint, file_name string, delivered_at timestamp_ntz, status string, reason string, n_records int"
-DELIVERY_NAME = "^([0-9]{8}-[0-9]{6}[.][0-9]{6})__(-?[0-9]+)__(.*)$"
-DELIVERY_TIME = "yyyyMMdd-HHmmss.SSSSSS"
+DELIVERY_NAME = "^([0-9]{8}-[0-9]{6}[.0-9]*)__(-?[0-9]+)__(.*)$"
+DELIVERY_TIME = "yyyyMMdd-HHmmss[.SSSSSS]"
 
 RECORDS_PER_BATCH = 4096
 # Bytes that a record takes in a shapefile: for each vertex, and roughly for everything else.
@@ -110,7 +110,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_folder(archives: DataFrame, folder: str) -> None:
     """Save a table of archives as the files that ``read_folder`` reads."""
-    name = f"concat_ws('__', date_format(delivered_at, '{DELIVERY_TIME}'), archive_id, url_encode(file_name)) AS name"
+    name = "concat_ws('__', translate(string(delivered_at), ' :-', '-'), archive_id, url_encode(file_name)) AS name"
     _save_files(archives.selectExpr(name, "zip_bytes"), folder)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,12 @@ from pyspark.sql.types import StructType
 
 from landsieve.files import Location, TemporaryFolder
 from landsieve.functions.shapes import SHAPE
-from landsieve.runtime import new_folder, together
+from landsieve.runtime import new_folder, stored_bytes, together
 
-# After this many keyed updates a table is written anew, which keeps reading it cheap.
-UPDATES_PER_REWRITE = 8
+# This many keyed updates are folded into one, which keeps reading a table cheap. The whole table
+# is only written anew once they have grown to a share of it.
+UPDATES_PER_FOLD = 8
+REWRITE_SHARE = 0.25
 
 
 class Warehouse:
@@ -93,8 +95,9 @@ class Table:
         return self._rows(self._manifest())
 
     def folders(self) -> list[str]:
-        """The folders that hold the current version's rows or files."""
-        return [self._path(name) for layer in self._manifest()["layers"] for name in layer["rows"]]
+        """The folders that the current version reads. All others only serve earlier versions."""
+        layers = self._manifest()["layers"]
+        return [self._path(name) for layer in layers for name in [layer.get("deleted"), *layer["rows"]] if name]
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -129,12 +132,17 @@ class Table:
         if not self.exists() or self._has(label):
             return self.replace(rows, label)
         manifest = self._manifest()
-        writers = (_writer(frame).parquet for frame in (keys, _conform(rows, manifest)))
-        deleted, added = together(self.spark, *(partial(self._store, write) for write in writers))
-        manifest["layers"].append({"deleted": deleted, "key": keys.schema.jsonValue(), "rows": [added]})
-        if len(manifest["layers"]) > UPDATES_PER_REWRITE:
-            return self.replace(self._rows(manifest), label)
-        return self._rows(self._commit(manifest["schema"], manifest["layers"], label))
+        base, *updates = [*manifest["layers"], self._store_update(keys, _conform(rows, manifest))]
+        if len(updates) >= UPDATES_PER_FOLD:
+            whole, added = (self._rows(manifest | {"layers": layers}) for layers in ([base, *updates], updates))
+            if stored_bytes(added) > REWRITE_SHARE * stored_bytes(whole):
+                return self.replace(whole, label)
+            updates = [self._store_update(reduce(DataFrame.unionByName, map(self._deleted, updates)).distinct(), added)]
+        return self._rows(self._commit(manifest["schema"], [base, *updates], label))
+
+    def _store_update(self, keys: DataFrame, rows: DataFrame) -> dict:
+        deleted, added = together(self.spark, *(partial(self._store, _writer(frame).parquet) for frame in (keys, rows)))
+        return {"deleted": deleted, "key": keys.schema.jsonValue(), "rows": [added]}
 
     def _take_over(self, written: Location, schema: StructType) -> DataFrame:
         """Make a newly written Parquet folder the whole table, which is empty if there is no such folder."""
@@ -151,10 +159,13 @@ class Table:
         first, *updates = manifest["layers"]
         rows = self._scan(schema, *first["rows"])
         for layer in updates:
-            keys = self._scan(StructType.fromJson(layer["key"]), layer["deleted"])
+            keys = self._deleted(layer)
             rows = rows.join(keys, keys.columns, "left_anti").unionByName(self._scan(schema, *layer["rows"]))
         return rows.select(*(f"`{name}`" for name in schema.names))
 
+    def _deleted(self, layer: dict) -> DataFrame:
+        return self._scan(StructType.fromJson(layer["key"]), layer["deleted"])
+
     def _scan(self, schema: StructType, *names: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._path, names))
 

@@ -61,7 +61,7 @@ def county_totals(changes: DataFrame, alerts: DataFrame, warehouse: Warehouse, e
 
 def _news(batch: DataFrame, known: Table) -> DataFrame:
     last = last_changes(batch)
-    return newer_than(last, known.read(), "object_id", CHANGE_ORDER) if known.exists() else last
+    return newer_than(materialize(last), known.read(), "object_id", CHANGE_ORDER) if known.exists() else last
 
 
 def _entries(changes: DataFrame) -> DataFrame:

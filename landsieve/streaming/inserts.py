@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landsieve.operators import grid, joins
+from landsieve.operators import copies, grid, joins
 from landsieve.plans import overlay
-from landsieve.plans.alerts import fragments
+from landsieve.plans.alerts import marked_fragments
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize
 from landsieve.sources.warehouse import Warehouse
@@ -22,6 +22,8 @@ DAILY_TOTALS = "daily_masked_area"
 REPEAT_DETECTIONS = "repeat_detections"
 ENTERED_GROUND = "entered_ground"
 
+ENTRY = ("change_id", "object_id", "changed_at")
+
 
 def daily_masked_area(
     changes: DataFrame, mask: Mask, warehouse: Warehouse, late_hours: int = 24, every: str | None = None
@@ -50,26 +52,21 @@ def repeat_detections(
 ) -> StreamingQuery:
     """Append to ``repeat_detections`` each pair of overlapping new alerts that were entered close in time.
 
-    A batch is joined to itself and to the earlier inserts in its cells, so each pair is found in
-    the batch that completes it.
+    A batch is joined to itself and to the earlier inserts of its cells and its time, so each pair
+    is found in the batch that completes it.
     """
     found, entered = warehouse[REPEAT_DETECTIONS], warehouse[ENTERED_GROUND]
-    columns = ("change_id", "object_id", "changed_at")
 
     def apply(inserts: DataFrame, label: str) -> None:
-        new = materialize(fragments(inserts, *columns))
-        known = new.selectExpr("*", "true AS is_new")
+        new = materialize(marked_fragments(inserts, *ENTRY))
+        pairs = _close_pairs(new, new, within_hours).where("change_id_a < change_id_b")
         if entered.exists():
-            earlier = materialize(grid.in_cells_of(entered.read(), new).selectExpr("*", "false AS is_new"))
-            known = known.unionByName(earlier)
-        (layer,) = grid.align_stored(known)
-        partners = layer.select("is_new", *(f"{name} AS other_{name}" for name in columns))
-        pairs = joins.overlaps(layer.where("is_new").select(*columns), partners).where(f"""
-            object_id != other_object_id AND (NOT is_new OR change_id < other_change_id)
-            AND abs(changed_at - other_changed_at) <= INTERVAL {within_hours:d} HOURS""")
+            (since,) = new.selectExpr(f"string(min(changed_at) - INTERVAL {within_hours:d} HOURS)").first()
+            recent = entered.read().where(F.col("changed_at") >= F.lit(since).cast("timestamp_ntz"))
+            pairs = pairs.union(_close_pairs(new, grid.in_cells_of(recent, new), within_hours))
         found.append(pairs.selectExpr(
-            "least(change_id, other_change_id) AS change_id_a",
-            "greatest(change_id, other_change_id) AS change_id_b",
+            "least(change_id_a, change_id_b) AS change_id_a",
+            "greatest(change_id_a, change_id_b) AS change_id_b",
             "shared_m2 / 1e4 AS overlap_ha",
         ), label)
         entered.append(new, label)
@@ -79,3 +76,11 @@ def repeat_detections(
 
 def _inserts(changes: DataFrame) -> DataFrame:
     return changes.where("change_kind = 'insert'").dropDuplicates(["change_id"])
+
+
+def _close_pairs(fragments: DataFrame, others: DataFrame, within_hours: int) -> DataFrame:
+    a, b = copies.align(fragments, others)
+    sides = (rows.layer.select(*(f"{name} AS {name}{end}" for name in ENTRY)) for rows, end in ((a, "_a"), (b, "_b")))
+    return b.for_all_copies(a.for_all_copies(joins.overlaps(*sides), "_a"), "_b").where(
+        f"object_id_a != object_id_b AND abs(changed_at_a - changed_at_b) <= INTERVAL {within_hours:d} HOURS"
+    )
