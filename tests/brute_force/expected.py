@@ -135,6 +135,12 @@ def approx_share_quantiles(t: Tables):
             yield name, pct, len(shares), Between(low - 1e-6, high + 1e-6)
 
 
+def borderline_alerts(t: Tables):
+    for a in t.candidates:
+        others = {destination(candidate_rule(a, *limits)) for limits in ((0.94, 0.29), (0.96, 0.31))} - {a.destination}
+        yield from ((a.object_id, a.class_name, a.outside.ha / a.region.ha, a.destination, other) for other in others)
+
+
 def review_sample(t: Tables):
     for rule, alerts in grouped(t.routed, lambda alert: alert.rule):
         ids = sorted((alert.object_id for alert in alerts), key=lambda key: hashlib.sha256(str(key).encode()).digest())
@@ -154,6 +160,10 @@ def stage_counts(t: Tables):
     }.items()
 
 
+def kept_alerts_table(t: Tables):
+    return [(alert.object_id, alert.uuid, alert.class_name, alert.outside.ha) for alert in sent_to(t.routed, "kept")]
+
+
 def removables_table(t: Tables):
     for a in sent_to(t.routed, "removed"):
         yield a.object_id, a.uuid, a.class_name, a.region.ha, a.rule if a.rule in ("by_date", "mostly_inside") else "remainder"
@@ -181,6 +191,13 @@ def production_reconcile(t: Tables):
     return [(row.table, row.object_id, row.uuid) for row in t.reconciled(t.routed) if row.deletes]
 
 
+def reconcile_explanation(t: Tables):
+    rules = {alert.object_id: alert.rule for alert in t.routed}
+    for (table, rule), rows in grouped(t.reconciled(t.routed), lambda row: (row.table, rules.get(row.object_id))):
+        deleted = sum(row.deletes for row in rows)
+        yield table, rule, rule and destination(rule), deleted, len(rows) - deleted
+
+
 # Alerts over the mask
 
 
@@ -300,6 +317,12 @@ def approx_mask_area(t: Tables):
     return [(name, n, about(ha, max(2, 0.02 * ha))) for name, n, _, ha in mask_dissolved_area(t)]
 
 
+def mask_class_overlaps(t: Tables):
+    pairs = overlapping_pairs(t.prepared.rows, lambda piece: piece.class_name or "")
+    for classes, found in grouped(pairs, lambda pair: (pair[0].class_name, pair[1].class_name)):
+        yield *classes, sum((a.region & b.region).ha for a, b in found)
+
+
 def mask_yearly_increment(t: Tables):
     dated = (f for f in t.features if f.parts and re.fullmatch("[0-9]{4}", (f.class_name or "")[-4:]))
     so_far = Region([])

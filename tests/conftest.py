@@ -7,8 +7,7 @@ import pytest
 from landsieve.config import Setting
 from landsieve.runtime import start_session
 from landsieve.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.brute_force.compare")
+from tests import odd_tables
 
 # Limits so low that a few dozen rows need what a cluster needs: splitting, salting and shuffle joins.
 TIGHT_LIMITS = {
@@ -46,6 +45,11 @@ def sample_folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.rows())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
