@@ -24,7 +24,7 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _java(self.spark, "hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -48,7 +48,7 @@ class Location:
         """How many tasks can share this file: its row groups if it is Parquet, else 1."""
         if not self.path.endswith(".parquet"):
             return 1
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = _java(self.spark, "parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._file_system.getConf(), self._hadoop_path).getBlocks().size()
 
     def make_folder(self) -> None:
@@ -89,5 +89,9 @@ class TemporaryFolder(Location):
 
 def input_paths(rows: DataFrame) -> list[str]:
     """``rows.inputFiles()`` as plain paths, fetched from the JVM in one call instead of one per file."""
-    joined = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("  ", rows._jdf.inputFiles())
-    return [unquote(uri) for uri in joined.split("  ") if uri]
+    joined = _java(rows.sparkSession, "hadoop.util.StringUtils").join(" ", rows._jdf.inputFiles())
+    return [unquote(uri) for uri in joined.split(" ") if uri]
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")

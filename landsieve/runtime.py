@@ -133,7 +133,7 @@ def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     Collecting before the shuffle would save nothing. And a kernel has much work per byte, so a
     small input gets more tasks than Spark would leave it.
     """
-    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // BYTES_PER_TASK + 1
+    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // BYTES_PER_TASK + 2
     shuffled = rows.repartition(*keys) if tasks > 8 * cores else rows.repartition(min(tasks, cores), *keys)
     return shuffled.groupBy(*keys)
 

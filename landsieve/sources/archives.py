@@ -94,12 +94,13 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"there is no archive in {folder}")
     name = "substring_index(path, '/', -1) AS name"
     files = source.selectExpr(name, "modificationTime", "content")
+    # The scan makes a task for every few files, however small they are.
     tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(files) // ROW_GROUP_BYTES)
-    # Spark's scan skips empty files, but they are failed deliveries and must be reported as such.
+    # It also skips empty files, but they are failed deliveries and must be reported as such.
     empty = spark.createDataFrame(pa.table({"path": listed})).selectExpr(name).join(files, "name", "left_anti")
-    files = files.unionByName(empty, allowMissingColumns=True).repartition(tasks, "name")
+    files = files.unionByName(empty, allowMissingColumns=True)
     time, number, rest = (f"regexp_extract(name, '{DELIVERY_NAME}', {group})" for group in (1, 2, 3))
-    return files.selectExpr(
+    return files.repartition(tasks, "name").selectExpr(
         f"coalesce(try_cast({number} AS bigint), xxhash64(name)) AS archive_id",
         f"if({time} = '', name, coalesce(try_url_decode({rest}), {rest})) AS file_name",
         f"coalesce(to_timestamp_ntz(nullif({time}, ''), '{DELIVERY_TIME}'), CAST(modificationTime AS timestamp_ntz))"
