@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need numpy and pyarrow but not this package.
+# Task code travels with the job, so executors need numpy and pyarrow but not this package. A task
+# that names a module takes all of it along, so it may only name those in ``kernels``.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,17 +9,15 @@ Callers pass columns or column names; the bodies receive them as Arrow arrays.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from enum import IntEnum
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landsieve.functions.columns import ColumnFunction, column_function
 from landsieve.functions.shapes import BOX, SHAPE
 from landsieve.kernels import probes, rings
 from landsieve.kernels.areas import area_deg2, area_m2, scan_lines, scanned_area, split_m2
@@ -48,49 +46,13 @@ class Contact(IntEnum):
     OVERLAP = 3
 
 
-def fields(record: Column) -> Column:
-    """Spread a struct over columns. Unlike ``.*``, this evaluates it once even under a filter."""
-    return F.inline(F.array(record))
+def per_cell(measure: ColumnFunction, subjects: str, stack: str, dissolve: bool = True, **options: object) -> Column:
+    """Apply a measure of an outline and its covers to a list of outlines that lie under one stack."""
+    function = ColumnFunction(f"array<{measure.returns}>", _measure_cell)
+    return function(subjects, stack, measure=measure.kernel, dissolve=dissolve, **options)
 
 
-@dataclass(frozen=True)
-class ColumnFunction:
-    """A kernel over Arrow arrays, with the Spark type that it ``returns``. Calling it gives a column."""
-
-    returns: str
-    kernel: Callable[..., pa.Array]
-
-    def __call__(self, *columns: Column | str, **options) -> Column:
-        return _udf(SparkContext._active_spark_context, self, **options)(*columns)
-
-    def per_cell(self, subjects: str, stack: str, dissolve: bool = True, **options) -> Column:
-        """For a function of an outline and its covers: its results for a list of outlines under one stack."""
-        cell_function = ColumnFunction(f"array<{self.returns}>", _per_cell)
-        return cell_function(subjects, stack, measure=self.kernel, dissolve=dissolve, **options)
-
-
-def _column_function(returns: str) -> Callable[[Callable[..., pa.Array]], ColumnFunction]:
-    return partial(ColumnFunction, returns)
-
-
-@lru_cache(maxsize=128)
-def _udf(context: SparkContext, function: ColumnFunction, **options) -> Callable[..., Column]:
-    """A Spark function is bound to a context, and is serialized once for it."""
-    kernel = partial(function.kernel, **options)
-
-    def run(*arrays: pa.Array) -> pa.Array:
-        return in_slices(kernel, *arrays)
-
-    run.__name__ = options.get("measure", function.kernel).__name__
-    return F.arrow_udf(run, function.returns)
-
-
-def _per_cell(subjects, stacks, measure, dissolve, **options):
-    measured = in_slices(partial(measure, **options), *with_covers(subjects, stacks, dissolve))
-    return nest(measured, unnest(subjects)[1], len(subjects))
-
-
-@_column_function("struct<area_m2:double,planar_deg2:double>")
+@column_function("struct<area_m2:double,planar_deg2:double>")
 def measure(shapes, sliver_m2=None):
     """The area of a shape's region on the ellipsoid and in the plane; 0 if it is null or empty."""
     region = of_shapes(shapes, sliver_m2)
@@ -101,13 +63,13 @@ def area_ha(shape: Column | str, sliver_m2: float | None = None) -> Column:
     return measure(shape, sliver_m2=sliver_m2)["area_m2"] / 1e4
 
 
-@_column_function("string")
+@column_function("string")
 def wkt(shapes, single_as_polygon=False):
     """A shape in well-known text, with every digit that its coordinates need."""
     return write_text(shapes, single_as_polygon)
 
 
-@_column_function("struct<fault:string,repaired_m2:double>")
+@column_function("struct<fault:string,repaired_m2:double>")
 def inspect(shapes, sliver_m2=None):
     """Why a shape is no valid simple-feature multipolygon, and then the area of its region.
 
@@ -119,7 +81,7 @@ def inspect(shapes, sliver_m2=None):
     return struct(fault=pa.array(rings.FAULTS).take(fault), repaired_m2=area)
 
 
-@_column_function(SHAPE)
+@column_function(SHAPE)
 def repair(shapes):
     """A valid multipolygon of an invalid shape's region; null for a shape that needs no repair."""
     invalid = faults(shapes) != rings.VALID
@@ -132,7 +94,7 @@ def made_valid(shape: Column | str) -> Column:
     return F.coalesce(repair(shape), shape)
 
 
-@_column_function(f"struct<signature:struct<high:bigint,low:bigint>,box:{BOX}>")
+@column_function(f"struct<signature:struct<high:bigint,low:bigint>,box:{BOX}>")
 def describe(shapes):
     """The box of a shape's region, all 0 if it is empty, and a signature that ignores how it is written."""
     region = of_shapes(shapes)
@@ -140,34 +102,34 @@ def describe(shapes):
     return struct(signature=struct(high=high, low=low), box=_box(region, len(shapes)))
 
 
-@_column_function("boolean")
+@column_function("boolean")
 def same_region(shapes, others):
     """Whether two shapes' regions differ by nothing thicker than the noise."""
     differences = overlay(of_shapes(shapes), of_shapes(others)).boundary(np.not_equal)
     return pa.array(~present(differences.owner, len(shapes)))
 
 
-@_column_function(f"array<struct<is_first:boolean,{PLACED_FRAGMENT}>>")
+@column_function(f"array<struct<is_first:boolean,{PLACED_FRAGMENT}>>")
 def cut_shape(shapes, level, sliver_m2=None):
     """The parts of a shape's region in the cells of a grid."""
     parts, row = _cut(of_shapes(shapes, sliver_m2), np.full(len(shapes), level))
     return nest(struct(is_first=changes(row), **parts), row, len(shapes))
 
 
-@_column_function(f"array<struct<{PLACED_FRAGMENT}>>")
+@column_function(f"array<struct<{PLACED_FRAGMENT}>>")
 def cut_outline(outlines, levels):
     """The parts of an outline in the cells of a finer grid."""
     parts, row = _cut(read_outlines(outlines), levels.to_numpy())
     return nest(struct(**parts), row, len(outlines))
 
 
-@_column_function("boolean")
+@column_function("boolean")
 def fills_cell(outlines, levels):
     """Whether a fragment is the whole of its cell."""
     return pa.array(area_deg2(read_outlines(outlines), len(outlines)) >= 0.25 ** levels.to_numpy())
 
 
-@_column_function(SPLIT)
+@column_function(SPLIT)
 def split_area(outlines, covers):
     """The area of an outline inside and outside another, or a list of others that do not overlap.
 
@@ -177,14 +139,14 @@ def split_area(outlines, covers):
     return struct(inside_m2=inside, outside_m2=outside)
 
 
-@_column_function(SPLIT)
+@column_function(SPLIT)
 def split_by_stack(outlines, stacks):
     """As ``split_area``, for a list of covers that may overlap each other."""
     inside, outside = split_m2(read_outlines(outlines), of_stacks(stacks), len(outlines))
     return struct(inside_m2=inside, outside_m2=outside)
 
 
-@_column_function("struct<both_m2:double,first_m2:double,second_m2:double>")
+@column_function("struct<both_m2:double,first_m2:double,second_m2:double>")
 def compare(outlines, others):
     """The area in both of two outlines, in the first only and in the second only."""
     a, b, n = read_outlines(outlines), read_outlines(others), len(outlines)
@@ -192,7 +154,7 @@ def compare(outlines, others):
     return struct(both_m2=shared, first_m2=first, second_m2=second)
 
 
-@_column_function("struct<inside_m2:double,clipped:binary>")
+@column_function("struct<inside_m2:double,clipped:binary>")
 def clip(outlines, covers, outside=False):
     """The area of an outline inside its disjoint covers, and the outline of its part inside or outside."""
     subject, cover, n = read_outlines(outlines), read_outlines(covers), len(outlines)
@@ -203,7 +165,7 @@ def clip(outlines, covers, outside=False):
     return struct(inside_m2=areas[0], clipped=write_outlines(clipped, n))
 
 
-@_column_function("struct<contact:int>")
+@column_function("struct<contact:int>")
 def contact(outlines, others):
     """The strongest ``Contact`` between two outlines."""
     a, b, n = read_outlines(outlines), read_outlines(others), len(outlines)
@@ -213,20 +175,20 @@ def contact(outlines, others):
     return struct(contact=strongest.astype(np.int32))
 
 
-@_column_function("array<bigint>")
+@column_function("array<bigint>")
 def leaders(ids, stacks):
     """For each outline of a list, the id of the first that a chain of overlaps ties it to."""
     members, row = unnest(stacks)
     return nest(ids.flatten().take(overlap_leaders(members, row)), row, len(stacks))
 
 
-@_column_function(f"struct<{FRAGMENT}>")
+@column_function(f"struct<{FRAGMENT}>")
 def union(stacks):
     """The union of a list of outlines."""
     return struct(**_fragment_fields(of_stacks(stacks), len(stacks)))
 
 
-@_column_function(f"array<struct<{FRAGMENT},seams:array<{SEAM}>>>")
+@column_function(f"array<struct<{FRAGMENT},seams:array<{SEAM}>>>")
 def patches(stacks, levels):
     """The connected parts of the union of one cell's outlines.
 
@@ -238,21 +200,21 @@ def patches(stacks, levels):
     return nest(seamed, row, len(stacks))
 
 
-@_column_function("array<double>")
+@column_function("array<double>")
 def patch_areas(stacks):
     """The area of each connected part of the union of a list of outlines."""
     edges, row = patches_of(stacks)
     return nest(pa.array(area_m2(edges, len(row))), row, len(stacks))
 
 
-@_column_function(f"struct<shape:{SHAPE},area_m2:double>")
+@column_function(f"struct<shape:{SHAPE},area_m2:double>")
 def to_shape(stacks):
     """The union of a list of outlines as one valid multipolygon, with its area."""
     region = of_stacks(stacks)
     return struct(shape=write_shapes(region, len(stacks)), area_m2=area_m2(region, len(stacks)))
 
 
-@_column_function("struct<inside_share:double>")
+@column_function("struct<inside_share:double>")
 def estimate_inside(outlines, stacks):
     """The share of an outline that lies under any of its covers, estimated from scan lines."""
     subject, n = read_outlines(outlines), len(outlines)
@@ -262,7 +224,7 @@ def estimate_inside(outlines, stacks):
     return struct(inside_share=np.divide(inside, inside + outside, out=np.zeros(n), where=inside > 0))
 
 
-@_column_function("double")
+@column_function("double")
 def estimate_union_m2(stacks):
     """The summed area of some outlines, times the share of it that scan lines find distinct."""
     (members, row), n = unnest(stacks), len(stacks)
@@ -273,12 +235,17 @@ def estimate_union_m2(stacks):
     return pa.array(summed * np.divide(once, stacked, out=np.ones(n), where=stacked > 0))
 
 
-@_column_function("double")
+@column_function("double")
 def depth_reached(outlines, shapes, depths):
     """The largest of ``depths`` (degrees) to which an outline inside a shape reaches into it, or 0."""
     return pa.array(probes.depth_reached(read_outlines(outlines), of_shapes(shapes), len(shapes), np.sort(depths)))
 
 
+def _measure_cell(subjects, stacks, measure, dissolve, **options):
+    measured = in_slices(partial(measure, **options), *with_covers(subjects, stacks, dissolve))
+    return nest(measured, unnest(subjects)[1], len(subjects))
+
+
 def _cut(region: Edges, levels: np.ndarray) -> tuple[dict, np.ndarray]:
     """The fields of the fragments of some regions, their cells included, and the row of each."""
     edges, row = cut_to_cells(region, 0.5**levels)

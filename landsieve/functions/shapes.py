@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"
+SIDES = ("xmin", "ymin", "xmax", "ymax")
 BOX = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
 
 
@@ -24,5 +25,5 @@ def vertex_count(shape: str) -> Column:
 
 def bounding_box(shape: str) -> Column:
     """The box around all stored vertices. Its sides are null for a null or empty shape."""
-    x, y = (f"flatten(flatten({shape})).{axis}" for axis in "xy")
-    return F.expr(f"struct(array_min({x}) AS xmin, array_min({y}) AS ymin, array_max({x}) AS xmax, array_max({y}) AS ymax)")
+    sides = (f"array_{end}(flatten(flatten({shape})).{axis}) AS {axis}{end}" for end in ("min", "max") for axis in "xy")
+    return F.expr(f"struct({', '.join(sides)})")

@@ -13,7 +13,8 @@ ECCENTRICITY_SQUARED = 0.00669438002290
 
 # Gauss-Legendre rules on the interval from 0 to 1, as pairs of node and weight.
 SHORT_RULE, LONG_RULE = (
-    [((node + 1) / 2, weight / 2) for node, weight in zip(*np.polynomial.legendre.leggauss(points))] for points in (2, 12)
+    [((node + 1) / 2, weight / 2) for node, weight in zip(*np.polynomial.legendre.leggauss(points))]
+    for points in (2, 12)
 )
 LONG_EDGE = 0.01
 
@@ -128,7 +129,7 @@ def _upright(edges: Edges, box: np.ndarray) -> Edges:
     at = at[np.argsort(edges.owner[at] + 1j * low[at], kind="stable")]
     start, end = edges.start[at], edges.end[at]
     rises = start.imag < end.imag
-    return Edges(edges.owner[at], np.where(rises, start, end), np.where(rises, end, start), 2 * rises.astype(np.int8) - 1)
+    return Edges(edges.owner[at], np.where(rises, start, end), np.where(rises, end, start), np.where(rises, 1, -1))
 
 
 def _trapezoid_m2(width: np.ndarray, widening: np.ndarray, y: np.ndarray, height: np.ndarray) -> np.ndarray:

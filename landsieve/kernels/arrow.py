@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from landsieve.kernels.edges import Edges, changes, expand
+from landsieve.kernels.edges import Edges, changes, present
 from landsieve.kernels.rings import corners, trace
 
 POINT = np.dtype("<c16")
@@ -44,6 +44,10 @@ def struct(**fields) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def null_unless(keep: np.ndarray, values: pa.Array) -> pa.Array:
+    return values.take(pa.array(np.arange(len(values)), mask=~keep))
+
+
 def read_shapes(shapes: pa.Array) -> tuple[Edges, np.ndarray, np.ndarray]:
     """The stored edges tagged by ring, the polygon of each ring and the row of each polygon."""
     polygons, polygon_row = unnest(shapes)
@@ -66,12 +70,8 @@ def write_shapes(region: Edges, n: int) -> pa.Array:
     edges, ring, polygon = trace(region)
     ring_polygon, polygon_row = polygon[changes(ring)], edges.owner[changes(polygon)]
     keep = corners(edges, ring)
-    point, ring = edges.start[keep], ring[keep]
-    first = np.flatnonzero(changes(ring))
-    after = first + np.diff(first, append=len(ring))
-    point, ring = np.insert(point, after, point[first]), np.insert(ring, after, ring[first])
-    rings = nest(struct(x=point.real, y=point.imag), ring, len(ring_polygon))
-    return nest(nest(rings, ring_polygon, len(polygon_row)), polygon_row, n)
+    rings = rings_of(*_closed(edges.start[keep], ring[keep]))
+    return shapes_of(rings, ring_polygon, polygon_row, n)
 
 
 def write_text(shapes: pa.Array, single_as_polygon: bool) -> pa.Array:
@@ -81,7 +81,8 @@ def write_text(shapes: pa.Array, single_as_polygon: bool) -> pa.Array:
         if pa.types.is_struct(values.type):
             return pc.binary_join_element_wise(*(pc.struct_field(values, name).cast(pa.string()) for name in "xy"), " ")
         elements, row = unnest(values)
-        return pc.binary_join_element_wise("(", pc.binary_join(nest(bracketed(elements), row, len(values)), ", "), ")", "")
+        listed = pc.binary_join(nest(bracketed(elements), row, len(values)), ", ")
+        return pc.binary_join_element_wise("(", listed, ")", "")
 
     polygons, count = bracketed(shapes), pc.list_value_length(shapes)
     text = pc.binary_join_element_wise("MULTIPOLYGON", pc.if_else(pc.equal(count, 0), "EMPTY", polygons), " ")
@@ -91,21 +92,29 @@ def write_text(shapes: pa.Array, single_as_polygon: bool) -> pa.Array:
     return pc.if_else(pc.equal(count, 1), single, text)
 
 
-def shapes_of(rings: list[np.ndarray], ring_polygon: np.ndarray, polygon_row: np.ndarray, n: int) -> pa.Array:
-    """A shape column of n rows from decoded rings, exactly as they are."""
-    point = np.concatenate([np.empty(0, complex), *rings])
-    ring, _ = expand(np.array([len(ring) for ring in rings], int))
-    vertices = nest(struct(x=point.real, y=point.imag), ring, len(rings))
-    return nest(nest(vertices, ring_polygon, len(polygon_row)), polygon_row, n)
+def rings_of(point: np.ndarray, length: np.ndarray) -> pa.Array:
+    """A column of rings from their points and their lengths."""
+    offsets = np.append(0, np.cumsum(length)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, struct(x=point.real, y=point.imag))
+
+
+def shapes_of(rings: pa.Array, ring_polygon: np.ndarray, polygon_row: np.ndarray, n: int) -> pa.Array:
+    """A shape column of n rows from a column of rings, exactly as they are."""
+    return nest(nest(rings, ring_polygon, len(polygon_row)), polygon_row, n)
+
+
+def ring_points(stored: Edges) -> list[np.ndarray]:
+    """The points of each ring that ``read_shapes`` gave, the closing one included."""
+    point, length = _closed(stored.start, stored.tag)
+    return np.split(point.astype(POINT), np.cumsum(length))[:-1]
 
 
-def check_rings(rings: list[np.ndarray]) -> None:
-    """Raise ValueError unless decoded rings may be stored in a shape."""
-    if any(len(ring) < 4 or ring[0] != ring[-1] for ring in rings):
-        raise ValueError("a ring is too short or not closed")
-    point = np.concatenate([np.zeros(1, complex), *rings])
-    if not (np.abs(point.real).max() <= 180 and np.abs(point.imag).max() <= 90):
-        raise ValueError("a coordinate is out of range")
+def are_sound(point: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Tell for decoded rings whether a shape may hold them: long enough, closed and in range."""
+    end, padded = np.cumsum(length), np.append(point, 0)
+    stray = ~((np.abs(point.real) <= 180) & (np.abs(point.imag) <= 90))
+    has_stray = present(np.searchsorted(end, np.flatnonzero(stray), side="right"), len(length))
+    return (length >= 4) & (padded[end - length] == padded[end - 1]) & ~has_stray
 
 
 def read_outlines(outlines: pa.Array, tag: int = 0) -> Edges:
@@ -136,6 +145,13 @@ def write_outlines(edges: Edges, n: int) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(point)])
 
 
+def _closed(point: np.ndarray, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Repeat each ring's first point at its end; gives the points and the rings' lengths."""
+    length = np.bincount(ring)
+    end = np.cumsum(length)
+    return np.insert(point, end, point[end - length]), length + 1
+
+
 def _vertices(column: pa.Array) -> np.ndarray:
     """About how many vertices each row of a shape, outline or plain column holds."""
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):

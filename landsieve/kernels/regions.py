@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from landsieve.kernels import rings
 from landsieve.kernels.areas import area_m2, split_m2
-from landsieve.kernels.arrow import in_slices, nest, read_outlines, read_shapes, unnest, write_outlines
+from landsieve.kernels.arrow import in_slices, nest, null_unless, read_outlines, read_shapes, unnest, write_outlines
 from landsieve.kernels.edges import Edges, bounds, changes, connected, expand, meeting_boxes, present
 from landsieve.kernels.overlay import enclosed, unite
 
@@ -49,8 +49,8 @@ def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> tuple[p
         edges, cover_row = patches_of(nest(covers.filter(needed), cover_row[needed], len(stacks)))
         covers = write_outlines(edges, len(cover_row))
         subject, cover = _meeting(row, box, cover_row, bounds(edges, len(cover_row)))
-    covered = pa.array(np.arange(len(row)), mask=~present(subject, len(row)))
-    return outlines.take(covered), nest(covers.cast(pa.large_binary()).take(cover), subject, len(row))
+    near = nest(covers.cast(pa.large_binary()).take(cover), subject, len(row))
+    return null_unless(present(subject, len(row)), outlines), near
 
 
 def faults(shapes: pa.Array) -> np.ndarray:
@@ -79,7 +79,9 @@ def overlap_leaders(members: pa.Array, row: np.ndarray) -> np.ndarray:
     return leader
 
 
-def _meeting(row: np.ndarray, box: np.ndarray, other_row: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _meeting(
+    row: np.ndarray, box: np.ndarray, other_row: np.ndarray, other: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Pair each box with the other boxes of its row that it overlaps."""
     first = np.searchsorted(other_row, row)
     i, j = expand(np.searchsorted(other_row, row, side="right") - first, first)

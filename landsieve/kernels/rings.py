@@ -100,7 +100,9 @@ def faults(edges: Edges, ring_owner: np.ndarray, ring_shell: np.ndarray, n: int)
     return fault
 
 
-def _rings(tail: np.ndarray, head: np.ndarray, leaving: np.ndarray, arriving: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rings(
+    tail: np.ndarray, head: np.ndarray, leaving: np.ndarray, arriving: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Join unbranched paths, given by their end nodes and directions there: their order, and their rings."""
     # Turning inwards at forks keeps a walk on one polygon; turning outwards then parts its rings.
     walk, _ = _cycles(_successors(tail, head, leaving, arriving, turn=-1))
@@ -120,7 +122,8 @@ def _shells(rings: Edges, area: np.ndarray) -> np.ndarray:
     shell[plain] = shells[low[plain]]
     if len(holes):
         middle = (rings.start[first[holes]] + rings.end[first[holes]]) / 2
-        hole, around = enclosing(rings.take(((area > 0) & np.isin(owner, owner[holes]))[rings.tag]), owner[holes], middle)
+        rivals = (area > 0) & np.isin(owner, owner[holes])
+        hole, around = enclosing(rings.take(rivals[rings.tag]), owner[holes], middle)
         by_size = np.lexsort((area[around], hole))
         smallest = by_size[changes(hole[by_size])]
         shell[holes[hole[smallest]]] = around[smallest]

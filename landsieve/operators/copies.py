@@ -42,7 +42,8 @@ class Distinct:
         """
         if self.merged is None:
             return results
-        key, *others = (name for name in self.layer.attributes if name not in MARKS and name + suffix in results.columns)
+        attributes = (name for name in self.layer.attributes if name not in MARKS)
+        key, *others = (name for name in attributes if name + suffix in results.columns)
         rows = results.withColumnRenamed(key + suffix, "stand_in").drop(*(name + suffix for name in others))
         copies = lookup(self.originals.where("is_first"), self._stand_ins.select("digest", "stand_in"), ["digest"])
         copies = copies.selectExpr("stand_in", *(f"{name} AS {name}{suffix}" for name in (key, *others)))

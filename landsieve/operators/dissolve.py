@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landsieve.config import Setting
 from landsieve.functions import regions
+from landsieve.functions.columns import fields
 from landsieve.kernels.edges import NOISE
 from landsieve.operators.graph import components
 from landsieve.operators.grid import CELL, Layer
@@ -49,7 +50,7 @@ def stacks(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
 
 def union(layer: Layer, by: Sequence[str] = ()) -> Layer:
     """One fragment per group and cell, holding all of the group's ground there."""
-    return Layer(stacks(layer, by).select(*by, *CELL, regions.fields(regions.union("outlines"))))
+    return Layer(stacks(layer, by).select(*by, *CELL, fields(regions.union("outlines"))))
 
 
 def union_area(layer: Layer, by: Sequence[str]) -> DataFrame:
@@ -93,7 +94,7 @@ def piece_polygons(parts: Layer) -> DataFrame:
 def assemble(fragments: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     """Join each group's disjoint fragments into one valid ``shape`` with its ``area_m2``."""
     stacked = grouped(fragments, *by).agg(*map(F.expr, [DISTINCT_OUTLINES, *aggregates]))
-    return stacked.select("*", regions.fields(regions.to_shape("outlines"))).drop("outlines")
+    return stacked.select("*", fields(regions.to_shape("outlines"))).drop("outlines")
 
 
 def overlap_links(layer: Layer) -> DataFrame:
@@ -109,11 +110,11 @@ def overlap_links(layer: Layer) -> DataFrame:
         led = (
             stacked.withColumn("leader", regions.leaders("member.node", "member.outline"))
             .selectExpr(*place, "salt", "inline(arrays_zip(member, leader))")
-            .selectExpr(*place, "salt", "member.node AS a", "leader AS b", "if(is_hot, member.outline, NULL) AS outline")
+            .selectExpr(*place, "salt", "member.node AS a", "leader AS b", "member.outline")
         )
         if salts == 1:
             return reduce(DataFrame.union, [*levels, led]).select("a", "b")
-        levels.append(materialize(led))
+        levels.append(materialize(led.withColumn("outline", F.expr("if(is_hot, outline, NULL)"))))
         groups = _unite_salts(levels[-1].where("is_hot").withColumnRenamed("b", "node"), [*place, "node"])
         rows = groups.withColumn("salt", F.expr(f"salt div {UNIONS_PER_MERGE}"))
         salts = math.ceil(salts / UNIONS_PER_MERGE)
@@ -122,7 +123,7 @@ def overlap_links(layer: Layer) -> DataFrame:
 def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copies of an outline may fill a salt, so they are dropped before the shuffle."""
     stacked = keep_apart(rows.groupBy(*keys, "salt").agg(F.expr(DISTINCT_OUTLINES)), "salt", *keys)
-    return stacked.select(*keys, "salt", regions.fields(regions.union("outlines"))).drop("area_m2", "vertices")
+    return stacked.select(*keys, "salt", fields(regions.union("outlines"))).drop("area_m2", "vertices")
 
 
 def _seam_links(numbered: DataFrame, by: Sequence[str]) -> DataFrame:

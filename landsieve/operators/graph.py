@@ -41,7 +41,8 @@ def components(links: DataFrame, seed: int = 0) -> DataFrame:
         links = lookup(links, merges.toDF(end, f"merged_{end}"), [end])
     contracted = links.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b").distinct()
     solved = components(contracted, seed + 1).withColumnRenamed("node", "merged")
-    return materialize(lookup(merges, solved, ["merged"]).selectExpr("node", "coalesce(component, merged) AS component"))
+    labelled = lookup(merges, solved, ["merged"])
+    return materialize(labelled.selectExpr("node", "coalesce(component, merged) AS component"))
 
 
 def shortest_chains(links: DataFrame, sources: DataFrame, near: Sequence[str]) -> DataFrame:

@@ -144,7 +144,8 @@ def _balance(frames: Sequence[DataFrame], split: Callable[[DataFrame], DataFrame
         frames = materialize_all(*(split(frame.join(splits, CELL)) for frame in frames))
 
     def piles_of(k: int) -> HotKeys:
-        piles = reduce(DataFrame.union, listed).where(f"finer = 0 AND salts_{k} > 1").selectExpr(*CELL, f"salts_{k} AS salts")
+        piles = reduce(DataFrame.union, listed).where(f"finer = 0 AND salts_{k} > 1")
+        piles = piles.selectExpr(*CELL, f"salts_{k} AS salts")
         return HotKeys(CELL, broadcast_if_few(piles, n_listed) if most[k] > 1 else None, most[k])
 
     return [Layer(reduce(DataFrame.unionByName, [*settled[k], frames[k]]), piles_of(k)) for k in numbers]
@@ -158,12 +159,13 @@ def _crowded_cells(frames: Sequence[DataFrame]) -> DataFrame:
     spark = frames[0].sparkSession
     max_rows, max_vertices = Setting.CELL_FRAGMENTS.of(spark), Setting.FRAGMENT_VERTICES.of(spark)
     loads = reduce(DataFrame.union, (
-        frame.selectExpr(*CELL, f"{k} AS frame", "box.*", "vertices" if "vertices" in frame.columns else "0L AS vertices")
-        for k, frame in enumerate(frames)
+        rows.selectExpr(*CELL, f"{k} AS frame", "box.*", "vertices" if "vertices" in rows.columns else "0L AS vertices")
+        for k, rows in enumerate(frames)
     ))
     salts = [f"salts_{k}" for k in range(len(frames))]
     fullest = f"greatest(1, {', '.join(salts)})"
-    for_rows = f"if({fullest} > 1 AND scatter > span / 2, least(ceil(log(4, {fullest})) + 1, floor(-log2(2 * span))), 0)"
+    useful = "if(scatter > span / 2, floor(-log2(2 * span)), 0)"
+    for_rows = f"if({fullest} > 1, least(ceil(log(4, {fullest})) + 1, {useful}), 0)"
     for_vertices = f"if(vertices > {max_vertices}, ceil(log(4, vertices / {max_vertices})) + 1, 0)"
     finer = f"int(least(greatest({for_rows}, {for_vertices}), {LEVELS_PER_SPLIT}, {FINEST_LEVEL} - cell_level))"
     return (
@@ -182,7 +184,8 @@ def _crowded_cells(frames: Sequence[DataFrame]) -> DataFrame:
 def _cut_finer(fragments: DataFrame) -> DataFrame:
     others = [name for name in fragments.columns if name not in [*CELL, *FRAGMENT, "finer"]]
     parts = F.posexplode(regions.cut_outline("outline", F.expr("cell_level + finer"))).alias("_no", "_part")
-    return fragments.select(*others, "is_first", parts).selectExpr(*others, "is_first AND _no = 0 AS is_first", "_part.*")
+    fragments = fragments.select(*others, "is_first", parts)
+    return fragments.selectExpr(*others, "is_first AND _no = 0 AS is_first", "_part.*")
 
 
 def _repeat_finer(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landsieve.config import Setting
 from landsieve.functions import regions
-from landsieve.functions.regions import ColumnFunction
+from landsieve.functions.columns import ColumnFunction, fields
 from landsieve.kernels.edges import NOISE
 from landsieve.operators.dissolve import without_piles
 from landsieve.operators.grid import CELL, Layer, align_boxes, cell_of, cut, enclosing_tile
@@ -41,10 +41,11 @@ def pairs(left: Layer, right: Layer, measure: ColumnFunction | None = None) -> D
     a, b, keys = _side(left, "a"), _side(right, "b"), CELL
     if left.piles or right.piles:
         keys = [*CELL, "salt_a", "salt_b"]
-        a = keep_apart(right.piles.replicate(left.piles.scatter(a, [*left.attributes, "box_a"], "salt_a"), "salt_b"), *keys)
-        b = keep_apart(left.piles.replicate(right.piles.scatter(b, [*right.attributes, "box_b"], "salt_b"), "salt_a"), *keys)
+        a = right.piles.replicate(left.piles.scatter(a, [*left.attributes, "box_a"], "salt_a"), "salt_b")
+        b = left.piles.replicate(right.piles.scatter(b, [*right.attributes, "box_b"], "salt_b"), "salt_a")
+        a, b = keep_apart(a, *keys), keep_apart(b, *keys)
     met = a.join(b, keys).where(f"{BOXES_MEET} AND {IN_CORNER_CELL}" if left.replicated else BOXES_MEET)
-    measured = [regions.fields(measure("outline_a", "outline_b"))] if measure else []
+    measured = [fields(measure("outline_a", "outline_b"))] if measure else []
     return met.select(*CELL, *left.attributes, *right.attributes, *measured)
 
 
@@ -93,7 +94,7 @@ def against_union(
     return (
         grouped(sides, *keys)
         .agg(F.expr("collect_list(own) AS own"), F.expr("sort_array(collect_set(cover)) AS covers"))
-        .select(*keys, "own", measure.per_cell("own.outline", "covers", **options).alias("measured"))
+        .select(*keys, "own", regions.per_cell(measure, "own.outline", "covers", **options).alias("measured"))
         .selectExpr(*CELL, *on, "inline(arrays_zip(own, measured))")
         .selectExpr(*CELL, *on, "own.*", "measured.*")
     )
@@ -125,7 +126,7 @@ def share_out(fragments: DataFrame, zones: DataFrame, shape: str) -> DataFrame:
     met = lookup(placed, materialize(tiles), ["tile_x", "tile_y"], "inner").where(BOXES_MEET)
     overlaid = regions.split_area(F.expr("if(filled, NULL, outline)"), F.expr("if(filled, NULL, zone)"))
     return (
-        met.select("*", regions.fields(overlaid))
+        met.select("*", fields(overlaid))
         .withColumn("shared_m2", F.expr("if(filled, area_m2, inside_m2)"))
         .where("shared_m2 > 0")
     )

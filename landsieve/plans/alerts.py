@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Columns, Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import is_past
+from landsieve.functions.columns import fields
 from landsieve.operators import copies, grid, joins
 from landsieve.operators.changes import last_changes
 from landsieve.runtime import materialize, spread
@@ -43,7 +44,7 @@ def marked_fragments(alerts: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_valid_shapes(alerts: DataFrame) -> DataFrame:
     """The alerts with each invalid shape replaced by a valid multipolygon of its region."""
-    return spread(alerts).withColumn("ogr_geometry", regions.made_valid("ogr_geometry"))
+    return alerts.withColumn("ogr_geometry", regions.made_valid("ogr_geometry"))
 
 
 def snapshot(alerts: DataFrame) -> DataFrame:
@@ -58,10 +59,11 @@ def snapshot(alerts: DataFrame) -> DataFrame:
 def areas(alerts: DataFrame) -> DataFrame:
     """Each alert's area in square degrees, square metres and hectares; null if it has no shape."""
     measured = spread(alerts).select(
-        "object_id", F.expr("ogr_geometry IS NOT NULL AS has_shape"), regions.fields(regions.measure("ogr_geometry"))
+        "object_id", F.expr("ogr_geometry IS NOT NULL AS has_shape"), fields(regions.measure("ogr_geometry"))
     )
     values = {"planar_deg2": "planar_deg2", "area_m2": "area_m2", "area_ha": "area_m2 / 1e4"}
-    return measured.selectExpr("object_id", *(f"if(has_shape, {value}, NULL) AS {name}" for name, value in values.items()))
+    columns = (f"if(has_shape, {value}, NULL) AS {name}" for name, value in values.items())
+    return measured.selectExpr("object_id", *columns)
 
 
 def county_shares(alerts: DataFrame, counties: DataFrame) -> DataFrame:
@@ -92,14 +94,14 @@ def merge_changes(table: Table, changes: DataFrame) -> DataFrame:
 
 def decode_shapes(export: DataFrame, geometry: str) -> DataFrame:
     """Add the ``status``, ``reason`` and ``shape`` that decoding a binary geometry column gives."""
-    return spread(export).select("*", regions.fields(wkb.decode(geometry)))
+    return spread(export).select("*", fields(wkb.decode(geometry)))
 
 
 def standardized(alerts: DataFrame, columns: Columns) -> DataFrame:
     """A profile's alerts under the usual column names and types, its other columns unchanged."""
     usual = Columns()
     roles = ("key", "uuid", "class_name", "date", "shape")
-    alerts = alerts.withColumnsRenamed({getattr(columns, role): getattr(usual, role) for role in roles})
+    alerts = spread(alerts).withColumnsRenamed({getattr(columns, role): getattr(usual, role) for role in roles})
     if dict(alerts.dtypes)[usual.shape] == "binary":
         alerts = alerts.withColumn(usual.shape, wkb.decode(usual.shape)["shape"])
     return alerts.withColumn(usual.date, F.col(usual.date).cast("timestamp_ntz"))

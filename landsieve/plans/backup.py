@@ -55,4 +55,4 @@ def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
         F.expr("count(*)"), F.expr("string(sum(CAST(hash AS decimal(20, 0))))")
     )
     found = {name: {"rows": n_rows, "checksum": checksum} for name, n_rows, checksum in sums.collect()}
-    return {name: {"schema": rows.schema.simpleString(), **found.get(name, {"rows": 0})} for name, rows in tables.items()}
+    return {name: found.get(name, {"rows": 0}) | {"schema": tables[name].schema.simpleString()} for name in tables}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Columns, Rules, Tables
 from landsieve.operators.reconcile import KeepList
 from landsieve.plans import backup, mask, reports, routing
-from landsieve.plans.alerts import alphabetical, later, past, stacked
+from landsieve.plans.alerts import alphabetical, stacked
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
 from landsieve.plans.screening import ANY_TYPE, Profile, mask_features, require_columns
@@ -178,7 +178,8 @@ class _Cleaning:
 
     def audit(self) -> None:
         counts = {"alerts_read": self.profile.accepted().count(), **reports.routing_counts(self.decisions.read())}
-        reports.audit(self.warehouse[self.names.audit], counts, self.elapsed().total_seconds())
+        table = self.warehouse[self.names.audit]
+        reports.audit(table, counts, self.elapsed().total_seconds(), label=self.journal.folder.path)
 
     def back_up(self) -> None:
         backup.create(self.warehouse, list(self.shrinking))
@@ -187,11 +188,10 @@ class _Cleaning:
         self.warehouse[self.names.quarantine].replace(self.profile.quarantined())
 
     def write_removables(self) -> None:
-        removed = past(self.profile.accepted(), self.rules).union(self.later_sent_to(REMOVED))
-        self.warehouse[self.names.removables].replace(self.profile.repaired(removed))
+        self.warehouse[self.names.removables].replace(self.profile.repaired(self.sent_to(REMOVED)))
 
     def write_result_mask(self) -> None:
-        repaired = self.profile.repaired(self.later_sent_to(RESULT_MASK))
+        repaired = self.profile.repaired(self.sent_to(RESULT_MASK))
         self.warehouse[self.names.result_mask].replace(alphabetical(repaired))
 
     def delete_from(self, name: str) -> None:
@@ -199,7 +199,7 @@ class _Cleaning:
         table.replace(self.keep_list.split(table.read()).surviving)
 
     def leave_kept_alerts(self) -> None:
-        self.warehouse[self.job.in_place].replace(self.later_sent_to(KEPT).select("_row.*"))
+        self.warehouse[self.job.in_place].replace(self.sent_to(KEPT).select("_row.*"))
 
     def preview(self) -> DataFrame:
         features = self.unpacked.current_features() if self.job.archives else self.features()
@@ -211,13 +211,11 @@ class _Cleaning:
             affected["quarantine"] = self.profile.quarantined()
         own_class = self.job.columns.class_name
         for name, rows in affected.items():
-            moved[name] = rows.selectExpr(f"{f'`{own_class}`' if own_class in rows.columns else 'NULL'} AS class_name")
+            moved[name] = rows.select(rows[own_class].alias("class_name") if own_class in rows.columns else [])
         return stacked(moved, "target").groupBy("target", "class_name").agg(F.expr("count(*) AS n_rows"))
 
-    def later_sent_to(self, target: str) -> DataFrame:
-        """Alerts removed by date need no join, which spares most rows the shuffle."""
-        decided = self.decisions.read().where(f"destination = '{target}' AND rule != 'by_date'")
-        return later(self.profile.accepted(), self.rules).join(decided, "object_id", "left_semi")
+    def sent_to(self, target: str) -> DataFrame:
+        return routing.whole_rows(self.profile.accepted(), self.decisions.read(), target, self.rules)
 
     def routed(self, features: DataFrame) -> DataFrame:
         return routing.route(self.profile.accepted(), Mask.of_year(features, self.rules), self.rules)

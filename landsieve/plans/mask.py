@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules, Tables
 from landsieve.functions import regions
 from landsieve.functions.attributes import is_of_year
+from landsieve.functions.columns import fields
 from landsieve.functions.shapes import bounding_box
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import CELL, Layer
@@ -84,7 +85,7 @@ def single_polygons(features: DataFrame) -> DataFrame:
 def clean_polygons(features: DataFrame, rules: Rules) -> DataFrame:
     """The year's single polygons that are no slivers, with their ``area_m2``."""
     polygons = single_polygons(spread(of_year(features, rules)))
-    measured = polygons.select("*", regions.fields(regions.measure("geom"))).drop("planar_deg2")
+    measured = polygons.select("*", fields(regions.measure("geom"))).drop("planar_deg2")
     return measured.where(F.col("area_m2") > rules.sliver_m2)
 
 
@@ -147,7 +148,7 @@ def merge_into(table: Table, addition: Mask) -> DataFrame:
 def write_tiles(table: Table, mask: Mask) -> DataFrame:
     """Store the dissolved mask as shapes that each lie within one tile, clustered by tile."""
     (layer,) = grid.align(mask.fragments)
-    cells = dissolve.stacks(layer).select(*CELL, regions.fields(regions.to_shape("outlines")))
+    cells = dissolve.stacks(layer).select(*CELL, fields(regions.to_shape("outlines")))
     tiles = cells.selectExpr(*grid.enclosing_tile(TILE_LEVEL), "area_m2 / 1e4 AS area_ha", "shape AS geom")
     blocks = [f"shiftright(tile_{axis}, {BLOCK_BITS}) AS block_{axis}" for axis in "xy"]
     order = ["block_x", "block_y", "tile_x", "tile_y"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import mask_year
+from landsieve.functions.columns import fields
 from landsieve.operators import dissolve, grid, joins
 from landsieve.operators.graph import components
 from landsieve.operators.grid import CELL, Layer
@@ -31,7 +32,7 @@ def estimated_area(features: DataFrame, rules: Rules) -> DataFrame:
     Only the overlap is estimated, so a class whose polygons are apart or exact copies has no error.
     """
     layer = _polygon_layer(features, rules)
-    cells = dissolve.stacks(layer, ["class_name"]).select("class_name", regions.estimate_union_m2("outlines").alias("m2"))
+    cells = dissolve.stacks(layer, ["class_name"]).withColumn("m2", regions.estimate_union_m2("outlines"))
     # Decimals add up to the same total in any order.
     estimates = cells.groupBy("class_name").agg(F.expr("double(sum(CAST(m2 AS decimal(24, 4)))) / 1e4 AS dissolved_ha"))
     return join_null_safe(_polygon_totals(layer), estimates, ["class_name"]).drop("summed_ha")
@@ -57,7 +58,7 @@ def yearly_increment(features: DataFrame, rules: Rules) -> DataFrame:
         PARTITION BY {', '.join(CELL)} ORDER BY mask_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
     return (
         dissolve.union(layer, ["mask_year"]).rows.withColumn("earlier", earlier)
-        .select("mask_year", "area_m2", regions.fields(regions.split_by_stack("outline", "earlier")))
+        .select("mask_year", "area_m2", fields(regions.split_by_stack("outline", "earlier")))
         .groupBy("mask_year")
         .agg(F.expr("sum(area_m2) / 1e4 AS mapped_ha"), F.expr(f"sum({joins.OUTSIDE_M2}) / 1e4 AS new_ha"))
         .selectExpr("*", "sum(new_ha) OVER (ORDER BY mask_year) AS cumulative_ha")
@@ -78,10 +79,13 @@ def area_by_county(mask: Mask, counties: DataFrame) -> DataFrame:
 
 def edition_diff(old: Mask, new: Mask) -> DataFrame:
     """Per tile: the ground in both editions, only in the old one and only in the new one."""
-    old_cells, new_cells = (dissolve.union(layer).rows for layer in grid.align(old.fragments, new.fragments))
-    cells = old_cells.selectExpr(*CELL, "outline AS old").join(new_cells.selectExpr(*CELL, "outline AS new"), CELL, "full")
+    old_cells, new_cells = (
+        dissolve.union(layer).rows.selectExpr(*CELL, f"outline AS {edition}")
+        for layer, edition in zip(grid.align(old.fragments, new.fragments), ("old", "new"))
+    )
     return (
-        cells.select(*map(F.expr, grid.enclosing_tile(TILE_LEVEL)), regions.fields(regions.compare("old", "new")))
+        old_cells.join(new_cells, CELL, "full")
+        .select(*map(F.expr, grid.enclosing_tile(TILE_LEVEL)), fields(regions.compare("old", "new")))
         .groupBy("tile_x", "tile_y")
         .agg(
             F.expr("sum(both_m2) / 1e4 AS both_ha"),
@@ -101,8 +105,12 @@ def complexes(features: DataFrame, rules: Rules) -> DataFrame:
     """
     (layer,) = grid.align(grounds(features, rules, "gid"))
     patches, seam_links = dissolve.patches(layer)
-    lying_in = joins.pairs(layer, patches, regions.split_area).where("inside_m2 > 0")
-    members = materialize(lying_in.groupBy("gid").agg(F.expr("min(node) AS node"), F.expr("collect_set(node) AS nodes")))
+    members = materialize(
+        joins.pairs(layer, patches, regions.split_area)
+        .where("inside_m2 > 0")
+        .groupBy("gid")
+        .agg(F.expr("min(node) AS node"), F.expr("collect_set(node) AS nodes"))
+    )
     links = seam_links.union(members.selectExpr("node", "explode(nodes)"))
     grouped = members.join(components(links), "node", "left").selectExpr("gid", "coalesce(component, node) AS complex")
     totals = grouped.groupBy("complex").agg(F.expr("min(gid) AS complex_id"), F.expr("count(*) AS n_features"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions import regions, shapes
 from landsieve.functions.attributes import alert_date, is_clearing, season
+from landsieve.functions.columns import fields
 from landsieve.plans.accuracy import against_own_season
 from landsieve.runtime import materialize, spread, together
 
@@ -52,7 +53,8 @@ def forecast_confirmation(alerts: DataFrame, features: DataFrame, rules: Rules)
         lambda: _describe(alerts.where(season().isin(seasons)), [*CATEGORIES, "class_name"]),
     )
     labels = outcomes.selectExpr("object_id", "confirmed AS label", f"season = {rules.year} AS is_training")
-    return _fit_and_score(materialize(described.join(labels, "object_id"))).toDF("object_id", "confirmed", "p_confirmed")
+    examples = materialize(described.join(labels, "object_id"))
+    return _fit_and_score(examples).toDF("object_id", "confirmed", "p_confirmed")
 
 
 def _describe(alerts: DataFrame, categories: Sequence[str], *columns: Column) -> DataFrame:
@@ -60,7 +62,7 @@ def _describe(alerts: DataFrame, categories: Sequence[str], *columns: Column) ->
     shape = "ogr_geometry"
     measured = spread(alerts).select(
         "*",
-        regions.fields(regions.measure(shape)),
+        fields(regions.measure(shape)),
         shapes.polygon_count(shape).alias("n_polygons"),
         shapes.ring_count(shape).alias("n_rings"),
         shapes.vertex_count(shape).alias("n_vertices"),

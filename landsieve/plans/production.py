@@ -14,7 +14,7 @@ from landsieve.operators.reconcile import KeepList
 from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import later, past, stacked
 from landsieve.plans.routing import KEPT, sent_to
-from landsieve.runtime import materialize, together
+from landsieve.runtime import materialize, spread, together
 from landsieve.sources.inputs import PRODUCTION_TABLES
 from landsieve.sources.warehouse import Table, Warehouse
 
@@ -45,7 +45,8 @@ def preflight(alerts: DataFrame, production: Mapping[str, DataFrame], years: Seq
         for k, name in enumerate(production)
     )
     deleted = "CASE WHEN n_listed = 0 THEN n_rows WHEN n_null_keys > 0 THEN 0 ELSE n_unmatched END AS n_deleted"
-    return per_uuid.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)").selectExpr("*", deleted).drop("n_listed")
+    totals = per_uuid.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
+    return totals.selectExpr("*", deleted).drop("n_listed")
 
 
 def explain_deletes(routed: DataFrame, production: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,7 +71,8 @@ def drift(alerts: DataFrame, production: Mapping[str, DataFrame]) -> DataFrame:
     """
     compared = {"uuid": "uuid_differs", "class_name": "class_differs"}
     values = ["object_id", *(f"struct({column}) AS {column}" for column in compared)]
-    rows = alerts.selectExpr(*values, "true AS in_view").union(stacked(production, "table_name").selectExpr(*values, "false"))
+    stored = stacked(production, "table_name").selectExpr(*values, "false AS in_view")
+    rows = stored.union(alerts.selectExpr(*values, "true"))
     per_id = rows.groupBy("object_id").agg(
         F.expr("bool_or(in_view) AS in_view"),
         F.expr("count_if(NOT in_view) AS n_production_rows"),
@@ -110,7 +112,8 @@ def write_effects(changes: DataFrame, production: Mapping[str, DataFrame], rules
     """
     clearing = is_clearing(rules).alias("is_clearing")
     before = rebuild_view(production).select("object_id", F.struct("*", clearing).alias("old"))
-    last = last_changes(changes.drop("ogr_geometry")).select("*", clearing, F.expr("change_kind != 'delete' AS written"))
+    last = last_changes(changes.drop("ogr_geometry"))
+    last = last.select("*", clearing, F.expr("change_kind != 'delete' AS written"))
     derived = "regexp_replace(md5(string(object_id)), '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '$1-$2-3$3-8$4-$5')"
     return last.join(before, "object_id", "left").selectExpr(
         "*",
@@ -121,7 +124,7 @@ def write_effects(changes: DataFrame, production: Mapping[str, DataFrame], rules
         "object_id", "change_id", "change_kind",
         f"if(written, coalesce(uuid, old.uuid, {derived}), old.uuid) AS uuid",
         "class_name", "data_img", "old.date_audit", "county_id", "old.area",
-        "CASE WHEN is_audited_clearing THEN 'production_mask' WHEN written THEN 'production_alerts' END AS target_table",
+        "if(is_audited_clearing, 'production_mask', if(written, 'production_alerts', NULL)) AS target_table",
         "written AND uuid IS NULL AND old.uuid IS NULL AS uuid_added",
         "is_degradation AND NOT was_degradation AS new_degradation",
         "was_degradation AND NOT is_degradation AS removed_degradation",
@@ -132,22 +135,23 @@ def write_effects(changes: DataFrame, production: Mapping[str, DataFrame], rules
 
 def apply_write_rules(warehouse: Warehouse, changes: DataFrame, rules: Rules) -> DataFrame:
     """Write a feed of edits to the production tables under the write rules, and return the effects."""
-    production = {name: warehouse[name].read() for name in PRODUCTION_TABLES}
-    columns = production["production_alerts"].columns
-    effects = materialize(write_effects(changes, production, rules))
-    new = effects.where("new_degradation").select(*columns)
-    removed = effects.where("removed_degradation").select("old.*").select(*columns)
-    # The copies go first and by key, so a run that stops in between can simply be repeated.
-    together(
-        warehouse.spark,
-        lambda: warehouse["new_degradations"].update(new.select("object_id"), new),
-        lambda: warehouse["removed_degradations"].update(removed.select("object_id"), removed),
-    )
-    warehouse.update(
-        effects.select("object_id"),
-        {name: effects.where(f"target_table = '{name}'").select(*columns) for name in production},
-    )
-    return effects.drop("old")
+    columns = warehouse["production_alerts"].read().columns
+
+    def plan() -> DataFrame:
+        return write_effects(changes, {name: warehouse[name].read() for name in PRODUCTION_TABLES}, rules)
+
+    def apply(effects: DataFrame) -> None:
+        new = effects.where("new_degradation").select(*columns)
+        removed = effects.where("removed_degradation").select("old.*").select(*columns)
+        written = {name: effects.where(f"target_table = '{name}'").select(*columns) for name in PRODUCTION_TABLES}
+        together(
+            warehouse.spark,
+            lambda: warehouse["new_degradations"].update(new.select("object_id"), new),
+            lambda: warehouse["removed_degradations"].update(removed.select("object_id"), removed),
+            lambda: warehouse.update(effects.select("object_id"), written),
+        )
+
+    return warehouse.apply_logged("write_effects", plan, apply).drop("old")
 
 
 def move_to_history(current: Table, history: Table, counties: DataFrame, rules: Rules) -> DataFrame:
@@ -165,5 +169,5 @@ def move_to_history(current: Table, history: Table, counties: DataFrame, rules:
         .selectExpr("*", "date(data_img) AS view_date", "trunc(date(data_img), 'month') AS publish_month")
     )
     moved = history.append(rows.to(stored.schema))
-    current.replace(later(alerts, rules))
+    current.replace(spread(later(alerts, rules)))
     return moved

@@ -50,7 +50,8 @@ def export_by_state(table: Table, result_mask: DataFrame, counties: DataFrame) -
     alerts = result_mask.select(*EXPORTED_FIELDS, "county_id", "ogr_geometry")
     name = f"coalesce(concat('{STATE_ARCHIVE}', replace(url_encode(uf), '.', '%2E')), '{STATELESS_ARCHIVE}') AS name"
     placed = with_valid_shapes(lookup(alerts, counties.select("county_id", "uf"), ["county_id"]))
-    return table.replace_files(partial(archives.export, placed.selectExpr(name, "ogr_geometry AS geom", *EXPORTED_FIELDS)))
+    records = placed.selectExpr(name, "ogr_geometry AS geom", *EXPORTED_FIELDS)
+    return table.replace_files(partial(archives.export, records))
 
 
 def exported_totals(table: Table) -> DataFrame:
@@ -62,7 +63,7 @@ def exported_totals(table: Table) -> DataFrame:
         files = table.spark.createDataFrame([], SCHEMAS["mask_archives"])
     state = f"url_decode(regexp_extract(file_name, '^{STATE_ARCHIVE}([^.]*)'))"
     return (
-        archives.unpack(files, EXPORTED_FIELDS).features
+        archives.unpack(files, EXPORTED_FIELDS).features()
         .select(
             F.expr(f"if(startswith(file_name, '{STATE_ARCHIVE}'), {state}, NULL) AS uf"),
             F.expr("bigint(object_id) AS object_id"),

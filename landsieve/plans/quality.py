@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from landsieve.functions import regions
 from landsieve.functions.attributes import alert_date
+from landsieve.functions.columns import fields
 from landsieve.functions.rows import digest
-from landsieve.functions.shapes import vertex_count
+from landsieve.functions.shapes import SIDES, vertex_count
 from landsieve.kernels.edges import NOISE
 from landsieve.operators.skew import lookup
 from landsieve.runtime import materialize, spread
 
-# Boxes are sorted into buckets of this many degrees by the mean of their four sides.
+# The sides of boxes are compared in buckets of this many degrees.
 BOX_BUCKET = 1e-7
 
 
@@ -44,7 +45,7 @@ def invalid_shapes(rows: DataFrame, key: str, shape: str, by_polygon: bool = Fal
 
     ``by_polygon`` repairs each polygon alone and unites them, as the mask does.
     """
-    inspected = regions.fields(regions.inspect(shape, sliver_m2=0.0 if by_polygon else None))
+    inspected = fields(regions.inspect(shape, sliver_m2=0.0 if by_polygon else None))
     return (
         spread(rows.select(key, shape)).select(key, vertex_count(shape).alias("n_vertices"), inspected)
         .where("fault IS NOT NULL")
@@ -59,7 +60,7 @@ def area_findings(alerts: DataFrame, low: float = 0.95, high: float = 1.05) -> D
                        WHEN recorded_km2 < {low}D * measured_km2 THEN 'too_small'
                        WHEN recorded_km2 > {high}D * measured_km2 THEN 'too_large' END AS finding"""
     return (
-        spread(alerts).select("object_id", "area", regions.fields(regions.measure("ogr_geometry")))
+        spread(alerts).select("object_id", "area", fields(regions.measure("ogr_geometry")))
         .selectExpr("object_id", "area AS recorded_km2", "area_m2 / 1e6 AS measured_km2")
         .selectExpr("object_id", finding, "recorded_km2", "measured_km2")
         .where("finding IS NOT NULL")
@@ -74,18 +75,18 @@ def duplicates(alerts: DataFrame) -> DataFrame:
     """
     kind = F.struct(alert_date().alias("day"), "class_name").alias("kind")
     described = materialize(
-        spread(alerts).select("object_id", kind, regions.fields(regions.describe("ogr_geometry")))
+        spread(alerts).select("object_id", kind, fields(regions.describe("ogr_geometry")))
         .where("box.xmin < box.xmax")
-        .selectExpr("object_id", "kind", "signature", "(box.xmin + box.ymin + box.xmax + box.ymax) / 4 AS place")
     )
     key = ["kind", "signature"]
     groups = materialize(described.groupBy(*key).agg(
-        F.expr("min(object_id) AS first"), F.expr("count(*) AS n"), F.expr("min(place) AS place")
+        F.expr("min(object_id) AS first"), F.expr("count(*) AS n"), *(F.min(f"box.{s}").alias(s) for s in SIDES)
     ))
     merged = groups.select(*key, "first", "n").union(_twins(groups, alerts)).groupBy(*key).agg(
         F.expr("min(first) AS first_object_id"), F.expr("sum(n) AS n_copies")
     )
-    return lookup(described, merged.where("n_copies > 1"), key, "inner").select("object_id", "first_object_id", "n_copies")
+    repeated = lookup(described, merged.where("n_copies > 1"), key, "inner")
+    return repeated.select("object_id", "first_object_id", "n_copies")
 
 
 def column_filling(rows: DataFrame, by: str) -> DataFrame:
@@ -99,13 +100,12 @@ def column_filling(rows: DataFrame, by: str) -> DataFrame:
 
 def _twins(groups: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each group's key with the first id and the size of every other group of its kind and region."""
-    buckets = f"explode(sequence(floor((place - {NOISE}) / {BOX_BUCKET}), floor((place + {NOISE}) / {BOX_BUCKET})))"
-    others = groups.selectExpr("kind", f"{buckets} AS bucket", "first AS other", "n")
-    suspects = materialize(
-        groups.selectExpr("kind", "signature", "first", f"floor(place / {BOX_BUCKET}) AS bucket")
-        .join(others, ["kind", "bucket"])
-        .where("first != other")
-    )
+    own = groups.selectExpr("kind", "signature", "first", *(f"floor({s} / {BOX_BUCKET}) AS {s}" for s in SIDES))
+    others = groups.selectExpr("kind", "first AS other", "n", *SIDES)
+    for side in SIDES:
+        low, high = (f"floor(({side} + {shift}) / {BOX_BUCKET})" for shift in (-NOISE, NOISE))
+        others = others.withColumn(side, F.expr(f"explode(sequence({low}, {high}))"))
+    suspects = materialize(own.join(others, ["kind", *SIDES]).where("first != other"))
     if not suspects.isEmpty():
         for end in ("first", "other"):
             suspects = suspects.join(alerts.selectExpr(f"object_id AS {end}", f"ogr_geometry AS {end}_shape"), end)

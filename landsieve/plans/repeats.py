@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import alert_date, is_clearing, season
+from landsieve.functions.columns import fields
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.graph import components, shortest_chains
 from landsieve.operators.grid import CELL, Layer
@@ -20,8 +21,10 @@ def self_overlaps(alerts: DataFrame) -> DataFrame:
     """Each pair of overlapping alerts, with the area they share and the days between them."""
     (shapes,) = copies.align(marked_fragments(alerts, "object_id", alert_date().alias("day")))
     a, b = (shapes.layer.select(*(f"{name} AS {name}_{side}" for name in ("object_id", "day", "n"))) for side in "ab")
+    # A later copy of b may have a larger id than a although b's first has not.
     pairs = joins.overlaps(a, b).where("object_id_a < object_id_b OR n_b > 1").drop("n_a", "n_b")
-    return shapes.for_all_copies(shapes.for_all_copies(pairs, "_a"), "_b").where("object_id_a < object_id_b").selectExpr(
+    pairs = shapes.for_all_copies(shapes.for_all_copies(pairs, "_a"), "_b")
+    return pairs.where("object_id_a < object_id_b").selectExpr(
         "object_id_a", "object_id_b", "shared_m2 / 1e4 AS overlap_ha", "abs(datediff(day_a, day_b)) AS days_apart"
     )
 
@@ -72,7 +75,8 @@ def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
         joins.split_by_union(nodes, cover.layer).where("inside_m2 > 0").select("node"),
     )
     chains = shortest_chains(links, on_mask, near=["cell_level", "cell_x", "cell_y"])
-    return shapes.for_all_copies(chains).selectExpr("node AS object_id", "hops", "if(hops = 1, node, origin) AS origin_id")
+    origin = "if(hops = 1, node, origin) AS origin_id"
+    return shapes.for_all_copies(chains).selectExpr("node AS object_id", "hops", origin)
 
 
 def degradation_then_clearing(alerts: DataFrame, rules: Rules) -> DataFrame:
@@ -91,7 +95,7 @@ def degradation_then_clearing(alerts: DataFrame, rules: Rules) -> DataFrame:
     )
     covers = dissolve.stacks(Layer(met.select("*", "cover.*"), later.piles), ["object_id", "own"])
     areas = (
-        covers.select("object_id", regions.fields(regions.split_by_stack("own", "outlines")))
+        covers.select("object_id", fields(regions.split_by_stack("own", "outlines")))
         .unionByName(earlier.rows.select("object_id", "area_m2"), allowMissingColumns=True)
         .groupBy("object_id")
         .agg(F.expr("sum(area_m2) / 1e4 AS own_ha"), F.expr("least(sum(inside_m2), sum(area_m2)) / 1e4 AS cleared_ha"))

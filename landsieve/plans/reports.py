@@ -139,14 +139,14 @@ def routing_counts(routed: DataFrame) -> dict[str, int]:
     ).first().asDict()
 
 
-def audit(table: Table, counts: dict[str, int], seconds: float) -> DataFrame:
+def audit(table: Table, counts: dict[str, int], seconds: float, label: str | None = None) -> DataFrame:
     """Append a run's counts to an audit table, then fail if any alert was lost or doubled."""
     routed = sum(counts[target] for target in DESTINATIONS)
     outcome = "OK" if routed == counts["alerts_read"] else "FAIL"
     rows = ", ".join(f"('{stage}', {n_rows:d}L)" for stage, n_rows in counts.items())
     written = table.append(table.spark.sql(f"""
         SELECT inline(array({rows})) AS (stage, n_rows),
-               current_timestamp() AS run_at, {seconds}D AS run_seconds, '{outcome}' AS outcome"""))
+               current_timestamp() AS run_at, {seconds}D AS run_seconds, '{outcome}' AS outcome"""), label)
     if outcome == "FAIL":
         raise RuntimeError(f"{counts['alerts_read']} alerts were read, but {routed} were routed")
     return written

@@ -16,7 +16,7 @@ from landsieve.plans import routing
 from landsieve.plans.alerts import edited, later, stacked, with_valid_shapes
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
-from landsieve.runtime import materialize, together
+from landsieve.runtime import materialize, spread, together
 from landsieve.sources.warehouse import Warehouse
 
 
@@ -30,9 +30,7 @@ def backfill(warehouse: Warehouse, alerts: DataFrame, features: DataFrame, rules
 
     def taken_by_mask(rules: Rules) -> DataFrame:
         return (
-            routing.candidates(alerts, Mask.of_year(features, rules), rules, "class_name")
-            .withColumn("rule", routing.candidate_rule(rules))
-            .withColumn("destination", routing.destination())
+            routing.routed_candidates(alerts, Mask.of_year(features, rules), rules)
             .where(f"destination != '{KEPT}'")
             .select("object_id", F.lit(rules.year).alias("year"), _table_name(rules))
         )
@@ -44,7 +42,7 @@ def backfill(warehouse: Warehouse, alerts: DataFrame, features: DataFrame, rules
     for year_rules, names in zip(yearly, map(_table_names, yearly)):
         by_date.append(F.when(is_past(year_rules), names[REMOVED]))
         columns |= {names[REMOVED]: alerts.columns, names[RESULT_MASK]: sorted(alerts.columns)}
-    rows = with_valid_shapes(alerts).join(first_taken, "object_id", "left")
+    rows = with_valid_shapes(spread(alerts)).join(first_taken, "object_id", "left")
     warehouse.distribute(rows, F.coalesce("table_name", *by_date, F.lit(kept)), columns)
 
 
@@ -62,7 +60,7 @@ def backfilled(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
 def write_destinations(warehouse: Warehouse, alerts: DataFrame, mask: Mask, rules: Rules) -> None:
     """Route all alerts and write the year's kept, removables and result mask tables."""
     decisions = routing.route(alerts, mask, rules).select("object_id", "destination")
-    routed = with_valid_shapes(alerts).join(materialize(decisions), "object_id")
+    routed = with_valid_shapes(spread(alerts)).join(materialize(decisions), "object_id")
     warehouse.distribute(routed, _table_name(rules), _table_columns(alerts, rules))
 
 
@@ -71,25 +69,31 @@ def reclean(warehouse: Warehouse, changes: DataFrame, mask: Mask, rules: Rules)
 
     Returns each changed alert's destination before and after; null where it does not exist.
     """
-    stored = stacked({target: warehouse[name].read() for target, name in _table_names(rules).items()}, "destination")
-    last = materialize(last_changes(changes))
-    changed = last.select("object_id")
-    written = last.where("change_kind != 'delete'")
-    before, after = together(
-        warehouse.spark,
-        lambda: materialize(stored.join(changed, "object_id", "left_semi")),
-        lambda: materialize(routing.route(written, mask, rules).select("object_id", "destination")),
-    )
-    alerts = edited(before.drop("destination"), last)
-    routed = materialize(with_valid_shapes(alerts).join(after, "object_id"))
-    warehouse.update(changed, {
-        name: routed.where(_table_name(rules) == name).select(*columns)
-        for name, columns in _table_columns(alerts, rules).items()
-    })
-    return (
-        changed.join(before.selectExpr("object_id", "destination AS old_destination"), "object_id", "left")
-        .join(after.selectExpr("object_id", "destination AS new_destination"), "object_id", "left")
-    )
+    names = _table_names(rules)
+
+    def plan() -> DataFrame:
+        stored = stacked({target: warehouse[name].read() for target, name in names.items()}, "old_destination")
+        last = materialize(last_changes(changes))
+        written = last.where("change_kind != 'delete'")
+        before, after = together(
+            warehouse.spark,
+            lambda: materialize(stored.join(last.select("object_id"), "object_id", "left_semi")),
+            lambda: routing.route(written, mask, rules).select("object_id", "destination"),
+        )
+        return (
+            last.select("object_id")
+            .join(with_valid_shapes(edited(before.drop("old_destination"), last)), "object_id", "left")
+            .join(before.select("object_id", "old_destination"), "object_id", "left")
+            .join(after, "object_id", "left")
+        )
+
+    def apply(moves: DataFrame) -> None:
+        warehouse.update(moves.select("object_id"), {
+            name: routing.sent_to(moves, target).drop("old_destination") for target, name in names.items()
+        })
+
+    moves = warehouse.apply_logged(f"moves_{rules.year}", plan, apply)
+    return moves.selectExpr("object_id", "old_destination", "destination AS new_destination")
 
 
 def rerouted(alerts: DataFrame, old: Mask, new: Mask, rules: Rules) -> DataFrame:
@@ -99,7 +103,9 @@ def rerouted(alerts: DataFrame, old: Mask, new: Mask, rules: Rules) -> DataFrame
         return routing.route(later(alerts, rules), mask, rules).selectExpr("object_id", f"destination AS {name}")
 
     before, after = together(
-        alerts.sparkSession, partial(destinations, old, "old_destination"), partial(destinations, new, "new_destination")
+        alerts.sparkSession,
+        partial(destinations, old, "old_destination"),
+        partial(destinations, new, "new_destination"),
     )
     return before.join(after, "object_id").where("old_destination != new_destination")
 

@@ -59,6 +59,12 @@ def candidates(alerts: DataFrame, mask: Mask, rules: Rules, *columns: str) -> Da
     return _measure(later(alerts, rules), mask, rules, *columns).where("inside_m2 > 0")
 
 
+def routed_candidates(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+    """The candidates with their ``rule`` and ``destination``. All other later alerts are kept."""
+    ruled = candidates(alerts, mask, rules, "class_name").withColumn("rule", candidate_rule(rules))
+    return ruled.withColumn("destination", destination())
+
+
 def split_candidates(warehouse: Warehouse, alerts: DataFrame, mask: Mask, rules: Rules) -> list[DataFrame]:
     """Write the later alerts that overlap the mask and those that do not as two tables, and return both."""
     overlapping = materialize(candidates(alerts, mask, rules).selectExpr("object_id", "true AS is_candidate"))
@@ -68,13 +74,6 @@ def split_candidates(warehouse: Warehouse, alerts: DataFrame, mask: Mask, rules:
     return list(written.values())
 
 
-def result_mask(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
-    """The alerts that go to the result mask. Only clearings can, so no other alert is measured."""
-    clearings = later(alerts, rules).where(is_clearing(rules))
-    chosen = candidates(clearings, mask, rules, "class_name").where(candidate_rule(rules) == "clearing")
-    return clearings.join(chosen, "object_id", "left_semi").select(*alerts.columns)
-
-
 def candidate_rule(rules: Rules, shares: tuple[str, str] | None = None) -> Column:
     """The rule of an alert that overlaps the mask. ``shares`` replaces the two thresholds by SQL."""
     keep_share, remove_share = shares or (f"{rules.keep_share}D", f"{rules.remove_share}D")
@@ -99,10 +98,29 @@ def sent_to(routed: DataFrame, target: str) -> DataFrame:
     return routed.where(f"destination = '{target}'").drop("rule", "destination", *AREAS)
 
 
-def removables(routed: DataFrame) -> DataFrame:
+def whole_rows(alerts: DataFrame, routed: DataFrame, target: str, rules: Rules, *columns: str) -> DataFrame:
+    """All columns of the alerts with one destination, beside their ``rule`` and some more of ``routed``.
+
+    Alerts that are removed by date need no join, which spares their shapes a shuffle.
+    """
+    decided = routed.where(f"destination = '{target}' AND rule != 'by_date'").selectExpr("object_id", "rule", *columns)
+    rows = spread(later(alerts, rules)).join(decided, "object_id").select(*alerts.columns, *decided.columns[1:])
+    if target != REMOVED:
+        return rows
+    return rows.unionByName(spread(past(alerts, rules)).selectExpr("*", "'by_date' AS rule"), allowMissingColumns=True)
+
+
+def removables(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
     """The removed alerts with the ``reason`` for it: by_date, mostly_inside or remainder."""
     reason = "if(rule IN ('by_date', 'mostly_inside'), rule, 'remainder') AS reason"
-    return sent_to(routed.selectExpr("*", reason), REMOVED)
+    removed = whole_rows(alerts, routed_candidates(alerts, mask, rules), REMOVED, rules)
+    return removed.selectExpr("*", reason).drop("rule")
+
+
+def result_mask(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+    """The alerts that go to the result mask. Only clearings can, so no other alert is measured."""
+    clearings = alerts.where(is_clearing(rules))
+    return whole_rows(clearings, routed_candidates(clearings, mask, rules), RESULT_MASK, rules).drop("rule")
 
 
 def _route_later(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Columns
 from landsieve.files import input_paths
 from landsieve.functions import regions
+from landsieve.functions.columns import fields
 from landsieve.functions.shapes import SHAPE
 from landsieve.operators.skew import lookup
 from landsieve.runtime import materialize, spread
@@ -45,7 +46,7 @@ class Profile:
         rows = alerts.distinct() if quarantine else alerts
         is_binary = dict(alerts.dtypes)[columns.shape] == "binary"
         if is_binary:
-            rows = spread(rows).select("*", regions.fields(wkb.decode(columns.shape)).alias("_status", "_reason", "_shape"))
+            rows = spread(rows).select("*", fields(wkb.decode(columns.shape)).alias("_status", "_reason", "_shape"))
         else:
             rows = rows.selectExpr("*", "string(NULL) AS _reason", f"`{columns.shape}` AS _shape")
         # Files stay as they were listed, but a database or a view over one can change between reads.
@@ -53,8 +54,8 @@ class Profile:
             rows = materialize(rows.drop("_status"))
         if quarantine:
             shared = rows.groupBy(columns.key).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
-            reason = f"CASE WHEN `{columns.key}` IS NULL THEN 'null key' WHEN _copies > 1 THEN 'shared key' ELSE _reason END"
-            rows = materialize(lookup(rows, shared, [columns.key]).withColumn("_reason", F.expr(reason)).select(rows.columns))
+            reason = F.expr(f"if(`{columns.key}` IS NULL, 'null key', if(_copies > 1, 'shared key', _reason))")
+            rows = materialize(lookup(rows, shared, [columns.key]).withColumn("_reason", reason).select(rows.columns))
         return cls(rows, columns)
 
     def check(self) -> None:
@@ -86,8 +87,8 @@ class Profile:
         """Accepted rows back under their own names and encoding, with valid shapes."""
         shape = self.columns.shape
         if dict(self.rows.dtypes)[shape] != "binary":
-            return spread(accepted.select("_row.*")).withColumn(shape, regions.made_valid(shape))
-        rows = spread(accepted.selectExpr("_row.*", "ogr_geometry AS _shape"))
+            return accepted.select("_row.*").withColumn(shape, regions.made_valid(shape))
+        rows = accepted.selectExpr("_row.*", "ogr_geometry AS _shape")
         return rows.withColumn(shape, F.coalesce(wkb.encode(regions.repair("_shape")), shape)).drop("_shape")
 
 
@@ -98,7 +99,7 @@ def mask_features(mask: DataFrame, columns: Columns) -> DataFrame:
     if dict(mask.dtypes)["geom"] != "binary":
         return mask
     shape = "if(reason IS NULL, shape, raise_error(concat('a mask geometry is undecodable: ', reason))) AS geom"
-    return spread(mask).select("class_name", regions.fields(wkb.decode("geom"))).selectExpr("class_name", shape)
+    return spread(mask).select("class_name", fields(wkb.decode("geom"))).selectExpr("class_name", shape)
 
 
 def require_columns(rows: DataFrame, table: str, needed: Mapping[str, Sequence[str]]) -> None:

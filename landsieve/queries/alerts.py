@@ -12,7 +12,7 @@ from landsieve.functions.attributes import alert_date
 from landsieve.plans import alerts, models, quality, repeats
 from landsieve.plans.mask import Mask
 from landsieve.queries import RULES, SAVANNA_COLUMNS, TABLES
-from landsieve.runtime import discarding_intermediates, materialize
+from landsieve.runtime import discarding_intermediates, materialize, spread
 from landsieve.sources.inputs import read, writable_copies
 from landsieve.sources.warehouse import Warehouse
 
@@ -41,8 +41,8 @@ ALERT_CHANGES_MERGE_SQL = """
 
 def alerts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Write the alert view as a working table with valid shapes, and describe each stored shape."""
-    stored = Warehouse.fresh(spark, "snapshot")["alerts_snapshot"].replace(alerts.snapshot(read(spark, folder, "alerts")))
-    return stored.select(
+    table = Warehouse.fresh(spark, "snapshot")["alerts_snapshot"]
+    return table.replace(alerts.snapshot(read(spark, folder, "alerts"))).select(
         "object_id",
         "repaired",
         shapes.polygon_count("ogr_geometry").alias("n_polygons"),
@@ -53,7 +53,7 @@ def alerts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the alerts up to the date limit as removables and the others as remaining."""
-    rows = read(spark, folder, "alerts")
+    rows = spread(read(spark, folder, "alerts"))
     tables = {TABLES.removables: alerts.past(rows, RULES), "remaining_alerts": alerts.later(rows, RULES)}
     removable, remaining = Warehouse.fresh(spark, "date-split").replace(tables).values()
     sides = alerts.stacked({"removable": removable, "remaining": remaining}, "side")
@@ -73,8 +73,9 @@ def alert_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
 def wkb_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the savanna export into multipolygons, quarantine what is undecodable, and describe each row."""
     decoded = materialize(alerts.decode_shapes(read(spark, folder, "savanna_alerts"), "geom"))
+    accepted = decoded.where("status != 'undecodable'").withColumn("geom", F.col("shape"))
     Warehouse.fresh(spark, "ingest").replace({
-        "savanna_alerts": decoded.where("status != 'undecodable'").withColumn("geom", F.col("shape")).drop("shape", "reason"),
+        "savanna_alerts": accepted.drop("shape", "reason"),
         "savanna_quarantine": decoded.where("status = 'undecodable'").drop("shape", "status"),
     })
     return decoded.withColumn("shape", F.expr("if(status = 'ok', shape, NULL)")).select(
@@ -89,8 +90,9 @@ def wkb_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def profiles_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Write both profiles' alerts as one table, and report how well each profile fills each column."""
     savanna = alerts.standardized(read(spark, folder, "savanna_alerts"), SAVANNA_COLUMNS)
-    both = alerts.stacked({"alerts": read(spark, folder, "alerts"), "savanna_alerts": savanna}, "profile")
-    return quality.column_filling(Warehouse.fresh(spark, "profiles")["all_alerts"].replace(alerts.alphabetical(both)), "profile")
+    both = alerts.stacked({"alerts": spread(read(spark, folder, "alerts")), "savanna_alerts": savanna}, "profile")
+    written = Warehouse.fresh(spark, "profiles")["all_alerts"].replace(alerts.alphabetical(both))
+    return quality.column_filling(written, "profile")
 
 
 def alert_areas(spark: SparkSession, folder: str) -> DataFrame:

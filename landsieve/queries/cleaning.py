@@ -75,7 +75,8 @@ def production_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, job = _production_job(spark, folder, mask=read(spark, folder, "mask_features"), backup=True)
 
     def row_counts() -> DataFrame:
-        return stacked({name: warehouse[name].read().selectExpr("count(*) AS n_rows") for name in job.production}, "table_name")
+        counts = {name: warehouse[name].read().selectExpr("count(*) AS n_rows") for name in job.production}
+        return stacked(counts, "table_name")
 
     clean_year(spark, job, stop_after="back_up")
     phases = {"before": row_counts()}
@@ -86,6 +87,7 @@ def production_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
     return stacked(phases, "phase").select("table_name", "phase", "n_rows")
 
 
+@discarding_intermediates()
 def incremental_reclean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean all alerts, apply the feed of edits to the result, and show how each edited alert moved."""
     warehouse = Warehouse.fresh(spark, "reclean")
@@ -108,5 +110,5 @@ def _production_job(spark: SparkSession, folder: str, **options) -> tuple[Wareho
 
 
 def _results(warehouse: Warehouse) -> dict[str, DataFrame]:
-    tables = {"removables": TABLES.removables, "result_mask": TABLES.result_mask, **{name: name for name in PRODUCTION_TABLES}}
-    return {target: warehouse[name].read() for target, name in tables.items()}
+    tables = {"removables": TABLES.removables, "result_mask": TABLES.result_mask}
+    return {target: warehouse[tables.get(target, target)].read() for target in (*tables, *PRODUCTION_TABLES)}

@@ -57,7 +57,8 @@ def mask_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Write the year's mask dissolved by class into valid polygons, and list them with their sources."""
     prepared = mask.prepare_with_sources(_features(spark, folder), RULES)
     return Warehouse.fresh(spark, "mask")[TABLES.prepared_mask].replace(prepared).select(
-        "class_name", "first_gid", "n_features", "area_ha", regions.wkt("geom", single_as_polygon=True).alias("geom_wkt")
+        "class_name", "first_gid", "n_features", "area_ha",
+        regions.wkt("geom", single_as_polygon=True).alias("geom_wkt"),
     )
 
 
@@ -67,7 +68,8 @@ def mask_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     table = Warehouse.fresh(spark, "mask")[TABLES.prepared_mask]
 
     def delivered_ground() -> Mask:
-        return Mask.of_year(archives.unpack(read(spark, folder, "mask_archives")).features, RULES, "class_name").stored()
+        features = archives.unpack(read(spark, folder, "mask_archives")).features()
+        return Mask.of_year(features, RULES, "class_name").stored()
 
     prepared, delivered = together(
         spark, lambda: table.replace(mask.prepare(_features(spark, folder), RULES)), delivered_ground

@@ -55,7 +55,8 @@ def top_mask_features(spark: SparkSession, folder: str) -> DataFrame:
 @discarding_intermediates()
 def candidate_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the later alerts that overlap the mask and those that do not as two tables."""
-    candidates, others = routing.split_candidates(Warehouse.fresh(spark, "split"), *_later_and_mask(spark, folder), RULES)
+    warehouse = Warehouse.fresh(spark, "split")
+    candidates, others = routing.split_candidates(warehouse, *_later_and_mask(spark, folder), RULES)
     return candidates.selectExpr("object_id", "true AS is_candidate").union(others.selectExpr("object_id", "false"))
 
 

@@ -68,7 +68,8 @@ HISTORY_MOVE_SQL = """
 
 def reconcile_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """Count for several years what the date limit alone would delete from production."""
-    return production.preflight(read(spark, folder, "alerts"), read_many(spark, folder, *PRODUCTION_TABLES), PREFLIGHT_YEARS)
+    tables = read_many(spark, folder, *PRODUCTION_TABLES)
+    return production.preflight(read(spark, folder, "alerts"), tables, PREFLIGHT_YEARS)
 
 
 def production_drift(spark: SparkSession, folder: str) -> DataFrame:

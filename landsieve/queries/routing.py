@@ -88,15 +88,16 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 @discarding_intermediates()
 def kept_alerts_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the alerts that outlast the cleaning, and list each with the hectares of it that are not yet mapped."""
-    routed = _routed(spark, folder).selectExpr("*", "coalesce(outside_m2, 0) / 1e4 AS unmapped_ha")
-    written = Warehouse.fresh(spark, "kept")[TABLES.kept].replace(with_valid_shapes(routing.sent_to(routed, KEPT)))
+    unmapped = "coalesce(outside_m2, 0) / 1e4 AS unmapped_ha"
+    kept = routing.whole_rows(read(spark, folder, "alerts"), _routed(spark, folder), KEPT, RULES, unmapped)
+    written = Warehouse.fresh(spark, "kept")[TABLES.kept].replace(with_valid_shapes(kept))
     return written.select("object_id", "uuid", "class_name", "unmapped_ha")
 
 
 @discarding_intermediates()
 def removables_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the removed alerts with repaired shapes, and list each with its area and reason."""
-    removed = with_valid_shapes(routing.removables(_routed(spark, folder)))
+    removed = with_valid_shapes(routing.removables(*_inputs(spark, folder), RULES))
     written = Warehouse.fresh(spark, "removables")[TABLES.removables].replace(removed)
     return written.select("object_id", "uuid", "class_name", regions.area_ha("ogr_geometry").alias("area_ha"), "reason")
 
@@ -106,13 +107,15 @@ def result_mask_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clearing alerts that serve as mask from now on, and list each with its area."""
     rows = alphabetical(with_valid_shapes(routing.result_mask(*_inputs(spark, folder), RULES)))
     written = Warehouse.fresh(spark, "result-mask")[TABLES.result_mask].replace(rows)
-    return written.select("object_id", "uuid", "class_name", "data_img", regions.area_ha("ogr_geometry").alias("area_ha"))
+    area = regions.area_ha("ogr_geometry").alias("area_ha")
+    return written.select("object_id", "uuid", "class_name", "data_img", area)
 
 
 def result_mask_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the result mask as zipped shapefiles by state, and total what they hold when read back."""
     table = Warehouse.fresh(spark, "export")[f"{TABLES.result_mask}_shapefiles"]
-    publishing.export_by_state(table, routing.result_mask(*_inputs(spark, folder), RULES), read(spark, folder, "counties"))
+    result_mask = routing.result_mask(*_inputs(spark, folder), RULES)
+    publishing.export_by_state(table, result_mask, read(spark, folder, "counties"))
     return publishing.exported_totals(table)
 
 
@@ -123,7 +126,8 @@ def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
     added = routing.result_mask(read(spark, folder, "alerts"), mask, RULES)
     table = Warehouse.fresh(spark, "next-season")[f"season_mask_{RULES.year + 1}"]
     return table.replace(publishing.combined_mask(mask, added)).select(
-        "first_gid", "first_object_id", "n_alerts", "area_ha", regions.wkt("geom", single_as_polygon=True).alias("geom_wkt")
+        "first_gid", "first_object_id", "n_alerts", "area_ha",
+        regions.wkt("geom", single_as_polygon=True).alias("geom_wkt"),
     )
 
 

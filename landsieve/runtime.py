@@ -117,7 +117,7 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to more cores if their files are too few and too small to occupy them."""
+    """Deal the rows of a scan out to more cores if its files are too few and too small to occupy them."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
     tasks = min(cores, size // BYTES_PER_TASK)
     if tasks < 2 or size >= cores * ROW_GROUP_BYTES or len(paths := input_paths(rows)) >= tasks:

@@ -9,68 +9,68 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landsieve.config import Setting
 from landsieve.files import Location, input_paths
-from landsieve.functions.shapes import SHAPE, vertex_count
 from landsieve.operators.changes import latest
 from landsieve.operators.skew import HotKeys, lookup
-from landsieve.runtime import ROW_GROUP_BYTES, materialize, spread, stored_bytes
-from landsieve.sources import shapefile
+from landsieve.runtime import ROW_GROUP_BYTES, grouped, materialize, spread, stored_bytes
+from landsieve.sources.shapefile import Unreadable, decode, encode, read_zip, write_zip
 
 MASK_FIELDS = ("class_name", "path_row", "county")
 # Of the readable deliveries of a file, the last in this order counts.
 DELIVERY_ORDER = ("delivered_at", "archive_id")
-DELIVERY = "archive_id bigint, file_name string, delivered_at timestamp_ntz, status string, reason string, n_records int"
+DELIVERY = """archive_id bigint, file_name string, delivered_at timestamp_ntz, status string, reason string,
+    n_records int"""
 DELIVERY_NAME = "^([0-9]{8}-[0-9]{6}[.0-9]*)__(-?[0-9]+)__(.*)$"
 DELIVERY_TIME = "yyyyMMdd-HHmmss[.SSSSSS]"
 
 RECORDS_PER_BATCH = 4096
-# Bytes that a record takes in a shapefile: for each vertex, and roughly for everything else.
-VERTEX_BYTES, RECORD_BYTES = 16, 200
+# About what a record takes in a shapefile beside its shape.
+FIELD_BYTES = 100
 
 
 @dataclass(frozen=True)
 class Unpacked:
-    """``deliveries`` has a row with the status of every archive, ``features`` those of the readable."""
+    """``deliveries`` has a row with the status of every archive, ``records`` those of the readable."""
 
     deliveries: DataFrame
-    features: DataFrame
+    records: DataFrame
 
     def rejected(self) -> DataFrame:
         return self.deliveries.where("status != 'ok'").drop("n_records")
 
-    def features_of(self, deliveries: DataFrame) -> DataFrame:
-        """The features of some deliveries. One archive may hold a large part of all features."""
-        return lookup(self.features, deliveries.select("archive_id"), ["archive_id"], "left_semi")
+    def features(self, deliveries: DataFrame | None = None) -> DataFrame:
+        """The records of all or of some deliveries with their shapes as ``geom``. One may hold most of them."""
+        records = spread(self.records)
+        if deliveries is not None:
+            records = lookup(records, materialize(deliveries).select("archive_id"), ["archive_id"], "left_semi")
+        return records.withColumn("geom", decode("record")).drop("record")
 
     def current_features(self) -> DataFrame:
-        return self.features_of(current(self.deliveries))
+        return self.features(current(self.deliveries))
 
 
 def inspect(archives: DataFrame) -> DataFrame:
     """Each archive's ``status``, the ``reason`` if it is unreadable, and else its ``n_records``."""
-    schema = StructType.fromDDL(DELIVERY)
-    return spread(archives).mapInArrow(partial(_unpack, to_arrow_schema(schema), None), schema)
+    return _unpacked(archives, DELIVERY)
 
 
 def unpack(archives: DataFrame, fields: Sequence[str] = MASK_FIELDS) -> Unpacked:
-    """Check and decode all archives in one pass. A bad archive only affects its own row."""
+    """Check all archives and part them into records, in one pass. A bad archive only affects its own row."""
     columns = "".join(f"{field} string, " for field in fields)
-    schema = StructType.fromDDL(f"{DELIVERY}, record_no int, {columns}geom {SHAPE}")
-    rows = materialize(spread(archives).mapInArrow(partial(_unpack, to_arrow_schema(schema), fields), schema))
+    rows = materialize(_unpacked(archives, f"{DELIVERY}, record_no int, {columns}record binary"))
     return Unpacked(
-        deliveries=rows.where("record_no IS NULL").drop("record_no", *fields, "geom"),
-        features=rows.where("record_no IS NOT NULL").select("archive_id", "file_name", "record_no", *fields, "geom"),
+        deliveries=rows.where("record_no IS NULL").drop("record_no", *fields, "record"),
+        records=rows.where("record_no IS NOT NULL").select("archive_id", "file_name", "record_no", *fields, "record"),
     )
 
 
@@ -122,55 +122,43 @@ def export(records: DataFrame, folder: str) -> None:
     setting allows is shared out over further volumes called ``<name>.part<number>``.
     """
     fields = [column for column in records.columns if column not in ("name", "geom")]
-    records = materialize(records.withColumn("_bytes", vertex_count("geom") * VERTEX_BYTES + RECORD_BYTES))
-    large = HotKeys.find(records, ["name"], Setting.ARCHIVE_BYTES.of(records.sparkSession), weight="_bytes")
-    volumes = large.scatter(records, fields).selectExpr(
-        "if(salt = 0, name, concat(name, '.part', salt + 1)) AS name", "geom", *fields
+    encoded = materialize(records.select("name", encode("geom").alias("record"), *fields))
+    limit = Setting.ARCHIVE_BYTES.of(records.sparkSession)
+    large = HotKeys.find(encoded, ["name"], limit, weight=f"length(record) + {FIELD_BYTES}")
+    volumes = large.scatter(encoded, fields).selectExpr(
+        "if(salt = 0, name, concat(name, '.part', salt + 1)) AS name", "record", *fields
     )
-    _save_files(volumes.groupBy("name").applyInArrow(_pack, "name string, zip_bytes binary"), folder)
-
-
-def _unpack(
-    schema: pa.Schema, fields: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Give a row for every archive and, unless ``fields`` is None, one for each of its records."""
-    rows: list[dict] = []
-
-    def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pylist(rows, schema)
-        if fields is not None:
-            shapes = shapefile.to_shapes([row.get("rings", []) for row in rows])
-            batch = batch.set_column(len(schema) - 1, "geom", shapes)
-        rows.clear()
-        return batch
-
-    for batch in batches:
-        for archive in batch.to_pylist():
-            for row in _archive_rows(archive, fields):
-                rows.append(row)
-                if len(rows) == RECORDS_PER_BATCH:
-                    yield flush()
-    if rows:
-        yield flush()
-
-
-def _archive_rows(archive: dict, fields: Sequence[str] | None) -> Iterator[dict]:
+    _save_files(grouped(volumes, "name").applyInArrow(_pack, "name string, zip_bytes binary"), folder)
+
+
+def _unpacked(archives: DataFrame, columns: str) -> DataFrame:
+    """A row for every archive and, if ``columns`` has a place for them, one for each of its records."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (row for archive in batch.to_pylist() for row in _archive_rows(archive, "record" in schema.names))
+            while some := list(islice(rows, RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    return spread(archives).mapInArrow(unpack_all, columns)
+
+
+def _archive_rows(archive: dict, with_records: bool) -> Iterator[dict]:
     try:
-        content = shapefile.read(archive.pop("zip_bytes"))
-    except shapefile.Unreadable as error:
+        content = read_zip(archive.pop("zip_bytes"))
+    except Unreadable as error:
         yield dict(archive, status=error.args[0], reason=error.args[1])
         return
-    yield dict(archive, status="ok", n_records=len(content.numbers))
-    if fields is not None:
-        found = {name: values for name, values in content.fields.items() if name in fields}
-        for number, rings, *values in zip(content.numbers, content.rings, *found.values()):
-            yield dict(archive, record_no=number, rings=rings, **dict(zip(found, values)))
+    yield dict(archive, status="ok", n_records=len(content["record"]))
+    if with_records:
+        yield from (dict(zip(content, values), **archive) for values in zip(*content.values()))
 
 
 def _pack(records: pa.Table) -> pa.Table:
     name, fields = records["name"][0].as_py(), records.column_names[2:]
     records = records.sort_by([(field, "ascending") for field in fields])
-    content = shapefile.write(name, records["geom"].combine_chunks(), records.select(fields))
+    content = write_zip(name, records["record"].to_pylist(), records.select(fields))
     return pa.table({"name": [f"{name}.zip"], "zip_bytes": [content]})
 
 

@@ -1,4 +1,8 @@
-"""The bytes of one zipped polygon shapefile, after the published ESRI and dBASE formats."""
+"""The bytes of zipped polygon shapefiles, after the published ESRI and dBASE formats.
+
+A zip can only be read or written by one task. So that task only parts or joins records, and turning
+a record into a shape and back are column functions that run wherever the rows go.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +11,23 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from landsieve.functions.columns import column_function
+from landsieve.functions.shapes import SHAPE
 from landsieve.kernels import arrow
 from landsieve.kernels.areas import area_deg2
-from landsieve.kernels.edges import NOISE, changes, expand
+from landsieve.kernels.edges import NOISE, Edges, bounds, changes, expand, present
 from landsieve.kernels.rings import enclosing
 
 # Fixed values of the .shp and .dbf formats.
 FILE_CODE, VERSION, HEADER_BYTES = 9994, 1000, 100
 NULL_SHAPE, POLYGON, POLYGON_Z, POLYGON_M = 0, 5, 15, 25
 DBASE_III, END_OF_FIELDS, END_OF_FILE, LIVE, DELETED = 3, b"\r", b"\x1a", b" ", b"*"
+# Where in a polygon record its number of rings, its number of points and its rings' first points are.
+RING_COUNT_AT, POINT_COUNT_AT, RING_STARTS_AT = 36, 40, 44
 
 # How a .cpg member names ISO-8859-1, in upper case and without punctuation.
 LATIN_1_NAMES = (b"ISO88591", b"88591", b"LATIN1")
@@ -39,16 +45,11 @@ class Unreadable(Exception):
     """Raised with a status (not_zip, missing_member, corrupt or no_class) and a reason."""
 
 
-class Shapefile(NamedTuple):
-    """The records that are not flagged deleted: positions from 1, values by field, and rings."""
-
-    numbers: list[int]
-    fields: dict[str, list[str | None]]
-    rings: list[list[np.ndarray]]
+def read_zip(content: bytes | None) -> dict[str, list]:
+    """Unzip and check an archive, and give the columns of its records that are not flagged deleted.
 
-
-def read(content: bytes | None) -> Shapefile:
-    """Unzip and check an archive. Field names are given in lower case."""
+    These are the fields by their names in lower case, ``record_no`` from 1, and the .shp ``record``.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             members = [(member.filename.lower(), archive.read(member)) for member in archive.infolist()]
@@ -60,31 +61,108 @@ def read(content: bytes | None) -> Shapefile:
 
     is_latin = bool(cpg) and cpg[0].upper().translate(None, b"-_ \r\n") in LATIN_1_NAMES
     try:
-        rings = list(_read_shp(shp[0]))
-        arrow.check_rings([ring for record in rings for ring in record])
+        records = _read_shp(shp[0])
         count, numbers, fields = _read_dbf(dbf[0], "iso-8859-1" if is_latin else "utf-8")
     except (ValueError, struct.error) as error:
         raise Unreadable("corrupt", str(error)) from error
-    if count != len(rings):
-        raise Unreadable("corrupt", f"the .shp has {len(rings)} records and the .dbf has {count}")
+    if count != len(records):
+        raise Unreadable("corrupt", f"the .shp has {len(records)} records and the .dbf has {count}")
     if "class_name" not in fields:
         raise Unreadable("no_class", "the .dbf has no class_name field")
-    return Shapefile(numbers, fields, [rings[number - 1] for number in numbers])
+    return dict(fields, record_no=numbers, record=[records[number - 1] for number in numbers])
 
 
-def to_shapes(records: list[list[np.ndarray]]) -> pa.Array:
-    """Group each record's rings into polygons; a record without rings gives a null shape.
+def write_zip(name: str, records: list[bytes], fields: pa.Table) -> bytes:
+    """A zip of ``name``.shp, .shx, .dbf, .prj and .cpg for encoded shapes and text or integer fields."""
+    shp, shx = bytearray(), bytearray()
+    for number, record in enumerate(records, 1):
+        shx += struct.pack(">ii", (HEADER_BYTES + len(shp)) // 2, len(record) // 2)
+        shp += struct.pack(">ii", number, len(record) // 2) + record
+    boxes = np.frombuffer(b"".join(record[4:RING_COUNT_AT] for record in records) or bytes(32), "<f8").reshape(-1, 4)
+    extent = *boxes[:, :2].min(axis=0), *boxes[:, 2:].max(axis=0)
+
+    def with_header(body: bytearray) -> bytes:
+        sizes = struct.pack(">i20xi", FILE_CODE, (HEADER_BYTES + len(body)) // 2)
+        return sizes + struct.pack("<ii4d32x", VERSION, POLYGON, *extent) + body
+
+    members = {"shp": with_header(shp), "shx": with_header(shx), "dbf": _dbf(fields), "prj": PROJECTION, "cpg": "UTF-8"}
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for ending, data in members.items():
+            archive.writestr(zipfile.ZipInfo(f"{name}.{ending}"), data, zipfile.ZIP_DEFLATED, compresslevel=1)
+    return buffer.getvalue()
+
+
+@column_function(SHAPE)
+def decode(records):
+    """The shape in a .shp record; null if it has no rings.
 
     Clockwise rings are shells. Any other is a hole of the smallest shell around it, or a shell if
     there is none.
     """
-    rings = [ring for record in records for ring in record]
-    row, _ = expand(np.array([len(record) for record in records], int))
-    shell = np.arange(len(rings))
-    edges, _, _ = arrow.read_shapes(arrow.shapes_of(rings, shell, row, len(records)))
-    edges = edges.take(edges.start != edges.end)
-    area = area_deg2(edges._replace(owner=edges.tag), len(rings))
+    point, length, row = _rings(records.to_pylist())
+    rings, position = arrow.rings_of(point, length), np.arange(len(row))
+    edges, _, _ = arrow.read_shapes(arrow.shapes_of(rings, position, row, len(records)))
+    shell = _shells(edges.take(edges.start != edges.end), len(row))
+    order = np.lexsort((shell != position, shell))
+    first = changes(shell[order])
+    shapes = arrow.shapes_of(rings.take(order), np.cumsum(first) - 1, row[order][first], len(records))
+    return arrow.null_unless(present(row, len(records)), shapes)
+
+
+@column_function("binary")
+def encode(shapes):
+    """A valid shape as a .shp record, with its shells clockwise and its holes counterclockwise."""
+    edges, ring_polygon, polygon_row = arrow.read_shapes(shapes)
+    is_clockwise = area_deg2(edges._replace(owner=edges.tag), len(ring_polygon)) < 0
+    rings: list[list[np.ndarray]] = [[] for _ in range(len(shapes))]
+    as_stored = is_clockwise == changes(ring_polygon)
+    for ring, row, keep in zip(arrow.ring_points(edges), polygon_row[ring_polygon], as_stored):
+        rings[row].append(ring if keep else ring[::-1])
+    return pa.array(list(map(_record, rings, bounds(edges, len(shapes)).T)), pa.binary())
+
 
+def _read_shp(data: bytes) -> list[bytes]:
+    code, words = struct.unpack_from(">i20xi", data)
+    _require(code == FILE_CODE and 2 * words == len(data) >= HEADER_BYTES, "the .shp header does not match the file")
+    records, at = [], HEADER_BYTES
+    while at < len(data):
+        start, at = at + 8, at + 8 + 2 * struct.unpack_from(">I", data, at + 4)[0]
+        records.append(data[start:at])
+    _require(at == len(data), "the .shp is cut off")
+    _require(arrow.are_sound(*_rings(records)[:2]), "a ring is too short, not closed or out of range")
+    return records
+
+
+def _rings(records: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The points of all rings in some records, and each ring's length and record."""
+    data = b"".join(records) + bytes(arrow.POINT.itemsize)
+    size = np.array([len(record) for record in records], int)
+    at = np.cumsum(size) - size
+    # Views that give the number or the point that begins at any byte.
+    number, point = (np.ndarray(size.sum(), kind, data, strides=1) for kind in ("<u4", arrow.POINT))
+
+    _require(size >= 4, "a .shp record is empty")
+    _require(np.isin(number[at], (NULL_SHAPE, POLYGON, POLYGON_Z, POLYGON_M)), "a .shp record is no polygon")
+    row = np.flatnonzero(number[at] != NULL_SHAPE)
+    at, size = at[row], size[row]
+    _require(size >= RING_STARTS_AT, "a .shp record is cut off")
+    n_rings, n_points = (number[at + offset].astype(int) for offset in (RING_COUNT_AT, POINT_COUNT_AT))
+    points_at = at + RING_STARTS_AT + 4 * n_rings
+    _require(points_at + arrow.POINT.itemsize * n_points <= at + size, "a .shp record is cut off")
+
+    record, ring_no = expand(n_rings)
+    start = number[at[record] + RING_STARTS_AT + 4 * ring_no].astype(int)
+    length = np.where(ring_no == n_rings[record] - 1, n_points[record], np.roll(start, -1)) - start
+    _require(length >= 0, "a .shp record has its rings out of order")
+    _require(np.bincount(record, length, len(row)) == n_points, "a .shp record has points outside its rings")
+    owner, point_no = expand(n_points)
+    return point[points_at[owner] + arrow.POINT.itemsize * point_no], length, row[record]
+
+
+def _shells(edges: Edges, n_rings: int) -> np.ndarray:
+    """For each ring the smallest clockwise ring around it; itself if it is clockwise or there is none."""
+    area = area_deg2(edges._replace(owner=edges.tag), n_rings)
     # An edge begins inside or on a shell if a point just left or just right of its start is inside.
     inner = edges.take(area[edges.tag] >= 0)
     heading = (inner.end - inner.start) / np.abs(inner.end - inner.start)
@@ -93,61 +171,10 @@ def to_shapes(records: list[list[np.ndarray]]) -> pa.Array:
     edge, around = np.unique([probe // 2, around], axis=1)
     (ring, around), inside = np.unique([inner.tag[edge], around], axis=1, return_counts=True)
     whole = inside == np.bincount(inner.tag)[ring]
+    shell = np.arange(n_rings)
     for hole, candidate in sorted(zip(ring[whole], around[whole]), key=lambda pair: area[pair[1]]):
         shell[hole] = candidate
-
-    order = np.lexsort((shell != np.arange(len(rings)), shell))
-    first = changes(shell[order])
-    shapes = arrow.shapes_of([rings[k] for k in order], np.cumsum(first) - 1, row[order][first], len(records))
-    return shapes.take(pa.array([k if record else None for k, record in enumerate(records)], pa.int64()))
-
-
-def write(name: str, shapes: pa.Array, fields: pa.Table) -> bytes:
-    """A zip of ``name``.shp, .shx, .dbf, .prj and .cpg for valid shapes and text or integer fields."""
-    edges, ring_polygon, polygon_row = arrow.read_shapes(shapes)
-    is_clockwise = area_deg2(edges._replace(owner=edges.tag), len(ring_polygon)) < 0
-    open_rings = np.split(edges.start, np.flatnonzero(changes(edges.tag))[1:])
-    records: list[list[np.ndarray]] = [[] for _ in range(len(shapes))]
-    for ring, row, as_stored in zip(open_rings, polygon_row[ring_polygon], is_clockwise == changes(ring_polygon)):
-        records[row].append(np.append(ring, ring[0])[:: 1 if as_stored else -1])
-
-    shp, shx = bytearray(), bytearray()
-    for number, content in enumerate(map(_shp_record, records), 1):
-        shx += struct.pack(">ii", (HEADER_BYTES + len(shp)) // 2, len(content) // 2)
-        shp += struct.pack(">ii", number, len(content) // 2) + content
-
-    def with_header(body: bytearray) -> bytes:
-        sizes = struct.pack(">i20xi", FILE_CODE, (HEADER_BYTES + len(body)) // 2)
-        return sizes + struct.pack("<ii4d32x", VERSION, POLYGON, *_extent(edges.start)) + body
-
-    members = {"shp": with_header(shp), "shx": with_header(shx), "dbf": _dbf(fields), "prj": PROJECTION, "cpg": "UTF-8"}
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for ending, data in members.items():
-            archive.writestr(zipfile.ZipInfo(f"{name}.{ending}"), data, zipfile.ZIP_DEFLATED)
-    return buffer.getvalue()
-
-
-def _read_shp(data: bytes) -> Iterator[list[np.ndarray]]:
-    code, words = struct.unpack_from(">i20xi", data)
-    if code != FILE_CODE or 2 * words != len(data) or len(data) < HEADER_BYTES:
-        raise ValueError("the .shp header does not match the file")
-    at = HEADER_BYTES
-    while at < len(data):
-        size = 2 * struct.unpack_from(">I", data, at + 4)[0]
-        record, at = memoryview(data)[at + 8 : at + 8 + size], at + 8 + size
-        (kind,) = struct.unpack_from("<i", record)
-        if at > len(data) or kind not in (NULL_SHAPE, POLYGON, POLYGON_Z, POLYGON_M):
-            raise ValueError("a .shp record is cut off or is no polygon")
-        if kind == NULL_SHAPE:
-            yield []
-            continue
-        n_rings, n_points = struct.unpack_from("<II", record, 36)
-        starts = [*struct.unpack_from(f"<{n_rings}I", record, 44), n_points]
-        if starts[0] != 0:
-            raise ValueError("a .shp record has points outside its rings")
-        points = np.frombuffer(record, arrow.POINT, n_points, 44 + 4 * n_rings)
-        yield [points[first:last] for first, last in zip(starts, starts[1:])]
+    return shell
 
 
 def _read_dbf(data: bytes, encoding: str) -> tuple[int, list[int], dict[str, list[str | None]]]:
@@ -159,9 +186,10 @@ def _read_dbf(data: bytes, encoding: str) -> tuple[int, list[int], dict[str, lis
         length = length if kind == b"C" else length % 256
         spans[name.split(b"\0")[0].strip().decode(encoding).lower()] = slice(width, width + length)
         width, at = width + length, at + 32
-    if at >= header_bytes or width != record_bytes or len(data) < header_bytes + count * width:
-        raise ValueError("the .dbf header does not match the file")
-    records = [data[at : at + width] for at in range(header_bytes, header_bytes + count * width, width)]
+    end = header_bytes + count * width
+    _require(at < header_bytes and width == record_bytes, "the .dbf header does not match its fields")
+    _require(end <= len(data), "the .dbf is cut off")
+    records = (data[at : at + width] for at in range(header_bytes, end, width))
     live = {number: record for number, record in enumerate(records, 1) if not record.startswith(DELETED)}
     return count, list(live), {
         name: [record[span].rstrip(b" \0").decode(encoding) or None for record in live.values()]
@@ -169,18 +197,12 @@ def _read_dbf(data: bytes, encoding: str) -> tuple[int, list[int], dict[str, lis
     }
 
 
-def _shp_record(rings: list[np.ndarray]) -> bytes:
+def _record(rings: list[np.ndarray], box: np.ndarray) -> bytes:
     if not rings:
         return struct.pack("<i", NULL_SHAPE)
-    points = np.concatenate(rings).astype(arrow.POINT)
-    starts = np.cumsum([0, *map(len, rings[:-1])], dtype="<i4")
-    return struct.pack("<i4dii", POLYGON, *_extent(points), len(rings), len(points)) + starts.tobytes() + points.tobytes()
-
-
-def _extent(points: np.ndarray) -> tuple[float, ...]:
-    if not len(points):
-        return 0.0, 0.0, 0.0, 0.0
-    return points.real.min(), points.imag.min(), points.real.max(), points.imag.max()
+    *starts, n_points = np.cumsum([0, *map(len, rings)])
+    counts = struct.pack(f"<i4dii{len(rings)}i", POLYGON, *box, len(rings), n_points, *starts)
+    return counts + b"".join(ring.tobytes() for ring in rings)
 
 
 def _dbf(fields: pa.Table) -> bytes:
@@ -194,3 +216,8 @@ def _dbf(fields: pa.Table) -> bytes:
         record_bytes += width
     header = struct.pack("<4BIHH20x", DBASE_III, 100, 1, 1, fields.num_rows, 33 + len(descriptors), record_bytes)
     return header + descriptors + END_OF_FIELDS + b"".join(LIVE + b"".join(row) for row in zip(*columns)) + END_OF_FILE
+
+
+def _require(condition: np.ndarray | bool, fault: str) -> None:
+    if not np.all(condition):
+        raise ValueError(fault)

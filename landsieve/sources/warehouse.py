@@ -9,6 +9,7 @@ at a time.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -70,6 +71,25 @@ class Warehouse:
         """Delete the same keys from several tables side by side, and add each table's new rows."""
         together(self.spark, *(partial(self[name].update, keys, rows) for name, rows in tables.items()))
 
+    def apply_logged(self, name: str, plan: Callable[[], DataFrame], apply: Callable[[DataFrame], None]) -> DataFrame:
+        """Change several tables so that the next call makes good a stop in between; returns the planned rows.
+
+        What ``plan`` derives from the tables is first written to the table ``name``. ``apply`` must
+        work from those rows alone, and be safe to repeat.
+        """
+        log = self[name]
+
+        def finish() -> None:
+            applied = log.folder / "_applied" / f"{log.version()}.json"
+            if log.exists() and not applied.exists():
+                apply(log.read())
+                applied.publish_json({})
+
+        finish()
+        planned = log.replace(plan())
+        finish()
+        return planned
+
 
 class Table:
     """A versioned table. Every write returns the table as it then stands.
@@ -83,12 +103,14 @@ class Table:
         self.spark = folder.spark
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._manifest_file(1).exists()
 
     def version(self) -> int:
-        """The number of the current version, or 0 before the first write."""
-        names = (self.folder / "_versions").names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the current version, or 0 before the first write. Streams make too many to list."""
+        beyond = 1
+        while self._manifest_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._manifest_file(n).exists())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not reach the returned DataFrame."""
@@ -197,8 +219,8 @@ class Table:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Coordinates hardly repeat, so Parquet is spared the attempt to build dictionaries of them."""
-    vertices = (name + 3 * ".list.element" for name, kind in rows.dtypes if kind == SHAPE)
-    return rows.write.options(**{f"parquet.enable.dictionary#{path}.{axis}": "false" for path in vertices for axis in "xy"})
+    paths = (f"{name}{3 * '.list.element'}.{axis}" for name, kind in rows.dtypes if kind == SHAPE for axis in "xy")
+    return rows.write.options(**{f"parquet.enable.dictionary#{path}": "false" for path in paths})
 
 
 def _conform(rows: DataFrame, manifest: dict) -> DataFrame:

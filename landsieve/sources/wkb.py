@@ -6,12 +6,11 @@ import struct
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from landsieve.functions.columns import column_function
 from landsieve.functions.shapes import SHAPE
 from landsieve.kernels import arrow
-from landsieve.kernels.edges import expand
+from landsieve.kernels.edges import expand, present
 
 # The 2D geometry type codes of well-known binary, and the flag that announces an SRID.
 POINT, LINE, POLYGON, MULTIPOINT, MULTILINE, MULTIPOLYGON, COLLECTION = range(1, 8)
@@ -22,44 +21,52 @@ ANY_TYPE = range(POINT, COLLECTION + 1)
 MEMBER_TYPES = {MULTIPOINT: [POINT], MULTILINE: [LINE], MULTIPOLYGON: [POLYGON], COLLECTION: ANY_TYPE}
 
 
-def decode(value: Column | str) -> Column:
-    """A struct of ``status``, ``reason`` and ``shape``: the polygons that a value holds at any depth.
+@column_function(f"struct<status:string,reason:string,shape:{SHAPE}>")
+def decode(values):
+    """The polygons that a value holds at any depth as its ``shape``, with a ``status`` and a ``reason``.
 
     The status is ok, no_polygon (the shape is empty), no_geom or undecodable (the shape is null).
     """
-    return F.arrow_udf(_decode, f"struct<status:string,reason:string,shape:{SHAPE}>")(value)
+    n = len(values)
+    found, reasons = [[] for _ in range(n)], np.full(n, None)
+    for row, value in enumerate(values.to_pylist()):
+        try:
+            found[row] = [] if value is None else _polygons(value)
+        except ValueError as error:
+            reasons[row] = str(error)
+
+    polygons, polygon_row = _flatten(found)
+    rings, ring_polygon = _flatten(polygons)
+    point, length = np.concatenate([np.empty(0, complex), *rings]), np.array(list(map(len, rings)), int)
+    unsound = polygon_row[ring_polygon[~arrow.are_sound(point, length)]]
+    reasons[unsound] = "a ring is too short, not closed or out of range"
+
+    is_null, is_bad = values.is_null().to_numpy(zero_copy_only=False), reasons.astype(bool)
+    status = np.select([is_null, is_bad, present(polygon_row, n)], ["no_geom", "undecodable", "ok"], "no_polygon")
+    shapes = arrow.shapes_of(arrow.rings_of(point, length), ring_polygon, polygon_row, n)
+    return arrow.struct(
+        status=status, reason=pa.array(reasons, pa.string()), shape=arrow.null_unless(~is_null & ~is_bad, shapes)
+    )
 
 
-def encode(shape: Column | str) -> Column:
+@column_function("binary")
+def encode(shapes):
     """A shape as a little-endian multipolygon; null stays null."""
-    return F.arrow_udf(_encode, "binary")(shape)
-
-
-def _decode(values: pa.Array) -> pa.Array:
-    statuses, reasons, found = [], [], []
-    for value in values.to_pylist():
-        polygons, status, reason = [], "no_geom", None
-        if value is not None:
-            try:
-                polygons = _polygons(value)
-                status = "ok" if polygons else "no_polygon"
-            except (ValueError, struct.error) as error:
-                status, reason = "undecodable", str(error)
-        statuses.append(status)
-        reasons.append(reason)
-        found.append(polygons)
-
-    polygons = [polygon for row in found for polygon in row]
-    shapes = arrow.shapes_of(
-        [ring for polygon in polygons for ring in polygon],
-        expand(np.array([len(polygon) for polygon in polygons], int))[0],
-        expand(np.array([len(row) for row in found], int))[0],
-        len(values),
-    )
-    decoded = pa.array([k if status in ("ok", "no_polygon") else None for k, status in enumerate(statuses)], pa.int64())
-    return arrow.struct(
-        status=pa.array(statuses, pa.string()), reason=pa.array(reasons, pa.string()), shape=shapes.take(decoded)
-    )
+
+    def ring_bytes(ring):
+        return struct.pack("<I", len(ring)) + b"".join(struct.pack("<dd", v["x"], v["y"]) for v in ring)
+
+    def geometry(kind, parts):
+        return struct.pack("<BII", 1, kind, len(parts)) + b"".join(parts)
+
+    def multipolygon(shape):
+        return geometry(MULTIPOLYGON, [geometry(POLYGON, list(map(ring_bytes, polygon))) for polygon in shape])
+
+    return pa.array([None if shape is None else multipolygon(shape) for shape in shapes.to_pylist()], pa.binary())
+
+
+def _flatten(lists: list[list]) -> tuple[list, np.ndarray]:
+    return [item for items in lists for item in items], expand(np.array(list(map(len, lists)), int))[0]
 
 
 def _polygons(data: bytes) -> list[list[np.ndarray]]:
@@ -99,18 +106,4 @@ def _polygons(data: bytes) -> list[list[np.ndarray]]:
             take(16 * (1 if kind == POINT else number()))
     if at != len(data):
         raise ValueError("bytes follow the geometry")
-    arrow.check_rings([ring for polygon in polygons for ring in polygon])
     return [polygon for polygon in polygons if polygon]
-
-
-def _encode(shapes: pa.Array) -> pa.Array:
-    def ring_bytes(ring):
-        return struct.pack("<I", len(ring)) + b"".join(struct.pack("<dd", v["x"], v["y"]) for v in ring)
-
-    def geometry(kind, parts):
-        return struct.pack("<BII", 1, kind, len(parts)) + b"".join(parts)
-
-    def multipolygon(shape):
-        return geometry(MULTIPOLYGON, [geometry(POLYGON, list(map(ring_bytes, polygon))) for polygon in shape])
-
-    return pa.array([None if shape is None else multipolygon(shape) for shape in shapes.to_pylist()], pa.binary())

@@ -26,5 +26,6 @@ def start(
             # Reading the batch back in the main session restores adaptive execution for its joins.
             apply(materialize(batch, warehouse.spark), f"{name}-{number}")
 
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", (warehouse.root / "_streams" / name).path)
+    progress = warehouse.root / "_streams" / name
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", progress.path)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

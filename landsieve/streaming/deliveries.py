@@ -33,7 +33,7 @@ def import_mask(delivered: DataFrame, warehouse: Warehouse, every: str | None =
         newest = materialize(newest)
         together(
             warehouse.spark,
-            lambda: mask.update(newest.select("file_name"), unpacked.features_of(newest), label),
+            lambda: mask.update(newest.select("file_name"), unpacked.features(newest), label),
             lambda: rejected.append(unpacked.rejected(), label),
         )
         log.append(unpacked.deliveries, label)

@@ -40,20 +40,26 @@ def route_alerts(
     return batches.start(changes, warehouse, DESTINATIONS, apply, every)
 
 
-def county_totals(changes: DataFrame, alerts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def county_totals(
+    changes: DataFrame, alerts: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the number and hectares of live alerts per county in the table ``county_totals``.
 
     Areas are decimals, so taking back an alert's earlier version leaves no rounding residue.
     """
     ledger, totals = warehouse[ALERT_AREAS], warehouse[COUNTY_TOTALS]
     if not totals.exists():
-        unchanged = ["CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id", "'insert' AS change_kind"]
-        totals.replace(_add_up(ledger.replace(_entries(alerts.selectExpr("*", *unchanged)))))
+        # An alert's first entry has no version, which sorts before that of any change.
+        unchanged = alerts.selectExpr(
+            "*", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id", "'insert' AS change_kind"
+        )
+        totals.replace(_add_up(ledger.replace(_entries(unchanged))))
 
     def apply(batch: DataFrame, label: str) -> None:
         entries = materialize(_entries(_news(batch, ledger)))
         undone = ledger.read().join(entries, "object_id", "left_semi").selectExpr("county_id", "-n_alerts", "-area_ha")
-        totals.replace(_add_up(totals.read().union(undone).union(entries.select("county_id", "n_alerts", "area_ha"))), label)
+        done = entries.select("county_id", "n_alerts", "area_ha")
+        totals.replace(_add_up(totals.read().union(undone).union(done)), label)
         ledger.update(entries.select("object_id"), entries, label)
 
     return batches.start(changes, warehouse, COUNTY_TOTALS, apply, every)
@@ -66,9 +72,8 @@ def _news(batch: DataFrame, known: Table) -> DataFrame:
 
 def _entries(changes: DataFrame) -> DataFrame:
     area = regions.area_ha(F.expr("if(change_kind = 'delete', NULL, ogr_geometry)")).cast("decimal(28, 12)")
-    return spread(changes).select(
-        "object_id", *CHANGE_ORDER, "county_id", F.expr("bigint(change_kind != 'delete') AS n_alerts"), area.alias("area_ha")
-    )
+    count = F.expr("bigint(change_kind != 'delete') AS n_alerts")
+    return spread(changes).select("object_id", *CHANGE_ORDER, "county_id", count, area.alias("area_ha"))
 
 
 def _add_up(entries: DataFrame) -> DataFrame:

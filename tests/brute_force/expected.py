@@ -117,7 +117,8 @@ def threshold_sweep(t: Tables):
         # A share that ties with a threshold may fall on either side of it.
         nudged = [(keep / 100 + nudge, remove / 100 + nudge) for nudge in (-1e-9, 1e-9)]
         choices = [{destination(candidate_rule(alert, *limits)) for limits in nudged} for alert in t.candidates]
-        yield keep, remove, *(Between(choices.count({to}), sum(to in choice for choice in choices)) for to in DESTINATIONS)
+        counts = (Between(choices.count({to}), sum(to in choice for choice in choices)) for to in DESTINATIONS)
+        yield keep, remove, *counts
 
 
 def tolerance_sweep(t: Tables):
@@ -166,7 +167,8 @@ def kept_alerts_table(t: Tables):
 
 def removables_table(t: Tables):
     for a in sent_to(t.routed, "removed"):
-        yield a.object_id, a.uuid, a.class_name, a.region.ha, a.rule if a.rule in ("by_date", "mostly_inside") else "remainder"
+        reason = a.rule if a.rule in ("by_date", "mostly_inside") else "remainder"
+        yield a.object_id, a.uuid, a.class_name, a.region.ha, reason
 
 
 def result_mask_table(t: Tables):
@@ -212,7 +214,8 @@ def touching_pairs(t: Tables):
 
 
 def candidate_pairs(t: Tables):
-    return [(a.object_id, f.gid, (a.region & f.region).ha) for a in t.candidates for f in t.mask().overlapping(a.region)]
+    for a in t.candidates:
+        yield from ((a.object_id, f.gid, (a.region & f.region).ha) for f in t.mask().overlapping(a.region))
 
 
 def top_mask_features(t: Tables):
@@ -378,8 +381,11 @@ def alert_changes_merge(t: Tables):
 def wkb_ingest(t: Tables):
     for row in t.stored("savanna_alerts"):
         polygons = None if row.geom is None else formats.from_wkb(row.geom)
-        status = "no_geom" if row.geom is None else "undecodable" if polygons is None else "ok" if polygons else "no_polygon"
-        yield row.object_id, row.uuid, status, *((*_counts(polygons), Region.of(polygons).ha) if polygons else [None] * 4)
+        if polygons:
+            yield row.object_id, row.uuid, "ok", *_counts(polygons), Region.of(polygons).ha
+        else:
+            status = "no_geom" if row.geom is None else "undecodable" if polygons is None else "no_polygon"
+            yield row.object_id, row.uuid, status, None, None, None, None
 
 
 def profiles_merge(t: Tables):
@@ -390,7 +396,8 @@ def profiles_merge(t: Tables):
     columns = sorted([*vars(t.stored("alerts")[0]), "profile"])
     for profile, rows in (("alerts", t.stored("alerts")), ("savanna_alerts", savanna)):
         for ordinal, name in enumerate(columns, 1):
-            yield profile, name, ordinal, len(rows), sum(name == "profile" or getattr(row, name, None) is not None for row in rows)
+            filled = sum(name == "profile" or getattr(row, name, None) is not None for row in rows)
+            yield profile, name, ordinal, len(rows), filled
 
 
 def alert_areas(t: Tables):
@@ -404,7 +411,8 @@ def alert_area_by_county(t: Tables):
     for a in t.alerts:
         shares = {county.county_id: (a.region & county.region).ha / 100 for county in counties.overlapping(a.region)}
         for county_id, km2 in (shares or {None: 0.0}).items():
-            yield a.object_id, county_id, about(km2, 1e-8 + 1e-9 * km2), county_id is not None and county_id == a.county_id
+            is_recorded = county_id is not None and county_id == a.county_id
+            yield a.object_id, county_id, about(km2, 1e-8 + 1e-9 * km2), is_recorded
 
 
 def alert_self_overlaps(t: Tables):
@@ -544,13 +552,15 @@ def stream_route_alerts(t: Tables):
 
 
 def stream_county_totals(t: Tables):
-    return [(county_id, len(rows), hectares(rows)) for county_id, rows in grouped(t.edited_alerts, lambda row: row.county_id)]
+    for county_id, rows in grouped(t.edited_alerts, lambda row: row.county_id):
+        yield county_id, len(rows), hectares(rows)
 
 
 def stream_daily_masked_area(t: Tables):
     for key, rows in grouped(_inserts(t), lambda row: (row.changed_at.date(), row.class_name)):
         late = sum(row.received_at - row.changed_at > timedelta(hours=24) for row in rows)
-        yield *key, len(rows), late, hectares(rows), hectares(rows) - sum(t.mask().outside(row.region).ha for row in rows)
+        outside = sum(t.mask().outside(row.region).ha for row in rows)
+        yield *key, len(rows), late, hectares(rows), hectares(rows) - outside
 
 
 def stream_repeat_detections(t: Tables):

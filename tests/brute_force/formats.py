@@ -20,7 +20,8 @@ def is_ring(ring: list) -> bool:
 
 
 def encloses(ring: list, x: float, y: float) -> bool:
-    crossed = (x1 + (y - y1) / (y2 - y1) * (x2 - x1) for (x1, y1), (x2, y2) in zip(ring, ring[1:]) if (y1 > y) != (y2 > y))
+    edges = zip(ring, ring[1:])
+    crossed = (x1 + (y - y1) / (y2 - y1) * (x2 - x1) for (x1, y1), (x2, y2) in edges if (y1 > y) != (y2 > y))
     return sum(at > x for at in crossed) % 2 == 1
 
 
@@ -82,7 +83,9 @@ def from_archive(content: bytes | None) -> tuple[str, list[dict] | None]:
         members = {name: archive.read(name) for name in archive.namelist()}
     except (zipfile.BadZipFile, zlib.error, EOFError, *MALFORMED):
         return "not_zip", None
-    shp, dbf, cpg = ([data for name, data in members.items() if name.lower().endswith(end)] for end in (".shp", ".dbf", ".cpg"))
+    shp, dbf, cpg = (
+        [data for name, data in members.items() if name.lower().endswith(end)] for end in (".shp", ".dbf", ".cpg")
+    )
     if len(shp) != 1 or len(dbf) != 1:
         return "missing_member", None
     try:

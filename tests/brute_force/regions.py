@@ -118,7 +118,8 @@ class Region:
         return Region.from_jts(_overlay(self.geometry, other.geometry, operation))
 
     def _area(self, of_ring) -> float:
-        return float(sum(abs(of_ring(shell)) - sum(abs(of_ring(hole)) for hole in holes) for shell, *holes in self.polygons))
+        sizes = ([abs(of_ring(ring)) for ring in polygon] for polygon in self.polygons)
+        return float(sum(shell - sum(holes) for shell, *holes in sizes))
 
 
 class Nearby:

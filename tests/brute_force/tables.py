@@ -112,11 +112,11 @@ class Tables:
     def reconciled(self, routed: list[Row]) -> list[Row]:
         """All production rows, with their ``table`` and whether the cleaning ``deletes`` them."""
         kept = {alert.uuid for alert in sent_to(routed, "kept")}
-        return [
-            extended(row, table=table, deletes=not kept or (None not in kept and row.uuid is not None and row.uuid not in kept))
-            for table in PRODUCTION
-            for row in self.stored(table)
-        ]
+
+        def deletes(row: Row) -> bool:
+            return not kept or (None not in kept and row.uuid is not None and row.uuid not in kept)
+
+        return [extended(row, table=table, deletes=deletes(row)) for table in PRODUCTION for row in self.stored(table)]
 
 
 def as_polygons(shape: list | None) -> list | None:
@@ -143,7 +143,8 @@ def united(rows: Iterable[Row]) -> Region:
     index = Nearby(Row(number=number, region=row.region) for number, row in enumerate(rows))
     links = ((a.number, b.number) for a in index.rows for b in index.near(a.region))
     chain = smallest_connected([row.number for row in index.rows], links)
-    parts = (union([row.region for row in members]) for _, members in grouped(index.rows, lambda row: chain[row.number]))
+    chains = grouped(index.rows, lambda row: chain[row.number])
+    parts = (union([row.region for row in members]) for _, members in chains)
     return Region([polygon for part in parts for polygon in part.polygons])
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -24,7 +25,9 @@ TIGHT_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    # Started elsewhere, executors cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("executors")):
+        session = start_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -20,7 +20,7 @@ from landsieve.sources.inputs import SCHEMAS
 from tests.brute_force.formats import to_wkb
 from tests.sketches import box, dbf, frame, mask_archive, ring, shp, stored, zipped
 
-CLEARING, DEGRADATION = "DESMATAMENTO_CR", "DEGRADACAO"
+CLEARING, DEGRADATION = CLASSES = "DESMATAMENTO_CR", "DEGRADACAO"
 LATER, LAST_MOMENT = datetime(2023, 9, 1, 12), datetime(2023, 7, 31, 23, 59, 59, 999999)
 ENTERED = datetime(2024, 11, 1)
 
@@ -54,7 +54,7 @@ FEATURES = [
 ]
 
 ALERTS = [
-    *((CLEARING, LATER, shape) for shape in (None, [], FLAT, BOW_TIE, WHEEL, [[frame(1, 1, 3, 3)], [frame(1, 1, 3, 3)]])),
+    *((CLEARING, LATER, shape) for shape in (None, [], FLAT, BOW_TIE, WHEEL, 2 * box(1, 1, 3, 3))),
     *((name, LATER, box(8, 1, 12, 3)) for name in (CLEARING, "MINERACAO", "mineracao", "MINERACAO ", "", None)),
     *((CLEARING, when, box(8, 4, 12, 5)) for when in (None, LAST_MOMENT, datetime(2023, 8, 1), datetime(2022, 7, 31))),
     (CLEARING, LATER + timedelta(hours=3), [[ring((12, 3), (12, 1), (9, 1), (9, 1), (8, 1), (8, 3))]]),
@@ -81,15 +81,15 @@ ALERTS = [
     (DEGRADATION, datetime(2022, 8, 1), box(43, 3, 52, 6)),
     (DEGRADATION, datetime(2021, 5, 1), box(43, 3, 52, 6)),
     *((DEGRADATION, LATER, box(70, y, 73, y + 6)) for y in range(42, 92, 5)),
-    *(((CLEARING, DEGRADATION)[k % 2], LATER + timedelta(days=k % 5), box(45, 4, 51, 7)) for k in range(30)),
-    *(((CLEARING, DEGRADATION)[k % 2], LATER - timedelta(days=9 * k), box(62 + k / 4, 3, 69, 6 + k / 3)) for k in range(8)),
+    *((CLASSES[k % 2], LATER + timedelta(days=k % 5), box(45, 4, 51, 7)) for k in range(30)),
+    *((CLASSES[k % 2], LATER - timedelta(days=9 * k), box(62 + k / 4, 3, 69, 6 + k / 3)) for k in range(8)),
 ]
 
 EXPORTED = [
     to_wkb(box(8, 1, 12, 3)),
     to_wkb(BOW_TIE, ">"),
     struct.pack("<BII", 1, 0x20000006, 4674) + to_wkb(box(1, 1, 2, 2))[5:],
-    struct.pack("<BII", 1, 7, 2) + struct.pack("<BIdd", 1, 1, 0, 0) + struct.pack("<BII", 1, 7, 1) + to_wkb(box(50, 50, 52, 52)),
+    struct.pack("<BII BIdd BII", 1, 7, 2, 1, 1, 0, 0, 1, 7, 1) + to_wkb(box(50, 50, 52, 52)),
     struct.pack("<BII4d", 1, 2, 2, 0, 0, 1, 1),
     to_wkb([]),
     None,
@@ -101,14 +101,17 @@ EXPORTED = [
     to_wkb([[[(0, 0), (200, 0), (0, 1), (0, 0)]]]),
 ]
 
+# A hole that comes before the two shells around it, and one that lies in no shell.
+RINGS = [frame(2, 2, 4, 4), frame(0, 0, 9, 9)[::-1], frame(1, 1, 5, 5)[::-1], frame(20, 0, 22, 2)]
 NESTED = {
-    "IN/A.SHP": shp([[frame(2, 2, 4, 4), frame(0, 0, 9, 9)[::-1], frame(1, 1, 5, 5)[::-1], frame(20, 0, 22, 2)], None, None]),
+    "IN/A.SHP": shp([RINGS, None, None]),
     "IN/A.DBF": dbf({"COUNTY": ["São João", "", ""], "Class_Name": ["d2023", "d2023", ""]}, [2], "latin-1"),
     "IN/A.CPG": b"ISO-8859-1",
 }
 # File name, day of delivery and content.
 DELIVERIES = [
-    ("a.zip", 5, mask_archive(("d2023", frame(8, 0, 16, 12)), ("x2023", frame(30, 36, 33, 50)), ("d2022", frame(0, 0, 1, 1)))),
+    ("a.zip", 5, mask_archive(("d2023", frame(8, 0, 16, 12)), ("x2023", frame(30, 36, 33, 50)))),
+    ("old.zip", 5, mask_archive(("d2022", frame(0, 0, 1, 1)))),
     ("a.zip", 2, mask_archive(("d2023", frame(2, 6, 5, 9)), ("d2023", frame(0, 10, 1, 40)))),
     ("a.zip", 9, zipped(NESTED)[:-30]),
     ("b/ü: 100%+.zip", 3, mask_archive(("d2023", frame(-90, 0, -80, 5)))),
@@ -154,22 +157,25 @@ def rows() -> dict[str, list[dict]]:
     ]
     strays = [{"object_id": 500, "uuid": "hidden"}, {"object_id": 501}, {"object_id": 502, "uuid": ""}]
     savanna = [
-        {"object_id": k, "geom": value, "view_date": None if k % 2 else LATER.date(), "class_name": CLEARING, "uuid": f"s{k}"}
-        for k, value in enumerate(EXPORTED)
+        {"object_id": k, "geom": value, "view_date": day, "class_name": CLEARING, "uuid": f"s{k}"}
+        for k, (value, day) in enumerate(zip(EXPORTED, cycle([LATER.date(), None])))
     ]
     savanna += [savanna[0] | change for change in ({"object_id": None}, {"object_id": 5}, *[{}] * 8)]
     changes = [
         {
             "change_id": k, "object_id": object_id, "change_kind": kind, "changed_at": ENTERED + timedelta(hours=hour),
             "received_at": ENTERED + timedelta(hours=hour + delay), "ogr_geometry": stored(shape),
-            **({"class_name": CLEARING, "data_img": LATER if k % 5 else LAST_MOMENT, "county_id": k % 3} if shape else {}),
         }
+        | ({"class_name": CLEARING, "data_img": LATER if k % 5 else LAST_MOMENT, "county_id": k % 3} if shape else {})
         for k, (object_id, kind, hour, delay, shape) in enumerate(CHANGES, 1)
     ]
-    west, east = ring((-300, -45), (9, -45), (11, 80), (-300, 80)), ring((9, -45), (700, -45), (700, 700), (11, 700), (11, 80))
+    west = ring((-300, -45), (9, -45), (11, 80), (-300, 80))
+    east = ring((9, -45), (700, -45), (700, 700), (11, 700), (11, 80))
     return {
         "alerts": alerts,
-        "mask_features": [{"gid": k, "class_name": name, "geom": stored(shape)} for k, (name, shape) in enumerate(FEATURES, -3)],
+        "mask_features": [
+            {"gid": k, "class_name": name, "geom": stored(shape)} for k, (name, shape) in enumerate(FEATURES, -3)
+        ],
         "mask_archives": [
             {"archive_id": k, "file_name": name, "delivered_at": ENTERED + timedelta(days=day), "zip_bytes": content}
             for k, (name, day, content) in enumerate(DELIVERIES)

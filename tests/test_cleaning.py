@@ -39,8 +39,8 @@ def model(odd_folder):
 
 
 def example(name: str, folder: str, tmp_path: Path) -> str:
-    text = (EXAMPLES / f"{name}.toml").read_text()
-    (tmp_path / "job.toml").write_text(text.replace('"tables/', f'"{folder}/').replace(f'"warehouse/{name}', f'"{tmp_path}/warehouse'))
+    text = (EXAMPLES / f"{name}.toml").read_text().replace('"tables/', f'"{folder}/')
+    (tmp_path / "job.toml").write_text(text.replace(f'"warehouse/{name}', f'"{tmp_path}/warehouse'))
     return str(tmp_path / "job.toml")
 
 
@@ -56,6 +56,14 @@ def fail(*_, **__):
     raise OSError("the disk is gone")
 
 
+def assert_whole_and_valid(written, columns: list[str], routed: list) -> None:
+    assert written.columns == columns
+    found = {row.object_id: Region(tables.as_polygons(row.ogr_geometry)) for row in written.collect()}
+    assert all(region.is_valid for region in found.values())
+    hectares = {alert.object_id: alert.region.ha for alert in routed}
+    assert {key: region.ha for key, region in found.items()} == pytest.approx(hectares)
+
+
 def test_the_example_job_from_dry_run_to_restore(spark, odd_folder, tmp_path, warehouse, model, capsys):
     path = example("forest", odd_folder, tmp_path)
     cli.main(["clean", path, "--dry-run"])
@@ -64,15 +72,14 @@ def test_the_example_job_from_dry_run_to_restore(spark, odd_folder, tmp_path, wa
     assert warehouse.root.names() == ["_runs"]
 
     cli.main(["clean", path])
-    assert warehouse.names() == ["audit", "prepared_mask_2023", *PRODUCTION_TABLES, "removables_2023", "result_mask_2023"]
-    source = read(spark, odd_folder, "alerts")
-    for name, target, columns in (("removables", "removed", source.columns), ("result_mask", "result_mask", sorted(source.columns))):
-        written, routed = warehouse[f"{name}_2023"].read(), {a.object_id: a for a in tables.sent_to(model.routed, target)}
-        assert written.columns == columns
-        found = {row.object_id: Region(tables.as_polygons(row.ogr_geometry)) for row in written.collect()}
-        assert all(region.is_valid for region in found.values())
-        assert {key: region.ha for key, region in found.items()} == pytest.approx({key: a.region.ha for key, a in routed.items()})
-    assert sum(warehouse[name].read().count() for name in PRODUCTION_TABLES) == sum(not row.deletes for row in model.reconciled(model.routed))
+    yearly = ["prepared_mask_2023", "removables_2023", "result_mask_2023"]
+    assert warehouse.names() == sorted(["audit", *yearly, *PRODUCTION_TABLES])
+    columns = read(spark, odd_folder, "alerts").columns
+    assert_whole_and_valid(warehouse["removables_2023"].read(), columns, tables.sent_to(model.routed, "removed"))
+    masking = tables.sent_to(model.routed, "result_mask")
+    assert_whole_and_valid(warehouse["result_mask_2023"].read(), sorted(columns), masking)
+    n_surviving = sum(not row.deletes for row in model.reconciled(model.routed))
+    assert sum(warehouse[name].read().count() for name in PRODUCTION_TABLES) == n_surviving
 
     cli.main(["restore", path])
     for name in PRODUCTION_TABLES:
@@ -107,7 +114,7 @@ def test_a_failure_stops_the_run_and_a_restart_does_only_the_rest(spark, job, wa
     with pytest.raises(ValueError, match="other settings"):
         clean_year(spark, replace(job, rules=Rules(keep_share=0.9)))
     with pytest.raises(RuntimeError, match="alerts were added"):
-        clean_year(spark, replace(job, alerts=job.alerts.union(job.alerts.withColumn("object_id", F.expr("-object_id")))))
+        clean_year(spark, replace(job, alerts=job.alerts.withColumn("object_id", F.expr("object_id + 1"))))
 
     assert clean_year(spark, job).ran == ["write_result_mask", *(f"delete_from_{name}" for name in PRODUCTION_TABLES)]
     finished = versions(warehouse)
@@ -116,7 +123,8 @@ def test_a_failure_stops_the_run_and_a_restart_does_only_the_rest(spark, job, wa
 
 def test_year_thresholds_and_names_come_from_the_job(spark, job, warehouse, model):
     names = {"object_id": "id", "uuid": "link", "class_name": "kind", "data_img": "seen", "ogr_geometry": "outline"}
-    job.alerts.withColumn("object_id", F.expr("string(object_id)")).withColumnsRenamed(names).createOrReplaceTempView("renamed")
+    renamed = job.alerts.withColumn("object_id", F.expr("string(object_id)")).withColumnsRenamed(names)
+    renamed.createOrReplaceTempView("renamed")
     clean_year(spark, Job(
         job.warehouse, "renamed", job.mask, rules=Rules(2022, keep_share=0.6, remove_share=0.1),
         columns=Columns(*names.values()), tables=Tables(removables="gone_{year}"),
@@ -158,16 +166,25 @@ def test_the_audit_records_and_raises_when_alerts_are_lost(warehouse):
     assert {(row.outcome, row.run_seconds) for row in warehouse["audit"].read().collect()} == {("FAIL", 1.5)}
 
 
-def test_recleaning_twice_equals_a_full_cleaning_of_the_merged_alerts(spark, odd_folder, job, warehouse):
+def test_recleaning_after_a_crash_equals_a_full_cleaning(spark, odd_folder, job, warehouse, monkeypatch):
     ground, changes = Mask.of_year(job.mask, RULES).stored(), read(spark, odd_folder, "alert_changes")
     anew = writable_copies(spark, odd_folder, "alerts")
     revisions.write_destinations(warehouse, job.alerts, ground, RULES)
+    update = Table.update
+
+    def update_only_result_mask(table: Table, *arguments):
+        return update(table, *arguments) if table.folder.path.endswith("result_mask_2023") else fail()
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Table, "update", update_only_result_mask)
+        with pytest.raises(OSError, match="disk"):
+            revisions.reclean(warehouse, changes, ground, RULES)
+    revisions.reclean(warehouse, changes, ground, RULES)
     for _ in range(2):
-        revisions.reclean(warehouse, changes, ground, RULES)
         merged = alerts.merge_changes(anew["alerts"], changes)
     assert merged.schema == job.alerts.schema
     revisions.write_destinations(anew, merged, ground, RULES)
-    for name in warehouse.names():
+    for name in ("kept_2023", "removables_2023", "result_mask_2023"):
         assert contents(warehouse[name].read()) == contents(anew[name].read())
 
 
@@ -177,9 +194,11 @@ def test_merging_into_a_mask_leaves_unreached_pieces_as_they_are(spark, warehous
         return spark.createDataFrame(odd_tables.as_arrow("mask_features", rows))
 
     table = warehouse["prepared"]
-    before = table.replace(mask.prepare(features(box(0, 0, 32, 4), box(40, 0, 44, 4), box(36, 4, 38, 9), box(60, 0, 61, 1)), RULES))
+    first = features(box(0, 0, 32, 4), box(40, 0, 44, 4), box(36, 4, 38, 9), box(60, 0, 61, 1))
+    bridge = Mask.of_year(features(box(32, 1, 41, 3), box(34, 3, 36, 4)), RULES, "class_name")
+    before = table.replace(mask.prepare(first, RULES))
     for _ in range(2):
-        after = mask.merge_into(table, Mask.of_year(features(box(32, 1, 41, 3), box(34, 3, 36, 4)), RULES, "class_name"))
+        after = mask.merge_into(table, bridge)
         assert after.count() == 3 and (contents(after) & contents(before)).total() == 2
 
 
@@ -193,7 +212,8 @@ def test_a_stop_between_the_writes_of_a_history_move_loses_and_doubles_nothing(s
     assert copies["alerts"].read().count() == len(model.alerts)
     history = production.move_to_history(*arguments)
     assert history.schema == read(spark, odd_folder, "alert_history").schema
-    assert (history.count(), copies["alerts"].read().count()) == (len(list(expected.history_move(model))), len(model.later))
+    assert history.count() == len(list(expected.history_move(model)))
+    assert copies["alerts"].read().count() == len(model.later)
 
 
 def test_write_rules(spark, warehouse):
@@ -204,14 +224,17 @@ def test_write_rules(spark, warehouse):
         return sorted((row.object_id, row.class_name) for row in warehouse[table].read().collect())
 
     columns, audited = "object_id uuid class_name date_audit", ENTERED.date()
-    warehouse.replace({
-        "production_alerts": rows(
-            "production_alerts", columns, (1, "a", DEGRADATION, audited), (2, "b", DEGRADATION), (3, "c", CLEARING), (4, "d")
-        ),
-        "production_mask": rows("production_mask", columns, *[(5, "e", CLEARING, audited)] * 2),
-    })
-    edits = [(1, "update", CLEARING), (2, "delete"), (3, "update", CLEARING), (5, "update", DEGRADATION), (6, "insert", DEGRADATION)]
-    changes = rows("alert_changes", "change_id changed_at object_id change_kind class_name", *((k, ENTERED, *edit) for k, edit in enumerate(edits)))
+    open_alerts = [(1, "a", DEGRADATION, audited), (2, "b", DEGRADATION), (3, "c", CLEARING), (4, "d")]
+    warehouse["production_alerts"].replace(rows("production_alerts", columns, *open_alerts))
+    warehouse["production_mask"].replace(rows("production_mask", columns, *[(5, "e", CLEARING, audited)] * 2))
+    changes = rows(
+        "alert_changes", "change_id changed_at object_id change_kind class_name",
+        (1, ENTERED, 1, "update", CLEARING),
+        (2, ENTERED, 2, "delete"),
+        (3, ENTERED, 3, "update", CLEARING),
+        (4, ENTERED, 5, "update", DEGRADATION),
+        (5, ENTERED, 6, "insert", DEGRADATION),
+    )
 
     effects = production.apply_write_rules(warehouse, changes, RULES).orderBy("object_id").collect()
     flags = ("uuid_added", "new_degradation", "removed_degradation", "moved_to_mask")

@@ -29,8 +29,10 @@ def kernel(function, *columns, **options) -> list:
 
 
 def numbers(value) -> list:
-    if isinstance(value, (list, dict)):
-        return sorted(number for part in (value.values() if isinstance(value, dict) else value) for number in numbers(part))
+    if isinstance(value, dict):
+        return numbers(list(value.values()))
+    if isinstance(value, list):
+        return sorted(number for part in value for number in numbers(part))
     return [value] if isinstance(value, (int, float)) else []
 
 
@@ -140,7 +142,8 @@ def test_leaders_follow_chains_of_overlaps_and_not_of_touching(draw):
 def test_depth_reached_lies_between_two_buffers(draw):
     shapes, covers, depths = draw(40), draw(40), (1e-4, 3e-4, 7e-4)
     inside = pa.array([row["clipped"] for row in kernel(regions.clip, outlines(shapes), outlines(covers))])
-    for shape, cover, reached in zip(shapes, covers, kernel(regions.depth_reached, inside, shape_array(shapes), depths=depths)):
+    found = kernel(regions.depth_reached, inside, shape_array(shapes), depths=depths)
+    for shape, cover, reached in zip(shapes, covers, found):
         a, b = region_of(shape), region_of(cover)
         for depth in depths:
             assert a.is_entered(b, 1.02 * depth) <= (reached >= depth) <= a.is_entered(b, 0.98 * depth)
@@ -185,7 +188,7 @@ def test_text_keeps_every_digit(draw):
     assert single.startswith("POLYGON ((-60 -10, ") and empty == "MULTIPOLYGON EMPTY" and null is None
 
 
-@pytest.mark.parametrize("shapes", [[], [None], [[]], [[[ring((0, 0), (1, 1), (2, 2))]]], [[[ring((1, 1), (1, 1), (1, 1))]]]])
+@pytest.mark.parametrize("shapes", [[], [None], [[]], [[[ring((0, 0), (1, 1), (2, 2))]]], [box(1, 1, 1, 1)]])
 def test_batches_without_any_ground(shapes):
     n, column, empty = len(shapes), shape_array(shapes), outlines(shapes)
     assert kernel(regions.cut_shape, column, level=5, sliver_m2=1.0) == [[]] * n

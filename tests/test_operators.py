@@ -62,7 +62,8 @@ def test_a_pile_is_united_and_linked_in_a_tree(spark):
     assert layer.piles.most > dissolve.UNIONS_PER_MERGE
     assert dissolve.stacks(layer).agg(F.max(F.size("outlines"))).first()[0] <= dissolve.UNIONS_PER_MERGE
 
-    steps = [box(x + 9 + (k - 1) / 200 if k else x, 1, x + 9 + k / 200, 12 - k / 100) for x in (1, 16) for k in range(150)]
+    widths = [0, *(9 + k / 200 for k in range(150))]
+    steps = [box(x + widths[k], 1, x + widths[k + 1], 12 - k / 100) for x in (1, 16) for k in range(150)]
     assert dissolve.union_area(layer, []).first()[0] / 1e4 == pytest.approx(sum(Region(step).ha for step in steps))
     links = dissolve.overlap_links(layer).collect()
     assert len(links) < 2 * len(fans)
@@ -118,7 +119,8 @@ def test_lookup_shares_a_frequent_key_out_and_broadcasts_only_what_is_small(spar
 
 @pytest.mark.parametrize("kept", [[], ["a"], ["a", "a", "z"], ["a", None], [None]])
 def test_keep_list_deletes_what_not_in_would(spark, kept):
-    kept, production = pa.table({"uuid": pa.array(kept, pa.string())}), pa.table({"uuid": ["a", "A", "b", "b", "", None]})
+    kept = pa.table({"uuid": pa.array(kept, pa.string())})
+    production = pa.table({"uuid": ["a", "A", "b", "b", "", None]})
     deleted = Counter(duckdb.sql("FROM production WHERE uuid NOT IN (FROM kept)").fetchall())
     split = KeepList.of(spark.createDataFrame(kept)).split(spark.createDataFrame(production))
     assert Counter(split.deleted.collect()) == deleted
@@ -154,7 +156,8 @@ def test_a_wider_tolerance_frees_alerts_that_the_mask_barely_enters(spark, odd_f
 
 
 def test_a_window_of_the_tile_store_skips_other_tiles(spark, warehouse, capsys):
-    tiles = mask.write_tiles(warehouse["tiles"], Mask.prepared(shapes(spark, [box(-10, -10, 200, 10), box(30000, 0, 30001, 1)])))
+    polygons = shapes(spark, [box(-10, -10, 200, 10), box(30000, 0, 30001, 1)])
+    tiles = mask.write_tiles(warehouse["tiles"], Mask.prepared(polygons))
     window = mask.read_window(tiles, *ORIGIN, ORIGIN[0] + 0.01, ORIGIN[1] + 0.01)
     assert window.agg(F.sum("area_ha")).first()[0] == pytest.approx(Region(box(0, 0, 64, 10)).ha)
     assert re.search(r"PartitionFilters: .*block_x.*\nPushedFilters: .*tile_x", plan_of(window, capsys))

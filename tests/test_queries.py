@@ -8,8 +8,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import duckdb
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from landsieve.cli import ready_made
+from landsieve.functions import columns
 from landsieve.sources.inputs import SCHEMAS
 from tests import odd_tables
 from tests.brute_force import expected
@@ -37,7 +39,7 @@ WITHOUT_INPUT = """
 
 
 class Run:
-    """The rows of some queries over a folder. On such small tables, running them side by side saves most of the time."""
+    """The rows of some queries over a folder. They run side by side, as none can fill the cores alone."""
 
     def __init__(self, spark, folder: str, names) -> None:
         self.folder, self.tables = folder, Tables(folder)
@@ -111,3 +113,21 @@ def test_estimated_shares_are_close_on_average(sample):
     errors = [estimates[alert.object_id] - alert.outside.ha / alert.region.ha for alert in sample.tables.candidates]
     assert np.abs(errors).mean() < 0.01
     assert 0 <= min(estimates.values()) and max(estimates.values()) <= 1
+
+
+@pytest.mark.parametrize("name", ["route_summary", "mask_prepare", "alert_clusters", "result_mask_export"])
+def test_tasks_that_fail_once_change_nothing(spark, odd, monkeypatch, name):
+    make_udf = columns._udf
+
+    def flaky(context, function: columns.ColumnFunction, **options):
+        kernel = function.kernel
+
+        def fail_first(*arrays, **options):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the task is lost")
+            return kernel(*arrays, **options)
+
+        return make_udf(context, columns.ColumnFunction(function.returns, fail_first), **options)
+
+    monkeypatch.setattr(columns, "_udf", flaky)
+    assert_same_rows(QUERIES[name](spark, odd.folder).collect(), getattr(expected, name)(odd.tables))

@@ -29,6 +29,11 @@ def damaged(content: bytes, count: int) -> list[bytes]:
     return [content[:at] + choose.randbytes(choose.randrange(3)) + content[at + 1 :] for at in places]
 
 
+def shapes_in(content: bytes) -> list:
+    records = pa.array(shapefile.read_zip(content)["record"], pa.binary())
+    return list(map(as_polygons, shapefile.decode.kernel(records).to_pylist()))
+
+
 def test_binary_geometry_round_trip(spark):
     rows = spark.createDataFrame(pa.table({"shape": shape_array([*SHAPES, [], None])}))
     for row in rows.withColumn("value", wkb.encode("shape")).withColumn("back", wkb.decode("value")["shape"]).collect():
@@ -45,13 +50,13 @@ def test_damaged_binary_geometry_is_decoded_or_refused_like_the_model_does(spark
 
 def test_shapefile_round_trip():
     fields = pa.table({"object_id": [-1, 2**62, 3], "class_name": ["açaí", None, "x" * 200]})
-    content = shapefile.write("out", shape_array([*SHAPES, None]), fields)
-    assert zipfile.ZipFile(io.BytesIO(content)).namelist() == [f"out.{end}" for end in ("shp", "shx", "dbf", "prj", "cpg")]
+    content = shapefile.write_zip("out", shapefile.encode.kernel(shape_array([*SHAPES, None])).to_pylist(), fields)
+    assert zipfile.ZipFile(io.BytesIO(content)).namelist() == ["out.shp", "out.shx", "out.dbf", "out.prj", "out.cpg"]
     clockwise = [*([[points[::-1] for points in polygon] for polygon in shape] for shape in SHAPES), None]
     assert [record["geom"] for record in formats.from_archive(content)[1]] == clockwise
-    back = shapefile.read(content)
-    assert list(map(as_polygons, shapefile.to_shapes(back.rings).to_pylist())) == clockwise
-    assert (list(map(int, back.fields["object_id"])), back.fields["class_name"]) == tuple(fields.to_pydict().values())
+    assert shapes_in(content) == clockwise
+    back = shapefile.read_zip(content)
+    assert {"object_id": list(map(int, back["object_id"])), "class_name": back["class_name"]} == fields.to_pydict()
 
 
 def test_no_damage_to_an_archive_fails_its_task():
@@ -60,7 +65,7 @@ def test_no_damage_to_an_archive_fails_its_task():
     statuses = set()
     for content in contents + damaged(zipped(members), 1500):
         try:
-            shapefile.to_shapes(shapefile.read(content).rings)
+            shapes_in(content)
         except shapefile.Unreadable as error:
             statuses.add(error.args[0])
     assert statuses >= {"not_zip", "corrupt", "no_class"}

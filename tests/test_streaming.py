@@ -25,7 +25,9 @@ from tests.brute_force.tables import Tables
     ("stream_repeat_detections", "alert_changes", inserts.REPEAT_DETECTIONS),
     ("stream_mask_import", "mask_archives", deliveries.RAW_MASK),
 ])
-def test_batches_order_and_a_crash_do_not_matter(spark, odd_folder, tmp_path, warehouse, monkeypatch, name, feed, first_written):
+def test_batches_order_and_a_crash_do_not_matter(
+    spark, odd_folder, tmp_path, warehouse, monkeypatch, name, feed, first_written
+):
     (tmp_path / f"{feed}.parquet").mkdir()
     for table in ("alerts", "mask_features"):
         shutil.copy(f"{odd_folder}/{table}.parquet", tmp_path)
