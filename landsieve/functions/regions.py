@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landsieve.functions.columns import ColumnFunction, column_function
 from landsieve.functions.shapes import BOX, SHAPE
 from landsieve.kernels import probes, rings
-from landsieve.kernels.areas import area_deg2, area_m2, scan_lines, scanned_area, split_m2
+from landsieve.kernels.areas import area_deg2, area_m2, scan_lines, scanned_area, shared_m2, split_m2
 from landsieve.kernels.arrow import (
     in_slices, nest, read_outlines, struct, unnest, write_outlines, write_shapes, write_text,
 )
@@ -30,7 +30,6 @@ from landsieve.kernels.regions import faults, of_shapes, of_stacks, overlap_lead
 
 FRAGMENT = f"box:{BOX},area_m2:double,vertices:bigint,outline:binary"
 PLACED_FRAGMENT = f"{FRAGMENT},cell_x:int,cell_y:int,cell_level:int"
-SPLIT = "struct<inside_m2:double,outside_m2:double>"
 SEAM = "struct<vertical:boolean,line:double,begin:double,end:double>"
 
 # Scan lines per outline: for the share of a single one, and for a total in which errors cancel.
@@ -129,20 +128,20 @@ def fills_cell(outlines, levels):
     return pa.array(area_deg2(read_outlines(outlines), len(outlines)) >= 0.25 ** levels.to_numpy())
 
 
-@column_function(SPLIT)
-def split_area(outlines, covers):
-    """The area of an outline inside and outside another, or a list of others that do not overlap.
+@column_function("struct<shared_m2:double>")
+def shared_area(outlines, others):
+    """The area in both of two outlines. It is exactly 0 unless they overlap by more than the noise."""
+    return struct(shared_m2=shared_m2(read_outlines(outlines), read_outlines(others), len(outlines)))
 
-    Either is exactly 0 where nothing thicker than the noise lies on that side.
-    """
-    inside, outside = split_m2(read_outlines(outlines), read_outlines(covers), len(outlines))
-    return struct(inside_m2=inside, outside_m2=outside)
 
+@column_function("struct<inside_m2:double,outside_m2:double>")
+def split_area(outlines, covers, disjoint=True):
+    """The area of an outline inside and outside another, or a list of others.
 
-@column_function(SPLIT)
-def split_by_stack(outlines, stacks):
-    """As ``split_area``, for a list of covers that may overlap each other."""
-    inside, outside = split_m2(read_outlines(outlines), of_stacks(stacks), len(outlines))
+    Either is exactly 0 where nothing thicker than the noise lies on that side.
+    """
+    cover = read_outlines(covers) if disjoint else of_stacks(covers)
+    inside, outside = split_m2(read_outlines(outlines), cover, len(outlines))
     return struct(inside_m2=inside, outside_m2=outside)
 
 
@@ -169,7 +168,7 @@ def clip(outlines, covers, outside=False):
 def contact(outlines, others):
     """The strongest ``Contact`` between two outlines."""
     a, b, n = read_outlines(outlines), read_outlines(others), len(outlines)
-    overlap = split_m2(a, b, n)[0] > 0
+    overlap = shared_m2(a, b, n) > 0
     stretch, point = touches(a.of(~overlap), b.of(~overlap), n)
     strongest = np.select([overlap, stretch, point], [Contact.OVERLAP, Contact.EDGE, Contact.POINT], Contact.NONE)
     return struct(contact=strongest.astype(np.int32))

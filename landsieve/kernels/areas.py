@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from landsieve.kernels.edges import NOISE, Edges, bounds, changes, crossings, expand, total
@@ -42,21 +44,15 @@ def area_m2(edges: Edges, n: int) -> np.ndarray:
     return total(edges.owner, _trapezoid_m2(_local_x(edges), step.real, edges.start.imag, step.imag), n)
 
 
-def split_m2(a: Edges, b: Edges, n: int) -> np.ndarray:
-    """Two rows: the area of each owner's region ``a`` inside its region ``b``, and outside it.
+def shared_m2(a: Edges, b: Edges, n: int) -> np.ndarray:
+    """The area in both of each owner's regions; exactly 0 if none of it is thicker than the noise."""
+    return _without_noise({both: _trapezoid_sum(a, b, n)}, a, b)[0]
 
-    Either is exactly 0 where nothing thicker than the noise lies on that side. Only owners with an
-    area so small that it may be a sliver are overlaid to decide this.
-    """
-    inside = _shared_m2(a, b, n)
-    sides = np.array([inside, area_m2(a, n) - inside])
-    sides[np.abs(sides) < ROUNDING_M2] = 0
-    perimeter = sum(total(edges.owner, np.abs(edges.end - edges.start), n) for edges in (a, b))
-    unsure = ~((sides == 0) | (sides > NOISE * perimeter * m2_per_deg2(0))).all(axis=0)
-    if unsure.any():
-        laid = overlay_on(a.of(unsure), b.of(unsure), n)
-        sides[:, unsure] = [area_m2(laid.boundary(side), n)[unsure] for side in (both, first_only)]
-    return sides
+
+def split_m2(a: Edges, b: Edges, n: int) -> np.ndarray:
+    """Two rows, each as exact as ``shared_m2``: the area of ``a`` inside ``b``, and that outside it."""
+    inside = _trapezoid_sum(a, b, n)
+    return _without_noise({both: inside, first_only: area_m2(a, n) - inside}, a, b)
 
 
 def scan_lines(owner: np.ndarray, box: np.ndarray, per_box: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +81,20 @@ def scanned_area(edges: Edges, lines: tuple, n: int, *weights) -> list[np.ndarra
     return [total(owner[line], area * weight(*depths), n) for weight in weights]
 
 
-def _shared_m2(a: Edges, b: Edges, n: int) -> np.ndarray:
+def _without_noise(measured: dict[Callable, np.ndarray], a: Edges, b: Edges) -> np.ndarray:
+    """Settle the areas of some parts of an overlay. Only owners in which one may be a sliver are overlaid."""
+    areas = np.array(list(measured.values()))
+    areas[np.abs(areas) < ROUNDING_M2] = 0
+    n = areas.shape[1]
+    perimeter = sum(total(edges.owner, np.abs(edges.end - edges.start), n) for edges in (a, b))
+    unsure = ~((areas == 0) | (areas > NOISE * perimeter * m2_per_deg2(0))).all(axis=0)
+    if unsure.any():
+        laid = overlay_on(a.of(unsure), b.of(unsure), n)
+        areas[:, unsure] = [area_m2(laid.boundary(part), n)[unsure] for part in measured]
+    return areas
+
+
+def _trapezoid_sum(a: Edges, b: Edges, n: int) -> np.ndarray:
     """The area in both regions, without building it; NaN for owners with too many pairs of edges.
 
     A region is the ground west of its rising edges less that west of its falling ones. So what two

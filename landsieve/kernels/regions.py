@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from landsieve.kernels import rings
-from landsieve.kernels.areas import area_m2, split_m2
+from landsieve.kernels.areas import area_m2, shared_m2
 from landsieve.kernels.arrow import in_slices, nest, null_unless, read_outlines, read_shapes, unnest, write_outlines
 from landsieve.kernels.edges import Edges, bounds, changes, connected, expand, meeting_boxes, present
 from landsieve.kernels.overlay import enclosed, unite
@@ -66,7 +66,7 @@ def overlap_leaders(members: pa.Array, row: np.ndarray) -> np.ndarray:
     """
 
     def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(split_m2(read_outlines(a), read_outlines(b), len(a))[0] > 0)
+        return pa.array(shared_m2(read_outlines(a), read_outlines(b), len(a)) > 0)
 
     leader = np.arange(len(row))
     pairs = np.array(meeting_boxes(row, bounds(read_outlines(members), len(row)), 0.0))

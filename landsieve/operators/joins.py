@@ -52,10 +52,10 @@ def pairs(left: Layer, right: Layer, measure: ColumnFunction | None = None) -> D
 def overlaps(left: Layer, right: Layer) -> DataFrame:
     """One row per combination of attributes whose regions overlap, with their ``shared_m2``."""
     return (
-        pairs(left, right, regions.split_area)
-        .where("inside_m2 > 0")
+        pairs(left, right, regions.shared_area)
+        .where("shared_m2 > 0")
         .groupBy(*left.attributes, *right.attributes)
-        .agg(F.expr("sum(inside_m2) AS shared_m2"))
+        .agg(F.expr("sum(shared_m2) AS shared_m2"))
     )
 
 
@@ -124,10 +124,10 @@ def share_out(fragments: DataFrame, zones: DataFrame, shape: str) -> DataFrame:
     )
     placed = fragments.selectExpr("*", *enclosing_tile(level)).withColumnRenamed("box", "box_a")
     met = lookup(placed, materialize(tiles), ["tile_x", "tile_y"], "inner").where(BOXES_MEET)
-    overlaid = regions.split_area(F.expr("if(filled, NULL, outline)"), F.expr("if(filled, NULL, zone)"))
+    overlaid = regions.shared_area(F.expr("if(filled, NULL, outline)"), F.expr("if(filled, NULL, zone)"))
     return (
         met.select("*", fields(overlaid))
-        .withColumn("shared_m2", F.expr("if(filled, area_m2, inside_m2)"))
+        .withColumn("shared_m2", F.expr("if(filled, area_m2, shared_m2)"))
         .where("shared_m2 > 0")
     )
 

@@ -58,7 +58,7 @@ def yearly_increment(features: DataFrame, rules: Rules) -> DataFrame:
         PARTITION BY {', '.join(CELL)} ORDER BY mask_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
     return (
         dissolve.union(layer, ["mask_year"]).rows.withColumn("earlier", earlier)
-        .select("mask_year", "area_m2", fields(regions.split_by_stack("outline", "earlier")))
+        .select("mask_year", "area_m2", fields(regions.split_area("outline", "earlier", disjoint=False)))
         .groupBy("mask_year")
         .agg(F.expr("sum(area_m2) / 1e4 AS mapped_ha"), F.expr(f"sum({joins.OUTSIDE_M2}) / 1e4 AS new_ha"))
         .selectExpr("*", "sum(new_ha) OVER (ORDER BY mask_year) AS cumulative_ha")
@@ -106,8 +106,8 @@ def complexes(features: DataFrame, rules: Rules) -> DataFrame:
     (layer,) = grid.align(grounds(features, rules, "gid"))
     patches, seam_links = dissolve.patches(layer)
     members = materialize(
-        joins.pairs(layer, patches, regions.split_area)
-        .where("inside_m2 > 0")
+        joins.pairs(layer, patches, regions.shared_area)
+        .where("shared_m2 > 0")
         .groupBy("gid")
         .agg(F.expr("min(node) AS node"), F.expr("collect_set(node) AS nodes"))
     )

@@ -69,9 +69,9 @@ def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The alerts that a chain of overlaps ties to the mask: the chain's length and its first alert."""
     shapes, cover = copies.align(marked_fragments(alerts, F.expr("object_id AS node")), mask.fragments)
     nodes = shapes.layer.select("node")
-    met = joins.pairs(nodes.select("node AS a"), nodes.select("node AS b"), regions.split_area)
+    met = joins.pairs(nodes.select("node AS a"), nodes.select("node AS b"), regions.shared_area)
     links, on_mask = materialize_all(
-        met.where("a < b AND inside_m2 > 0").select(*CELL, "a", "b"),
+        met.where("a < b AND shared_m2 > 0").select(*CELL, "a", "b"),
         joins.split_by_union(nodes, cover.layer).where("inside_m2 > 0").select("node"),
     )
     chains = shortest_chains(links, on_mask, near=["cell_level", "cell_x", "cell_y"])
@@ -88,14 +88,14 @@ def degradation_then_clearing(alerts: DataFrame, rules: Rules) -> DataFrame:
     ))
     earlier = degraded.layer.select("object_id", "day", "outline AS own")
     later = cleared.layer.select("object_id AS clearing", "day AS later_day", "n", "struct(box, outline) AS cover")
-    met = materialize(joins.pairs(earlier, later, regions.split_area).where("day < later_day AND inside_m2 > 0"))
+    met = materialize(joins.pairs(earlier, later, regions.shared_area).where("day < later_day AND shared_m2 > 0"))
 
     counts = met.select("object_id", "day", "clearing", "later_day", "n").distinct().groupBy("object_id").agg(
         F.expr("sum(n) AS n_clearings"), F.expr("min(datediff(later_day, day)) AS days_to_first")
     )
     covers = dissolve.stacks(Layer(met.select("*", "cover.*"), later.piles), ["object_id", "own"])
     areas = (
-        covers.select("object_id", fields(regions.split_by_stack("own", "outlines")))
+        covers.select("object_id", fields(regions.split_area("own", "outlines", disjoint=False)))
         .unionByName(earlier.rows.select("object_id", "area_m2"), allowMissingColumns=True)
         .groupBy("object_id")
         .agg(F.expr("sum(area_m2) / 1e4 AS own_ha"), F.expr("least(sum(inside_m2), sum(area_m2)) / 1e4 AS cleared_ha"))

@@ -36,7 +36,7 @@ class Region:
     def of(cls, polygons: list | None) -> Region:
         """The ground inside an odd number of the rings of any stored shape."""
         stored = cls(polygons or [])
-        if stored.is_valid:
+        if stored.is_valid and all(piece.ha > 1e-9 for piece in stored.pieces()):
             return stored
         polygonizer, lines = jts("operation.polygonize.Polygonizer")(), stored.geometry.getBoundary()
         polygonizer.add(_overlay(lines, lines, UNION))

@@ -52,11 +52,6 @@ def assert_same_region(shape: list, expected: Region) -> None:
     assert not found - expected
 
 
-def region_of(shape: list) -> Region:
-    """Uniting a region with itself clears it of slivers that are only rounding noise."""
-    return Region.of(shape) | Region.of(shape)
-
-
 @pytest.fixture(params=LAYOUTS)
 def draw(request):
     """Draws shapes on so few lattice points that their edges keep crossing, touching and coinciding."""
@@ -81,14 +76,14 @@ def test_repair_gives_a_valid_shape_of_the_odd_region(draw):
     for shape, repaired in zip(shapes, kernel(regions.repair, shape_array(shapes))):
         assert (repaired is None) == Region(shape).is_valid
         if repaired is not None:
-            assert_same_region(repaired, region_of(shape))
+            assert_same_region(repaired, Region.of(shape))
             assert kernel(regions.repair, shape_array([as_polygons(repaired)])) == [None]
 
 
 def test_areas_inside_and_outside_are_exactly_zero_where_nothing_is(draw):
     shapes, covers = draw(150), draw(150)
     for shape, cover, split in zip(shapes, covers, kernel(regions.split_area, outlines(shapes), outlines(covers))):
-        a, b = region_of(shape), region_of(cover)
+        a, b = Region.of(shape), Region.of(cover)
         for found, expected in ((split["inside_m2"], a & b), (split["outside_m2"], a - b)):
             assert found == (pytest.approx(expected.ha * 1e4, abs=1e-3) if expected else 0)
 
@@ -99,7 +94,7 @@ def test_clipped_outlines_become_valid_polygons(draw, outside):
     clipped = kernel(regions.clip, outlines(shapes), outlines(covers), outside=outside)
     rebuilt = kernel(regions.to_shape, pa.array([[row["clipped"]] for row in clipped]))
     for shape, cover, row in zip(shapes, covers, rebuilt):
-        a, b = region_of(shape), region_of(cover)
+        a, b = Region.of(shape), Region.of(cover)
         assert_same_region(row["shape"], a - b if outside else a & b)
 
 
@@ -107,7 +102,7 @@ def test_clipped_outlines_become_valid_polygons(draw, outside):
 def test_union_of_few_and_of_a_pile(draw, size):
     groups = [draw(size) for _ in range(100 // size)]
     for group, row in zip(groups, kernel(regions.to_shape, stacks(groups))):
-        assert_same_region(row["shape"], union(list(map(region_of, group))))
+        assert_same_region(row["shape"], union(list(map(Region.of, group))))
 
 
 @pytest.mark.parametrize("level", [8, 10])
@@ -116,7 +111,7 @@ def test_fragments_stay_in_their_cells_and_join_up_again(draw, level):
     cut = kernel(regions.cut_shape, shape_array(shapes), level=level)
     joined = kernel(regions.to_shape, pa.array([[part["outline"] for part in parts] for parts in cut]))
     for shape, parts, row in zip(shapes, cut, joined):
-        assert_same_region(row["shape"], region_of(shape))
+        assert_same_region(row["shape"], Region.of(shape))
         assert sum(part["area_m2"] for part in parts) == pytest.approx(row["area_m2"], abs=1e-3)
         for part in parts:
             xmin, ymin, xmax, ymax = np.array(list(part["box"].values())) * 2**level
@@ -126,15 +121,15 @@ def test_fragments_stay_in_their_cells_and_join_up_again(draw, level):
 def test_contact_tells_overlap_edge_and_point_apart(draw):
     shapes, others = ([[shape[0][:1]] for shape in draw(300)] for _ in range(2))
     for shape, other, row in zip(shapes, others, kernel(regions.contact, outlines(shapes), outlines(others))):
-        a, b = region_of(shape), region_of(other)
+        a, b = Region.of(shape), Region.of(other)
         assert regions.Contact(row["contact"]).name.lower() == (a and b and a.contact(b) or "none")
 
 
 def test_leaders_follow_chains_of_overlaps_and_not_of_touching(draw):
-    groups = [[[shape[0][:1]] for shape in draw(5) if region_of([shape[0][:1]])] for _ in range(40)]
+    groups = [[[shape[0][:1]] for shape in draw(5) if Region.of([shape[0][:1]])] for _ in range(40)]
     ids = pa.array([list(range(len(group))) for group in groups])
     for group, leaders in zip(groups, kernel(regions.leaders, ids, stacks(groups))):
-        members = list(enumerate(map(region_of, group)))
+        members = list(enumerate(map(Region.of, group)))
         links = [(i, j) for i, a in members for j, b in members[:i] if a.overlaps(b)]
         assert dict(enumerate(leaders)) == smallest_connected(range(len(group)), links)
 
@@ -144,7 +139,7 @@ def test_depth_reached_lies_between_two_buffers(draw):
     inside = pa.array([row["clipped"] for row in kernel(regions.clip, outlines(shapes), outlines(covers))])
     found = kernel(regions.depth_reached, inside, shape_array(shapes), depths=depths)
     for shape, cover, reached in zip(shapes, covers, found):
-        a, b = region_of(shape), region_of(cover)
+        a, b = Region.of(shape), Region.of(cover)
         for depth in depths:
             assert a.is_entered(b, 1.02 * depth) <= (reached >= depth) <= a.is_entered(b, 0.98 * depth)
 
