@@ -63,10 +63,12 @@ class Tables:
     imported_mask: str = "imported_mask_{year}"
     rejected_archives: str = "rejected_archives_{year}"
     prepared_mask: str = "prepared_mask_{year}"
+    decisions: str = "decisions_{year}"
     removables: str = "removables_{year}"
     result_mask: str = "result_mask_{year}"
     kept: str = "kept_{year}"
     quarantine: str = "quarantine_{year}"
+    moves: str = "moves_{year}"
     audit: str = "audit"
 
     def of(self, year: int) -> Tables:

@@ -209,7 +209,7 @@ def patch_areas(stacks):
 @column_function(f"struct<shape:{SHAPE},area_m2:double>")
 def to_shape(stacks):
     """The union of a list of outlines as one valid multipolygon, with its area."""
-    region = of_stacks(stacks)
+    region = of_stacks(stacks, tidy=True)
     return struct(shape=write_shapes(region, len(stacks)), area_m2=area_m2(region, len(stacks)))
 
 

@@ -19,10 +19,10 @@ from landsieve.kernels.edges import (
 
 RAYS_PER_PASS = 16384
 PASSES_PER_TOLERANCE = 8
-# No snapping moves a vertex as far as this many degrees.
-NEAR = 1e-6
+# In degrees: more than arithmetic moves a vertex, and more than any snapping does.
+ROUNDING, NEAR = 1e-12, 1e-6
 # A region with more neighbours than this is in a pile, and piles are united a few at a time.
-PILE_NEIGHBOURS = 10
+PILE_NEIGHBOURS = 24
 PILE_STEP = 4
 
 
@@ -133,10 +133,11 @@ def plain_turn(rings: Edges, n: int) -> np.ndarray:
     return turn * (laps == 1)
 
 
-def unite(members: Edges, row: np.ndarray) -> Edges:
+def unite(members: Edges, row: np.ndarray, tidy: bool = False) -> Edges:
     """The union of each row's regions, where region k belongs to ``row[k]``.
 
-    Only regions whose boxes form a chain are overlaid. The edges of n regions piled on one spot
+    Regions are overlaid where their boxes form a chain. One that lies alone is only overlaid to
+    ``tidy`` away what cutting left thinner than the noise. The edges of n regions piled on one spot
     cross about n² times, so piles are first united in small steps, each of which buries most edges.
     """
     first = changes(members.owner)
@@ -153,14 +154,14 @@ def unite(members: Edges, row: np.ndarray) -> Edges:
         leader[pile] = pile[np.arange(len(pile)) - rank % PILE_STEP]
         kept, number = np.unique(leader, return_inverse=True)
         members, row = _unite_some(members, piled, number), row[kept]
-    united = _unite_some(members, neighbours > 0, connected(len(row), i, j))
+    united = _unite_some(members, (neighbours > 0) | tidy, connected(len(row), i, j))
     return united._replace(owner=row[united.owner])
 
 
 def _unite_some(members: Edges, which: np.ndarray, group: np.ndarray) -> Edges:
     """Make groups the owners. The regions that ``which`` leaves out are alone in their groups."""
     alone, together = (regroup(part, group[part.owner]) for part in (members.of(~which), members.of(which)))
-    return Edges(*merge(alone, overlay(together).boundary(either))[:4])
+    return merge(Edges(*alone[:4]), overlay(together).boundary(either))
 
 
 def touches(a: Edges, b: Edges, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,6 +214,8 @@ def _halve(edges: Edges, axis: np.ndarray, line: np.ndarray) -> Edges:
     # A quarter turn, which is exact, makes every cut a vertical one.
     turn = np.where(axis == 1, -1j, 1)
     start, end, at = edges.start * turn[edges.owner], edges.end * turn[edges.owner], line[edges.owner]
+    # A vertex that only rounding keeps off the line is put on it, so that no scrap is cut off.
+    start, end = (np.where(np.abs(point.real - at) <= ROUNDING, at + 1j * point.imag, point) for point in (start, end))
     across = np.flatnonzero((start.real - at) * (end.real - at) < 0)
     west, east = np.minimum(start[across], end[across]), np.maximum(start[across], end[across])
     y = west.imag + (at[across] - west.real) / (east.real - west.real) * (east.imag - west.imag)

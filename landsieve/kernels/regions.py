@@ -24,15 +24,15 @@ def of_shapes(shapes: pa.Array, sliver_m2: float | None = None) -> Edges:
     return unite(polygons.of(area_m2(polygons, len(polygon_row)) > sliver_m2), polygon_row)
 
 
-def of_stacks(stacks: pa.Array) -> Edges:
-    """The union of each list of outlines."""
+def of_stacks(stacks: pa.Array, tidy: bool = False) -> Edges:
+    """The union of each list of outlines. It must be ``tidy`` if its parts are to be counted or written."""
     members, row = unnest(stacks)
-    return unite(read_outlines(members), row)
+    return unite(read_outlines(members), row, tidy)
 
 
-def patches_of(stacks: pa.Array) -> tuple[Edges, np.ndarray]:
+def patches_of(stacks: pa.Array, tidy: bool = True) -> tuple[Edges, np.ndarray]:
     """The edges of each list's union, owned by connected part, and the row of each part."""
-    edges, _, patch = rings.trace(of_stacks(stacks))
+    edges, _, patch = rings.trace(of_stacks(stacks, tidy))
     return edges._replace(owner=patch), edges.owner[changes(patch)]
 
 
@@ -46,7 +46,7 @@ def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> tuple[p
     subject, cover = _meeting(row, box, cover_row, bounds(read_outlines(covers), len(cover_row)))
     if dissolve:
         needed = present(cover, len(cover_row))
-        edges, cover_row = patches_of(nest(covers.filter(needed), cover_row[needed], len(stacks)))
+        edges, cover_row = patches_of(nest(covers.filter(needed), cover_row[needed], len(stacks)), tidy=False)
         covers = write_outlines(edges, len(cover_row))
         subject, cover = _meeting(row, box, cover_row, bounds(edges, len(cover_row)))
     near = nest(covers.cast(pa.large_binary()).take(cover), subject, len(row))

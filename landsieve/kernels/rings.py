@@ -8,8 +8,9 @@ from landsieve.kernels.areas import area_deg2
 from landsieve.kernels.edges import Edges, changes, crossings, expand, split
 from landsieve.kernels.overlay import depths, meetings, odd, plain_turn, snap, undirected_key
 
-# A vertex this close, in degrees, to the line through its neighbours is no corner.
-STRAIGHT = 1e-13
+# A vertex this close, in degrees, to the line through its neighbours is no corner, unless it turns
+# by more radians than this. Of two vertices close together, each is near such a line at any angle.
+STRAIGHT, LEAST_TURN = 1e-13, 1e-9
 # Validity knows no tolerance; this only absorbs the rounding of one cross product.
 EXACT = 1e-16
 
@@ -63,7 +64,7 @@ def corners(edges: Edges, ring: np.ndarray) -> np.ndarray:
     previous[first] = first + np.diff(first, append=edges.size) - 1
     step = edges.end - edges.start
     bend = step * step[previous].conj()
-    straight = (np.abs(bend.imag) <= STRAIGHT * np.abs(step + step[previous])) & (bend.real > 0)
+    straight = np.abs(bend.imag) <= np.minimum(STRAIGHT * np.abs(step + step[previous]), LEAST_TURN * bend.real)
     return ~straight | (np.bincount(edges.tail)[edges.tail] > 1)
 
 

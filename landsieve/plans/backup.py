@@ -40,10 +40,14 @@ def restore(warehouse: Warehouse, backup: str | None = None) -> dict[str, DataFr
         raise FileNotFoundError(f"{warehouse.root.path} has no such backup")
     folder = warehouse.root / "_backups" / names[-1]
     originals = (folder / CONTENTS).read_json()
-    saved = {name: warehouse.spark.read.parquet((folder / name).path) for name in originals}
-    if fingerprints(saved) != originals:
-        raise RuntimeError(f"the backup in {folder.path} differs from the tables that it was made of")
-    return warehouse.replace(saved)
+
+    def verified(tables: dict[str, DataFrame], what: str) -> dict[str, DataFrame]:
+        if fingerprints(tables) != originals:
+            raise RuntimeError(f"{what} {folder.path} differs from the tables that were backed up")
+        return tables
+
+    saved = verified({name: warehouse.spark.read.parquet((folder / name).path) for name in originals}, "the backup in")
+    return verified(warehouse.replace(saved), "what was restored from")
 
 
 def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, dict]:

@@ -22,7 +22,7 @@ from landsieve.plans.screening import ANY_TYPE, Profile, mask_features, require_
 from landsieve.plans.stages import Journal, Stage
 from landsieve.runtime import discarding_intermediates, materialize, together
 from landsieve.sources import archives
-from landsieve.sources.warehouse import Table, Warehouse
+from landsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -120,8 +120,7 @@ class _Cleaning:
         # The tables that lose rows, with their sources.
         self.shrinking = {**job.production, **({job.in_place: job.alerts} if job.in_place else {})}
         self.journal = journal_of(spark, job)
-        # Each alert's rule stays with the run's record, to explain it later and to resume from.
-        self.decisions = Table(self.journal.folder / "decisions")
+        self.decisions = self.warehouse[self.names.decisions]
 
     def phases(self) -> list[list[Stage]]:
         """The stages in order. Those of one phase run side by side; each that deletes rows runs alone."""
@@ -135,7 +134,7 @@ class _Cleaning:
             stage(self.import_mask, names.imported_mask, names.rejected_archives, when=job.archives),
             stage(self.copy_tables, *self.shrinking, when=self.shrinking)
             + stage(self.prepare_mask, names.prepared_mask)
-            + stage(self.route_alerts),
+            + stage(self.route_alerts, names.decisions),
             stage(self.audit, names.audit)
             + stage(self.write_quarantine, names.quarantine, when=job.quarantine)
             + stage(self.write_removables, names.removables)
@@ -174,6 +173,7 @@ class _Cleaning:
         self.warehouse[self.names.prepared_mask].replace(mask.prepare(self.features(), self.rules))
 
     def route_alerts(self) -> None:
+        """Each alert's rule is a result in its own right: it answers why the alert left production."""
         self.decisions.replace(self.routed(self.features()).select("object_id", "uuid", "rule", "destination"))
 
     def audit(self) -> None:

@@ -92,7 +92,7 @@ def reclean(warehouse: Warehouse, changes: DataFrame, mask: Mask, rules: Rules)
             name: routing.sent_to(moves, target).drop("old_destination") for target, name in names.items()
         })
 
-    moves = warehouse.apply_logged(f"moves_{rules.year}", plan, apply)
+    moves = warehouse.apply_logged(Tables().of(rules.year).moves, plan, apply)
     return moves.selectExpr("object_id", "old_destination", "destination AS new_destination")
 
 

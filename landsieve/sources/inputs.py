@@ -52,6 +52,7 @@ def writable_copies(spark: SparkSession, folder: str, *tables: str) -> Warehouse
 
 def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
+    # Spark would otherwise pass over a late file that is dated a week before the newest.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     # As a glob, the path may name a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")

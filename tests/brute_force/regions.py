@@ -85,7 +85,10 @@ class Region:
         return [Region([polygon]) for polygon in self.polygons]
 
     def overlaps(self, other: Region) -> bool:
-        return bool(self and other) and self._core.intersects(other.geometry)
+        if not (self and other and self._core.intersects(other.geometry)):
+            return False
+        # JTS now and then fails to shrink by so little, and then the two sides disagree.
+        return other._core.intersects(self.geometry) or bool(self & other)
 
     def is_entered(self, other: Region, depth: float) -> bool:
         """Whether the other region reaches at least ``depth`` degrees into this one."""

@@ -59,4 +59,4 @@ def warehouse(spark, tmp_path):
 
 
 def pytest_addoption(parser):
-    parser.addoption("--seed", type=int, default=1, help="seed of the random shapes in the kernel tests")
+    parser.addoption("--seed", type=int, default=1, help="seed of the random shapes")

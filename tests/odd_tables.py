@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from itertools import cycle
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from landsieve.sources.inputs import SCHEMAS
 from tests.brute_force.formats import to_wkb
-from tests.sketches import box, dbf, frame, mask_archive, ring, shp, stored, zipped
+from tests.sketches import box, dbf, frame, mask_archive, ring, scribble, shp, stored, zipped
 
 CLEARING, DEGRADATION = CLASSES = "DESMATAMENTO_CR", "DEGRADACAO"
 LATER, LAST_MOMENT = datetime(2023, 9, 1, 12), datetime(2023, 7, 31, 23, 59, 59, 999999)
@@ -193,6 +194,22 @@ def rows() -> dict[str, list[dict]]:
     }
 
 
+def scribbled(seed: int, n_alerts: int) -> dict[str, list[dict]]:
+    """Random alerts and features. Every fourth line of their lattice is a border between cells."""
+    random, reach = np.random.default_rng(seed), 2 * math.isqrt(n_alerts)
+
+    def shape() -> list:
+        return stored(scribble(random, 8, complex(*random.integers(-reach, reach, 2))))
+
+    alerts = [
+        {"object_id": k, "class_name": CLASSES[k % 2], "data_img": LATER + timedelta(k % 3), "ogr_geometry": shape()}
+        for k in range(n_alerts)
+    ]
+    classes = zip(range(n_alerts), cycle(["d2023", "d2023", None, "d2022", "r2023"]))
+    features = [{"gid": k, "class_name": name, "geom": shape()} for k, name in classes]
+    return {"alerts": alerts, "mask_features": features, "counties": rows()["counties"]}
+
+
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table to a folder; those that are not given stay empty."""
     for name in SCHEMAS:

@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 
 # Sketches begin on the corner of a cell, and 32 units make one cell of the usual grid.
@@ -29,6 +30,23 @@ def box(west: float, south: float, east: float, north: float) -> list:
     return [[frame(west, south, east, north)]]
 
 
+def scribble(random: np.random.Generator, step: complex = 1, corner: complex = 0) -> list:
+    """A shape on so few lattice points that its edges keep crossing, touching and coinciding."""
+
+    def any_ring() -> list:
+        first, (width, height) = complex(*random.integers(0, 5, 2)), random.integers(1, 4, 2)
+        points = first + np.array([0, width, width + 1j * height, 1j * height])
+        if random.random() < 0.6:
+            points = random.integers(0, 7, (random.integers(3, 7), 2)) @ [1, 1j]
+        placed = (corner + points[:: random.choice([1, -1])]) * step
+        return ring(*((point.real, point.imag) for point in placed.tolist()))
+
+    def some(make) -> list:
+        return [make() for _ in range(random.choice([1, 1, 1, 2, 3]))]
+
+    return some(lambda: some(any_ring))
+
+
 def stored(shape: list | None) -> list | None:
     return shape and [[[{"x": x, "y": y} for x, y in points] for points in polygon] for polygon in shape]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landsieve import cli
 from landsieve.config import Columns, Rules, Tables
-from landsieve.plans import alerts, cleaning, mask, production, reports, revisions
+from landsieve.plans import alerts, cleaning, mask, production, publishing, reports, revisions, routing
 from landsieve.plans.cleaning import Job, clean_year, journal_of
 from landsieve.plans.mask import Mask
 from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writable_copies
@@ -72,7 +72,7 @@ def test_the_example_job_from_dry_run_to_restore(spark, odd_folder, tmp_path, wa
     assert warehouse.root.names() == ["_runs"]
 
     cli.main(["clean", path])
-    yearly = ["prepared_mask_2023", "removables_2023", "result_mask_2023"]
+    yearly = ["decisions_2023", "prepared_mask_2023", "removables_2023", "result_mask_2023"]
     assert warehouse.names() == sorted(["audit", *yearly, *PRODUCTION_TABLES])
     columns = read(spark, odd_folder, "alerts").columns
     assert_whole_and_valid(warehouse["removables_2023"].read(), columns, tables.sent_to(model.routed, "removed"))
@@ -160,6 +160,14 @@ def test_no_readable_archive_stops_the_run_before_any_write(spark, job, warehous
     assert warehouse.names() == []
 
 
+def test_the_combined_mask_serves_a_later_cleaning(spark, job, warehouse, model):
+    ground = Mask.of_year(job.mask, RULES, "gid").stored()
+    warehouse["combined"].replace(publishing.combined_mask(ground, routing.result_mask(job.alerts, ground, RULES)))
+    clean_year(spark, replace(job, mask="combined"), stop_after="route_alerts")
+    rules = dict(warehouse["decisions_2023"].read().select("object_id", "rule").collect())
+    assert {rules[alert.object_id] for alert in tables.sent_to(model.routed, "result_mask")} == {"covered"}
+
+
 def test_the_audit_records_and_raises_when_alerts_are_lost(warehouse):
     with pytest.raises(RuntimeError, match="5 alerts were read, but 4"):
         reports.audit(warehouse["audit"], {"alerts_read": 5, "kept": 2, "removed": 1, "result_mask": 1}, 1.5)

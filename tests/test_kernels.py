@@ -11,7 +11,7 @@ from landsieve.kernels import areas, arrow
 from landsieve.kernels.regions import of_shapes
 from tests.brute_force.regions import Region, union
 from tests.brute_force.tables import as_polygons, smallest_connected
-from tests.sketches import box, frame, ring, shape_array
+from tests.sketches import box, frame, ring, scribble, shape_array
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,21 +54,8 @@ def assert_same_region(shape: list, expected: Region) -> None:
 
 @pytest.fixture(params=LAYOUTS)
 def draw(request):
-    """Draws shapes on so few lattice points that their edges keep crossing, touching and coinciding."""
     random = np.random.default_rng(request.config.getoption("--seed"))
-
-    def any_ring():
-        (x, y), (width, height) = random.integers(0, 5, 2), random.integers(1, 4, 2)
-        corners = [complex(x, y), complex(x + width, y), complex(x + width, y + height), complex(x, y + height)]
-        if random.random() < 0.6:
-            corners = [complex(*point) for point in random.integers(0, 7, (random.integers(3, 7), 2))]
-        placed = np.array(corners)[:: random.choice([1, -1])] * LAYOUTS[request.param]
-        return ring(*((point.real, point.imag) for point in placed.tolist()))
-
-    def some(make):
-        return [make() for _ in range(random.choice([1, 1, 1, 2, 3]))]
-
-    return lambda count: [some(lambda: some(any_ring)) for _ in range(count)]
+    return lambda count: [scribble(random, LAYOUTS[request.param]) for _ in range(count)]
 
 
 def test_repair_gives_a_valid_shape_of_the_odd_region(draw):
@@ -118,6 +105,31 @@ def test_fragments_stay_in_their_cells_and_join_up_again(draw, level):
             assert xmax <= np.floor(xmin) + 1 and ymax <= np.floor(ymin) + 1
 
 
+@pytest.mark.parametrize("degrees", [1e-13, 5e-10, 2e-9])
+def test_noise_on_every_vertex_changes_no_area_and_breaks_no_polygon(draw, degrees):
+    shapes, random = draw(90), np.random.default_rng(0)
+
+    def shaken(points: list) -> list:
+        moved = (np.array(points[:-1]) + random.normal(0, degrees, (len(points) - 1, 2))).tolist()
+        return [*moved, moved[0]]
+
+    def united(shapes: list) -> list:
+        cut = regions.cut_shape.kernel(shape_array(shapes), level=9).to_pylist()
+        groups = [[part["outline"] for parts in cut[k : k + 3] for part in parts] for k in range(0, len(cut), 3)]
+        return regions.to_shape.kernel(pa.array(groups)).to_pylist()
+
+    noisy = [[list(map(shaken, polygon)) for polygon in shape] for shape in shapes]
+    for clean, row in zip(united(shapes), united(noisy)):
+        assert Region(as_polygons(row["shape"])).is_valid
+        assert row["area_m2"] == pytest.approx(clean["area_m2"], abs=1e-3 + degrees * 2e9)
+
+
+def test_a_corner_of_two_close_vertices_is_not_straightened_away():
+    roof = [[ring((0, 0), (8, 0), (8, 1), (4 + 3e-6, 1 + 4e-5), (4, 1 + 4e-5), (0, 1))]]
+    (row,) = kernel(regions.to_shape, stacks([[roof]]))
+    assert as_polygons(row["shape"]) == roof
+
+
 def test_contact_tells_overlap_edge_and_point_apart(draw):
     shapes, others = ([[shape[0][:1]] for shape in draw(300)] for _ in range(2))
     for shape, other, row in zip(shapes, others, kernel(regions.contact, outlines(shapes), outlines(others))):

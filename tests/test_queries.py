@@ -32,6 +32,10 @@ SKEW_SENSITIVE = """
     mask_contact_hops degradation_then_clearing alert_area_by_county key_violations duplicate_alerts
     history_move result_mask_export stream_repeat_detections
 """.split()
+BORDER_SENSITIVE = """
+    alert_routing bbox_pairs touching_pairs overlay_inside overlay_outside outside_fractions covered_alerts
+    mask_prepare mask_complexes mask_tile_store alert_clusters
+""".split()
 WITHOUT_INPUT = """
     yearly_clean alert_routing overlay_inside mask_prepare mask_tile_store alert_clusters mask_contact_hops
     class_imputation duplicate_alerts result_mask_export stream_route_alerts stream_repeat_detections
@@ -70,6 +74,12 @@ def crowded(tight_spark, odd_folder):
     return Run(tight_spark, odd_folder, SKEW_SENSITIVE)
 
 
+@pytest.fixture(scope="module")
+def scribbled(spark, tmp_path_factory, pytestconfig):
+    tables = odd_tables.scribbled(pytestconfig.getoption("--seed"), 150)
+    return Run(spark, odd_tables.write(tmp_path_factory.mktemp("scribbled"), tables), BORDER_SENSITIVE)
+
+
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
     return Run(spark, odd_tables.write(tmp_path_factory.mktemp("empty"), {}), WITHOUT_INPUT)
@@ -94,6 +104,11 @@ def test_results_do_not_depend_on_task_limits(crowded, name):
     crowded.check(name)
 
 
+@pytest.mark.parametrize("name", BORDER_SENSITIVE)
+def test_random_shapes_along_the_borders_of_cells(scribbled, name):
+    scribbled.check(name)
+
+
 @pytest.mark.parametrize("name", WITHOUT_INPUT)
 def test_empty_tables_give_no_rows(empty, name):
     assert empty[name] == []

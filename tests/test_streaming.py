@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import shutil
 
@@ -37,7 +38,10 @@ def test_batches_order_and_a_crash_do_not_matter(
     commit = Table._commit
 
     def deliver(number: int):
-        pq.write_table(odd_tables.as_arrow(feed, rows[number::3]), tmp_path / f"{feed}.parquet" / f"{number}.parquet")
+        file = tmp_path / f"{feed}.parquet" / f"{number}.parquet"
+        pq.write_table(odd_tables.as_arrow(feed, rows[number::3]), file)
+        # Each file is dated months before the one that came before it.
+        os.utime(file, (file.stat().st_mtime - number * 1e7,) * 2)
         return getattr(streams, name)(spark, str(tmp_path))
 
     def commit_and_crash(table: Table, *arguments):
