@@ -10,7 +10,6 @@ Callers pass columns or column names; the bodies receive them as Arrow arrays.
 from __future__ import annotations
 
 from enum import IntEnum
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,7 @@ from landsieve.functions.columns import ColumnFunction, column_function
 from landsieve.functions.shapes import BOX, SHAPE
 from landsieve.kernels import probes, rings
 from landsieve.kernels.areas import area_deg2, area_m2, scan_lines, scanned_area, shared_m2, split_m2
-from landsieve.kernels.arrow import (
-    in_slices, nest, read_outlines, struct, unnest, write_outlines, write_shapes, write_text,
-)
+from landsieve.kernels.arrow import nest, read_outlines, struct, unnest, write_outlines, write_shapes, write_text
 from landsieve.kernels.edges import NOISE, Edges, bounds, changes, merge, present, total
 from landsieve.kernels.overlay import both, cut_to_cells, either, first_only, overlay, overlay_on, touches
 from landsieve.kernels.regions import faults, of_shapes, of_stacks, overlap_leaders, patches_of, with_covers
@@ -241,8 +238,8 @@ def depth_reached(outlines, shapes, depths):
 
 
 def _measure_cell(subjects, stacks, measure, dissolve, **options):
-    measured = in_slices(partial(measure, **options), *with_covers(subjects, stacks, dissolve))
-    return nest(measured, unnest(subjects)[1], len(subjects))
+    measured = [measure(outlines, covers, **options) for outlines, covers in with_covers(subjects, stacks, dissolve)]
+    return nest(pa.concat_arrays(measured), unnest(subjects)[1], len(subjects))
 
 
 def _cut(region: Edges, levels: np.ndarray) -> tuple[dict, np.ndarray]:

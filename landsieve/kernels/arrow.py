@@ -24,9 +24,26 @@ VERTICES_PER_SLICE = 100_000
 def in_slices(kernel: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
     """Apply a row-wise kernel to a batch, slice by slice."""
     columns = [column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in columns]
-    load = np.cumsum(sum(_vertices(column) for column in columns))
-    cuts = [0, *np.flatnonzero(np.diff(load // VERTICES_PER_SLICE)) + 1, len(load)]
-    return pa.concat_arrays([kernel(*(column[a:b] for column in columns)) for a, b in zip(cuts, cuts[1:])])
+    parts = slices(sum(vertex_counts(column) for column in columns))
+    return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+
+
+def slices(load: np.ndarray) -> list[slice]:
+    """Part rows, given by their numbers of vertices, into at least one slice."""
+    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(load) // VERTICES_PER_SLICE)) + 1, len(load)]
+    return list(map(slice, cuts, cuts[1:]))
+
+
+def vertex_counts(column: pa.Array) -> np.ndarray:
+    """About how many vertices each row of a shape, outline or plain column holds."""
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        return pc.binary_length(column).fill_null(0).to_numpy() // POINT.itemsize
+    if not pa.types.is_list(column.type):
+        return np.zeros(len(column), int)
+    if pa.types.is_struct(column.type.value_type):
+        return pc.list_value_length(column).fill_null(0).to_numpy()
+    elements, row = unnest(column)
+    return np.bincount(row, vertex_counts(elements), len(column)).astype(int)
 
 
 def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -150,15 +167,3 @@ def _closed(point: np.ndarray, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray
     length = np.bincount(ring)
     end = np.cumsum(length)
     return np.insert(point, end, point[end - length]), length + 1
-
-
-def _vertices(column: pa.Array) -> np.ndarray:
-    """About how many vertices each row of a shape, outline or plain column holds."""
-    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
-        return pc.binary_length(column).fill_null(0).to_numpy() // POINT.itemsize
-    if not pa.types.is_list(column.type):
-        return np.zeros(len(column), int)
-    if pa.types.is_struct(column.type.value_type):
-        return pc.list_value_length(column).fill_null(0).to_numpy()
-    elements, row = unnest(column)
-    return np.bincount(row, _vertices(elements), len(column)).astype(int)

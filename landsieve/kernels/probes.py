@@ -47,7 +47,7 @@ def signature(edges: Edges, n: int) -> np.ndarray:
     so the terms of vertices along a straight stretch cancel.
     """
     step = edges.end - edges.start
-    heading = step / np.abs(step) * 2**16
+    heading = step / np.abs(step) * 2**24
     result = np.zeros((n, 2), np.uint64)
     for lane in (0, 1):
         seed = _mix(np.full(edges.size, lane, np.uint64), heading)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from landsieve.kernels import rings
 from landsieve.kernels.areas import area_m2, shared_m2
-from landsieve.kernels.arrow import in_slices, nest, null_unless, read_outlines, read_shapes, unnest, write_outlines
-from landsieve.kernels.edges import Edges, bounds, changes, connected, expand, meeting_boxes, present
+from landsieve.kernels.arrow import (
+    in_slices, nest, null_unless, read_outlines, read_shapes, slices, unnest, vertex_counts, write_outlines,
+)
+from landsieve.kernels.edges import Edges, bounds, changes, connected, expand, meeting_boxes, present, total
 from landsieve.kernels.overlay import enclosed, unite
 
 
@@ -36,8 +40,8 @@ def patches_of(stacks: pa.Array, tidy: bool = True) -> tuple[Edges, np.ndarray]:
     return edges._replace(owner=patch), edges.owner[changes(patch)]
 
 
-def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> tuple[pa.Array, pa.Array]:
-    """The outlines of all lists of subjects, and for each the covers from its row that its box meets.
+def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Slice by slice, the outlines in the lists of subjects, each with the covers of its row that its box meets.
 
     An outline without covers comes as null. With ``dissolve``, covers are the patches of their union.
     """
@@ -49,8 +53,10 @@ def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> tuple[p
         edges, cover_row = patches_of(nest(covers.filter(needed), cover_row[needed], len(stacks)), tidy=False)
         covers = write_outlines(edges, len(cover_row))
         subject, cover = _meeting(row, box, cover_row, bounds(edges, len(cover_row)))
-    near = nest(covers.cast(pa.large_binary()).take(cover), subject, len(row))
-    return null_unless(present(subject, len(row)), outlines), near
+    outlines = null_unless(present(subject, len(row)), outlines)
+    for part in slices(vertex_counts(outlines) + total(subject, vertex_counts(covers)[cover], len(row))):
+        pairs = slice(*np.searchsorted(subject, [part.start, part.stop]))
+        yield outlines[part], nest(covers.take(cover[pairs]), subject[pairs] - part.start, part.stop - part.start)
 
 
 def faults(shapes: pa.Array) -> np.ndarray:

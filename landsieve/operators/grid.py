@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
@@ -28,6 +28,8 @@ FRAGMENT = ["is_first", "box", "area_m2", "vertices", "outline"]
 
 FINEST_LEVEL = 20
 LEVELS_PER_SPLIT = 4
+# A cell may hold as many vertices as this number of the largest fragments allowed.
+LARGE_FRAGMENTS_PER_CELL = 16
 # The widest box may span this many cells of the grid that boxes start on.
 CELLS_PER_BOX = 64
 
@@ -52,9 +54,6 @@ class Layer:
         geometry = [name for name in self.rows.columns if name in CELL + FRAGMENT]
         return replace(self, rows=self.rows.selectExpr(*attributes, *geometry))
 
-    def where(self, condition: Column | str) -> Layer:
-        return replace(self, rows=self.rows.where(condition))
-
 
 def cut(rows: DataFrame, shape: str, sliver_m2: float | None = None, level: int | None = None) -> DataFrame:
     """Replace a shape column by one row for each cell that its region overlaps.
@@ -152,10 +151,7 @@ def _balance(frames: Sequence[DataFrame], split: Callable[[DataFrame], DataFrame
 
 
 def _crowded_cells(frames: Sequence[DataFrame]) -> DataFrame:
-    """The overfull cells: by how many levels to go ``finer``, and the salts each frame needs.
-
-    ``span`` is the size of a cell's rows and ``scatter`` how far apart they lie, as shares of its side.
-    """
+    """The overfull cells: by how many levels to go ``finer``, and the salts each frame needs."""
     spark = frames[0].sparkSession
     max_rows, max_vertices = Setting.CELL_FRAGMENTS.of(spark), Setting.FRAGMENT_VERTICES.of(spark)
     loads = reduce(DataFrame.union, (
@@ -163,21 +159,25 @@ def _crowded_cells(frames: Sequence[DataFrame]) -> DataFrame:
         for k, rows in enumerate(frames)
     ))
     salts = [f"salts_{k}" for k in range(len(frames))]
-    fullest = f"greatest(1, {', '.join(salts)})"
-    useful = "if(scatter > span / 2, floor(-log2(2 * span)), 0)"
-    for_rows = f"if({fullest} > 1, least(ceil(log(4, {fullest})) + 1, {useful}), 0)"
-    for_vertices = f"if(vertices > {max_vertices}, ceil(log(4, vertices / {max_vertices})) + 1, 0)"
-    finer = f"int(least(greatest({for_rows}, {for_vertices}), {LEVELS_PER_SPLIT}, {FINEST_LEVEL} - cell_level))"
-    return (
-        loads.groupBy(*CELL)
-        .agg(
-            *(F.expr(f"ceil(count_if(frame = {k}) / {max_rows}) AS {name}") for k, name in enumerate(salts)),
-            F.expr(f"avg(greatest(xmax - xmin, ymax - ymin)) * {CELLS_PER_DEGREE} AS span"),
-            F.expr(f"sqrt(var_pop(xmin) + var_pop(ymin)) * {CELLS_PER_DEGREE} AS scatter"),
-            F.expr("max(vertices) AS vertices"),
-        )
-        .where(f"{fullest} > 1 OR vertices > {max_vertices}")
-        .selectExpr(*CELL, *salts, f"{finer} AS finer")
+    task_vertices = f"avg(vertices) * least(count(*), {max_rows}) / {LARGE_FRAGMENTS_PER_CELL}"
+    # The span is the size of a cell's rows and the scatter how far apart they lie, as shares of its side.
+    cells = loads.groupBy(*CELL).agg(
+        *(F.expr(f"ceil(count_if(frame = {k}) / {max_rows}) AS {name}") for k, name in enumerate(salts)),
+        F.expr(f"avg(greatest(xmax - xmin, ymax - ymin)) * {CELLS_PER_DEGREE} AS span"),
+        F.expr(f"sqrt(var_pop(xmin) + var_pop(ymin)) * {CELLS_PER_DEGREE} AS scatter"),
+        F.expr(f"greatest(max(vertices), {task_vertices}) / {max_vertices} AS vertex_load"),
+    )
+
+    def levels_for(load: str) -> str:
+        return f"if({load} > 1, ceil(log(4, {load})) + 1, 0)"
+
+    # A finer grid only parts rows that are smaller than its cells, and only if most of them, or
+    # more than a cell may hold, lie apart from the others.
+    row_load = f"greatest(1, {', '.join(salts)})"
+    useful = f"if(scatter > span / 2 OR {row_load} * pow(2 * scatter, 2) > 1, floor(-log2(2 * span)), 0)"
+    wanted = f"greatest(least({levels_for(row_load)}, {useful}), {levels_for('vertex_load')})"
+    return cells.where(f"{row_load} > 1 OR vertex_load > 1").selectExpr(
+        *CELL, *salts, f"int(least({wanted}, {LEVELS_PER_SPLIT}, {FINEST_LEVEL} - cell_level)) AS finer"
     )
 
 

@@ -25,13 +25,14 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> Data
     """The null and the repeated values of key columns, with how many rows and distinct rows have each."""
 
     def key_values(name: str, rows: DataFrame) -> DataFrame:
+        # Inside a struct, a null value joins like any other.
         values = ", ".join(f"'{key}', struct(string(`{key}`) AS value)" for key in keys)
         digests = rows.select(F.lit(name).alias("table_name"), digest(rows).alias("row"), *keys)
-        return digests.selectExpr("table_name", f"explode(map({values})) AS (column_name, key)", "row")
+        return digests.selectExpr("table_name", f"stack({len(keys)}, {values}) AS (column_name, key)", "row")
 
     value = ["table_name", "column_name", "key"]
     values = reduce(DataFrame.union, (key_values(name, rows) for name, rows in tables.items()))
-    # Counting reads only the key columns. Whole rows are compared just for the few values that it finds.
+    # Counting reads only the key columns. Digests are shuffled just for the few values that it finds.
     counted = values.groupBy(*value).agg(F.expr("count(*) AS n_rows")).where("key.value IS NULL OR n_rows > 1")
     return (
         lookup(values, materialize(counted), value, "inner")

@@ -16,13 +16,13 @@ from landsieve.functions.rows import digest
 from landsieve.operators import copies, dissolve, graph, grid, skew
 from landsieve.operators.grid import CELL
 from landsieve.operators.reconcile import KeepList
-from landsieve.plans import mask, routing
+from landsieve.plans import mask, quality, routing
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize
 from landsieve.sources.inputs import read
 from tests.brute_force.regions import Region
 from tests.brute_force.tables import Tables, is_past, smallest_connected
-from tests.sketches import ORIGIN, box, frame, shape_array
+from tests.sketches import ORIGIN, box, frame, ring, shape_array
 
 RULES = Rules()
 
@@ -134,6 +134,13 @@ def test_digest_tells_nulls_and_nesting_apart(spark):
     assert rows.select(digest(rows)).distinct().count() == 6
 
 
+def test_duplicates_are_found_across_rounding_noise_but_no_further(spark):
+    nudged = [[[ring((0, 0), (4, 0), (3 + degrees * 2**10, 3), (0, 4))]] for degrees in (0, 0, 6e-10, 6e-10, 6e-9)]
+    alerts = shapes(spark, nudged).toDF("object_id", "ogr_geometry")
+    found = quality.duplicates(alerts.selectExpr("*", "date(NULL) AS data_img", "string(NULL) AS class_name"))
+    assert sorted(found.collect()) == [(object_id, 0, 4) for object_id in range(4)]
+
+
 def test_routing_reads_only_what_it_needs_and_joins_only_on_keys(spark, sample_folder, capsys):
     alerts, features = read(spark, sample_folder, "alerts"), read(spark, sample_folder, "mask_features")
     assert "StringEndsWith(class_name,2023)" in plan_of(Mask.of_year(features, RULES).fragments, capsys)
