@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from landsieve.operators.skew import lookup
+from landsieve.runtime import materialize
 
 
 class Split(NamedTuple):
@@ -26,20 +27,20 @@ class KeepList:
 
     uuids: DataFrame
     size: int
-    n_null: int
+    has_null: bool
 
     @classmethod
     def of(cls, kept: DataFrame, uuid: str = "uuid") -> KeepList:
-        size, n_null = kept.selectExpr("count(*)", f"count_if(`{uuid}` IS NULL)").first()
-        return cls(kept.select(uuid), size, n_null)
+        uuids = materialize(kept.select(uuid).distinct())
+        return cls(uuids, *uuids.selectExpr("count(*)", f"count_if(`{uuid}` IS NULL) > 0").first())
 
     def split(self, production: DataFrame) -> Split:
         """Part a production table into the rows that stay and the rows that go, both unchanged."""
         if not self.size:
             return Split(production.where("false"), production)
-        if self.n_null:
+        if self.has_null:
             return Split(production, production.where("false"))
         (uuid,) = self.uuids.columns
-        marked = lookup(production, self.uuids.distinct().selectExpr("*", "true AS _listed"), [uuid])
+        marked = lookup(production, self.uuids.selectExpr("*", "true AS _listed"), [uuid])
         goes = f"`{uuid}` IS NOT NULL AND _listed IS NULL"
         return Split(*(marked.where(test).select(*production.columns) for test in (f"NOT ({goes})", goes)))

@@ -13,7 +13,7 @@ from landsieve.config import Rules, Tables
 from landsieve.functions.attributes import is_past
 from landsieve.operators.changes import last_changes
 from landsieve.plans import routing
-from landsieve.plans.alerts import edited, later, stacked, with_valid_shapes
+from landsieve.plans.alerts import edited, stacked, with_valid_shapes
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
 from landsieve.runtime import materialize, spread, together
@@ -100,14 +100,14 @@ def rerouted(alerts: DataFrame, old: Mask, new: Mask, rules: Rules) -> DataFrame
     """The alerts that a revised mask sends to another destination."""
 
     def destinations(mask: Mask, name: str) -> DataFrame:
-        return routing.route(later(alerts, rules), mask, rules).selectExpr("object_id", f"destination AS {name}")
+        return routing.routed_candidates(alerts, mask, rules).selectExpr("object_id", f"destination AS {name}")
 
     before, after = together(
         alerts.sparkSession,
         partial(destinations, old, "old_destination"),
         partial(destinations, new, "new_destination"),
     )
-    return before.join(after, "object_id").where("old_destination != new_destination")
+    return before.join(after, "object_id", "full").fillna(KEPT).where("old_destination != new_destination")
 
 
 def _table_names(rules: Rules) -> dict[str, str]:

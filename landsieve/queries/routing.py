@@ -134,7 +134,7 @@ def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
 def production_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Delete from copies of the production tables what no kept alert protects, and list the deleted rows."""
     warehouse = writable_copies(spark, folder, *PRODUCTION_TABLES)
-    keep_list = KeepList.of(materialize(routing.sent_to(_routed(spark, folder), KEPT).select("uuid")))
+    keep_list = KeepList.of(routing.sent_to(_routed(spark, folder), KEPT))
     splits = {name: keep_list.split(warehouse[name].read()) for name in PRODUCTION_TABLES}
     warehouse.replace({name: split.surviving for name, split in splits.items()})
     deleted = stacked({name: split.deleted for name, split in splits.items()}, "table_name")
