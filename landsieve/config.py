@@ -85,12 +85,15 @@ class Setting(Enum):
     # A cell is crowded beyond this many fragments of one table, or with a fragment of more vertices.
     CELL_FRAGMENTS = ("spark.landsieve.cell.maxFragments", 512)
     FRAGMENT_VERTICES = ("spark.landsieve.fragment.maxVertices", 4096)
+    # A shape with more copies is measured once for all of them.
+    SHAPE_COPIES = ("spark.landsieve.shape.maxCopies", 4)
     # A dissolved piece with more vertices is stored as several rows.
     ROW_VERTICES = ("spark.landsieve.row.maxVertices", 4_000_000)
     # A join key with more rows is salted, unless one task could take its whole table.
     KEY_ROWS = ("spark.landsieve.key.maxRows", 50_000)
     TASK_BYTES = ("spark.landsieve.task.maxBytes", 16 * 2**20)
-    TASK_LINKS = ("spark.landsieve.task.maxLinks", 1_000_000)
+    # A graph with more links is contracted, or cut into blocks, before any task follows them.
+    TASK_LINKS = ("spark.landsieve.task.maxLinks", 250_000)
     # Nothing larger is broadcast: counted in rows for lists of keys, else in stored bytes.
     BROADCAST_ROWS = ("spark.landsieve.broadcast.maxRows", 500_000)
     BROADCAST_BYTES = ("spark.landsieve.broadcast.maxBytes", 10 * 2**20)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from landsieve.config import Setting
 from landsieve.functions.rows import digest
 from landsieve.operators import grid
 from landsieve.operators.grid import CELL, FRAGMENT, Layer
-from landsieve.operators.skew import HotKeys, lookup
-from landsieve.runtime import keep_apart, materialize_all
+from landsieve.operators.skew import HotKeys, lookup, stable_columns
+from landsieve.runtime import keep_apart, materialize, materialize_all, together
 
 # The columns that ``marked`` adds, and that fragments must carry for their copies to be merged.
 MARKS = ("digest", "n")
@@ -26,39 +26,38 @@ MARKS = ("digest", "n")
 
 @dataclass(frozen=True)
 class Distinct:
-    """A layer whose rows each stand for ``n`` copies, and carry the smallest of their attributes.
+    """A layer whose rows each stand for ``n`` copies. Its first attribute is the key.
 
-    The first attribute is the key. If no copies were merged, ``merged`` and ``originals`` are None.
+    Such a row has the smallest of the copies' attributes, or the largest where the name begins with
+    ``max_``. ``copies`` lists the rows that were merged, each with the key of its ``stand_in``.
     """
 
     layer: Layer
-    merged: DataFrame | None = None
-    originals: DataFrame | None = None
+    copies: DataFrame | None = None
 
     def for_all_copies(self, results: DataFrame, suffix: str = "") -> DataFrame:
         """Repeat each row of results for every copy that its key stands for, with the copy's attributes.
 
         In ``results``, the names of the key and of any other attributes end in ``suffix``.
         """
-        if self.merged is None:
+        if self.copies is None:
             return results
-        attributes = (name for name in self.layer.attributes if name not in MARKS)
-        key, *others = (name for name in attributes if name + suffix in results.columns)
-        rows = results.withColumnRenamed(key + suffix, "stand_in").drop(*(name + suffix for name in others))
-        copies = lookup(self.originals.where("is_first"), self._stand_ins.select("digest", "stand_in"), ["digest"])
-        copies = copies.selectExpr("stand_in", *(f"{name} AS {name}{suffix}" for name in (key, *others)))
-        place = ["stand_in", "salt"]
-        repeated = keep_apart(self._frequent.replicate(rows), *place)
-        return repeated.join(self._frequent.scatter(copies, [key + suffix]), place).select(*results.columns)
-
-    @property
-    def _stand_ins(self) -> DataFrame:
-        salts = f"ceil(n / {Setting.CELL_FRAGMENTS.of(self.merged.sparkSession)}) AS salts"
-        return self.merged.where("is_first").selectExpr("digest", f"{self.layer.attributes[0]} AS stand_in", salts)
-
-    @cached_property
-    def _frequent(self) -> HotKeys:
-        return HotKeys.listed(self._stand_ins, ["stand_in"])
+        names = [name for name in self.layer.attributes if name not in MARKS and name + suffix in results.columns]
+        copies = self.copies.select("stand_in", F.struct(*names).alias("copy"))
+        salts = f"greatest(2, ceil(count(*) / {Setting.CELL_FRAGMENTS.of(results.sparkSession)})) AS salts"
+        merged = HotKeys.listed(copies.groupBy("stand_in").agg(F.expr(salts)), ["stand_in"])
+
+        keyed = merged.with_salts(results.withColumn("stand_in", F.col(names[0] + suffix)))
+        repeated = merged.replicate(keyed.withColumnRenamed("salts", "n_salts"))
+        # A key without copies may still have most of the results. These match nothing, under any salt.
+        salt = F.expr(f"if(n_salts = 1, xxhash64({', '.join(stable_columns(results))}), salt)")
+        return (
+            keep_apart(repeated.withColumn("salt", salt), "stand_in", "salt")
+            .join(merged.scatter(copies, ["copy"]), ["stand_in", "salt"], "left")
+            .where("n_salts = 1 OR copy IS NOT NULL")
+            .withColumns({name + suffix: F.expr(f"if(n_salts = 1, {name}{suffix}, copy.{name})") for name in names})
+            .select(*results.columns)
+        )
 
 
 def marked(rows: DataFrame, shape: str, *alike: str) -> DataFrame:
@@ -67,16 +66,27 @@ def marked(rows: DataFrame, shape: str, *alike: str) -> DataFrame:
 
 
 def align(*fragments: DataFrame, by: Callable[..., list[Layer]] | None = None) -> list[Distinct]:
-    """Align fragments, by default with ``grid.align``. If some cell is crowded, marked copies are merged first."""
+    """Align fragments, by default as ``grid.align`` does. If a cell is crowded, copies are merged first."""
     fragments = materialize_all(*fragments)
     if not grid.is_crowded(*fragments):
         return list(map(Distinct, by(*fragments) if by else map(Layer, fragments)))
-    merged = materialize_all(*(_merge(rows) if "digest" in rows.columns else rows for rows in fragments))
-    return list(map(Distinct, (by or grid.align)(*merged), merged, fragments))
+    distinct, copies = zip(*together(fragments[0].sparkSession, *(partial(_merge, rows) for rows in fragments)))
+    return list(map(Distinct, (by or grid.align_stored)(*distinct), copies))
+
 
+def _merge(fragments: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The fragments with stand-ins for shapes of many copies, and those copies. No other outline is shuffled."""
+    limit = Setting.SHAPE_COPIES.of(fragments.sparkSession)
+    frequent = "digest" in fragments.columns and HotKeys.find(fragments.where("is_first"), ["digest"], limit)
+    if not frequent:
+        return fragments, None
+    few, many = (frequent.with_salts(fragments).where(test).drop("salts") for test in ("salts = 1", "salts > 1"))
 
-def _merge(fragments: DataFrame) -> DataFrame:
     place = [*CELL, "digest"]
-    how = {"n": F.sum, **dict.fromkeys(FRAGMENT, F.first)}
+    largest = (name for name in fragments.columns if name.startswith("max_"))
+    how = {"n": F.sum} | dict.fromkeys(FRAGMENT, F.first) | dict.fromkeys(largest, F.max)
     values = (how.get(name, F.min)(name).alias(name) for name in fragments.columns if name not in place)
-    return fragments.groupBy(*place).agg(*values).select(*fragments.columns)
+    merged = materialize(many.groupBy(*place).agg(*values))
+    stand_ins = merged.where("is_first").selectExpr("digest", f"{fragments.columns[0]} AS stand_in")
+    copies = lookup(many.where("is_first").drop(*CELL, *FRAGMENT), stand_ins, ["digest"])
+    return few.unionByName(merged), materialize(copies)

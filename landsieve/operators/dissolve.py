@@ -26,13 +26,13 @@ DISTINCT_OUTLINES = "sort_array(collect_set(outline)) AS outlines"
 
 
 def without_piles(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
-    """A bounded number of rows with ``box`` and ``outline`` per group and cell, which cover its ground.
+    """A bounded number of outlines per group and cell, which cover its ground.
 
     A pile is never collected whole: it is salted, each salt is united, and the partial unions are
     merged in a tree until few are left.
     """
     keys = [*CELL, *by]
-    rows = layer.rows.select(*keys, "box", "outline")
+    rows = layer.rows.select(*keys, "outline")
     if not layer.piles:
         return rows
     rows = layer.piles.scatter(rows, ["outline"])
@@ -123,7 +123,7 @@ def overlap_links(layer: Layer) -> DataFrame:
 def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copies of an outline may fill a salt, so they are dropped before the shuffle."""
     stacked = keep_apart(rows.groupBy(*keys, "salt").agg(F.expr(DISTINCT_OUTLINES)), "salt", *keys)
-    return stacked.select(*keys, "salt", fields(regions.union("outlines"))).drop("area_m2", "vertices")
+    return stacked.select(*keys, "salt", regions.union("outlines")["outline"].alias("outline"))
 
 
 def _seam_links(numbered: DataFrame, by: Sequence[str]) -> DataFrame:

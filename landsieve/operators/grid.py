@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.operators.skew import HotKeys, broadcast_if_few
-from landsieve.runtime import materialize, materialize_all, spread
+from landsieve.runtime import materialize_all, pin, spread
 
 # A cell spans cell_x to cell_x + 1 and cell_y to cell_y + 1, in units of 2 ** -cell_level degrees.
 CELL = ["cell_x", "cell_y", "cell_level"]
@@ -125,27 +125,25 @@ def enclosing_tile(level: int) -> list[str]:
 
 def _balance(frames: Sequence[DataFrame], split: Callable[[DataFrame], DataFrame]) -> list[Layer]:
     """Split crowded cells in all frames alike. Each pass rewrites only the rows in such cells."""
-    if not is_crowded(*frames):
-        return list(map(Layer, frames))
     numbers = range(len(frames))
     settled: list[list[DataFrame]] = [[] for _ in frames]
     listed, n_listed, most = [], 0, [1 for _ in frames]
-    while True:
-        listed.append(materialize(_crowded_cells(frames)))
+    while (crowded := pin(_crowded_cells(frames))) is not None:
         largest = (f"nvl(max(salts_{k}) FILTER (WHERE finer = 0), 1)" for k in numbers)
-        count, n_splits, *salts = listed[-1].selectExpr("count(*)", "count_if(finer > 0)", *largest).first()
-        n_listed, most = n_listed + count, list(map(max, most, salts))
+        count, n_splits, *salts = crowded.selectExpr("count(*)", "count_if(finer > 0)", *largest).first()
+        listed, n_listed, most = [*listed, crowded], n_listed + count, list(map(max, most, salts))
         if not n_splits:
             break
-        splits = broadcast_if_few(listed[-1].where("finer > 0").select(*CELL, "finer"), n_splits)
+        splits = broadcast_if_few(crowded.where("finer > 0").select(*CELL, "finer"), n_splits)
         for parts, frame in zip(settled, frames):
             parts.append(frame.join(splits, CELL, "left_anti"))
         frames = materialize_all(*(split(frame.join(splits, CELL)) for frame in frames))
 
     def piles_of(k: int) -> HotKeys:
+        if most[k] == 1:
+            return HotKeys(CELL)
         piles = reduce(DataFrame.union, listed).where(f"finer = 0 AND salts_{k} > 1")
-        piles = piles.selectExpr(*CELL, f"salts_{k} AS salts")
-        return HotKeys(CELL, broadcast_if_few(piles, n_listed) if most[k] > 1 else None, most[k])
+        return HotKeys(CELL, broadcast_if_few(piles.selectExpr(*CELL, f"salts_{k} AS salts"), n_listed), most[k])
 
     return [Layer(reduce(DataFrame.unionByName, [*settled[k], frames[k]]), piles_of(k)) for k in numbers]
 

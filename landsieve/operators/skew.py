@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
-from landsieve.runtime import keep_apart, materialize, stored_bytes
+from landsieve.runtime import keep_apart, pin, stored_bytes
 
 # A row that is needed more often than this is repeated in two steps, with a shuffle in between.
 REPEATS_PER_STEP = 4096
@@ -22,6 +22,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+def stable_columns(rows: DataFrame) -> list[str]:
+    """The columns that are cheap to hash, and that a repeated task gives to the last bit."""
+    return [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind and kind not in ("double", "binary")]
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Broadcast narrow rows if their measured count is small; else they are joined by shuffle."""
     return F.broadcast(rows) if count <= Setting.BROADCAST_ROWS.of(rows.sparkSession) else rows
@@ -49,10 +54,9 @@ class HotKeys:
     @classmethod
     def listed(cls, salts: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The keys to which a table gives more than one salt."""
-        hot = salts.where("salts > 1").select(*keys, "salts")
-        if hot.isEmpty():
+        hot = pin(salts.where("salts > 1").select(*keys, "salts"))
+        if hot is None:
             return cls(keys)
-        hot = materialize(hot)
         count, most = hot.selectExpr("count(*)", "max(salts)").first()
         return cls(keys, broadcast_if_few(hot, count), most)
 
@@ -93,6 +97,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if not hot:
         return rows.join(table, list(keys), how)
     # The input partition tells apart rows that are equal in every column.
-    plain = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind and kind != "double"]
-    scattered = hot.scatter(rows.selectExpr("*", "spark_partition_id() AS _partition"), [*plain, "_partition"])
+    rows = rows.selectExpr("*", "spark_partition_id() AS _partition")
+    scattered = hot.scatter(rows, stable_columns(rows))
     return scattered.join(hot.replicate(table), [*keys, "salt"], how).drop("salt", "is_hot", "_partition")

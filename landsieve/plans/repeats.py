@@ -12,6 +12,7 @@ from landsieve.functions.columns import fields
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.graph import components, shortest_chains
 from landsieve.operators.grid import CELL, Layer
+from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize, materialize_all
@@ -19,10 +20,11 @@ from landsieve.runtime import materialize, materialize_all
 
 def self_overlaps(alerts: DataFrame) -> DataFrame:
     """Each pair of overlapping alerts, with the area they share and the days between them."""
-    (shapes,) = copies.align(marked_fragments(alerts, "object_id", alert_date().alias("day")))
-    a, b = (shapes.layer.select(*(f"{name} AS {name}_{side}" for name in ("object_id", "day", "n"))) for side in "ab")
-    # A later copy of b may have a larger id than a although b's first has not.
-    pairs = joins.overlaps(a, b).where("object_id_a < object_id_b OR n_b > 1").drop("n_a", "n_b")
+    columns = ("object_id", "max_id", "day")
+    alerts = alerts.withColumns({"max_id": F.col("object_id"), "day": alert_date()})
+    (shapes,) = copies.align(marked_fragments(alerts, *columns))
+    a, b = (shapes.layer.select(*(f"{name} AS {name}_{side}" for name in columns)) for side in "ab")
+    pairs = joins.overlaps(a, b).where("object_id_a < max_id_b")
     pairs = shapes.for_all_copies(shapes.for_all_copies(pairs, "_a"), "_b")
     return pairs.where("object_id_a < object_id_b").selectExpr(
         "object_id_a", "object_id_b", "shared_m2 / 1e4 AS overlap_ha", "abs(datediff(day_a, day_b)) AS days_apart"
@@ -81,19 +83,27 @@ def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
 
 def degradation_then_clearing(alerts: DataFrame, rules: Rules) -> DataFrame:
     """The degradation alerts whose ground a clearing alert of a later day reports again."""
-    alerts = copies.marked(alerts.where("data_img IS NOT NULL").withColumn("day", alert_date()), "ogr_geometry", "day")
-    degraded, cleared = copies.align(*(
-        fragments(alerts.where(is_clearing(rules) == clearing), "object_id", "day", *copies.MARKS)
-        for clearing in (False, True)
-    ))
+    alerts = alerts.where("data_img IS NOT NULL").withColumn("day", alert_date())
+    degradations = copies.marked(alerts.where(~is_clearing(rules)), "ogr_geometry", "day")
+    degraded, cleared = copies.align(
+        fragments(degradations, "object_id", "day", *copies.MARKS),
+        marked_fragments(alerts.where(is_clearing(rules)), "object_id", F.expr("day AS max_day")),
+    )
     earlier = degraded.layer.select("object_id", "day", "outline AS own")
-    later = cleared.layer.select("object_id AS clearing", "day AS later_day", "n", "struct(box, outline) AS cover")
+    later = cleared.layer.select("object_id AS clearing", "max_day AS later_day", "n", "outline AS cover")
     met = materialize(joins.pairs(earlier, later, regions.shared_area).where("day < later_day AND shared_m2 > 0"))
 
-    counts = met.select("object_id", "day", "clearing", "later_day", "n").distinct().groupBy("object_id").agg(
+    found = met.select("object_id", "day", "clearing", "later_day", "n").distinct()
+    if cleared.copies is not None:
+        # Of the copies that a clearing stands for, only those of a later day count.
+        days = cleared.copies.groupBy(F.expr("stand_in AS clearing"), "max_day").count()
+        found = lookup(found, days, ["clearing"]).selectExpr(
+            "object_id", "day", "coalesce(max_day, later_day) AS later_day", "coalesce(count, n) AS n"
+        )
+    counts = found.where("day < later_day").groupBy("object_id").agg(
         F.expr("sum(n) AS n_clearings"), F.expr("min(datediff(later_day, day)) AS days_to_first")
     )
-    covers = dissolve.stacks(Layer(met.select("*", "cover.*"), later.piles), ["object_id", "own"])
+    covers = dissolve.stacks(Layer(met.withColumnRenamed("cover", "outline"), later.piles), ["object_id", "own"])
     areas = (
         covers.select("object_id", fields(regions.split_area("own", "outlines", disjoint=False)))
         .unionByName(earlier.rows.select("object_id", "area_m2"), allowMissingColumns=True)

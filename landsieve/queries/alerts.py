@@ -40,7 +40,11 @@ ALERT_CHANGES_MERGE_SQL = """
 
 
 def alerts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the alert view as a working table with valid shapes, and describe each stored shape."""
+    """Write the alert view as a working table with valid shapes, and describe each stored shape.
+
+    The view keeps changing, and other tools refuse invalid shapes. Valid ones are stored exactly as
+    they were.
+    """
     table = Warehouse.fresh(spark, "snapshot")["alerts_snapshot"]
     return table.replace(alerts.snapshot(read(spark, folder, "alerts"))).select(
         "object_id",
@@ -52,7 +56,10 @@ def alerts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the alerts up to the date limit as removables and the others as remaining."""
+    """Write the alerts up to the date limit as removables and the others as remaining.
+
+    The year's mask accounts for everything seen through July 31. Undated alerts remain.
+    """
     rows = spread(read(spark, folder, "alerts"))
     tables = {TABLES.removables: alerts.past(rows, RULES), "remaining_alerts": alerts.later(rows, RULES)}
     removable, remaining = Warehouse.fresh(spark, "date-split").replace(tables).values()
@@ -62,7 +69,11 @@ def date_split(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def alert_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the feed of edits to a copy of the alert table, and list the alerts afterwards."""
+    """Apply the feed of edits to a copy of the alert table, and list the alerts afterwards.
+
+    Each alert's latest edit counts, in whatever order the edits came. Readers see all of the merge or
+    none.
+    """
     table = writable_copies(spark, folder, "alerts")["alerts"]
     return alerts.merge_changes(table, read(spark, folder, "alert_changes")).select(
         "object_id", "uuid", "class_name", "data_img", "county_id", "satellite",
@@ -71,7 +82,11 @@ def alert_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wkb_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the savanna export into multipolygons, quarantine what is undecodable, and describe each row."""
+    """Decode the savanna export into multipolygons, quarantine what is undecodable, and describe each row.
+
+    Polygons count at any depth of a collection; points and lines are dropped. ``status`` is ok,
+    no_polygon, no_geom or undecodable.
+    """
     decoded = materialize(alerts.decode_shapes(read(spark, folder, "savanna_alerts"), "geom"))
     accepted = decoded.where("status != 'undecodable'").withColumn("geom", F.col("shape"))
     Warehouse.fresh(spark, "ingest").replace({
@@ -88,7 +103,10 @@ def wkb_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profiles_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Write both profiles' alerts as one table, and report how well each profile fills each column."""
+    """Write both profiles' alerts as one table, and report how well each profile fills each column.
+
+    Columns are matched by name, so the report shows which of them can be used across profiles.
+    """
     savanna = alerts.standardized(read(spark, folder, "savanna_alerts"), SAVANNA_COLUMNS)
     both = alerts.stacked({"alerts": spread(read(spark, folder, "alerts")), "savanna_alerts": savanna}, "profile")
     written = Warehouse.fresh(spark, "profiles")["all_alerts"].replace(alerts.alphabetical(both))
@@ -96,48 +114,80 @@ def profiles_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure each alert in the plane and on the ellipsoid."""
+    """Measure each alert in the plane and on the ellipsoid.
+
+    The recorded areas cannot be relied on. Invalid shapes are measured as if they were repaired.
+    """
     return alerts.areas(read(spark, folder, "alerts"))
 
 
 def alert_area_by_county(spark: SparkSession, folder: str) -> DataFrame:
-    """Share each alert's area out among the counties that it lies in, and mark its recorded county."""
+    """Share each alert's area out among the counties that it lies in, and mark its recorded county.
+
+    An alert on a border counts for both sides, and one without a marked row has a wrong county written
+    on it.
+    """
     return alerts.county_shares(read(spark, folder, "alerts"), read(spark, folder, "counties"))
 
 
 def alert_self_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair the alerts that report some of the same ground."""
+    """Pair the alerts that report some of the same ground.
+
+    The days between them tell a double entry from a place that was seen again.
+    """
     return repeats.self_overlaps(read(spark, folder, "alerts"))
 
 
 def alert_net_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure the alerted ground of each season and class without double counting."""
+    """Measure the alerted ground of each season and class without double counting.
+
+    The same place is often detected several times, so ``summed_ha`` overstates what ``net_ha`` gives.
+    """
     return repeats.net_area(read(spark, folder, "alerts"))
 
 
 def alert_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Write which event of overlapping alerts each alert belongs to, and describe the events."""
+    """Write which event of overlapping alerts each alert belongs to, and describe the events.
+
+    Field teams visit a place and not each detection of it. An alert that overlaps no other is its own
+    event.
+    """
     members, events = repeats.clusters(read(spark, folder, "alerts"))
     Warehouse.fresh(spark, "clusters")["alert_clusters"].replace(members)
     return events
 
 
 def mask_contact_hops(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow chains of overlapping later alerts outwards from the mask."""
+    """Follow chains of overlapping later alerts outwards from the mask.
+
+    It shows clearing that spreads from known ground. An alert on the mask has 1 hop, and ``origin_id``
+    is the one at which a shortest chain starts.
+    """
     mask = Mask.of_year(read(spark, folder, "mask_features"), RULES)
     return repeats.contact_hops(alerts.later(read(spark, folder, "alerts"), RULES), mask)
 
 
 def degradation_then_clearing(spark: SparkSession, folder: str) -> DataFrame:
-    """Find degraded ground that was reported as cleared afterwards, how soon and how much of it."""
+    """Find degraded ground that was reported as cleared afterwards, how soon and how much of it.
+
+    Degradation often comes before clearing, and this measures how much warning it gives.
+    """
     return repeats.degradation_then_clearing(read(spark, folder, "alerts"), RULES)
 
 
 def class_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how likely it is that a recent, undated or unclassified alert is a clearing."""
+    """Score how likely it is that a recent, undated or unclassified alert is a clearing.
+
+    An alert without class is removed if it lies partly on the mask, and the score tells which of these
+    deserve a look first. The model learns from the alerts before 2024.
+    """
     return models.impute_class(read(spark, folder, "alerts"), RULES, TRAIN_BEFORE)
 
 
 def confirmation_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how likely the coming mask is to confirm each alert of the running season."""
+    """Score how likely the coming mask is to confirm each alert of the running season.
+
+    The mask comes months after the alerts, so this helps to choose which to act on. The model learns
+    from the season before, and ``confirmed`` is only there to judge it by.
+    """
     return models.forecast_confirmation(read(spark, folder, "alerts"), read(spark, folder, "mask_features"), RULES)

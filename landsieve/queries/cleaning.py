@@ -18,14 +18,22 @@ BACKFILL_YEARS = (2022, 2023, 2024)
 
 
 def yearly_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the yearly cleaning with a ready mask table, and list the rows of the tables that it leaves."""
+    """Run the yearly cleaning with a ready mask table, and list the rows of the tables that it leaves.
+
+    Ground that the year's mask has mapped must no longer be reported by alerts. ``target`` names the
+    table that a row ends up in: the removables, the result mask or a production table.
+    """
     warehouse, job = _production_job(spark, folder, mask=read(spark, folder, "mask_features"))
     clean_year(spark, job)
     return stacked(_results(warehouse), "target").select("target", "object_id", "uuid")
 
 
 def yearly_clean_from_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the yearly cleaning with the mask imported from a folder of zipped shapefiles."""
+    """Run the yearly cleaning with the mask imported from a folder of zipped shapefiles.
+
+    This is the usual case when the mask comes from another team. Unreadable archives are set aside, and
+    only the newest readable delivery of each file counts.
+    """
     deliveries = new_folder(spark, "deliveries")
     archives.write_folder(read(spark, folder, "mask_archives"), deliveries)
     warehouse, job = _production_job(spark, folder, archives=deliveries)
@@ -34,7 +42,11 @@ def yearly_clean_from_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_clean_second_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the savanna export in place, and tell where each of its distinct rows went."""
+    """Clean the savanna export in place, and tell where each of its distinct rows went.
+
+    It is the same job under other column names. As the export has no key, identical rows count once,
+    and rows with a null or shared id or an undecodable geometry are quarantined.
+    """
     name = "savanna_alerts"
     warehouse, mask = writable_copies(spark, folder, name), read(spark, folder, "mask_features")
     clean_year(spark, Job(warehouse.root.path, name, mask, in_place=name, quarantine=True, columns=SAVANNA_COLUMNS))
@@ -46,7 +58,11 @@ def yearly_clean_second_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_clean_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Take a cleaning through two stops, its end and a needless rerun, and count what its tables hold."""
+    """Take a cleaning through two stops, its end and a needless rerun, and count what its tables hold.
+
+    The stops come after the removables and between the two deletes, where losing or doubling rows would
+    be easiest. The counts equal those of an unbroken run.
+    """
     warehouse, job = _production_job(spark, folder, mask=read(spark, folder, "mask_features"))
     for stop_after in ("write_removables", "delete_from_production_alerts", None, None):
         clean_year(spark, job, stop_after=stop_after)
@@ -56,14 +72,22 @@ def yearly_clean_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_clean_dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Count by table and class the rows that the cleaning would insert or delete, without running it."""
+    """Count by table and class the rows that the cleaning would insert or delete, without running it.
+
+    Deletes from production are hard to take back, so their size is worth a look first. The planned
+    stages go to a file, and no table is made.
+    """
     _, job = _production_job(spark, folder, mask=read(spark, folder, "mask_features"))
     return clean_year(spark, job, dry_run=True).preview
 
 
 @discarding_intermediates()
 def yearly_clean_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean three years in order, and tell for each alert which year took it out, if any."""
+    """Clean three years in order, and tell for each alert which year took it out, if any.
+
+    This catches up on missed cleanings. Every year uses its own mask and date limit, and gets its own
+    removables and result mask.
+    """
     alerts, features = read(spark, folder, "alerts"), read(spark, folder, "mask_features")
     warehouse = Warehouse.fresh(spark, "backfill")
     revisions.backfill(warehouse, alerts, features, RULES, BACKFILL_YEARS)
@@ -71,7 +95,11 @@ def yearly_clean_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the production rows before a cleaning with backup, after it, and after rolling it back."""
+    """Count the production rows before a cleaning with backup, after it, and after rolling it back.
+
+    It rehearses the way back from a cleaning that should not have run. The restored tables are checked
+    against checksums of the originals.
+    """
     warehouse, job = _production_job(spark, folder, mask=read(spark, folder, "mask_features"), backup=True)
 
     def row_counts() -> DataFrame:
@@ -89,7 +117,11 @@ def production_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def incremental_reclean(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean all alerts, apply the feed of edits to the result, and show how each edited alert moved."""
+    """Clean all alerts, apply the feed of edits to the result, and show how each edited alert moved.
+
+    Only edited alerts are routed again, yet the tables end up as after a full cleaning. A destination
+    is null before an alert exists and after it is deleted.
+    """
     warehouse = Warehouse.fresh(spark, "reclean")
     mask = Mask.of_year(read(spark, folder, "mask_features"), RULES).stored()
     revisions.write_destinations(warehouse, read(spark, folder, "alerts"), mask, RULES)
@@ -97,7 +129,10 @@ def incremental_reclean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reroute_after_mask_revision(spark: SparkSession, folder: str) -> DataFrame:
-    """List the alerts that the delivered edition of the mask routes differently from the one in use."""
+    """List the alerts that the delivered edition of the mask routes differently from the one in use.
+
+    The length of this list tells whether a new edition is worth cleaning again for.
+    """
     old = Mask.of_year(read(spark, folder, "mask_features"), RULES)
     new = Mask.of_year(archives.unpack(read(spark, folder, "mask_archives")).current_features(), RULES)
     return revisions.rerouted(read(spark, folder, "alerts"), old, new, RULES)

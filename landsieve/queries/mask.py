@@ -18,14 +18,22 @@ MASK_YEAR_FILTER_SQL = "SELECT gid, class_name FROM mask_features WHERE class_na
 
 
 def mask_archive_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for every delivered archive whether it is readable, and whether it is the one that counts."""
+    """Tell for every delivered archive whether it is readable, and whether it is the one that counts.
+
+    Running it before an import finds deliveries that must be asked for again. ``status`` is ok,
+    not_zip, missing_member, corrupt or no_class.
+    """
     checked = archives.with_currency(archives.inspect(read(spark, folder, "mask_archives")))
     return checked.select("archive_id", "file_name", "status", "n_records", "is_current")
 
 
 @discarding_intermediates()
 def mask_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Import a folder of zipped shapefiles as a raw mask table, and describe each of its features."""
+    """Import a folder of zipped shapefiles as a raw mask table, and describe each of its features.
+
+    The delivered archives are first saved as that folder. Features are stored as they came, from the
+    newest readable delivery of each file; unreadable ones go to a table of rejects.
+    """
     deliveries = new_folder(spark, "deliveries")
     archives.write_folder(read(spark, folder, "mask_archives"), deliveries)
     unpacked = archives.unpack(archives.read_folder(spark, deliveries))
@@ -41,12 +49,19 @@ def mask_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_year_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """List the mask features that belong to the year by their class."""
+    """List the mask features that belong to the year by their class.
+
+    The class must end in the year, with nothing after it. Features without class belong to every year.
+    """
     return mask.of_year(_features(spark, folder), RULES).select("gid", "class_name")
 
 
 def mask_parts_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """List the year's single mask polygons that are larger than a sliver."""
+    """List the year's single mask polygons that are larger than a sliver.
+
+    Line-like leftovers of mapping, of at most 1 m², would otherwise turn their neighbours into
+    candidates.
+    """
     return mask.clean_polygons(_features(spark, folder), RULES).selectExpr(
         "gid", "polygon_no", "class_name", "array_size(geom[0]) - 1 AS n_holes", "area_m2"
     )
@@ -54,7 +69,11 @@ def mask_parts_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def mask_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the year's mask dissolved by class into valid polygons, and list them with their sources."""
+    """Write the year's mask dissolved by class into valid polygons, and list them with their sources.
+
+    Polygons that overlap or share an edge become one; those that meet at a point do not. ``first_gid``
+    and ``n_features`` lead back to the raw table, which is left as it is.
+    """
     prepared = mask.prepare_with_sources(_features(spark, folder), RULES)
     return Warehouse.fresh(spark, "mask")[TABLES.prepared_mask].replace(prepared).select(
         "class_name", "first_gid", "n_features", "area_ha",
@@ -64,7 +83,10 @@ def mask_prepare(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def mask_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all readable deliveries into the prepared mask, and total its classes before and after."""
+    """Merge all readable deliveries into the prepared mask, and total its classes before and after.
+
+    Late deliveries then need no new preparation: only the stored pieces that they reach are replaced.
+    """
     table = Warehouse.fresh(spark, "mask")[TABLES.prepared_mask]
 
     def delivered_ground() -> Mask:
@@ -82,19 +104,28 @@ def mask_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def mask_tile_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the year's mask by tile, and total the masked hectares of each tile."""
+    """Store the year's mask by tile, and total the masked hectares of each tile.
+
+    A map or a local job can then read a window without scanning the mask. Tiles are 1/16 degree wide.
+    """
     table = Warehouse.fresh(spark, "tiles")[f"mask_tiles_{RULES.year}"]
     tiles = mask.write_tiles(table, Mask.of_year(_features(spark, folder), RULES))
     return tiles.groupBy("tile_x", "tile_y").sum("area_ha").toDF("tile_x", "tile_y", "mask_ha")
 
 
 def mask_dissolved_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure each mask class twice: as the sum of its polygons and as their union."""
+    """Measure each mask class twice: as the sum of its polygons and as their union.
+
+    The difference is ground that was mapped more than once.
+    """
     return mask_analysis.dissolved_area(_features(spark, folder), RULES)
 
 
 def approx_mask_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the union area of each mask class from scan lines."""
+    """Estimate the union area of each mask class from scan lines.
+
+    It gives the totals of a new mask, typically to a tenth of a percent, without dissolving it.
+    """
     return mask_analysis.estimated_area(_features(spark, folder), RULES)
 
 
@@ -104,23 +135,37 @@ def mask_class_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_yearly_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how much ground each year's mask adds to those of the years before."""
+    """Measure how much ground each year's mask adds to those of the years before.
+
+    Ground that is mapped again must not raise the yearly rate. Features whose class names no year are
+    left out.
+    """
     return mask_analysis.yearly_increment(_features(spark, folder), RULES)
 
 
 def mask_area_by_county(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure each county and the part of it that the year's mask covers."""
+    """Measure each county and the part of it that the year's mask covers.
+
+    Clearings that cross a border are shared out by where their ground lies.
+    """
     return mask_analysis.area_by_county(Mask.of_year(_features(spark, folder), RULES), read(spark, folder, "counties"))
 
 
 def mask_edition_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure tile by tile what the delivered edition of the mask keeps, loses and gains."""
+    """Measure tile by tile what the delivered edition of the mask keeps, loses and gains.
+
+    It shows where a revision matters. Only ground is compared, however it is split into features.
+    """
     delivered = archives.unpack(read(spark, folder, "mask_archives")).current_features()
     return mask_analysis.edition_diff(Mask.of_year(_features(spark, folder), RULES), Mask.of_year(delivered, RULES))
 
 
 def mask_complexes(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the mask features of all years into complexes of connected clearing."""
+    """Group the mask features of all years into complexes of connected clearing.
+
+    A clearing front grows lot by lot over the years, and this treats it as one. Features belong
+    together if they overlap or share an edge.
+    """
     return mask_analysis.complexes(_features(spark, folder), RULES)
 
 

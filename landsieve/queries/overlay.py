@@ -33,28 +33,46 @@ BBOX_PAIRS_SQL = """
 
 
 def bbox_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair all alerts with the year's mask features by bounding box alone."""
+    """Pair all alerts with the year's mask features by bounding box alone.
+
+    Boxes that only touch count. The number of pairs is an upper bound on the work of an overlay.
+    """
     return overlay.box_pairs(read(spark, folder, "alerts"), of_year(read(spark, folder, "mask_features"), RULES))
 
 
 def touching_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair all alerts with the year's mask features that they touch without overlapping."""
+    """Pair all alerts with the year's mask features that they touch without overlapping.
+
+    Alerts are often drawn along the mask's edge, and these are the pairs that the tolerance keeps out
+    of the cleaning. ``contact`` is edge or point.
+    """
     return overlay.touching_pairs(read(spark, folder, "alerts"), read(spark, folder, "mask_features"), RULES)
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair later alerts with the mask features that they overlap, and measure what each pair shares."""
+    """Pair later alerts with the mask features that they overlap, and measure what each pair shares.
+
+    It names the features behind an alert's fate. Features may overlap each other, so an alert's pairs
+    can add up to more than its area.
+    """
     return overlay.overlap_pairs(*_later_and_features(spark, folder), RULES)
 
 
 def top_mask_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the mask features by how many later alerts they overlap, and give the first hundred."""
+    """Rank the mask features by how many later alerts they overlap, and give the first hundred.
+
+    A mistake in one of these would misroute the most alerts, so they are the ones to check first.
+    """
     return overlay.busiest_features(*_later_and_features(spark, folder), RULES, TOP_PLACES)
 
 
 @discarding_intermediates()
 def candidate_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the later alerts that overlap the mask and those that do not as two tables."""
+    """Write the later alerts that overlap the mask and those that do not as two tables.
+
+    Only the first, the candidates, can leave production for their place. Touching the mask is not
+    enough.
+    """
     warehouse = Warehouse.fresh(spark, "split")
     candidates, others = routing.split_candidates(warehouse, *_later_and_mask(spark, folder), RULES)
     return candidates.selectExpr("object_id", "true AS is_candidate").union(others.selectExpr("object_id", "false"))
@@ -62,7 +80,11 @@ def candidate_split(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def overlay_inside(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each candidate clipped to the mask, and list the clipped shapes with their areas."""
+    """Write each candidate clipped to the mask, and list the clipped shapes with their areas.
+
+    ``collected_ha`` adds up its overlaps with single prepared polygons, so it exceeds ``inside_ha``
+    where two classes have mapped the same ground.
+    """
     clipped = overlay.inside(*_later_and_features(spark, folder), RULES)
     return Warehouse.fresh(spark, "overlay")["inside_mask"].replace(clipped).select(
         "object_id", "n_mask_polygons", "collected_ha", "inside_ha", regions.wkt("ogr_geometry").alias("geom_wkt")
@@ -71,7 +93,10 @@ def overlay_inside(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def overlay_outside(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each candidate with the mask taken out of it, and list what is left with its area."""
+    """Write each candidate with the mask taken out of it, and list what is left with its area.
+
+    This is the ground that only the alert knows of. A covered alert keeps its row, with an empty shape.
+    """
     left = overlay.outside(*_later_and_mask(spark, folder))
     return Warehouse.fresh(spark, "overlay")["outside_mask"].replace(left).select(
         "object_id", "own_ha", "outside_ha", regions.wkt("ogr_geometry").alias("geom_wkt")
@@ -79,27 +104,45 @@ def overlay_outside(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outside_fractions(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and measure the separate parts into which the mask breaks each candidate."""
+    """Count and measure the separate parts into which the mask breaks each candidate.
+
+    Many small parts suggest a badly aligned outline, and one large part a clearing that has grown.
+    """
     return overlay.outside_fractions(*_later_and_mask(spark, folder))
 
 
 def covered_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """List the later alerts that the mask covers, with one prepared polygon or only with several."""
+    """List the later alerts that the mask covers, with one prepared polygon or only with several.
+
+    Such alerts report nothing new. ``cover`` is joint where it takes several classes or pieces
+    together.
+    """
     return overlay.covered(*_later_and_features(spark, folder), RULES)
 
 
 def approx_outside_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate from scan lines how much of each later alert lies outside the mask."""
+    """Estimate from scan lines how much of each later alert lies outside the mask.
+
+    It neither dissolves nor overlays, which makes it a quick first look at a new mask. A share is
+    typically off by less than 0.01.
+    """
     return overlay.estimated_outside_share(*_later_and_mask(spark, folder))
 
 
 def alert_confirmation(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure by season and class how far that season's mask bears the alerts out."""
+    """Measure by season and class how far that season's mask bears the alerts out.
+
+    This is the alerts' accuracy. One is confirmed if at most 30% of it lies outside the mask.
+    """
     return accuracy.confirmation(read(spark, folder, "alerts"), read(spark, folder, "mask_features"), RULES, SEASONS)
 
 
 def mask_omission(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure for each mapped clearing how much of it the season's alerts had reported."""
+    """Measure for each mapped clearing how much of it the season's alerts had reported.
+
+    This is what the alerts missed, and how early they found the rest. Features that no alert overlaps
+    are listed too.
+    """
     return accuracy.omission(read(spark, folder, "alerts"), read(spark, folder, "mask_features"), RULES)
 
 

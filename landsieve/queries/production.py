@@ -67,29 +67,48 @@ HISTORY_MOVE_SQL = """
 
 
 def reconcile_preflight(spark: SparkSession, folder: str) -> DataFrame:
-    """Count for several years what the date limit alone would delete from production."""
+    """Count for several years what the date limit alone would delete from production.
+
+    It needs no geometry, and warns early of null uuids that would keep the cleaning from deleting
+    anything.
+    """
     tables = read_many(spark, folder, *PRODUCTION_TABLES)
     return production.preflight(read(spark, folder, "alerts"), tables, PREFLIGHT_YEARS)
 
 
 def production_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """List the alert ids on which the view and the production tables disagree."""
+    """List the alert ids on which the view and the production tables disagree.
+
+    The cleaning deletes whatever the view does not show, so these should be settled before it runs.
+    """
     return production.drift(read(spark, folder, "alerts"), read_many(spark, folder, *PRODUCTION_TABLES))
 
 
 def alert_view_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive one current row per alert from the two production tables."""
+    """Derive one current row per alert from the two production tables.
+
+    It gives a starting point where the view is lost or in doubt. Of several rows, the one audited last
+    counts.
+    """
     return production.rebuild_view(read_many(spark, folder, *PRODUCTION_TABLES))
 
 
 def production_trigger_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the feed of edits to copies of the production tables, and show which write rules each set off."""
+    """Write the feed of edits to copies of the production tables, and show which write rules each set off.
+
+    The rules do what triggers would in a database: fill in uuids, copy degradations that come and go,
+    and move audited clearings. The cleaning's own deletes bypass them.
+    """
     warehouse = writable_copies(spark, folder, *PRODUCTION_TABLES)
     return production.apply_write_rules(warehouse, read(spark, folder, "alert_changes"), RULES)
 
 
 def history_move(spark: SparkSession, folder: str) -> DataFrame:
-    """Retire the alerts up to the date limit from a copy of the alerts to a copy of the history."""
+    """Retire the alerts up to the date limit from a copy of the alerts to a copy of the history.
+
+    Past seasons stay available without weighing on the current table. Ids that history has are not
+    added again.
+    """
     warehouse, counties = writable_copies(spark, folder, "alerts", "alert_history"), read(spark, folder, "counties")
     history = production.move_to_history(warehouse["alerts"], warehouse["alert_history"], counties, RULES)
     return history.select("gid", "classname", "view_date", "publish_month", "areatotalkm", "county", "uf", "satellite")

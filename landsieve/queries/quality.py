@@ -24,12 +24,19 @@ KEY_VIOLATIONS_SQL = "UNION ALL".join(
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """List the null and repeated ids and uuids of the alert and production tables."""
+    """List the null and repeated ids and uuids of the alert and production tables.
+
+    A null uuid can block all deletes, and a repeated id stops the cleaning. ``n_distinct_rows`` tells
+    plain repeats from rows that disagree.
+    """
     return quality.key_violations(read_many(spark, folder, *KEYED_TABLES), KEY_COLUMNS)
 
 
 def validity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """List the invalid alert and mask shapes, with what is wrong and their area once repaired."""
+    """List the invalid alert and mask shapes, with what is wrong and their area once repaired.
+
+    The cleaning copes with them, but they are best corrected where they were drawn.
+    """
     invalid = {
         "alerts": quality.invalid_shapes(read(spark, folder, "alerts"), "object_id", "ogr_geometry"),
         "mask_features": quality.invalid_shapes(read(spark, folder, "mask_features"), "gid", "geom", by_polygon=True),
@@ -38,10 +45,17 @@ def validity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_area_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """List the alerts whose recorded area is missing or more than 5% off their shape's."""
+    """List the alerts whose recorded area is missing or more than 5% off their shape's.
+
+    Published totals add up the recorded areas, so stale values and wrong units end up in them.
+    """
     return quality.area_findings(read(spark, folder, "alerts"))
 
 
 def duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """List the alerts that were entered more than once under different ids."""
+    """List the alerts that were entered more than once under different ids.
+
+    They count twice in every total. Date, class and ground must agree, but not how the shape is
+    written.
+    """
     return quality.duplicates(read(spark, folder, "alerts"))

@@ -25,7 +25,10 @@ REVIEWED_PER_RULE = 50
 
 
 def alert_routing(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each alert its rule and destination, and the two areas behind them if it overlaps the mask."""
+    """Give each alert its rule and destination, and the two areas behind them if it overlaps the mask.
+
+    This is the decision that every table and report of the cleaning follows from.
+    """
     return _routed(spark, folder).selectExpr(
         "object_id", "rule", "destination",
         "if(inside_m2 > 0, own_m2 / 1e4, NULL) AS own_ha",
@@ -34,32 +37,52 @@ def alert_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Total the alerts, their hectares and their hectares outside the mask for each rule."""
+    """Total the alerts, their hectares and their hectares outside the mask for each rule.
+
+    The hectares outside of removed alerts are ground that leaves production without being on the mask.
+    """
     return reports.by_rule(routing.route_with_areas(*_inputs(spark, folder), RULES))
 
 
 def county_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Total the alerts and hectares of each destination per recorded county."""
+    """Total the alerts and hectares of each destination per recorded county.
+
+    Counties publish their own figures, and this tells each what the cleaning does to them. Alerts count
+    whole, under the county written on them and not the one that they lie in.
+    """
     return reports.by_county(routing.route_with_areas(*_inputs(spark, folder), RULES), read(spark, folder, "counties"))
 
 
 def monthly_area_before_after(spark: SparkSession, folder: str) -> DataFrame:
-    """Set the monthly figures of each class before the cleaning beside those after it."""
+    """Set the monthly figures of each class before the cleaning beside those after it.
+
+    Monthly series that are already published change with the cleaning; only kept alerts count after it.
+    """
     return reports.by_month(routing.route_with_areas(*_inputs(spark, folder), RULES))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the destinations of overlapping alerts under a range of keep and remove thresholds."""
+    """Count the destinations of overlapping alerts under a range of keep and remove thresholds.
+
+    It shows how much hangs on the two settings. The overlay is done once for all of them.
+    """
     return reports.threshold_sweep(*_inputs(spark, folder), RULES, KEEP_PCTS, REMOVE_PCTS)
 
 
 def tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the alerts that still meet the mask as they are shrunk further and further."""
+    """Count the alerts that still meet the mask as they are shrunk further and further.
+
+    Where boundaries are noisy, a wider tolerance keeps mere neighbours from counting as overlaps. Each
+    row is for a tolerance of 10 ** -exponent degrees.
+    """
     return reports.tolerance_sweep(*_inputs(spark, folder), RULES, TOLERANCE_EXPONENTS)
 
 
 def approx_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketch per class how much of an overlapping alert typically lies outside the mask."""
+    """Sketch per class how much of an overlapping alert typically lies outside the mask.
+
+    Beside the two thresholds, the percentiles show whether these cut through the bulk of a class.
+    """
     return reports.share_quantiles(*_inputs(spark, folder), RULES, PERCENTILES)
 
 
@@ -70,7 +93,11 @@ def borderline_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a repeatable sample of whole alerts from each rule for analysts, and list it."""
+    """Write a repeatable sample of whole alerts from each rule for analysts, and list it.
+
+    Every rule gives up to fifty alerts however rare it is, so that each is looked at before production
+    changes.
+    """
     drawn = materialize(reports.review_draw(_routed(spark, folder), REVIEWED_PER_RULE))
     sample = read(spark, folder, "alerts").join(drawn, "object_id")
     return Warehouse.fresh(spark, "review")[f"review_sample_{RULES.year}"].replace(sample).select(*drawn.columns)
@@ -78,7 +105,10 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the rows at each stage of a cleaning into an audit table, and check that they add up."""
+    """Count the rows at each stage of a cleaning into an audit table, and check that they add up.
+
+    Rows that are lost or doubled on the way would otherwise only show after the deletes.
+    """
     started = time.monotonic()
     counts = reports.stage_counts(read(spark, folder, "alerts"), read(spark, folder, "mask_features"), RULES)
     audited = reports.audit(Warehouse.fresh(spark, "audit")[TABLES.audit], counts, time.monotonic() - started)
@@ -87,7 +117,10 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def kept_alerts_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the alerts that outlast the cleaning, and list each with the hectares of it that are not yet mapped."""
+    """Write the alerts that outlast the cleaning, and list each with the hectares of it that are not yet mapped.
+
+    This is what the view should show once production has been reconciled.
+    """
     unmapped = "coalesce(outside_m2, 0) / 1e4 AS unmapped_ha"
     kept = routing.whole_rows(read(spark, folder, "alerts"), _routed(spark, folder), KEPT, RULES, unmapped)
     written = Warehouse.fresh(spark, "kept")[TABLES.kept].replace(with_valid_shapes(kept))
@@ -96,7 +129,11 @@ def kept_alerts_table(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def removables_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the removed alerts with repaired shapes, and list each with its area and reason."""
+    """Write the removed alerts with repaired shapes, and list each with its area and reason.
+
+    The table is the record of what left production. The reason is by_date, mostly_inside, or remainder
+    for alerts that are covered or have no class.
+    """
     removed = with_valid_shapes(routing.removables(*_inputs(spark, folder), RULES))
     written = Warehouse.fresh(spark, "removables")[TABLES.removables].replace(removed)
     return written.select("object_id", "uuid", "class_name", regions.area_ha("ogr_geometry").alias("area_ha"), "reason")
@@ -104,7 +141,10 @@ def removables_table(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def result_mask_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clearing alerts that serve as mask from now on, and list each with its area."""
+    """Write the clearing alerts that serve as mask from now on, and list each with its area.
+
+    They lie partly on mapped ground, and are stored whole so that the rest is not alerted again.
+    """
     rows = alphabetical(with_valid_shapes(routing.result_mask(*_inputs(spark, folder), RULES)))
     written = Warehouse.fresh(spark, "result-mask")[TABLES.result_mask].replace(rows)
     area = regions.area_ha("ogr_geometry").alias("area_ha")
@@ -112,7 +152,11 @@ def result_mask_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_mask_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the result mask as zipped shapefiles by state, and total what they hold when read back."""
+    """Publish the result mask as zipped shapefiles by state, and total what they hold when read back.
+
+    The archives are for desktop mapping tools, and the mask import reads them too. Alerts without a
+    known county share one archive, whose ``uf`` is null.
+    """
     table = Warehouse.fresh(spark, "export")[f"{TABLES.result_mask}_shapefiles"]
     result_mask = routing.result_mask(*_inputs(spark, folder), RULES)
     publishing.export_by_state(table, result_mask, read(spark, folder, "counties"))
@@ -121,7 +165,11 @@ def result_mask_export(spark: SparkSession, folder: str) -> DataFrame:
 
 @discarding_intermediates()
 def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the year's mask and the result mask dissolved into one, and list its pieces."""
+    """Write the year's mask and the result mask dissolved into one, and list its pieces.
+
+    Interpreters hide this ground from next season's images. The table is also a ready mask for the
+    cleaning.
+    """
     mask = Mask.of_year(read(spark, folder, "mask_features"), RULES, "gid").stored()
     added = routing.result_mask(read(spark, folder, "alerts"), mask, RULES)
     table = Warehouse.fresh(spark, "next-season")[f"season_mask_{RULES.year + 1}"]
@@ -132,7 +180,11 @@ def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete from copies of the production tables what no kept alert protects, and list the deleted rows."""
+    """Delete from copies of the production tables what no kept alert protects, and list the deleted rows.
+
+    Only the uuid counts, so rows that the view hides go too. A kept alert without uuid blocks all
+    deletes, and production rows without one stay unless no alert is kept.
+    """
     warehouse = writable_copies(spark, folder, *PRODUCTION_TABLES)
     keep_list = KeepList.of(routing.sent_to(_routed(spark, folder), KEPT))
     splits = {name: keep_list.split(warehouse[name].read()) for name in PRODUCTION_TABLES}

@@ -12,35 +12,53 @@ from landsieve.streaming import deliveries, edits, inserts
 
 
 def stream_route_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Route alerts as their edits arrive, and list the destinations of those that are not deleted."""
+    """Route alerts as their edits arrive, and list the destinations of those that are not deleted.
+
+    Between two yearly cleanings, this keeps new alerts on mapped ground from being published. A late
+    edit never overrides a newer one.
+    """
     warehouse = Warehouse.fresh(spark, "stream")
     edits.route_alerts(_changes(spark, folder), _mask(spark, folder), warehouse, RULES).awaitTermination()
     return warehouse[edits.DESTINATIONS].read().where("destination IS NOT NULL").drop("changed_at")
 
 
 def stream_county_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each county's live alerts and hectares in step with the edits, and list the final totals."""
+    """Keep each county's live alerts and hectares in step with the edits, and list the final totals.
+
+    An update or a delete takes back what the alert had added, so the totals need no nightly recount.
+    """
     warehouse = Warehouse.fresh(spark, "stream")
     edits.county_totals(_changes(spark, folder), read(spark, folder, "alerts"), warehouse).awaitTermination()
     return warehouse[edits.COUNTY_TOTALS].read().selectExpr("county_id", "n_alerts", "double(area_ha) AS area_ha")
 
 
 def stream_daily_masked_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Total new alerts and their ground on the mask by day of entry and class."""
+    """Total new alerts and their ground on the mask by day of entry and class.
+
+    A rising share on the mask means that interpreters work without it. Inserts count on the day of
+    their edit, and as late if they took more than a day to arrive.
+    """
     warehouse = Warehouse.fresh(spark, "stream")
     inserts.daily_masked_area(_changes(spark, folder), _mask(spark, folder), warehouse).awaitTermination()
     return warehouse[inserts.DAILY_TOTALS].read()
 
 
 def stream_repeat_detections(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair new alerts that overlap and were entered within 30 days of each other."""
+    """Pair new alerts that overlap and were entered within 30 days of each other.
+
+    It catches two interpreters drawing the same place while that is still easy to correct.
+    """
     warehouse = Warehouse.fresh(spark, "stream")
     inserts.repeat_detections(_changes(spark, folder), warehouse).awaitTermination()
     return warehouse[inserts.REPEAT_DETECTIONS].read()
 
 
 def stream_mask_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Import mask archives as they are delivered, and report the state of each file."""
+    """Import mask archives as they are delivered, and report the state of each file.
+
+    A newer readable delivery replaces all of a file's features; an older or unreadable one changes
+    nothing.
+    """
     warehouse = Warehouse.fresh(spark, "stream")
     deliveries.import_mask(read_stream(spark, folder, "mask_archives"), warehouse).awaitTermination()
     return deliveries.import_status(warehouse, RULES.year)

@@ -23,6 +23,7 @@ from landsieve.files import Location, TemporaryFolder, input_paths
 SPLIT_BYTES, ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
 # Less input than this is not worth a task of its own.
 BYTES_PER_TASK = 2**19
+PINNED_ROWS = 1000
 
 # Outlines hardly repeat, and small row groups let any number of tasks share a file.
 INTERMEDIATE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
@@ -85,6 +86,17 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
+def pin(rows: DataFrame) -> DataFrame | None:
+    """Compute a list that is mostly empty or short, such as one of hot keys; None if it is empty.
+
+    A short list becomes part of the plan, and a long one is materialized.
+    """
+    first = rows.limit(PINNED_ROWS + 1).toArrow()
+    if len(first) > PINNED_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(first, rows.schema) if len(first) else None
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """Remove what a block or function materialized when it ends. Its results must be written by then."""

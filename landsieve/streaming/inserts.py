@@ -58,7 +58,7 @@ def repeat_detections(
     found, entered = warehouse[REPEAT_DETECTIONS], warehouse[ENTERED_GROUND]
 
     def apply(inserts: DataFrame, label: str) -> None:
-        new = materialize(marked_fragments(inserts, *ENTRY))
+        new = materialize(marked_fragments(inserts, *ENTRY, F.expr("object_id AS max_id")))
         pairs = _close_pairs(new, new, within_hours).where("change_id_a < change_id_b")
         if entered.exists():
             (since,) = new.selectExpr(f"string(min(changed_at) - INTERVAL {within_hours:d} HOURS)").first()
@@ -80,7 +80,12 @@ def _inserts(changes: DataFrame) -> DataFrame:
 
 def _close_pairs(fragments: DataFrame, others: DataFrame, within_hours: int) -> DataFrame:
     a, b = copies.align(fragments, others)
-    sides = (rows.layer.select(*(f"{name} AS {name}{end}" for name in ENTRY)) for rows, end in ((a, "_a"), (b, "_b")))
-    return b.for_all_copies(a.for_all_copies(joins.overlaps(*sides), "_a"), "_b").where(
+    sides = (
+        side.layer.select(*(f"{name} AS {name}{end}" for name in (*ENTRY, "max_id")))
+        for side, end in ((a, "_a"), (b, "_b"))
+    )
+    # Shapes that were only ever entered for one and the same alert need not be measured.
+    met = joins.overlaps(*sides).where("least(object_id_a, object_id_b) < greatest(max_id_a, max_id_b)")
+    return b.for_all_copies(a.for_all_copies(met, "_a"), "_b").where(
         f"object_id_a != object_id_b AND abs(changed_at_a - changed_at_b) <= INTERVAL {within_hours:d} HOURS"
     )

@@ -14,6 +14,7 @@ from tests import odd_tables
 TIGHT_LIMITS = {
     Setting.CELL_FRAGMENTS: 3,
     Setting.FRAGMENT_VERTICES: 24,
+    Setting.SHAPE_COPIES: 2,
     Setting.KEY_ROWS: 3,
     Setting.TASK_BYTES: 1,
     Setting.TASK_LINKS: 40,

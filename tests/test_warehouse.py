@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from landsieve.plans import backup
-from landsieve.runtime import discarding_intermediates, materialize, shared_folder, spread, stored_bytes, together
+from landsieve.runtime import discarding_intermediates, materialize, pin, shared_folder, spread, stored_bytes, together
 from landsieve.sources import warehouse as warehouse_module
 
 
@@ -95,3 +95,10 @@ def test_spread_gives_few_files_to_more_tasks(spark, tmp_path):
     spark.range(300_000, numPartitions=2).selectExpr("xxhash64(id) AS n").write.parquet(folder)
     tasks = spread(spark.read.parquet(folder)).select(F.spark_partition_id()).distinct().count()
     assert tasks == min(4, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize(("n_rows", "has_files"), [(3, False), (5000, True)])
+def test_pin_keeps_every_row_but_only_a_few_in_the_plan(spark, n_rows, has_files):
+    pinned = pin(spark.range(n_rows))
+    assert (pinned.count(), bool(pinned.inputFiles())) == (n_rows, has_files)
+    assert pin(spark.range(0)) is None
