@@ -21,9 +21,9 @@ from landsieve.files import Location, TemporaryFolder
 from landsieve.functions.shapes import SHAPE
 from landsieve.runtime import new_folder, stored_bytes, together
 
-# This many keyed updates are folded into one, which keeps reading a table cheap. The whole table
-# is only written anew once they have grown to a share of it.
-UPDATES_PER_FOLD = 8
+# This many appends or keyed updates are folded into one, which keeps reading a table cheap. The
+# whole table is only written anew once its updates have grown to a share of it.
+WRITES_PER_FOLD = 8
 REWRITE_SHARE = 0.25
 
 
@@ -146,7 +146,14 @@ class Table:
         if not self.exists() or self._has(label):
             return self.replace(rows, label)
         manifest = self._manifest()
-        manifest["layers"][-1]["rows"].append(self._store(_writer(_conform(rows, manifest)).parquet))
+        rows, folders = _conform(rows, manifest), manifest["layers"][-1]["rows"]
+        # Folders are folded as the digits of a counter carry over, so a row is rewritten only a few times.
+        counter, kept = self.version() + 1, len(folders)
+        while counter % WRITES_PER_FOLD == 0:
+            counter, kept = counter // WRITES_PER_FOLD, max(1, kept - WRITES_PER_FOLD + 1)
+        if folders[kept:]:
+            rows = rows.union(self._scan(rows.schema, *folders[kept:]))
+        folders[kept:] = [self._store(_writer(rows).parquet)]
         return self._rows(self._commit(manifest["schema"], manifest["layers"], label))
 
     def update(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -155,7 +162,7 @@ class Table:
             return self.replace(rows, label)
         manifest = self._manifest()
         base, *updates = [*manifest["layers"], self._store_update(keys, _conform(rows, manifest))]
-        if len(updates) >= UPDATES_PER_FOLD:
+        if len(updates) >= WRITES_PER_FOLD:
             whole, added = (self._rows(manifest | {"layers": layers}) for layers in ([base, *updates], updates))
             if stored_bytes(added) > REWRITE_SHARE * stored_bytes(whole):
                 return self.replace(whole, label)

@@ -38,9 +38,17 @@ def test_append_matches_columns_by_name_and_counts_a_label_once(spark, warehouse
         table.append(numbers(spark, 3).drop("tag"))
 
 
+def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "WRITES_PER_FOLD", 3)
+    for number in range(13):
+        rows = warehouse["t"].append(numbers(spark, number))
+    assert listed(rows) == [(number, "old") for number in range(13)]
+    assert len(warehouse["t"].folders()) == 4
+
+
 @pytest.mark.parametrize(("n_rows", "rewritten"), [(200_000, False), (5, True)])
 def test_updates_are_folded_and_only_rewrite_a_table_that_they_rival(spark, warehouse, monkeypatch, n_rows, rewritten):
-    monkeypatch.setattr(warehouse_module, "UPDATES_PER_FOLD", 3)
+    monkeypatch.setattr(warehouse_module, "WRITES_PER_FOLD", 3)
     table = warehouse["t"]
     table.replace(spark.range(n_rows).selectExpr("int(id) AS n", "'old' AS tag"))
     (base,) = table.folders()
