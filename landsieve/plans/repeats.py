@@ -71,11 +71,14 @@ def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The alerts that a chain of overlaps ties to the mask: the chain's length and its first alert."""
     shapes, cover = copies.align(marked_fragments(alerts, F.expr("object_id AS node")), mask.fragments)
     nodes = shapes.layer.select("node")
-    met = joins.pairs(nodes.select("node AS a"), nodes.select("node AS b"), regions.shared_area)
-    links, on_mask = materialize_all(
-        met.where("a < b AND shared_m2 > 0").select(*CELL, "a", "b"),
-        joins.split_by_union(nodes, cover.layer).where("inside_m2 > 0").select("node"),
-    )
+    on_mask = joins.split_by_union(nodes, cover.layer).where("inside_m2 > 0").select("node")
+    ends, wanted = nodes, "a < b"
+    if nodes.piles:
+        # No shortest chain links two alerts that lie on the mask, which spares a pile there all its pairs.
+        on_mask = materialize(on_mask)
+        ends, wanted = Layer(nodes.rows.join(on_mask, "node", "left_anti"), nodes.piles), "a != b"
+    met = joins.pairs(ends.select("node AS a"), nodes.select("node AS b"), regions.shared_area)
+    links, on_mask = materialize_all(met.where(f"{wanted} AND shared_m2 > 0").select(*CELL, "a", "b"), on_mask)
     chains = shortest_chains(links, on_mask, near=["cell_level", "cell_x", "cell_y"])
     origin = "if(hops = 1, node, origin) AS origin_id"
     return shapes.for_all_copies(chains).selectExpr("node AS object_id", "hops", origin)
