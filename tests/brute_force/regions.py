@@ -37,7 +37,7 @@ class Region:
         """The ground inside an odd number of the rings of any stored shape."""
         stored = cls(polygons or [])
         # JTS takes a spike for valid ground as soon as rounding has given it some width.
-        if not stored or stored.is_valid and jts("precision.MinimumClearance").getDistance(stored.geometry) > NOISE:
+        if not stored or stored.is_valid and jts("precision.MinimumClearance")(stored.geometry).getDistance() > NOISE:
             return stored
         polygonizer, lines = jts("operation.polygonize.Polygonizer")(), stored.geometry.getBoundary()
         polygonizer.add(_overlay(lines, lines, UNION))
