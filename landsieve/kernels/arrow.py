@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from landsieve.kernels.edges import Edges, changes, present
+from landsieve.kernels.edges import Edges, changes, portions, present
 from landsieve.kernels.rings import corners, trace
 
 POINT = np.dtype("<c16")
@@ -30,8 +30,7 @@ def in_slices(kernel: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
 
 def slices(load: np.ndarray) -> list[slice]:
     """Part rows, given by their numbers of vertices, into at least one slice."""
-    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(load) // VERTICES_PER_SLICE)) + 1, len(load)]
-    return list(map(slice, cuts, cuts[1:]))
+    return portions(load, VERTICES_PER_SLICE)
 
 
 def vertex_counts(column: pa.Array) -> np.ndarray:

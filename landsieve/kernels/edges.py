@@ -12,6 +12,8 @@ import numpy as np
 
 # Slivers and gaps thinner than this many degrees are rounding noise.
 NOISE = 1e-9
+# A sweep tries this many pairs of boxes at a time, which bounds its memory.
+PAIRS_PER_PASS = 500_000
 
 
 class Edges(NamedTuple):
@@ -72,6 +74,12 @@ def expand(counts: np.ndarray, first: np.ndarray | int = 0) -> tuple[np.ndarray,
     return parent, np.arange(len(parent)) - (np.cumsum(counts) - counts - first)[parent]
 
 
+def portions(load: np.ndarray, limit: int) -> list[slice]:
+    """Part positions into at least one slice, each with a load of about ``limit`` at most."""
+    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(load) // limit)) + 1, len(load)]
+    return list(map(slice, cuts, cuts[1:]))
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Mark the first element of every run of equal values."""
     first = np.ones(len(values), bool)
@@ -132,10 +140,15 @@ def meeting_boxes(owner: np.ndarray, box: np.ndarray, margin: float) -> tuple[np
     item, begins_here = item[order], step[order] == 0
     stop = np.searchsorted(key[order], strip[order] + 1j * east[item], side="right")
     following = np.arange(1, len(item) + 1)
-    i, j = expand(stop - following, following)
     south, north = south[item], north[item]
-    keep = np.flatnonzero((south[i] <= north[j]) & (south[j] <= north[i]) & (begins_here[i] | begins_here[j]))
-    return item[i[keep]], item[j[keep]]
+
+    def sweep(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        i, j = expand(stop[part] - following[part], following[part])
+        i += part.start
+        keep = np.flatnonzero((south[i] <= north[j]) & (south[j] <= north[i]) & (begins_here[i] | begins_here[j]))
+        return item[i[keep]], item[j[keep]]
+
+    return tuple(map(np.concatenate, zip(*map(sweep, portions(stop - following, PAIRS_PER_PASS)))))
 
 
 def crossings(edges: Edges, owner: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

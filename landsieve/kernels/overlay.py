@@ -21,8 +21,9 @@ RAYS_PER_PASS = 16384
 PASSES_PER_TOLERANCE = 8
 # In degrees: more than arithmetic moves a vertex, and more than any snapping does.
 ROUNDING, NEAR = 1e-12, 1e-6
-# A region with more neighbours than this is in a pile, and piles are united a few at a time.
-PILE_NEIGHBOURS = 24
+# A region with more neighbours than this is in a pile, and piles are united a few at a time. On a
+# cell border, n regions split each other's edges into n² parts, all of which the sweep then pairs.
+PILE_NEIGHBOURS = 8
 PILE_STEP = 4
 
 

@@ -10,10 +10,14 @@ import pyarrow as pa
 from landsieve.kernels import rings
 from landsieve.kernels.areas import area_m2, shared_m2
 from landsieve.kernels.arrow import (
-    in_slices, nest, null_unless, read_outlines, read_shapes, slices, unnest, vertex_counts, write_outlines,
+    nest, null_unless, read_outlines, read_shapes, slices, unnest, vertex_counts, write_outlines,
 )
-from landsieve.kernels.edges import Edges, bounds, changes, connected, expand, meeting_boxes, present, total
-from landsieve.kernels.overlay import enclosed, unite
+from landsieve.kernels.edges import Edges, bounds, changes, connected, crossings, expand, meeting_boxes, present, total
+from landsieve.kernels.overlay import NEAR, enclosed, unite
+
+# A probe is a small slanted triangle, whose corners no sliver of rounding noise can hold all at once.
+PROBE_CORNERS = NEAR * np.exp(1j * np.array([1, 3, 5]))
+PROBES_PER_PASS = 64
 
 
 def of_shapes(shapes: pa.Array, sliver_m2: float | None = None) -> Edges:
@@ -70,21 +74,60 @@ def overlap_leaders(members: pa.Array, row: np.ndarray) -> np.ndarray:
 
     Neighbours are tried a few at a time, and those found to be tied already are never measured.
     """
-
-    def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(shared_m2(read_outlines(a), read_outlines(b), len(a)) > 0)
-
     leader = np.arange(len(row))
     pairs = np.array(meeting_boxes(row, bounds(read_outlines(members), len(row)), 0.0))
     pairs, tries = pairs[:, np.argsort(pairs[0], kind="stable")], 1
     while pairs.size:
         due = expand(np.bincount(pairs[0]))[1] < tries
-        hit = in_slices(overlap, *map(members.take, pairs[:, due])).to_numpy(zero_copy_only=False)
+        hit = _overlap(members, members, *pairs[:, due])
         leader = connected(len(row), *leader[pairs[:, due][:, hit]])[leader]
         pairs, tries = pairs[:, ~due & (leader[pairs[0]] != leader[pairs[1]])], min(2 * tries, 32)
     return leader
 
 
+def overlap_matrix(
+    outlines: pa.Array, others: pa.Array, row: np.ndarray, column: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Which of the ``wanted`` pairs of regions overlap. ``row`` and ``column`` give each outline's region.
+
+    Regions that hold the same probe overlap, and in a pile one probe settles thousands of pairs.
+    Probes are dropped between unsettled pairs for as long as that pays, and the rest is measured.
+    """
+    a, b = read_outlines(outlines), read_outlines(others)
+    box_a, box_b = bounds(a, len(row)), bounds(b, len(column))
+    i, j = _meeting(np.zeros_like(row), box_a, np.zeros_like(column), box_b)
+    found, random, before = np.zeros_like(wanted), np.random.default_rng(0), np.inf
+    while True:
+        unsettled = (wanted & ~found)[row[i], column[j]]
+        i, j = i[unsettled], j[unsettled]
+        if min(len(i), before - len(i)) <= len(row) + len(column):
+            break
+        some, before = random.integers(len(i), size=PROBES_PER_PASS), len(i)
+        boxes = np.array([box_a[:, i[some]], box_b[:, j[some]]])
+        x, y = random.uniform(boxes[:, :2].max(axis=0), boxes[:, 2:].min(axis=0))
+        found |= _holding(a, row, x + 1j * y) @ _holding(b, column, x + 1j * y).T > 0
+    hit = _overlap(outlines, others, i, j)
+    found[row[i[hit]], column[j[hit]]] = True
+    return found & wanted
+
+
+def _holding(edges: Edges, region: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """A matrix of regions by probes that is 1 where the region holds the probe. Owner k is part of ``region[k]``."""
+    corners, n = (probes[:, None] + PROBE_CORNERS).ravel(), region.max() + 1
+    edge, corner, x = crossings(edges._replace(owner=np.zeros(edges.size)), np.zeros(len(corners)), corners.imag)
+    crossed = (region[edges.owner[edge]] * len(corners) + corner)[x < corners.real[corner]]
+    inside = np.bincount(crossed, minlength=n * len(corners)) % 2
+    return inside.reshape(n, len(probes), -1).all(axis=2).astype(np.float32)
+
+
+def _overlap(outlines: pa.Array, others: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether outline ``i[k]`` overlaps the other ``j[k]``, measured slice by slice."""
+    return np.concatenate([
+        shared_m2(read_outlines(outlines.take(i[part])), read_outlines(others.take(j[part])), len(i[part])) > 0
+        for part in slices(vertex_counts(outlines)[i] + vertex_counts(others)[j])
+    ])
+
+
 def _meeting(
     row: np.ndarray, box: np.ndarray, other_row: np.ndarray, other: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

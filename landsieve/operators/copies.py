@@ -80,7 +80,7 @@ def _merge(fragments: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     frequent = "digest" in fragments.columns and HotKeys.find(fragments.where("is_first"), ["digest"], limit)
     if not frequent:
         return fragments, None
-    few, many = (frequent.with_salts(fragments).where(test).drop("salts") for test in ("salts = 1", "salts > 1"))
+    few, many = frequent.only(fragments, hot=False), frequent.only(fragments)
 
     place = [*CELL, "digest"]
     largest = (name for name in fragments.columns if name.startswith("max_"))

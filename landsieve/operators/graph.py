@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +45,17 @@ def components(links: DataFrame, seed: int = 0) -> DataFrame:
     return materialize(labelled.selectExpr("node", "coalesce(component, merged) AS component"))
 
 
-def shortest_chains(links: DataFrame, sources: DataFrame, near: Sequence[str]) -> DataFrame:
+def shortest_chains(
+    links: DataFrame, sources: DataFrame, near: Sequence[str], leap: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Every ``node`` that the sources reach, with its ``hops`` and its smallest nearest ``origin``.
 
     Sources have 1 hop. Links are ordered by the columns ``near`` and cut into blocks of bounded
     size. A pass follows chains to their end within each block, so the number of passes depends on
     how often a chain changes blocks and not on its length.
+
+    ``leap`` stands in for links that are too many to list. It is given the nodes that a pass has
+    improved, and returns their neighbours with the hops and the origin that these get from them.
     """
     links = materialize(links)
     n_blocks = max(1, math.ceil(links.count() / Setting.TASK_LINKS.of(links.sparkSession)))
@@ -69,12 +74,13 @@ def shortest_chains(links: DataFrame, sources: DataFrame, near: Sequence[str]) -
             .cogroup(starts.groupBy("reached_block"))
             .applyInArrow(_follow_chains, "node bigint, hops int, origin bigint")
         )
+        found = found.union(leap(frontier)) if leap else found
         merged = (
             best.selectExpr("*", "false AS improved").union(found.selectExpr("*", "true AS improved"))
             .groupBy("node").agg(F.expr("min(struct(hops, origin, improved)) AS best"))
             .select("node", "best.*")
         )
-        if n_blocks == 1:
+        if n_blocks == 1 and not leap:
             return merged.drop("improved")
         merged = materialize(merged)
         best, frontier = merged.drop("improved"), merged.where("improved").drop("improved")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from landsieve.config import Setting
 from landsieve.functions import regions
-from landsieve.operators.skew import HotKeys, broadcast_if_few
-from landsieve.runtime import materialize_all, pin, spread
+from landsieve.functions.shapes import SIDES
+from landsieve.operators.skew import HotKeys, broadcast_if_few, lookup
+from landsieve.runtime import materialize, materialize_all, pin, spread
 
 # A cell spans cell_x to cell_x + 1 and cell_y to cell_y + 1, in units of 2 ** -cell_level degrees.
 CELL = ["cell_x", "cell_y", "cell_level"]
@@ -86,6 +87,15 @@ def in_cells_of(many: DataFrame, few: DataFrame) -> DataFrame:
     return many.join(few.select(*CELL).distinct(), CELL, "left_semi")
 
 
+def part_at_cores(layer: Layer) -> tuple[Layer, Layer]:
+    """The fragments that meet the median box of a pile in their cell, and all others."""
+    sides = ", ".join(f"percentile_approx(box.{side}, 0.5) AS {side}" for side in SIDES)
+    cores = materialize(layer.piles.only(layer.rows).groupBy(*CELL).agg(F.expr(f"struct({sides}) AS core")))
+    meets = " AND ".join(f"box.{axis}min <= core.{axis}max AND core.{axis}min <= box.{axis}max" for axis in "xy")
+    rows = lookup(layer.rows, cores, CELL)
+    return tuple(replace(layer, rows=rows.where(f"({meets}) IS {test}").drop("core")) for test in ("TRUE", "NOT TRUE"))
+
+
 def level_for_boxes(*boxed: DataFrame) -> int:
     """The usual grid level, or a coarser one if some ``box`` would span too many of its cells."""
     boxes = reduce(DataFrame.union, (rows.select("box") for rows in boxed))

@@ -17,8 +17,8 @@ from landsieve.functions.columns import ColumnFunction, fields
 from landsieve.kernels.edges import NOISE
 from landsieve.operators.dissolve import without_piles
 from landsieve.operators.grid import CELL, Layer, align_boxes, cell_of, cut, enclosing_tile
-from landsieve.operators.skew import lookup
-from landsieve.runtime import grouped, keep_apart, materialize
+from landsieve.operators.skew import BLOCK, in_blocks, lookup
+from landsieve.runtime import grouped, materialize
 
 BOXES_MEET = """box_a.xmin <= box_b.xmax AND box_b.xmin <= box_a.xmax
             AND box_a.ymin <= box_b.ymax AND box_b.ymin <= box_a.ymax"""
@@ -36,14 +36,12 @@ def pairs(left: Layer, right: Layer, measure: ColumnFunction | None = None) -> D
     """One row per pair of fragments whose boxes meet: the cell, both sides' attributes, the measure.
 
     Filters on the attributes are applied before the measure. A cell with piles is joined in blocks
-    of bounded size: each side is salted by its own piles, and repeated for the other side's.
+    of bounded size.
     """
     a, b, keys = _side(left, "a"), _side(right, "b"), CELL
     if left.piles or right.piles:
-        keys = [*CELL, "salt_a", "salt_b"]
-        a = right.piles.replicate(left.piles.scatter(a, [*left.attributes, "box_a"], "salt_a"), "salt_b")
-        b = left.piles.replicate(right.piles.scatter(b, [*right.attributes, "box_b"], "salt_b"), "salt_a")
-        a, b = keep_apart(a, *keys), keep_apart(b, *keys)
+        keys, by = [*CELL, *BLOCK], ([*left.attributes, "box_a"], [*right.attributes, "box_b"])
+        a, b = in_blocks((a, b), (left.piles, right.piles), by)
     met = a.join(b, keys).where(f"{BOXES_MEET} AND {IN_CORNER_CELL}" if left.replicated else BOXES_MEET)
     measured = [fields(measure("outline_a", "outline_b"))] if measure else []
     return met.select(*CELL, *left.attributes, *right.attributes, *measured)

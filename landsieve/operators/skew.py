@@ -14,6 +14,8 @@ from landsieve.runtime import keep_apart, pin, stored_bytes
 # A row that is needed more often than this is repeated in two steps, with a shuffle in between.
 REPEATS_PER_STEP = 4096
 
+BLOCK = ("salt_a", "salt_b")
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. Keeps the key columns of the left side."""
@@ -66,6 +68,10 @@ class HotKeys:
             return rows.selectExpr("*", "1L AS salts")
         return join_null_safe(rows, self.table, self.keys, "left").withColumn("salts", F.expr("coalesce(salts, 1)"))
 
+    def only(self, rows: DataFrame, hot: bool = True) -> DataFrame:
+        """The rows whose key is hot, or else those whose key is not."""
+        return self.with_salts(rows).where("salts > 1" if hot else "salts = 1").drop("salts")
+
     def scatter(self, rows: DataFrame, by: Sequence[str], salt: str = "salt") -> DataFrame:
         """Give each row one salt of its key, and tell whether the key ``is_hot``.
 
@@ -84,6 +90,15 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {salt}").drop("salts", "_first")
 
 
+def in_blocks(sides: Sequence[DataFrame], hot: Sequence[HotKeys], by: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """Add ``BLOCK`` to two sides, so that any two of their rows with one key share exactly one block.
+
+    Each side is salted for its own hot keys by its expressions in ``by``, and repeated for the other's.
+    """
+    salted = (hot[k].scatter(sides[k], by[k], BLOCK[k]).drop("is_hot") for k in (0, 1))
+    return [keep_apart(hot[k].replicate(rows, BLOCK[k]), *hot[k].keys, *BLOCK) for k, rows in zip((1, 0), salted)]
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, in which any key may be frequent, to a table with few rows per key.
 

@@ -1,0 +1,78 @@
+"""Count the regions that overlap each region of a layer, without listing the pairs in a pile.
+
+Where n shapes lie on m others, a join would emit and shuffle n times m rows. Here a pile is cut
+into blocks such that any two shapes meet in exactly one of them, and a block answers with one row
+per shape. Spark adds these up.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from landsieve.config import Setting
+from landsieve.kernels.regions import overlap_matrix
+from landsieve.operators.grid import CELL, Layer
+from landsieve.operators.joins import overlaps
+from landsieve.operators.skew import BLOCK, HotKeys, in_blocks, lookup
+from landsieve.runtime import materialize, materialize_all, together
+
+
+def tally(subject: Layer, others: Layer, least: str, above: str | None = None) -> DataFrame:
+    """Per subject that some others overlap: the sum of their ``n``, and the minimum of their column ``least``.
+
+    The first attribute of each layer is its key. ``above`` may name a column of the subject; then
+    only the others count whose ``least`` is greater. None of these columns may hold a null.
+    """
+    key, totals = subject.attributes[0], None
+    if subject.piles or others.piles:
+        homed = lookup(others.rows, _homes(subject, others), others.attributes[:1])
+        totals = _tally_blocks(subject, Layer(materialize(homed.where("home IS NOT NULL"))), least, above)
+        subject = Layer(subject.piles.only(subject.rows, hot=False))
+        others = Layer(homed.where("home IS NULL").drop("home"))
+    met = overlaps(subject, others).where(f"{least} > {above}" if above else "true").select(key, "n", least)
+    met = met if totals is None else met.union(totals)
+    return met.groupBy(key).agg(F.expr("sum(n) AS n"), F.min(least).alias(least))
+
+
+def _homes(subject: Layer, others: Layer) -> DataFrame:
+    """The others that reach into a pile of either layer, each with one such cell as its ``home``."""
+    piled = subject.piles.only(others.rows).union(others.piles.only(others.rows))
+    return materialize(piled.groupBy(others.attributes[0]).agg(F.min(F.xxhash64(*CELL)).alias("home")))
+
+
+def _tally_blocks(subject: Layer, piled: Layer, least: str, above: str | None) -> DataFrame:
+    """Partial totals. All fragments of a piled shape go to its home, and so do the subjects in their cells."""
+    spark, key, other = subject.rows.sparkSession, subject.attributes[0], piled.attributes[0]
+    reach = materialize(piled.rows.select(*CELL, "home").distinct())
+    near = lookup(subject.rows, reach, CELL, "inner").select("home", *subject.attributes, "outline")
+    sides, limit = materialize_all(near, piled.rows), Setting.CELL_FRAGMENTS.of(spark)
+    crowds = together(spark, *(partial(HotKeys.find, rows, ["home"], limit) for rows in sides))
+    own, theirs = (rows.groupBy("home", *BLOCK) for rows in in_blocks(sides, crowds, by=([key], [other])))
+    schema = StructType([near.schema[key], piled.rows.schema["n"], piled.rows.schema[least]])
+
+    def tally_block(subjects: pa.Table, others: pa.Table) -> pa.Table:
+        (subject_rows, subject_no), (other_rows, other_no) = _numbered(subjects, key), _numbered(others, other)
+        wanted = np.ones((len(subject_rows), len(other_rows)), bool)
+        if above:
+            wanted = subject_rows[above].to_numpy()[:, None] < other_rows[least].to_numpy()
+        outlines = (side["outline"].combine_chunks() for side in (subjects, others))
+        met = overlap_matrix(*outlines, subject_no, other_no, wanted)
+        found, order = met.any(axis=1), pc.sort_indices(other_rows, [(least, "ascending")]).to_numpy()
+        first = order[met[found][:, order].argmax(axis=1)] if found.any() else order[:0]
+        counts = met[found] @ other_rows["n"].to_numpy()
+        return pa.table({key: subject_rows[key].filter(found), "n": counts, least: other_rows[least].take(first)})
+
+    return own.cogroup(theirs).applyInArrow(tally_block, schema)
+
+
+def _numbered(fragments: pa.Table, key: str) -> tuple[pa.Table, np.ndarray]:
+    """One row for each key, and every fragment's position among these."""
+    _, first, number = np.unique(fragments[key].to_numpy(), return_index=True, return_inverse=True)
+    return fragments.drop_columns("outline").take(first), number

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions.attributes import alert_date, is_of_year, season
 from landsieve.operators import copies, grid, joins
+from landsieve.operators.tally import tally
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import grounds, marked_grounds
 
@@ -47,7 +48,7 @@ def omission(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     reports = marked_fragments(alerts.where(season() == rules.year), "object_id", alert_date().alias("day"))
     mapped, reported = copies.align(marked_grounds(features, rules), reports)
     layers = mapped.layer.select("gid"), reported.layer.select("object_id", "n", "day")
-    found = joins.overlaps(*layers).groupBy("gid").agg(F.expr("sum(n) AS n"), F.expr("min(day) AS day"))
+    found = tally(*layers, least="day")
     return mapped.for_all_copies(joins.split_by_union(*layers).join(found, "gid", "left")).selectExpr(
         "gid", "own_m2 / 1e4 AS area_ha", "inside_m2 / 1e4 AS alerted_ha", "coalesce(n, 0) AS n_alerts",
         "day AS first_alert_date",

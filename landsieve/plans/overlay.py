@@ -12,9 +12,12 @@ from landsieve.functions import regions
 from landsieve.functions.regions import Contact
 from landsieve.functions.shapes import bounding_box
 from landsieve.operators import copies, dissolve, grid, joins
+from landsieve.operators.grid import Layer
+from landsieve.operators.skew import lookup
+from landsieve.operators.tally import tally
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask, marked_grounds
-from landsieve.runtime import grouped, materialize_all, spread
+from landsieve.runtime import grouped, materialize, materialize_all, spread
 
 
 def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
@@ -72,7 +75,12 @@ def touching_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> Data
 def busiest_features(alerts: DataFrame, features: DataFrame, rules: Rules, places: int) -> DataFrame:
     """The features of the year that overlap the most alerts, ties going to the smaller id."""
     reported, mapped = copies.align(marked_fragments(alerts, "object_id"), marked_grounds(features, rules))
-    totals = joins.overlaps(reported.layer.select("object_id", "n"), mapped.layer.select("gid")).groupBy("gid").agg(
+    reports, grounds = reported.layer.select("object_id", "n"), mapped.layer.select("gid")
+    if grounds.piles:
+        # Counting needs no pairs, so areas are measured only for the features that can make the list.
+        leading = tally(grounds, reports, least="object_id").orderBy(F.desc("n"), "gid").limit(places)
+        grounds = Layer(lookup(grounds.rows, materialize(leading), ["gid"], "left_semi"))
+    totals = joins.overlaps(reports, grounds).groupBy("gid").agg(
         F.expr("sum(n) AS n_alerts"), F.expr("sum(n * shared_m2) / 1e4 AS overlap_ha")
     )
     ranked = mapped.for_all_copies(totals).orderBy(F.desc("n_alerts"), "gid")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import alert_date, is_clearing, season
-from landsieve.functions.columns import fields
-from landsieve.operators import copies, dissolve, grid, joins
+from landsieve.operators import copies, dissolve, grid, joins, timeline
 from landsieve.operators.graph import components, shortest_chains
 from landsieve.operators.grid import CELL, Layer
-from landsieve.operators.skew import lookup
+from landsieve.operators.skew import HotKeys
+from landsieve.operators.tally import tally
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize, materialize_all
@@ -72,45 +74,42 @@ def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
     shapes, cover = copies.align(marked_fragments(alerts, F.expr("object_id AS node")), mask.fragments)
     nodes = shapes.layer.select("node")
     on_mask = joins.split_by_union(nodes, cover.layer).where("inside_m2 > 0").select("node")
-    ends, wanted = nodes, "a < b"
+    ends, wanted, leap = nodes, "a < b", None
     if nodes.piles:
-        # No shortest chain links two alerts that lie on the mask, which spares a pile there all its pairs.
-        on_mask = materialize(on_mask)
-        ends, wanted = Layer(nodes.rows.join(on_mask, "node", "left_anti"), nodes.piles), "a != b"
+        # No shortest chain links two alerts on the mask. Nor are links listed within the core of a pile.
+        on_mask, (core, rim) = materialize(on_mask), grid.part_at_cores(nodes)
+        targets, ends = (Layer(part.rows.join(on_mask, "node", "left_anti"), nodes.piles) for part in (core, rim))
+        senders = core.rows.unionByName(nodes.piles.only(rim.rows).join(on_mask, "node", "left_semi"))
+        wanted, leap = "a != b", partial(_one_hop, *materialize_all(senders, targets.rows), nodes.piles)
     met = joins.pairs(ends.select("node AS a"), nodes.select("node AS b"), regions.shared_area)
     links, on_mask = materialize_all(met.where(f"{wanted} AND shared_m2 > 0").select(*CELL, "a", "b"), on_mask)
-    chains = shortest_chains(links, on_mask, near=["cell_level", "cell_x", "cell_y"])
+    chains = shortest_chains(links, on_mask, near=["cell_level", "cell_x", "cell_y"], leap=leap)
     origin = "if(hops = 1, node, origin) AS origin_id"
     return shapes.for_all_copies(chains).selectExpr("node AS object_id", "hops", origin)
 
 
 def degradation_then_clearing(alerts: DataFrame, rules: Rules) -> DataFrame:
     """The degradation alerts whose ground a clearing alert of a later day reports again."""
-    alerts = alerts.where("data_img IS NOT NULL").withColumn("day", alert_date())
-    degradations = copies.marked(alerts.where(~is_clearing(rules)), "ogr_geometry", "day")
-    degraded, cleared = copies.align(
-        fragments(degradations, "object_id", "day", *copies.MARKS),
-        marked_fragments(alerts.where(is_clearing(rules)), "object_id", F.expr("day AS max_day")),
-    )
-    earlier = degraded.layer.select("object_id", "day", "outline AS own")
-    later = cleared.layer.select("object_id AS clearing", "max_day AS later_day", "n", "outline AS cover")
-    met = materialize(joins.pairs(earlier, later, regions.shared_area).where("day < later_day AND shared_m2 > 0"))
-
-    found = met.select("object_id", "day", "clearing", "later_day", "n").distinct()
-    if cleared.copies is not None:
-        # Of the copies that a clearing stands for, only those of a later day count.
-        days = cleared.copies.groupBy(F.expr("stand_in AS clearing"), "max_day").count()
-        found = lookup(found, days, ["clearing"]).selectExpr(
-            "object_id", "day", "coalesce(max_day, later_day) AS later_day", "coalesce(count, n) AS n"
-        )
-    counts = found.where("day < later_day").groupBy("object_id").agg(
-        F.expr("sum(n) AS n_clearings"), F.expr("min(datediff(later_day, day)) AS days_to_first")
-    )
-    covers = dissolve.stacks(Layer(met.withColumnRenamed("cover", "outline"), later.piles), ["object_id", "own"])
-    areas = (
-        covers.select("object_id", fields(regions.split_area("own", "outlines", disjoint=False)))
-        .unionByName(earlier.rows.select("object_id", "area_m2"), allowMissingColumns=True)
-        .groupBy("object_id")
-        .agg(F.expr("sum(area_m2) / 1e4 AS own_ha"), F.expr("least(sum(inside_m2), sum(area_m2)) / 1e4 AS cleared_ha"))
-    )
-    return degraded.for_all_copies(counts.join(areas, "object_id"))
+    dated = alerts.where("data_img IS NOT NULL").withColumn("day", F.unix_date(alert_date()))
+    dated = copies.marked(dated, "ogr_geometry", "day")
+    degraded, cleared = copies.align(*(
+        fragments(dated.where(kind), "object_id", "day", *copies.MARKS)
+        for kind in (~is_clearing(rules), is_clearing(rules))
+    ))
+    earlier = degraded.layer.select("object_id", "day")
+    later = cleared.layer.select("object_id AS clearing", "day AS later_day", "n")
+    counts = tally(earlier, later, least="later_day", above="day")
+    areas = joins.split_by_union(*timeline.with_later_ground(earlier, cleared.layer), on=["day"])
+    return degraded.for_all_copies(counts.join(areas, "object_id").selectExpr(
+        "object_id", "n AS n_clearings", "later_day - day AS days_to_first",
+        "own_m2 / 1e4 AS own_ha", "inside_m2 / 1e4 AS cleared_ha",
+    ))
+
+
+def _one_hop(senders: DataFrame, targets: DataFrame, piles: HotKeys, reached: DataFrame) -> DataFrame:
+    """The best chain that each target gets from the reached senders that it overlaps."""
+    senders = materialize(senders.join(reached, "node"))
+    if senders.isEmpty():
+        return reached.where("false")
+    offers = Layer(senders, piles).select("node AS sender", "1L AS n", "struct(hops + 1 AS hops, origin) AS chain")
+    return tally(Layer(targets, piles), offers, least="chain").select("node", "chain.*")

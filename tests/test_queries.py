@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import sys
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from landsieve.cli import ready_made
 from landsieve.functions import columns
 from landsieve.sources.inputs import SCHEMAS
 from tests import odd_tables
 from tests.brute_force import expected
 from tests.brute_force.compare import assert_same_rows
-from tests.brute_force.tables import Tables
+from tests.runs import QUERIES, Run
 
-QUERIES = ready_made()
 MODELLED = [name for name in QUERIES if hasattr(expected, name)]
 SQL = {
     name: text
@@ -42,23 +39,6 @@ WITHOUT_INPUT = """
 """.split()
 
 
-class Run:
-    """The rows of some queries over a folder. They run side by side, as none can fill the cores alone."""
-
-    def __init__(self, spark, folder: str, names) -> None:
-        self.folder, self.tables = folder, Tables(folder)
-        with ThreadPoolExecutor(6) as pool:
-            self._results: dict[str, Future] = {
-                name: pool.submit(lambda query: query(spark, folder).collect(), QUERIES[name]) for name in names
-            }
-
-    def __getitem__(self, name: str) -> list:
-        return self._results[name].result()
-
-    def check(self, name: str) -> None:
-        assert_same_rows(self[name], getattr(expected, name)(self.tables))
-
-
 @pytest.fixture(scope="module")
 def sample(spark, sample_folder):
     return Run(spark, sample_folder, QUERIES)
