@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,10 @@ from landsieve.kernels.areas import area_m2, shared_m2
 from landsieve.kernels.arrow import (
     nest, null_unless, read_outlines, read_shapes, slices, unnest, vertex_counts, write_outlines,
 )
-from landsieve.kernels.edges import Edges, bounds, changes, connected, crossings, expand, meeting_boxes, present, total
-from landsieve.kernels.overlay import NEAR, enclosed, unite
+from landsieve.kernels.edges import (
+    NOISE, Edges, bounds, changes, connected, crossings, expand, meeting_boxes, present, total,
+)
+from landsieve.kernels.overlay import NEAR, enclosed, touches, unite
 
 # A probe is a small slanted triangle, whose corners no sliver of rounding noise can hold all at once.
 PROBE_CORNERS = NEAR * np.exp(1j * np.array([1, 3, 5]))
@@ -79,7 +81,7 @@ def overlap_leaders(members: pa.Array, row: np.ndarray) -> np.ndarray:
     pairs, tries = pairs[:, np.argsort(pairs[0], kind="stable")], 1
     while pairs.size:
         due = expand(np.bincount(pairs[0]))[1] < tries
-        hit = _overlap(members, members, *pairs[:, due])
+        hit = _measure_pairs(shared_m2, members, members, *pairs[:, due]) > 0
         leader = connected(len(row), *leader[pairs[:, due][:, hit]])[leader]
         pairs, tries = pairs[:, ~due & (leader[pairs[0]] != leader[pairs[1]])], min(2 * tries, 32)
     return leader
@@ -95,7 +97,7 @@ def overlap_matrix(
     """
     a, b = read_outlines(outlines), read_outlines(others)
     box_a, box_b = bounds(a, len(row)), bounds(b, len(column))
-    i, j = _meeting(np.zeros_like(row), box_a, np.zeros_like(column), box_b)
+    i, j = _meeting(0 * row, box_a, 0 * column, box_b)
     found, random, before = np.zeros_like(wanted), np.random.default_rng(0), np.inf
     while True:
         unsettled = (wanted & ~found)[row[i], column[j]]
@@ -106,11 +108,24 @@ def overlap_matrix(
         boxes = np.array([box_a[:, i[some]], box_b[:, j[some]]])
         x, y = random.uniform(boxes[:, :2].max(axis=0), boxes[:, 2:].min(axis=0))
         found |= _holding(a, row, x + 1j * y) @ _holding(b, column, x + 1j * y).T > 0
-    hit = _overlap(outlines, others, i, j)
+    hit = _measure_pairs(shared_m2, outlines, others, i, j) > 0
     found[row[i[hit]], column[j[hit]]] = True
     return found & wanted
 
 
+def touch_matrices(
+    outlines: pa.Array, others: pa.Array, row: np.ndarray, column: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Two matrices like ``overlap_matrix``: whether boundaries share a stretch, and whether they share a point."""
+    widened = bounds(read_outlines(outlines), len(row)) + 2 * NOISE * np.array([[-1], [-1], [1], [1]])
+    pairs = np.array(_meeting(0 * row, widened, 0 * column, bounds(read_outlines(others), len(column))))
+    i, j = pairs[:, wanted[row[pairs[0]], column[pairs[1]]]]
+    kind, hit = np.nonzero(_measure_pairs(touches, outlines, others, i, j))
+    found = np.zeros((2, *wanted.shape), bool)
+    found[kind, row[i[hit]], column[j[hit]]] = True
+    return found
+
+
 def _holding(edges: Edges, region: np.ndarray, probes: np.ndarray) -> np.ndarray:
     """A matrix of regions by probes that is 1 where the region holds the probe. Owner k is part of ``region[k]``."""
     corners, n = (probes[:, None] + PROBE_CORNERS).ravel(), region.max() + 1
@@ -120,10 +135,10 @@ def _holding(edges: Edges, region: np.ndarray, probes: np.ndarray) -> np.ndarray
     return inside.reshape(n, len(probes), -1).all(axis=2).astype(np.float32)
 
 
-def _overlap(outlines: pa.Array, others: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether outline ``i[k]`` overlaps the other ``j[k]``, measured slice by slice."""
-    return np.concatenate([
-        shared_m2(read_outlines(outlines.take(i[part])), read_outlines(others.take(j[part])), len(i[part])) > 0
+def _measure_pairs(measure: Callable, outlines: pa.Array, others: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Measure outline ``i[k]`` against the other ``j[k]`` for every k, slice by slice."""
+    return np.hstack([
+        measure(read_outlines(outlines.take(i[part])), read_outlines(others.take(j[part])), len(i[part]))
         for part in slices(vertex_counts(outlines)[i] + vertex_counts(others)[j])
     ])
 

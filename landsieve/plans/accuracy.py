@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions.attributes import alert_date, is_of_year, season
 from landsieve.operators import copies, grid, joins
-from landsieve.operators.tally import tally
+from landsieve.operators.piles import tally
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import grounds, marked_grounds
 

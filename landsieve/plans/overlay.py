@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from landsieve.config import Rules
 from landsieve.functions import regions
-from landsieve.functions.regions import Contact
 from landsieve.functions.shapes import bounding_box
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import Layer
+from landsieve.operators.piles import tally, touching
 from landsieve.operators.skew import lookup
-from landsieve.operators.tally import tally
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask, marked_grounds
 from landsieve.runtime import grouped, materialize, materialize_all, spread
@@ -64,11 +63,8 @@ def touching_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> Data
     """The alerts and features of the year that meet along an edge or at a point, but do not overlap."""
     both = marked_fragments(alerts, "object_id"), marked_grounds(features, rules)
     reported, mapped = copies.align(*both, by=joins.align_for_contact)
-    pairs = (
-        joins.contacts(reported.layer.select("object_id"), mapped.layer.select("gid"))
-        .where(f"contact < {Contact.OVERLAP}")
-        .withColumn("contact", F.expr(f"if(contact = {Contact.EDGE}, 'edge', 'point')"))
-    )
+    pairs = touching(reported.layer.select("object_id"), mapped.layer.select("gid"))
+    pairs = pairs.selectExpr("object_id", "gid", "if(along_edge, 'edge', 'point') AS contact")
     return mapped.for_all_copies(reported.for_all_copies(pairs))
 
 

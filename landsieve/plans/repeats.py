@@ -13,8 +13,8 @@ from landsieve.functions.attributes import alert_date, is_clearing, season
 from landsieve.operators import copies, dissolve, grid, joins, timeline
 from landsieve.operators.graph import components, shortest_chains
 from landsieve.operators.grid import CELL, Layer
+from landsieve.operators.piles import tally
 from landsieve.operators.skew import HotKeys
-from landsieve.operators.tally import tally
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize, materialize_all

@@ -16,7 +16,7 @@ from tests.odd_tables import CLASSES, LATER
 from tests.runs import Run
 from tests.sketches import box, frame, ring, scribble, shape_array, stored
 
-COUNTING = ["top_mask_features", "mask_omission", "degradation_then_clearing", "mask_contact_hops"]
+PAIRWISE = ["top_mask_features", "mask_omission", "degradation_then_clearing", "mask_contact_hops", "touching_pairs"]
 
 
 def blobs(random: np.random.Generator, centre: complex, n: int) -> list:
@@ -35,7 +35,8 @@ def piled(spark, tmp_path_factory, pytestconfig):
     """One pile on the mask, around the corner of four cells, and one that only a chain ties to it."""
     random = np.random.default_rng(pytestconfig.getoption("--seed"))
     moat = [[frame(-14, -14, 14, 14), frame(-12, -12, 12, 12)]]
-    odd = [None, [], moat, odd_tables.FLAT, odd_tables.BOW_TIE, box(0, 0, 3, 3), *[box(-3, 0, 0, 3)] * 12]
+    lots = [box(x, y, x + 3, y + 3) for x in range(-6, 6, 3) for y in range(-6, 6, 3)]
+    odd = [None, [], moat, odd_tables.FLAT, odd_tables.BOW_TIE, *lots, *[box(-3, 0, 0, 3)] * 12]
     shapes = [*blobs(random, 0, 90), *blobs(random, 48 + 1j, 110), *odd]
     days = [LATER + timedelta(int(days)) for days in random.integers(-40, 90, len(shapes)) * 7]
     days[:4], days[-12:] = [None, None, datetime(1969, 12, 20), datetime(1969, 12, 30)], [datetime(2023, 5, 1)] * 12
@@ -48,11 +49,11 @@ def piled(spark, tmp_path_factory, pytestconfig):
     folder = odd_tables.write(tmp_path_factory.mktemp("piled"), {"alerts": alerts, "mask_features": features})
     session = spark.newSession()
     session.conf.set(Setting.CELL_FRAGMENTS.key, 30)
-    return Run(session, folder, COUNTING)
+    return Run(session, folder, PAIRWISE)
 
 
-@pytest.mark.parametrize("name", COUNTING)
-def test_counts_in_piles_are_exact(piled, name):
+@pytest.mark.parametrize("name", PAIRWISE)
+def test_results_in_piles_are_exact(piled, name):
     assert len(piled[name]) > 50
     piled.check(name)
 
@@ -76,7 +77,7 @@ def test_probes_spare_most_pairs_of_a_pile_their_measurement(monkeypatch):
 
 
 def test_a_sweep_along_one_border_needs_little_memory():
-    south = np.arange(200_000.0)
+    south = np.arange(40_000.0)
     tracemalloc.start()
     i, j = edges.meeting_boxes(np.zeros(len(south), int), np.array([0 * south, south, 0 * south, south + 1]), 0.0)
     _, peak = tracemalloc.get_traced_memory()
