@@ -90,12 +90,13 @@ def made_valid(shape: Column | str) -> Column:
     return F.coalesce(repair(shape), shape)
 
 
-@column_function(f"struct<signature:struct<high:bigint,low:bigint>,box:{BOX}>")
+@column_function(f"struct<signature:struct<high:bigint,low:bigint>,box:{BOX},area:double,perimeter:double>")
 def describe(shapes):
-    """The box of a shape's region, all 0 if it is empty, and a signature that ignores how it is written."""
-    region = of_shapes(shapes)
-    high, low = probes.signature(region, len(shapes)).view(np.int64).T
-    return struct(signature=struct(high=high, low=low), box=_box(region, len(shapes)))
+    """A signature of a shape's region that ignores how it is written, and its size in degrees; 0 if empty."""
+    region, n = of_shapes(shapes), len(shapes)
+    high, low = probes.signature(region, n).view(np.int64).T
+    area, perimeter = area_deg2(region, n), total(region.owner, np.abs(region.end - region.start), n)
+    return struct(signature=struct(high=high, low=low), box=_box(region, n), area=area, perimeter=perimeter)
 
 
 @column_function("boolean")

@@ -19,6 +19,8 @@ from landsieve.runtime import materialize, spread
 
 # The sides of boxes are compared in buckets of this many degrees.
 BOX_BUCKET = 1e-7
+# Dividing by this turns an area into a length, which fits the same buckets.
+BOX_SIZE = "(box.xmax - box.xmin + box.ymax - box.ymin)"
 
 
 def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -72,7 +74,7 @@ def duplicates(alerts: DataFrame) -> DataFrame:
     """The alerts that share date, class and non-empty region with another, however it is written.
 
     Alerts are grouped by a signature of their corners. Rounding noise can give one region two
-    signatures, so the few groups with the same box are then compared by overlay.
+    signatures, so the few groups with the same box and area are then compared by overlay.
     """
     kind = F.struct(alert_date().alias("day"), "class_name").alias("kind")
     described = materialize(
@@ -81,7 +83,11 @@ def duplicates(alerts: DataFrame) -> DataFrame:
     )
     key = ["kind", "signature"]
     groups = materialize(described.groupBy(*key).agg(
-        F.expr("min(object_id) AS first"), F.expr("count(*) AS n"), *(F.min(f"box.{s}").alias(s) for s in SIDES)
+        F.expr("min(object_id) AS first"),
+        F.expr("count(*) AS n"),
+        *(F.min(f"box.{side}").alias(side) for side in SIDES),
+        F.expr(f"min(area / {BOX_SIZE}) AS thickness"),
+        F.expr(f"max(2 * {NOISE} * perimeter / {BOX_SIZE}) AS thickness_noise"),
     ))
     merged = groups.select(*key, "first", "n").union(_twins(groups, alerts)).groupBy(*key).agg(
         F.expr("min(first) AS first_object_id"), F.expr("sum(n) AS n_copies")
@@ -101,12 +107,13 @@ def column_filling(rows: DataFrame, by: str) -> DataFrame:
 
 def _twins(groups: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each group's key with the first id and the size of every other group of its kind and region."""
-    own = groups.selectExpr("kind", "signature", "first", *(f"floor({s} / {BOX_BUCKET}) AS {s}" for s in SIDES))
-    others = groups.selectExpr("kind", "first AS other", "n", *SIDES)
-    for side in SIDES:
-        low, high = (f"floor(({side} + {shift}) / {BOX_BUCKET})" for shift in (-NOISE, NOISE))
-        others = others.withColumn(side, F.expr(f"explode(sequence({low}, {high}))"))
-    suspects = materialize(own.join(others, ["kind", *SIDES]).where("first != other"))
+    slack = dict.fromkeys(SIDES, NOISE) | {"thickness": "thickness_noise"}
+    own = groups.selectExpr("kind", "signature", "first", *(f"floor({s} / {BOX_BUCKET}) AS {s}" for s in slack))
+    others = groups.selectExpr("kind", "first AS other", "n", "thickness_noise", *slack)
+    for length, noise in slack.items():
+        low, high = (f"floor(({length} {sign} {noise}) / {BOX_BUCKET})" for sign in "-+")
+        others = others.withColumn(length, F.expr(f"explode(sequence({low}, {high}))"))
+    suspects = materialize(own.join(others, ["kind", *slack]).where("first != other"))
     if not suspects.isEmpty():
         for end in ("first", "other"):
             suspects = suspects.join(alerts.selectExpr(f"object_id AS {end}", f"ogr_geometry AS {end}_shape"), end)

@@ -10,6 +10,7 @@ import pytest
 
 from landsieve.config import Setting
 from landsieve.kernels import arrow, edges, regions
+from landsieve.plans import quality
 from tests import odd_tables
 from tests.brute_force.regions import Region
 from tests.odd_tables import CLASSES, LATER
@@ -76,6 +77,14 @@ def test_probes_spare_most_pairs_of_a_pile_their_measurement(monkeypatch):
     assert sum(measured) < found.sum() / 5
 
 
+def test_different_shapes_in_one_box_are_not_compared_as_duplicates(spark, monkeypatch):
+    monkeypatch.delattr(quality.regions, "same_region")
+    dented = [[[ring((0, 0), (9, 0), (9, 9), (4, 1 + k / 100), (0, 9))]] for k in [0, *range(500)]]
+    rows = [{"object_id": k, "ogr_geometry": stored(shape)} for k, shape in enumerate(dented)]
+    found = quality.duplicates(spark.createDataFrame(odd_tables.as_arrow("alerts", rows)))
+    assert sorted(found.collect()) == [(0, 0, 2), (1, 0, 2)]
+
+
 def test_a_sweep_along_one_border_needs_little_memory():
     south = np.arange(40_000.0)
     tracemalloc.start()
