@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from landsieve.config import Rules
 from landsieve.functions.attributes import is_of_year
 from landsieve.kernels.edges import NOISE
+from landsieve.operators import dissolve, grid, joins
 from landsieve.plans import overlay, routing
-from landsieve.plans.alerts import later
-from landsieve.plans.mask import Mask, class_pieces, single_polygons
-from landsieve.plans.routing import DESTINATIONS
+from landsieve.plans.alerts import fragments, later
+from landsieve.plans.mask import Mask, class_pieces, clean_polygons, single_polygons
+from landsieve.plans.routing import DESTINATIONS, KEPT, RESULT_MASK
 from landsieve.runtime import materialize, together
 from landsieve.sources.warehouse import Table
 
@@ -78,6 +80,38 @@ def tolerance_sweep(alerts: DataFrame, mask: Mask, rules: Rules, exponents: Sequ
     return rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
 
 
+def sliver_sweep(alerts: DataFrame, features: DataFrame, rules: Rules, sizes_m2: Sequence[int]) -> DataFrame:
+    """Per sliver size: the year's polygons that it drops, and the alerts that still overlap the rest.
+
+    A polygon's grade is the largest size that it outlasts. Each grade is dissolved once, and an
+    alert is a candidate up to the highest grade that it overlaps.
+    """
+    polygons = clean_polygons(features, replace(rules, sliver_m2=0.0))
+    grade = F.array_max(F.filter(F.lit(list(sizes_m2)), lambda size: F.col("area_m2") > size)).alias("grade")
+    polygons = materialize(polygons.select(grade, "area_m2", "geom"))
+    graded = Mask(grid.cut(polygons.where("grade IS NOT NULL").drop("area_m2"), "geom"))
+    subject, cover = graded.align(fragments(later(alerts, rules), "object_id"))
+    reached = joins.overlaps(subject, dissolve.union(cover, ["grade"])).groupBy("object_id").agg(
+        F.expr("max(grade) AS grade")
+    )
+    figures = ", ".join(
+        f"""struct({size:d} AS sliver_m2, count_if(area_m2 <= {size}) AS n_dropped,
+                   zeroifnull(sum(area_m2) FILTER (WHERE area_m2 <= {size})) / 1e4 AS dropped_ha,
+                   count_if(grade >= {size}) AS n_candidates)"""
+        for size in sizes_m2
+    )
+    rows = polygons.select("area_m2").unionByName(reached.select("grade"), allowMissingColumns=True)
+    return rows.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
+
+
+def kept_on_result_mask(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+    """The kept alerts that overlap the result mask, with their area and how much of it lies there."""
+    routed = materialize(routing.route(later(alerts, rules), mask, rules).select("object_id", "rule", "destination"))
+    kept, masking = (routing.whole_rows(alerts, routed, target, rules) for target in (KEPT, RESULT_MASK))
+    measured = overlay.exposure(kept, Mask(fragments(masking)), "object_id", "class_name").where("inside_m2 > 0")
+    return measured.selectExpr("object_id", "class_name", "own_m2 / 1e4 AS own_ha", "inside_m2 / 1e4 AS masked_ha")
+
+
 def share_quantiles(alerts: DataFrame, mask: Mask, rules: Rules, percents: Sequence[int]) -> DataFrame:
     """Per class: percentiles of the outside share of the alerts that overlap the mask, from a sketch."""
     fractions = [percent / 100 for percent in percents]

@@ -19,6 +19,7 @@ from landsieve.sources.warehouse import Warehouse
 
 KEEP_PCTS, REMOVE_PCTS = (90, 95, 99), (10, 20, 30, 40, 50)
 TOLERANCE_EXPONENTS = (9, 6, 5, 4, 3)
+SLIVER_SIZES_M2 = (0, 1, 100, 10_000, 62_500)
 PERCENTILES = (10, 25, 50, 75, 90)
 BORDERLINE_SHARE = 0.01
 REVIEWED_PER_RULE = 50
@@ -78,6 +79,24 @@ def tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tolerance_sweep(*_inputs(spark, folder), RULES, TOLERANCE_EXPONENTS)
 
 
+def sliver_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the mask polygons that each of several sliver sizes drops, and the candidates that remain.
+
+    It shows whether line-like scraps alone make alerts candidates, and what a coarser mask would let through.
+    """
+    alerts, features = read_many(spark, folder, "alerts", "mask_features").values()
+    return reports.sliver_sweep(alerts, features, RULES, SLIVER_SIZES_M2)
+
+
+def kept_on_result_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """List the kept alerts that overlap the result mask, with the hectares that they have on it.
+
+    Routing looks only at the year's mask. Once the result mask serves as mask too, these alerts report
+    masked ground, and they are the ones to review before next season.
+    """
+    return reports.kept_on_result_mask(*_inputs(spark, folder), RULES)
+
+
 def approx_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch per class how much of an overlapping alert typically lies outside the mask.
 

@@ -136,6 +136,21 @@ def approx_share_quantiles(t: Tables):
             yield name, pct, len(shares), Between(low - 1e-6, high + 1e-6)
 
 
+def sliver_sweep(t: Tables):
+    polygons = Nearby(Row(region=Region.of([polygon])) for f in of_year(t.features) for polygon in f.geom or [])
+    largest = [max((p.region.ha for p in polygons.overlapping(alert.region)), default=0) for alert in t.later]
+    for size in (0, 1, 100, 10_000, 62_500):
+        dropped = [polygon for polygon in polygons.rows if polygon.region.ha <= size / 1e4]
+        yield size, len(dropped), hectares(dropped), sum(ha > size / 1e4 for ha in largest)
+
+
+def kept_on_result_mask(t: Tables):
+    masking = Nearby(sent_to(t.routed, "result_mask"))
+    for alert in sent_to(t.routed, "kept"):
+        if found := masking.overlapping(alert.region):
+            yield alert.object_id, alert.class_name, alert.region.ha, (alert.region & united(found)).ha
+
+
 def borderline_alerts(t: Tables):
     for a in t.candidates:
         others = {destination(candidate_rule(a, *limits)) for limits in ((0.94, 0.29), (0.96, 0.31))} - {a.destination}

@@ -27,7 +27,7 @@ SKEW_SENSITIVE = """
     alert_routing alert_confirmation bbox_pairs touching_pairs candidate_pairs top_mask_features overlay_inside
     mask_omission mask_prepare mask_edition_diff mask_complexes mask_import alert_self_overlaps alert_clusters
     mask_contact_hops degradation_then_clearing alert_area_by_county key_violations duplicate_alerts
-    history_move result_mask_export stream_repeat_detections
+    history_move result_mask_export stream_repeat_detections sliver_sweep
 """.split()
 BORDER_SENSITIVE = """
     alert_routing bbox_pairs touching_pairs overlay_inside overlay_outside outside_fractions covered_alerts
@@ -36,6 +36,7 @@ BORDER_SENSITIVE = """
 WITHOUT_INPUT = """
     yearly_clean alert_routing overlay_inside mask_prepare mask_tile_store alert_clusters mask_contact_hops
     class_imputation duplicate_alerts result_mask_export stream_route_alerts stream_repeat_detections
+    degradation_then_clearing touching_pairs mask_omission kept_on_result_mask
 """.split()
 
 
