@@ -88,11 +88,11 @@ def _part(subject: Layer, others: Layer) -> tuple[Layer, Layer, PandasCogroupedO
     return (
         Layer(subject.piles.only(subject.rows, hot=False), replicated=subject.replicated),
         Layer(lookup(others.rows, homes, [key], "left_anti"), replicated=others.replicated),
-        _blocks(replace(subject, rows=near), replace(others, rows=piled), subject.attributes[0], key),
+        _blocks(replace(subject, rows=near), replace(others, rows=piled), (subject.attributes[0], key)),
     )
 
 
-def _blocks(subject: Layer, others: Layer, key: str, other_key: str) -> PandasCogroupedOps:
+def _blocks(subject: Layer, others: Layer, keys: tuple[str, str]) -> PandasCogroupedOps:
     """Group two layers by ``home``. A large home is salted by the keys, which keeps each shape together."""
     spark, sides = subject.rows.sparkSession, []
     for layer in (subject, others):
@@ -100,7 +100,7 @@ def _blocks(subject: Layer, others: Layer, key: str, other_key: str) -> PandasCo
         sides.append(rows.distinct() if layer.replicated else rows)
     sides, limit = materialize_all(*sides), Setting.CELL_FRAGMENTS.of(spark)
     large = together(spark, *(partial(HotKeys.find, rows, ["home"], limit) for rows in sides))
-    own, theirs = (rows.groupBy("home", *BLOCK) for rows in in_blocks(sides, large, by=([key], [other_key])))
+    own, theirs = (rows.groupBy("home", *BLOCK) for rows in in_blocks(sides, large, by=[[key] for key in keys]))
     return own.cogroup(theirs)
 
 

@@ -70,13 +70,17 @@ def clusters(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def contact_hops(alerts: DataFrame, mask: Mask) -> DataFrame:
-    """The alerts that a chain of overlaps ties to the mask: the chain's length and its first alert."""
+    """The alerts that a chain of overlaps ties to the mask: the chain's length and its first alert.
+
+    Overlaps are listed as links, except in the core of a pile, where nearly all pairs overlap. Chains
+    cross a core hop by hop, each alert taking the best offer of those that it overlaps.
+    """
     shapes, cover = copies.align(marked_fragments(alerts, F.expr("object_id AS node")), mask.fragments)
     nodes = shapes.layer.select("node")
     on_mask = joins.split_by_union(nodes, cover.layer).where("inside_m2 > 0").select("node")
     ends, wanted, leap = nodes, "a < b", None
     if nodes.piles:
-        # No shortest chain links two alerts on the mask. Nor are links listed within the core of a pile.
+        # No shortest chain leads to an alert on the mask, so these only ever send.
         on_mask, (core, rim) = materialize(on_mask), grid.part_at_cores(nodes)
         targets, ends = (Layer(part.rows.join(on_mask, "node", "left_anti"), nodes.piles) for part in (core, rim))
         senders = core.rows.unionByName(nodes.piles.only(rim.rows).join(on_mask, "node", "left_semi"))
