@@ -63,20 +63,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return (shared_folder(spark) / f"landsieve-{purpose}-{uuid.uuid4().hex}").path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into the shared folder, and read them from there.
+def intermediate_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, removed when the program ends or by ``discarding_intermediates``."""
+    folder = TemporaryFolder(shared_folder(spark))
+    _intermediates.get().append(folder)
+    return folder.path
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
+    """Compute rows once into an intermediate folder, with these Parquet options, and read them from there.
 
     The result outlives any executor, has no lineage, tells the planner its true size, and lets a
-    later pass read just the columns that it needs. It is removed when the program ends, or earlier
-    by ``discarding_intermediates``.
+    later pass read just the columns that it needs.
     """
     if rows in _materialized:
         return rows
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
-    _intermediates.get().append(folder)
-    rows.write.options(**INTERMEDIATE_OPTIONS).parquet(folder.path)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    folder = intermediate_folder(spark)
+    rows.write.options(**INTERMEDIATE_OPTIONS | options).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
     _materialized.add(stored)
     return stored
 
