@@ -36,11 +36,14 @@ class KeepList:
 
     def split(self, production: DataFrame) -> Split:
         """Part a production table into the rows that stay and the rows that go, both unchanged."""
-        if not self.size:
-            return Split(production.where("false"), production)
-        if self.has_null:
-            return Split(production, production.where("false"))
+        marked = self.marked(production)
+        return Split(*(marked.where(test).drop("_goes") for test in ("NOT _goes", "_goes")))
+
+    def marked(self, production: DataFrame) -> DataFrame:
+        """The rows of a production table, with ``_goes`` true for those to delete."""
+        if not self.size or self.has_null:
+            return production.selectExpr("*", f"{not self.size} AS _goes")
         (uuid,) = self.uuids.columns
-        marked = lookup(production, self.uuids.selectExpr("*", "true AS _listed"), [uuid])
-        goes = f"`{uuid}` IS NOT NULL AND _listed IS NULL"
-        return Split(*(marked.where(test).select(*production.columns) for test in (f"NOT ({goes})", goes)))
+        listed = lookup(production, self.uuids.selectExpr("*", "true AS _listed"), [uuid])
+        own = (f"`{name}`" for name in production.columns)
+        return listed.selectExpr(*own, f"`{uuid}` IS NOT NULL AND _listed IS NULL AS _goes")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from landsieve.operators.reconcile import KeepList
 from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import later, past, stacked
 from landsieve.plans.routing import KEPT, sent_to
+from landsieve.plans.stages import apply_planned
 from landsieve.runtime import materialize, spread, together
 from landsieve.sources.inputs import PRODUCTION_TABLES
 from landsieve.sources.warehouse import Table, Warehouse
@@ -49,6 +51,21 @@ def preflight(alerts: DataFrame, production: Mapping[str, DataFrame], years: Seq
     return totals.selectExpr("*", deleted).drop("n_listed")
 
 
+def reconcile(warehouse: Warehouse, production: Mapping[str, DataFrame], keep_list: KeepList) -> DataFrame:
+    """Write what stays of each table under its name, and in the same pass what goes as ``deleted_<name>``.
+
+    Returns the deleted rows with their ``table_name``.
+    """
+
+    def part(name: str, rows: DataFrame) -> DataFrame:
+        deleted = f"deleted_{name}"
+        target = F.when(F.col("_goes"), deleted).otherwise(name)
+        return warehouse.distribute(keep_list.marked(rows), target, dict.fromkeys([name, deleted], rows.columns))[deleted]
+
+    parts = together(warehouse.spark, *(partial(part, *table) for table in production.items()))
+    return stacked(dict(zip(production, parts)), "table_name")
+
+
 def explain_deletes(routed: DataFrame, production: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and rule of a row's own alert: how many rows the cleaning deletes and how many stay.
 
@@ -151,7 +168,7 @@ def apply_write_rules(warehouse: Warehouse, changes: DataFrame, rules: Rules) ->
             lambda: warehouse.update(effects.select("object_id"), written),
         )
 
-    return warehouse.apply_logged("write_effects", plan, apply).drop("old")
+    return apply_planned(warehouse["write_effects"], plan, apply).drop("old")
 
 
 def move_to_history(current: Table, history: Table, counties: DataFrame, rules: Rules) -> DataFrame:

@@ -56,7 +56,7 @@ def export_by_state(table: Table, result_mask: DataFrame, counties: DataFrame) -
 
 def exported_totals(table: Table) -> DataFrame:
     """Per state: the records, the range of ids and the area found by reading an export back."""
-    (folder,) = table.folders()
+    (folder,) = table.paths()
     try:
         files = archives.read_folder(table.spark, folder)
     except FileNotFoundError:

@@ -16,6 +16,7 @@ from landsieve.plans import routing
 from landsieve.plans.alerts import edited, stacked, with_valid_shapes
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
+from landsieve.plans.stages import apply_planned
 from landsieve.runtime import materialize, spread, together
 from landsieve.sources.warehouse import Warehouse
 
@@ -92,7 +93,7 @@ def reclean(warehouse: Warehouse, changes: DataFrame, mask: Mask, rules: Rules)
             name: routing.sent_to(moves, target).drop("old_destination") for target, name in names.items()
         })
 
-    moves = warehouse.apply_logged(Tables().of(rules.year).moves, plan, apply)
+    moves = apply_planned(warehouse[Tables().of(rules.year).moves], plan, apply)
     return moves.selectExpr("object_id", "old_destination", "destination AS new_destination")
 
 

@@ -9,14 +9,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from landsieve.files import Location
+from landsieve.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A step that changes ``targets``. It must be safe to repeat, as it is after a crash within it."""
+    """A step that changes ``targets``. It must be safe to repeat, as it is after a crash within it.
+
+    What its action returns is kept in the journal as JSON.
+    """
 
     name: str
     action: Callable[[], object]
@@ -35,12 +41,12 @@ class Journal:
         """What happened, oldest first."""
         return [(self._log / name).read_json() for name in self._log.names()]
 
-    def finished(self) -> set[str]:
-        """The stages that are done. Refuses to go on with a run that was begun with other settings."""
+    def finished(self) -> dict[str, object]:
+        """The stages that are done, with their results. Refuses a run that was begun with other settings."""
         done = [entry for entry in self.entries() if entry["outcome"] == "OK"]
         if any(entry["settings"] != self.settings for entry in done):
             raise ValueError(f"{self.folder.path} records a run with other settings; give this run another name")
-        return {entry["stage"] for entry in done}
+        return {entry["stage"]: entry["result"] for entry in done}
 
     def run(self, stage: Stage) -> None:
         """Run a stage and record it as OK, or as FAIL before passing its error on."""
@@ -53,11 +59,11 @@ class Journal:
             (self._log / f"{at}-{stage.name}.json").publish_json(entry)
 
         try:
-            stage.action()
+            result = stage.action()
         except Exception as error:
             record("FAIL", logging.ERROR, error=str(error))
             raise
-        record("OK", logging.INFO, settings=self.settings)
+        record("OK", logging.INFO, result=result, settings=self.settings)
 
     def write_plan(self, stages: Sequence[Stage]) -> str:
         """List stages and their target tables in a new file, and return its path."""
@@ -66,6 +72,25 @@ class Journal:
         return plan.path
 
 
+def apply_planned(planned: Table, plan: Callable[[], DataFrame], apply: Callable[[DataFrame], None]) -> DataFrame:
+    """Change several tables in two stages, so that the next call makes good a stop; returns the planned rows.
+
+    What ``plan`` derives from the tables is first written to ``planned``. ``apply`` must work from
+    those rows alone, and be safe to repeat.
+    """
+
+    def finish() -> None:
+        applied = planned.folder / "_applied" / f"{planned.version()}.json"
+        if planned.exists() and not applied.exists():
+            apply(planned.read())
+            applied.publish_json({})
+
+    finish()
+    rows = planned.replace(plan())
+    finish()
+    return rows
+
+
 def timestamp() -> str:
     """The current time in a form that sorts and suits a file name."""
     return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H%M%S.%fZ")

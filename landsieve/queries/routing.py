@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from landsieve.functions import regions
 from landsieve.operators.reconcile import KeepList
 from landsieve.plans import production, publishing, reports, routing
-from landsieve.plans.alerts import alphabetical, stacked, with_valid_shapes
+from landsieve.plans.alerts import alphabetical, with_valid_shapes
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT
 from landsieve.queries import RULES, TABLES
 from landsieve.runtime import discarding_intermediates, materialize
-from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writable_copies
+from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many
 from landsieve.sources.warehouse import Warehouse
 
 KEEP_PCTS, REMOVE_PCTS = (90, 95, 99), (10, 20, 30, 40, 50)
@@ -198,17 +198,16 @@ def next_season_mask(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def production_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Delete from copies of the production tables what no kept alert protects, and list the deleted rows.
 
     Only the uuid counts, so rows that the view hides go too. A kept alert without uuid blocks all
     deletes, and production rows without one stay unless no alert is kept.
     """
-    warehouse = writable_copies(spark, folder, *PRODUCTION_TABLES)
+    warehouse = Warehouse.fresh(spark, "reconcile")
     keep_list = KeepList.of(routing.sent_to(_routed(spark, folder), KEPT))
-    splits = {name: keep_list.split(warehouse[name].read()) for name in PRODUCTION_TABLES}
-    warehouse.replace({name: split.surviving for name, split in splits.items()})
-    deleted = stacked({name: split.deleted for name, split in splits.items()}, "table_name")
+    deleted = production.reconcile(warehouse, read_many(spark, folder, *PRODUCTION_TABLES), keep_list)
     return deleted.select("table_name", "object_id", "uuid")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.functions.shapes import SHAPE
+from landsieve.runtime import spread
 from landsieve.sources.warehouse import Warehouse
 
 PRODUCTION = """object_id bigint, uuid string, class_name string, data_img timestamp_ntz, date_audit date,
@@ -19,6 +20,7 @@ SCHEMAS = {
     "alert_changes": f"""change_id bigint, object_id bigint, change_kind string, changed_at timestamp_ntz,
         received_at timestamp_ntz, uuid string, class_name string, data_img timestamp_ntz, county_id bigint,
         ogr_geometry {SHAPE}""",
+    "change_audits": "change_id bigint, date_audit date",
     "alert_history": """gid bigint, classname string, quadrant string, orbitpoint string, view_date date,
         date_audit date, lot string, sensor string, satellite string, areatotalkm double, areamunkm double,
         areauckm double, county string, uf string, uc string, publish_month date""",
@@ -43,10 +45,9 @@ def read_many(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataF
 
 
 def writable_copies(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
-    """A new warehouse with clones of some tables. Changing these leaves the folder as it is."""
+    """A new warehouse with copies of some tables. Changing these leaves the folder as it is."""
     warehouse = Warehouse.fresh(spark, "copies")
-    for table in tables:
-        warehouse[table].clone(f"{folder}/{table}.parquet", read(spark, folder, table).schema)
+    warehouse.replace({table: spread(read(spark, folder, table)) for table in tables})
     return warehouse
 
 

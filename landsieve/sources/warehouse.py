@@ -1,30 +1,27 @@
 """Output tables that change in one step, on plain Parquet.
 
 Spark's overwrite mode deletes a folder before it writes, so readers can see half a table and a
-failed job loses it. Here every write goes to a new folder, and a small numbered manifest then says
-which folders make up the table. No version is ever deleted or overwritten. A table has one writer
-at a time.
+failed job loses it. Here every write goes to a new folder, and a small numbered manifest then lists
+the Parquet paths that hold exactly the table's rows. Any tool can read those. No version is ever
+deleted or overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landsieve.files import Location, TemporaryFolder
+from landsieve.files import Location
 from landsieve.functions.shapes import SHAPE
-from landsieve.runtime import new_folder, stored_bytes, together
-
-# This many appends or keyed updates are folded into one, which keeps reading a table cheap. The
-# whole table is only written anew once its updates have grown to a share of it.
-WRITES_PER_FOLD = 8
-REWRITE_SHARE = 0.25
+from landsieve.runtime import new_folder, together
 
 
 class Warehouse:
@@ -40,7 +37,7 @@ class Warehouse:
         return cls(spark, new_folder(spark, purpose))
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.root / name)
+        return Table(self.root, name)
 
     def names(self) -> list[str]:
         return [name for name in self.root.names() if self[name].exists()]
@@ -53,43 +50,24 @@ class Warehouse:
     def distribute(self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
         """Replace several tables in one pass over ``rows``, each of which goes to the table ``target``.
 
-        ``columns`` lists the tables with their columns. A table that gets no rows is written empty.
+        ``columns`` lists the tables, each with the same columns in an order of its own. A table that
+        gets no rows is written empty.
         """
-        needed = {f"`{name}`": None for names in columns.values() for name in names}
-        numbered = rows.select(*needed, F.array_position(F.lit(list(columns)), target).alias("table_no"))
-        staging = TemporaryFolder(self.root)
-        try:
-            _writer(numbered).partitionBy("table_no").parquet(staging.path)
-            return {
-                name: self[name]._take_over(staging / f"table_no={number}", StructType([rows.schema[c] for c in names]))
-                for number, (name, names) in enumerate(columns.items(), 1)
-            }
-        finally:
-            staging.discard()
+        quoted = {name: [f"`{column}`" for column in order] for name, order in columns.items()}
+        table_no = F.array_position(F.lit(list(columns)), target).alias("table_no")
+        numbered, batch = rows.select(*next(iter(quoted.values())), table_no), f"_batches/{uuid.uuid4().hex}"
+        _writer(numbered).partitionBy("table_no").parquet((self.root / batch).path)
+
+        def switch(number: int, name: str) -> DataFrame:
+            path, none = f"{batch}/table_no={number}", rows.select(quoted[name]).where("false")
+            return self[name]._commit(none.schema, [path]) if (self.root / path).exists() else self[name].replace(none)
+
+        return {name: switch(number, name) for number, name in enumerate(columns, 1)}
 
     def update(self, keys: DataFrame, tables: Mapping[str, DataFrame]) -> None:
         """Delete the same keys from several tables side by side, and add each table's new rows."""
         together(self.spark, *(partial(self[name].update, keys, rows) for name, rows in tables.items()))
 
-    def apply_logged(self, name: str, plan: Callable[[], DataFrame], apply: Callable[[DataFrame], None]) -> DataFrame:
-        """Change several tables so that the next call makes good a stop in between; returns the planned rows.
-
-        What ``plan`` derives from the tables is first written to the table ``name``. ``apply`` must
-        work from those rows alone, and be safe to repeat.
-        """
-        log = self[name]
-
-        def finish() -> None:
-            applied = log.folder / "_applied" / f"{log.version()}.json"
-            if log.exists() and not applied.exists():
-                apply(log.read())
-                applied.publish_json({})
-
-        finish()
-        planned = log.replace(plan())
-        finish()
-        return planned
-
 
 class Table:
     """A versioned table. Every write returns the table as it then stands.
@@ -98,9 +76,9 @@ class Table:
     current version has the same label, so repeating it after a crash does no harm.
     """
 
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
-        self.spark = folder.spark
+    def __init__(self, root: Location, name: str) -> None:
+        self.spark, self.name, self.folder = root.spark, name, root / name
+        self._root = root
 
     def exists(self) -> bool:
         return self._manifest_file(1).exists()
@@ -112,102 +90,75 @@ class Table:
             beyond *= 2
         return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._manifest_file(n).exists())
 
+    def has_label(self, label: str | None) -> bool:
+        return label is not None and self.exists() and self._manifest()["label"] == label
+
+    def paths(self) -> list[str]:
+        """The folders and files of the current version. All others only serve earlier versions."""
+        return [(self._root / path).path for path in self._manifest()["paths"]]
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not reach the returned DataFrame."""
-        return self._rows(self._manifest())
-
-    def folders(self) -> list[str]:
-        """The folders that the current version reads. All others only serve earlier versions."""
-        layers = self._manifest()["layers"]
-        return [self._path(name) for layer in layers for name in [layer.get("deleted"), *layer["rows"]] if name]
+        return self._scan(*self._contents())
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        if self._has(label):
+        """Make ``rows`` the whole table. Given the table's own rows, this gathers many small appends."""
+        if self.has_label(label):
             return self.read()
-        return self._start(rows.schema, [self._store(_writer(rows).partitionBy(*partition_by).parquet)], label)
-
-    def clone(self, path: str, schema: StructType) -> DataFrame:
-        """Make the table a writable copy of some Parquet data, without rewriting it.
-
-        The copy reads the source's files for the rows that it has not changed, and never writes to
-        them. They must stay in place until the table is next replaced.
-        """
-        return self._start(schema, [Location(self.spark, path).qualified()])
+        return self._commit(rows.schema, [self._store(_writer(rows).partitionBy(*partition_by).parquet)], label)
 
     def replace_files(self, write: Callable[[str], None]) -> str:
         """Make the files that ``write`` puts in a new folder the current version; returns the folder."""
-        name = self._store(write)
-        self._commit(None, [{"rows": [name]}], None)
-        return self._path(name)
+        self._switch({"label": None, "paths": [self._store(write)]})
+        return self.paths()[0]
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, matching their columns to the table's by name."""
-        if not self.exists() or self._has(label):
+        if not self.exists() or self.has_label(label):
             return self.replace(rows, label)
-        manifest = self._manifest()
-        rows, folders = _conform(rows, manifest), manifest["layers"][-1]["rows"]
-        # Folders are folded as the digits of a counter carry over, so a row is rewritten only a few times.
-        counter, kept = self.version() + 1, len(folders)
-        while counter % WRITES_PER_FOLD == 0:
-            counter, kept = counter // WRITES_PER_FOLD, max(1, kept - WRITES_PER_FOLD + 1)
-        if folders[kept:]:
-            rows = rows.union(self._scan(rows.schema, *folders[kept:]))
-        folders[kept:] = [self._store(_writer(rows).parquet)]
-        return self._rows(self._commit(manifest["schema"], manifest["layers"], label))
+        schema, paths = self._contents()
+        return self._commit(schema, [*paths, self._store(_writer(_conform(rows, schema)).parquet)], label)
 
     def update(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Delete the rows that match one of ``keys`` and add ``rows``. Other rows are not rewritten."""
-        if not self.exists() or self._has(label):
+        """Delete the rows that match one of ``keys`` and add ``rows``. Only files with such a row are rewritten."""
+        if not self.exists() or self.has_label(label):
             return self.replace(rows, label)
-        manifest = self._manifest()
-        base, *updates = [*manifest["layers"], self._store_update(keys, _conform(rows, manifest))]
-        if len(updates) >= WRITES_PER_FOLD:
-            whole, added = (self._rows(manifest | {"layers": layers}) for layers in ([base, *updates], updates))
-            if stored_bytes(added) > REWRITE_SHARE * stored_bytes(whole):
-                return self.replace(whole, label)
-            updates = [self._store_update(reduce(DataFrame.unionByName, map(self._deleted, updates)).distinct(), added)]
-        return self._rows(self._commit(manifest["schema"], [base, *updates], label))
-
-    def _store_update(self, keys: DataFrame, rows: DataFrame) -> dict:
-        deleted, added = together(self.spark, *(partial(self._store, _writer(frame).parquet) for frame in (keys, rows)))
-        return {"deleted": deleted, "key": keys.schema.jsonValue(), "rows": [added]}
-
-    def _take_over(self, written: Location, schema: StructType) -> DataFrame:
-        """Make a newly written Parquet folder the whole table, which is empty if there is no such folder."""
-        self.folder.make_folder()
-        if not written.exists():
-            return self._start(schema, [])
-        return self._start(schema, [self._store(lambda path: written.move_to(Location(self.spark, path)))])
-
-    def _start(self, schema: StructType, folders: list[str], label: str | None = None) -> DataFrame:
-        return self._rows(self._commit(schema.toNullable().jsonValue(), [{"rows": folders}], label))
-
-    def _rows(self, manifest: dict) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        first, *updates = manifest["layers"]
-        rows = self._scan(schema, *first["rows"])
-        for layer in updates:
-            keys = self._deleted(layer)
-            rows = rows.join(keys, keys.columns, "left_anti").unionByName(self._scan(schema, *layer["rows"]))
-        return rows.select(*(f"`{name}`" for name in schema.names))
-
-    def _deleted(self, layer: dict) -> DataFrame:
-        return self._scan(StructType.fromJson(layer["key"]), layer["deleted"])
-
-    def _scan(self, schema: StructType, *names: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._path, names))
+        schema, paths = self._contents()
+        matches = self._scan(schema, paths).select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "semi")
+        touched = {_file_id(unquote(path)) for path, in matches.select("file_path").distinct().collect()}
+        rewritten, kept = [], []
+        for path in paths:
+            files = self._files(path)
+            rewritten += (hit := [file for file in files if _file_id(file) in touched])
+            kept += sorted(set(files) - set(hit)) if hit else [path]
+        survivors = self._scan(schema, rewritten).join(keys, keys.columns, "anti")
+        written = self._store(_writer(_conform(rows, schema).unionByName(survivors)).parquet)
+        return self._commit(schema, [*kept, written], label)
+
+    def _files(self, path: str) -> list[str]:
+        if path.endswith(".parquet"):
+            return [path]
+        names = (name for name in (self._root / path).names() if not name.startswith("_"))
+        return [file for name in names for file in self._files(f"{path}/{name}")]
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*((self._root / path).path for path in paths))
 
     def _store(self, write: Callable[[str], None]) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        write(self._path(name))
-        return name
+        path = f"{self.name}/data-{uuid.uuid4().hex}"
+        write((self._root / path).path)
+        return path
 
-    def _path(self, name: str) -> str:
-        return name if "/" in name else (self.folder / name).path
+    def _commit(self, schema: StructType, paths: list[str], label: str | None = None) -> DataFrame:
+        self._switch({"label": label, "paths": paths, "schema": schema.toNullable().jsonValue()})
+        return self._scan(schema, paths)
 
-    def _has(self, label: str | None) -> bool:
-        return label is not None and self.exists() and self._manifest()["label"] == label
+    def _switch(self, manifest: dict) -> None:
+        self._manifest_file(self.version() + 1).publish_json(manifest)
+
+    def _contents(self) -> tuple[StructType, list[str]]:
+        manifest = self._manifest()
+        return StructType.fromJson(manifest["schema"]), manifest["paths"]
 
     def _manifest(self) -> dict:
         version = self.version()
@@ -215,23 +166,23 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         return self._manifest_file(version).read_json()
 
-    def _commit(self, schema: dict | None, layers: list[dict], label: str | None) -> dict:
-        manifest = {"label": label, "layers": layers, "schema": schema}
-        self._manifest_file(self.version() + 1).publish_json(manifest)
-        return manifest
-
     def _manifest_file(self, version: int) -> Location:
         return self.folder / "_versions" / f"{version:010d}.json"
 
 
+def _file_id(path: str) -> tuple[str, str]:
+    """A file's folder and name, which Spark makes unique, however the rest of its path is spelt."""
+    folder, name = posixpath.split(path)
+    return posixpath.basename(folder), name
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Coordinates hardly repeat, so Parquet is spared the attempt to build dictionaries of them."""
     paths = (f"{name}{3 * '.list.element'}.{axis}" for name, kind in rows.dtypes if kind == SHAPE for axis in "xy")
     return rows.write.options(**{f"parquet.enable.dictionary#{path}": "false" for path in paths})
 
 
-def _conform(rows: DataFrame, manifest: dict) -> DataFrame:
-    schema = StructType.fromJson(manifest["schema"])
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if sorted(rows.columns) != sorted(schema.names):
         raise ValueError(f"the table has the columns {sorted(schema.names)}, the rows have {sorted(rows.columns)}")
     return rows.to(schema)

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from landsieve.plans import backup
 from landsieve.runtime import discarding_intermediates, materialize, pin, shared_folder, spread, stored_bytes, together
-from landsieve.sources import warehouse as warehouse_module
+from landsieve.sources.warehouse import Warehouse
 
 
 def numbers(spark, *values, tag="old"):
@@ -38,41 +39,35 @@ def test_append_matches_columns_by_name_and_counts_a_label_once(spark, warehouse
         table.append(numbers(spark, 3).drop("tag"))
 
 
-def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "WRITES_PER_FOLD", 3)
-    for number in range(13):
-        rows = warehouse["t"].append(numbers(spark, number))
-    assert listed(rows) == [(number, "old") for number in range(13)]
-    assert len(warehouse["t"].folders()) == 4
+def as_plain_parquet(table) -> list[tuple]:
+    files = (pq.read_table(path, partitioning=None) for path in table.paths())
+    return sorted((row["n"], row["tag"]) for rows in files for row in rows.to_pylist())
 
 
-@pytest.mark.parametrize(("n_rows", "rewritten"), [(200_000, False), (5, True)])
-def test_updates_are_folded_and_only_rewrite_a_table_that_they_rival(spark, warehouse, monkeypatch, n_rows, rewritten):
-    monkeypatch.setattr(warehouse_module, "WRITES_PER_FOLD", 3)
+def test_any_reader_gets_the_rows_from_the_current_paths(spark, warehouse):
     table = warehouse["t"]
-    table.replace(spark.range(n_rows).selectExpr("int(id) AS n", "'old' AS tag"))
-    (base,) = table.folders()
-    for tag, keys, added in (("a", [0, 1], [1]), ("b", [1, 2], [2]), ("c", [0], [0])):
+    table.replace(numbers(spark, 0, 1, 2))
+    table.append(numbers(spark, 3))
+    for tag, keys, added in (("a", [0, 1], [1]), ("b", [1, 2], [2]), ("c", [0, 9], [0])):
         table.update(numbers(spark, *keys).select("n"), numbers(spark, *added, tag=tag))
-    assert listed(table.read().where("n < 4")) == [(0, "c"), (2, "b"), (3, "old")]
-    assert (base not in table.folders(), len(table.folders())) == (rewritten, 1 if rewritten else 3)
+    expected = [(0, "c"), (2, "b"), (3, "old")]
+    assert listed(table.read()) == listed(spark.read.parquet(*table.paths())) == as_plain_parquet(table) == expected
 
 
-def test_a_clone_changes_without_its_source(spark, warehouse, tmp_path):
-    source = str(tmp_path / "source")
-    numbers(spark, 1, 2).write.parquet(source)
-    files = sorted(Path(source).iterdir())
-    warehouse["t"].clone(source, numbers(spark, 1).schema)
-    warehouse["t"].update(numbers(spark, 1).select("n"), numbers(spark, 3))
-    assert listed(warehouse["t"].read().select("n")) == [(2,), (3,)]
-    assert sorted(Path(source).iterdir()) == files
+def test_an_update_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "ware house 100%"))["t"]
+    before = table.replace(spark.range(400, numPartitions=4).selectExpr("int(id) AS n", "'old' AS tag"))
+    after = table.update(numbers(spark, 150, 151).select("n"), numbers(spark, 150, tag="new"))
+    assert listed(after) == [(n, "new" if n == 150 else "old") for n in range(400) if n != 151]
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 3
 
 
-def test_distribute_fills_every_table_and_leaves_nothing_else(spark, warehouse):
-    columns = {"odd": ["n", "tag"], "even": ["tag", "n"], "none": ["n"]}
+def test_distribute_fills_every_table(spark, warehouse):
+    columns = {"odd": ["n", "tag"], "even": ["tag", "n"], "none": ["n", "tag"]}
     written = warehouse.distribute(numbers(spark, 1, 2, 3), F.expr("if(n % 2 = 1, 'odd', 'even')"), columns)
     assert [listed(rows) for rows in written.values()] == [[(1, "old"), (3, "old")], [("old", 2)], []]
-    assert warehouse.root.names() == sorted(columns)
+    assert [as_plain_parquet(warehouse[name]) for name in columns] == [[(1, "old"), (3, "old")], [(2, "old")], []]
+    assert warehouse.names() == sorted(columns)
 
 
 def test_restore_needs_only_the_backup_and_refuses_a_damaged_one(spark, warehouse):
