@@ -45,7 +45,10 @@ class Rules:
 
 @dataclass(frozen=True)
 class Columns:
-    """What a monitoring profile calls the columns that the cleaning needs."""
+    """What a monitoring profile calls the columns that the cleaning needs.
+
+    ``date`` may also be an SQL expression, such as ``to_date(seen, 'dd/MM/yyyy')`` for a date stored as text.
+    """
 
     key: str = "object_id"
     uuid: str = "uuid"
@@ -76,7 +79,7 @@ class Tables:
 
 
 class Setting(Enum):
-    """Spark settings that bound the work of one task. None of them changes which ground is found."""
+    """Spark settings that bound the work of one task. None of them changes a result."""
 
     # Cells are 2 ** -level degrees wide until crowding splits them; level 5 is about 3.5 km.
     GRID_LEVEL = ("spark.landsieve.grid.level", 5)
@@ -87,8 +90,6 @@ class Setting(Enum):
     FRAGMENT_VERTICES = ("spark.landsieve.fragment.maxVertices", 4096)
     # A shape with more copies is measured once for all of them.
     SHAPE_COPIES = ("spark.landsieve.shape.maxCopies", 4)
-    # A dissolved piece with more vertices is stored as several rows.
-    ROW_VERTICES = ("spark.landsieve.row.maxVertices", 4_000_000)
     # A join key with more rows is salted, unless one task could take its whole table.
     KEY_ROWS = ("spark.landsieve.key.maxRows", 50_000)
     TASK_BYTES = ("spark.landsieve.task.maxBytes", 16 * 2**20)
@@ -97,8 +98,6 @@ class Setting(Enum):
     # Nothing larger is broadcast: counted in rows for lists of keys, else in stored bytes.
     BROADCAST_ROWS = ("spark.landsieve.broadcast.maxRows", 500_000)
     BROADCAST_BYTES = ("spark.landsieve.broadcast.maxBytes", 10 * 2**20)
-    # An export that is larger goes on in further archives.
-    ARCHIVE_BYTES = ("spark.landsieve.archive.maxBytes", 256 * 2**20)
 
     def __init__(self, key: str, default: int) -> None:
         self.key = key

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
-from urllib.parse import unquote
+from typing import Any, BinaryIO
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,8 +54,9 @@ class Location:
         reader = _java(self.spark, "parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._file_system.getConf(), self._hadoop_path).getBlocks().size()
 
-    def make_folder(self) -> None:
+    def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
+        return self
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
@@ -87,6 +91,30 @@ class TemporaryFolder(Location):
         self._file_system.delete(self._hadoop_path, True)
 
 
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder, given by its qualified path, in which tasks read and write whole files."""
+
+    path: str
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[BinaryIO]:
+        """Write a file that appears in one step. A task that is lost or run twice leaves at most a hidden draft."""
+        file_system, folder = self._open()
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft) as output:
+            yield output
+        file_system.move(draft, f"{folder}/{name}")
+
+    def read(self, name: str) -> bytes:
+        file_system, folder = self._open()
+        with file_system.open_input_stream(f"{folder}/{name}", compression=None) as source:
+            return source.readall()
+
+    def _open(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(quote(self.path.replace("s3a://", "s3://"), safe=":/@"))
+
+
 def input_paths(rows: DataFrame) -> list[str]:
     """``rows.inputFiles()`` as plain paths, fetched from the JVM in one call instead of one per file."""
     joined = _java(rows.sparkSession, "hadoop.util.StringUtils").join(" ", rows._jdf.inputFiles())

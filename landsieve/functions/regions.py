@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 from landsieve.functions.columns import ColumnFunction, column_function
 from landsieve.functions.shapes import BOX, SHAPE
 from landsieve.kernels import probes, rings
-from landsieve.kernels.areas import area_deg2, area_m2, scan_lines, scanned_area, shared_m2, split_m2
+from landsieve.kernels.areas import area_deg2, area_m2, shared_m2, split_m2
 from landsieve.kernels.arrow import nest, read_outlines, struct, unnest, write_outlines, write_shapes, write_text
-from landsieve.kernels.edges import NOISE, Edges, bounds, changes, merge, present, total
-from landsieve.kernels.overlay import both, cut_to_cells, either, first_only, overlay, overlay_on, touches
-from landsieve.kernels.regions import faults, of_shapes, of_stacks, overlap_leaders, patches_of, with_covers
+from landsieve.kernels.edges import (
+    NOISE, Edges, bounds, changes, expand, meeting_boxes, merge, present, regroup, split, total,
+)
+from landsieve.kernels.overlay import (
+    PILE_NEIGHBOURS, both, cut_to_cells, either, first_only, overlay, overlay_on, touches,
+)
+from landsieve.kernels.regions import covered_m2, faults, of_shapes, of_stacks, overlap_leaders, patches_of, with_covers
 
 FRAGMENT = f"box:{BOX},area_m2:double,vertices:bigint,outline:binary"
 PLACED_FRAGMENT = f"{FRAGMENT},cell_x:int,cell_y:int,cell_level:int"
 SEAM = "struct<vertical:boolean,line:double,begin:double,end:double>"
 
-# Scan lines per outline: for the share of a single one, and for a total in which errors cancel.
-SHARE_LINES, TOTAL_LINES = 14, 6
-
 
 class Contact(IntEnum):
     """How two regions meet, from weakest to strongest."""
@@ -107,9 +108,13 @@ def same_region(shapes, others):
 
 
 @column_function(f"array<struct<is_first:boolean,{PLACED_FRAGMENT}>>")
-def cut_shape(shapes, level, sliver_m2=None):
-    """The parts of a shape's region in the cells of a grid."""
-    parts, row = _cut(of_shapes(shapes, sliver_m2), np.full(len(shapes), level))
+def cut_shape(shapes, level, sliver_m2=None, vast_level=None):
+    """The parts of a shape's region in the cells of a grid, or of ``vast_level`` if it is wider than those."""
+    region, levels = of_shapes(shapes, sliver_m2), np.full(len(shapes), level)
+    if vast_level is not None:
+        box = bounds(region, len(shapes))
+        levels[(box[2:] - box[:2]).max(axis=0) > 0.5**vast_level] = vast_level
+    parts, row = _cut(region, levels)
     return nest(struct(is_first=changes(row), **parts), row, len(shapes))
 
 
@@ -197,11 +202,21 @@ def patches(stacks, levels):
     return nest(seamed, row, len(stacks))
 
 
-@column_function("array<double>")
-def patch_areas(stacks):
-    """The area of each connected part of the union of a list of outlines."""
-    edges, row = patches_of(stacks)
-    return nest(pa.array(area_m2(edges, len(row))), row, len(stacks))
+@column_function("struct<rim:binary,seams:array<binary>>")
+def open_seams(outlines, levels):
+    """A fragment's outline without the edges on its cell's border, and each of those as a path of its own."""
+    edges, n = read_outlines(outlines), len(outlines)
+    _, on_border = _seams(edges, (0.5 ** levels.to_numpy())[edges.owner])
+    seams = edges.take(on_border)
+    paths = write_outlines(seams._replace(owner=np.arange(seams.size)), seams.size)
+    return struct(rim=write_outlines(edges.take(~on_border), n), seams=nest(paths, seams.owner, n))
+
+
+@column_function(f"struct<shape:{SHAPE},area_m2:double>")
+def enclosed_shape(paths):
+    """The ground to the left of a list of paths that close up, as one valid multipolygon with its area."""
+    region = overlay(read_outlines(paths)).boundary(either)
+    return struct(shape=write_shapes(region, len(paths)), area_m2=area_m2(region, len(paths)))
 
 
 @column_function(f"struct<shape:{SHAPE},area_m2:double>")
@@ -212,30 +227,58 @@ def to_shape(stacks):
 
 
 @column_function("struct<inside_share:double>")
-def estimate_inside(outlines, stacks):
-    """The share of an outline that lies under any of its covers, estimated from scan lines."""
-    subject, n = read_outlines(outlines), len(outlines)
-    owner = subject.owner[changes(subject.owner)]
-    lines = scan_lines(owner, bounds(subject, n)[:, owner], SHARE_LINES)
-    inside, outside = scanned_area(merge(subject, read_outlines(stacks, tag=1)), lines, n, both, first_only)
-    return struct(inside_share=np.divide(inside, inside + outside, out=np.zeros(n), where=inside > 0))
+def estimate_inside(outlines, stacks, error):
+    """The share of an outline that lies under any of its covers, off by at most ``error``.
+
+    It is at least the largest share under one cover, and at most the sum of those shares. Only
+    where these are too far apart are the covers dissolved.
+    """
+    (covers, row), n = unnest(stacks), len(outlines)
+    own = area_m2(read_outlines(outlines), n)
+    inside, doubt = covered_m2(outlines, covers, row, np.arange(len(row)), own)
+    unsure = ~(doubt <= error * own)
+    inside[unsure] = shared_m2(read_outlines(outlines.filter(unsure)), of_stacks(stacks.filter(unsure)), unsure.sum())
+    return struct(inside_share=np.divide(inside, own, out=np.zeros(n), where=own > 0))
 
 
 @column_function("double")
-def estimate_union_m2(stacks):
-    """The summed area of some outlines, times the share of it that scan lines find distinct."""
+def estimate_union_m2(stacks, error):
+    """The area of the union of some outlines, off by at most the share ``error`` of it.
+
+    Each outline adds what the earlier ones do not cover. Only a list for which that stays in too
+    much doubt, or whose outlines form too many pairs, is dissolved.
+    """
     (members, row), n = unnest(stacks), len(stacks)
     edges = read_outlines(members)
-    lines = scan_lines(row, bounds(edges, len(row)), TOTAL_LINES)
-    summed = total(row, area_m2(edges, len(row)), n)
-    once, stacked = scanned_area(edges._replace(owner=row[edges.owner]), lines, n, either, np.add)
-    return pa.array(summed * np.divide(once, stacked, out=np.ones(n), where=stacked > 0))
+    own, (earlier, later) = area_m2(edges, len(row)), np.sort(meeting_boxes(row, bounds(edges, len(row)), 0.0), axis=0)
+    piled = np.bincount(row[later], minlength=n) > PILE_NEIGHBOURS * np.bincount(row, minlength=n)
+    few = ~piled[row[later]]
+    covered, doubt = covered_m2(members, members, later[few], earlier[few], own)
+    area, doubt = total(row, own - covered, n), total(row, doubt, n)
+    unsure = piled | ~(doubt <= error * (area - doubt))
+    area[unsure] = area_m2(of_stacks(stacks.filter(unsure)), unsure.sum())
+    return pa.array(area)
+
+
+@column_function("array<struct<tile_x:int,tile_y:int,border:binary>>")
+def borders_by_tile(shapes, level, margin):
+    """For each tile of a grid, the stretches of a region's boundary that come within ``margin`` degrees of it."""
+    edges = of_shapes(shapes)
+    steps = np.ceil(np.abs(edges.end - edges.start) * 2**level).astype(int).clip(1)
+    edge, step = expand(steps - 1, 1)
+    edges = split(edges, edge, edges.start[edge] + (edges.end - edges.start)[edge] * step / steps[edge])
+    west, south, east, north = np.floor((edges.boxes().T + margin * np.array([-1, -1, 1, 1])) * 2**level).astype(int).T
+    edge, x = expand(east - west + 1, west)
+    column, y = expand((north - south + 1)[edge], south[edge])
+    (row, x, y), tile = np.unique([edges.owner[edge[column]], x[column], y], axis=1, return_inverse=True)
+    borders = write_outlines(regroup(edges.take(edge[column]), tile), len(row))
+    return nest(struct(tile_x=x.astype(np.int32), tile_y=y.astype(np.int32), border=borders), row, len(shapes))
 
 
 @column_function("double")
-def depth_reached(outlines, shapes, depths):
-    """The largest of ``depths`` (degrees) to which an outline inside a shape reaches into it, or 0."""
-    return pa.array(probes.depth_reached(read_outlines(outlines), of_shapes(shapes), len(shapes), np.sort(depths)))
+def depth_reached(outlines, borders, depths):
+    """The largest of ``depths`` (degrees) by which some point of an outline clears some border paths, or 0."""
+    return pa.array(probes.depth_reached(read_outlines(outlines), read_outlines(borders), len(borders), np.sort(depths)))
 
 
 def _measure_cell(subjects, stacks, measure, dissolve, **options):

@@ -1,4 +1,4 @@
-"""Areas in the plane and on the ellipsoid: of a region, of what two regions share, and by estimate."""
+"""Areas in the plane and on the ellipsoid: of a region, and of what two regions share."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from landsieve.kernels.edges import NOISE, Edges, bounds, changes, crossings, expand, total
+from landsieve.kernels.edges import NOISE, Edges, bounds, changes, expand, total
 from landsieve.kernels.overlay import both, first_only, overlay_on
 
 # The GRS80 ellipsoid of EPSG:4674: semi-major axis in metres and squared eccentricity.
@@ -46,41 +46,15 @@ def area_m2(edges: Edges, n: int) -> np.ndarray:
 
 def shared_m2(a: Edges, b: Edges, n: int) -> np.ndarray:
     """The area in both of each owner's regions; exactly 0 if none of it is thicker than the noise."""
-    return _without_noise({both: _trapezoid_sum(a, b, n)}, a, b)[0]
+    return _without_noise({both: trapezoid_sum(a, b, n)}, a, b)[0]
 
 
 def split_m2(a: Edges, b: Edges, n: int) -> np.ndarray:
     """Two rows, each as exact as ``shared_m2``: the area of ``a`` inside ``b``, and that outside it."""
-    inside = _trapezoid_sum(a, b, n)
+    inside = trapezoid_sum(a, b, n)
     return _without_noise({both: inside, first_only: area_m2(a, n) - inside}, a, b)
 
 
-def scan_lines(owner: np.ndarray, box: np.ndarray, per_box: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lines through at least ``per_box`` bands of every box: owner, latitude and m² per degree."""
-    borders = np.linspace(box[1], box[3], per_box + 1, axis=1)
-    key = np.sort((owner[:, None] + 1j * borders).ravel(), kind="stable")
-    band = np.flatnonzero(key.real[1:] == key.real[:-1])
-    south, north = key.imag[band], key.imag[band + 1]
-    y = (south + north) / 2
-    return key.real[band].astype(int), y, (north - south) * m2_per_deg2(y)
-
-
-def scanned_area(edges: Edges, lines: tuple, n: int, *weights) -> list[np.ndarray]:
-    """Estimate areas from scan lines, once for each weight.
-
-    A weight is a function of the depths of the regions tagged 0 and 1 along a stretch of a line.
-    """
-    owner, y, scale = lines
-    edge, line, x = crossings(edges, owner, y)
-    order = np.argsort(line + 1j * x, kind="stable")
-    edge, line, x = edge[order], line[order], x[order]
-    # Every line leaves each region that it enters, so one running sum serves all lines.
-    rise = np.where(edges.end.imag < edges.start.imag, 1, -1)
-    depths = [np.cumsum((rise * (edges.tag == k))[edge]) for k in (0, 1)]
-    area = np.diff(x, append=0.0) * scale[line]
-    return [total(owner[line], area * weight(*depths), n) for weight in weights]
-
-
 def _without_noise(measured: dict[Callable, np.ndarray], a: Edges, b: Edges) -> np.ndarray:
     """Settle the areas of some parts of an overlay. Only owners in which one may be a sliver are overlaid."""
     areas = np.array(list(measured.values()))
@@ -94,7 +68,7 @@ def _without_noise(measured: dict[Callable, np.ndarray], a: Edges, b: Edges) ->
     return areas
 
 
-def _trapezoid_sum(a: Edges, b: Edges, n: int) -> np.ndarray:
+def trapezoid_sum(a: Edges, b: Edges, n: int) -> np.ndarray:
     """The area in both regions, without building it; NaN for owners with too many pairs of edges.
 
     A region is the ground west of its rising edges less that west of its falling ones. So what two

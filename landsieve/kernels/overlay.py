@@ -7,7 +7,6 @@ the set of edges that have it on one side only. Results run with the region on t
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ from landsieve.kernels.edges import (
 )
 
 RAYS_PER_PASS = 16384
-PASSES_PER_TOLERANCE = 8
+NODING_PASSES = 100
 # In degrees: more than arithmetic moves a vertex, and more than any snapping does.
 ROUNDING, NEAR = 1e-12, 1e-6
 # A region with more neighbours than this is in a pile, and piles are united a few at a time. On a
@@ -300,15 +299,13 @@ def undirected_key(edges: Edges) -> np.ndarray:
 def _node(*operands: Edges) -> Edges:
     """Tag edges by operand, then snap and split them until they meet only at their ends.
 
-    Moving a vertex can cause new contacts, so an owner is finished only after a pass that finds
-    none. One that does not come to rest goes on with a coarser tolerance.
+    Moving a vertex can cause new contacts, so an owner is finished only after a pass that finds none.
     """
     edges = merge(*(part._replace(tag=np.full(part.size, k, np.int8)) for k, part in enumerate(operands)))
     finished, nodes = [], 0
-    for passes in itertools.count():
-        tolerance = NOISE * 2 ** (passes // PASSES_PER_TOLERANCE)
-        count, edges = edges.size, snap(edges, tolerance)
-        index, point, _ = meetings(edges, tolerance)
+    for _ in range(NODING_PASSES):
+        count, edges = edges.size, snap(edges, NOISE)
+        index, point, _ = meetings(edges, NOISE)
         busy = np.isin(edges.owner, edges.owner[index])
         done = edges.take(~busy)
         finished.append(done._replace(tail=done.tail + nodes, head=done.head + nodes))
@@ -316,6 +313,7 @@ def _node(*operands: Edges) -> Edges:
             return merge(*finished)
         nodes += 2 * count
         edges = split(edges.take(busy), (np.cumsum(busy) - 1)[index], point)
+    raise ArithmeticError(f"the edges near {point[0].real}, {point[0].imag} do not come to rest within {NOISE} degrees")
 
 
 def _turn_round(edges: Edges, which: np.ndarray) -> Edges:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from landsieve.kernels.edges import Edges, crossings, expand, longitude_at
+from landsieve.kernels.edges import Edges, crossings, expand, longitude_at, present
 
 # A point counts as lying at a given depth if it falls short of it by no more than this share.
 DEPTH_SLACK = 0.01
@@ -20,7 +20,7 @@ def depth_reached(ground: Edges, border: Edges, n: int, depths: np.ndarray) -> n
     count = np.bincount(border.owner, minlength=n)
     first = np.cumsum(count) - count
     goals = np.append(depths, np.inf)
-    reached = np.zeros(n, int)
+    reached = len(depths) * (present(ground.owner, n) & (count == 0))
     waiting = [_trapezoids(ground)]
     while waiting:
         owner, quads = waiting.pop()

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from landsieve.kernels import rings
-from landsieve.kernels.areas import area_m2, shared_m2
+from landsieve.kernels.areas import area_m2, shared_m2, trapezoid_sum
 from landsieve.kernels.arrow import (
     nest, null_unless, read_outlines, read_shapes, slices, unnest, vertex_counts, write_outlines,
 )
@@ -65,6 +65,16 @@ def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> Iterato
         yield outlines[part], nest(covers.take(cover[pairs]), subject[pairs] - part.start, part.stop - part.start)
 
 
+def covered_m2(
+    outlines: pa.Array, covers: pa.Array, i: np.ndarray, j: np.ndarray, own_m2: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """About how much of each outline ``i[k]`` its covers ``j[k]`` hide, and the most that this is off; NaN if unknown."""
+    shared, least = _measure_pairs(trapezoid_sum, outlines, covers, i, j), np.zeros(len(own_m2))
+    np.fmax.at(least, i, shared)
+    most = np.minimum(total(i, shared, len(own_m2)), own_m2)
+    return (least + most) / 2, (most - least) / 2
+
+
 def faults(shapes: pa.Array) -> np.ndarray:
     """Each shape's position in ``rings.FAULTS``."""
     edges, ring_polygon, polygon_row = read_shapes(shapes)

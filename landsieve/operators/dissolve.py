@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.functions.columns import fields
+from landsieve.kernels.arrow import POINT
 from landsieve.kernels.edges import NOISE
 from landsieve.operators.graph import components
 from landsieve.operators.grid import CELL, Layer
-from landsieve.operators.skew import HotKeys, join_null_safe
+from landsieve.operators.skew import join_null_safe
 from landsieve.runtime import grouped, keep_apart, materialize, stored_bytes
 
 # Partial unions of a pile are merged this many at a time.
 UNIONS_PER_MERGE = 16
 
+# A row of Spark or Arrow holds at most this many bytes, and Spark takes 32 for a vertex.
+ROW_BYTES, BYTES_PER_VERTEX = 2**31, 32
+
 # Copies drop out, and the order makes results repeat to the last bit.
 DISTINCT_OUTLINES = "sort_array(collect_set(outline)) AS outlines"
 
@@ -63,32 +67,57 @@ def patches(layer: Layer, by: Sequence[str] = ()) -> tuple[Layer, DataFrame]:
 
     Patches are linked where they share a stretch of a cell border. Contact at a point is no link.
     """
-    numbered = materialize(
+    found = materialize(
         stacks(layer, by)
         .select(*by, *CELL, F.inline(regions.patches("outlines", "cell_level")))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
-    return Layer(numbered.drop("seams")), _seam_links(numbered, by)
+    return Layer(found.drop("seams")), _seam_links(found, by)
 
 
 def pieces(layer: Layer, by: Sequence[str] = ()) -> Layer:
     """The union of each group as disjoint patches, numbered by the connected ``piece`` they form."""
-    parts, links = patches(layer, by)
-    numbered = parts.rows.join(components(links), "node", "left").withColumn("piece", F.coalesce("component", "node"))
-    return Layer(numbered.drop("node", "component"))
+    return numbered(*patches(layer, by))
+
+
+def numbered(parts: Layer, links: DataFrame) -> Layer:
+    """Patches with the number of the ``piece`` that their links make them part of."""
+    rows = parts.rows.join(components(links), "node", "left").withColumn("piece", F.coalesce("component", "node"))
+    return Layer(rows.drop("node", "component"))
 
 
 def piece_polygons(parts: Layer) -> DataFrame:
-    """One valid polygon per piece, as ``shape`` and ``area_m2`` beside the layer's attributes.
+    """One row per piece, with its valid polygon as ``shape`` and its ``area_m2`` beside the layer's attributes.
 
-    A piece with more vertices than one row may hold is given as several rows, which are cut at
-    cell borders and share its number.
+    Only a piece's boundary is collected: the cell borders inside it cancel out beforehand. Raises
+    ValueError if that boundary is more than one row can hold.
     """
-    limit, vast = Setting.ROW_VERTICES.of(parts.rows.sparkSession), HotKeys(["piece"])
+    by, paths = parts.attributes, boundary_paths(parts)
     # No vertex is stored in less than a byte.
-    if stored_bytes(parts.rows) > limit:
-        vast = HotKeys.find(parts.rows, ["piece"], limit, weight="vertices")
-    return assemble(vast.scatter(parts.rows, CELL), [*parts.attributes, "salt"]).drop("salt")
+    if stored_bytes(parts.rows) > ROW_BYTES / BYTES_PER_VERTEX:
+        paths = materialize(paths)
+        sizes = paths.groupBy("piece").agg(F.expr(f"sum(length(outline)) DIV {POINT.itemsize} AS vertices"))
+        if vast := sizes.where(f"vertices * {BYTES_PER_VERTEX} > {ROW_BYTES}").first():
+            raise ValueError(f"piece {vast.piece} has about {vast.vertices} vertices, which no row can hold")
+    stacked = grouped(paths, *by).agg(F.expr(DISTINCT_OUTLINES))
+    return stacked.select(*by, fields(regions.enclosed_shape("outlines")))
+
+
+def boundary_paths(parts: Layer) -> DataFrame:
+    """The paths, as ``outline``, that bound each group of disjoint fragments, without seams that run both ways."""
+    by, size = parts.attributes, POINT.itemsize
+    opened = parts.rows.select(*by, fields(regions.open_seams("outline", "cell_level")))
+
+    def backwards(edge: str) -> str:
+        return f"concat(substr({edge}, {size + 1}, {size}), substr({edge}, 1, {size}), substr({edge}, {2 * size + 1}))"
+
+    open_seams = (
+        opened.select(*by, F.explode("seams").alias("seam"))
+        .groupBy(*by, F.expr(f"least(seam, {backwards('seam')}) AS edge"))
+        .agg(F.expr(f"sum(if(seam < {backwards('seam')}, 1, -1)) AS direction")).where("direction != 0")
+        .selectExpr(*by, f"if(direction > 0, edge, {backwards('edge')}) AS outline")
+    )
+    return open_seams.union(opened.where("length(rim) > 0").select(*by, "rim"))
 
 
 def assemble(fragments: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
@@ -126,10 +155,10 @@ def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stacked.select(*keys, "salt", regions.union("outlines")["outline"].alias("outline"))
 
 
-def _seam_links(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
+def _seam_links(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pairs of patches that face each other over a cell border, where their edges run opposite ways."""
-    level = Setting.GRID_LEVEL.of(numbered.sparkSession)
-    seams = numbered.selectExpr(*by, "node", "inline(seams)")
+    level = Setting.GRID_LEVEL.of(parts.sparkSession)
+    seams = parts.selectExpr(*by, "node", "inline(seams)")
     place = [*by, "vertical", "line", f"floor((begin + end) / 2 * pow(2, {level})) AS stretch"]
     rising = seams.where("begin < end").selectExpr(*place, "node AS a", "begin AS low_a", "end AS high_a")
     falling = seams.where("begin > end").selectExpr(*place, "node AS b", "end AS low_b", "begin AS high_b")

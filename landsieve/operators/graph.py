@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landsieve.config import Setting
 from landsieve.kernels.edges import connected, expand
-from landsieve.operators.skew import lookup
+from landsieve.operators.skew import broadcast_if_few, lookup
 from landsieve.runtime import materialize
 
 
@@ -52,7 +52,8 @@ def shortest_chains(
 
     Sources have 1 hop. Links are ordered by the columns ``near`` and cut into blocks of bounded
     size. A pass follows chains to their end within each block, so the number of passes depends on
-    how often a chain changes blocks and not on its length.
+    how often a chain changes blocks and not on its length. It shuffles only the blocks that hold a
+    node which the last pass improved.
 
     ``leap`` stands in for links that are too many to list. It is given the nodes that a pass has
     improved, and returns their neighbours with the hops and the origin that these get from them.
@@ -69,8 +70,13 @@ def shortest_chains(
     best = frontier = materialize(sources).selectExpr("node", "1 AS hops", "node AS origin")
     while True:
         starts = lookup(members, frontier, ["node"], "inner") if n_blocks > 1 else members.join(frontier, "node")
+        active = links
+        if n_blocks > 1:
+            starts = materialize(starts)
+            blocks = broadcast_if_few(starts.selectExpr("reached_block AS block").distinct(), n_blocks)
+            active = links.join(blocks, "block", "left_semi")
         found = (
-            links.groupBy("block")
+            active.groupBy("block")
             .cogroup(starts.groupBy("reached_block"))
             .applyInArrow(_follow_chains, "node bigint, hops int, origin bigint")
         )

@@ -29,6 +29,8 @@ FRAGMENT = ["is_first", "box", "area_m2", "vertices", "outline"]
 
 FINEST_LEVEL = 20
 LEVELS_PER_SPLIT = 4
+# A shape is vast if it is wider than the cells of a grid that is this many levels coarser.
+LEVELS_PER_CUT = 6
 # A cell may hold as many vertices as this number of the largest fragments allowed.
 LARGE_FRAGMENTS_PER_CELL = 16
 # The widest box may span this many cells of the grid that boxes start on.
@@ -56,17 +58,41 @@ class Layer:
         return replace(self, rows=self.rows.selectExpr(*attributes, *geometry))
 
 
-def cut(rows: DataFrame, shape: str, sliver_m2: float | None = None, level: int | None = None) -> DataFrame:
+def cut(
+    rows: DataFrame, shape: str, sliver_m2: float | None = None, level: int | None = None, vast_level: int | None = None
+) -> DataFrame:
     """Replace a shape column by one row for each cell that its region overlaps.
 
     Rows with an empty region vanish. Of the fragments of one region, exactly one ``is_first``.
     """
     level = Setting.GRID_LEVEL.of(rows.sparkSession) if level is None else level
-    fragments = F.inline(regions.cut_shape(shape, level=level, sliver_m2=sliver_m2))
+    fragments = F.inline(regions.cut_shape(shape, level=level, sliver_m2=sliver_m2, vast_level=vast_level))
     others = [name for name in rows.columns if name != shape]
     return spread(rows).select(*others, fragments)
 
 
+def cut_stored(rows: DataFrame, shape: str, sliver_m2: float | None = None) -> DataFrame:
+    """As ``cut``, but computed at once and fit for shapes of any size.
+
+    A vast shape is first cut coarsely. Its coarse fragments are then dealt out, so that many tasks
+    share the work of cutting it to cells.
+    """
+    level = Setting.GRID_LEVEL.of(rows.sparkSession)
+    fragments = materialize(cut(rows, shape, sliver_m2, level, vast_level=level - LEVELS_PER_CUT))
+    coarse = fragments.where(f"cell_level < {level}")
+    if not coarse.count():
+        return fragments
+    refined = _cut_finer(keep_apart(coarse, *CELL).withColumn("finer", F.lit(LEVELS_PER_CUT)))
+    return fragments.where(f"cell_level = {level}").unionByName(materialize(refined))
+
+
+def on_usual_grid(layer: Layer) -> DataFrame:
+    """A layer's fragments in the cells of ``cut``, so that they can be aligned again with other tables."""
+    level = Setting.GRID_LEVEL.of(layer.rows.sparkSession)
+    lifted = layer.rows.selectExpr("*", *enclosing_tile(level)).drop(*CELL).withColumn("cell_level", F.lit(level))
+    return lifted.withColumnsRenamed({"tile_x": "cell_x", "tile_y": "cell_y"}).withColumn("is_first", F.lit(True))
+
+
 def align(*fragments: DataFrame) -> list[Layer]:
     """Turn results of ``cut`` into layers that share one set of cells, none of them overfull."""
     return align_stored(*materialize_all(*fragments))

@@ -32,27 +32,27 @@ IN_CORNER_CELL = " AND ".join(
 OUTSIDE_M2 = "if(inside_m2 > 0, outside_m2, area_m2)"
 
 
-def pairs(left: Layer, right: Layer, measure: ColumnFunction | None = None) -> DataFrame:
+def pairs(left: Layer, right: Layer, measure: ColumnFunction | None = None, on: Sequence[str] = ()) -> DataFrame:
     """One row per pair of fragments whose boxes meet: the cell, both sides' attributes, the measure.
 
     Filters on the attributes are applied before the measure. A cell with piles is joined in blocks
-    of bounded size.
+    of bounded size. Both sides must also agree in the attributes ``on``, by which piles are then keyed.
     """
-    a, b, keys = _side(left, "a"), _side(right, "b"), CELL
+    a, b, keys = _side(left, "a"), _side(right, "b"), [*CELL, *on]
     if left.piles or right.piles:
-        keys, by = [*CELL, *BLOCK], ([*left.attributes, "box_a"], [*right.attributes, "box_b"])
+        keys, by = [*keys, *BLOCK], ([*left.attributes, "box_a"], [*right.attributes, "box_b"])
         a, b = in_blocks((a, b), (left.piles, right.piles), by)
     met = a.join(b, keys).where(f"{BOXES_MEET} AND {IN_CORNER_CELL}" if left.replicated else BOXES_MEET)
     measured = [fields(measure("outline_a", "outline_b"))] if measure else []
-    return met.select(*CELL, *left.attributes, *right.attributes, *measured)
+    return met.select(*CELL, *dict.fromkeys(left.attributes + right.attributes), *measured)
 
 
-def overlaps(left: Layer, right: Layer) -> DataFrame:
+def overlaps(left: Layer, right: Layer, on: Sequence[str] = ()) -> DataFrame:
     """One row per combination of attributes whose regions overlap, with their ``shared_m2``."""
     return (
-        pairs(left, right, regions.shared_area)
+        pairs(left, right, regions.shared_area, on)
         .where("shared_m2 > 0")
-        .groupBy(*left.attributes, *right.attributes)
+        .groupBy(*dict.fromkeys(left.attributes + right.attributes))
         .agg(F.expr("sum(shared_m2) AS shared_m2"))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from landsieve.functions import regions
 from landsieve.functions.attributes import is_of_year
 from landsieve.functions.columns import fields
 from landsieve.functions.shapes import bounding_box
+from landsieve.kernels.edges import NOISE
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import CELL, Layer
-from landsieve.runtime import materialize, materialize_all, spread, stored_bytes
+from landsieve.operators.skew import lookup
+from landsieve.runtime import materialize, once, spread, stored_bytes, together
 from landsieve.sources.archives import Unpacked
 from landsieve.sources.warehouse import Table, Warehouse
 
@@ -26,29 +28,36 @@ BLOCK_BITS = 8
 MUCH_LARGER = 8
 
 
-@dataclass(frozen=True)
 class Mask:
-    """The ground of a mask as grid fragments, ready to be laid over alerts."""
+    """The ground of a mask as grid fragments, ready to be laid over alerts.
 
-    fragments: DataFrame
+    Given a function instead of the fragments, it calls that when they are first needed.
+    """
+
+    def __init__(self, fragments: DataFrame | Callable[[], DataFrame]) -> None:
+        self._cut = (lambda: fragments) if isinstance(fragments, DataFrame) else once(fragments)
+
+    @property
+    def fragments(self) -> DataFrame:
+        return self._cut()
 
     @classmethod
     def of_year(cls, features: DataFrame, rules: Rules, *columns: Column | str) -> Mask:
         """The polygons above the sliver size of the year's features, with some of their columns."""
-        return cls(grounds(of_year(features, rules), rules, *columns))
+        return cls(lambda: grounds(of_year(features, rules), rules, *columns))
 
     @classmethod
     def prepared(cls, polygons: DataFrame) -> Mask:
         """All ground of an already prepared mask, whose pieces may be of any size."""
-        return cls(grid.cut(polygons.select("geom"), "geom"))
+        return cls(lambda: grid.cut_stored(polygons.select("geom"), "geom"))
 
     def stored(self) -> Mask:
-        """Cut the mask once, for use against many small batches of alerts."""
+        """Cut the mask now, for use against many small batches of alerts."""
         return Mask(materialize(self.fragments))
 
     def align(self, subject: DataFrame) -> list[Layer]:
         """The layers of some other fragments and of the mask, on common cells."""
-        subject, fragments = materialize_all(subject, self.fragments)
+        subject, fragments = together(subject.sparkSession, lambda: materialize(subject), lambda: self.stored().fragments)
         if stored_bytes(fragments) > MUCH_LARGER * stored_bytes(subject):
             fragments = grid.in_cells_of(fragments, subject)
         return grid.align(subject, fragments)
@@ -67,7 +76,7 @@ def of_year(features: DataFrame, rules: Rules) -> DataFrame:
 
 def grounds(features: DataFrame, rules: Rules, *columns: Column | str) -> DataFrame:
     """Fragments of each feature's ground: the union of its polygons above the sliver size."""
-    return grid.cut(features.select(*columns, "geom"), "geom", rules.sliver_m2)
+    return grid.cut_stored(features.select(*columns, "geom"), "geom", rules.sliver_m2)
 
 
 def marked_grounds(features: DataFrame, rules: Rules) -> DataFrame:
@@ -89,10 +98,15 @@ def clean_polygons(features: DataFrame, rules: Rules) -> DataFrame:
     return measured.where(F.col("area_m2") > rules.sliver_m2)
 
 
+def class_patches(mask: Mask) -> tuple[Layer, DataFrame]:
+    """Ground that carries ``class_name``, dissolved by exact class within each cell, and the links between cells."""
+    (layer,) = grid.align(mask.fragments)
+    return dissolve.patches(layer, ["class_name"])
+
+
 def class_pieces(mask: Mask) -> Layer:
     """Ground that carries ``class_name``, dissolved by exact class and numbered by connected piece."""
-    (layer,) = grid.align(mask.fragments)
-    return dissolve.pieces(layer, ["class_name"])
+    return dissolve.numbered(*class_patches(mask))
 
 
 def prepare(features: DataFrame, rules: Rules) -> DataFrame:
@@ -115,8 +129,8 @@ def prepare_with_sources(features: DataFrame, rules: Rules) -> DataFrame:
 
 def as_prepared(pieces: Layer, edition: int = 1) -> DataFrame:
     """Rows for a prepared mask table, in which ``edition`` and ``piece`` identify a piece."""
-    return dissolve.piece_polygons(pieces).selectExpr(
-        f"{edition} AS edition", *pieces.attributes, "area_m2 / 1e4 AS area_ha", "shape AS geom"
+    return dissolve.piece_polygons(pieces).withColumn("box", bounding_box("shape")).selectExpr(
+        f"{edition} AS edition", *pieces.attributes, "area_m2 / 1e4 AS area_ha", "box", "shape AS geom"
     )
 
 
@@ -130,10 +144,15 @@ def piece_totals(prepared: DataFrame) -> DataFrame:
 def merge_into(table: Table, addition: Mask) -> DataFrame:
     """Dissolve more ground, which carries ``class_name``, into a prepared mask table; returns the table.
 
-    Only the stored pieces that a new polygon of their class overlaps or abuts are replaced.
+    Only the stored pieces whose box meets new ground of their class are cut, and only those that it
+    overlaps or abuts are replaced.
     """
     stored, key = table.read(), ["edition", "piece"]
-    new, old = materialize_all(addition.fragments, grid.cut(stored.select(*key, "class_name", "geom"), "geom"))
+    new = materialize(addition.fragments)
+    boxes = stored.select(*key, "class_name", "box"), new.selectExpr("class_name AS new_class", "box")
+    met = joins.pairs(*grid.align_boxes(*boxes, margin=NOISE, level=grid.level_for_boxes(*boxes)))
+    near = materialize(met.where("class_name <=> new_class").select(*key).distinct())
+    old = grid.cut_stored(lookup(stored.select(*key, "class_name", "geom"), near, key, "left_semi"), "geom")
     old_layer, new_layer = joins.align_for_contact(old, new.withColumnRenamed("class_name", "new_class"))
     reached = materialize(
         joins.contacts(old_layer, new_layer)

@@ -26,13 +26,10 @@ def dissolved_area(features: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def estimated_area(features: DataFrame, rules: Rules) -> DataFrame:
-    """Per class: its polygons above the sliver size and a scan-line estimate of their union's area.
-
-    Only the overlap is estimated, so a class whose polygons are apart or exact copies has no error.
-    """
+def estimated_area(features: DataFrame, rules: Rules, error: float = 0.015) -> DataFrame:
+    """Per class: its polygons above the sliver size, and their union's area to within the share ``error``."""
     layer = _polygon_layer(features, rules)
-    cells = dissolve.stacks(layer, ["class_name"]).withColumn("m2", regions.estimate_union_m2("outlines"))
+    cells = dissolve.stacks(layer, ["class_name"]).withColumn("m2", regions.estimate_union_m2("outlines", error=error))
     # Decimals add up to the same total in any order.
     estimates = cells.groupBy("class_name").agg(F.expr("double(sum(CAST(m2 AS decimal(24, 4)))) / 1e4 AS dissolved_ha"))
     return join_null_safe(_polygon_totals(layer), estimates, ["class_name"]).drop("summed_ha")

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,11 @@ NUMBERS = {
     "year_cosine": "cos(2 * pi() * dayofyear(date(data_img)) / 365.25)",
 }
 CATEGORIES = ("satellite", "sensor")
-# Only the most frequent category values get a weight. Rare and unseen ones share the baseline.
-WEIGHTED_VALUES = 64
+# Every category value is hashed to one of this many weights, so the model's size does not grow with the data.
+CATEGORY_WEIGHTS = 2**14
 REGULARIZATION = 0.01
 # The optimizer adds up floats in the order in which tasks finish; rounding keeps that from the scores.
-WEIGHT_DIGITS = 5
+SCORE_DIGITS = 5
 
 
 def impute_class(alerts: DataFrame, rules: Rules, train_before: date) -> DataFrame:
@@ -58,7 +59,7 @@ def forecast_confirmation(alerts: DataFrame, features: DataFrame, rules: Rules)
 
 
 def _describe(alerts: DataFrame, categories: Sequence[str], *columns: Column) -> DataFrame:
-    """Each alert's id, its ``numbers``, its category values as ``tags``, and some more columns."""
+    """Each alert's id, its ``NUMBERS``, its category values as ``tags``, and some more columns."""
     shape = "ogr_geometry"
     measured = spread(alerts).select(
         "*",
@@ -67,25 +68,18 @@ def _describe(alerts: DataFrame, categories: Sequence[str], *columns: Column) ->
         shapes.ring_count(shape).alias("n_rings"),
         shapes.vertex_count(shape).alias("n_vertices"),
     )
-    numbers = ", ".join(f"coalesce(double({value}), 0)" for value in NUMBERS.values())
+    numbers = (F.expr(f"coalesce(double({value}), 0) AS {name}") for name, value in NUMBERS.items())
     tags = ", ".join(f"concat_ws('=', '{name}', {name})" for name in categories)
-    return materialize(
-        measured.select("object_id", F.expr(f"array({numbers}) AS numbers"), F.expr(f"array({tags}) AS tags"), *columns)
-    )
+    return materialize(measured.select("object_id", *numbers, F.expr(f"array({tags}) AS tags"), *columns))
 
 
 def _fit_and_score(examples: DataFrame) -> DataFrame:
     """Fit on the rows marked ``is_training``; give the id, label and probability of all others."""
-    training, others = examples.where("is_training"), examples.where("NOT is_training")
-    counted = training.selectExpr("explode(tags) AS tag").groupBy("tag").count()
-    frequent = [row.tag for row in counted.orderBy(F.desc("count"), "tag").take(WEIGHTED_VALUES)]
-    if not frequent:
+    hashed = HashingTF(inputCol="tags", outputCol="categories", numFeatures=CATEGORY_WEIGHTS).transform(examples)
+    vectors = VectorAssembler(inputCols=[*NUMBERS, "categories"], outputCol="features").transform(hashed)
+    training, others = vectors.where("is_training"), vectors.where("NOT is_training")
+    if training.isEmpty():
         return others.selectExpr("object_id", "label", "0.5D")
-
-    inputs = [F.expr(f"numbers[{k}]") for k in range(len(NUMBERS))]
-    inputs += [F.array_contains("tags", tag).cast("double") for tag in frequent]
-    vectors = training.select(array_to_vector(F.array(inputs)).alias("features"), F.expr("double(label) AS label"))
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=20, tol=1e-4).fit(vectors)
-    intercept, *weights = (round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
-    margin = sum((value * weight for value, weight in zip(inputs, weights)), intercept)
-    return others.select("object_id", "label", 1 / (1 + F.exp(-margin)))
+    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=20, tol=1e-4)
+    scored = learner.fit(training.selectExpr("features", "double(label) AS label")).transform(others)
+    return scored.select("object_id", "label", F.round(vector_to_array("probability")[1], SCORE_DIGITS))

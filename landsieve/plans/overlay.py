@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landsieve.config import Rules
+from landsieve.config import Rules, Setting
 from landsieve.functions import regions
 from landsieve.functions.shapes import bounding_box
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import Layer
 from landsieve.operators.piles import tally, touching
-from landsieve.operators.skew import lookup
+from landsieve.operators.skew import broadcast_if_few, lookup
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask, marked_grounds
-from landsieve.runtime import grouped, materialize, materialize_all, spread
+from landsieve.runtime import keep_apart, materialize, materialize_all, spread
 
 
 def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
@@ -31,12 +31,16 @@ def depths(alerts: DataFrame, mask: Mask, tolerances: Sequence[float]) -> DataFr
     """For each alert that overlaps the mask, the largest tolerance at which it still does, or 0.
 
     An alert overlaps at a tolerance if the mask reaches that many degrees into it from its boundary.
+    Each cell gets only the stretches of that boundary which lie within the largest tolerance of it.
     """
+    level, tile = Setting.GRID_LEVEL.of(alerts.sparkSession), ["object_id", "tile_x", "tile_y"]
     clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), regions.clip)
-    inside = clipped.where("inside_m2 > 0").select("object_id", "clipped")
+    inside = clipped.where("inside_m2 > 0").selectExpr("object_id", *grid.enclosing_tile(level), "clipped")
+    stretches = regions.borders_by_tile("ogr_geometry", level=level, margin=max(tolerances))
+    borders = spread(alerts).select("object_id", F.inline(stretches))
     return (
-        spread(alerts.select("object_id", "ogr_geometry")).join(inside, "object_id")
-        .select("object_id", regions.depth_reached("clipped", "ogr_geometry", depths=tuple(tolerances)).alias("depth"))
+        keep_apart(inside, *tile).join(borders, tile, "left")
+        .select("object_id", regions.depth_reached("clipped", "border", depths=tuple(tolerances)).alias("depth"))
         .groupBy("object_id")
         .agg(F.expr("max(depth) AS depth"))
     )
@@ -104,9 +108,8 @@ def inside(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
 
 def outside(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The alerts that overlap the mask, each with what is left of it as its shape, which may be empty."""
-    parts = _outside_parts(alerts, mask)
-    shapes = dissolve.assemble(parts, ["object_id"], "sum(area_m2) AS own_m2", "bool_or(overlaps) AS overlaps")
-    return _with_shapes(alerts, shapes.where("overlaps").selectExpr(
+    shapes = dissolve.assemble(_outside_parts(alerts, mask), ["object_id"], "sum(area_m2) AS own_m2")
+    return _with_shapes(alerts, shapes.selectExpr(
         "object_id", "shape", "own_m2 / 1e4 AS own_ha", "area_m2 / 1e4 AS outside_ha"
     ))
 
@@ -114,10 +117,9 @@ def outside(alerts: DataFrame, mask: Mask) -> DataFrame:
 def outside_fractions(alerts: DataFrame, mask: Mask) -> DataFrame:
     """Per alert that overlaps the mask: the connected parts of it that lie outside, if there are any."""
     return (
-        grouped(_outside_parts(alerts, mask), "object_id")
-        .agg(F.expr(dissolve.DISTINCT_OUTLINES), F.expr("bool_or(overlaps) AS overlaps"))
-        .where("overlaps")
-        .select("object_id", F.explode(regions.patch_areas("outlines")).alias("area_m2"))
+        dissolve.pieces(Layer(_outside_parts(alerts, mask)), ["object_id"]).rows
+        .groupBy("object_id", "piece")
+        .agg(F.expr("sum(area_m2) AS area_m2"))
         .groupBy("object_id")
         .agg(
             F.expr("count(*) AS n_fractions"),
@@ -149,20 +151,22 @@ def covered(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def estimated_outside_share(alerts: DataFrame, mask: Mask) -> DataFrame:
-    """A scan-line estimate of the share of each non-empty alert outside the mask, which is not dissolved."""
+def estimated_outside_share(alerts: DataFrame, mask: Mask, error: float = 0.015) -> DataFrame:
+    """The share of each non-empty alert outside the mask, off by at most ``error``. The mask is not dissolved."""
     layers = mask.align(fragments(alerts, "object_id"))
-    estimates = joins.against_union(*layers, regions.estimate_inside, dissolve=False)
+    estimates = joins.against_union(*layers, regions.estimate_inside, dissolve=False, error=error)
     share = "round(1 - coalesce(try_divide(sum(area_m2 * inside_share), sum(area_m2)), 0), 4)"
     return estimates.groupBy("object_id").agg(F.expr(f"greatest(0D, least(1D, {share})) AS outside_share"))
 
 
 def _outside_parts(alerts: DataFrame, mask: Mask) -> DataFrame:
-    """Every fragment with its own area, whether it ``overlaps`` the mask, and the outline that is left."""
+    """The fragments of the alerts that overlap the mask, each with its own area and the outline that is left."""
     clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), regions.clip, outside=True)
-    return clipped.selectExpr(
-        "object_id", "area_m2", "inside_m2 > 0 AS overlaps", "if(inside_m2 > 0, clipped, outline) AS outline"
-    )
+    parts = materialize(clipped.selectExpr(
+        "object_id", *grid.CELL, "area_m2", "inside_m2 > 0 AS overlaps", "if(inside_m2 > 0, clipped, outline) AS outline"
+    ))
+    overlapping = parts.where("overlaps").select("object_id")
+    return parts.drop("overlaps").join(broadcast_if_few(overlapping, overlapping.count()), "object_id", "left_semi")
 
 
 def _with_shapes(alerts: DataFrame, shapes: DataFrame) -> DataFrame:

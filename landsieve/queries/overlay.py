@@ -121,7 +121,7 @@ def covered_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_outside_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate from scan lines how much of each later alert lies outside the mask.
+    """Estimate to within 0.015 how much of each later alert lies outside the mask.
 
     It neither dissolves nor overlays, which makes it a quick first look at a new mask. A share is
     typically off by less than 0.01.

@@ -5,12 +5,13 @@ from __future__ import annotations
 import atexit
 import contextvars
 import tempfile
+import threading
 import uuid
 import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -127,6 +128,17 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """Compute a value when it is first asked for, and only once even if actions ask side by side."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def value() -> Any:
+        with lock:
+            return remembered()
+
+    return value
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size of the files that rows are computed from, without a job. Other sources count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -6,24 +6,23 @@ file can be delivered more than once. Any other file counts as delivered when it
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from urllib.parse import quote
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from landsieve.config import Setting
-from landsieve.files import Location, input_paths
+from landsieve.files import Location, TaskFolder, input_paths
+from landsieve.functions.shapes import SIDES, bounding_box
 from landsieve.operators.changes import latest
-from landsieve.operators.skew import HotKeys, lookup
-from landsieve.runtime import ROW_GROUP_BYTES, grouped, materialize, spread, stored_bytes
-from landsieve.sources.shapefile import Unreadable, decode, encode, read_zip, write_zip
+from landsieve.operators.skew import lookup
+from landsieve.runtime import ROW_GROUP_BYTES, keep_apart, materialize, spread, stored_bytes
+from landsieve.sources.shapefile import Layout, Unreadable, decode, encode, read_zip, write_zip
 
 MASK_FIELDS = ("class_name", "path_row", "county")
 # Of the readable deliveries of a file, the last in this order counts.
@@ -33,10 +32,6 @@ DELIVERY = """archive_id bigint, file_name string, delivered_at timestamp_ntz, s
 DELIVERY_NAME = "^([0-9]{8}-[0-9]{6}[.0-9]*)__(-?[0-9]+)__(.*)$"
 DELIVERY_TIME = "yyyyMMdd-HHmmss[.SSSSSS]"
 
-RECORDS_PER_BATCH = 4096
-# About what a record takes in a shapefile beside its shape.
-FIELD_BYTES = 100
-
 
 @dataclass(frozen=True)
 class Unpacked:
@@ -61,13 +56,13 @@ class Unpacked:
 
 def inspect(archives: DataFrame) -> DataFrame:
     """Each archive's ``status``, the ``reason`` if it is unreadable, and else its ``n_records``."""
-    return _unpacked(archives, DELIVERY)
+    return _unpacked(archives, DELIVERY, MASK_FIELDS)
 
 
 def unpack(archives: DataFrame, fields: Sequence[str] = MASK_FIELDS) -> Unpacked:
     """Check all archives and part them into records, in one pass. A bad archive only affects its own row."""
     columns = "".join(f"{field} string, " for field in fields)
-    rows = materialize(_unpacked(archives, f"{DELIVERY}, record_no int, {columns}record binary"))
+    rows = materialize(_unpacked(archives, f"{DELIVERY}, record_no int, {columns}record binary", fields))
     return Unpacked(
         deliveries=rows.where("record_no IS NULL").drop("record_no", *fields, "record"),
         records=rows.where("record_no IS NOT NULL").select("archive_id", "file_name", "record_no", *fields, "record"),
@@ -112,71 +107,74 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def write_folder(archives: DataFrame, folder: str) -> None:
     """Save a table of archives as the files that ``read_folder`` reads."""
     name = "concat_ws('__', translate(string(delivered_at), ' :-', '-'), archive_id, url_encode(file_name)) AS name"
-    _save_files(archives.selectExpr(name, "zip_bytes"), folder)
+    target = TaskFolder(Location(archives.sparkSession, folder).make_folder().qualified())
+
+    def save(files: Iterator[dict]) -> None:
+        for file in files:
+            with target.create(file["name"]) as output:
+                output.write(file["zip_bytes"] or b"")
+
+    _for_each_task(archives.selectExpr(name, "zip_bytes"), save)
 
 
 def export(records: DataFrame, folder: str) -> None:
     """Write one zipped shapefile per ``name``, with the shape ``geom`` and all other columns as fields.
 
-    A shapefile has a size limit and is built by a single task, so a name with more data than the
-    setting allows is shared out over further volumes called ``<name>.part<number>``.
+    Spark totals what the headers need, and sorts it ahead of the rows of each member. So a task
+    streams an archive of any size that the format allows straight to the file system.
     """
     fields = [column for column in records.columns if column not in ("name", "geom")]
-    encoded = materialize(records.select("name", encode("geom").alias("record"), *fields))
-    limit = Setting.ARCHIVE_BYTES.of(records.sparkSession)
-    large = HotKeys.find(encoded, ["name"], limit, weight=f"length(record) + {FIELD_BYTES}")
-    volumes = large.scatter(encoded, fields).selectExpr(
-        "if(salt = 0, name, concat(name, '.part', salt + 1)) AS name", "record", *fields
+    are_numbers = [isinstance(records.schema[field].dataType, IntegralType) for field in fields]
+    values = F.array(*(F.expr(f"binary(coalesce(string(`{field}`), ''))") for field in fields)).alias("values")
+    encoded = materialize(records.select("name", encode("geom").alias("record"), bounding_box("geom").alias("box"), values))
+    layouts = encoded.groupBy("name").agg(F.expr(f"""struct(
+        count(*) AS n_records,
+        sum(length(record)) AS record_bytes,
+        array({", ".join(f"coalesce({side[1:]}(box.{side}), 0)" for side in SIDES)}) AS extent,
+        array({", ".join(f"greatest(1, max(length(values[{k}])))" for k in range(len(fields)))}) AS widths
+    ) AS layout"""))
+    members = encoded.selectExpr(
+        "name", "values", "xxhash64(record) AS digest", "length(record) AS size",
+        "posexplode(array(record, NULL, NULL)) AS (member_no, shape)",
     )
-    _save_files(grouped(volumes, "name").applyInArrow(_pack, "name string, zip_bytes binary"), folder)
+    target = TaskFolder(Location(records.sparkSession, folder).make_folder().qualified())
+
+    def pack(rows: Iterator[dict]) -> None:
+        for name, own in groupby(rows, itemgetter("name")):
+            layout = Layout(**next(own)["layout"], fields=fields, are_numbers=are_numbers)
+            parts = [map(itemgetter(column), islice(own, layout.n_records)) for column in ("shape", "size", "values")]
+            with target.create(f"{name}.zip") as output:
+                write_zip(output, name, layout, *parts)
+
+    rows = keep_apart(members.unionByName(layouts, allowMissingColumns=True), "name")
+    _for_each_task(rows.sortWithinPartitions("name", "member_no", "values", "digest"), pack)
 
 
-def _unpacked(archives: DataFrame, columns: str) -> DataFrame:
+def _unpacked(archives: DataFrame, columns: str, fields: Sequence[str]) -> DataFrame:
     """A row for every archive and, if ``columns`` has a place for them, one for each of its records."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
+    def unpack_one(archive: dict) -> Iterator[pa.RecordBatch]:
+        try:
+            n_records, batches = read_zip(archive.pop("zip_bytes"), fields)
+        except Unreadable as error:
+            yield pa.RecordBatch.from_pylist([dict(archive, status=error.args[0], reason=error.args[1])], schema)
+            return
+        yield pa.RecordBatch.from_pylist([dict(archive, status="ok", n_records=n_records)], schema)
+        for batch in batches if "record" in schema.names else ():
+            repeated = {name: [archive.get(name)] * len(batch["record"]) for name in schema.names}
+            yield pa.RecordBatch.from_pydict(repeated | batch, schema)
+
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = (row for archive in batch.to_pylist() for row in _archive_rows(archive, "record" in schema.names))
-            while some := list(islice(rows, RECORDS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, schema)
-
-    return spread(archives).mapInArrow(unpack_all, columns)
-
-
-def _archive_rows(archive: dict, with_records: bool) -> Iterator[dict]:
-    try:
-        content = read_zip(archive.pop("zip_bytes"))
-    except Unreadable as error:
-        yield dict(archive, status=error.args[0], reason=error.args[1])
-        return
-    yield dict(archive, status="ok", n_records=len(content["record"]))
-    if with_records:
-        yield from (dict(zip(content, values), **archive) for values in zip(*content.values()))
-
-
-def _pack(records: pa.Table) -> pa.Table:
-    name, fields = records["name"][0].as_py(), records.column_names[2:]
-    records = records.sort_by([(field, "ascending") for field in fields])
-    content = write_zip(name, records["record"].to_pylist(), records.select(fields))
-    return pa.table({"name": [f"{name}.zip"], "zip_bytes": [content]})
-
-
-def _save_files(files: DataFrame, folder: str) -> None:
-    """Let the executors write the ``zip_bytes`` of each row to the file ``name``."""
-    target = Location(files.sparkSession, folder)
-    target.make_folder()
-    uri = quote(target.qualified().replace("s3a://", "s3://"), safe=":/@")
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for file in batch.to_pylist():
-                # A task that is lost or run twice leaves at most a hidden draft behind.
-                draft = f"{path}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(file["zip_bytes"] or b"")
-                file_system.move(draft, f"{path}/{file['name']}")
-            yield batch.select(["name"])
-
-    files.mapInArrow(save, "name string").write.format("noop").mode("append").save()
+        return (rows for batch in batches for archive in batch.to_pylist() for rows in unpack_one(archive))
+
+    delivered = archives.select("archive_id", "file_name", "delivered_at", "zip_bytes")
+    return spread(delivered).mapInArrow(unpack_all, columns)
+
+
+def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[dict]], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(row for batch in batches for row in batch.to_pylist())
+        yield from ()
+
+    rows.mapInArrow(run, "name string").write.format("noop").mode("append").save()

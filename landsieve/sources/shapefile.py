@@ -1,7 +1,7 @@
 """The bytes of zipped polygon shapefiles, after the published ESRI and dBASE formats.
 
-A zip can only be read or written by one task. So that task only parts or joins records, and turning
-a record into a shape and back are column functions that run wherever the rows go.
+A zip can only be read or written by one task. So that task only streams records out of it or into
+it, and turning a record into a shape and back are column functions that run wherever the rows go.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain, zip_longest
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,11 @@ NULL_SHAPE, POLYGON, POLYGON_Z, POLYGON_M = 0, 5, 15, 25
 DBASE_III, END_OF_FIELDS, END_OF_FILE, LIVE, DELETED = 3, b"\r", b"\x1a", b" ", b"*"
 # Where in a polygon record its number of rings, its number of points and its rings' first points are.
 RING_COUNT_AT, POINT_COUNT_AT, RING_STARTS_AT = 36, 40, 44
+# Other tools read no .shp or .dbf that is larger.
+MEMBER_BYTES = 2**31 - 1
+
+# Members are unzipped and checked about this many bytes at a time.
+BATCH_BYTES = 4 * 2**20
 
 # How a .cpg member names ISO-8859-1, in upper case and without punctuation.
 LATIN_1_NAMES = (b"ISO88591", b"88591", b"LATIN1")
@@ -45,52 +54,100 @@ class Unreadable(Exception):
     """Raised with a status (not_zip, missing_member, corrupt or no_class) and a reason."""
 
 
-def read_zip(content: bytes | None) -> dict[str, list]:
-    """Unzip and check an archive, and give the columns of its records that are not flagged deleted.
+@dataclass(frozen=True)
+class Layout:
+    """What the headers of a shapefile say about all of its records. The last two lists go with ``fields``."""
+
+    n_records: int
+    record_bytes: int
+    extent: Sequence[float]
+    fields: Sequence[str]
+    widths: Sequence[int]
+    are_numbers: Sequence[bool]
+
+
+def read_zip(content: bytes | None, fields: Sequence[str]) -> tuple[int, Iterable[dict[str, list]]]:
+    """Check a whole archive, and give the number of its records that are not flagged deleted, and these in batches.
 
-    These are the fields by their names in lower case, ``record_no`` from 1, and the .shp ``record``.
+    A batch has the columns ``record_no`` from 1, the .shp ``record`` and the ``fields``, whose names are
+    in lower case. A field that the archive lacks is null, and its other fields are ignored.
     """
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            members = [(member.filename.lower(), archive.read(member)) for member in archive.infolist()]
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        for member in archive.infolist():
+            with archive.open(member) as stream:
+                while stream.read(BATCH_BYTES):
+                    pass
     except ZIP_ERRORS as error:
         raise Unreadable("not_zip", str(error) or "the archive is cut off") from error
-    shp, dbf, cpg = ([data for name, data in members if name.endswith(end)] for end in (".shp", ".dbf", ".cpg"))
+    shp, dbf, cpg = (
+        [member for member in archive.infolist() if member.filename.lower().endswith(end)]
+        for end in (".shp", ".dbf", ".cpg")
+    )
     if len(shp) != 1 or len(dbf) != 1:
         raise Unreadable("missing_member", f"found {len(shp)} .shp and {len(dbf)} .dbf members")
+    is_latin = bool(cpg) and archive.open(cpg[0]).read(BATCH_BYTES).upper().translate(None, b"-_ \r\n") in LATIN_1_NAMES
+    encoding = "iso-8859-1" if is_latin else "utf-8"
+
+    def opened() -> tuple[dict[str, slice], Iterator[dict[str, list]]]:
+        spans, rows = _read_dbf(io.BufferedReader(archive.open(dbf[0])), encoding)
+        records = _read_shp(io.BufferedReader(archive.open(shp[0])), shp[0].file_size)
+        wanted = {field: spans.get(field, slice(0)) for field in fields}
+        return spans, (_columns(batch, wanted, encoding) for batch in _in_batches(records, rows))
 
-    is_latin = bool(cpg) and cpg[0].upper().translate(None, b"-_ \r\n") in LATIN_1_NAMES
     try:
-        records = _read_shp(shp[0])
-        count, numbers, fields = _read_dbf(dbf[0], "iso-8859-1" if is_latin else "utf-8")
+        (spans, batches), sizes = opened(), []
+        for batch in batches:
+            sizes.append(len(batch["record"]))
     except (ValueError, struct.error) as error:
         raise Unreadable("corrupt", str(error)) from error
-    if count != len(records):
-        raise Unreadable("corrupt", f"the .shp has {len(records)} records and the .dbf has {count}")
-    if "class_name" not in fields:
+    if "class_name" not in spans:
         raise Unreadable("no_class", "the .dbf has no class_name field")
-    return dict(fields, record_no=numbers, record=[records[number - 1] for number in numbers])
-
+    return sum(sizes), [batch] if len(sizes) == 1 else opened()[1]
 
-def write_zip(name: str, records: list[bytes], fields: pa.Table) -> bytes:
-    """A zip of ``name``.shp, .shx, .dbf, .prj and .cpg for encoded shapes and text or integer fields."""
-    shp, shx = bytearray(), bytearray()
-    for number, record in enumerate(records, 1):
-        shx += struct.pack(">ii", (HEADER_BYTES + len(shp)) // 2, len(record) // 2)
-        shp += struct.pack(">ii", number, len(record) // 2) + record
-    boxes = np.frombuffer(b"".join(record[4:RING_COUNT_AT] for record in records) or bytes(32), "<f8").reshape(-1, 4)
-    extent = *boxes[:, :2].min(axis=0), *boxes[:, 2:].max(axis=0)
 
-    def with_header(body: bytearray) -> bytes:
-        sizes = struct.pack(">i20xi", FILE_CODE, (HEADER_BYTES + len(body)) // 2)
-        return sizes + struct.pack("<ii4d32x", VERSION, POLYGON, *extent) + body
+def write_zip(
+    output: BinaryIO, name: str, layout: Layout,
+    records: Iterable[bytes], sizes: Iterable[int], values: Iterable[Sequence[bytes]],
+) -> None:
+    """Stream a zip of ``name``.shp, .shx, .dbf, .prj and .cpg. Raises ValueError beyond the format's size.
 
-    members = {"shp": with_header(shp), "shx": with_header(shx), "dbf": _dbf(fields), "prj": PROJECTION, "cpg": "UTF-8"}
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for ending, data in members.items():
-            archive.writestr(zipfile.ZipInfo(f"{name}.{ending}"), data, zipfile.ZIP_DEFLATED, compresslevel=1)
-    return buffer.getvalue()
+    The encoded shapes, their sizes and the values of their fields are read once each, in this order.
+    """
+    shp_bytes, row_bytes = HEADER_BYTES + 8 * layout.n_records + layout.record_bytes, 1 + sum(layout.widths)
+    dbf_header_bytes = 33 + 32 * len(layout.fields)
+    if max(shp_bytes, dbf_header_bytes + row_bytes * layout.n_records) >= MEMBER_BYTES:
+        raise ValueError(f"{name} has more data than a shapefile can hold")
+
+    def header(size: int) -> bytes:
+        return struct.pack(">i20xi", FILE_CODE, size // 2) + struct.pack("<ii4d32x", VERSION, POLYGON, *layout.extent)
+
+    def index() -> Iterator[bytes]:
+        yield header(HEADER_BYTES + 8 * layout.n_records)
+        at = HEADER_BYTES
+        for size in sizes:
+            yield struct.pack(">ii", at // 2, size // 2)
+            at += 8 + size
+
+    def table() -> Iterator[bytes]:
+        yield struct.pack("<4BIHH20x", DBASE_III, 100, 1, 1, layout.n_records, dbf_header_bytes, row_bytes)
+        for field, width, is_number in zip(layout.fields, layout.widths, layout.are_numbers):
+            yield struct.pack("<11sc4xH14x", field.encode(), b"N" if is_number else b"C", width)
+        yield END_OF_FIELDS
+        pads = [bytes.rjust if is_number else bytes.ljust for is_number in layout.are_numbers]
+        for row in values:
+            yield LIVE + b"".join(pad(value, width) for pad, value, width in zip(pads, row, layout.widths))
+        yield END_OF_FILE
+
+    numbered = (struct.pack(">ii", number, len(record) // 2) + record for number, record in enumerate(records, 1))
+    members = {
+        "shp": chain([header(shp_bytes)], numbered), "shx": index(), "dbf": table(),
+        "prj": [PROJECTION.encode()], "cpg": [b"UTF-8"],
+    }
+    with zipfile.ZipFile(output, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for ending, parts in members.items():
+            with archive.open(f"{name}.{ending}", "w") as member:
+                member.writelines(parts)
 
 
 @column_function(SHAPE)
@@ -122,16 +179,40 @@ def encode(shapes):
     return pa.array(list(map(_record, rings, bounds(edges, len(shapes)).T)), pa.binary())
 
 
-def _read_shp(data: bytes) -> list[bytes]:
-    code, words = struct.unpack_from(">i20xi", data)
-    _require(code == FILE_CODE and 2 * words == len(data) >= HEADER_BYTES, "the .shp header does not match the file")
-    records, at = [], HEADER_BYTES
-    while at < len(data):
-        start, at = at + 8, at + 8 + 2 * struct.unpack_from(">I", data, at + 4)[0]
-        records.append(data[start:at])
-    _require(at == len(data), "the .shp is cut off")
-    _require(arrow.are_sound(*_rings(records)[:2]), "a ring is too short, not closed or out of range")
-    return records
+def _read_shp(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    code, words = struct.unpack(">i20xi72x", stream.read(HEADER_BYTES))
+    _require(code == FILE_CODE and 2 * words == size, "the .shp header does not match the file")
+    left = size - HEADER_BYTES
+    while left > 0:
+        length = 2 * struct.unpack(">4xI", stream.read(8))[0]
+        left -= 8 + length
+        if left < 0:
+            raise ValueError("the .shp is cut off")
+        yield stream.read(length)
+
+
+def _in_batches(records: Iterator[bytes], rows: Iterator[bytes]) -> Iterator[list[tuple[int, bytes, bytes]]]:
+    """Number each record and pair it with its row of fields."""
+    batch, size = [], 0
+    for number, (record, row) in enumerate(zip_longest(records, rows), 1):
+        if record is None or row is None:
+            raise ValueError("the .shp and the .dbf differ in their numbers of records")
+        batch.append((number, record, row))
+        size += len(record) + len(row)
+        if size >= BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _columns(batch: list[tuple[int, bytes, bytes]], spans: dict[str, slice], encoding: str) -> dict[str, list]:
+    points_and_lengths = _rings([record for _, record, _ in batch])[:2]
+    _require(arrow.are_sound(*points_and_lengths), "a ring is too short, not closed or out of range")
+    live = [entry for entry in batch if not entry[2].startswith(DELETED)]
+    return {"record_no": [number for number, _, _ in live], "record": [record for _, record, _ in live]} | {
+        name: [row[span].rstrip(b" \0").decode(encoding) or None for _, _, row in live] for name, span in spans.items()
+    }
 
 
 def _rings(records: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,8 +258,10 @@ def _shells(edges: Edges, n_rings: int) -> np.ndarray:
     return shell
 
 
-def _read_dbf(data: bytes, encoding: str) -> tuple[int, list[int], dict[str, list[str | None]]]:
-    count, header_bytes, record_bytes = struct.unpack_from("<4xIHH", data)
+def _read_dbf(stream: BinaryIO, encoding: str) -> tuple[dict[str, slice], Iterator[bytes]]:
+    """Where each field lies in a row, and the rows."""
+    count, header_bytes, record_bytes = struct.unpack_from("<4xIHH", data := stream.read(32))
+    data += stream.read(max(0, header_bytes - 32))
     spans, width, at = {}, 1, 32
     while data[at : at + 1] != END_OF_FIELDS and at < header_bytes:
         name, kind, length = struct.unpack_from("<11sc4xH", data, at)
@@ -186,15 +269,14 @@ def _read_dbf(data: bytes, encoding: str) -> tuple[int, list[int], dict[str, lis
         length = length if kind == b"C" else length % 256
         spans[name.split(b"\0")[0].strip().decode(encoding).lower()] = slice(width, width + length)
         width, at = width + length, at + 32
-    end = header_bytes + count * width
-    _require(at < header_bytes and width == record_bytes, "the .dbf header does not match its fields")
-    _require(end <= len(data), "the .dbf is cut off")
-    records = (data[at : at + width] for at in range(header_bytes, end, width))
-    live = {number: record for number, record in enumerate(records, 1) if not record.startswith(DELETED)}
-    return count, list(live), {
-        name: [record[span].rstrip(b" \0").decode(encoding) or None for record in live.values()]
-        for name, span in spans.items()
-    }
+    _require(at < header_bytes == len(data) and width == record_bytes, "the .dbf header does not match its fields")
+
+    def row() -> bytes:
+        if len(found := stream.read(width)) < width:
+            raise ValueError("the .dbf is cut off")
+        return found
+
+    return spans, (row() for _ in range(count))
 
 
 def _record(rings: list[np.ndarray], box: np.ndarray) -> bytes:
@@ -205,19 +287,6 @@ def _record(rings: list[np.ndarray], box: np.ndarray) -> bytes:
     return counts + b"".join(ring.tobytes() for ring in rings)
 
 
-def _dbf(fields: pa.Table) -> bytes:
-    descriptors, columns, record_bytes = b"", [], 1
-    for name, column in zip(fields.column_names, fields.columns):
-        values = [b"" if value is None else str(value).encode() for value in column.to_pylist()]
-        width = max([1, *map(len, values)])
-        kind, pad = (b"N", bytes.rjust) if pa.types.is_integer(column.type) else (b"C", bytes.ljust)
-        descriptors += struct.pack("<11sc4xH14x", name.encode(), kind, width)
-        columns.append([pad(value, width) for value in values])
-        record_bytes += width
-    header = struct.pack("<4BIHH20x", DBASE_III, 100, 1, 1, fields.num_rows, 33 + len(descriptors), record_bytes)
-    return header + descriptors + END_OF_FIELDS + b"".join(LIVE + b"".join(row) for row in zip(*columns)) + END_OF_FILE
-
-
 def _require(condition: np.ndarray | bool, fault: str) -> None:
     if not np.all(condition):
         raise ValueError(fault)

@@ -6,6 +6,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from landsieve.functions.columns import column_function
 from landsieve.functions.shapes import SHAPE
@@ -53,16 +54,22 @@ def decode(values):
 def encode(shapes):
     """A shape as a little-endian multipolygon; null stays null."""
 
-    def ring_bytes(ring):
-        return struct.pack("<I", len(ring)) + b"".join(struct.pack("<dd", v["x"], v["y"]) for v in ring)
+    def written(lists: pa.Array, *kinds: int) -> pa.Array:
+        """Each list as its length and its members, after a header unless it is a ring."""
+        members, row = arrow.unnest(lists)
+        if kinds:
+            header, parts = struct.pack("<BI", 1, kinds[0]), written(members, *kinds[1:])
+        else:
+            header, parts = b"", _row_bytes(np.column_stack(members.flatten()).astype("<f8"))
+        count = _row_bytes(np.bincount(row, minlength=len(lists)).astype("<u4")[:, None])
+        return pc.binary_join_element_wise(header, count, pc.binary_join(arrow.nest(parts, row, len(lists)), b""), b"")
 
-    def geometry(kind, parts):
-        return struct.pack("<BII", 1, kind, len(parts)) + b"".join(parts)
+    return pc.if_else(shapes.is_valid(), written(shapes, MULTIPOLYGON, POLYGON), None)
 
-    def multipolygon(shape):
-        return geometry(MULTIPOLYGON, [geometry(POLYGON, list(map(ring_bytes, polygon))) for polygon in shape])
 
-    return pa.array([None if shape is None else multipolygon(shape) for shape in shapes.to_pylist()], pa.binary())
+def _row_bytes(matrix: np.ndarray) -> pa.Array:
+    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
 
 
 def _flatten(lists: list[list]) -> tuple[list, np.ndarray]:

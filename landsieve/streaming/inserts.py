@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landsieve.config import Setting
 from landsieve.operators import copies, grid, joins
+from landsieve.operators.grid import CELL, Layer
+from landsieve.operators.skew import HotKeys
 from landsieve.plans import overlay
-from landsieve.plans.alerts import marked_fragments
+from landsieve.plans.alerts import fragments
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize
 from landsieve.sources.warehouse import Warehouse
@@ -53,39 +56,52 @@ def repeat_detections(
     """Append to ``repeat_detections`` each pair of overlapping new alerts that were entered close in time.
 
     A batch is joined to itself and to the earlier inserts of its cells and its time, so each pair
-    is found in the batch that completes it.
+    is found in the batch that completes it. Time is cut into periods of ``within_hours``, and an
+    insert only meets those of its own period and the two beside it.
     """
     found, entered = warehouse[REPEAT_DETECTIONS], warehouse[ENTERED_GROUND]
 
     def apply(inserts: DataFrame, label: str) -> None:
-        new = materialize(marked_fragments(inserts, *ENTRY, F.expr("object_id AS max_id")))
-        pairs = _close_pairs(new, new, within_hours).where("change_id_a < change_id_b")
+        new = materialize(entered_ground(inserts, within_hours))
+        pairs = nearby_pairs(new, new).where("change_id_a < change_id_b")
         if entered.exists():
-            (since,) = new.selectExpr(f"string(min(changed_at) - INTERVAL {within_hours:d} HOURS)").first()
-            recent = entered.read().where(F.col("changed_at") >= F.lit(since).cast("timestamp_ntz"))
-            pairs = pairs.union(_close_pairs(new, grid.in_cells_of(recent, new), within_hours))
+            since, until = new.selectExpr("min(period) - 1", "max(period) + 1").first()
+            recent = entered.read().where(F.col("period").between(F.lit(since), F.lit(until)))
+            pairs = pairs.union(nearby_pairs(new, grid.in_cells_of(recent, new)))
+        pairs = pairs.where(
+            f"object_id_a != object_id_b AND abs(changed_at_a - changed_at_b) <= INTERVAL {within_hours:d} HOURS"
+        )
         found.append(pairs.selectExpr(
             "least(change_id_a, change_id_b) AS change_id_a",
             "greatest(change_id_a, change_id_b) AS change_id_b",
             "shared_m2 / 1e4 AS overlap_ha",
         ), label)
-        entered.append(new, label)
+        entered.append(new.sortWithinPartitions("period"), label)
 
     return batches.start(_inserts(changes), warehouse, REPEAT_DETECTIONS, apply, every)
 
 
-def _inserts(changes: DataFrame) -> DataFrame:
-    return changes.where("change_kind = 'insert'").dropDuplicates(["change_id"])
+def entered_ground(inserts: DataFrame, period_hours: int) -> DataFrame:
+    """The fragments of inserts with the ``period`` of their entry. Only shapes of one period count as copies."""
+    period = f"floor(timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', changed_at) / {period_hours:d}) AS period"
+    marked = copies.marked(inserts.selectExpr("*", period), "ogr_geometry", "period")
+    return fragments(marked, *ENTRY, "period", F.expr("object_id AS max_id"), *copies.MARKS)
+
+
+def nearby_pairs(ground: DataFrame, other_ground: DataFrame) -> DataFrame:
+    """The overlapping inserts of the same or neighbouring periods, with the columns of both as ``_a`` and ``_b``."""
+    a, b = copies.align(ground, other_ground)
+    place, limit = [*CELL, "slot"], Setting.CELL_FRAGMENTS.of(ground.sparkSession)
 
+    def side(layer: Layer, end: str, slots: str) -> Layer:
+        rows = layer.select(*(f"{name} AS {name}{end}" for name in (*ENTRY, "max_id")), f"{slots} AS slot").rows
+        return Layer(rows, HotKeys.find(rows, place, limit) if layer.piles else HotKeys(place))
 
-def _close_pairs(fragments: DataFrame, others: DataFrame, within_hours: int) -> DataFrame:
-    a, b = copies.align(fragments, others)
-    sides = (
-        side.layer.select(*(f"{name} AS {name}{end}" for name in (*ENTRY, "max_id")))
-        for side, end in ((a, "_a"), (b, "_b"))
-    )
+    sides = side(a.layer, "_a", "period"), side(b.layer, "_b", "explode(sequence(period - 1, period + 1))")
     # Shapes that were only ever entered for one and the same alert need not be measured.
-    met = joins.overlaps(*sides).where("least(object_id_a, object_id_b) < greatest(max_id_a, max_id_b)")
-    return b.for_all_copies(a.for_all_copies(met, "_a"), "_b").where(
-        f"object_id_a != object_id_b AND abs(changed_at_a - changed_at_b) <= INTERVAL {within_hours:d} HOURS"
-    )
+    met = joins.overlaps(*sides, on=["slot"]).where("least(object_id_a, object_id_b) < greatest(max_id_a, max_id_b)")
+    return b.for_all_copies(a.for_all_copies(met, "_a"), "_b")
+
+
+def _inserts(changes: DataFrame) -> DataFrame:
+    return changes.where("change_kind = 'insert'").dropDuplicates(["change_id"])

@@ -20,7 +20,6 @@ TIGHT_LIMITS = {
     Setting.TASK_LINKS: 40,
     Setting.BROADCAST_ROWS: 0,
     Setting.BROADCAST_BYTES: 0,
-    Setting.ARCHIVE_BYTES: 1000,
 }
 
 

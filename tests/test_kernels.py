@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from landsieve.functions import regions
-from landsieve.kernels import areas, arrow
+from landsieve.kernels import areas, arrow, overlay
 from landsieve.kernels.regions import of_shapes
 from tests.brute_force.regions import Region, union
 from tests.brute_force.tables import as_polygons, smallest_connected
@@ -149,13 +149,51 @@ def test_leaders_follow_chains_of_overlaps_and_not_of_touching(draw):
 def test_depth_reached_lies_between_two_buffers(draw):
     shapes, covers, depths = draw(40), draw(40), (1e-4, 3e-4, 7e-4)
     inside = pa.array([row["clipped"] for row in kernel(regions.clip, outlines(shapes), outlines(covers))])
-    found = kernel(regions.depth_reached, inside, shape_array(shapes), depths=depths)
+    found = kernel(regions.depth_reached, inside, outlines(shapes), depths=depths)
     for shape, cover, reached in zip(shapes, covers, found):
         a, b = Region.of(shape), Region.of(cover)
         for depth in depths:
             assert a.is_entered(b, 1.02 * depth) <= (reached >= depth) <= a.is_entered(b, 0.98 * depth)
 
 
+def comb(pitch: float, west: float = 0, share: float = 0.8) -> list:
+    """Level strips that cover a share of a square's height, as rows of lots do."""
+    return [[frame(west, y, west + 24, y + share * pitch)] for y in np.arange(0, 24, pitch)]
+
+
+@pytest.mark.parametrize("n_strips", [1, 5, 6, 14, 15, 48])
+def test_estimates_keep_their_bound_on_rows_of_strips(n_strips):
+    combs = [comb(24 / n_strips), comb(24 / n_strips, 1, 0.45), comb(24 / 7, 2, 0.3)]
+    assert_estimates_within(0.015, [box(0, 0, 24, 24)] * 3, [combs[:1], combs[:2], combs])
+
+
+def test_estimates_keep_their_bound_on_random_shapes(draw):
+    assert_estimates_within(0.05, draw(40), [draw(k % 5 * k % 23) for k in range(40)])
+
+
+def assert_estimates_within(error: float, shapes: list, groups: list[list]) -> None:
+    shares = kernel(regions.estimate_inside, outlines(shapes), stacks(groups), error=error)
+    totals = kernel(regions.estimate_union_m2, stacks(groups), error=error)
+    for shape, group, share, total in zip(map(Region.of, shapes), groups, shares, totals):
+        cover = union(list(map(Region.of, group)))
+        assert total / 1e4 == pytest.approx(cover.ha, rel=error, abs=1e-6)
+        assert share["inside_share"] * shape.ha == pytest.approx((shape & cover).ha, abs=error * shape.ha + 1e-6)
+
+
+def test_a_tile_gets_only_the_border_near_it():
+    circle = 600 * np.exp(2j * np.pi * np.arange(20_000) / 20_000)
+    shapes = shape_array([[[ring(*zip(circle.real, circle.imag))]], [[ring((0, 0), (3200, 0), (3200, 3200))]]])
+    curved, slanted = kernel(regions.borders_by_tile, shapes, level=5, margin=1e-3)
+    assert sum(len(tile["border"]) for tile in curved) < 1.3 * 20_000 * arrow.POINT.itemsize
+    assert 300 < len(slanted) < 800
+
+
+def test_noding_fails_rather_than_leave_its_tolerance(monkeypatch):
+    monkeypatch.setattr(overlay, "NODING_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="come to rest"):
+        outlines([[[ring((0, 0), (2, 2), (2, 0), (0, 2))]]])
+
+
 def test_signature_ignores_how_a_region_is_written():
     same = [
         [[frame(0, 0, 4, 2)], [frame(6, 0, 7, 1)]],
@@ -202,7 +240,7 @@ def test_batches_without_any_ground(shapes):
     assert kernel(regions.measure, column) == [{"area_m2": 0, "planar_deg2": 0}] * n
     assert kernel(regions.repair, column) == [[] if shape else None for shape in shapes]
     assert kernel(regions.contact, empty, empty) == [{"contact": 0}] * n
-    assert kernel(regions.patch_areas, stacks([[shape] for shape in shapes])) == [[]] * n
+    assert kernel(regions.patches, stacks([[shape] for shape in shapes]), pa.array([5] * n)) == [[]] * n
 
 
 @pytest.mark.parametrize("points", [frame(0, 0, 1, 1)[:-1], ring((0, 0), (1, 0), (float("nan"), 1))])

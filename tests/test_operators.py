@@ -20,8 +20,9 @@ from landsieve.plans import mask, quality, routing
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize
 from landsieve.sources.inputs import read
+from landsieve.streaming import inserts
 from tests.brute_force.regions import Region
-from tests.brute_force.tables import Tables, is_past, smallest_connected
+from tests.brute_force.tables import Tables, as_polygons, is_past, smallest_connected
 from tests.sketches import ORIGIN, box, frame, ring, shape_array
 
 RULES = Rules()
@@ -78,11 +79,29 @@ def test_copies_are_measured_once_and_all_get_the_result(tight_spark):
     assert dict(distinct.for_all_copies(areas).collect()) == {**dict.fromkeys(range(40), 2), 40: 1}
 
 
-def test_a_piece_with_too_many_vertices_is_stored_in_several_rows(spark):
-    (layer,) = grid.align(grid.cut(shapes(limited(spark, ROW_VERTICES=20), [box(1, 1, 200, 90)]), "geom"))
-    rows = dissolve.piece_polygons(dissolve.pieces(layer)).collect()
-    assert len(rows) > 1 and len({row.piece for row in rows}) == 1
-    assert sum(row.area_m2 for row in rows) / 1e4 == pytest.approx(Region(box(1, 1, 200, 90)).ha)
+def test_a_piece_of_thousands_of_cells_is_one_polygon_made_from_its_boundary(spark, monkeypatch):
+    vast = [[frame(1, 1, 2400, 1900), frame(500, 500, 600, 700)[::-1]]]
+    fragments = grid.cut_stored(shapes(spark, [vast, box(-9, -9, -5, -5)]), "geom")
+    assert len(fragments.inputFiles()) > 3 and fragments.where("is_first").count() == 2
+    pieces = dissolve.pieces(*grid.align(fragments))
+    assert pieces.rows.count() > 4000 > 5 * dissolve.boundary_paths(pieces).count()
+    _, large = dissolve.piece_polygons(pieces).orderBy("area_m2").collect()
+    assert [list(map(len, polygon)) for polygon in large.shape] == [[5, 5]] and Region(as_polygons(large.shape)).is_valid
+    assert large.area_m2 / 1e4 == pytest.approx(Region(vast).ha)
+
+    monkeypatch.setattr(dissolve, "ROW_BYTES", 10_000)
+    with pytest.raises(ValueError, match="no row can hold"):
+        dissolve.piece_polygons(pieces)
+
+
+@pytest.mark.parametrize("drift", [0, 1e-4])
+def test_inserts_on_one_spot_only_meet_those_of_neighbouring_periods(spark, drift):
+    entries = shapes(spark, [box(1, 1, 9 + k * drift, 9) for k in range(1500)]).selectExpr(
+        "node AS change_id", "node AS object_id", "geom AS ogr_geometry",
+        "TIMESTAMP_NTZ '2000-01-01' + node * INTERVAL 31 DAYS AS changed_at",
+    )
+    ground = materialize(inserts.entered_ground(entries, 720))
+    assert 1500 <= inserts.nearby_pairs(ground, ground).count() <= 3 * 1500
 
 
 def test_components_of_a_long_chain_and_a_star_beyond_one_task(spark):
@@ -143,7 +162,7 @@ def test_duplicates_are_found_across_rounding_noise_but_no_further(spark):
 
 def test_routing_reads_only_what_it_needs_and_joins_only_on_keys(spark, sample_folder, capsys):
     alerts, features = read(spark, sample_folder, "alerts"), read(spark, sample_folder, "mask_features")
-    assert "StringEndsWith(class_name,2023)" in plan_of(Mask.of_year(features, RULES).fragments, capsys)
+    assert "StringEndsWith(class_name,2023)" in plan_of(grid.cut(mask.of_year(features, RULES), "geom"), capsys)
     plan = plan_of(routing.route(alerts, Mask.of_year(features, RULES), RULES).select("object_id", "rule"), capsys)
     assert "LessThan(data_img,2023-08-01" in plan
     assert not re.search("ogr_geometry|CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import struct
 import zipfile
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from landsieve.sources.inputs import read
 from tests import odd_tables
 from tests.brute_force import formats
 from tests.brute_force.tables import as_polygons
-from tests.sketches import box, frame, mask_archive, shape_array, zipped
+from tests.sketches import box, dbf, frame, mask_archive, shape_array, shp, zipped
 
 SHAPES = [box(0, 0, 1, 1), [[frame(0, 0, 9, 9), frame(1, 1, 8, 8)[::-1]], [frame(2, 2, 7, 7), frame(3, 3, 4, 4)[::-1]]]]
 
@@ -30,7 +31,8 @@ def damaged(content: bytes, count: int) -> list[bytes]:
 
 
 def shapes_in(content: bytes) -> list:
-    records = pa.array(shapefile.read_zip(content)["record"], pa.binary())
+    _, batches = shapefile.read_zip(content, archives.MASK_FIELDS)
+    records = pa.array([record for batch in batches for record in batch["record"]], pa.binary())
     return list(map(as_polygons, shapefile.decode.kernel(records).to_pylist()))
 
 
@@ -48,15 +50,43 @@ def test_damaged_binary_geometry_is_decoded_or_refused_like_the_model_does(spark
         assert as_polygons(shape) == formats.from_wkb(value)
 
 
-def test_shapefile_round_trip():
-    fields = pa.table({"object_id": [-1, 2**62, 3], "class_name": ["açaí", None, "x" * 200]})
-    content = shapefile.write_zip("out", shapefile.encode.kernel(shape_array([*SHAPES, None])).to_pylist(), fields)
+def test_shapefile_round_trip(spark, tmp_path):
+    fields = {"object_id": [-1, 2**62, 5], "class_name": ["açaí", None, "x" * 200]}
+    records = pa.table({"name": ["out"] * 3, "geom": shape_array([*SHAPES, None]), **fields})
+    archives.export(spark.createDataFrame(records), str(tmp_path))
+    content = (tmp_path / "out.zip").read_bytes()
     assert zipfile.ZipFile(io.BytesIO(content)).namelist() == ["out.shp", "out.shx", "out.dbf", "out.prj", "out.cpg"]
     clockwise = [*([[points[::-1] for points in polygon] for polygon in shape] for shape in SHAPES), None]
     assert [record["geom"] for record in formats.from_archive(content)[1]] == clockwise
     assert shapes_in(content) == clockwise
-    back = shapefile.read_zip(content)
-    assert {"object_id": list(map(int, back["object_id"])), "class_name": back["class_name"]} == fields.to_pydict()
+    _, (back,) = shapefile.read_zip(content, list(fields))
+    assert {"object_id": list(map(int, back["object_id"])), "class_name": back["class_name"]} == fields
+    shp, shx = (zipfile.ZipFile(io.BytesIO(content)).read(name) for name in ("out.shp", "out.shx"))
+    index = struct.iter_unpack(">ii", shx[100:])
+    assert [shp[2 * at + 8 : 2 * (at + size) + 8] for at, size in index] == back["record"]
+
+
+def test_an_export_fails_only_at_the_limit_of_the_format():
+    layout = shapefile.Layout(1, 2**31, [0, 0, 0, 0], [], [], [])
+    with pytest.raises(ValueError, match="more data than a shapefile"):
+        shapefile.write_zip(io.BytesIO(), "out", layout, [], [], [])
+
+
+def test_a_large_archive_is_read_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(shapefile, "BATCH_BYTES", 1000)
+    content = mask_archive(*((f"c{k}", frame(k, 0, k + 1, 1)) for k in range(100)))
+    n_records, batches = shapefile.read_zip(content, ["class_name"])
+    names = [batch["class_name"] for batch in batches]
+    assert n_records == 100 and max(map(len, names)) < 10 and sum(names, []) == [f"c{k}" for k in range(100)]
+
+
+def test_other_fields_of_an_archive_do_no_harm(spark):
+    values = dict.fromkeys(["n_records", "status", "record", "record_no", "file_name"], ["x"]) | {"class_name": ["d"]}
+    content = zipped({"mask.shp": shp([[frame(0, 0, 1, 1)]]), "mask.dbf": dbf(values)})
+    delivery = {"archive_id": 1, "file_name": "a.zip", "zip_bytes": content}
+    unpacked = archives.unpack(spark.createDataFrame(odd_tables.as_arrow("mask_archives", [delivery])))
+    assert unpacked.deliveries.select("status", "n_records").collect() == [("ok", 1)]
+    assert unpacked.records.drop("record").collect() == [(1, "a.zip", 1, "d", None, None)]
 
 
 def test_no_damage_to_an_archive_fails_its_task():
@@ -99,6 +129,7 @@ def test_deliveries_keep_name_and_time_in_a_folder(spark, odd_folder, tmp_path,
 def test_a_new_export_replaces_all_earlier_archives(spark, odd_folder, warehouse):
     alerts, counties = read(spark, odd_folder, "alerts"), read(spark, odd_folder, "counties")
     first = publishing.export_by_state(warehouse["export"], alerts, counties)
+    assert publishing.exported_totals(warehouse["export"]).count() == 3
     publishing.export_by_state(warehouse["export"], alerts.where("county_id = 2"), counties)
     assert len(os.listdir(first)) == 3
     assert [row.uf for row in publishing.exported_totals(warehouse["export"]).collect()] == ["B.B"]
