@@ -7,12 +7,13 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landsieve.config import Columns, Rules, Tables
+from landsieve.operators import dissolve, grid
 from landsieve.operators.reconcile import KeepList
 from landsieve.plans import backup, mask, reports, routing
 from landsieve.plans.alerts import alphabetical, stacked
@@ -20,7 +21,7 @@ from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
 from landsieve.plans.screening import ANY_TYPE, Profile, mask_features, require_columns
 from landsieve.plans.stages import Journal, Stage
-from landsieve.runtime import discarding_intermediates, materialize, together
+from landsieve.runtime import discarding_intermediates, materialize, once, together
 from landsieve.sources import archives
 from landsieve.sources.warehouse import Warehouse
 
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 
 Source = DataFrame | str
 
+ALERTS_CHANGED = "the alerts have changed since this run began; start a run under another name"
+
 
 @dataclass(frozen=True)
 class Job:
@@ -36,9 +39,10 @@ class Job:
     A source is a DataFrame, a table of the warehouse, a Parquet path or a catalog table.
     ``archives``, a folder of zipped shapefiles, imports the mask instead of taking it from a source.
     ``production`` maps the warehouse tables that lose the rows of alerts that are not kept to their
-    sources. A table that is not in the warehouse yet is first copied from its source.
+    sources. Every run starts from the source as it then is; name the table itself to clean it in place.
     ``in_place`` names a warehouse table that is cleaned down to its kept rows; ``alerts`` is its source.
     ``quarantine`` sets rows with a bad key or geometry aside, where they would else stop the run.
+    ``keep_decisions`` also writes each alert's rule and destination.
     """
 
     warehouse: str
@@ -49,6 +53,7 @@ class Job:
     in_place: str | None = None
     quarantine: bool = False
     backup: bool = False
+    keep_decisions: bool = False
     rules: Rules = Rules()
     columns: Columns = Columns()
     tables: Tables = Tables()
@@ -78,13 +83,16 @@ def clean_year(spark: SparkSession, job: Job, dry_run: bool = False, stop_after:
 
     The run ends at the first stage that fails, or after the stage ``stop_after``, for instance to
     review the removables before production is touched. A dry run changes no table.
+
+    All stages work from one snapshot of the alerts. If the alerts differ from it before the deletes
+    or on resuming, the run refuses to go on, since it would delete alerts that it has not written.
     """
     cleaning = _Cleaning(spark, job)
     phases, journal = cleaning.phases(), cleaning.journal
     names = [stage.name for phase in phases for stage in phase]
     if stop_after not in (None, *names):
         raise ValueError(f"stop_after must be one of {', '.join(names)}")
-    finished = journal.finished()
+    finished = cleaning.finished
     pending = [name for name in names if name not in finished]
     due = [name for name in pending if stop_after is None or names.index(name) <= names.index(stop_after)]
     phases = [[stage for stage in phase if stage.name in due] for phase in phases]
@@ -96,7 +104,7 @@ def clean_year(spark: SparkSession, job: Job, dry_run: bool = False, stop_after:
 
     with discarding_intermediates():
         if due and finished:
-            cleaning.check_resumable(finished)
+            cleaning.check_resumable()
         for phase in phases:
             together(spark, *(partial(journal.run, stage) for stage in phase))
     log.info("ran %d of %d stages in %s", len(due), len(names), cleaning.elapsed())
@@ -110,7 +118,11 @@ def journal_of(spark: SparkSession, job: Job) -> Journal:
 
 
 class _Cleaning:
-    """The stages of one job. They pass on results only through tables, so any of them can come first."""
+    """The stages of one job.
+
+    The snapshot, the dissolved mask and the decisions are intermediates of one call, and go when it
+    ends. A later call derives what it needs again, once a checksum has shown the alerts to be the same.
+    """
 
     def __init__(self, spark: SparkSession, job: Job) -> None:
         self.started = time.monotonic()
@@ -120,7 +132,9 @@ class _Cleaning:
         # The tables that lose rows, with their sources.
         self.shrinking = {**job.production, **({job.in_place: job.alerts} if job.in_place else {})}
         self.journal = journal_of(spark, job)
-        self.decisions = self.warehouse[self.names.decisions]
+        self.finished, self.label = self.journal.finished(), self.journal.folder.path
+        self.patches = once(lambda: mask.class_patches(Mask.of_year(self.features(), self.rules, "class_name")))
+        self.decisions = once(self.decide)
 
     def phases(self) -> list[list[Stage]]:
         """The stages in order. Those of one phase run side by side; each that deletes rows runs alone."""
@@ -132,54 +146,66 @@ class _Cleaning:
         return [
             stage(self.check_inputs),
             stage(self.import_mask, names.imported_mask, names.rejected_archives, when=job.archives),
-            stage(self.copy_tables, *self.shrinking, when=self.shrinking)
+            stage(self.copy_tables, *self.shrinking, when=job.backup and self.shrinking)
             + stage(self.prepare_mask, names.prepared_mask)
-            + stage(self.route_alerts, names.decisions),
-            stage(self.audit, names.audit)
-            + stage(self.write_quarantine, names.quarantine, when=job.quarantine)
+            + stage(self.route_alerts),
+            stage(self.audit, names.audit),
+            stage(self.write_quarantine, names.quarantine, when=job.quarantine)
+            + stage(self.write_decisions, names.decisions, when=job.keep_decisions)
             + stage(self.write_removables, names.removables)
             + stage(self.write_result_mask, names.result_mask)
-            + stage(self.back_up, when=job.backup and self.shrinking),
+            + stage(self.back_up, when=job.backup and self.shrinking)
+            + stage(self.confirm_alerts, when=self.shrinking),
             *([Stage(f"delete_from_{name}", partial(self.delete_from, name), [name])] for name in job.production),
             stage(self.leave_kept_alerts, job.in_place, when=job.in_place),
         ]
 
-    def check_inputs(self) -> None:
-        for name in self.job.production:
-            require_columns(self.current(name), name, {self.job.columns.uuid: ANY_TYPE})
+    def check_inputs(self) -> dict:
+        for name, source in self.job.production.items():
+            require_columns(self.source(source), name, {self.job.columns.uuid: ANY_TYPE})
         if not self.job.archives:
             mask_features(self.source(self.job.mask), self.job.columns)
         elif self.unpacked.deliveries.where("status = 'ok'").isEmpty():
             raise ValueError(f"no archive in {self.job.archives} is readable")
-        profile = self.profile
-        if not self.job.quarantine:
-            profile.check()
+        checks = [] if self.job.quarantine else [self.profile.check]
+        return together(self.spark, lambda: self.checksum, *checks)[0]
 
-    def check_resumable(self, finished: set[str]) -> None:
-        """Alerts that came after the routing are on no keep list, and would be deleted unseen."""
-        if "route_alerts" not in finished:
-            self.check_inputs()
-        elif not self.profile.accepted().join(self.decisions.read(), "object_id", "left_anti").isEmpty():
-            raise RuntimeError("alerts were added since this run routed them; start a run under another name")
+    def check_resumable(self) -> None:
+        """A view may have lost rows to this run's own deletes. Then it is enough that the kept alerts are the same."""
+        if self.checksum == self.finished["check_inputs"]:
+            return
+        has_deleted = any(self.warehouse[name].has_label(self.label) for name in self.shrinking)
+        if not has_deleted or _checksum(self.kept().select("object_id", "uuid")) != self.finished["audit"]:
+            raise RuntimeError(ALERTS_CHANGED)
+
+    def confirm_alerts(self) -> None:
+        if _checksum(self.source(self.job.alerts)) != self.checksum:
+            raise RuntimeError(ALERTS_CHANGED)
 
     def copy_tables(self) -> None:
-        missing = [name for name in self.shrinking if not self.warehouse[name].exists()]
-        self.warehouse.replace({name: self.current(name) for name in missing})
+        """Bring the tables that come from elsewhere into the warehouse, where they can be backed up."""
+        outside = (name for name, source in self.shrinking.items() if not isinstance(source, str) or source != name)
+        self.warehouse.replace({name: self.source(self.shrinking[name]) for name in outside})
 
     def import_mask(self) -> None:
         mask.write_import(self.warehouse, self.unpacked, self.names)
 
     def prepare_mask(self) -> None:
-        self.warehouse[self.names.prepared_mask].replace(mask.prepare(self.features(), self.rules))
+        self.warehouse[self.names.prepared_mask].replace(mask.as_prepared(dissolve.numbered(*self.patches())))
 
     def route_alerts(self) -> None:
-        """Each alert's rule is a result in its own right: it answers why the alert left production."""
-        self.decisions.replace(self.routed(self.features()).select("object_id", "uuid", "rule", "destination"))
-
-    def audit(self) -> None:
-        counts = {"alerts_read": self.profile.accepted().count(), **reports.routing_counts(self.decisions.read())}
-        table = self.warehouse[self.names.audit]
-        reports.audit(table, counts, self.elapsed().total_seconds(), label=self.journal.folder.path)
+        self.decisions()
+
+    def audit(self) -> dict:
+        n_read, routed, kept = together(
+            self.spark,
+            self.profile.accepted().count,
+            lambda: reports.routing_counts(self.decisions()),
+            lambda: _checksum(routing.sent_to(self.decisions(), KEPT)),
+        )
+        table, seconds = self.warehouse[self.names.audit], self.elapsed().total_seconds()
+        reports.audit(table, {"alerts_read": n_read, **routed}, seconds, self.label)
+        return kept
 
     def back_up(self) -> None:
         backup.create(self.warehouse, list(self.shrinking))
@@ -187,26 +213,30 @@ class _Cleaning:
     def write_quarantine(self) -> None:
         self.warehouse[self.names.quarantine].replace(self.profile.quarantined())
 
+    def write_decisions(self) -> None:
+        self.warehouse[self.names.decisions].replace(self.decisions())
+
     def write_removables(self) -> None:
-        self.warehouse[self.names.removables].replace(self.profile.repaired(self.sent_to(REMOVED)))
+        rows = self.sent_to(REMOVED, "write_result_mask", self.names.result_mask)
+        self.warehouse[self.names.removables].replace(rows)
 
     def write_result_mask(self) -> None:
-        repaired = self.profile.repaired(self.sent_to(RESULT_MASK))
-        self.warehouse[self.names.result_mask].replace(alphabetical(repaired))
+        rows = self.sent_to(RESULT_MASK, "write_removables", self.names.removables)
+        self.warehouse[self.names.result_mask].replace(alphabetical(rows))
 
     def delete_from(self, name: str) -> None:
-        table = self.warehouse[name]
-        table.replace(self.keep_list.split(table.read()).surviving)
+        self.warehouse[name].replace(self.keep_list.split(self.source(self.job.production[name])).surviving, self.label)
 
     def leave_kept_alerts(self) -> None:
-        self.warehouse[self.job.in_place].replace(self.sent_to(KEPT).select("_row.*"))
+        self.warehouse[self.job.in_place].replace(self.kept().select("_row.*"), self.label)
 
     def preview(self) -> DataFrame:
         features = self.unpacked.current_features() if self.job.archives else self.features()
-        routed = materialize(self.routed(features).select("uuid", "class_name", "destination"))
+        routed = routing.route(self.profile.accepted(), Mask.of_year(features, self.rules), self.rules)
+        routed = materialize(routed.select("uuid", "class_name", "destination"))
         moved = {"removables": routing.sent_to(routed, REMOVED), "result_mask": routing.sent_to(routed, RESULT_MASK)}
-        keep_list = self.keep_list_of(routed)
-        affected = {name: keep_list.split(self.current(name)).deleted for name in self.job.production}
+        keep_list = self.keep_list_of(routing.sent_to(routed, KEPT))
+        affected = {name: keep_list.split(self.source(source)).deleted for name, source in self.job.production.items()}
         if self.job.quarantine:
             affected["quarantine"] = self.profile.quarantined()
         own_class = self.job.columns.class_name
@@ -214,20 +244,33 @@ class _Cleaning:
             moved[name] = rows.select(rows[own_class].alias("class_name") if own_class in rows.columns else [])
         return stacked(moved, "target").groupBy("target", "class_name").agg(F.expr("count(*) AS n_rows"))
 
-    def sent_to(self, target: str) -> DataFrame:
-        return routing.whole_rows(self.profile.accepted(), self.decisions.read(), target, self.rules)
+    def decide(self) -> DataFrame:
+        """Route against the prepared mask: its table if an earlier call wrote that, else the patches it is made of."""
+        if "prepare_mask" in self.finished:
+            prepared = Mask.prepared(self.warehouse[self.names.prepared_mask].read())
+        else:
+            prepared = Mask(lambda: grid.on_usual_grid(self.patches()[0].select()))
+        routed = routing.route(self.profile.accepted(), prepared, self.rules)
+        return materialize(routed.select("object_id", "uuid", "rule", "destination"))
 
-    def routed(self, features: DataFrame) -> DataFrame:
-        return routing.route(self.profile.accepted(), Mask.of_year(features, self.rules), self.rules)
+    def sent_to(self, target: str, other_stage: str, other_table: str) -> DataFrame:
+        """The repaired alerts of one result table. One that an earlier call put in the other is never in both."""
+        rows = routing.whole_rows(self.profile.accepted(), self.decisions(), target, self.rules)
+        return self.profile.repaired(self.not_in(rows, other_table) if other_stage in self.finished else rows)
+
+    def kept(self) -> DataFrame:
+        """The alerts that are in neither result table. So nothing is deleted that has not been written."""
+        return self.not_in(self.profile.accepted(), self.names.removables, self.names.result_mask)
+
+    def not_in(self, alerts: DataFrame, *tables: str) -> DataFrame:
+        keys = (self.warehouse[name].read().selectExpr(f"`{self.job.columns.key}` AS object_id") for name in tables)
+        return alerts.join(reduce(DataFrame.union, keys), "object_id", "left_anti")
 
     def features(self) -> DataFrame:
         if self.job.archives:
             return self.warehouse[self.names.imported_mask].read()
         return mask_features(self.source(self.job.mask), self.job.columns)
 
-    def current(self, name: str) -> DataFrame:
-        return self.source(name if self.warehouse[name].exists() else self.shrinking[name])
-
     def source(self, table: Source) -> DataFrame:
         if not isinstance(table, str):
             return table
@@ -235,18 +278,20 @@ class _Cleaning:
             return self.spark.read.parquet(table)
         return self.warehouse[table].read() if self.warehouse[table].exists() else self.spark.table(table)
 
-    def keep_list_of(self, routed: DataFrame) -> KeepList:
+    def keep_list_of(self, kept: DataFrame) -> KeepList:
         uuid = self.job.columns.uuid
-        return KeepList.of(routing.sent_to(routed, KEPT).select(F.col("uuid").alias(uuid)), uuid)
+        return KeepList.of(kept.select(F.col("uuid").alias(uuid)), uuid)
 
     def elapsed(self) -> timedelta:
         return timedelta(seconds=time.monotonic() - self.started)
 
     @cached_property
     def profile(self) -> Profile:
-        job = self.job
-        alerts = self.current(job.in_place) if job.in_place else self.source(job.alerts)
-        return Profile.of(alerts, job.columns, job.quarantine)
+        return Profile.of(self.source(self.job.alerts), self.job.columns, self.job.quarantine)
+
+    @cached_property
+    def checksum(self) -> dict:
+        return _checksum(self.profile.snapshot)
 
     @cached_property
     def unpacked(self) -> archives.Unpacked:
@@ -254,7 +299,11 @@ class _Cleaning:
 
     @cached_property
     def keep_list(self) -> KeepList:
-        return self.keep_list_of(self.decisions.read())
+        return self.keep_list_of(self.kept())
+
+
+def _checksum(rows: DataFrame) -> dict:
+    return backup.fingerprints({"rows": rows})["rows"]
 
 
 def _settings(job: Job) -> dict:

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landsieve.config import Rules
+from landsieve.config import SEASON_END, Rules
+from landsieve.functions import regions
 from landsieve.functions.attributes import is_clearing, season
-from landsieve.operators.changes import last_changes
+from landsieve.operators.changes import CHANGE_ORDER, last_changes
 from landsieve.operators.reconcile import KeepList
 from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import later, past, stacked
@@ -120,55 +121,124 @@ def rebuild_view(production: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_effects(changes: DataFrame, production: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    """What the write rules make of each alert's last change.
+    """What the write rules make of each distinct change, with an alert's changes taken in the order they were made.
 
     - A written row without uuid keeps its earlier one, or gets one derived from its id.
+    - It keeps its ``date_audit`` unless the change brings one, and its ``area`` is that of the new shape.
     - A written clearing that has been audited belongs in production_mask, any other row in
-      production_alerts. ``target_table`` is null for a delete.
+      production_alerts. ``target_table`` is null for a delete, after which nothing is carried over.
     - An alert that becomes a degradation, or stops being one, is to be copied to a side table.
     """
-    clearing = is_clearing(rules).alias("is_clearing")
-    before = rebuild_view(production).select("object_id", F.struct("*", clearing).alias("old"))
-    last = last_changes(changes.drop("ogr_geometry"))
-    last = last.select("*", clearing, F.expr("change_kind != 'delete' AS written"))
+    edits = spread(changes).select("*", (regions.area_ha("ogr_geometry") / 100).alias("area")).drop("ogr_geometry")
+    edits = materialize(edits.dropDuplicates(["change_id"]))
+    stored = rebuild_view({name: rows.join(edits, "object_id", "left_semi") for name, rows in production.items()})
+
+    # The stored row has no time, and so comes first. Each delete begins a new life of the alert.
+    def over(*keys: str) -> str:
+        return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(CHANGE_ORDER)})"
+
     derived = "regexp_replace(md5(string(object_id)), '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '$1-$2-3$3-8$4-$5')"
-    return last.join(before, "object_id", "left").selectExpr(
-        "*",
-        "written AND is_clearing IS FALSE AS is_degradation",
-        "old.is_clearing IS FALSE AS was_degradation",
-        "written AND is_clearing IS TRUE AND old.date_audit IS NOT NULL AS is_audited_clearing",
-    ).selectExpr(
-        "object_id", "change_id", "change_kind",
-        f"if(written, coalesce(uuid, old.uuid, {derived}), old.uuid) AS uuid",
-        "class_name", "data_img", "old.date_audit", "county_id", "old.area",
-        "if(is_audited_clearing, 'production_mask', if(written, 'production_alerts', NULL)) AS target_table",
-        "written AND uuid IS NULL AND old.uuid IS NULL AS uuid_added",
-        "is_degradation AND NOT was_degradation AS new_degradation",
-        "was_degradation AND NOT is_degradation AS removed_degradation",
-        "is_audited_clearing AND old.source_table != 'production_mask' AS moved_to_mask",
-        "old",
+    by_rule = "if(is_clearing AND date_audit IS NOT NULL, 'production_mask', 'production_alerts')"
+    values = "uuid, class_name, data_img, date_audit, county_id, area, target_table"
+    return (
+        edits.unionByName(stored, allowMissingColumns=True)
+        .withColumns({
+            "written": F.expr("change_kind IS DISTINCT FROM 'delete'"),
+            "is_clearing": is_clearing(rules),
+            "life": F.expr(f"count_if(change_kind = 'delete') {over('object_id')}"),
+            "is_last": F.expr(f"lead(change_id) {over('object_id')} IS NULL"),
+        })
+        .withColumns({
+            "lacks_uuid": F.expr("written AND uuid IS NULL AND change_id IS NOT NULL"),
+            "uuid": F.expr(f"last(if(written, uuid, NULL), true) {over('object_id', 'life')}"),
+            "date_audit": F.expr(f"last(if(written, date_audit, NULL), true) {over('object_id', 'life')}"),
+        })
+        .withColumns({
+            "uuid": F.expr(f"coalesce(uuid, if(lacks_uuid, {derived}, NULL))"),
+            "area": F.expr("if(written, area, NULL)"),
+            "target_table": F.expr(f"if(written, coalesce(source_table, {by_rule}), NULL)"),
+            "is_degradation": F.expr("written AND is_clearing IS FALSE"),
+        })
+        .withColumn("old", F.expr(f"lag(struct(object_id, {values}, is_degradation)) {over('object_id')}"))
+        .where("change_id IS NOT NULL")
+        .withColumn("uuid", F.expr("if(written, uuid, old.uuid)"))
+        .selectExpr(
+            "object_id", "change_id", "change_kind", *values.split(", "),
+            "lacks_uuid AND old.uuid IS NULL AS uuid_added",
+            "is_degradation AND old.is_degradation IS NOT TRUE AS new_degradation",
+            "old.is_degradation IS TRUE AND NOT is_degradation AS removed_degradation",
+            "target_table <=> 'production_mask' AND NOT old.target_table <=> 'production_mask' AS moved_to_mask",
+            "old", "is_last",
+        )
     )
 
 
-def apply_write_rules(warehouse: Warehouse, changes: DataFrame, rules: Rules) -> DataFrame:
-    """Write a feed of edits to the production tables under the write rules, and return the effects."""
-    columns = warehouse["production_alerts"].read().columns
+def apply_write_rules(warehouse: Warehouse, changes: DataFrame, audits: DataFrame, rules: Rules) -> DataFrame:
+    """Write a feed of edits with their audit dates to the production tables, and return the effects.
+
+    Changes that an earlier call applied are skipped, so the tables are the same however a feed is
+    split into consecutive parts.
+    """
+    columns, applied = warehouse["production_alerts"].read().columns, warehouse["applied_changes"]
 
     def plan() -> DataFrame:
-        return write_effects(changes, {name: warehouse[name].read() for name in PRODUCTION_TABLES}, rules)
+        due = changes.join(applied.read(), "change_id", "left_anti") if applied.exists() else changes
+        tables = {name: warehouse[name].read() for name in PRODUCTION_TABLES}
+        return write_effects(due.join(audits, "change_id", "left"), tables, rules)
 
     def apply(effects: DataFrame) -> None:
-        new = effects.where("new_degradation").select(*columns)
-        removed = effects.where("removed_degradation").select("old.*").select(*columns)
-        written = {name: effects.where(f"target_table = '{name}'").select(*columns) for name in PRODUCTION_TABLES}
+        last = effects.where("is_last")
+        written = {name: last.where(f"target_table = '{name}'").select(*columns) for name in PRODUCTION_TABLES}
+        removed = effects.where("removed_degradation").select("change_id", "old.*")
+        events = {
+            "new_degradations": effects.where("new_degradation").select("change_id", *columns),
+            "removed_degradations": removed.select("change_id", *columns),
+            applied.name: effects.select("change_id"),
+        }
         together(
             warehouse.spark,
-            lambda: warehouse["new_degradations"].update(new.select("object_id"), new),
-            lambda: warehouse["removed_degradations"].update(removed.select("object_id"), removed),
-            lambda: warehouse.update(effects.select("object_id"), written),
+            lambda: warehouse.update(effects.select("change_id"), events),
+            lambda: warehouse.update(last.select("object_id"), written),
         )
 
-    return apply_planned(warehouse["write_effects"], plan, apply).drop("old")
+    return apply_planned(warehouse["write_effects"], plan, apply).drop("old", "is_last")
+
+
+def take_in_edits(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Give each alert's last change to ``alerts`` and ``production_alerts`` as it is, bypassing the write rules."""
+    last = materialize(last_changes(changes))
+    written = last.where("change_kind != 'delete'")
+    rows = {"alerts": written, "production_alerts": written, "production_mask": written.where("false")}
+    warehouse.update(last.select("object_id"), {name: rows[name].to(warehouse[name].read().schema) for name in rows})
+
+
+def time_series(alerts: DataFrame, history: DataFrame, counties: DataFrame) -> DataFrame:
+    """The dated alerts and their recorded km² per month, state and class, with the season's sum and last year's.
+
+    History counts only where the view no longer shows the alert, and its repeated rows count once.
+    """
+    current = lookup(alerts, counties.select("county_id", "uf"), ["county_id"]).selectExpr(
+        "date(data_img) AS day", "uf", "class_name", "area", "false AS from_history"
+    )
+    retired = history.join(alerts.selectExpr("object_id AS gid"), "gid", "left_anti").distinct()
+    months = (
+        current.union(retired.selectExpr("view_date", "uf", "classname", "areatotalkm", "true"))
+        .where("day IS NOT NULL")
+        .groupBy(F.expr("trunc(day, 'month') AS image_month"), "uf", "class_name")
+        .agg(
+            F.expr("count(*) AS n_alerts"),
+            F.expr("count_if(from_history) AS n_from_history"),
+            F.expr("sum(if(abs(area) < double('inf'), area, 0)) AS area_km2"),
+        )
+    )
+    series = "PARTITION BY uf, class_name"
+    own_season = f"year(image_month) + int(month(image_month) > {SEASON_END[0]})"
+    year_before = "ORDER BY 12 * year(image_month) + month(image_month) RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING"
+    return months.selectExpr(
+        "*",
+        f"sum(area_km2) OVER ({series}, {own_season} ORDER BY image_month) AS season_km2",
+        f"coalesce(sum(area_km2) OVER ({series} {year_before}), 0) AS year_before_km2",
+    )
 
 
 def move_to_history(current: Table, history: Table, counties: DataFrame, rules: Rules) -> DataFrame:

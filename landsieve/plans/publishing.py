@@ -1,22 +1,29 @@
-"""What a cleaning hands on: next season's mask, and the result mask as shapefiles."""
+"""What a cleaning hands on: next season's mask, plain tables for other tools, and shapefiles."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landsieve.config import Rules
+from landsieve.files import Location
 from landsieve.functions import regions
+from landsieve.functions.columns import fields
+from landsieve.functions.shapes import SHAPE, SIDES, bounding_box
 from landsieve.operators import dissolve, grid, joins
 from landsieve.operators.skew import lookup
-from landsieve.plans.alerts import fragments, with_valid_shapes
-from landsieve.plans.mask import Mask
-from landsieve.runtime import materialize_all
-from landsieve.sources import archives
+from landsieve.plans import routing
+from landsieve.plans.alerts import fragments, stacked, with_valid_shapes
+from landsieve.plans.mask import Mask, as_prepared, class_patches
+from landsieve.runtime import materialize, materialize_all, together
+from landsieve.sources import archives, wkb
 from landsieve.sources.inputs import SCHEMAS
 from landsieve.sources.warehouse import Table
 
+GEOMETRY, GEOMETRY_FILE = {"encoding": "WKB", "crs": "EPSG:4674"}, "_geometry.json"
 STATE_ARCHIVE, STATELESS_ARCHIVE = "result_mask_uf_", "result_mask_no_uf"
 # Field names of a .dbf have at most ten characters, which these just meet.
 EXPORTED_FIELDS = ("object_id", "uuid", "class_name")
@@ -42,6 +49,53 @@ def combined_mask(mask: Mask, result_mask: DataFrame) -> DataFrame:
     )
 
 
+def results(alerts: DataFrame, features: DataFrame, rules: Rules) -> dict[str, DataFrame]:
+    """The prepared mask, and the whole repaired alerts that it sends to each destination."""
+    patches, links = class_patches(Mask.of_year(features, rules, "class_name"))
+
+    def decide() -> DataFrame:
+        routed = routing.route(alerts, Mask(grid.on_usual_grid(patches.select())), rules)
+        return materialize(routed.select("object_id", "rule", "destination"))
+
+    decisions, pieces = together(alerts.sparkSession, decide, lambda: dissolve.numbered(patches, links))
+    targets = {"kept": routing.KEPT, "removables": routing.REMOVED, "result_mask": routing.RESULT_MASK}
+    moved = {name: routing.whole_rows(alerts, decisions, target, rules).drop("rule") for name, target in targets.items()}
+    return {name: with_valid_shapes(rows) for name, rows in moved.items()} | {"prepared_mask": as_prepared(pieces)}
+
+
+def publish(publication: Table, tables: Mapping[str, DataFrame], year: int) -> dict[str, str]:
+    """Write tables as folders of plain Parquet with their shape as well-known binary; returns each folder.
+
+    They form one version of ``publication``, so publishing again replaces all of them at once. The
+    coordinate system is declared in the column's metadata, and in ``_geometry.json`` for other tools.
+    """
+    spark = publication.spark
+
+    def write(folder: str, name: str) -> None:
+        (shape,) = (column for column, kind in tables[name].dtypes if kind == SHAPE)
+        target = Location(spark, folder) / f"{name}_{year}"
+        tables[name].withColumn(shape, wkb.encode(shape)).withMetadata(shape, GEOMETRY).write.parquet(target.path)
+        (target / GEOMETRY_FILE).publish_json({"column": shape, **GEOMETRY})
+
+    folder = publication.replace_files(lambda new: together(spark, *(partial(write, new, name) for name in tables)))
+    return {name: f"{folder}/{name}_{year}" for name in tables}
+
+
+def published_totals(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Per published table, from its files alone: the rows, those without a region, their area and their extent."""
+
+    def totals(folder: str) -> DataFrame:
+        column = (Location(spark, folder) / GEOMETRY_FILE).read_json()["column"]
+        shapes = spark.read.parquet(folder).select(fields(wkb.decode(column)))
+        return shapes.select("status", bounding_box("shape").alias("box"), regions.area_ha("shape").alias("ha")).selectExpr(
+            "count(*) AS n_rows", "count_if(status != 'ok') AS n_no_region", "coalesce(sum(ha), 0) AS area_ha",
+            *(f"{side[1:]}(box.{side}) AS {side}" for side in SIDES),
+        )
+
+    rows = stacked({name: totals(folder) for name, folder in folders.items()}, "table_name")
+    return rows.select("table_name", *rows.columns[:-1])
+
+
 def export_by_state(table: Table, result_mask: DataFrame, counties: DataFrame) -> str:
     """Publish one zipped shapefile per state of the alerts' recorded counties; returns their folder.
 
@@ -55,7 +109,7 @@ def export_by_state(table: Table, result_mask: DataFrame, counties: DataFrame) -
 
 
 def exported_totals(table: Table) -> DataFrame:
-    """Per state: the records, the range of ids and the area found by reading an export back."""
+    """Per archive: its state, the records, the range of ids and the area found by reading an export back."""
     (folder,) = table.paths()
     try:
         files = archives.read_folder(table.spark, folder)
@@ -65,15 +119,17 @@ def exported_totals(table: Table) -> DataFrame:
     return (
         archives.unpack(files, EXPORTED_FIELDS).features()
         .select(
+            "file_name",
             F.expr(f"if(startswith(file_name, '{STATE_ARCHIVE}'), {state}, NULL) AS uf"),
             F.expr("bigint(object_id) AS object_id"),
             regions.area_ha("geom").alias("area_ha"),
         )
-        .groupBy("uf")
+        .groupBy("file_name", "uf")
         .agg(
             F.expr("count(*) AS n_records"),
             F.expr("min(object_id) AS first_object_id"),
             F.expr("max(object_id) AS last_object_id"),
             F.expr("sum(area_ha) AS area_ha"),
         )
+        .drop("file_name")
     )

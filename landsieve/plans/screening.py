@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Columns
-from landsieve.files import input_paths
 from landsieve.functions import regions
 from landsieve.functions.columns import fields
 from landsieve.functions.shapes import SHAPE
@@ -27,9 +27,11 @@ GEOMETRIES = (SHAPE, "binary")
 class Profile:
     """Alerts under a profile's own column names, whose shapes are stored as they are or as binary.
 
-    ``rows`` has the table's columns, the decoded ``_shape``, and a ``_reason`` where a row is set aside.
+    ``snapshot`` is the table as it was read. ``rows`` has its columns, the decoded ``_shape``, and a
+    ``_reason`` where a row is set aside.
     """
 
+    snapshot: DataFrame
     rows: DataFrame
     columns: Columns
 
@@ -40,23 +42,26 @@ class Profile:
         With ``quarantine``, identical rows count once and rows with a null or shared key are set aside.
         """
         require_columns(alerts, "alerts", {
-            columns.key: ANY_TYPE, columns.uuid: ANY_TYPE, columns.class_name: TEXT,
-            columns.date: TIMES, columns.shape: GEOMETRIES,
+            columns.key: ANY_TYPE, columns.uuid: ANY_TYPE, columns.class_name: TEXT, columns.shape: GEOMETRIES,
         })
-        rows = alerts.distinct() if quarantine else alerts
+        try:
+            require_columns(alerts.selectExpr(_date(alerts, columns)).toDF(columns.date), "alerts", {columns.date: TIMES})
+        except AnalysisException as error:
+            raise ValueError(f"the date {columns.date} cannot be computed from the columns of alerts") from error
+        snapshot = materialize(spread(alerts))
+        rows = snapshot.distinct() if quarantine else snapshot
         is_binary = dict(alerts.dtypes)[columns.shape] == "binary"
         if is_binary:
             rows = spread(rows).select("*", fields(wkb.decode(columns.shape)).alias("_status", "_reason", "_shape"))
         else:
             rows = rows.selectExpr("*", "string(NULL) AS _reason", f"`{columns.shape}` AS _shape")
-        # Files stay as they were listed, but a database or a view over one can change between reads.
-        if is_binary or quarantine or not input_paths(alerts):
+        if is_binary or quarantine:
             rows = materialize(rows.drop("_status"))
         if quarantine:
             shared = rows.groupBy(columns.key).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
             reason = F.expr(f"if(`{columns.key}` IS NULL, 'null key', if(_copies > 1, 'shared key', _reason))")
             rows = materialize(lookup(rows, shared, [columns.key]).withColumn("_reason", reason).select(rows.columns))
-        return cls(rows, columns)
+        return cls(snapshot, rows, columns)
 
     def check(self) -> None:
         """Raise ValueError if a key is null or repeated, or a geometry cannot be decoded."""
@@ -78,7 +83,7 @@ class Profile:
             f"`{self.columns.key}` AS object_id",
             f"`{self.columns.uuid}` AS uuid",
             f"`{self.columns.class_name}` AS class_name",
-            f"CAST(`{self.columns.date}` AS timestamp_ntz) AS data_img",
+            f"CAST({_date(self.rows, self.columns)} AS timestamp_ntz) AS data_img",
             "_shape AS ogr_geometry",
             f"struct({', '.join(own)}) AS _row",
         )
@@ -110,3 +115,8 @@ def require_columns(rows: DataFrame, table: str, needed: Mapping[str, Sequence[s
             raise ValueError(f"the column {name} is missing from {table}")
         if kinds and found[name] not in kinds:
             raise ValueError(f"the column {name} of {table} is {found[name]}, not {' or '.join(kinds)}")
+
+
+def _date(alerts: DataFrame, columns: Columns) -> str:
+    """SQL for an alert's date, which a profile gives as the name of a column or as an expression."""
+    return f"`{columns.date}`" if columns.date in alerts.columns else columns.date

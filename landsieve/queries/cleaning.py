@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landsieve.plans import backup, revisions
+from landsieve.config import Columns, Rules, Tables
+from landsieve.plans import backup, publishing, revisions
 from landsieve.plans.alerts import stacked
 from landsieve.plans.cleaning import Job, clean_year
 from landsieve.plans.mask import Mask
+from landsieve.plans.production import take_in_edits
 from landsieve.queries import RULES, SAVANNA_COLUMNS, TABLES
 from landsieve.runtime import discarding_intermediates, new_folder
 from landsieve.sources import archives
@@ -15,6 +17,7 @@ from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writabl
 from landsieve.sources.warehouse import Warehouse
 
 BACKFILL_YEARS = (2022, 2023, 2024)
+CYCLE_YEARS = (2023, 2024)
 
 
 def yearly_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +97,41 @@ def yearly_clean_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.backfilled(warehouse, BACKFILL_YEARS)
 
 
+@discarding_intermediates()
+def production_year_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean a year in place, take in the season's edits, clean the next year, and list the rows of all results.
+
+    This is how production lives on: each cleaning sees the tables as they then stand, with what others
+    have written since, and leaves the earlier year's results alone.
+    """
+    warehouse, features = writable_copies(spark, folder, "alerts", *PRODUCTION_TABLES), read(spark, folder, "mask_features")
+    first, second = (
+        Job(
+            warehouse.root.path, "alerts", features, production={name: name for name in PRODUCTION_TABLES},
+            in_place="alerts", rules=Rules(year), columns=Columns(date="CAST(data_img AS date)"),
+        )
+        for year in CYCLE_YEARS
+    )
+    clean_year(spark, first)
+    take_in_edits(warehouse, read(spark, folder, "alert_changes"))
+    clean_year(spark, second)
+    yearly = [name for names in map(Tables().of, CYCLE_YEARS) for name in (names.removables, names.result_mask)]
+    rows = {name: warehouse[name].read().select("object_id", "uuid") for name in (*yearly, *PRODUCTION_TABLES)}
+    return stacked(rows, "target").select("target", "object_id", "uuid")
+
+
+@discarding_intermediates()
+def results_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a cleaning's four tables with standard geometries, and total what the published files hold.
+
+    Databases and map tools can read them without this library: each is a folder of plain Parquet whose
+    shapes are valid well-known binary.
+    """
+    tables = publishing.results(read(spark, folder, "alerts"), read(spark, folder, "mask_features"), RULES)
+    published = publishing.publish(Warehouse.fresh(spark, "publication")[f"results_{RULES.year}"], tables, RULES.year)
+    return publishing.published_totals(spark, published)
+
+
 def production_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
     """Count the production rows before a cleaning with backup, after it, and after rolling it back.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landsieve.plans import production
 from landsieve.queries import RULES
+from landsieve.runtime import discarding_intermediates
 from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writable_copies
 
 PREFLIGHT_YEARS = (2021, 2022, 2023, 2024)
@@ -56,6 +57,30 @@ ALERT_VIEW_REBUILD_SQL = f"""
     )
 """
 
+ALERT_TIME_SERIES_SQL = """
+    WITH counted AS (
+        SELECT CAST(data_img AS date) AS day, uf, class_name, area, false AS from_history
+        FROM alerts LEFT JOIN counties USING (county_id)
+        UNION ALL
+        SELECT view_date, uf, classname, areatotalkm, true
+        FROM (SELECT DISTINCT * FROM alert_history WHERE gid NOT IN (SELECT object_id FROM alerts))
+    ), months AS (
+        SELECT CAST(date_trunc('month', day) AS date) AS image_month, uf, class_name, count(*) AS n_alerts,
+               count(*) FILTER (from_history) AS n_from_history,
+               coalesce(sum(area) FILTER (isfinite(area)), 0) AS area_km2
+        FROM counted WHERE day IS NOT NULL GROUP BY ALL
+    )
+    SELECT m.*,
+           sum(e.area_km2) FILTER (
+               year(e.image_month - INTERVAL 7 MONTH) = year(m.image_month - INTERVAL 7 MONTH)
+           ) AS season_km2,
+           coalesce(sum(e.area_km2) FILTER (e.image_month = m.image_month - INTERVAL 1 YEAR), 0) AS year_before_km2
+    FROM months m JOIN months e
+      ON e.uf IS NOT DISTINCT FROM m.uf AND e.class_name IS NOT DISTINCT FROM m.class_name
+     AND e.image_month <= m.image_month
+    GROUP BY ALL
+"""
+
 HISTORY_MOVE_SQL = """
     SELECT gid, classname, view_date, publish_month, areatotalkm, county, uf, satellite FROM alert_history
     UNION ALL
@@ -93,6 +118,7 @@ def alert_view_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return production.rebuild_view(read_many(spark, folder, *PRODUCTION_TABLES))
 
 
+@discarding_intermediates()
 def production_trigger_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feed of edits to copies of the production tables, and show which write rules each set off.
 
@@ -100,7 +126,16 @@ def production_trigger_rules(spark: SparkSession, folder: str) -> DataFrame:
     and move audited clearings. The cleaning's own deletes bypass them.
     """
     warehouse = writable_copies(spark, folder, *PRODUCTION_TABLES)
-    return production.apply_write_rules(warehouse, read(spark, folder, "alert_changes"), RULES)
+    changes, audits = read_many(spark, folder, "alert_changes", "change_audits").values()
+    return production.apply_write_rules(warehouse, changes, audits, RULES)
+
+
+def alert_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Total the alerts of all years by month, state and class, with each season's sum so far and last year's figure.
+
+    These are the published series. Early versions of alerts that the view still shows do not count again.
+    """
+    return production.time_series(*read_many(spark, folder, "alerts", "alert_history", "counties").values())
 
 
 def history_move(spark: SparkSession, folder: str) -> DataFrame:

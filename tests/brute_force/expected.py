@@ -68,6 +68,31 @@ def yearly_clean_backfill(t: Tables):
     yield from ((alert.object_id, "kept", None) for alert in left)
 
 
+def production_year_cycle(t: Tables):
+    alerts, production = t.alerts, {table: t.stored(table) for table in PRODUCTION}
+    for year, edits in ((2023, {}), (2024, t.last_changes)):
+        written = [change for change in edits.values() if change.change_kind != "delete"]
+        production = {name: [row for row in rows if row.object_id not in edits] for name, rows in production.items()}
+        production["production_alerts"] += written
+        routed = [route(alert, t.mask(year), year) for alert in [a for a in alerts if a.object_id not in edits] + written]
+        for table, target in (("removables", "removed"), ("result_mask", "result_mask")):
+            yield from ((f"{table}_{year}", alert.object_id, alert.uuid) for alert in sent_to(routed, target))
+        alerts = sent_to(routed, "kept")
+        kept = {alert.uuid for alert in alerts}
+        for name, rows in production.items():
+            production[name] = [row for row in rows if kept and (None in kept or row.uuid is None or row.uuid in kept)]
+    yield from ((name, row.object_id, row.uuid) for name, rows in production.items() for row in rows)
+
+
+def results_publish(t: Tables):
+    names = {"kept": "kept", "removables": "removed", "result_mask": "result_mask"}
+    tables = {name: sent_to(t.routed, target) for name, target in names.items()} | {"prepared_mask": t.prepared.rows}
+    for name, rows in tables.items():
+        axes = list(zip(*(point for row in rows for polygon in row.region.polygons for point in polygon[0])))
+        extent = [end(axis) for end in (min, max) for axis in axes] or [None] * 4
+        yield name, len(rows), sum(not row.region for row in rows), hectares(rows), *extent
+
+
 def production_backup_restore(t: Tables):
     for table in PRODUCTION:
         yield table, "before", len(t.stored(table))

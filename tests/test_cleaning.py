@@ -7,14 +7,17 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from landsieve import cli
 from landsieve.config import Columns, Rules, Tables
+from landsieve.operators import grid
 from landsieve.plans import alerts, cleaning, mask, production, publishing, reports, revisions, routing
 from landsieve.plans.cleaning import Job, clean_year, journal_of
 from landsieve.plans.mask import Mask
+from landsieve.runtime import shared_folder
 from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many, writable_copies
 from landsieve.sources.warehouse import Table, Warehouse
 from tests import odd_tables
@@ -72,7 +75,7 @@ def test_the_example_job_from_dry_run_to_restore(spark, odd_folder, tmp_path, wa
     assert warehouse.root.names() == ["_runs"]
 
     cli.main(["clean", path])
-    yearly = ["decisions_2023", "prepared_mask_2023", "removables_2023", "result_mask_2023"]
+    yearly = ["prepared_mask_2023", "removables_2023", "result_mask_2023"]
     assert warehouse.names() == sorted(["audit", *yearly, *PRODUCTION_TABLES])
     columns = read(spark, odd_folder, "alerts").columns
     assert_whole_and_valid(warehouse["removables_2023"].read(), columns, tables.sent_to(model.routed, "removed"))
@@ -113,7 +116,7 @@ def test_a_failure_stops_the_run_and_a_restart_does_only_the_rest(spark, job, wa
 
     with pytest.raises(ValueError, match="other settings"):
         clean_year(spark, replace(job, rules=Rules(keep_share=0.9)))
-    with pytest.raises(RuntimeError, match="alerts were added"):
+    with pytest.raises(RuntimeError, match="alerts have changed"):
         clean_year(spark, replace(job, alerts=job.alerts.withColumn("object_id", F.expr("object_id + 1"))))
 
     assert clean_year(spark, job).ran == ["write_result_mask", *(f"delete_from_{name}" for name in PRODUCTION_TABLES)]
@@ -121,13 +124,69 @@ def test_a_failure_stops_the_run_and_a_restart_does_only_the_rest(spark, job, wa
     assert clean_year(spark, job).ran == [] and versions(warehouse) == finished
 
 
+def test_an_edit_between_stop_and_resume_is_refused_and_loses_nothing(spark, job, warehouse, model):
+    clean_year(spark, job, stop_after="route_alerts")
+    stopped, removed = versions(warehouse), next(a.object_id for a in model.routed if a.rule == "by_date" and a.region)
+    for column, value in (("data_img", "TIMESTAMP_NTZ '2024-01-01'"), ("uuid", "'other'"), ("ogr_geometry", "NULL")):
+        edited = job.alerts.withColumn(column, F.expr(f"if(object_id = {removed}, {value}, {column})"))
+        with pytest.raises(RuntimeError, match="alerts have changed"):
+            clean_year(spark, replace(job, alerts=edited))
+    assert versions(warehouse) == stopped
+
+    # A view over production loses rows with the first delete, which must not keep the run from its end.
+    clean_year(spark, job, stop_after="delete_from_production_alerts")
+    with pytest.raises(RuntimeError, match="alerts have changed"):
+        clean_year(spark, replace(job, alerts=job.alerts.withColumn("uuid", F.lit("other"))))
+    clean_year(spark, replace(job, alerts=job.alerts.where(f"object_id != {removed}")))
+    names = {"removables": "removables_2023", "result_mask": "result_mask_2023"} | {n: n for n in PRODUCTION_TABLES}
+    found = ((target, row.object_id, row.uuid) for target, name in names.items() for row in warehouse[name].read().collect())
+    assert Counter(found) == Counter(expected.yearly_clean(model))
+
+
+def test_an_edit_during_a_run_stops_it_before_any_delete(spark, job, warehouse, monkeypatch):
+    audit, intermediates = reports.audit, shared_folder(spark).names()
+
+    def edit_and_audit(*arguments):
+        job.alerts.withColumn("uuid", F.upper("uuid")).createOrReplaceTempView("live")
+        return audit(*arguments)
+
+    job.alerts.createOrReplaceTempView("live")
+    monkeypatch.setattr(reports, "audit", edit_and_audit)
+    with pytest.raises(RuntimeError, match="alerts have changed"):
+        clean_year(spark, replace(job, alerts="live"))
+    assert not set(PRODUCTION_TABLES) & set(warehouse.names()) and shared_folder(spark).names() == intermediates
+
+
+def test_a_failed_audit_publishes_no_result_and_the_mask_was_cut_once(spark, job, warehouse, monkeypatch):
+    cuts, cut = [], mask.grounds
+    monkeypatch.setattr(mask, "grounds", lambda *arguments: cuts.append(arguments) or cut(*arguments))
+    monkeypatch.setattr(reports, "routing_counts", lambda _: dict.fromkeys(routing.DESTINATIONS, 0))
+    with pytest.raises(RuntimeError, match="but 0 were routed"):
+        clean_year(spark, job)
+    assert warehouse.names() == ["audit", "prepared_mask_2023"] and len(cuts) == 1
+
+
+def test_published_tables_are_plain_parquet_with_valid_binary_shapes(job, warehouse):
+    results = publishing.results(job.alerts.where("class_name IS NULL"), job.mask, RULES)
+    earlier = publishing.publish(warehouse["results"], {"kept": job.alerts}, RULES.year)
+    folders = publishing.publish(warehouse["results"], results, RULES.year)
+    assert warehouse["results"].paths() == [str(Path(folders["kept"]).parent)] != [str(Path(earlier["kept"]).parent)]
+    *moved, prepared = map(pq.read_table, folders.values())
+    assert [rows.column_names for rows in moved] == [job.alerts.columns] * 3 and len(moved[2]) == 0
+    assert sum(map(len, moved)) == job.alerts.where("class_name IS NULL").count()
+    assert all(Region(formats.from_wkb(value)).is_valid for value in prepared["geom"].to_pylist())
+    declared = json.loads(Path(folders["prepared_mask"], "_geometry.json").read_text())
+    assert declared == {"column": "geom", "encoding": "WKB", "crs": "EPSG:4674"}
+
+
 def test_year_thresholds_and_names_come_from_the_job(spark, job, warehouse, model):
     names = {"object_id": "id", "uuid": "link", "class_name": "kind", "data_img": "seen", "ogr_geometry": "outline"}
     renamed = job.alerts.withColumn("object_id", F.expr("string(object_id)")).withColumnsRenamed(names)
-    renamed.createOrReplaceTempView("renamed")
+    renamed.withColumn("seen", F.date_format("seen", "dd/MM/yyyy")).createOrReplaceTempView("renamed")
+    columns = replace(Columns(*names.values()), date="to_date(seen, 'dd/MM/yyyy')")
     clean_year(spark, Job(
         job.warehouse, "renamed", job.mask, rules=Rules(2022, keep_share=0.6, remove_share=0.1),
-        columns=Columns(*names.values()), tables=Tables(removables="gone_{year}"),
+        columns=columns, tables=Tables(removables="gone_{year}"),
     ))
     routed = [tables.route(alert, model.mask(2022), 2022) for alert in model.alerts]
     rules = {str(a.object_id): tables.candidate_rule(a, 0.6, 0.1) if a.is_candidate else a.rule for a in routed}
@@ -140,6 +199,7 @@ def test_year_thresholds_and_names_come_from_the_job(spark, job, warehouse, mode
     (lambda job: {"alerts": job.alerts.withColumn("object_id", F.expr("nullif(object_id, 1)"))}, "null or repeated"),
     (lambda job: {"alerts": job.alerts.drop("uuid")}, "uuid is missing"),
     (lambda job: {"alerts": job.alerts.withColumn("data_img", F.lit("today"))}, "data_img of alerts is string"),
+    (lambda job: {"alerts": job.alerts.drop("data_img")}, "data_img cannot be computed"),
     (lambda job: {"mask": job.mask.drop("geom")}, "geom is missing"),
     (lambda job: {"production": {"other": job.mask}}, "uuid is missing from other"),
 ])
@@ -163,7 +223,7 @@ def test_no_readable_archive_stops_the_run_before_any_write(spark, job, warehous
 def test_the_combined_mask_serves_a_later_cleaning(spark, job, warehouse, model):
     ground = Mask.of_year(job.mask, RULES, "gid").stored()
     warehouse["combined"].replace(publishing.combined_mask(ground, routing.result_mask(job.alerts, ground, RULES)))
-    clean_year(spark, replace(job, mask="combined"), stop_after="route_alerts")
+    clean_year(spark, replace(job, mask="combined", keep_decisions=True), stop_after="write_decisions")
     rules = dict(warehouse["decisions_2023"].read().select("object_id", "rule").collect())
     assert {rules[alert.object_id] for alert in tables.sent_to(model.routed, "result_mask")} == {"covered"}
 
@@ -196,7 +256,7 @@ def test_recleaning_after_a_crash_equals_a_full_cleaning(spark, odd_folder, job,
         assert contents(warehouse[name].read()) == contents(anew[name].read())
 
 
-def test_merging_into_a_mask_leaves_unreached_pieces_as_they_are(spark, warehouse):
+def test_merging_into_a_mask_leaves_unreached_pieces_as_they_are(spark, warehouse, monkeypatch):
     def features(*shapes):
         rows = [{"gid": 1, "class_name": "d2023", "geom": stored(shape)} for shape in shapes]
         return spark.createDataFrame(odd_tables.as_arrow("mask_features", rows))
@@ -205,9 +265,12 @@ def test_merging_into_a_mask_leaves_unreached_pieces_as_they_are(spark, warehous
     first = features(box(0, 0, 32, 4), box(40, 0, 44, 4), box(36, 4, 38, 9), box(60, 0, 61, 1))
     bridge = Mask.of_year(features(box(32, 1, 41, 3), box(34, 3, 36, 4)), RULES, "class_name")
     before = table.replace(mask.prepare(first, RULES))
+    bridge, n_cut, cut = bridge.stored(), [], grid.cut_stored
+    monkeypatch.setattr(grid, "cut_stored", lambda rows, shape: n_cut.append(rows.count()) or cut(rows, shape))
     for _ in range(2):
         after = mask.merge_into(table, bridge)
         assert after.count() == 3 and (contents(after) & contents(before)).total() == 2
+    assert n_cut == [3, 2]
 
 
 def test_a_stop_between_the_writes_of_a_history_move_loses_and_doubles_nothing(spark, odd_folder, model, monkeypatch):
@@ -224,7 +287,8 @@ def test_a_stop_between_the_writes_of_a_history_move_loses_and_doubles_nothing(s
     assert copies["alerts"].read().count() == len(model.later)
 
 
-def test_write_rules(spark, warehouse):
+@pytest.mark.parametrize("feeds", [["true", "true"], ["change_id <= 6", "change_id > 3"]])
+def test_write_rules(spark, warehouse, feeds):
     def rows(table, columns, *values):
         return spark.createDataFrame(odd_tables.as_arrow(table, [dict(zip(columns.split(), row)) for row in values]))
 
@@ -236,24 +300,29 @@ def test_write_rules(spark, warehouse):
     warehouse["production_alerts"].replace(rows("production_alerts", columns, *open_alerts))
     warehouse["production_mask"].replace(rows("production_mask", columns, *[(5, "e", CLEARING, audited)] * 2))
     changes = rows(
-        "alert_changes", "change_id changed_at object_id change_kind class_name",
+        "alert_changes", "change_id changed_at object_id change_kind class_name ogr_geometry",
         (1, ENTERED, 1, "update", CLEARING),
         (2, ENTERED, 2, "delete"),
         (3, ENTERED, 3, "update", CLEARING),
         (4, ENTERED, 5, "update", DEGRADATION),
-        (5, ENTERED, 6, "insert", DEGRADATION),
+        *[(5, ENTERED, 6, "insert", DEGRADATION)] * 2,
+        (6, ENTERED, 7, "insert", DEGRADATION),
+        (7, ENTERED, 7, "delete"),
+        (8, ENTERED, 7, "insert", CLEARING, stored(box(0, 0, 9, 9))),
     )
+    audits = rows("change_audits", "change_id date_audit", (2, audited), (3, None), (8, audited))
 
-    effects = production.apply_write_rules(warehouse, changes, RULES).orderBy("object_id").collect()
+    applied = (production.apply_write_rules(warehouse, changes.where(feed), audits, RULES) for feed in feeds)
+    effects = [row for part in applied for row in part.orderBy("change_id").collect()]
     flags = ("uuid_added", "new_degradation", "removed_degradation", "moved_to_mask")
-    assert [[row.object_id for row in effects if row[flag]] for flag in flags] == [[6], [5, 6], [1, 2], [1]]
+    assert [[row.object_id for row in effects if row[flag]] for flag in flags] == [[6, 7, 7], [5, 6, 7], [1, 2, 7], [1, 7]]
     assert [row.uuid for row in effects[:4]] == list("abce") and len(effects[4].uuid) == 36
+    assert effects[7].area == pytest.approx(Region(box(0, 0, 9, 9)).ha / 100)
 
-    production.apply_write_rules(warehouse, changes, RULES)
-    assert listed("production_mask") == [(1, CLEARING)]
+    assert listed("production_mask") == [(1, CLEARING), (7, CLEARING)]
     assert listed("production_alerts") == [(3, CLEARING), (4, None), (5, DEGRADATION), (6, DEGRADATION)]
-    assert listed("new_degradations") == [(5, DEGRADATION), (6, DEGRADATION)]
-    assert listed("removed_degradations") == [(1, DEGRADATION), (2, DEGRADATION)]
+    assert listed("new_degradations") == [(5, DEGRADATION), (6, DEGRADATION), (7, DEGRADATION)]
+    assert listed("removed_degradations") == [(1, DEGRADATION), (2, DEGRADATION), (7, DEGRADATION)]
 
 
 def test_the_command_line_lists_and_runs_queries(spark, odd_folder, tmp_path, model, capsys):
