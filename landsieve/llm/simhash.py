@@ -118,8 +118,8 @@ class SimHash:
         key_bits = min(width, math.ceil(math.log2(max(1, n_fingerprints / self.shelf_size))))
         if 2**key_bits <= n_stretches:
             return F.lit(0)
-        keys = (f"{k << key_bits}L + (fingerprint >> {k * width} & {2**key_bits - 1})" for k in range(n_stretches))
-        return F.expr(f"explode(array({', '.join(keys)}))")
+        keys = (F.shiftright("fingerprint", k * width).bitwiseAND(2**key_bits - 1) for k in range(n_stretches))
+        return F.explode(F.array(*(key * n_stretches + k for k, key in enumerate(keys))))
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``first`` row of its group. Copies are folded before anything is compared."""
