@@ -16,10 +16,11 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from landsieve.kernels.arrow import struct
 from landsieve.llm.tasks import PerWorker, batch_function, offsets, pack, text_or_empty, unpack
 from landsieve.llm.words import WordMemo
 
@@ -49,7 +50,12 @@ class ByteBpe:
         def decode_bpe(ids: pa.Array) -> pa.Array:
             return vocabulary.get().decode_lists(ids)
 
+        def round_trip_bpe(texts: pa.Array) -> pa.Array:
+            decoded = decode_bpe(ids := encode_bpe(texts))
+            return struct(ids=ids, decoded=decoded, lossless=pc.equal(decoded, texts.cast(pa.binary())))
+
         self._encode, self._decode = batch_function(encode_bpe, "array<int>"), batch_function(decode_bpe, "binary")
+        self._round_trip = batch_function(round_trip_bpe, "struct<ids: array<int>, decoded: binary, lossless: boolean>")
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, of any length. A null or empty text has none, and no string is special."""
@@ -64,10 +70,7 @@ class ByteBpe:
 
         Every row gives one row, also a repeated one or one without an id.
         """
-        digest = F.sha2(text_or_empty(), 256).alias("digest")
-        encoded = docs.select("doc_id", digest, self.encode("text").alias("ids"))
-        decoded = encoded.withColumn("decoded", self.decode("ids"))
-        return decoded.selectExpr("doc_id", "ids", "decoded", "sha2(decoded, 256) = digest AS lossless")
+        return docs.select("doc_id", self._round_trip(text_or_empty()).alias("trip")).select("doc_id", "trip.*")
 
 
 class Vocabulary:

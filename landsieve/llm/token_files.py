@@ -17,20 +17,17 @@ from __future__ import annotations
 
 import math
 import struct
-import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landsieve.files import Location
+from landsieve.files import Location, TaskFolder
 from landsieve.kernels.edges import expand, portions
 from landsieve.llm.huffman import HuffmanCode, limited_lengths
 from landsieve.llm.tasks import bounds_of, pack, slices, unpack
@@ -70,12 +67,12 @@ def write_token_files(
     code = HuffmanCode(limited_lengths(counts, max_bits))
     borders = _range_borders(documents, math.ceil(counts.sum() / file_ids))
 
-    root.make_folder()
+    target = TaskFolder(root.make_folder().qualified())
     written = materialize(
         documents.mapInArrow(partial(_encode, code, block_ids, borders), CODED)
         .repartitionById(len(borders) + 1, "range_no")
         .sortWithinPartitions("doc_id", "payload", "n_tokens")
-        .mapInArrow(partial(_write_range, root.qualified(), code.lengths, block_ids, file_ids), WRITTEN)
+        .mapInArrow(partial(_write_range, target, code.lengths, block_ids, file_ids), WRITTEN)
     )
     range_starts = (
         written.groupBy("range_no").agg(F.expr("sum(n_tokens) AS n"))
@@ -95,7 +92,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``."""
     files = keep_apart(read_manifest(spark, folder).select("name", "start"))
-    decode = partial(_read_files, Location(spark, folder).qualified())
+    decode = partial(_read_files, TaskFolder(Location(spark, folder).qualified()))
     return files.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
@@ -176,18 +173,16 @@ def _encode(
 
 
 def _write_range(
-    folder: str, lengths: np.ndarray, block_ids: int, file_ids: int, batches: Iterator[pa.RecordBatch]
+    folder: TaskFolder, lengths: np.ndarray, block_ids: int, file_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one sorted range. A task that is run again gives the same files under the same names."""
-    file_system, path = _open_folder(folder)
     start = 0
     for file_no, pieces in groupby(_by_file(batches, file_ids), itemgetter(0)):
         rows = pa.concat_batches([piece for _, piece in pieces])
         range_no, n_tokens = rows["range_no"][0].as_py(), int(rows["n_tokens"].to_numpy().sum())
-        name, draft = f"tokens-{range_no:06d}-{file_no:06d}.huff", f"{path}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft) as output:
+        name = f"tokens-{range_no:06d}-{file_no:06d}.huff"
+        with folder.create(name) as output:
             output.writelines(_file_parts(rows, lengths, block_ids))
-        file_system.move(draft, f"{path}/{name}")
         yield pa.record_batch({
             "range_no": rows["range_no"][:1], "name": [name], "first_doc_id": rows["doc_id"][:1],
             "n_docs": [len(rows)], "n_tokens": [n_tokens], "start_in_range": [start],
@@ -214,11 +209,9 @@ def _file_parts(rows: pa.RecordBatch, lengths: np.ndarray, block_ids: int) -> li
     return [header, *(part.astype(kind, copy=False).tobytes() for part, kind in zip(parts, PART_TYPES))]
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(folder)
+def _read_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        with file_system.open_input_stream(f"{path}/{entry['name']}") as source:
-            file = TokenFile(source.readall())
+        file = TokenFile(folder.read(entry["name"]))
         starts = entry["start"] + bounds_of(file.n_tokens)
         for part in portions(file.n_tokens, IDS_PER_STEP):
             yield pa.record_batch({
@@ -227,8 +220,3 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 "n_tokens": file.n_tokens[part],
                 "ids": pack(file.ids(part.start, part.stop), bounds_of(file.n_tokens[part])),
             })
-
-
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    """Hadoop prints a path without the escapes that a URI needs."""
-    return FileSystem.from_uri(quote(folder, safe=":/@"))
