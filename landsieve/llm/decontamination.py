@@ -43,44 +43,38 @@ class Benchmark:
     """The template windows of a table of ``item_id`` and ``text``.
 
     A document holds an item if windows of ``window`` words cover ``min_words`` of the item's words,
-    or all that they can. Windows count if their alignment is consistent, or if they are verbatim.
+    or all of a shorter item. Windows count if their alignment is consistent, or if they are verbatim.
+    The template of a window with fewer than ``min_literal`` plain words says too little, so such a
+    window is matched with its values.
     """
 
     windows: DataFrame
     window: int
+    min_literal: int
 
     @classmethod
     def of(cls, items: DataFrame, window: int = 8, min_words: int = 13, min_literal: int = 3) -> Benchmark:
-        """Index items. A window with fewer than ``min_literal`` plain words says too little, and is left out.
+        """Index items. One that is null or shorter than a window is in no document.
 
-        So an item that is null or shorter than a window is in no document. Items that are consistent
-        variants of each other, copies included, are indexed once, under the smallest id.
+        Items that are consistent variants of each other, copies included, are indexed once, under the smallest id.
         """
         if not 0 <= min_literal <= window or window < 1:
             raise ValueError("window must be positive, and min_literal from 0 to window")
         # Where a document has lost its capitals, its names look like plain words. So each item is indexed both ways.
         named, caseless = (_templates(items, F.col("item_id"), with_names=both) for both in (True, False))
-        repeats = "transform(words, word -> array_position(words, word))"
-        forms = (
-            named.union(caseless).groupBy("template", F.expr(f"{repeats} AS repeats"))
-            .agg(F.expr("min(struct(item_id IS NULL, item_id, words)) AS first"))
-            .selectExpr("first.item_id", "xxhash64(template, repeats) AS form", "first.words", "template")
-        )
-
-        def telling(at: Column) -> Column:
-            return F.size(F.filter(F.slice("template", at + 1, window), lambda word: ~word.isin(*SLOTS))) >= min_literal
-
-        coverable = f"size(array_distinct(flatten(transform(starts, at -> sequence(at, at + {window - 1})))))"
+        repeats = F.expr("transform(words, word -> array_position(words, word))")
+        form = F.xxhash64(F.transform(_starts(window), lambda at: _window_hash(at, window, min_literal)), repeats)
         windows = (
-            forms.withColumn("starts", F.filter(_starts(window), telling))
-            .selectExpr("*", f"least({min_words}, {coverable}) AS needed").withColumn("at", F.explode("starts"))
-            .select(
-                _window_hash(window).alias("hash"), "item_id", "form", "needed", F.col("at").alias("item_at"),
-                F.expr(f"slice(template, at + 1, {window}) AS kinds"),
-                F.expr(f"slice(words, at + 1, {window}) AS originals"),
+            named.union(caseless).groupBy(form.alias("form"))
+            .agg(F.expr("min(struct(item_id IS NULL, item_id, words, template)) AS first"))
+            .select("form", "first.*").withColumn("item_at", F.explode(_starts(window)))
+            .withColumn("hash", _window_hash(F.col("item_at"), window, min_literal))
+            .selectExpr(
+                "hash", "item_id", "form", "item_at", f"least({min_words}, size(words)) AS needed",
+                f"slice(template, item_at + 1, {window}) AS kinds", f"slice(words, item_at + 1, {window}) AS originals",
             )
         )
-        return cls(materialize(windows, compression="none"), window)
+        return cls(materialize(windows, compression="none"), window, min_literal)
 
     def leaks(self, docs: DataFrame) -> DataFrame:
         """Each ``doc_id`` with each ``item_id`` it holds, the item's ``n_words`` found, and how many are ``n_changed``."""
@@ -129,12 +123,13 @@ class Benchmark:
     def _matches(self, docs: DataFrame) -> DataFrame:
         """Join the windows of documents to those of items. A Bloom filter spares nearly all of them the join."""
         cell = f"pmod(hash, {FILTER_WORDS})"
-        bits = " | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in (32, 40, 48))
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (32, 40, 48))
         bloom = self.windows.groupBy(F.expr(f"{cell} AS cell")).agg(F.expr(f"bit_or({bits}) AS known"))
         likely = (
             _templates(docs, F.col("doc_id"), F.xxhash64("text").alias("digest"))
-            .withColumn("at", F.explode(_starts(self.window))).withColumn("hash", _window_hash(self.window))
-            .join(F.broadcast(bloom), F.expr(f"{cell} = cell AND (~known & ({bits})) = 0"), "left_semi")
+            .withColumn("at", F.explode(_starts(self.window)))
+            .withColumn("hash", _window_hash(F.col("at"), self.window, self.min_literal))
+            .join(F.broadcast(bloom), F.expr(f"{cell} = cell AND (~known & ({bits})) = 0"))
             .selectExpr("doc_id", "digest", "hash", "at", f"slice(words, at + 1, {self.window}) AS words")
         )
         small = stored_bytes(self.windows) <= Setting.BROADCAST_BYTES.of(docs.sparkSession)
@@ -166,5 +161,7 @@ def _starts(window: int) -> Column:
     return F.expr(f"if(size(template) >= {window}, sequence(0, size(template) - {window}), array())")
 
 
-def _window_hash(window: int) -> Column:
-    return F.xxhash64(*(F.expr(f"template[at + {k}]") for k in range(window)))
+def _window_hash(at: Column, window: int, min_literal: int) -> Column:
+    template, words = (F.xxhash64(F.slice(name, at + 1, window)) for name in ("template", "words"))
+    n_slots = sum(F.get("template", at + k).startswith("<").cast("int") for k in range(window))
+    return F.when(n_slots > window - min_literal, words).otherwise(template)
