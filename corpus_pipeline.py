@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from landsieve.llm.inputs import read, tokenizer_file
 from landsieve.llm.language import LanguageModel
 from landsieve.llm.secret_scan import redact_secrets
 from landsieve.llm.simhash import SimHash
-from landsieve.runtime import materialize, spread
+from landsieve.runtime import materialize, spread, start_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.folder).write.parquet(arguments.output)
