@@ -44,8 +44,13 @@ def tight_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_folder):
+    return f"{data_folder}/sf0.001"
 
 
 @pytest.fixture(scope="session")

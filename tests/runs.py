@@ -17,10 +17,15 @@ class Run:
 
     def __init__(self, spark, folder: str, names) -> None:
         self.folder, self.tables = folder, Tables(folder)
+        self.columns: dict[str, str] = {}
+
+        def collect(name: str) -> list:
+            rows = QUERIES[name](spark, folder)
+            self.columns[name] = ", ".join(map(" ".join, rows.dtypes))
+            return rows.collect()
+
         with ThreadPoolExecutor(6) as pool:
-            self._results: dict[str, Future] = {
-                name: pool.submit(lambda query: query(spark, folder).collect(), QUERIES[name]) for name in names
-            }
+            self._results: dict[str, Future] = {name: pool.submit(collect, name) for name in names}
 
     def __getitem__(self, name: str) -> list:
         return self._results[name].result()

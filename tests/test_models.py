@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +13,8 @@ from landsieve.sources.inputs import read
 
 
 @pytest.fixture(scope="module")
-def folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def folder(data_folder):
+    return f"{data_folder}/sf0.1"
 
 
 def area_under_curve(scored: list) -> float:
@@ -44,6 +42,14 @@ def test_confirmation_forecast(spark, folder):
     assert scores(models.forecast_confirmation(alerts, earlier, Rules()).collect()) == scores(scored)
 
 
+def test_every_one_of_many_category_values_gets_a_weight(spark, folder):
+    alerts = read(spark, folder, "alerts").withColumns({
+        "satellite": F.expr("string(pmod(hash(object_id), 400))"),
+        "class_name": F.expr("if(pmod(hash(object_id), 400) < 200, 'MINERACAO', 'other')"),
+    })
+    assert area_under_curve(models.impute_class(alerts, Rules(), TRAIN_BEFORE).collect()) > 0.99
+
+
 def test_training_rows_of_a_single_class(spark, odd_folder):
     alerts = read(spark, odd_folder, "alerts").withColumn("class_name", F.lit("MINERACAO"))
     assert set(scores(models.impute_class(alerts, Rules(), TRAIN_BEFORE).collect()).values()) == {1.0}

@@ -112,7 +112,15 @@ def test_components_of_a_long_chain_and_a_star_beyond_one_task(spark):
     assert dict(found.collect()) == smallest_connected({*a, *b}, links)
 
 
-def test_shortest_chains_pass_from_block_to_block(spark):
+def test_shortest_chains_pass_from_block_to_block_and_leave_idle_blocks_alone(spark, monkeypatch):
+    follow = graph._follow_chains
+
+    def follow_if_reached(links: pa.Table, starts: pa.Table) -> pa.Table:
+        if not len(starts):
+            raise RuntimeError("an idle block was shuffled")
+        return follow(links, starts)
+
+    monkeypatch.setattr(graph, "_follow_chains", follow_if_reached)
     session = limited(spark, TASK_LINKS=25)
     links = table(session, a=[*range(60), 70], b=[*range(1, 61), 71])
     found = graph.shortest_chains(links, table(session, node=[20, 0, 99]), near=["a"]).collect()

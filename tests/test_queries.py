@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+import tomllib
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -22,12 +24,14 @@ SQL = {
     for name, query in QUERIES.items()
     if (text := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 # Between them, these use every way of splitting, salting and merging copies.
 SKEW_SENSITIVE = """
     alert_routing alert_confirmation bbox_pairs touching_pairs candidate_pairs top_mask_features overlay_inside
     mask_omission mask_prepare mask_edition_diff mask_complexes mask_import alert_self_overlaps alert_clusters
     mask_contact_hops degradation_then_clearing alert_area_by_county key_violations duplicate_alerts
-    history_move result_mask_export stream_repeat_detections sliver_sweep
+    history_move result_mask_export stream_repeat_detections sliver_sweep tolerance_sweep outside_fractions
+    results_publish
 """.split()
 BORDER_SENSITIVE = """
     alert_routing bbox_pairs touching_pairs overlay_inside overlay_outside outside_fractions covered_alerts
@@ -70,6 +74,11 @@ def test_only_the_write_rules_are_tested_elsewhere():
     assert QUERIES.keys() - {*MODELLED, *SQL} == {"production_trigger_rules"}
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_names_and_types_of_columns(sample, name):
+    assert sample.columns[name] == COLUMNS[name]
+
+
 @pytest.mark.parametrize("name", MODELLED)
 def test_sample_tables(sample, name):
     sample.check(name)
