@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -16,6 +19,9 @@ from landsieve.llm.words import WordMemo, cut_words
 # A text with every kind of gap between words, to try a tokenizer on.
 PROBE = "It's  one of the\n\n12 things, \t(in a  'list') .\n"
 
+# Many words go to the library in one call, parted by a special token made of this noncharacter.
+SEPARATOR, WORDS_PER_CALL = "\uffff", 64
+
 
 def read_tokenizer(path: str | Path) -> str:
     """A tokenizer as JSON, without truncation or padding. Refuses one whose tokens reach across words."""
@@ -23,7 +29,7 @@ def read_tokenizer(path: str | Path) -> str:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     words = cut_words(pa.array([PROBE]))
-    whole, *parts = _encode(tokenizer, [PROBE, *(words.distinct[k] for k in words.sequence.to_pylist())])
+    whole, *parts = _encode(tokenizer, [PROBE, *words.distinct.take(words.sequence).to_pylist()])
     if tokenizer.pre_tokenizer is None or whole != b"".join(parts):
         raise ValueError(f"{path} does not tokenize word by word")
     return tokenizer.to_str()
@@ -43,9 +49,22 @@ def packed_ids(spark: SparkSession, tokenizer_path: str | Path) -> Callable[[Col
 
 
 def _id_memo(description: str) -> WordMemo:
-    tokenizer = Tokenizer.from_str(description)
-    return WordMemo(lambda words: _encode(tokenizer, words))
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    plain, parting = Tokenizer.from_str(description), Tokenizer.from_str(description)
+    parting.add_special_tokens([SEPARATOR])
+
+    def encode_some(words: Sequence[str]) -> list[bytes]:
+        joined = SEPARATOR.join(words)
+        if joined.count(SEPARATOR) >= len(words):
+            return _encode(plain, words)
+        (encoding,) = parting.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        cuts, packed = (4 * np.flatnonzero(ids == parting.token_to_id(SEPARATOR))).tolist(), ids.tobytes()
+        return [packed[before + 4 : after] for before, after in pairwise([-4, *cuts, len(packed)])]
+
+    return WordMemo(lambda words: [ids for some in batched(words, WORDS_PER_CALL) for ids in encode_some(some)])
 
 
-def _encode(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _encode(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
     return [array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes() for word in words]

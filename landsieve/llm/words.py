@@ -7,19 +7,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from landsieve.llm.tasks import pack, unpack
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-MEMO_BYTES, BYTES_PER_ENTRY = 128 * 2**20, 130
+MEMO_BYTES = 96 * 2**20
 
 
 class Words(NamedTuple):
     """Text k consists of the words ``distinct[sequence[bounds[k]:bounds[k + 1]]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     sequence: pa.Array
     bounds: np.ndarray
 
@@ -38,7 +39,7 @@ def cut_words(texts: pa.Array) -> Words:
     is_start[cuts[~after_space]] = is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     words = pack(data, starts).view(pa.string()).dictionary_encode()
-    return Words(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices, starts.searchsorted(bounds))
+    return Words(words.dictionary, words.indices, starts.searchsorted(bounds))
 
 
 class WordMemo:
@@ -46,8 +47,7 @@ class WordMemo:
 
     def __init__(self, translate: Callable[[list[str]], list[bytes]], max_bytes: int = MEMO_BYTES) -> None:
         self._translate, self._max_bytes = translate, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._known = pa.schema({"word": pa.string(), "translation": pa.large_binary()}).empty_table()
 
     def rewrite(self, texts: pa.Array) -> pa.Array:
         """For each text the translations of its words, joined."""
@@ -55,16 +55,16 @@ class WordMemo:
         data, starts = unpack(self.look_up(words.distinct).take(words.sequence))
         return pack(data, starts[words.bounds])
 
-    def look_up(self, words: list[str]) -> pa.Array:
-        """The translations of some distinct words."""
-        found = list(map(self._known.get, words))
-        missing = [position for position, value in enumerate(found) if value is None]
-        new_words = [words[position] for position in missing]
-        translations = self._translate(new_words)
-        for position, value in zip(missing, translations):
-            found[position] = value
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes, new_words, translations = {}, 0, words, found
-        self._known.update(zip(new_words, translations))
-        self._bytes += BYTES_PER_ENTRY * len(new_words) + sum(map(len, new_words)) + sum(map(len, translations))
-        return pa.array(found, pa.large_binary())
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The translations of some distinct words. A memo that is full starts anew with just these."""
+        places = pc.index_in(self._known["word"], words)
+        known_at = places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new_words = words.take(new_at)
+        translations = pa.array(self._translate(new_words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        found = pa.concat_arrays([*self._known["translation"].filter(places.is_valid()).chunks, translations])
+        found = found.take(np.argsort(np.concatenate([known_at, new_at])))
+        self._known = pa.concat_tables([self._known, pa.table([new_words, translations], schema=self._known.schema)])
+        if self._known.nbytes > self._max_bytes:
+            self._known = pa.table([words, found], schema=self._known.schema)
+        return found
