@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -14,7 +14,7 @@ from landsieve.kernels.edges import portions
 from landsieve.operators.skew import broadcast_if_few
 
 # A kernel sees this many bytes or list elements at a time, or one longer row.
-SLICE_SIZE = 8 * 2**20
+SLICE_SIZE = 4 * 2**20
 
 
 class PerWorker:
@@ -43,9 +43,10 @@ def batch_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Call
     It is declared nondeterministic only so that Spark evaluates it once, however often its result is used.
     """
 
-    def run(column: pa.Array) -> pa.Array:
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        return pa.concat_arrays([kernel(column[part]) for part in slices(column)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+            yield from (kernel(column[part]) for part in slices(column))
 
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, returns).asNondeterministic()
