@@ -77,7 +77,7 @@ class Benchmark:
         return cls(materialize(windows, compression="none"), window, min_literal)
 
     def leaks(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with each ``item_id`` it holds, the item's ``n_words`` found, and how many are ``n_changed``."""
+        """Each ``doc_id`` with each ``item_id`` it holds, the ``n_words`` found, and how many are ``n_changed``."""
         slots = f"filter(covered, word -> word.kind IN {SLOTS})"
         replaced = f"array_distinct(transform({slots}, word -> struct(word.kind, word.original, word.found)))"
         new_names = f"filter(replaced, slot -> slot.kind = '{NAME}').found"
@@ -86,7 +86,8 @@ class Benchmark:
         word = "struct(item_at + k AS place, kinds[k] AS kind, originals[k] AS original, found, verbatim)"
         return (
             self._matches(docs)
-            .selectExpr("*", "at - item_at AS offset", "words = originals AS verbatim", "posexplode(words) AS (k, found)")
+            .selectExpr("*", "at - item_at AS offset", "words = originals AS verbatim")
+            .selectExpr("*", "posexplode(words) AS (k, found)")
             .groupBy("doc_id", "digest", "item_id", "form", "needed", "offset")
             .agg(F.expr(f"collect_set({word}) AS covered"))
             .selectExpr("*", f"{replaced} AS replaced").selectExpr("*", f"{consistent} AS consistent")

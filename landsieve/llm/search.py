@@ -116,7 +116,8 @@ def _in_ranges(rows: DataFrame, by: str, size: int, name: str) -> tuple[DataFram
     n_ranges = max(1, math.ceil(rows.count() / size))
     if n_ranges == 1:
         return rows.withColumn(name, F.lit(0)), 1
-    return materialize(rows.repartitionByRange(n_ranges, by, "vec_id").withColumn(name, F.spark_partition_id())), n_ranges
+    ranges = rows.repartitionByRange(n_ranges, by, "vec_id")
+    return materialize(ranges.withColumn(name, F.spark_partition_id())), n_ranges
 
 
 def _first_floors(

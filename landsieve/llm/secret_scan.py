@@ -35,7 +35,10 @@ class Rule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2, min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -48,8 +51,8 @@ FORMAT_RULES = (
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("bearer", r"(?i)authorization:\x20*bearer\x20+([\w.~+/=-]{16,})", 1),
-    Rule("url_password", r"://[^\s:/@]{1,64}:([^\s:/@]{3,128})@", 1),
+    Rule("bearer", r"(?i)authorization:\x20*bearer\x20+([\w.~+/=-]{16,})", group=1),
+    Rule("url_password", r"://[^\s:/@]{1,64}:([^\s:/@]{3,128})@", group=1),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
