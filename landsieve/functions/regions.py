@@ -278,7 +278,8 @@ def borders_by_tile(shapes, level, margin):
 @column_function("double")
 def depth_reached(outlines, borders, depths):
     """The largest of ``depths`` (degrees) by which some point of an outline clears some border paths, or 0."""
-    return pa.array(probes.depth_reached(read_outlines(outlines), read_outlines(borders), len(borders), np.sort(depths)))
+    ground, border = read_outlines(outlines), read_outlines(borders)
+    return pa.array(probes.depth_reached(ground, border, len(borders), np.sort(depths)))
 
 
 def _measure_cell(subjects, stacks, measure, dissolve, **options):

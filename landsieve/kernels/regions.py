@@ -68,7 +68,7 @@ def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> Iterato
 def covered_m2(
     outlines: pa.Array, covers: pa.Array, i: np.ndarray, j: np.ndarray, own_m2: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """About how much of each outline ``i[k]`` its covers ``j[k]`` hide, and the most that this is off; NaN if unknown."""
+    """About how much of each outline ``i[k]`` its covers ``j[k]`` hide, and its greatest error; NaN if unknown."""
     shared, least = _measure_pairs(trapezoid_sum, outlines, covers, i, j), np.zeros(len(own_m2))
     np.fmax.at(least, i, shared)
     most = np.minimum(total(i, shared, len(own_m2)), own_m2)

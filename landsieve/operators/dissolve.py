@@ -15,7 +15,7 @@ from landsieve.functions.columns import fields
 from landsieve.kernels.arrow import POINT
 from landsieve.kernels.edges import NOISE
 from landsieve.operators.graph import components
-from landsieve.operators.grid import CELL, Layer
+from landsieve.operators.grid import CELL, FINEST_LEVEL, Layer
 from landsieve.operators.skew import join_null_safe
 from landsieve.runtime import grouped, keep_apart, materialize, stored_bytes
 
@@ -156,10 +156,15 @@ def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _seam_links(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pairs of patches that face each other over a cell border, where their edges run opposite ways."""
-    level = Setting.GRID_LEVEL.of(parts.sparkSession)
+    """Pairs of patches that face each other over a cell border, where their edges run opposite ways.
+
+    A line is joined in stretches as long as the largest cell that it can border, so the lines inside
+    a finely split cell do not pair all of their seams.
+    """
+    units = 2**FINEST_LEVEL
+    multiple = f"(bigint(line * {units}) | {units >> Setting.GRID_LEVEL.of(parts.sparkSession)})"
     seams = parts.selectExpr(*by, "node", "inline(seams)")
-    place = [*by, "vertical", "line", f"floor((begin + end) / 2 * pow(2, {level})) AS stretch"]
+    place = [*by, "vertical", "line", f"floor((begin + end) / 2 * {units} / ({multiple} & -{multiple})) AS stretch"]
     rising = seams.where("begin < end").selectExpr(*place, "node AS a", "begin AS low_a", "end AS high_a")
     falling = seams.where("begin > end").selectExpr(*place, "node AS b", "end AS low_b", "begin AS high_b")
     return (

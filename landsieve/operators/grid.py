@@ -20,7 +20,7 @@ from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.functions.shapes import SIDES
 from landsieve.operators.skew import HotKeys, broadcast_if_few, lookup
-from landsieve.runtime import materialize, materialize_all, pin, spread
+from landsieve.runtime import keep_apart, materialize, materialize_all, pin, spread
 
 # A cell spans cell_x to cell_x + 1 and cell_y to cell_y + 1, in units of 2 ** -cell_level degrees.
 CELL = ["cell_x", "cell_y", "cell_level"]

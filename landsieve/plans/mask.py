@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ class Mask:
 
     def align(self, subject: DataFrame) -> list[Layer]:
         """The layers of some other fragments and of the mask, on common cells."""
-        subject, fragments = together(subject.sparkSession, lambda: materialize(subject), lambda: self.stored().fragments)
+        cuts = partial(materialize, subject), lambda: materialize(self.fragments)
+        subject, fragments = together(subject.sparkSession, *cuts)
         if stored_bytes(fragments) > MUCH_LARGER * stored_bytes(subject):
             fragments = grid.in_cells_of(fragments, subject)
         return grid.align(subject, fragments)

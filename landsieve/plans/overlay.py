@@ -163,7 +163,8 @@ def _outside_parts(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The fragments of the alerts that overlap the mask, each with its own area and the outline that is left."""
     clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), regions.clip, outside=True)
     parts = materialize(clipped.selectExpr(
-        "object_id", *grid.CELL, "area_m2", "inside_m2 > 0 AS overlaps", "if(inside_m2 > 0, clipped, outline) AS outline"
+        "object_id", *grid.CELL, "area_m2", "inside_m2 > 0 AS overlaps",
+        "if(inside_m2 > 0, clipped, outline) AS outline",
     ))
     overlapping = parts.where("overlaps").select("object_id")
     return parts.drop("overlaps").join(broadcast_if_few(overlapping, overlapping.count()), "object_id", "left_semi")

@@ -59,9 +59,9 @@ def reconcile(warehouse: Warehouse, production: Mapping[str, DataFrame], keep_li
     """
 
     def part(name: str, rows: DataFrame) -> DataFrame:
-        deleted = f"deleted_{name}"
+        deleted, marked = f"deleted_{name}", keep_list.marked(rows)
         target = F.when(F.col("_goes"), deleted).otherwise(name)
-        return warehouse.distribute(keep_list.marked(rows), target, dict.fromkeys([name, deleted], rows.columns))[deleted]
+        return warehouse.distribute(marked, target, dict.fromkeys([name, deleted], rows.columns))[deleted]
 
     parts = together(warehouse.spark, *(partial(part, *table) for table in production.items()))
     return stacked(dict(zip(production, parts)), "table_name")

@@ -59,8 +59,9 @@ def results(alerts: DataFrame, features: DataFrame, rules: Rules) -> dict[str, D
 
     decisions, pieces = together(alerts.sparkSession, decide, lambda: dissolve.numbered(patches, links))
     targets = {"kept": routing.KEPT, "removables": routing.REMOVED, "result_mask": routing.RESULT_MASK}
-    moved = {name: routing.whole_rows(alerts, decisions, target, rules).drop("rule") for name, target in targets.items()}
-    return {name: with_valid_shapes(rows) for name, rows in moved.items()} | {"prepared_mask": as_prepared(pieces)}
+    moved = {name: routing.whole_rows(alerts, decisions, target, rules) for name, target in targets.items()}
+    repaired = {name: with_valid_shapes(rows.drop("rule")) for name, rows in moved.items()}
+    return repaired | {"prepared_mask": as_prepared(pieces).select("class_name", "area_ha", "geom")}
 
 
 def publish(publication: Table, tables: Mapping[str, DataFrame], year: int) -> dict[str, str]:
@@ -87,7 +88,8 @@ def published_totals(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
     def totals(folder: str) -> DataFrame:
         column = (Location(spark, folder) / GEOMETRY_FILE).read_json()["column"]
         shapes = spark.read.parquet(folder).select(fields(wkb.decode(column)))
-        return shapes.select("status", bounding_box("shape").alias("box"), regions.area_ha("shape").alias("ha")).selectExpr(
+        measured = shapes.select("status", bounding_box("shape").alias("box"), regions.area_ha("shape").alias("ha"))
+        return measured.selectExpr(
             "count(*) AS n_rows", "count_if(status != 'ok') AS n_no_region", "coalesce(sum(ha), 0) AS area_ha",
             *(f"{side[1:]}(box.{side}) AS {side}" for side in SIDES),
         )

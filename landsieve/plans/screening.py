@@ -45,9 +45,10 @@ class Profile:
             columns.key: ANY_TYPE, columns.uuid: ANY_TYPE, columns.class_name: TEXT, columns.shape: GEOMETRIES,
         })
         try:
-            require_columns(alerts.selectExpr(_date(alerts, columns)).toDF(columns.date), "alerts", {columns.date: TIMES})
+            dates = alerts.selectExpr(_date(alerts, columns)).toDF(columns.date)
         except AnalysisException as error:
             raise ValueError(f"the date {columns.date} cannot be computed from the columns of alerts") from error
+        require_columns(dates, "alerts", {columns.date: TIMES})
         snapshot = materialize(spread(alerts))
         rows = snapshot.distinct() if quarantine else snapshot
         is_binary = dict(alerts.dtypes)[columns.shape] == "binary"

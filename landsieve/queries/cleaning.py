@@ -104,7 +104,8 @@ def production_year_cycle(spark: SparkSession, folder: str) -> DataFrame:
     This is how production lives on: each cleaning sees the tables as they then stand, with what others
     have written since, and leaves the earlier year's results alone.
     """
-    warehouse, features = writable_copies(spark, folder, "alerts", *PRODUCTION_TABLES), read(spark, folder, "mask_features")
+    warehouse = writable_copies(spark, folder, "alerts", *PRODUCTION_TABLES)
+    features = read(spark, folder, "mask_features")
     first, second = (
         Job(
             warehouse.root.path, "alerts", features, production={name: name for name in PRODUCTION_TABLES},

@@ -126,7 +126,8 @@ def export(records: DataFrame, folder: str) -> None:
     fields = [column for column in records.columns if column not in ("name", "geom")]
     are_numbers = [isinstance(records.schema[field].dataType, IntegralType) for field in fields]
     values = F.array(*(F.expr(f"binary(coalesce(string(`{field}`), ''))") for field in fields)).alias("values")
-    encoded = materialize(records.select("name", encode("geom").alias("record"), bounding_box("geom").alias("box"), values))
+    box = bounding_box("geom").alias("box")
+    encoded = materialize(records.select("name", encode("geom").alias("record"), box, values))
     layouts = encoded.groupBy("name").agg(F.expr(f"""struct(
         count(*) AS n_records,
         sum(length(record)) AS record_bytes,

@@ -13,7 +13,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -124,12 +123,13 @@ class Table:
         if not self.exists() or self.has_label(label):
             return self.replace(rows, label)
         schema, paths = self._contents()
-        matches = self._scan(schema, paths).select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "semi")
-        touched = {_file_id(unquote(path)) for path, in matches.select("file_path").distinct().collect()}
+        stored = self._scan(schema, paths).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        # Spark gives every file that it writes a name of its own.
+        touched = {name for name, in stored.join(keys, keys.columns, "semi").select("_file").distinct().collect()}
         rewritten, kept = [], []
         for path in paths:
             files = self._files(path)
-            rewritten += (hit := [file for file in files if _file_id(file) in touched])
+            rewritten += (hit := [file for file in files if posixpath.basename(file) in touched])
             kept += sorted(set(files) - set(hit)) if hit else [path]
         survivors = self._scan(schema, rewritten).join(keys, keys.columns, "anti")
         written = self._store(_writer(_conform(rows, schema).unionByName(survivors)).parquet)
@@ -138,8 +138,10 @@ class Table:
     def _files(self, path: str) -> list[str]:
         if path.endswith(".parquet"):
             return [path]
-        names = (name for name in (self._root / path).names() if not name.startswith("_"))
-        return [file for name in names for file in self._files(f"{path}/{name}")]
+        names = [name for name in (self._root / path).names() if not name.startswith("_")]
+        if not all(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{self.name} is partitioned, and can only be replaced as a whole")
+        return [f"{path}/{name}" for name in names]
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*((self._root / path).path for path in paths))
@@ -170,12 +172,6 @@ class Table:
         return self.folder / "_versions" / f"{version:010d}.json"
 
 
-def _file_id(path: str) -> tuple[str, str]:
-    """A file's folder and name, which Spark makes unique, however the rest of its path is spelt."""
-    folder, name = posixpath.split(path)
-    return posixpath.basename(folder), name
-
-
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Coordinates hardly repeat, so Parquet is spared the attempt to build dictionaries of them."""
     paths = (f"{name}{3 * '.list.element'}.{axis}" for name, kind in rows.dtypes if kind == SHAPE for axis in "xy")

@@ -74,7 +74,8 @@ def production_year_cycle(t: Tables):
         written = [change for change in edits.values() if change.change_kind != "delete"]
         production = {name: [row for row in rows if row.object_id not in edits] for name, rows in production.items()}
         production["production_alerts"] += written
-        routed = [route(alert, t.mask(year), year) for alert in [a for a in alerts if a.object_id not in edits] + written]
+        alerts = [alert for alert in alerts if alert.object_id not in edits] + written
+        routed = [route(alert, t.mask(year), year) for alert in alerts]
         for table, target in (("removables", "removed"), ("result_mask", "result_mask")):
             yield from ((f"{table}_{year}", alert.object_id, alert.uuid) for alert in sent_to(routed, target))
         alerts = sent_to(routed, "kept")

@@ -45,7 +45,7 @@ def tight_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_folder():
-    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of the sample tables")
 
 
 @pytest.fixture(scope="session")

@@ -139,7 +139,8 @@ def test_an_edit_between_stop_and_resume_is_refused_and_loses_nothing(spark, job
         clean_year(spark, replace(job, alerts=job.alerts.withColumn("uuid", F.lit("other"))))
     clean_year(spark, replace(job, alerts=job.alerts.where(f"object_id != {removed}")))
     names = {"removables": "removables_2023", "result_mask": "result_mask_2023"} | {n: n for n in PRODUCTION_TABLES}
-    found = ((target, row.object_id, row.uuid) for target, name in names.items() for row in warehouse[name].read().collect())
+    rows = {target: warehouse[name].read().collect() for target, name in names.items()}
+    found = ((target, row.object_id, row.uuid) for target in rows for row in rows[target])
     assert Counter(found) == Counter(expected.yearly_clean(model))
 
 
@@ -315,7 +316,8 @@ def test_write_rules(spark, warehouse, feeds):
     applied = (production.apply_write_rules(warehouse, changes.where(feed), audits, RULES) for feed in feeds)
     effects = [row for part in applied for row in part.orderBy("change_id").collect()]
     flags = ("uuid_added", "new_degradation", "removed_degradation", "moved_to_mask")
-    assert [[row.object_id for row in effects if row[flag]] for flag in flags] == [[6, 7, 7], [5, 6, 7], [1, 2, 7], [1, 7]]
+    flagged = [[row.object_id for row in effects if row[flag]] for flag in flags]
+    assert flagged == [[6, 7, 7], [5, 6, 7], [1, 2, 7], [1, 7]]
     assert [row.uuid for row in effects[:4]] == list("abce") and len(effects[4].uuid) == 36
     assert effects[7].area == pytest.approx(Region(box(0, 0, 9, 9)).ha / 100)
 

@@ -86,7 +86,8 @@ def test_a_piece_of_thousands_of_cells_is_one_polygon_made_from_its_boundary(spa
     pieces = dissolve.pieces(*grid.align(fragments))
     assert pieces.rows.count() > 4000 > 5 * dissolve.boundary_paths(pieces).count()
     _, large = dissolve.piece_polygons(pieces).orderBy("area_m2").collect()
-    assert [list(map(len, polygon)) for polygon in large.shape] == [[5, 5]] and Region(as_polygons(large.shape)).is_valid
+    assert [list(map(len, polygon)) for polygon in large.shape] == [[5, 5]]
+    assert Region(as_polygons(large.shape)).is_valid
     assert large.area_m2 / 1e4 == pytest.approx(Region(vast).ha)
 
     monkeypatch.setattr(dissolve, "ROW_BYTES", 10_000)

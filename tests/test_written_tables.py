@@ -49,12 +49,13 @@ def test_every_alert_is_written_with_its_cluster(odd_folder, warehouse, run):
     run("alert_clusters")
     model = Tables(odd_folder)
     links = [(a.object_id, b.object_id) for a, b in model.alert_pairs]
-    expected = smallest_connected([alert.object_id for alert in model.alerts], links)
-    assert sorted(warehouse["alert_clusters"].read().select("object_id", "cluster_id").collect()) == sorted(expected.items())
+    expected = smallest_connected([alert.object_id for alert in model.alerts if alert.region], links)
+    members = warehouse["alert_clusters"].read().select("object_id", "cluster_id")
+    assert sorted(members.collect()) == sorted(expected.items())
 
 
 def test_the_stream_writes_unreadable_archives_to_its_reject_table(odd_folder, warehouse, run):
     run("stream_mask_import")
-    rejected = warehouse[deliveries.REJECTED].read().where("reason IS NOT NULL").select("archive_id", "status").collect()
-    expected = [(archive.archive_id, archive.status) for archive in Tables(odd_folder).archives if archive.status != "ok"]
-    assert sorted(rejected) == sorted(expected) != []
+    rejected = warehouse[deliveries.REJECTED].read().where("reason IS NOT NULL").select("archive_id", "status")
+    expected = [(row.archive_id, row.status) for row in Tables(odd_folder).archives if row.status != "ok"]
+    assert sorted(rejected.collect()) == sorted(expected) != []
