@@ -106,7 +106,7 @@ class Benchmark:
         """Per row: ``doc_id``, whether it is ``contaminated``, its ``n_items``, and the leak with the most words.
 
         A tie goes to the smaller ``item_id``. A null or empty text is clean. Rows that share an id, also
-        a null one, are one document, and each of them gets its verdict.
+        a null one, are one document, and all of them get the same result.
         """
         worst = self.leaks(docs).groupBy(F.col("doc_id").alias("leaking_id")).agg(
             F.expr("count(*) AS n_items"), F.expr("min(struct(-n_words, item_id, n_words, n_changed)) AS worst")

@@ -114,8 +114,6 @@ def _in_ranges(rows: DataFrame, by: str, size: int, name: str) -> tuple[DataFram
     """Number ranges of about ``size`` rows. The id parts rows that are equal, however many they are."""
     rows = materialize(rows)
     n_ranges = max(1, math.ceil(rows.count() / size))
-    if n_ranges == 1:
-        return rows.withColumn(name, F.lit(0)), 1
     ranges = rows.repartitionByRange(n_ranges, by, "vec_id")
     return materialize(ranges.withColumn(name, F.spark_partition_id())), n_ranges
 
