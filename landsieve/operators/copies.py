@@ -18,7 +18,7 @@ from landsieve.functions.rows import digest
 from landsieve.operators import grid
 from landsieve.operators.grid import CELL, FRAGMENT, Layer
 from landsieve.operators.skew import HotKeys, lookup, stable_columns
-from landsieve.runtime import keep_apart, materialize, materialize_all, together
+from landsieve.runtime import Deferred, keep_apart, materialize, materialize_all, together
 
 # The columns that ``marked`` adds, and that fragments must carry for their copies to be merged.
 MARKS = ("digest", "n")
@@ -65,7 +65,7 @@ def marked(rows: DataFrame, shape: str, *alike: str) -> DataFrame:
     return rows.select("*", digest(rows, shape, *alike).alias("digest"), F.expr("1L AS n"))
 
 
-def align(*fragments: DataFrame, by: Callable[..., list[Layer]] | None = None) -> list[Distinct]:
+def align(*fragments: DataFrame | Deferred, by: Callable[..., list[Layer]] | None = None) -> list[Distinct]:
     """Align fragments, by default as ``grid.align`` does. If a cell is crowded, copies are merged first."""
     fragments = materialize_all(*fragments)
     if not grid.is_crowded(*fragments):

@@ -46,7 +46,7 @@ def confirmation(alerts: DataFrame, features: DataFrame, rules: Rules, seasons:
 def omission(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """Per feature of the year with ground: how much of it the season's alerts had found, and when first."""
     reports = marked_fragments(alerts.where(season() == rules.year), "object_id", alert_date().alias("day"))
-    mapped, reported = copies.align(marked_grounds(features, rules), reports)
+    reported, mapped = copies.align(reports, marked_grounds(features, rules))
     layers = mapped.layer.select("gid"), reported.layer.select("object_id", "n", "day")
     found = tally(*layers, least="day")
     return mapped.for_all_copies(joins.split_by_union(*layers).join(found, "gid", "left")).selectExpr(

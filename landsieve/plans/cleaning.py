@@ -133,7 +133,8 @@ class _Cleaning:
         self.shrinking = {**job.production, **({job.in_place: job.alerts} if job.in_place else {})}
         self.journal = journal_of(spark, job)
         self.finished, self.label = self.journal.finished(), self.journal.folder.path
-        self.patches = once(lambda: mask.class_patches(Mask.of_year(self.features(), self.rules, "class_name")))
+        self.ground = Mask(lambda: Mask.of_year(self.features(), self.rules, "class_name").fragments)
+        self.patches = once(lambda: mask.class_patches(self.ground))
         self.decisions = once(self.decide)
 
     def phases(self) -> list[list[Stage]]:
@@ -163,12 +164,18 @@ class _Cleaning:
     def check_inputs(self) -> dict:
         for name, source in self.job.production.items():
             require_columns(self.source(source), name, {self.job.columns.uuid: ANY_TYPE})
+        return together(self.spark, self.check_alerts, self.check_mask)[0]
+
+    def check_alerts(self) -> dict:
+        checks = [] if self.job.quarantine else [self.profile.check]
+        return together(self.spark, lambda: self.checksum, *checks)[0]
+
+    def check_mask(self) -> None:
+        """Cutting a ready mask shows that all of its shapes can be read."""
         if not self.job.archives:
-            mask_features(self.source(self.job.mask), self.job.columns)
+            self.ground.stored()
         elif self.unpacked.deliveries.where("status = 'ok'").isEmpty():
             raise ValueError(f"no archive in {self.job.archives} is readable")
-        checks = [] if self.job.quarantine else [self.profile.check]
-        return together(self.spark, lambda: self.checksum, *checks)[0]
 
     def check_resumable(self) -> None:
         """A view may have lost rows to this run's own deletes. Then it is enough that the kept alerts are the same."""
@@ -231,8 +238,8 @@ class _Cleaning:
         self.warehouse[self.job.in_place].replace(self.kept().select("_row.*"), self.label)
 
     def preview(self) -> DataFrame:
-        features = self.unpacked.current_features() if self.job.archives else self.features()
-        routed = routing.route(self.profile.accepted(), Mask.of_year(features, self.rules), self.rules)
+        ground = Mask.of_year(self.unpacked.current_features(), self.rules) if self.job.archives else self.ground
+        routed = routing.route(self.profile.accepted(), ground, self.rules)
         routed = materialize(routed.select("uuid", "class_name", "destination"))
         moved = {"removables": routing.sent_to(routed, REMOVED), "result_mask": routing.sent_to(routed, RESULT_MASK)}
         keep_list = self.keep_list_of(routing.sent_to(routed, KEPT))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from landsieve.kernels.edges import NOISE
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import CELL, Layer
 from landsieve.operators.skew import lookup
-from landsieve.runtime import materialize, once, spread, stored_bytes, together
+from landsieve.runtime import Deferred, materialize, materialize_all, once, spread, stored_bytes
 from landsieve.sources.archives import Unpacked
 from landsieve.sources.warehouse import Table, Warehouse
 
@@ -35,7 +34,7 @@ class Mask:
     Given a function instead of the fragments, it calls that when they are first needed.
     """
 
-    def __init__(self, fragments: DataFrame | Callable[[], DataFrame]) -> None:
+    def __init__(self, fragments: DataFrame | Deferred) -> None:
         self._cut = (lambda: fragments) if isinstance(fragments, DataFrame) else once(fragments)
 
     @property
@@ -58,8 +57,7 @@ class Mask:
 
     def align(self, subject: DataFrame) -> list[Layer]:
         """The layers of some other fragments and of the mask, on common cells."""
-        cuts = partial(materialize, subject), lambda: materialize(self.fragments)
-        subject, fragments = together(subject.sparkSession, *cuts)
+        subject, fragments = materialize_all(subject, self._cut)
         if stored_bytes(fragments) > MUCH_LARGER * stored_bytes(subject):
             fragments = grid.in_cells_of(fragments, subject)
         return grid.align(subject, fragments)
@@ -81,9 +79,9 @@ def grounds(features: DataFrame, rules: Rules, *columns: Column | str) -> DataFr
     return grid.cut_stored(features.select(*columns, "geom"), "geom", rules.sliver_m2)
 
 
-def marked_grounds(features: DataFrame, rules: Rules) -> DataFrame:
+def marked_grounds(features: DataFrame, rules: Rules) -> Deferred:
     """The ground of the year's features with their ``gid``, for ``copies.align``."""
-    return grounds(copies.marked(of_year(features, rules), "geom"), rules, "gid", *copies.MARKS)
+    return partial(grounds, copies.marked(of_year(features, rules), "geom"), rules, "gid", *copies.MARKS)
 
 
 def single_polygons(features: DataFrame) -> DataFrame:

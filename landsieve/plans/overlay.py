@@ -13,7 +13,7 @@ from landsieve.functions.shapes import bounding_box
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import Layer
 from landsieve.operators.piles import tally, touching
-from landsieve.operators.skew import broadcast_if_few, lookup
+from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import fragments, marked_fragments
 from landsieve.plans.mask import Mask, marked_grounds
 from landsieve.runtime import keep_apart, materialize, materialize_all, spread
@@ -108,16 +108,19 @@ def inside(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
 
 def outside(alerts: DataFrame, mask: Mask) -> DataFrame:
     """The alerts that overlap the mask, each with what is left of it as its shape, which may be empty."""
-    shapes = dissolve.assemble(_outside_parts(alerts, mask), ["object_id"], "sum(area_m2) AS own_m2")
-    return _with_shapes(alerts, shapes.selectExpr(
+    parts = _outside_parts(alerts, mask)
+    shapes = dissolve.assemble(parts, ["object_id"], "sum(area_m2) AS own_m2", "bool_or(overlaps) AS overlaps")
+    return _with_shapes(alerts, shapes.where("overlaps").selectExpr(
         "object_id", "shape", "own_m2 / 1e4 AS own_ha", "area_m2 / 1e4 AS outside_ha"
     ))
 
 
 def outside_fractions(alerts: DataFrame, mask: Mask) -> DataFrame:
     """Per alert that overlaps the mask: the connected parts of it that lie outside, if there are any."""
+    parts = materialize(_outside_parts(alerts, mask))
+    of_candidates = parts.join(parts.where("overlaps").select("object_id"), "object_id", "left_semi")
     return (
-        dissolve.pieces(Layer(_outside_parts(alerts, mask)), ["object_id"]).rows
+        dissolve.pieces(Layer(of_candidates), ["object_id"]).rows
         .groupBy("object_id", "piece")
         .agg(F.expr("sum(area_m2) AS area_m2"))
         .groupBy("object_id")
@@ -160,14 +163,20 @@ def estimated_outside_share(alerts: DataFrame, mask: Mask, error: float = 0.015)
 
 
 def _outside_parts(alerts: DataFrame, mask: Mask) -> DataFrame:
-    """The fragments of the alerts that overlap the mask, each with its own area and the outline that is left."""
-    clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), regions.clip, outside=True)
-    parts = materialize(clipped.selectExpr(
-        "object_id", *grid.CELL, "area_m2", "inside_m2 > 0 AS overlaps",
-        "if(inside_m2 > 0, clipped, outline) AS outline",
-    ))
-    overlapping = parts.where("overlaps").select("object_id")
-    return parts.drop("overlaps").join(broadcast_if_few(overlapping, overlapping.count()), "object_id", "left_semi")
+    """Fragments with their own area, whether each ``overlaps`` the mask, and the outline that is left.
+
+    Most alerts lie within one cell. If the mask misses such an alert, it is dropped before any shuffle by alert.
+    """
+    level = Setting.GRID_LEVEL.of(alerts.sparkSession)
+    same_cell = (f"floor(box.{axis}min * {2**level}) = floor(box.{axis}max * {2**level})" for axis in "xy")
+    boxed = alerts.withColumn("box", bounding_box("ogr_geometry"))
+    layers = mask.align(fragments(boxed, "object_id", F.expr(" AND ".join(same_cell)).alias("in_one_cell")))
+    return (
+        joins.against_union(*layers, regions.clip, outside=True)
+        .withColumn("overlaps", F.expr("inside_m2 > 0"))
+        .where(f"overlaps OR NOT in_one_cell OR cell_level > {level}")
+        .selectExpr("object_id", *grid.CELL, "area_m2", "overlaps", "if(overlaps, clipped, outline) AS outline")
+    )
 
 
 def _with_shapes(alerts: DataFrame, shapes: DataFrame) -> DataFrame:

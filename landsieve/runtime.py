@@ -29,6 +29,9 @@ PINNED_ROWS = 1000
 # Outlines hardly repeat, and small row groups let any number of tasks share a file.
 INTERMEDIATE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
 
+# Rows that take jobs of their own to define. As a function, these can run beside other work.
+Deferred = Callable[[], DataFrame]
+
 _until_exit: list[TemporaryFolder] = []
 _intermediates = contextvars.ContextVar("intermediates", default=_until_exit)
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -87,9 +90,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     return stored
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+def materialize_all(first: DataFrame, *others: DataFrame | Deferred) -> list[DataFrame]:
     """Materialize several DataFrames side by side."""
-    return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+    def compute(rows: DataFrame | Deferred) -> DataFrame:
+        return materialize(rows if isinstance(rows, DataFrame) else rows())
+
+    return together(first.sparkSession, *(partial(compute, rows) for rows in (first, *others)))
 
 
 def pin(rows: DataFrame) -> DataFrame | None:
