@@ -28,8 +28,9 @@ def read_tokenizer(path: str | Path) -> str:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words = cut_words(pa.array([PROBE]))
-    whole, *parts = _encode(tokenizer, [PROBE, *words.distinct.take(words.sequence).to_pylist()])
+    probe = PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    words = cut_words(pa.array([probe]))
+    whole, *parts = _encode(tokenizer, [probe, *words.distinct.take(words.sequence).to_pylist()])
     if tokenizer.pre_tokenizer is None or whole != b"".join(parts):
         raise ValueError(f"{path} does not tokenize word by word")
     return tokenizer.to_str()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ from landsieve.llm.tasks import pack, unpack
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
+# These end a word where they follow a letter: the ASCII signs, but for those that special tokens are written with.
+SIGNS = tuple(set(string.punctuation.encode()) - set(b"|<>[]_/"))
+
 MEMO_BYTES = 96 * 2**20
 
 
@@ -26,17 +30,18 @@ class Words(NamedTuple):
 
 
 def cut_words(texts: pa.Array) -> Words:
-    """Cut before each blank or line feed that follows something other than white space.
+    """Cut before each blank or line feed that follows anything but white space, and between a to z and a sign.
 
-    No byte is lost: a word keeps the white space in front of it. Tokenizers that drop white space,
-    or attach it to what follows, never form a token across such a cut.
+    No byte is lost: a word keeps the white space in front of it. Tokenizers that part letters from
+    signs, and drop white space or attach it to what follows, never form a token across such a cut.
     """
     data, bounds = unpack(texts)
-    cuts = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    cuts = np.flatnonzero(np.isin(np.arange(256), [*b" \n", *SIGNS])[data])
     last, last_but_one = data[cuts - 1], data[np.maximum(cuts - 2, 0)]
     after_space = (last <= ord(" ")) | (last >= 0x80) & np.isin(last_but_one, WIDE_SPACE_BYTES)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[cuts[~after_space]] = is_start[bounds] = True
+    is_start[cuts[after_letter | ~after_space & (data[cuts] <= ord(" "))]] = is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     words = pack(data, starts).view(pa.string()).dictionary_encode()
     return Words(words.dictionary, words.indices, starts.searchsorted(bounds))
