@@ -10,25 +10,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Rules
+from landsieve.functions import regions
 from landsieve.functions.attributes import is_of_year
 from landsieve.kernels.edges import NOISE
 from landsieve.operators import dissolve, grid, joins
 from landsieve.plans import overlay, routing
-from landsieve.plans.alerts import fragments, later
+from landsieve.plans.alerts import fragments, later, past
 from landsieve.plans.mask import Mask, class_pieces, clean_polygons, single_polygons
 from landsieve.plans.routing import DESTINATIONS, KEPT, RESULT_MASK
-from landsieve.runtime import materialize, together
+from landsieve.runtime import materialize, spread, together
 from landsieve.sources.warehouse import Table
 
 COUNT_BY_DESTINATION = [f"count_if(destination = '{target}') AS n_{target}" for target in DESTINATIONS]
 
 
-def by_rule(routed: DataFrame) -> DataFrame:
-    """Alerts and hectares per rule. The hectares outside the mask are null for the date rule."""
-    return routed.groupBy("rule", "destination").agg(
-        F.expr("count(*) AS n_alerts"),
-        F.expr("sum(area_ha) AS area_ha"),
-        F.expr("if(rule = 'by_date', NULL, coalesce(sum(outside_m2), 0) / 1e4) AS outside_ha"),
+def by_rule(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+    """Alerts and hectares per rule. The hectares outside the mask are null for the date rule.
+
+    Totals need no join back to the alerts. All later ones count as ``no_overlap``, those with an
+    empty region too, and each that is measured then moves from there to its own rule.
+    """
+    by_date = spread(past(alerts, rules)).select(regions.measure("ogr_geometry")["area_m2"].alias("own_m2"))
+    moves = "stack(2, rule, 1, own_m2, outside_m2, 'no_overlap', -1, 0D, 0D) AS (rule, n, own_m2, outside_m2)"
+    return (
+        routing.ruled(later(alerts, rules), mask, rules).selectExpr(moves)
+        .union(later(alerts, rules).selectExpr("'no_overlap'", "1", "0D", "0D"))
+        .union(by_date.selectExpr("'by_date'", "1", "own_m2", "NULL"))
+        .groupBy("rule", routing.destination().alias("destination"))
+        .agg(
+            F.expr("sum(n) AS n_alerts"),
+            F.expr("sum(own_m2) / 1e4 AS area_ha"),
+            F.expr("sum(outside_m2) / 1e4 AS outside_ha"),
+        )
+        .where("n_alerts > 0")
     )
 
 
@@ -178,6 +192,8 @@ def audit(table: Table, counts: dict[str, int], seconds: float, label: str | Non
     routed = sum(counts[target] for target in DESTINATIONS)
     outcome = "OK" if routed == counts["alerts_read"] else "FAIL"
     rows = ", ".join(f"('{stage}', {n_rows:d}L)" for stage, n_rows in counts.items())
+    # A run that is resumed after a failed audit must still record the one that passes.
+    label = label if outcome == "OK" else None
     written = table.append(table.spark.sql(f"""
         SELECT inline(array({rows})) AS (stage, n_rows),
                current_timestamp() AS run_at, {seconds}D AS run_seconds, '{outcome}' AS outcome"""), label)

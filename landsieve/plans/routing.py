@@ -61,8 +61,13 @@ def candidates(alerts: DataFrame, mask: Mask, rules: Rules, *columns: str) -> Da
 
 def routed_candidates(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
     """The candidates with their ``rule`` and ``destination``. All other later alerts are kept."""
-    ruled = candidates(alerts, mask, rules, "class_name").withColumn("rule", candidate_rule(rules))
-    return ruled.withColumn("destination", destination())
+    overlapping = ruled(later(alerts, rules), mask, rules).where("inside_m2 > 0")
+    return overlapping.withColumn("destination", destination())
+
+
+def ruled(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
+    """The id, class, areas and ``rule`` of the non-empty alerts, whatever their date."""
+    return _measure(alerts, mask, rules, "class_name").withColumn("rule", _spatial_rule(rules))
 
 
 def split_candidates(warehouse: Warehouse, alerts: DataFrame, mask: Mask, rules: Rules) -> list[DataFrame]:
@@ -123,9 +128,13 @@ def result_mask(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
     return whole_rows(clearings, routed_candidates(clearings, mask, rules), RESULT_MASK, rules).drop("rule")
 
 
+def _spatial_rule(rules: Rules) -> Column:
+    return F.when(F.expr("inside_m2 > 0"), candidate_rule(rules)).otherwise("no_overlap")
+
+
 def _route_later(alerts: DataFrame, mask: Mask, rules: Rules) -> DataFrame:
     remaining = later(alerts, rules)
-    rule = F.when(F.expr("inside_m2 > 0"), candidate_rule(rules)).otherwise("no_overlap").alias("rule")
+    rule = _spatial_rule(rules).alias("rule")
     return remaining.join(_measure(remaining, mask, rules), "object_id", "left").select(*alerts.columns, *AREAS, rule)
 
 

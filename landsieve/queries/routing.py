@@ -42,7 +42,7 @@ def route_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     The hectares outside of removed alerts are ground that leaves production without being on the mask.
     """
-    return reports.by_rule(routing.route_with_areas(*_inputs(spark, folder), RULES))
+    return reports.by_rule(*_inputs(spark, folder), RULES)
 
 
 def county_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
