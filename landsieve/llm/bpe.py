@@ -25,6 +25,7 @@ from landsieve.llm.tasks import PerWorker, batch_function, offsets, pack, text_o
 from landsieve.llm.words import WordMemo
 
 # The pre-tokens of the GPT-2 family of vocabularies: contractions, words, numbers, signs and white space.
+# What is a letter or a number follows the Unicode version of the installed ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 REMEMBERED_PAIRS = 500_000
