@@ -7,6 +7,7 @@ coordinate pairs. Each path in it ends with a NaN point.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -119,10 +120,16 @@ def shapes_of(rings: pa.Array, ring_polygon: np.ndarray, polygon_row: np.ndarray
     return nest(nest(rings, ring_polygon, len(polygon_row)), polygon_row, n)
 
 
-def ring_points(stored: Edges) -> list[np.ndarray]:
-    """The points of each ring that ``read_shapes`` gave, the closing one included."""
-    point, length = _closed(stored.start, stored.tag)
-    return np.split(point.astype(POINT), np.cumsum(length))[:-1]
+def row_bytes(matrix: np.ndarray, kind: str) -> pa.Array:
+    """A binary column that holds each row of a matrix, or each element of a vector, as numbers of one type."""
+    numbers = matrix.astype(kind)
+    width = pa.binary(numbers.itemsize * math.prod(numbers.shape[1:]))
+    return pa.Array.from_buffers(width, len(numbers), [None, pa.py_buffer(numbers.tobytes())]).cast(pa.binary())
+
+
+def joined_bytes(parts: pa.Array, row: np.ndarray, n: int) -> pa.Array:
+    """A binary column of n rows from parts that are sorted by row."""
+    return pc.binary_join(nest(parts, row, n), b"")
 
 
 def are_sound(point: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -92,8 +92,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     # The scan makes a task for every few files, however small they are.
     tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(files) // ROW_GROUP_BYTES)
     # It also skips empty files, but they are failed deliveries and must be reported as such.
-    empty = spark.createDataFrame(pa.table({"path": listed})).selectExpr(name).join(files, "name", "left_anti")
-    files = files.unionByName(empty, allowMissingColumns=True)
+    if source.count() < len(listed):
+        empty = spark.createDataFrame(pa.table({"path": listed})).selectExpr(name).join(files, "name", "left_anti")
+        files = files.unionByName(empty, allowMissingColumns=True)
     time, number, rest = (f"regexp_extract(name, '{DELIVERY_NAME}', {group})" for group in (1, 2, 3))
     return files.repartition(tasks, "name").selectExpr(
         f"coalesce(try_cast({number} AS bigint), xxhash64(name)) AS archive_id",

@@ -17,7 +17,7 @@ from itertools import chain, zip_longest
 from typing import BinaryIO
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 
 from landsieve.functions.columns import column_function
 from landsieve.functions.shapes import SHAPE
@@ -172,11 +172,20 @@ def encode(shapes):
     """A valid shape as a .shp record, with its shells clockwise and its holes counterclockwise."""
     edges, ring_polygon, polygon_row = arrow.read_shapes(shapes)
     is_clockwise = area_deg2(edges._replace(owner=edges.tag), len(ring_polygon)) < 0
-    rings: list[list[np.ndarray]] = [[] for _ in range(len(shapes))]
-    as_stored = is_clockwise == changes(ring_polygon)
-    for ring, row, keep in zip(arrow.ring_points(edges), polygon_row[ring_polygon], as_stored):
-        rings[row].append(ring if keep else ring[::-1])
-    return pa.array(list(map(_record, rings, bounds(edges, len(shapes)).T)), pa.binary())
+    (vertices, ring), row, n = arrow.unnest(shapes.flatten().flatten()), polygon_row[ring_polygon], len(shapes)
+    length, place = np.bincount(ring, minlength=len(row)), np.arange(len(ring))
+    first = np.cumsum(length) - length
+    order = np.where((is_clockwise == changes(ring_polygon))[ring], place, (2 * first + length - 1)[ring] - place)
+    counts = np.column_stack([np.bincount(row, minlength=n), np.bincount(row[ring], minlength=n)])
+    records = pc.binary_join_element_wise(
+        struct.pack("<i", POLYGON),
+        arrow.row_bytes(bounds(edges, n).T, "<f8"),
+        arrow.row_bytes(counts, "<i4"),
+        arrow.joined_bytes(arrow.row_bytes(first - first[row.searchsorted(row)], "<i4"), row, n),
+        arrow.joined_bytes(arrow.row_bytes(np.column_stack(vertices.flatten())[order], "<f8"), row[ring], n),
+        b"",
+    )
+    return pc.if_else(present(row, n), records, struct.pack("<i", NULL_SHAPE))
 
 
 def _read_shp(stream: BinaryIO, size: int) -> Iterator[bytes]:
@@ -279,14 +288,6 @@ def _read_dbf(stream: BinaryIO, encoding: str) -> tuple[dict[str, slice], Iterat
     return spans, (row() for _ in range(count))
 
 
-def _record(rings: list[np.ndarray], box: np.ndarray) -> bytes:
-    if not rings:
-        return struct.pack("<i", NULL_SHAPE)
-    *starts, n_points = np.cumsum([0, *map(len, rings)])
-    counts = struct.pack(f"<i4dii{len(rings)}i", POLYGON, *box, len(rings), n_points, *starts)
-    return counts + b"".join(ring.tobytes() for ring in rings)
-
-
 def _require(condition: np.ndarray | bool, fault: str) -> None:
     if not np.all(condition):
         raise ValueError(fault)

@@ -60,18 +60,13 @@ def encode(shapes):
         if kinds:
             header, parts = struct.pack("<BI", 1, kinds[0]), written(members, *kinds[1:])
         else:
-            header, parts = b"", _row_bytes(np.column_stack(members.flatten()).astype("<f8"))
-        count = _row_bytes(np.bincount(row, minlength=len(lists)).astype("<u4")[:, None])
-        return pc.binary_join_element_wise(header, count, pc.binary_join(arrow.nest(parts, row, len(lists)), b""), b"")
+            header, parts = b"", arrow.row_bytes(np.column_stack(members.flatten()), "<f8")
+        count = arrow.row_bytes(np.bincount(row, minlength=len(lists)), "<u4")
+        return pc.binary_join_element_wise(header, count, arrow.joined_bytes(parts, row, len(lists)), b"")
 
     return pc.if_else(shapes.is_valid(), written(shapes, MULTIPOLYGON, POLYGON), None)
 
 
-def _row_bytes(matrix: np.ndarray) -> pa.Array:
-    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
-
-
 def _flatten(lists: list[list]) -> tuple[list, np.ndarray]:
     return [item for items in lists for item in items], expand(np.array(list(map(len, lists)), int))[0]
 

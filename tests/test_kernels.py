@@ -240,7 +240,12 @@ def test_batches_without_any_ground(shapes):
     assert kernel(regions.measure, column) == [{"area_m2": 0, "planar_deg2": 0}] * n
     assert kernel(regions.repair, column) == [[] if shape else None for shape in shapes]
     assert kernel(regions.contact, empty, empty) == [{"contact": 0}] * n
-    assert kernel(regions.patches, stacks([[shape] for shape in shapes]), pa.array([5] * n)) == [[]] * n
+    alone, levels = stacks([[shape] for shape in shapes]), pa.array([5] * n, pa.int32())
+    assert kernel(regions.patches, alone, levels) == [[]] * n
+    assert kernel(regions.open_seams, outlines(shapes), levels) == [{"rim": b"", "seams": []}] * n
+    assert kernel(regions.borders_by_tile, shape_array(shapes), level=5, margin=1e-3) == [[]] * n
+    assert kernel(regions.estimate_union_m2, alone, error=0.01) == [0] * n
+    assert kernel(regions.estimate_inside, outlines(shapes), alone, error=0.01) == [{"inside_share": 0}] * n
 
 
 @pytest.mark.parametrize("points", [frame(0, 0, 1, 1)[:-1], ring((0, 0), (1, 0), (float("nan"), 1))])
