@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import math
+import weakref
 from array import array
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -91,7 +93,8 @@ class Vocabulary:
         self._shorter = [self._longest(spelling[:-1]) for spelling in self._spelling]
         self._pairs: dict[int, bool] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._memo = WordMemo(self._encode_words)
+        # Without a cycle of references, the memo goes as soon as its worker drops the vocabulary.
+        self._memo = WordMemo(partial(Vocabulary._encode_words, weakref.proxy(self)))
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         ids, bounds = unpack(self._memo.rewrite(texts), np.int32)

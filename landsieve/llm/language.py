@@ -67,9 +67,10 @@ class LanguageModel:
         def cluster(vectors: pa.Table) -> pa.Table:
             return _cluster(vectors.sort_by("lot"), n_centroids)
 
+        # Storing the vectors spares each task a second Python worker.
+        sample = _sample(texts, sample_size, MAX_CENTROIDS // n_centroids)
         found = (
-            _sample(texts, sample_size, MAX_CENTROIDS // n_centroids)
-            .select("lang", "lot", batch_function(vectorize, VECTOR)("text").alias("vector"))
+            materialize(sample.select("lang", "lot", batch_function(vectorize, VECTOR)("text").alias("vector")))
             .groupBy("lang").applyInArrow(cluster, "lang string, centroid binary, usual double")
             .toArrow().sort_by([("lang", "ascending"), ("centroid", "ascending")])
         )

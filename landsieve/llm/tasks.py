@@ -15,12 +15,18 @@ from landsieve.operators.skew import broadcast_if_few
 
 # A kernel sees this many bytes or list elements at a time, or one longer row.
 SLICE_SIZE = 4 * 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 
 class PerWorker:
-    """An object that each Python worker builds once, from plain arguments that are broadcast."""
+    """An object that each Python worker builds once, from plain arguments that are broadcast.
+
+    To leave room for it, the session sends workers small batches from then on, unless it sets their size itself.
+    """
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *arguments: object) -> None:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
         self._build = build
         self._shared = spark.sparkContext.broadcast({"arguments": arguments})
 
@@ -47,6 +53,7 @@ def batch_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Call
         for column in batches:
             column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
             yield from (kernel(column[part]) for part in slices(column))
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, returns).asNondeterministic()
