@@ -4,6 +4,9 @@ A text's *template* is its words without case or punctuation, with a typed place
 number, name and unit. Windows of the templates of documents and items are joined by their hashes.
 Windows that agree on an offset between document and item are an *alignment*. It is consistent if it
 gives each value of the item one replacement throughout, and keeps different names different.
+
+Many items may share a passage, such as an instruction. It is indexed once, as an item of its own.
+So a document is paired with that passage, and beyond it only with the items whose other windows it holds.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landsieve.config import Setting
 from landsieve.llm.tasks import broadcast_if_short
+from landsieve.operators.skew import join_null_safe, lookup
 from landsieve.runtime import materialize, stored_bytes
 
 NUMBER, NAME, UNIT = SLOTS = ("<number>", "<name>", "<unit>")
@@ -37,35 +41,47 @@ UNITS = """mm cm m km millimeter millimeters centimeter centimeters meter meters
 # The filter that stands before the join has this many words of 64 bits, whatever the benchmark's size.
 FILTER_WORDS = 2**19
 
+# Where each word first occurs. Consistent variants of a text agree in this.
+REPEATS = "transform(words, word -> array_position(words, word))"
+
 
 @dataclass(frozen=True)
 class Benchmark:
     """The template windows of a table of ``item_id`` and ``text``.
 
     A document holds an item if windows of ``window`` words cover ``min_words`` of the item's words,
-    or all of a shorter item. Windows count if their alignment is consistent, or if they are verbatim.
-    The template of a window with fewer than ``min_literal`` plain words says too little, so such a
-    window is matched with its values.
+    or all of a shorter item. Windows count if their alignment is consistent, or if some item has them
+    verbatim. The template of a window with fewer than ``min_literal`` plain words says too little, so
+    such a window is matched with its values.
+
+    ``windows`` are looked up by hash. ``shared`` holds each item's windows in shared passages, if there
+    are any, and is looked up by item. ``spellings`` has a hash of the words of every window.
     """
 
     windows: DataFrame
+    shared: DataFrame | None
+    spellings: DataFrame
     window: int
     min_literal: int
 
     @classmethod
-    def of(cls, items: DataFrame, window: int = 8, min_words: int = 13, min_literal: int = 3) -> Benchmark:
+    def of(
+        cls, items: DataFrame, window: int = 8, min_words: int = 13, min_literal: int = 3, max_sharing: int = 64
+    ) -> Benchmark:
         """Index items. One that is null or shorter than a window is in no document.
 
         Items that are consistent variants of each other, copies included, are indexed once, under the smallest id.
+        So is a passage of windows that more than ``max_sharing`` items have: a document with just that
+        passage holds one item instead of all of them.
         """
         if not 0 <= min_literal <= window or window < 1:
             raise ValueError("window must be positive, and min_literal from 0 to window")
         # Where a document has lost its capitals, its names look like plain words. So each item is indexed both ways.
         named, caseless = (_templates(items, F.col("item_id"), with_names=both) for both in (True, False))
-        repeats = F.expr("transform(words, word -> array_position(words, word))")
+        templates, repeats = materialize(named.union(caseless)), F.expr(REPEATS)
         form = F.xxhash64(F.transform(_starts(window), lambda at: _window_hash(at, window, min_literal)), repeats)
         windows = (
-            named.union(caseless).groupBy(form.alias("form"))
+            templates.groupBy(form.alias("form"))
             .agg(F.expr("min(struct(item_id IS NULL, item_id, words, template)) AS first"))
             .select("form", "first.*").withColumn("item_at", F.explode(_starts(window)))
             .withColumn("hash", _window_hash(F.col("item_at"), window, min_literal))
@@ -74,7 +90,9 @@ class Benchmark:
                 f"slice(template, item_at + 1, {window}) AS kinds", f"slice(words, item_at + 1, {window}) AS originals",
             )
         )
-        return cls(materialize(windows, compression="none"), window, min_literal)
+        spelt = F.transform(_starts(window), lambda at: F.xxhash64(F.slice("words", at + 1, window)))
+        spellings = _stored(templates.select(F.explode(spelt).alias("spelling")).distinct())
+        return cls(*_fold_passages(_stored(windows), window, max_sharing), spellings, window, min_literal)
 
     def leaks(self, docs: DataFrame) -> DataFrame:
         """Each ``doc_id`` with each ``item_id`` it holds, the ``n_words`` found, and how many are ``n_changed``."""
@@ -86,8 +104,7 @@ class Benchmark:
         word = "struct(item_at + k AS place, kinds[k] AS kind, originals[k] AS original, found, verbatim)"
         return (
             self._matches(docs)
-            .selectExpr("*", "at - item_at AS offset", "words = originals AS verbatim")
-            .selectExpr("*", "posexplode(words) AS (k, found)")
+            .selectExpr("*", "at - item_at AS offset", "posexplode(words) AS (k, found)")
             .groupBy("doc_id", "digest", "item_id", "form", "needed", "offset")
             .agg(F.expr(f"collect_set({word}) AS covered"))
             .selectExpr("*", f"{replaced} AS replaced").selectExpr("*", f"{consistent} AS consistent")
@@ -132,9 +149,44 @@ class Benchmark:
             .withColumn("hash", _window_hash(F.col("at"), self.window, self.min_literal))
             .join(F.broadcast(bloom), F.expr(f"{cell} = cell AND (~known & ({bits})) = 0"))
             .selectExpr("doc_id", "digest", "hash", "at", f"slice(words, at + 1, {self.window}) AS words")
+            .withColumn("spelling", F.xxhash64("words"))
         )
-        small = stored_bytes(self.windows) <= Setting.BROADCAST_BYTES.of(docs.sparkSession)
-        return likely.join(F.broadcast(self.windows) if small else self.windows, "hash")
+        small = max(map(stored_bytes, (self.windows, self.spellings))) <= Setting.BROADCAST_BYTES.of(docs.sparkSession)
+        if self.shared is not None or not small:
+            # They are read again, to look up shared passages or to find the windows that need salt.
+            likely = materialize(likely, compression="zstd")
+        likely = lookup(likely, self.spellings.withColumn("verbatim", F.lit(True)), ["spelling"])
+        matches = lookup(likely, self.windows, ["hash"], "inner")
+        if self.shared is None:
+            return matches
+        suspects = materialize(matches.select("doc_id", "digest", "form").distinct())
+        wanted = lookup(suspects, self.shared, ["form"], "inner")
+        return matches.unionByName(join_null_safe(likely, wanted, ["doc_id", "digest", "hash"]))
+
+
+def _fold_passages(windows: DataFrame, window: int, max_sharing: int) -> tuple[DataFrame, DataFrame | None]:
+    """The windows with each shared passage once, under a ``form`` of its own, and those that this has replaced."""
+    sharing = windows.groupBy("hash").agg(F.expr("count(DISTINCT form) AS n_forms"))
+    common = _stored(sharing.where(F.col("n_forms") > max_sharing).select("hash"))
+    if common.isEmpty():
+        return windows, None
+    shared = _stored(lookup(windows, common, ["hash"], "left_semi"))
+    up_to_next = f"slice(w.originals, 1, least({window}, get(windows, k + 1).item_at - w.item_at))"
+    places = "transform(windows, w -> w.item_at - windows[0].item_at)"
+    passages = (
+        shared.groupBy("form", "item_id", "needed")
+        .agg(F.expr("sort_array(collect_list(struct(item_at, hash, kinds, originals))) AS windows"))
+        .selectExpr("item_id", "needed", "windows", f"flatten(transform(windows, (w, k) -> {up_to_next})) AS words")
+        .groupBy(F.expr(f"xxhash64(needed, {places}, windows.hash, windows.kinds, {REPEATS}) AS form"))
+        .agg(F.expr("min(struct(item_id IS NULL, item_id, needed, windows)) AS first"))
+        .selectExpr("form", "first.item_id", "first.needed", "inline(first.windows)")
+    )
+    return _stored(lookup(windows, common, ["hash"], "left_anti").unionByName(passages)), shared
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Uncompressed, so that the size of the files tells what a broadcast would take."""
+    return materialize(rows, compression="none")
 
 
 def _templates(rows: DataFrame, *keys: Column, with_names: bool = True) -> DataFrame:
