@@ -21,7 +21,7 @@ from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
 from landsieve.plans.screening import ANY_TYPE, Profile, mask_features, require_columns
 from landsieve.plans.stages import Journal, Stage
-from landsieve.runtime import discarding_intermediates, materialize, once, together
+from landsieve.runtime import as_materialized, discarding_intermediates, materialize, once, together
 from landsieve.sources import archives
 from landsieve.sources.warehouse import Warehouse
 
@@ -256,7 +256,7 @@ class _Cleaning:
         if "prepare_mask" in self.finished:
             prepared = Mask.prepared(self.warehouse[self.names.prepared_mask].read())
         else:
-            prepared = Mask(lambda: grid.on_usual_grid(self.patches()[0].select()))
+            prepared = Mask(lambda: as_materialized(grid.on_usual_grid(self.patches()[0].select())))
         routed = routing.route(self.profile.accepted(), prepared, self.rules)
         return materialize(routed.select("object_id", "uuid", "rule", "destination"))
 

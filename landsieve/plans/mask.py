@@ -16,7 +16,7 @@ from landsieve.kernels.edges import NOISE
 from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import CELL, Layer
 from landsieve.operators.skew import lookup
-from landsieve.runtime import Deferred, materialize, materialize_all, once, spread, stored_bytes
+from landsieve.runtime import Deferred, materialize, materialize_all, once, spread, stored_bytes, together
 from landsieve.sources.archives import Unpacked
 from landsieve.sources.warehouse import Table, Warehouse
 
@@ -55,6 +55,12 @@ class Mask:
         """Cut the mask now, for use against many small batches of alerts."""
         return Mask(materialize(self.fragments))
 
+    def under(self, alerts: DataFrame, *columns: Column | str) -> list[Layer]:
+        """The layers of alerts of any size, with some of their columns, and of the mask. Both are cut side by side."""
+        cut_alerts = partial(grid.cut_stored, alerts.select(*columns, "ogr_geometry"), "ogr_geometry")
+        subject, stored = together(alerts.sparkSession, cut_alerts, self.stored)
+        return stored.align(subject)
+
     def align(self, subject: DataFrame) -> list[Layer]:
         """The layers of some other fragments and of the mask, on common cells."""
         subject, fragments = materialize_all(subject, self._cut)

@@ -14,7 +14,7 @@ from landsieve.operators import copies, dissolve, grid, joins
 from landsieve.operators.grid import Layer
 from landsieve.operators.piles import tally, touching
 from landsieve.operators.skew import lookup
-from landsieve.plans.alerts import fragments, marked_fragments
+from landsieve.plans.alerts import marked_fragments
 from landsieve.plans.mask import Mask, marked_grounds
 from landsieve.runtime import keep_apart, materialize, materialize_all, spread
 
@@ -24,7 +24,7 @@ def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
 
     Alerts with an empty region have no row. Ground under several mask polygons counts once.
     """
-    return joins.split_by_union(*mask.align(fragments(alerts, *columns)))
+    return joins.split_by_union(*mask.under(alerts, *columns))
 
 
 def depths(alerts: DataFrame, mask: Mask, tolerances: Sequence[float]) -> DataFrame:
@@ -34,7 +34,7 @@ def depths(alerts: DataFrame, mask: Mask, tolerances: Sequence[float]) -> DataFr
     Each cell gets only the stretches of that boundary which lie within the largest tolerance of it.
     """
     level, tile = Setting.GRID_LEVEL.of(alerts.sparkSession), ["object_id", "tile_x", "tile_y"]
-    clipped = joins.against_union(*mask.align(fragments(alerts, "object_id")), regions.clip)
+    clipped = joins.against_union(*mask.under(alerts, "object_id"), regions.clip)
     inside = clipped.where("inside_m2 > 0").selectExpr("object_id", *grid.enclosing_tile(level), "clipped")
     stretches = regions.borders_by_tile("ogr_geometry", level=level, margin=max(tolerances))
     borders = spread(alerts).select("object_id", F.inline(stretches))
@@ -95,7 +95,7 @@ def inside(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     Adds that part's area as ``inside_ha``, the number of prepared polygons that the alert overlaps,
     and ``collected_ha``, the sum of its intersections with each of them.
     """
-    subject, mask = Mask.of_year(features, rules, "class_name").align(fragments(alerts, "object_id"))
+    subject, mask = Mask.of_year(features, rules, "class_name").under(alerts, "object_id")
     by_piece = joins.overlaps(subject, dissolve.pieces(mask, ["class_name"]).select("piece"))
     collected = by_piece.groupBy("object_id").agg(F.expr("count(*) AS n"), F.expr("sum(shared_m2) AS collected_m2"))
     parts = joins.against_union(subject, mask, regions.clip).where("inside_m2 > 0")
@@ -134,7 +134,7 @@ def outside_fractions(alerts: DataFrame, mask: Mask) -> DataFrame:
 
 def covered(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """The alerts that lie wholly on the mask, with the number of prepared polygons that cover them alone."""
-    subject, mask = Mask.of_year(features, rules, "class_name").align(fragments(alerts, "object_id"))
+    subject, mask = Mask.of_year(features, rules, "class_name").under(alerts, "object_id")
     on_mask = joins.against_union(subject, mask, regions.split_area).groupBy("object_id").agg(
         F.expr("count(*) AS n_fragments"), F.expr(f"sum({joins.OUTSIDE_M2}) AS outside_m2")
     )
@@ -156,7 +156,7 @@ def covered(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
 
 def estimated_outside_share(alerts: DataFrame, mask: Mask, error: float = 0.015) -> DataFrame:
     """The share of each non-empty alert outside the mask, off by at most ``error``. The mask is not dissolved."""
-    layers = mask.align(fragments(alerts, "object_id"))
+    layers = mask.under(alerts, "object_id")
     estimates = joins.against_union(*layers, regions.estimate_inside, dissolve=False, error=error)
     share = "round(1 - coalesce(try_divide(sum(area_m2 * inside_share), sum(area_m2)), 0), 4)"
     return estimates.groupBy("object_id").agg(F.expr(f"greatest(0D, least(1D, {share})) AS outside_share"))
@@ -170,7 +170,7 @@ def _outside_parts(alerts: DataFrame, mask: Mask) -> DataFrame:
     level = Setting.GRID_LEVEL.of(alerts.sparkSession)
     same_cell = (f"floor(box.{axis}min * {2**level}) = floor(box.{axis}max * {2**level})" for axis in "xy")
     boxed = alerts.withColumn("box", bounding_box("ogr_geometry"))
-    layers = mask.align(fragments(boxed, "object_id", F.expr(" AND ".join(same_cell)).alias("in_one_cell")))
+    layers = mask.under(boxed, "object_id", F.expr(" AND ".join(same_cell)).alias("in_one_cell"))
     return (
         joins.against_union(*layers, regions.clip, outside=True)
         .withColumn("overlaps", F.expr("inside_m2 > 0"))

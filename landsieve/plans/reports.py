@@ -15,7 +15,7 @@ from landsieve.functions.attributes import is_of_year
 from landsieve.kernels.edges import NOISE
 from landsieve.operators import dissolve, grid, joins
 from landsieve.plans import overlay, routing
-from landsieve.plans.alerts import fragments, later, past
+from landsieve.plans.alerts import later, past
 from landsieve.plans.mask import Mask, class_pieces, clean_polygons, single_polygons
 from landsieve.plans.routing import DESTINATIONS, KEPT, RESULT_MASK
 from landsieve.runtime import materialize, spread, together
@@ -104,7 +104,7 @@ def sliver_sweep(alerts: DataFrame, features: DataFrame, rules: Rules, sizes_m2:
     grade = F.array_max(F.filter(F.lit(list(sizes_m2)), lambda size: F.col("area_m2") > size)).alias("grade")
     polygons = materialize(polygons.select(grade, "area_m2", "geom"))
     graded = Mask(grid.cut(polygons.where("grade IS NOT NULL").drop("area_m2"), "geom"))
-    subject, cover = graded.align(fragments(later(alerts, rules), "object_id"))
+    subject, cover = graded.under(later(alerts, rules), "object_id")
     reached = joins.overlaps(subject, dissolve.union(cover, ["grade"])).groupBy("object_id").agg(
         F.expr("max(grade) AS grade")
     )

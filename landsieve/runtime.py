@@ -43,6 +43,13 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # A job is many short steps that repeat each other's generated code, of which Spark keeps only 100 classes.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        # No session adds jars of its own, so compiling that code need not ask for classes over the network.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Recording the call site of every column, and the long form of every plan, slows down each step.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         **(settings or {}),
@@ -90,6 +97,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     return stored
 
 
+def as_materialized(projection: DataFrame) -> DataFrame:
+    """Declare rows to be a cheap projection of materialized ones, so that they are not written again."""
+    _materialized.add(projection)
+    return projection
+
+
 def materialize_all(first: DataFrame, *others: DataFrame | Deferred) -> list[DataFrame]:
     """Materialize several DataFrames side by side."""
 

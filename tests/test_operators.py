@@ -95,6 +95,19 @@ def test_a_piece_of_thousands_of_cells_is_one_polygon_made_from_its_boundary(spa
         dissolve.piece_polygons(pieces)
 
 
+def test_a_vast_alert_is_cut_by_many_tasks_and_measured_whole(spark, monkeypatch):
+    vast, mapped, n_tasks, cut_finer = box(1, 1, 2400, 1900), box(100, 100, 300, 200), [], grid._cut_finer
+    monkeypatch.setattr(grid, "_cut_finer", lambda coarse: n_tasks.append(busy_tasks(coarse)) or cut_finer(coarse))
+    alerts = shapes(spark, [vast]).selectExpr("node AS object_id", "geom AS ogr_geometry", "'any' AS class_name")
+    (measured,) = routing.ruled(alerts, Mask.prepared(shapes(spark, [mapped])), RULES).collect()
+    assert n_tasks[0] > 1
+    assert (measured.own_m2 / 1e4, measured.inside_m2 / 1e4) == pytest.approx((Region(vast).ha, Region(mapped).ha))
+
+
+def busy_tasks(rows) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
 @pytest.mark.parametrize("drift", [0, 1e-4])
 def test_inserts_on_one_spot_only_meet_those_of_neighbouring_periods(spark, drift):
     entries = shapes(spark, [box(1, 1, 9 + k * drift, 9) for k in range(1500)]).selectExpr(
