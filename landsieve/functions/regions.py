@@ -27,7 +27,9 @@ from landsieve.kernels.edges import (
 from landsieve.kernels.overlay import (
     PILE_NEIGHBOURS, both, cut_to_cells, either, first_only, overlay, overlay_on, touches,
 )
-from landsieve.kernels.regions import covered_m2, faults, of_shapes, of_stacks, overlap_leaders, patches_of, with_covers
+from landsieve.kernels.regions import (
+    covered_m2, faults, members_of, of_shapes, of_stacks, overlap_leaders, patches_of, with_covers,
+)
 
 FRAGMENT = f"box:{BOX},area_m2:double,vertices:bigint,outline:binary"
 PLACED_FRAGMENT = f"{FRAGMENT},cell_x:int,cell_y:int,cell_level:int"
@@ -196,10 +198,15 @@ def patches(stacks, levels):
 
     The seams of a part are its edges on the border of the cell, where it may go on next door.
     """
-    edges, row = patches_of(stacks)
-    seams, on_border = _seams(edges, (0.5 ** levels.to_numpy())[row][edges.owner])
-    seamed = struct(**_fragment_fields(edges, len(row)), seams=nest(seams, edges.owner[on_border], len(row)))
-    return nest(seamed, row, len(stacks))
+    parts, row = _patch_fields(stacks, levels)
+    return nest(struct(**parts), row, len(stacks))
+
+
+@column_function(f"array<struct<{FRAGMENT},seams:array<{SEAM}>,members:array<bigint>>>")
+def traced_patches(stacks, levels):
+    """As ``patches``, each with the positions of the outlines that went into it."""
+    parts, row = _patch_fields(stacks, levels)
+    return nest(struct(**parts, members=members_of(parts["outline"], row, stacks)), row, len(stacks))
 
 
 @column_function("struct<rim:binary,seams:array<binary>>")
@@ -296,6 +303,13 @@ def _cut(region: Edges, levels: np.ndarray) -> tuple[dict, np.ndarray]:
     return dict(parts, cell_x=cell_x, cell_y=cell_y, cell_level=cell_level), row
 
 
+def _patch_fields(stacks: pa.Array, levels: pa.Array) -> tuple[dict, np.ndarray]:
+    """The fields of the patches of some cells, their seams included, and the row of each."""
+    edges, row = patches_of(stacks)
+    seams, on_border = _seams(edges, (0.5 ** levels.to_numpy())[row][edges.owner])
+    return dict(_fragment_fields(edges, len(row)), seams=nest(seams, edges.owner[on_border], len(row))), row
+
+
 def _box(edges: Edges, n: int) -> pa.Array:
     xmin, ymin, xmax, ymax = bounds(edges, n)
     return struct(xmin=xmin, ymin=ymin, xmax=xmax, ymax=ymax)

@@ -46,6 +46,17 @@ def patches_of(stacks: pa.Array, tidy: bool = True) -> tuple[Edges, np.ndarray]:
     return edges._replace(owner=patch), edges.owner[changes(patch)]
 
 
+def members_of(patches: pa.Array, row: np.ndarray, stacks: pa.Array) -> pa.Array:
+    """For each patch of a list's union, the positions in that list of the outlines that overlap it."""
+    members, member_row = unnest(stacks)
+    boxes = [bounds(read_outlines(outlines), len(outlines)) for outlines in (patches, members)]
+    patch, member = _meeting(row, boxes[0], member_row, boxes[1])
+    # An outline whose box meets only one patch lies in it.
+    inside = np.bincount(member)[member] == 1
+    inside[~inside] = _measure_pairs(shared_m2, patches, members, patch[~inside], member[~inside]) > 0
+    return nest(pa.array(member - member_row.searchsorted(row[patch])).filter(inside), patch[inside], len(patches))
+
+
 def with_covers(subjects: pa.Array, stacks: pa.Array, dissolve: bool) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Slice by slice, the outlines in the lists of subjects, each with the covers of its row that its box meets.
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
@@ -29,14 +29,14 @@ ROW_BYTES, BYTES_PER_VERTEX = 2**31, 32
 DISTINCT_OUTLINES = "sort_array(collect_set(outline)) AS outlines"
 
 
-def without_piles(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
+def without_piles(layer: Layer, by: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
     """A bounded number of outlines per group and cell, which cover its ground.
 
     A pile is never collected whole: it is salted, each salt is united, and the partial unions are
-    merged in a tree until few are left.
+    merged in a tree until few are left. For those, the ``carried`` attributes are null.
     """
     keys = [*CELL, *by]
-    rows = layer.rows.select(*keys, "outline")
+    rows = layer.rows.select(*keys, *carried, "outline")
     if not layer.piles:
         return rows
     rows = layer.piles.scatter(rows, ["outline"])
@@ -44,7 +44,7 @@ def without_piles(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
     while salts > UNIONS_PER_MERGE:
         pile = _unite_salts(pile.withColumn("salt", F.expr(f"salt div {UNIONS_PER_MERGE}")), keys)
         salts = math.ceil(salts / UNIONS_PER_MERGE)
-    return rows.where("NOT is_hot").drop("is_hot").unionByName(pile).drop("salt")
+    return rows.where("NOT is_hot").drop("is_hot").unionByName(pile, allowMissingColumns=True).drop("salt")
 
 
 def stacks(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
@@ -67,12 +67,22 @@ def patches(layer: Layer, by: Sequence[str] = ()) -> tuple[Layer, DataFrame]:
 
     Patches are linked where they share a stretch of a cell border. Contact at a point is no link.
     """
-    found = materialize(
-        stacks(layer, by)
-        .select(*by, *CELL, F.inline(regions.patches("outlines", "cell_level")))
-        .selectExpr("*", "monotonically_increasing_id() AS node")
+    return _linked(stacks(layer, by).select(*by, *CELL, F.inline(regions.patches("outlines", "cell_level"))), by)
+
+
+def traced_patches(layer: Layer, by: Sequence[str] = ()) -> tuple[Layer, DataFrame]:
+    """As ``patches``, with the ``source`` of each fragment in a patch as its ``members``. Those in piles are null."""
+    stacked = grouped(without_piles(layer, by, ["source"]), *CELL, *by).agg(
+        F.expr("sort_array(collect_set(struct(outline, source))) AS stack")
     )
-    return Layer(found.drop("seams")), _seam_links(found, by)
+    found = stacked.select(
+        *by, *CELL, F.col("stack.source"), regions.traced_patches("stack.outline", "cell_level").alias("patches")
+    )
+
+    def with_sources(patch: Column) -> Column:
+        return patch.withField("members", F.transform(patch["members"], lambda position: F.col("source")[position]))
+
+    return _linked(found.select(*by, *CELL, F.inline(F.transform("patches", with_sources))), by)
 
 
 def pieces(layer: Layer, by: Sequence[str] = ()) -> Layer:
@@ -155,6 +165,11 @@ def _unite_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stacked.select(*keys, "salt", regions.union("outlines")["outline"].alias("outline"))
 
 
+def _linked(found: DataFrame, by: Sequence[str]) -> tuple[Layer, DataFrame]:
+    found = materialize(found.selectExpr("*", "monotonically_increasing_id() AS node"))
+    return Layer(found.drop("seams")), _seam_links(found, by)
+
+
 def _seam_links(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pairs of patches that face each other over a cell border, where their edges run opposite ways.
 

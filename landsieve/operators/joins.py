@@ -15,7 +15,7 @@ from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.functions.columns import ColumnFunction, fields
 from landsieve.kernels.edges import NOISE
-from landsieve.operators.dissolve import without_piles
+from landsieve.operators.dissolve import numbered, traced_patches, without_piles
 from landsieve.operators.grid import CELL, Layer, align_boxes, cell_of, cut, enclosing_tile
 from landsieve.operators.skew import BLOCK, in_blocks, lookup
 from landsieve.runtime import grouped, materialize
@@ -57,6 +57,22 @@ def overlaps(left: Layer, right: Layer, on: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def pieces_with_sources(layer: Layer, by: Sequence[str] = ()) -> tuple[Layer, DataFrame]:
+    """The pieces of each group's union, and for each ``piece`` the distinct other attributes of the ground in it.
+
+    These travel through the dissolve. Only piles, which no task holds whole, are joined back to their pieces.
+    """
+    source = f"struct({', '.join(name for name in layer.attributes if name not in by)}) AS source"
+    traced = numbered(*traced_patches(layer.select(*by, source), by)).rows
+    pieces = Layer(traced.drop("members"))
+    sources = traced.selectExpr("piece", "explode(members) AS source").where("source IS NOT NULL")
+    if layer.piles:
+        piled = Layer(layer.piles.only(layer.rows), layer.piles).select(source, *(f"{key} AS own_{key}" for key in by))
+        same_group = " AND ".join(f"{key} <=> own_{key}" for key in by) or "true"
+        sources = sources.union(overlaps(piled, pieces).where(same_group).select("piece", "source"))
+    return pieces, sources.distinct().select("piece", "source.*")
+
+
 def align_for_contact(*fragments: DataFrame) -> list[Layer]:
     """Layers in which fragments also meet those that they only touch across a cell border."""
     return align_boxes(*fragments, margin=NOISE)

@@ -123,13 +123,8 @@ def prepare(features: DataFrame, rules: Rules) -> DataFrame:
 def prepare_with_sources(features: DataFrame, rules: Rules) -> DataFrame:
     """The prepared mask, with the number and the smallest id of the features in each piece."""
     (layer,) = grid.align(Mask.of_year(features, rules, "gid", "class_name").fragments)
-    pieces = dissolve.pieces(layer, ["class_name"])
-    sources = (
-        joins.overlaps(layer.select("gid", "class_name AS feature_class"), pieces)
-        .where("feature_class <=> class_name")
-        .groupBy("piece")
-        .agg(F.expr("min(gid) AS first_gid"), F.expr("count(*) AS n_features"))
-    )
+    pieces, members = joins.pieces_with_sources(layer, ["class_name"])
+    sources = members.groupBy("piece").agg(F.expr("min(gid) AS first_gid"), F.expr("count(*) AS n_features"))
     return as_prepared(pieces).join(sources, "piece", "left")
 
 

@@ -37,8 +37,8 @@ def combined_mask(mask: Mask, result_mask: DataFrame) -> DataFrame:
     """
     mapped, added = materialize_all(mask.fragments, fragments(result_mask, "object_id"))
     (layer,) = grid.align_stored(mapped.unionByName(added, allowMissingColumns=True))
-    pieces = dissolve.pieces(layer)
-    sources = joins.overlaps(layer, pieces).groupBy("piece").agg(
+    pieces, members = joins.pieces_with_sources(layer)
+    sources = members.groupBy("piece").agg(
         F.expr("min(gid) AS first_gid"),
         F.expr("min(object_id) AS first_object_id"),
         F.expr("count(object_id) AS n_alerts"),
