@@ -25,7 +25,7 @@ BROADCAST_PRE_TOKEN_BYTES = 48
 # Parts the pre-tokens of a word in the memo. The byte does not occur in UTF-8.
 SEPARATOR = b"\xff"
 
-SHARES = "doc_id bigint, pre_token binary, n bigint, n_bytes bigint"
+SHARES = "row_no bigint, doc_id bigint, pre_token binary, n bigint, n_bytes bigint"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     others are joined by shuffle.
 
     A null or empty text has no bytes and no tokens, and a special string in a text is one token.
-    Rows that share a ``doc_id``, also a null one, are parts of one document, and their counts add up.
+    Every row gives one row, also a repeated one or one without an id.
     """
     spark = docs.sparkSession
     splitter = PerWorker(spark, _Splitter, read_tokenizer(tokenizer_path))
@@ -51,14 +51,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
 
     repeated = texts.select("text").mapInArrow(partial(_repeated_pre_tokens, splitter), "pre_token binary, n bigint")
     common = PerWorker(spark, pa.Table.combine_chunks, with_pieces(_most_frequent(repeated)).toArrow())
-    shares = materialize(texts.mapInArrow(partial(_shares, splitter, common), SHARES), compression="zstd")
+    # The task that numbers a row also stores all its shares, so a retry cannot mix up two rows.
+    numbered = texts.select(F.monotonically_increasing_id().alias("row_no"), "*")
+    shares = materialize(numbered.mapInArrow(partial(_shares, splitter, common), SHARES), compression="zstd")
 
     rare = shares.where("pre_token IS NOT NULL")
     rare_pieces = materialize(with_pieces(rare.select("pre_token").distinct()), compression="zstd")
     return (
-        rare.join(rare_pieces, "pre_token").selectExpr("doc_id", "0L AS n_bytes", "n * pieces AS n")
-        .union(shares.where("pre_token IS NULL").select("doc_id", "n_bytes", "n"))
-        .groupBy("doc_id").agg(F.expr("sum(n_bytes) AS n_bytes"), F.expr("sum(n) AS n_tokens"))
+        rare.join(rare_pieces, "pre_token").selectExpr("row_no", "n * pieces AS n")
+        .unionByName(shares.where("pre_token IS NULL").drop("pre_token"), allowMissingColumns=True)
+        .groupBy("row_no")
+        .agg(F.expr("max(doc_id) AS doc_id"), F.expr("max(n_bytes) AS n_bytes"), F.expr("sum(n) AS n_tokens"))
+        .drop("row_no")
     )
 
 
@@ -123,7 +127,7 @@ def _shares(splitter: PerWorker, common: PerWorker, batches: Iterator[pa.RecordB
     common_pre_tokens, common_pieces = common.get().columns
     for batch in batches:
         for part in slices(batch["text"]):
-            ids, texts = batch[part].columns
+            row_no, ids, texts = batch[part].columns
             pre_tokens, text_no, pre_token_no = splitter.get().occurrences(texts)
             pairs, frequency = np.unique(text_no << 32 | pre_token_no, return_counts=True)
             text_no, pre_token_no = pairs >> 32, pairs & 0xFFFFFFFF
@@ -131,13 +135,15 @@ def _shares(splitter: PerWorker, common: PerWorker, batches: Iterator[pa.RecordB
             pieces = pieces[pre_token_no]
             rare = pieces < 0
             yield pa.record_batch({
+                "row_no": row_no,
                 "doc_id": ids,
                 "pre_token": pa.nulls(len(ids), pa.binary()),
                 "n": np.bincount(text_no, frequency * pieces.clip(0), len(ids)).astype(np.int64),
                 "n_bytes": np.diff(offsets(texts)),
             })
             yield pa.record_batch({
-                "doc_id": ids.take(text_no[rare]),
+                "row_no": row_no.take(text_no[rare]),
+                "doc_id": pa.nulls(rare.sum(), pa.int64()),
                 "pre_token": pre_tokens.take(pre_token_no[rare]),
                 "n": frequency[rare],
                 "n_bytes": pa.nulls(rare.sum(), pa.int64()),
