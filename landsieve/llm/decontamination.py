@@ -44,6 +44,8 @@ FILTER_WORDS = 2**19
 # Where each word first occurs. Consistent variants of a text agree in this.
 REPEATS = "transform(words, word -> array_position(words, word))"
 
+DOCUMENT = ("doc_id", "digest")
+
 
 @dataclass(frozen=True)
 class Benchmark:
@@ -95,48 +97,53 @@ class Benchmark:
         return cls(*_fold_passages(_stored(windows), window, max_sharing), spellings, window, min_literal)
 
     def leaks(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with each ``item_id`` it holds, the ``n_words`` found, and how many are ``n_changed``."""
+        """Each document with each ``item_id`` it holds, the ``n_words`` found, and how many are ``n_changed``.
+
+        A document is named by its ``doc_id`` and the ``digest`` of its text, which tells apart rows of one id.
+        """
         slots = f"filter(covered, word -> word.kind IN {SLOTS})"
         replaced = f"array_distinct(transform({slots}, word -> struct(word.kind, word.original, word.found)))"
         new_names = f"filter(replaced, slot -> slot.kind = '{NAME}').found"
         consistent = f"""size(replaced) = size(array_distinct(replaced.original))
             AND size({new_names}) = size(array_distinct({new_names}))"""
         word = "struct(item_at + k AS place, kinds[k] AS kind, originals[k] AS original, found, verbatim)"
+        pair = (*DOCUMENT, "item_id", "form", "needed")
         return (
             self._matches(docs)
             .selectExpr("*", "at - item_at AS offset", "posexplode(words) AS (k, found)")
-            .groupBy("doc_id", "digest", "item_id", "form", "needed", "offset")
+            .groupBy(*pair, "offset")
             .agg(F.expr(f"collect_set({word}) AS covered"))
             .selectExpr("*", f"{replaced} AS replaced").selectExpr("*", f"{consistent} AS consistent")
-            .selectExpr("doc_id", "item_id", "form", "needed", "inline(filter(covered, w -> consistent OR w.verbatim))")
-            .groupBy("doc_id", "item_id", "form", "needed")
+            .selectExpr(*pair, "inline(filter(covered, w -> consistent OR w.verbatim))")
+            .groupBy(*pair)
             .agg(
                 F.expr("size(collect_set(place)) AS n_words"),
                 F.expr("size(collect_set(if(found = original, NULL, place))) AS n_changed"),
             )
             .where("n_words >= needed")
-            .groupBy("doc_id", "item_id").agg(F.expr("max(struct(n_words, n_changed)) AS best"))
-            .select("doc_id", "item_id", "best.*")
+            .groupBy(*DOCUMENT, "item_id").agg(F.expr("max(struct(n_words, n_changed)) AS best"))
+            .select(*DOCUMENT, "item_id", "best.*")
         )
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, whether it is ``contaminated``, its ``n_items``, and the leak with the most words.
 
-        A tie goes to the smaller ``item_id``. A null or empty text is clean. Rows that share an id, also
-        a null one, are one document, and all of them get the same result.
+        A tie goes to the smaller ``item_id``. A null or empty text is clean. Every row is judged by its
+        own text, also a repeated one, or one whose id is null or shared.
         """
-        worst = self.leaks(docs).groupBy(F.col("doc_id").alias("leaking_id")).agg(
+        worst = self.leaks(docs).groupBy(*DOCUMENT).agg(
             F.expr("count(*) AS n_items"), F.expr("min(struct(-n_words, item_id, n_words, n_changed)) AS worst")
         )
-        return docs.select("doc_id").join(worst, F.expr("doc_id <=> leaking_id"), "left").selectExpr(
+        return join_null_safe(docs.select(*_document()), worst, DOCUMENT, "left").selectExpr(
             "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items",
             "worst.item_id", "worst.n_words", "worst.n_changed",
         )
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """The rows that ``report`` does not call contaminated."""
-        leaking = materialize(self.leaks(docs).select("doc_id").distinct())
-        return docs.join(broadcast_if_short(leaking), docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+        leaking = materialize(self.leaks(docs).select(*DOCUMENT).distinct())
+        listed = docs["doc_id"].eqNullSafe(leaking["doc_id"]) & (F.xxhash64(docs["text"]) == leaking["digest"])
+        return docs.join(broadcast_if_short(leaking), listed, "left_anti")
 
     def _matches(self, docs: DataFrame) -> DataFrame:
         """Join the windows of documents to those of items. A Bloom filter spares nearly all of them the join."""
@@ -144,11 +151,11 @@ class Benchmark:
         bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (32, 40, 48))
         bloom = self.windows.groupBy(F.expr(f"{cell} AS cell")).agg(F.expr(f"bit_or({bits}) AS known"))
         likely = (
-            _templates(docs, F.col("doc_id"), F.xxhash64("text").alias("digest"))
+            _templates(docs, *_document())
             .withColumn("at", F.explode(_starts(self.window)))
             .withColumn("hash", _window_hash(F.col("at"), self.window, self.min_literal))
             .join(F.broadcast(bloom), F.expr(f"{cell} = cell AND (~known & ({bits})) = 0"))
-            .selectExpr("doc_id", "digest", "hash", "at", f"slice(words, at + 1, {self.window}) AS words")
+            .selectExpr(*DOCUMENT, "hash", "at", f"slice(words, at + 1, {self.window}) AS words")
             .withColumn("spelling", F.xxhash64("words"))
         )
         small = max(map(stored_bytes, (self.windows, self.spellings))) <= Setting.BROADCAST_BYTES.of(docs.sparkSession)
@@ -159,9 +166,9 @@ class Benchmark:
         matches = lookup(likely, self.windows, ["hash"], "inner")
         if self.shared is None:
             return matches
-        suspects = materialize(matches.select("doc_id", "digest", "form").distinct())
+        suspects = materialize(matches.select(*DOCUMENT, "form").distinct())
         wanted = lookup(suspects, self.shared, ["form"], "inner")
-        return matches.unionByName(join_null_safe(likely, wanted, ["doc_id", "digest", "hash"]))
+        return matches.unionByName(join_null_safe(likely, wanted, [*DOCUMENT, "hash"]))
 
 
 def _fold_passages(windows: DataFrame, window: int, max_sharing: int) -> tuple[DataFrame, DataFrame | None]:
@@ -184,6 +191,10 @@ def _fold_passages(windows: DataFrame, window: int, max_sharing: int) -> tuple[D
     return _stored(lookup(windows, common, ["hash"], "left_anti").unionByName(passages)), shared
 
 
+def _document() -> tuple[Column, Column]:
+    return F.col("doc_id"), F.xxhash64("text").alias("digest")
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """Uncompressed, so that the size of the files tells what a broadcast would take."""
     return materialize(rows, compression="none")
