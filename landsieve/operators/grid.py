@@ -20,7 +20,7 @@ from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.functions.shapes import SIDES
 from landsieve.operators.skew import HotKeys, broadcast_if_few, lookup
-from landsieve.runtime import keep_apart, materialize, materialize_all, pin, spread
+from landsieve.runtime import as_materialized, keep_apart, materialize, materialize_all, pin, spread
 
 # A cell spans cell_x to cell_x + 1 and cell_y to cell_y + 1, in units of 2 ** -cell_level degrees.
 CELL = ["cell_x", "cell_y", "cell_level"]
@@ -83,7 +83,7 @@ def cut_stored(rows: DataFrame, shape: str, sliver_m2: float | None = None) -> D
     if not coarse.count():
         return fragments
     refined = _cut_finer(keep_apart(coarse, *CELL).withColumn("finer", F.lit(LEVELS_PER_CUT)))
-    return fragments.where(f"cell_level = {level}").unionByName(materialize(refined))
+    return as_materialized(fragments.where(f"cell_level = {level}").unionByName(materialize(refined)))
 
 
 def on_usual_grid(layer: Layer) -> DataFrame:

@@ -33,8 +33,8 @@ def later(alerts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def fragments(alerts: DataFrame, *columns: Column | str) -> DataFrame:
-    """The alerts' regions cut to grid cells, with some of their columns."""
-    return grid.cut(alerts.select(*columns, "ogr_geometry"), "ogr_geometry")
+    """The alerts' regions cut to grid cells and stored, with some of their columns. Many tasks share a vast one."""
+    return grid.cut_stored(alerts.select(*columns, "ogr_geometry"), "ogr_geometry")
 
 
 def marked_fragments(alerts: DataFrame, *columns: Column | str) -> DataFrame:

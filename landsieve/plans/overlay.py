@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from landsieve.operators.piles import tally, touching
 from landsieve.operators.skew import lookup
 from landsieve.plans.alerts import marked_fragments
 from landsieve.plans.mask import Mask, marked_grounds
-from landsieve.runtime import keep_apart, materialize, materialize_all, spread
+from landsieve.runtime import keep_apart, materialize, materialize_all, spread, together
 
 
 def exposure(alerts: DataFrame, mask: Mask, *columns: str) -> DataFrame:
@@ -57,7 +58,7 @@ def box_pairs(alerts: DataFrame, features: DataFrame) -> DataFrame:
 
 def overlap_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """The alerts and features of the year that overlap, with the area that they share."""
-    reported, mapped = copies.align(marked_fragments(alerts, "object_id"), marked_grounds(features, rules))
+    reported, mapped = copies.align(*_marked_sides(alerts, features, rules))
     pairs = joins.overlaps(reported.layer.select("object_id"), mapped.layer.select("gid"))
     pairs = pairs.selectExpr("object_id", "gid", "shared_m2 / 1e4 AS overlap_ha")
     return mapped.for_all_copies(reported.for_all_copies(pairs))
@@ -65,8 +66,7 @@ def overlap_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataF
 
 def touching_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
     """The alerts and features of the year that meet along an edge or at a point, but do not overlap."""
-    both = marked_fragments(alerts, "object_id"), marked_grounds(features, rules)
-    reported, mapped = copies.align(*both, by=joins.align_for_contact)
+    reported, mapped = copies.align(*_marked_sides(alerts, features, rules), by=joins.align_for_contact)
     pairs = touching(reported.layer.select("object_id"), mapped.layer.select("gid"))
     pairs = pairs.selectExpr("object_id", "gid", "if(along_edge, 'edge', 'point') AS contact")
     return mapped.for_all_copies(reported.for_all_copies(pairs))
@@ -74,7 +74,7 @@ def touching_pairs(alerts: DataFrame, features: DataFrame, rules: Rules) -> Data
 
 def busiest_features(alerts: DataFrame, features: DataFrame, rules: Rules, places: int) -> DataFrame:
     """The features of the year that overlap the most alerts, ties going to the smaller id."""
-    reported, mapped = copies.align(marked_fragments(alerts, "object_id"), marked_grounds(features, rules))
+    reported, mapped = copies.align(*_marked_sides(alerts, features, rules))
     reports, grounds = reported.layer.select("object_id", "n"), mapped.layer.select("gid")
     if grounds.piles:
         # Counting needs no pairs, so areas are measured only for the features that can make the list.
@@ -162,6 +162,12 @@ def estimated_outside_share(alerts: DataFrame, mask: Mask, error: float = 0.015)
     return estimates.groupBy("object_id").agg(F.expr(f"greatest(0D, least(1D, {share})) AS outside_share"))
 
 
+def _marked_sides(alerts: DataFrame, features: DataFrame, rules: Rules) -> list[DataFrame]:
+    """The fragments of the alerts and of the year's features for ``copies.align``, cut side by side."""
+    cuts = partial(marked_fragments, alerts, "object_id"), partial(marked_grounds, features, rules)
+    return together(alerts.sparkSession, *cuts)
+
+
 def _outside_parts(alerts: DataFrame, mask: Mask) -> DataFrame:
     """Fragments with their own area, whether each ``overlaps`` the mask, and the outline that is left.
 

@@ -17,7 +17,6 @@ from landsieve.operators.skew import HotKeys
 from landsieve.plans import overlay
 from landsieve.plans.alerts import fragments
 from landsieve.plans.mask import Mask
-from landsieve.runtime import materialize
 from landsieve.sources.warehouse import Warehouse
 from landsieve.streaming import batches
 
@@ -62,7 +61,7 @@ def repeat_detections(
     found, entered = warehouse[REPEAT_DETECTIONS], warehouse[ENTERED_GROUND]
 
     def apply(inserts: DataFrame, label: str) -> None:
-        new = materialize(entered_ground(inserts, within_hours))
+        new = entered_ground(inserts, within_hours)
         pairs = nearby_pairs(new, new).where("change_id_a < change_id_b")
         if entered.exists():
             since, until = new.selectExpr("min(period) - 1", "max(period) + 1").first()

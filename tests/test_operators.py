@@ -16,7 +16,7 @@ from landsieve.functions.rows import digest
 from landsieve.operators import copies, dissolve, graph, grid, skew
 from landsieve.operators.grid import CELL
 from landsieve.operators.reconcile import KeepList
-from landsieve.plans import mask, quality, routing
+from landsieve.plans import mask, quality, repeats, routing
 from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize
 from landsieve.sources.inputs import read
@@ -104,6 +104,17 @@ def test_a_vast_alert_is_cut_by_many_tasks_and_measured_whole(spark, monkeypatch
     assert (measured.own_m2 / 1e4, measured.inside_m2 / 1e4) == pytest.approx((Region(vast).ha, Region(mapped).ha))
 
 
+def test_a_vast_alert_is_cut_by_many_tasks_before_it_is_paired(spark, monkeypatch):
+    vast, small, n_tasks, cut_finer = box(1, 1, 2400, 1900), box(100, 100, 300, 200), [], grid._cut_finer
+    monkeypatch.setattr(grid, "_cut_finer", lambda coarse: n_tasks.append(busy_tasks(coarse)) or cut_finer(coarse))
+    alerts = shapes(spark, [vast, small]).selectExpr(
+        "node AS object_id", "geom AS ogr_geometry", "TIMESTAMP_NTZ '2024-01-01' AS data_img"
+    )
+    (pair,) = repeats.self_overlaps(alerts).collect()
+    assert n_tasks[0] > 1
+    assert pair.overlap_ha == pytest.approx(Region(small).ha)
+
+
 def busy_tasks(rows) -> int:
     return rows.select(F.spark_partition_id()).distinct().count()
 
