@@ -54,7 +54,7 @@ def top_k(queries: Mapping[int, list[int]], candidates: Mapping[int, list[int]],
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in SECRETS.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= length
