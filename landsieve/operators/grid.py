@@ -20,7 +20,7 @@ from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.functions.shapes import SIDES
 from landsieve.operators.skew import HotKeys, broadcast_if_few, lookup
-from landsieve.runtime import as_materialized, keep_apart, materialize, materialize_all, pin, spread
+from landsieve.runtime import as_materialized, keep_apart, limit_batches, materialize, materialize_all, pin, spread
 
 # A cell spans cell_x to cell_x + 1 and cell_y to cell_y + 1, in units of 2 ** -cell_level degrees.
 CELL = ["cell_x", "cell_y", "cell_level"]
@@ -66,9 +66,12 @@ def cut(
     Rows with an empty region vanish. Of the fragments of one region, exactly one ``is_first``.
     """
     level = Setting.GRID_LEVEL.of(rows.sparkSession) if level is None else level
-    fragments = F.inline(regions.cut_shape(shape, level=level, sliver_m2=sliver_m2, vast_level=vast_level))
+    limit_batches(rows.sparkSession)
+    parts = regions.cut_shape(shape, level=level, sliver_m2=sliver_m2, vast_level=vast_level).alias("_parts")
     others = [name for name in rows.columns if name != shape]
-    return spread(rows).select(*others, fragments)
+    # As a plain column, the cut shares its Python worker with a function that decodes the shape.
+    # An inner explosion of that column would make Spark compute it twice.
+    return spread(rows).select(*others, parts).select(*others, F.inline_outer("_parts")).where("is_first IS NOT NULL")
 
 
 def cut_stored(rows: DataFrame, shape: str, sliver_m2: float | None = None) -> DataFrame:

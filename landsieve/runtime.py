@@ -25,6 +25,7 @@ SPLIT_BYTES, ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
 # Less input than this is not worth a task of its own.
 BYTES_PER_TASK = 2**19
 PINNED_ROWS = 1000
+BATCH_BYTES_SETTING, SHAPE_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_000_000
 
 # Outlines hardly repeat, and small row groups let any number of tasks share a file.
 INTERMEDIATE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
@@ -57,6 +58,15 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_batches(spark: SparkSession, size: int = SHAPE_BATCH_BYTES) -> None:
+    """From now on send Python workers about this many bytes at a time, unless the session has a limit already.
+
+    A row may be a whole cell or archive, so Spark's usual 10,000 rows can be all of a large partition.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, size)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -21,7 +21,7 @@ from landsieve.files import Location, TaskFolder, input_paths
 from landsieve.functions.shapes import SIDES, bounding_box
 from landsieve.operators.changes import latest
 from landsieve.operators.skew import lookup
-from landsieve.runtime import ROW_GROUP_BYTES, keep_apart, materialize, spread, stored_bytes
+from landsieve.runtime import ROW_GROUP_BYTES, keep_apart, limit_batches, materialize, spread, stored_bytes
 from landsieve.sources.shapefile import Layout, Unreadable, decode, encode, read_zip, write_zip
 
 MASK_FIELDS = ("class_name", "path_row", "county")
@@ -169,6 +169,7 @@ def _unpacked(archives: DataFrame, columns: str, fields: Sequence[str]) -> DataF
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows for batch in batches for archive in batch.to_pylist() for rows in unpack_one(archive))
 
+    limit_batches(archives.sparkSession)
     delivered = archives.select("archive_id", "file_name", "delivered_at", "zip_bytes")
     return spread(delivered).mapInArrow(unpack_all, columns)
 
