@@ -20,7 +20,9 @@ from landsieve.config import Setting
 from landsieve.functions import regions
 from landsieve.functions.shapes import SIDES
 from landsieve.operators.skew import HotKeys, broadcast_if_few, lookup
-from landsieve.runtime import as_materialized, keep_apart, limit_batches, materialize, materialize_all, pin, spread
+from landsieve.runtime import (
+    COMPACT, as_materialized, keep_apart, limit_batches, materialize, materialize_all, pin, spread,
+)
 
 # A cell spans cell_x to cell_x + 1 and cell_y to cell_y + 1, in units of 2 ** -cell_level degrees.
 CELL = ["cell_x", "cell_y", "cell_level"]
@@ -81,7 +83,7 @@ def cut_stored(rows: DataFrame, shape: str, sliver_m2: float | None = None) -> D
     share the work of cutting it to cells.
     """
     level = Setting.GRID_LEVEL.of(rows.sparkSession)
-    fragments = materialize(cut(rows, shape, sliver_m2, level, vast_level=level - LEVELS_PER_CUT))
+    fragments = materialize(cut(rows, shape, sliver_m2, level, vast_level=level - LEVELS_PER_CUT), **COMPACT)
     coarse = fragments.where(f"cell_level < {level}")
     if not coarse.count():
         return fragments

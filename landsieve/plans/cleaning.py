@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from landsieve.config import Columns, Rules, Tables
 from landsieve.operators import dissolve, grid
 from landsieve.operators.reconcile import KeepList
+from landsieve.operators.selection import matching
 from landsieve.plans import backup, mask, reports, routing
 from landsieve.plans.alerts import alphabetical, stacked
 from landsieve.plans.mask import Mask
 from landsieve.plans.routing import KEPT, REMOVED, RESULT_MASK
 from landsieve.plans.screening import ANY_TYPE, Profile, mask_features, require_columns
 from landsieve.plans.stages import Journal, Stage
-from landsieve.runtime import as_materialized, discarding_intermediates, materialize, once, together
+from landsieve.runtime import COMPACT, as_materialized, discarding_intermediates, materialize, once, together
 from landsieve.sources import archives
 from landsieve.sources.warehouse import Warehouse
 
@@ -182,7 +183,7 @@ class _Cleaning:
         if self.checksum == self.finished["check_inputs"]:
             return
         has_deleted = any(self.warehouse[name].has_label(self.label) for name in self.shrinking)
-        if not has_deleted or _checksum(self.kept().select("object_id", "uuid")) != self.finished["audit"]:
+        if not has_deleted or _checksum(self.kept.select("object_id", "uuid")) != self.finished["audit"]:
             raise RuntimeError(ALERTS_CHANGED)
 
     def confirm_alerts(self) -> None:
@@ -235,7 +236,7 @@ class _Cleaning:
         self.warehouse[name].replace(self.keep_list.split(self.source(self.job.production[name])).surviving, self.label)
 
     def leave_kept_alerts(self) -> None:
-        self.warehouse[self.job.in_place].replace(self.kept().select("_row.*"), self.label)
+        self.warehouse[self.job.in_place].replace(self.kept.select("_row.*"), self.label)
 
     def preview(self) -> DataFrame:
         ground = Mask.of_year(self.unpacked.current_features(), self.rules) if self.job.archives else self.ground
@@ -258,20 +259,21 @@ class _Cleaning:
         else:
             prepared = Mask(lambda: as_materialized(grid.on_usual_grid(self.patches()[0].select())))
         routed = routing.route(self.profile.accepted(), prepared, self.rules)
-        return materialize(routed.select("object_id", "uuid", "rule", "destination"))
+        return materialize(routed.select("object_id", "uuid", "rule", "destination"), **COMPACT)
 
     def sent_to(self, target: str, other_stage: str, other_table: str) -> DataFrame:
         """The repaired alerts of one result table. One that an earlier call put in the other is never in both."""
-        rows = routing.whole_rows(self.profile.accepted(), self.decisions(), target, self.rules)
+        rows = routing.whole_rows(self.profile.accepted(), self.decisions(), target, self.rules, by_place=True)
         return self.profile.repaired(self.not_in(rows, other_table) if other_stage in self.finished else rows)
 
+    @cached_property
     def kept(self) -> DataFrame:
         """The alerts that are in neither result table. So nothing is deleted that has not been written."""
         return self.not_in(self.profile.accepted(), self.names.removables, self.names.result_mask)
 
     def not_in(self, alerts: DataFrame, *tables: str) -> DataFrame:
         keys = (self.warehouse[name].read().selectExpr(f"`{self.job.columns.key}` AS object_id") for name in tables)
-        return alerts.join(reduce(DataFrame.union, keys), "object_id", "left_anti")
+        return matching(alerts, reduce(DataFrame.union, keys), "anti")
 
     def features(self) -> DataFrame:
         if self.job.archives:
@@ -306,7 +308,7 @@ class _Cleaning:
 
     @cached_property
     def keep_list(self) -> KeepList:
-        return self.keep_list_of(self.kept())
+        return self.keep_list_of(self.kept)
 
 
 def _checksum(rows: DataFrame) -> dict:

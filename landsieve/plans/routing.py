@@ -13,6 +13,7 @@ from landsieve.config import Rules
 from landsieve.functions import regions
 from landsieve.functions.attributes import is_clearing
 from landsieve.kernels.edges import NOISE
+from landsieve.operators.selection import matching
 from landsieve.plans import overlay
 from landsieve.plans.alerts import later, past
 from landsieve.plans.mask import Mask
@@ -103,12 +104,18 @@ def sent_to(routed: DataFrame, target: str) -> DataFrame:
     return routed.where(f"destination = '{target}'").drop("rule", "destination", *AREAS)
 
 
-def whole_rows(alerts: DataFrame, routed: DataFrame, target: str, rules: Rules, *columns: str) -> DataFrame:
+def whole_rows(
+    alerts: DataFrame, routed: DataFrame, target: str, rules: Rules, *columns: str, by_place: bool = False
+) -> DataFrame:
     """All columns of the alerts with one destination, beside their ``rule`` and some more of ``routed``.
 
-    Alerts that are removed by date need no join, which spares their shapes a shuffle.
+    Alerts that are removed by date need no join, which spares their shapes a shuffle. With ``by_place``
+    all shapes are spared it: the alerts carry their ``selection.PLACE``, and nothing is added to them.
     """
     decided = routed.where(f"destination = '{target}' AND rule != 'by_date'").selectExpr("object_id", "rule", *columns)
+    if by_place:
+        rows = spread(matching(later(alerts, rules), decided.select("object_id")))
+        return rows.unionByName(spread(past(alerts, rules))) if target == REMOVED else rows
     rows = spread(later(alerts, rules)).join(decided, "object_id").select(*alerts.columns, *decided.columns[1:])
     if target != REMOVED:
         return rows

@@ -13,8 +13,9 @@ from landsieve.config import Columns
 from landsieve.functions import regions
 from landsieve.functions.columns import fields
 from landsieve.functions.shapes import SHAPE
+from landsieve.operators.selection import PLACE
 from landsieve.operators.skew import lookup
-from landsieve.runtime import materialize, spread
+from landsieve.runtime import COMPACT, materialize, spread
 from landsieve.sources import wkb
 
 ANY_TYPE = ()
@@ -49,7 +50,7 @@ class Profile:
         except AnalysisException as error:
             raise ValueError(f"the date {columns.date} cannot be computed from the columns of alerts") from error
         require_columns(dates, "alerts", {columns.date: TIMES})
-        snapshot = materialize(spread(alerts))
+        snapshot = materialize(spread(alerts), **COMPACT)
         rows = snapshot.distinct() if quarantine else snapshot
         is_binary = dict(alerts.dtypes)[columns.shape] == "binary"
         if is_binary:
@@ -78,7 +79,7 @@ class Profile:
         return self.rows.where("_reason IS NOT NULL").drop("_shape").withColumnRenamed("_reason", "quarantine_reason")
 
     def accepted(self) -> DataFrame:
-        """The routable rows under the usual names, each with its original columns in ``_row``."""
+        """The routable rows under the usual names, each with its original columns in ``_row`` and its ``PLACE``."""
         own = [f"`{name}`" for name in self.rows.columns if name not in ("_shape", "_reason")]
         return self.rows.where("_reason IS NULL").selectExpr(
             f"`{self.columns.key}` AS object_id",
@@ -87,6 +88,7 @@ class Profile:
             f"CAST({_date(self.rows, self.columns)} AS timestamp_ntz) AS data_img",
             "_shape AS ogr_geometry",
             f"struct({', '.join(own)}) AS _row",
+            *PLACE,
         )
 
     def repaired(self, accepted: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ BATCH_BYTES_SETTING, SHAPE_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerB
 
 # Outlines hardly repeat, and small row groups let any number of tasks share a file.
 INTERMEDIATE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
+# Coordinates and uuids take a third less room this way than with Spark's usual codec.
+COMPACT = {"compression": "zstd"}
 
 # Rows that take jobs of their own to define. As a function, these can run beside other work.
 Deferred = Callable[[], DataFrame]

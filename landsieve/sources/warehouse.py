@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from landsieve.files import Location
 from landsieve.functions.shapes import SHAPE
-from landsieve.runtime import new_folder, together
+from landsieve.operators.selection import PLACE, matching
+from landsieve.runtime import COMPACT, discarding_intermediates, new_folder, together
 
 
 class Warehouse:
@@ -131,8 +132,9 @@ class Table:
             files = self._files(path)
             rewritten += (hit := [file for file in files if posixpath.basename(file) in touched])
             kept += sorted(set(files) - set(hit)) if hit else [path]
-        survivors = self._scan(schema, rewritten).join(keys, keys.columns, "anti")
-        written = self._store(_writer(_conform(rows, schema).unionByName(survivors)).parquet)
+        with discarding_intermediates():
+            survivors = matching(self._scan(schema, rewritten).selectExpr("*", *PLACE), keys, "anti").to(schema)
+            written = self._store(_writer(_conform(rows, schema).unionByName(survivors)).parquet)
         return self._commit(schema, [*kept, written], label)
 
     def _files(self, path: str) -> list[str]:
@@ -175,7 +177,7 @@ class Table:
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Coordinates hardly repeat, so Parquet is spared the attempt to build dictionaries of them."""
     paths = (f"{name}{3 * '.list.element'}.{axis}" for name, kind in rows.dtypes if kind == SHAPE for axis in "xy")
-    return rows.write.options(**{f"parquet.enable.dictionary#{path}": "false" for path in paths})
+    return rows.write.options(**COMPACT, **{f"parquet.enable.dictionary#{path}": "false" for path in paths})
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from landsieve.config import Setting
 from landsieve.operators import grid
+from landsieve.operators.selection import PLACE, matching
+from landsieve.plans.cleaning import Job, clean_year
+from landsieve.runtime import materialize
 from landsieve.sources import archives
 from landsieve.sources.inputs import read
+from landsieve.sources.warehouse import Table
 
 
 def plan_of(rows) -> str:
@@ -33,3 +39,26 @@ def test_cut_shapes_reach_workers_in_small_batches(spark, odd_folder):
     session = spark.newSession()
     grid.cut(read(session, odd_folder, "alerts"), "ogr_geometry")
     assert largest_batch(session) < 4_000_000
+
+
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_selecting_by_place_equals_a_join(tight_spark, how):
+    rows = materialize(tight_spark.range(0, 9000, 1, 3).selectExpr("nullif(id % 4000, 7) AS key", "id"))
+    keys = tight_spark.range(0, 3000, 7).selectExpr("nullif(id % 1400, 14) AS key")
+    found = matching(rows.selectExpr("*", *PLACE), keys, how).select("id")
+    assert sorted(found.collect()) == sorted(rows.join(keys, "key", how).select("id").collect())
+
+
+def test_whole_alerts_reach_their_tables_without_a_shuffle(spark, odd_folder, tmp_path, monkeypatch):
+    session, plans, replace = spark.newSession(), {}, Table.replace
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(Setting.TASK_BYTES.key, 1)
+
+    def recording(table, rows, *arguments):
+        plans[table.name] = plan_of(rows)
+        return replace(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    alerts, features = (read(session, odd_folder, name) for name in ("alerts", "mask_features"))
+    clean_year(session, Job(str(tmp_path), alerts, features, in_place="alerts"))
+    assert not [name for name in ("removables_2023", "result_mask_2023", "alerts") if "hashpartitioning" in plans[name]]
