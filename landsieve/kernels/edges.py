@@ -6,14 +6,15 @@ numbers by real part first, so ``owner + 1j * coordinate`` also serves as an exa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 # Slivers and gaps thinner than this many degrees are rounding noise.
 NOISE = 1e-9
-# A sweep tries this many pairs of boxes at a time, which bounds its memory.
-PAIRS_PER_PASS = 500_000
+# A sweep tries this many pairs of boxes, or of edges and lines, at a time, which bounds its memory.
+PAIRS_PER_PASS, CROSSINGS_PER_PASS = 500_000, 100_000
 
 
 class Edges(NamedTuple):
@@ -156,14 +157,20 @@ def crossings(edges: Edges, owner: np.ndarray, y: np.ndarray) -> tuple[np.ndarra
 
     An edge includes its lower end and not its upper end, so a vertex on a line counts once.
     """
+    return tuple(map(np.concatenate, zip(*crossings_in_passes(edges, owner, y))))
+
+
+def crossings_in_passes(edges: Edges, owner: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """As ``crossings``, for some edges at a time. A shape with many holes has far more crossings than edges."""
     key = owner + 1j * y
     order = np.argsort(key, kind="stable")
     key = key[order]
     low = np.searchsorted(key, edges.owner + 1j * np.minimum(edges.start.imag, edges.end.imag))
     high = np.searchsorted(key, edges.owner + 1j * np.maximum(edges.start.imag, edges.end.imag))
-    edge, position = expand(high - low, low)
-    line = order[position]
-    return edge, line, longitude_at(edges.start[edge], edges.end[edge], y[line])
+    for part in portions(high - low, CROSSINGS_PER_PASS):
+        edge, position = expand(high[part] - low[part], low[part])
+        edge, line = edge + part.start, order[position]
+        yield edge, line, longitude_at(edges.start[edge], edges.end[edge], y[line])
 
 
 def longitude_at(start: np.ndarray, end: np.ndarray, y: np.ndarray) -> np.ndarray:

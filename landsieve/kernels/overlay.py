@@ -13,10 +13,10 @@ from typing import NamedTuple
 import numpy as np
 
 from landsieve.kernels.edges import (
-    NOISE, Edges, bounds, changes, connected, crossings, expand, meeting_boxes, merge, present, regroup, split, total,
+    NOISE, Edges, bounds, changes, connected, crossings_in_passes, expand, meeting_boxes, merge, present, regroup,
+    split, total,
 )
 
-RAYS_PER_PASS = 16384
 NODING_PASSES = 100
 # In degrees: more than arithmetic moves a vertex, and more than any snapping does.
 ROUNDING, NEAR = 1e-12, 1e-6
@@ -94,11 +94,9 @@ def depths(edges: Edges, rise: np.ndarray) -> Overlay:
     eastward_rise = np.where(edges.end.imag < edges.start.imag, rise, -rise)
 
     depth = np.zeros((2, len(probe)), int)
-    for at in range(0, len(probe), RAYS_PER_PASS):
-        rays = slice(at, at + RAYS_PER_PASS)
-        edge, ray, x = crossings(edges, edges.owner[probe[rays]], origin.imag[rays])
-        hit = (x < origin.real[rays][ray]) & (edge != probe[rays][ray])
-        depth[:, rays] = [total(ray[hit], row[edge[hit]], len(probe[rays])) for row in eastward_rise]
+    for edge, ray, x in crossings_in_passes(edges, edges.owner[probe], origin.imag):
+        hit = (x < origin.real[ray]) & (edge != probe[ray])
+        depth += np.array([total(ray[hit], row[edge[hit]], len(probe)) for row in eastward_rise], int)
 
     # A ray measures the west side of its edge, or the north side of a level edge.
     level = (start.imag <= origin.imag) == (end.imag <= origin.imag)

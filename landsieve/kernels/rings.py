@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from landsieve.kernels.areas import area_deg2
-from landsieve.kernels.edges import Edges, changes, crossings, expand, split
+from landsieve.kernels.edges import Edges, changes, crossings_in_passes, expand, split
 from landsieve.kernels.overlay import depths, meetings, odd, plain_turn, snap, undirected_key
 
 # A vertex this close, in degrees, to the line through its neighbours is no corner, unless it turns
@@ -51,10 +51,16 @@ def trace(edges: Edges) -> tuple[Edges, np.ndarray, np.ndarray]:
 
 def enclosing(rings: Edges, owner: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pair points with the rings of their owner, numbered by ``tag``, that they lie in."""
-    edge, probe, x = crossings(rings, owner, point.imag)
-    west = x < point.real[probe]
-    pair, hits = np.unique((probe[west] << 32) + rings.tag[edge[west]], return_counts=True)
-    return np.divmod(pair[hits % 2 == 1], 1 << 32)
+
+    def odd_ones(pairs: np.ndarray) -> np.ndarray:
+        pair, hits = np.unique(pairs, return_counts=True)
+        return pair[hits % 2 == 1]
+
+    found = [
+        odd_ones(((probe << 32) + rings.tag[edge])[x < point.real[probe]])
+        for edge, probe, x in crossings_in_passes(rings, owner, point.imag)
+    ]
+    return np.divmod(odd_ones(np.concatenate(found)), 1 << 32)
 
 
 def corners(edges: Edges, ring: np.ndarray) -> np.ndarray:

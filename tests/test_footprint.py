@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from landsieve.config import Setting
+from landsieve.functions import regions
 from landsieve.operators import grid
 from landsieve.operators.selection import PLACE, matching
 from landsieve.plans.cleaning import Job, clean_year
 from landsieve.runtime import materialize
-from landsieve.sources import archives
+from landsieve.sources import archives, shapefile
 from landsieve.sources.inputs import read
 from landsieve.sources.warehouse import Table
+from tests.sketches import frame, ring, shape_array
 
 
 def plan_of(rows) -> str:
@@ -62,3 +66,24 @@ def test_whole_alerts_reach_their_tables_without_a_shuffle(spark, odd_folder, tm
     alerts, features = (read(session, odd_folder, name) for name in ("alerts", "mask_features"))
     clean_year(session, Job(str(tmp_path), alerts, features, in_place="alerts"))
     assert not [name for name in ("removables_2023", "result_mask_2023", "alerts") if "hashpartitioning" in plans[name]]
+
+
+def test_archives_are_saved_in_small_batches(spark, odd_folder, tmp_path):
+    session = spark.newSession()
+    archives.write_folder(read(session, odd_folder, "mask_archives"), str(tmp_path / "deliveries"))
+    assert largest_batch(session) < 4_000_000
+
+
+def test_a_shape_with_many_holes_takes_memory_by_its_vertices():
+    teeth = [(k / 100, 2 - k % 2 * 1.5) for k in range(1000, -1, -1)]
+    holes = [frame(11 + k / 100, 1, 11.005 + k / 100, 1.5) for k in range(1500)]
+    shapes = shape_array([[[ring((0, 0), (30, 0), (30, 2), *teeth), *holes]]])
+    tracemalloc.start()
+    try:
+        decoded = shapefile.decode.kernel(shapefile.encode.kernel(shapes))
+        (inspected,) = regions.inspect.kernel(decoded).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(map(len, decoded[0].as_py())) == [1501] and inspected["fault"] is None
+    assert peak < 60_000_000
