@@ -88,6 +88,14 @@ def repair(shapes):
     return repaired.take(pa.array(np.cumsum(invalid) - 1, mask=~invalid))
 
 
+@column_function(SHAPE)
+def valid_shape(shapes):
+    """As ``made_valid``, for a shape that goes on to another column function: both then share one worker."""
+    invalid, n = faults(shapes) != rings.VALID, len(shapes)
+    repaired = write_shapes(of_shapes(shapes.filter(invalid)), invalid.sum()).cast(shapes.type)
+    return pa.concat_arrays([shapes, repaired]).take(np.where(invalid, n + np.cumsum(invalid) - 1, np.arange(n)))
+
+
 def made_valid(shape: Column | str) -> Column:
     """The shape itself if it is valid, else its repair."""
     return F.coalesce(repair(shape), shape)

@@ -12,13 +12,13 @@ from landsieve.config import Rules
 from landsieve.files import Location
 from landsieve.functions import regions
 from landsieve.functions.columns import fields
-from landsieve.functions.shapes import SHAPE, SIDES, bounding_box
+from landsieve.functions.shapes import SHAPE, SIDES
 from landsieve.operators import dissolve, grid, joins
 from landsieve.operators.skew import lookup
 from landsieve.plans import routing
 from landsieve.plans.alerts import fragments, stacked, with_valid_shapes
 from landsieve.plans.mask import Mask, as_prepared, class_patches
-from landsieve.runtime import materialize, materialize_all, together
+from landsieve.runtime import COMPACT, limit_batches, materialize, materialize_all, together
 from landsieve.sources import archives, wkb
 from landsieve.sources.inputs import SCHEMAS
 from landsieve.sources.warehouse import Table
@@ -57,11 +57,17 @@ def results(alerts: DataFrame, features: DataFrame, rules: Rules) -> dict[str, D
         routed = routing.route(alerts, Mask(grid.on_usual_grid(patches.select())), rules)
         return materialize(routed.select("object_id", "rule", "destination"))
 
-    decisions, pieces = together(alerts.sparkSession, decide, lambda: dissolve.numbered(patches, links))
+    def prepare() -> DataFrame:
+        """Stored, as a task that both traced and encoded the polygons would need two Python workers."""
+        polygons = as_prepared(dissolve.numbered(patches, links))
+        return materialize(polygons.select("class_name", "area_ha", "geom"), **COMPACT)
+
+    decisions, prepared = together(alerts.sparkSession, decide, prepare)
     targets = {"kept": routing.KEPT, "removables": routing.REMOVED, "result_mask": routing.RESULT_MASK}
     moved = {name: routing.whole_rows(alerts, decisions, target, rules) for name, target in targets.items()}
-    repaired = {name: with_valid_shapes(rows.drop("rule")) for name, rows in moved.items()}
-    return repaired | {"prepared_mask": as_prepared(pieces).select("class_name", "area_ha", "geom")}
+    valid = regions.valid_shape("ogr_geometry")
+    repaired = {name: rows.drop("rule").withColumn("ogr_geometry", valid) for name, rows in moved.items()}
+    return repaired | {"prepared_mask": prepared}
 
 
 def publish(publication: Table, tables: Mapping[str, DataFrame], year: int) -> dict[str, str]:
@@ -71,6 +77,7 @@ def publish(publication: Table, tables: Mapping[str, DataFrame], year: int) -> d
     coordinate system is declared in the column's metadata, and in ``_geometry.json`` for other tools.
     """
     spark = publication.spark
+    limit_batches(spark)
 
     def write(folder: str, name: str) -> None:
         (shape,) = (column for column, kind in tables[name].dtypes if kind == SHAPE)
@@ -84,13 +91,14 @@ def publish(publication: Table, tables: Mapping[str, DataFrame], year: int) -> d
 
 def published_totals(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Per published table, from its files alone: the rows, those without a region, their area and their extent."""
+    limit_batches(spark)
 
     def totals(folder: str) -> DataFrame:
         column = (Location(spark, folder) / GEOMETRY_FILE).read_json()["column"]
-        shapes = spark.read.parquet(folder).select(fields(wkb.decode(column)))
-        measured = shapes.select("status", bounding_box("shape").alias("box"), regions.area_ha("shape").alias("ha"))
+        measured = spark.read.parquet(folder).select(fields(wkb.measure(column)))
         return measured.selectExpr(
-            "count(*) AS n_rows", "count_if(status != 'ok') AS n_no_region", "coalesce(sum(ha), 0) AS area_ha",
+            "count(*) AS n_rows", "count_if(status != 'ok') AS n_no_region",
+            "coalesce(sum(area_m2 / 1e4), 0) AS area_ha",
             *(f"{side[1:]}(box.{side}) AS {side}" for side in SIDES),
         )
 

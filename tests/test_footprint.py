@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from landsieve.config import Setting
+from landsieve.config import Rules, Setting
 from landsieve.functions import regions
 from landsieve.operators import grid
 from landsieve.operators.selection import PLACE, matching
+from landsieve.plans import publishing
 from landsieve.plans.cleaning import Job, clean_year
 from landsieve.runtime import materialize
-from landsieve.sources import archives, shapefile
+from landsieve.sources import archives, shapefile, wkb
 from landsieve.sources.inputs import read
 from landsieve.sources.warehouse import Table
 from tests.sketches import frame, ring, shape_array
@@ -87,3 +88,12 @@ def test_a_shape_with_many_holes_takes_memory_by_its_vertices():
         tracemalloc.stop()
     assert list(map(len, decoded[0].as_py())) == [1501] and inspected["fault"] is None
     assert peak < 60_000_000
+
+
+def test_publishing_takes_one_worker_per_task(spark, odd_folder, warehouse):
+    tables = publishing.results(read(spark, odd_folder, "alerts"), read(spark, odd_folder, "mask_features"), Rules())
+    for name, n_scans in {"kept": 1, "removables": 2, "result_mask": 1, "prepared_mask": 1}.items():
+        shape = tables[name].columns[-1]
+        assert plan_of(tables[name].withColumn(shape, wkb.encode(shape))).count("ArrowEvalPython") == n_scans
+    totals = publishing.published_totals(spark, publishing.publish(warehouse["results"], tables, 2023))
+    assert plan_of(totals).count("ArrowEvalPython") == len(tables)
