@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landsieve.config import Columns, Rules, Tables
+from landsieve.functions.attributes import is_clearing
 from landsieve.operators import dissolve, grid
 from landsieve.operators.reconcile import KeepList
 from landsieve.operators.selection import matching
@@ -258,9 +259,15 @@ class _Cleaning:
             prepared = Mask.prepared(self.warehouse[self.names.prepared_mask].read())
         else:
             prepared = Mask(lambda: as_materialized(grid.on_usual_grid(self.patches()[0].select())))
-        routed = routing.route(self.profile.accepted(), prepared, self.rules)
+        routed = routing.route(self.undecided(), prepared, self.rules)
         return materialize(routed.select("object_id", "uuid", "rule", "destination"), **COMPACT)
 
+    def undecided(self) -> DataFrame:
+        """The alerts to route. Once only the result mask is missing, just the clearings, as no others go there."""
+        readers = {"audit", "write_removables", *(["write_decisions"] if self.job.keep_decisions else [])}
+        alerts = self.profile.accepted()
+        return alerts.where(is_clearing(self.rules)) if readers <= self.finished.keys() else alerts
+
     def sent_to(self, target: str, other_stage: str, other_table: str) -> DataFrame:
         """The repaired alerts of one result table. One that an earlier call put in the other is never in both."""
         rows = routing.whole_rows(self.profile.accepted(), self.decisions(), target, self.rules, by_place=True)

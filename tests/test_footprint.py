@@ -12,8 +12,9 @@ from landsieve.config import Rules, Setting
 from landsieve.functions import regions
 from landsieve.operators import grid
 from landsieve.operators.selection import PLACE, matching
-from landsieve.plans import publishing
+from landsieve.plans import publishing, routing
 from landsieve.plans.cleaning import Job, clean_year
+from landsieve.plans.mask import Mask
 from landsieve.runtime import materialize
 from landsieve.sources import archives, shapefile, wkb
 from landsieve.sources.inputs import read
@@ -97,3 +98,20 @@ def test_publishing_takes_one_worker_per_task(spark, odd_folder, warehouse):
         assert plan_of(tables[name].withColumn(shape, wkb.encode(shape))).count("ArrowEvalPython") == n_scans
     totals = publishing.published_totals(spark, publishing.publish(warehouse["results"], tables, 2023))
     assert plan_of(totals).count("ArrowEvalPython") == len(tables)
+
+
+def test_resuming_for_the_result_mask_routes_only_clearings(spark, odd_folder, warehouse, monkeypatch):
+    job = Job(warehouse.root.path, read(spark, odd_folder, "alerts"), read(spark, odd_folder, "mask_features"))
+    clean_year(spark, job, stop_after="write_removables")
+    classes, route = set(), routing.route
+
+    def recording(alerts, *arguments):
+        classes.update(name for name, in alerts.select("class_name").collect())
+        return route(alerts, *arguments)
+
+    monkeypatch.setattr(routing, "route", recording)
+    clean_year(spark, job)
+    assert classes and classes <= set(job.rules.clearing_classes)
+    unbroken = routing.result_mask(job.alerts, Mask.of_year(job.mask, job.rules), job.rules)
+    written = warehouse["result_mask_2023"].read()
+    assert sorted(written.select("object_id").collect()) == sorted(unbroken.select("object_id").collect())
