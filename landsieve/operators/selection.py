@@ -16,16 +16,28 @@ WORDS_PER_BLOCK = 16
 WORD, BIT = f"int(_row_no DIV 64 % {WORDS_PER_BLOCK})", "shiftleft(1L, int(_row_no % 64))"
 
 
+def materialize_numbered(rows: DataFrame, **options: str) -> DataFrame:
+    """Materialize rows with a ``_row_no`` that is unique across their files, and so a place by itself."""
+    return materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row_no"), **options)
+
+
 def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
-    """A ``semi`` or ``anti`` join on all columns of ``keys``, for rows that carry their ``PLACE``.
+    """A ``semi`` or ``anti`` join on all columns of ``keys``, for rows that carry their ``PLACE`` or are numbered.
 
-    Only keys and places are joined. What comes back to the files is a bitmap with one bit per row,
-    which can be broadcast long after the keys have become too many for that.
+    Only keys and places are joined, and not even those if the keys are the rows' numbers. What comes
+    back to the files is a bitmap with one bit per row, which can be broadcast long after the keys
+    have become too many for that.
     """
-    if stored_bytes(rows) <= Setting.TASK_BYTES.of(rows.sparkSession):
+    by_number = keys.columns == ["_row_no"] and "_file" not in rows.columns
+    if not by_number and stored_bytes(rows) <= Setting.TASK_BYTES.of(rows.sparkSession):
         return rows.join(keys, keys.columns, how)
-    rows, block = rows.selectExpr("*", f"_row_no DIV {64 * WORDS_PER_BLOCK} AS _block"), ["_file", "_block"]
+    rows, block = _with_block(rows), ["_file", "_block"] if "_file" in rows.columns else ["_block"]
+    places = _with_block(keys) if by_number else rows.join(keys, keys.columns, "semi")
     words = ", ".join(f"bit_or(if({WORD} = {k}, {BIT}, 0))" for k in range(WORDS_PER_BLOCK))
-    bitmaps = rows.join(keys, keys.columns, "semi").groupBy(*block).agg(F.expr(f"array({words}) AS _bitmap"))
+    bitmaps = places.groupBy(*block).agg(F.expr(f"array({words}) AS _bitmap"))
     wanted = f"(coalesce(_bitmap[{WORD}], 0) & {BIT}) {'!=' if how == 'semi' else '='} 0"
     return lookup(rows, materialize(bitmaps), block).where(wanted).drop("_block", "_bitmap")
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"_row_no DIV {64 * WORDS_PER_BLOCK} AS _block")

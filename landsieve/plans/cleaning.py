@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landsieve.config import Columns, Rules, Tables
+from landsieve.files import input_paths
 from landsieve.functions.attributes import is_clearing
 from landsieve.operators import dissolve, grid
 from landsieve.operators.reconcile import KeepList
@@ -135,6 +136,7 @@ class _Cleaning:
         self.shrinking = {**job.production, **({job.in_place: job.alerts} if job.in_place else {})}
         self.journal = journal_of(spark, job)
         self.finished, self.label = self.journal.finished(), self.journal.folder.path
+        self.writes_both_results = not self.finished.keys() & {"write_removables", "write_result_mask"}
         self.ground = Mask(lambda: Mask.of_year(self.features(), self.rules, "class_name").fragments)
         self.patches = once(lambda: mask.class_patches(self.ground))
         self.decisions = once(self.decide)
@@ -188,7 +190,11 @@ class _Cleaning:
             raise RuntimeError(ALERTS_CHANGED)
 
     def confirm_alerts(self) -> None:
-        if _checksum(self.source(self.job.alerts)) != self.checksum:
+        """The warehouse never overwrites a file, so a table of it that still has the same files is not read again."""
+        now = self.source(self.job.alerts)
+        if self.in_warehouse(self.job.alerts) and set(input_paths(now)) == set(input_paths(self.alerts)):
+            return
+        if _checksum(now) != self.checksum:
             raise RuntimeError(ALERTS_CHANGED)
 
     def copy_tables(self) -> None:
@@ -208,9 +214,9 @@ class _Cleaning:
     def audit(self) -> dict:
         n_read, routed, kept = together(
             self.spark,
-            self.profile.accepted().count,
+            lambda: self.profile.accepted().count() if self.job.quarantine else self.checksum["rows"],
             lambda: reports.routing_counts(self.decisions()),
-            lambda: _checksum(routing.sent_to(self.decisions(), KEPT)),
+            lambda: _checksum(routing.sent_to(self.decisions(), KEPT).select("object_id", "uuid")),
         )
         table, seconds = self.warehouse[self.names.audit], self.elapsed().total_seconds()
         reports.audit(table, {"alerts_read": n_read, **routed}, seconds, self.label)
@@ -223,7 +229,7 @@ class _Cleaning:
         self.warehouse[self.names.quarantine].replace(self.profile.quarantined())
 
     def write_decisions(self) -> None:
-        self.warehouse[self.names.decisions].replace(self.decisions())
+        self.warehouse[self.names.decisions].replace(self.decisions().drop("_row_no"))
 
     def write_removables(self) -> None:
         rows = self.sent_to(REMOVED, "write_result_mask", self.names.result_mask)
@@ -260,7 +266,7 @@ class _Cleaning:
         else:
             prepared = Mask(lambda: as_materialized(grid.on_usual_grid(self.patches()[0].select())))
         routed = routing.route(self.undecided(), prepared, self.rules)
-        return materialize(routed.select("object_id", "uuid", "rule", "destination"), **COMPACT)
+        return materialize(routed.select("object_id", "uuid", "rule", "destination", "_row_no"), **COMPACT)
 
     def undecided(self) -> DataFrame:
         """The alerts to route. Once only the result mask is missing, just the clearings, as no others go there."""
@@ -276,6 +282,8 @@ class _Cleaning:
     @cached_property
     def kept(self) -> DataFrame:
         """The alerts that are in neither result table. So nothing is deleted that has not been written."""
+        if self.writes_both_results:
+            return matching(self.profile.accepted(), routing.sent_to(self.decisions(), KEPT).select("_row_no"))
         return self.not_in(self.profile.accepted(), self.names.removables, self.names.result_mask)
 
     def not_in(self, alerts: DataFrame, *tables: str) -> DataFrame:
@@ -292,7 +300,10 @@ class _Cleaning:
             return table
         if "/" in table:
             return self.spark.read.parquet(table)
-        return self.warehouse[table].read() if self.warehouse[table].exists() else self.spark.table(table)
+        return self.warehouse[table].read() if self.in_warehouse(table) else self.spark.table(table)
+
+    def in_warehouse(self, table: Source) -> bool:
+        return isinstance(table, str) and "/" not in table and self.warehouse[table].exists()
 
     def keep_list_of(self, kept: DataFrame) -> KeepList:
         uuid = self.job.columns.uuid
@@ -301,9 +312,14 @@ class _Cleaning:
     def elapsed(self) -> timedelta:
         return timedelta(seconds=time.monotonic() - self.started)
 
+    @cached_property
+    def alerts(self) -> DataFrame:
+        """The source as it stood when the snapshot was taken."""
+        return self.source(self.job.alerts)
+
     @cached_property
     def profile(self) -> Profile:
-        return Profile.of(self.source(self.job.alerts), self.job.columns, self.job.quarantine)
+        return Profile.of(self.alerts, self.job.columns, self.job.quarantine)
 
     @cached_property
     def checksum(self) -> dict:
@@ -315,7 +331,7 @@ class _Cleaning:
 
     @cached_property
     def keep_list(self) -> KeepList:
-        return self.keep_list_of(self.kept)
+        return self.keep_list_of(routing.sent_to(self.decisions(), KEPT) if self.writes_both_results else self.kept)
 
 
 def _checksum(rows: DataFrame) -> dict:

@@ -110,12 +110,12 @@ def whole_rows(
     """All columns of the alerts with one destination, beside their ``rule`` and some more of ``routed``.
 
     Alerts that are removed by date need no join, which spares their shapes a shuffle. With ``by_place``
-    all shapes are spared it: the alerts carry their ``selection.PLACE``, and nothing is added to them.
+    all shapes are spared it: both sides carry the alerts' stored ``_row_no``, and nothing is added to them.
     """
-    decided = routed.where(f"destination = '{target}' AND rule != 'by_date'").selectExpr("object_id", "rule", *columns)
     if by_place:
-        rows = spread(matching(later(alerts, rules), decided.select("object_id")))
-        return rows.unionByName(spread(past(alerts, rules))) if target == REMOVED else rows
+        eligible = alerts if target == REMOVED else later(alerts, rules)
+        return spread(matching(eligible, sent_to(routed, target).select("_row_no")))
+    decided = routed.where(f"destination = '{target}' AND rule != 'by_date'").selectExpr("object_id", "rule", *columns)
     rows = spread(later(alerts, rules)).join(decided, "object_id").select(*alerts.columns, *decided.columns[1:])
     if target != REMOVED:
         return rows

@@ -13,7 +13,7 @@ from landsieve.config import Columns
 from landsieve.functions import regions
 from landsieve.functions.columns import fields
 from landsieve.functions.shapes import SHAPE
-from landsieve.operators.selection import PLACE
+from landsieve.operators.selection import materialize_numbered
 from landsieve.operators.skew import lookup
 from landsieve.runtime import COMPACT, materialize, spread
 from landsieve.sources import wkb
@@ -28,8 +28,8 @@ GEOMETRIES = (SHAPE, "binary")
 class Profile:
     """Alerts under a profile's own column names, whose shapes are stored as they are or as binary.
 
-    ``snapshot`` is the table as it was read. ``rows`` has its columns, the decoded ``_shape``, and a
-    ``_reason`` where a row is set aside.
+    ``snapshot`` is the table as it was read. ``rows`` has its columns, a unique ``_row_no``, the
+    decoded ``_shape``, and a ``_reason`` where a row is set aside.
     """
 
     snapshot: DataFrame
@@ -50,8 +50,9 @@ class Profile:
         except AnalysisException as error:
             raise ValueError(f"the date {columns.date} cannot be computed from the columns of alerts") from error
         require_columns(dates, "alerts", {columns.date: TIMES})
-        snapshot = materialize(spread(alerts), **COMPACT)
-        rows = snapshot.distinct() if quarantine else snapshot
+        numbered = materialize_numbered(spread(alerts), **COMPACT)
+        snapshot = numbered.drop("_row_no")
+        rows = snapshot.distinct() if quarantine else numbered
         is_binary = dict(alerts.dtypes)[columns.shape] == "binary"
         if is_binary:
             rows = spread(rows).select("*", fields(wkb.decode(columns.shape)).alias("_status", "_reason", "_shape"))
@@ -62,7 +63,8 @@ class Profile:
         if quarantine:
             shared = rows.groupBy(columns.key).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
             reason = F.expr(f"if(`{columns.key}` IS NULL, 'null key', if(_copies > 1, 'shared key', _reason))")
-            rows = materialize(lookup(rows, shared, [columns.key]).withColumn("_reason", reason).select(rows.columns))
+            judged = lookup(rows, shared, [columns.key]).withColumn("_reason", reason)
+            rows = materialize_numbered(judged.select(rows.columns))
         return cls(snapshot, rows, columns)
 
     def check(self) -> None:
@@ -76,11 +78,12 @@ class Profile:
             raise ValueError(f"{n_undecodable} alerts have an undecodable {self.columns.shape}")
 
     def quarantined(self) -> DataFrame:
-        return self.rows.where("_reason IS NOT NULL").drop("_shape").withColumnRenamed("_reason", "quarantine_reason")
+        set_aside = self.rows.where("_reason IS NOT NULL").drop("_shape", "_row_no")
+        return set_aside.withColumnRenamed("_reason", "quarantine_reason")
 
     def accepted(self) -> DataFrame:
-        """The routable rows under the usual names, each with its original columns in ``_row`` and its ``PLACE``."""
-        own = [f"`{name}`" for name in self.rows.columns if name not in ("_shape", "_reason")]
+        """The routable rows under the usual names, each with its original columns in ``_row`` and its number."""
+        own = [f"`{name}`" for name in self.rows.columns if name not in ("_shape", "_reason", "_row_no")]
         return self.rows.where("_reason IS NULL").selectExpr(
             f"`{self.columns.key}` AS object_id",
             f"`{self.columns.uuid}` AS uuid",
@@ -88,7 +91,7 @@ class Profile:
             f"CAST({_date(self.rows, self.columns)} AS timestamp_ntz) AS data_img",
             "_shape AS ogr_geometry",
             f"struct({', '.join(own)}) AS _row",
-            *PLACE,
+            "_row_no",
         )
 
     def repaired(self, accepted: DataFrame) -> DataFrame:
