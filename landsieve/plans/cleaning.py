@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from landsieve.config import Columns, Rules, Tables
 from landsieve.files import input_paths
 from landsieve.functions.attributes import is_clearing
+from landsieve.functions.shapes import SHAPE
 from landsieve.operators import dissolve, grid
 from landsieve.operators.reconcile import KeepList
 from landsieve.operators.selection import matching
@@ -137,6 +138,8 @@ class _Cleaning:
         self.journal = journal_of(spark, job)
         self.finished, self.label = self.journal.finished(), self.journal.folder.path
         self.writes_both_results = not self.finished.keys() & {"write_removables", "write_result_mask"}
+        has_deleted = (self.warehouse[name].has_label(self.label) for name in self.shrinking)
+        self.resumes_deletes = "audit" in self.finished and any(has_deleted)
         self.ground = Mask(lambda: Mask.of_year(self.features(), self.rules, "class_name").fragments)
         self.patches = once(lambda: mask.class_patches(self.ground))
         self.decisions = once(self.decide)
@@ -183,10 +186,9 @@ class _Cleaning:
 
     def check_resumable(self) -> None:
         """A view may have lost rows to this run's own deletes. Then it is enough that the kept alerts are the same."""
-        if self.checksum == self.finished["check_inputs"]:
+        if self.resumes_deletes and _checksum(self.kept_keys) == self.finished["audit"]:
             return
-        has_deleted = any(self.warehouse[name].has_label(self.label) for name in self.shrinking)
-        if not has_deleted or _checksum(self.kept.select("object_id", "uuid")) != self.finished["audit"]:
+        if self.checksum != self.finished["check_inputs"]:
             raise RuntimeError(ALERTS_CHANGED)
 
     def confirm_alerts(self) -> None:
@@ -266,18 +268,27 @@ class _Cleaning:
         else:
             prepared = Mask(lambda: as_materialized(grid.on_usual_grid(self.patches()[0].select())))
         routed = routing.route(self.undecided(), prepared, self.rules)
-        return materialize(routed.select("object_id", "uuid", "rule", "destination", "_row_no"), **COMPACT)
+        decided = routed.select("object_id", "uuid", "rule", "destination", "_row_no")
+        if self.routes_only_for_result_mask():
+            decided = decided.where(f"destination = '{RESULT_MASK}'").drop("uuid")
+        return materialize(decided, **COMPACT)
+
+    def routes_only_for_result_mask(self) -> bool:
+        readers = {"audit", "write_removables", *(["write_decisions"] if self.job.keep_decisions else [])}
+        return readers <= self.finished.keys()
 
     def undecided(self) -> DataFrame:
         """The alerts to route. Once only the result mask is missing, just the clearings, as no others go there."""
-        readers = {"audit", "write_removables", *(["write_decisions"] if self.job.keep_decisions else [])}
         alerts = self.profile.accepted()
-        return alerts.where(is_clearing(self.rules)) if readers <= self.finished.keys() else alerts
+        return alerts.where(is_clearing(self.rules)) if self.routes_only_for_result_mask() else alerts
 
     def sent_to(self, target: str, other_stage: str, other_table: str) -> DataFrame:
         """The repaired alerts of one result table. One that an earlier call put in the other is never in both."""
-        rows = routing.whole_rows(self.profile.accepted(), self.decisions(), target, self.rules, by_place=True)
-        return self.profile.repaired(self.not_in(rows, other_table) if other_stage in self.finished else rows)
+        decided = self.decisions().where(f"destination = '{target}'").select("object_id", "destination", "_row_no")
+        if other_stage in self.finished:
+            decided = materialize(decided.join(self.keys_in(other_table), "object_id", "anti"))
+        rows = routing.whole_rows(self.profile.accepted(), decided, target, self.rules, by_place=True)
+        return self.profile.repaired(rows)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -286,9 +297,28 @@ class _Cleaning:
             return matching(self.profile.accepted(), routing.sent_to(self.decisions(), KEPT).select("_row_no"))
         return self.not_in(self.profile.accepted(), self.names.removables, self.names.result_mask)
 
+    @cached_property
+    def kept_keys(self) -> DataFrame:
+        """The ``object_id`` and ``uuid`` of the kept alerts.
+
+        To go on with the deletes takes nothing else. So these are then all of the snapshot, unless
+        whole rows must be screened, decoded or written.
+        """
+        job, columns = self.job, self.job.columns
+        if self.writes_both_results:
+            return routing.sent_to(self.decisions(), KEPT).select("object_id", "uuid")
+        needs_rows = job.quarantine or job.in_place or dict(self.alerts.dtypes).get(columns.shape) != SHAPE
+        if needs_rows or not self.resumes_deletes:
+            return self.kept.select("object_id", "uuid")
+        keys = self.alerts.selectExpr(f"`{columns.key}` AS object_id", f"`{columns.uuid}` AS uuid")
+        return materialize(keys.join(self.keys_in(self.names.removables, self.names.result_mask), "object_id", "anti"))
+
     def not_in(self, alerts: DataFrame, *tables: str) -> DataFrame:
+        return matching(alerts, self.keys_in(*tables), "anti")
+
+    def keys_in(self, *tables: str) -> DataFrame:
         keys = (self.warehouse[name].read().selectExpr(f"`{self.job.columns.key}` AS object_id") for name in tables)
-        return matching(alerts, reduce(DataFrame.union, keys), "anti")
+        return reduce(DataFrame.union, keys)
 
     def features(self) -> DataFrame:
         if self.job.archives:
@@ -331,7 +361,7 @@ class _Cleaning:
 
     @cached_property
     def keep_list(self) -> KeepList:
-        return self.keep_list_of(routing.sent_to(self.decisions(), KEPT) if self.writes_both_results else self.kept)
+        return self.keep_list_of(self.kept_keys)
 
 
 def _checksum(rows: DataFrame) -> dict:

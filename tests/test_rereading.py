@@ -6,12 +6,14 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from landsieve.operators.selection import matching, materialize_numbered
 from landsieve.plans import backup, reports
 from landsieve.plans.cleaning import Job, clean_year
 from landsieve.sources.inputs import PRODUCTION_TABLES, read_many
 from landsieve.sources.warehouse import Table
+from tests.brute_force import expected, tables
 
 
 @pytest.fixture
@@ -78,3 +80,30 @@ def test_a_write_to_a_warehouse_table_during_a_run_stops_it_before_any_delete(sp
     with pytest.raises(RuntimeError, match="alerts have changed"):
         clean_year(spark, replace(job, alerts="alerts"))
     assert not set(PRODUCTION_TABLES) & set(warehouse.names())
+
+
+@pytest.mark.parametrize("uuid", ["uuid", "string(NULL)", "'shared by all'"])
+def test_resuming_between_the_deletes_reads_no_shape(spark, job, warehouse, odd_folder, uuid):
+    job = replace(job, alerts=job.alerts.withColumn("uuid", F.expr(uuid)))
+    clean_year(spark, job, stop_after="delete_from_production_alerts")
+    trap = F.expr("if(object_id IS NULL, ogr_geometry, raise_error('a shape was read'))")
+    resumed = clean_year(spark, replace(job, alerts=job.alerts.withColumn("ogr_geometry", trap)))
+    assert resumed.ran == ["delete_from_production_mask"]
+
+    before = job.production["production_mask"].select("object_id", "uuid").collect()
+    surviving = {
+        "uuid": [row[1:] for row in expected.yearly_clean(tables.Tables(odd_folder)) if row[0] == "production_mask"],
+        "string(NULL)": before,
+        "'shared by all'": [row for row in before if row.uuid is None],
+    }
+    found = warehouse["production_mask"].read().select("object_id", "uuid").collect()
+    assert Counter(found) == Counter(surviving[uuid])
+
+
+def test_resuming_between_the_deletes_refuses_null_repeated_and_missing_keys(spark, job, warehouse):
+    clean_year(spark, job, stop_after="delete_from_production_alerts")
+    keyless = job.alerts.limit(1).withColumn("object_id", F.expr("bigint(NULL)"))
+    for edited in (job.alerts.union(keyless), job.alerts.union(job.alerts), job.alerts.where("false")):
+        with pytest.raises(RuntimeError, match="alerts have changed"):
+            clean_year(spark, replace(job, alerts=edited))
+    assert not warehouse["production_mask"].exists()
