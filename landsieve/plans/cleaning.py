yearly_clean_from_archives: sift the archives' statuses out once

Symptom: The readability check, the choice of current deliveries and the list of rejects each searched the unpacked records for the one status row per archive.
Evidence: On the large input these three steps read 386,956 rows for 5,001 archives.
Fix: The statuses are stored apart after unpacking, and all three steps read that small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1556 -> 2050 s, shuffle 2.75 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 6.50 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 160 -> 151 MB; at 6 GB of input CPU 10323 -> 7977 s, shuffle 17.54 -> 16.66 GB, spill 0.00 -> 0.00 GB, read 42.51 -> 38.29 GB, longest task 114 -> 76 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 2691 -> 2348 s, shuffle 2.75 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 6.50 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 160 -> 151 MB.

@@ -357,7 +357,9 @@ class _Cleaning:
 
     @cached_property
     def unpacked(self) -> archives.Unpacked:
-        return archives.unpack(archives.read_folder(self.spark, self.job.archives))
+        """The archives' statuses lie among all of their records. Three steps need them, so they are stored apart."""
+        unpacked = archives.unpack(archives.read_folder(self.spark, self.job.archives))
+        return replace(unpacked, deliveries=materialize(unpacked.deliveries))
 
     @cached_property
     def keep_list(self) -> KeepList:

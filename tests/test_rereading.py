@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from landsieve.operators.selection import matching, materialize_numbered
 from landsieve.plans import backup, reports
 from landsieve.plans.cleaning import Job, clean_year
-from landsieve.sources.inputs import PRODUCTION_TABLES, read_many
+from landsieve.sources import archives
+from landsieve.sources.inputs import PRODUCTION_TABLES, read, read_many
 from landsieve.sources.warehouse import Table
 from tests.brute_force import expected, tables
 
@@ -107,3 +108,17 @@ def test_resuming_between_the_deletes_refuses_null_repeated_and_missing_keys(spa
         with pytest.raises(RuntimeError, match="alerts have changed"):
             clean_year(spark, replace(job, alerts=edited))
     assert not warehouse["production_mask"].exists()
+
+
+def test_archives_are_judged_without_rereading_their_records(spark, job, warehouse, odd_folder, tmp_path, written):
+    folder = tmp_path / "deliveries"
+    archives.write_folder(read(spark, odd_folder, "mask_archives"), str(folder))
+    (folder / "empty.zip").touch()
+    clean_year(spark, replace(job, mask=None, archives=str(folder)), stop_after="import_mask")
+    assert [scans_of(written["rejected_archives_2023"], column) for column in ("status", "record")] == [1, 0]
+
+    unpacked = archives.unpack(archives.read_folder(spark, str(folder)))
+    wanted = {"rejected_archives_2023": unpacked.rejected(), "imported_mask_2023": unpacked.current_features()}
+    for name, rows in wanted.items():
+        found = warehouse[name].read().collect()
+        assert found and Counter(map(repr, found)) == Counter(map(repr, rows.collect()))
